@@ -1 +1 @@
-"""Batch entry points: each takes input and output locations and does one whole job."""
+"""Entry points: each takes input and output locations and does one whole job."""

@@ -31,7 +31,7 @@ MIN_CHUNK_WORDS = 50_000
 MIN_CHUNK_SUPPORT = 10
 
 
-def _mine_chunk(baskets: pa.ListArray, support: int, max_size: int) -> Iterator[list[str]]:
+def mine_chunk(baskets: pa.ListArray, support: int, max_size: int) -> Iterator[list[str]]:
     """The frequent sets of one chunk, grown depth first from the rest of each basket."""
     encoded = baskets.flatten().dictionary_encode()
     codes, owners = encoded.indices.to_numpy(), pc.list_parent_indices(baskets).to_numpy()
@@ -83,7 +83,7 @@ def _proposals(
         if batches := list(batches):
             chunk = pa.concat_arrays([batch["words"] for batch in batches])
             longest = min(max_size or too_long, too_long)
-            found = _mine_chunk(chunk, batches[0]["support"][0].as_py(), longest)
+            found = mine_chunk(chunk, batches[0]["support"][0].as_py(), longest)
             sets = list(islice(found, budget + 1))
             given_up = len(sets) > budget
             column = pa.array([None] if given_up else sets, pa.list_(pa.string()))

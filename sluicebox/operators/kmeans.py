@@ -208,6 +208,9 @@ def _suits_mllib(features: Features, k: int) -> bool:
 def kmeans(features: Features, k: int = 8, max_iter: int = 20, seed: int = 42) -> Clustering:
     """K-means that picks well-spread starting points of its own."""
     _check_limits(k, max_iter)
+    # MLlib fails when it is asked for more clusters than there are different vectors.
+    entries = F.expr("filter(arrays_zip(indices, weights), entry -> entry.weights != 0)")
+    k = max(features.vectors.select(F.xxhash64(entries)).distinct().limit(k).count(), 1)
     if _suits_mllib(features, k):
         return _fit_by_mllib(features, KMeans(k=k, maxIter=max_iter, seed=seed))
     return _kmeans_by_joins(features, k, max_iter, seed)

@@ -61,7 +61,8 @@ def lookup_join(
     most = 4 * shuffle_partitions(facts.sparkSession)
     hot = {key: min(splits, most) for key, splits in hot.items()}
     # The partition id spreads exact copies of a row, and is the same when a task is run again.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), "_splits")
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_splits").cast("int")
     salted = _with_splits(facts, keys, hot).withColumn("_salt", salt).drop("_splits")
     every_salt = F.expr("explode(sequence(0, _splits - 1))")
     copies = _with_splits(lookup, keys, hot).withColumn("_salt", every_salt).drop("_splits")

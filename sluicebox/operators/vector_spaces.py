@@ -149,8 +149,9 @@ class BroadcastSpace:
         """Assign every document and return the means of the clusters that got any."""
         count, dimension = centroids.matrix.shape
         cells = count * dimension + count + 2
-        models = [(model.matrix, model.norms) for model in (centroids, previous) if model]
-        shared = self._spark.sparkContext.broadcast(models)
+        models = [model for model in (centroids, previous) if model]
+        shared = self._spark.sparkContext.broadcast([(m.matrix, m.norms) for m in models])
+        ids, *earlier_ids = (np.array(model.ids) for model in models)
 
         def sections(totals: np.ndarray) -> list[np.ndarray]:
             return np.split(totals, np.cumsum([count * dimension, count, 1]))
@@ -166,8 +167,8 @@ class BroadcastSpace:
                 np.add.at(sums, rows + block.indices, block.weights)
                 sizes += np.bincount(labels, minlength=count)
                 wsse += distances[labels, np.arange(len(labels))].sum()
-                for model in earlier:
-                    moved += np.count_nonzero(labels != _nearest(block.distances(*model)))
+                for model, old_ids in zip(earlier, earlier_ids):
+                    moved += np.sum(ids[labels] != old_ids[_nearest(block.distances(*model))])
             filled = np.flatnonzero(totals)
             yield pa.record_batch([filled, totals[filled]], ["cell", "total"])
 

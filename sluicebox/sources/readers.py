@@ -55,21 +55,22 @@ def read_basket_pairs(spark: SparkSession, path: str, strict: bool = False) -> D
     return valid_rows(parse_basket_lines(_text_lines(spark, path)), strict)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(line_id, file_name, line)``.
+def read_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None) -> DataFrame:
+    """Text files as ``(line_id, file_name, line)``, except those whose name is in ``skipped``.
 
     Lines are numbered from 1 through the files in name order, so the ids depend on the files alone
     and not on how Spark splits them. Only the sizes of the splits are shuffled, never the text.
     """
     split = ["file_name", "_split_start"]
-    lines = materialize(
-        _text_lines(spark, path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS _split_start",
-            "monotonically_increasing_id() AS _row",
-            "line",
-        )
+    lines = _text_lines(spark, path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS _split_start",
+        "monotonically_increasing_id() AS _row",
+        "line",
     )
+    if skipped is not None:
+        lines = lookup_join(lines, skipped, ["file_name"], "left_anti")
+    lines = materialize(lines)
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_row").alias("_last"))
     ends = with_running_totals(sizes, split, {"_end": F.col("_lines")})
     shifts = materialize(ends.selectExpr(*split, "_end - _last AS _shift"))

@@ -124,6 +124,8 @@ class Store:
             yield
         finally:
             self._draft = None
+        if self._root.glob(f"{self.version + 1:010d}-*/{MARKER}"):
+            raise RuntimeError(f"another job has written to {self._root.path} in the meantime")
         self._root.touch(f"{draft}/{MARKER}")
         self._folders.append(draft)
         self._discard_superseded()

@@ -11,6 +11,8 @@ from sluicebox.sources.filesystem import Folder
 from sluicebox.sources.scratch import scratch_path
 from sluicebox.sources.store import Store
 
+BATCH_INTERVAL = "10 seconds"
+
 
 @dataclass(frozen=True)
 class StreamSpec:
@@ -23,7 +25,7 @@ class StreamSpec:
     source: str
     output: str
     checkpoint: str
-    interval: str | None = "10 seconds"
+    interval: str | None = BATCH_INTERVAL
     source_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -41,10 +43,11 @@ def run_micro_batches(
     nothing that readers see. An aggregated stream hands ``step`` the groups that changed.
     """
     store = Store(stream.sparkSession, spec.output)
+    orphaned = store.version and not Folder(stream.sparkSession, spec.checkpoint).glob("offsets/*")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < (store.last_batch or 0):
-            raise RuntimeError(f"{spec.output} is ahead of the checkpoint at {spec.checkpoint}")
+        if orphaned or batch_id < (store.last_batch or 0):
+            raise RuntimeError(f"{spec.output} was written with another checkpoint")
         batch.persist()
         try:
             # Counting also makes stateful operators save their state when the batch is skipped.
