@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.baskets import (
     RelativeSupport,
-    baskets_for_counting,
+    basket_pairs,
     baskets_for_mining,
-    count_baskets,
     valid_pairs,
 )
-from sluicebox.operators.itemsets import frequent_itemsets
+from sluicebox.operators.itemsets import frequent_itemsets, itemsets_by_part
 from sluicebox.operators.patterns import itemset_lines
-from sluicebox.operators.support import count_support
-from sluicebox.sources import tables
-from sluicebox.sources.lines import parse_basket_lines, valid_rows
+from sluicebox.operators.tabular import union_all
+from sluicebox.sources.lines import BASKET_LINES
 from sluicebox.sources.readers import read_basket_pairs
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.store import AppendTable, Store, Table
 from sluicebox.sources.writers import write_itemsets
 
-# One row per review and distinct word, so that a basket grows by appending and has no size limit.
-BASKETS = AppendTable("baskets", tables.BASKET_PAIRS)
+# A review's basket is the union of its rows. So it grows by appending, and no row is ever longer
+# than what one task read, however many words the review has.
+BASKETS = AppendTable("baskets", "review string, words array<string>")
 FREQUENT_SETS = Table("frequent_sets", "words array<string>, support bigint")
 
+OLD, NEW = 0, 1
+
 
 def mine(pairs: DataFrame, support: int) -> DataFrame:
     """``(words, support)`` for every word set that at least ``support`` reviews use."""
@@ -40,42 +41,61 @@ def report_itemsets(
     return lines
 
 
+def _append_new_words(pairs: DataFrame, store: Store) -> DataFrame:
+    pairs = valid_pairs(pairs).select("review", "word")
+    known = basket_pairs(store.read(BASKETS, pairs.select("review")))
+    unknown = pairs.join(known, pairs.columns, "left_anti")
+    pieces = unknown.groupBy("review", F.spark_partition_id())
+    return store.write(BASKETS, pieces.agg(F.collect_set("word").alias("words")))
+
+
 def store_itemsets(
     pairs: DataFrame, store: Store, support: RelativeSupport = RelativeSupport()
 ) -> DataFrame:
-    """Merge pairs into the stored baskets and replace the frequent sets, in one commit.
-
-    Words that a basket already has are skipped, so the same pairs can be applied again.
-    """
-    stored = store.read(BASKETS)
-    distinct = valid_pairs(pairs).select(*stored.columns).distinct()
+    """Add ``(review, word)`` pairs to the stored baskets and store their frequent sets."""
     with store.commit():
-        merged = stored.union(store.write(BASKETS, distinct.join(stored, stored.columns, "anti")))
-        return store.write(FREQUENT_SETS, mine(merged, support.of(count_baskets(merged))))
+        baskets = store.read(BASKETS).union(_append_new_words(pairs, store))
+        threshold = support.of(baskets.select("review").distinct().count())
+        return store.write(FREQUENT_SETS, mine(basket_pairs(baskets), threshold))
+
+
+def _supports_in_both_states(
+    old: DataFrame, added: DataFrame, old_sets: DataFrame, threshold: int
+) -> DataFrame:
+    """Mine the grown baskets, and count their sets and the old ones before and after the growth."""
+    (weakest,) = old_sets.agg(F.min("support")).first()
+    both = union_all(old.withColumn("state", F.lit(OLD)), added.withColumn("state", F.lit(NEW)))
+    pieces = baskets_for_mining(basket_pairs(both), min(weakest or threshold, threshold), ["state"])
+    grown = pieces.groupBy("review").agg(F.flatten(F.collect_list("words")).alias("words"))
+    states = union_all(pieces.where(F.col("state") == OLD), materialize(grown)).fillna(NEW, "state")
+    return itemsets_by_part(states, F.col("state"), {NEW: threshold}, also=[old_sets])
 
 
 def refresh_itemsets(
     lines: DataFrame, store: Store, support: RelativeSupport = RelativeSupport()
 ) -> DataFrame:
-    """Apply new ``review,word`` lines to the store and tell which sets were kept, gained or lost.
+    """Merge new ``review,word`` lines into the baskets and replace the frequent sets, in one commit.
 
-    Both supports are exact. The ones that mining did not give, being under a threshold, are counted.
+    Words that a basket already has are skipped, so the same lines can be applied again. Returns
+    each set that was kept, gained or lost, with its exact support before and after.
     """
-    old_pairs, old_sets = store.read(BASKETS), store.read(FREQUENT_SETS)
-    new_sets = store_itemsets(valid_rows(parse_basket_lines(lines)), store, support)
-
-    def supports(state: str, pairs: DataFrame, frequent: DataFrame, others: DataFrame) -> DataFrame:
-        missing = others.join(frequent, "words", "left_anti")
-        counted = count_support(baskets_for_counting(pairs, missing), missing)
-        return frequent.selectExpr("words", f"support AS {state}", f"true AS in_{state}").union(
-            counted.selectExpr("words", "support", "false")
+    old, old_sets = store.read(BASKETS), store.read(FREQUENT_SETS)
+    with store.commit():
+        added = _append_new_words(BASKET_LINES.valid_rows(lines), store)
+        threshold = support.of(old.union(added).select("review").distinct().count())
+        supports = materialize(
+            _supports_in_both_states(old, added, old_sets, threshold)
+            .groupBy("words")
+            .agg(
+                F.expr(f"sum(IF(part = {OLD}, support, 0)) AS old_support"),
+                F.expr(f"sum(IF(part = {NEW}, support, 0)) AS new_support"),
+            )
         )
+        is_frequent = F.col("new_support") >= threshold
+        frequent = supports.where(is_frequent).withColumnRenamed("new_support", "support")
+        store.write(FREQUENT_SETS, frequent)
 
-    old = supports("old", old_pairs, old_sets, new_sets)
-    new = supports("new", store.read(BASKETS), new_sets, old_sets)
-    return old.join(new, "words", "full").selectExpr(
-        "words",
-        "coalesce(old, 0) AS old_support",
-        "new AS new_support",
-        "CASE WHEN in_old AND in_new THEN 'kept' WHEN in_new THEN 'gained' ELSE 'lost' END AS status",
-    )
+    was_frequent = F.col("support").isNotNull()
+    status = F.when(was_frequent & is_frequent, "kept").when(is_frequent, "gained").otherwise("lost")
+    either = supports.join(old_sets, "words", "left").where(was_frequent | is_frequent)
+    return either.select(*supports.columns, status.alias("status"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.operators.als import als_fit, als_predict, rating_matrix
+from sluicebox.operators.als import als_fit, als_predict
 from sluicebox.operators.cold_start import COLD_KINDS
 from sluicebox.operators.evaluation import error_histogram, join_truth
 from sluicebox.operators.item_cf import item_cf_fit, item_cf_predict
+from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import distinct_pairs
 from sluicebox.sources.readers import read_ratings, read_requests
 from sluicebox.sources.scratch import materialize
@@ -17,11 +18,12 @@ RECOMMENDERS = ("item_cf", "als")
 
 def predict(recommender: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Train ``item_cf`` or ``als`` and give ``prediction`` and ``method`` for each test pair."""
-    if recommender == "item_cf":
-        return item_cf_predict(item_cf_fit(train), distinct_pairs(test)).drop("neighbours")
+    if recommender not in RECOMMENDERS:
+        raise ValueError(f"unknown recommender {recommender!r}; choose from {RECOMMENDERS}")
+    matrix, pairs = rating_matrix(train), distinct_pairs(test)
     if recommender == "als":
-        return als_predict(als_fit(rating_matrix(train)), distinct_pairs(test))
-    raise ValueError(f"unknown recommender {recommender!r}; choose from {RECOMMENDERS}")
+        return als_predict(als_fit(matrix), pairs)
+    return item_cf_predict(item_cf_fit(matrix), pairs).drop("neighbours")
 
 
 def predict_ratings(
@@ -38,7 +40,7 @@ def evaluate_ratings(
     spark: SparkSession, recommender: str, train_path: str, test_path: str, output_path: str
 ) -> DataFrame:
     """Write the error histogram and RMSE of ``item_cf`` or ``als`` on the held-out ratings."""
-    train, test = read_ratings(spark, train_path), read_ratings(spark, test_path)
+    train, test = read_ratings(spark, train_path), materialize(read_ratings(spark, test_path))
     scored = join_truth(test, predict(recommender, train, test))
     cold = F.col("method").isin(*COLD_KINDS)
     histogram = materialize(error_histogram(scored, {"cold_ratings": cold}))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.text import is_filled
 from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.tabular import count_by
 from sluicebox.sources.scratch import materialize
 
 
@@ -41,17 +42,12 @@ def build_baskets(pairs: DataFrame) -> DataFrame:
     return valid_pairs(pairs).groupBy("review").agg(words)
 
 
-def blank_other_words(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """Set ``word`` to null unless one of ``itemsets`` has it. Every review keeps its rows."""
-    wanted = itemsets.select(F.explode("words").alias("word")).distinct()
-    marked = lookup_join(pairs, wanted.withColumn("wanted", F.col("word")), ["word"], "left")
-    return marked.drop("word").withColumnRenamed("wanted", "word")
-
-
-def baskets_for_counting(pairs: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def baskets_for_counting(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Every basket, cut down to the words of ``itemsets``, which bounds its length."""
-    cut = blank_other_words(valid_pairs(pairs), itemsets)
-    return cut.groupBy(*by, "review").agg(F.collect_set("word").alias("words"))
+    wanted = itemsets.select(F.explode("words").alias("word")).distinct()
+    wanted = wanted.withColumn("wanted", F.col("word"))
+    marked = lookup_join(valid_pairs(pairs), wanted, ["word"], "left")
+    return marked.groupBy("review").agg(F.collect_set("wanted").alias("words"))
 
 
 def baskets_for_mining(pairs: DataFrame, support: int, by: Sequence[str] = ()) -> DataFrame:
@@ -66,10 +62,14 @@ def baskets_for_mining(pairs: DataFrame, support: int, by: Sequence[str] = ()) -
     return materialize(cut.groupBy(*by, "review").agg(F.collect_set("word").alias("words")))
 
 
-def frequent_items(pairs: DataFrame, support: int) -> DataFrame:
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """Baskets as one row per ``word``."""
+    return baskets.withColumn("word", F.explode("words")).drop("words")
+
+
+def frequent_items(baskets: DataFrame, support: int) -> DataFrame:
     """``(word, support)`` for the words that at least ``support`` baskets hold."""
-    counts = valid_pairs(pairs).groupBy("word").agg(F.count_distinct("review").alias("support"))
-    return counts.where(F.col("support") >= support)
+    return count_by(basket_pairs(baskets), "word", "support").where(F.col("support") >= support)
 
 
 def sample_baskets(pairs: DataFrame, fraction: float, seed: int = 42) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.hashing import seeded_hash
-from sluicebox.operators.ordering import with_running_totals
-from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.ordering import with_position, with_running_totals
+from sluicebox.operators.skew import lookup_join, spread_if_small
 from sluicebox.operators.tabular import union_all
-from sluicebox.sources.scratch import literal_table, materialize
+from sluicebox.sources.scratch import literal_table
 
 # The hash seeds of the standard filter, and the seed that picks a tag's shard.
 SEEDS = (69, 420, 1080)
@@ -87,21 +87,17 @@ def bloom_build(
     return merge_filters(positions.withColumnRenamed("mask", "bits"), group)
 
 
-def _earliest(rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
-    grouped = rows.groupBy(*keys).agg(F.min(F.struct(*SEQUENCE)).alias("first"), *others)
-    return grouped.select("*", "first.*").drop("first")
-
-
 def first_occurrences(occurrences: DataFrame) -> DataFrame:
-    """For each tag, where it first occurs and its number of ``occurrences``."""
-    return _earliest(occurrences, ["tag"], F.count("*").alias("occurrences"))
+    """For each tag, the place where it occurs ``first`` and its number of ``occurrences``."""
+    first = F.min(F.struct(*SEQUENCE)).alias("first")
+    return occurrences.groupBy("tag").agg(first, F.count("*").alias("occurrences"))
 
 
 def _claims(
     firsts: DataFrame, layouts: Sequence[BloomLayout], filled: DataFrame | None = None
 ) -> DataFrame:
-    """For each bit that is not ``filled`` already, the occurrence that sets it."""
-    claims = _earliest(bloom_positions(firsts, layouts), [*WORD, "mask"])
+    """For each bit that is not ``filled`` already, the occurrence that is ``first`` to set it."""
+    claims = bloom_positions(firsts, layouts).groupBy(*WORD, "mask").agg(F.min("first").alias("first"))
     if filled is None:
         return claims
     return lookup_join(claims, filled, WORD, "left").where("nvl(bits, 0) & mask = 0")
@@ -115,9 +111,9 @@ def judge_firsts(
     ``filled`` are the filters' words before any of these occurrences. Later occurrences of a tag
     need no verdict, as its first one has set all their bits.
     """
-    claims = _claims(firsts, list(layouts.values()), filled).select(*SEQUENCE, "filter")
+    claims = _claims(firsts, list(layouts.values()), filled).select("first", "filter")
     verdicts = [F.expr(f"count_if(filter = {i}) = 0").alias(name) for i, name in enumerate(layouts)]
-    return union_all(firsts.select(*SEQUENCE), claims).groupBy(*SEQUENCE).agg(*verdicts)
+    return union_all(firsts.select("first"), claims).groupBy("first").agg(*verdicts)
 
 
 def bloom_seen_before(
@@ -125,11 +121,18 @@ def bloom_seen_before(
 ) -> DataFrame:
     """Add each named filter's verdict, and the exact ``seen_before`` among these occurrences."""
     firsts = judge_firsts(first_occurrences(occurrences), layouts, filled)
-    marked = occurrences.join(firsts.withColumn("seen_before", F.lit(False)), SEQUENCE, "left")
+    firsts = firsts.select("first.*", *layouts, F.lit(False).alias("seen_before"))
+    marked = occurrences.join(firsts, SEQUENCE, "left")
     verdicts = ["seen_before", *layouts]
     return marked.fillna(True, verdicts).select(*occurrences.columns, *verdicts)
 
 
+def exact_seen_before(occurrences: DataFrame) -> DataFrame:
+    """Add ``seen_before``: whether an earlier occurrence has the same tag."""
+    firsts = first_occurrences(occurrences).select("first.*", F.lit(False).alias("seen_before"))
+    return occurrences.join(firsts, SEQUENCE, "left").fillna(True, "seen_before")
+
+
 def running_accuracy(occurrences: DataFrame, layouts: Sequence[BloomLayout]) -> DataFrame:
     """For each filter and occurrence, the right and wrong verdicts up to and including it."""
     named = {f"filter_{index}": layout for index, layout in enumerate(layouts)}
@@ -149,9 +152,11 @@ def running_accuracy(occurrences: DataFrame, layouts: Sequence[BloomLayout]) ->
 
 def bloom_accuracy(occurrences: DataFrame, layouts: Sequence[BloomLayout]) -> DataFrame:
     """One row per layout: its false positives, also as ratios, and the bits set in the end."""
-    firsts = materialize(first_occurrences(occurrences))
+    firsts = with_position(first_occurrences(occurrences), ["first"])
     tags, total = firsts.agg(F.count("*"), F.sum("occurrences")).first()
-    judged_new = _claims(firsts, layouts).groupBy("filter", *SEQUENCE).count()
+    # Every tag yields many claims, and the minimum of a number is found without sorting them.
+    numbered = spread_if_small(firsts, "tag").selectExpr("tag", "pos AS first")
+    judged_new = _claims(numbered, layouts).groupBy("filter", "first").count()
     outcomes = judged_new.groupBy("filter").agg(
         (tags - F.count("*")).alias("false_positives"), F.sum("count").alias("set_bits")
     )

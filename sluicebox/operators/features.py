@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.numbers import is_finite
 from sluicebox.functions.text import tokenize
 from sluicebox.operators.ordering import dense_index
-from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.skew import lookup_join, spread_if_small
 from sluicebox.sources.scratch import materialize
 
 FEATURE_KINDS = ("counts", "tfidf")
@@ -34,12 +34,19 @@ def documents(corpus: DataFrame) -> DataFrame:
 def term_frequency(corpus: DataFrame) -> DataFrame:
     """``(doc_id, term, tf)``. A document without terms keeps one row, with a null term and tf 0.
 
-    The texts are shuffled by id rather than their terms, which take several times the space.
-    Later groupings by document reuse that partitioning.
+    The counts are the lengths of the runs in each document's sorted terms, so nothing is grouped.
     """
-    terms = F.explode_outer(tokenize(F.col("text"))).alias("term")
-    spread = documents(corpus).repartition("doc_id").select("doc_id", terms)
-    return spread.groupBy("doc_id", "term").agg(F.count("term").alias("tf"))
+    in_order = F.sort_array(tokenize(F.col("text"))).alias("terms")
+    run_ends = "array_compact(transform(terms, (term, i) -> IF(term = get(terms, i + 1), NULL, i)))"
+    runs = "transform(ends, (last, i) -> struct(terms[last] term, last - nvl(get(ends, i - 1), -1L) tf))"
+    return (
+        spread_if_small(documents(corpus), "doc_id")
+        .select("doc_id", in_order)
+        .withColumn("ends", F.expr(run_ends))
+        .select("doc_id", F.expr(runs).alias("runs"))
+        .select("doc_id", F.inline_outer("runs"))
+        .fillna(0, "tf")
+    )
 
 
 def word_counts(corpus: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def dense_features(rows: DataFrame, key: str, vector: str, dimension: int) -> Fe
     """Numeric arrays as features, leaving out those that are incomplete or not finite."""
     values = F.col(vector).cast("array<double>")
     usable = (F.array_size(values) == dimension) & F.forall(values, is_finite)
-    vectors = rows.where(usable).select(
+    vectors = spread_if_small(rows, key).where(usable).select(
         F.col(key).alias("doc_id"),
         F.expr(f"sequence(0L, {dimension - 1}L)").alias("indices"),
         values.alias("weights"),

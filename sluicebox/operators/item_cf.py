@@ -10,42 +10,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.cold_start import WARM, classify_cold_start, fallback
+from sluicebox.operators.matrix import OWNERS_SCHEMA, RatingMatrix, with_original_ids
 from sluicebox.operators.ordering import top_k
-from sluicebox.operators.ratings import PAIR, clean_ratings, overall_mean, rating_means
+from sluicebox.operators.ratings import PAIR
 from sluicebox.operators.similarity import heavy_users, positive_neighbours
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources import tables
-from sluicebox.sources.scratch import literal_table, materialize
+from sluicebox.sources.scratch import checkpoint, literal_table, materialize
 from sluicebox.sources.store import Store, Table
 
 # With fewer neighbours than this, SHRINKAGE of the prediction comes from the overall mean.
 MIN_NEIGHBOURS = 5
 SHRINKAGE = 0.6
 
-RATINGS = Table("ratings", tables.RATINGS)
+RATINGS = Table("ratings", "user_id bigint, business_id bigint, stars double")
 NEIGHBOURS = Table(
-    "neighbours", "business_id string, neighbour_id string, co_raters bigint, similarity double"
+    "neighbours", "business_id bigint, neighbour_id bigint, co_raters bigint, similarity double"
 )
-MEANS = Table("means", "kind string, owner_id string, ratings bigint, mean_stars double")
-SUMMARY = Table("summary", "overall_mean double, heavy_users array<string>")
+OWNERS = Table("owners", OWNERS_SCHEMA)
+SUMMARY = Table("summary", "overall_mean double, heavy_users array<bigint>")
 
 
 @dataclass(frozen=True)
 class ItemModel:
-    """Everything that item-based predictions need."""
+    """Everything that item-based predictions need. Ids are the indices that ``owners`` gives."""
 
     ratings: DataFrame
     neighbours: DataFrame
-    means: DataFrame
+    owners: DataFrame
     overall_mean: float | None
-    heavy_users: list[str]
+    heavy_users: list[int]
 
     def save(self, store: Store) -> None:
         """Write the model to ``store`` in one commit."""
-        summary = literal_table(store.spark, [(self.overall_mean, self.heavy_users)], SUMMARY.schema)
-        contents = (self.ratings, self.neighbours, self.means, summary)
+        figures = [(self.overall_mean, self.heavy_users)]
+        contents = {RATINGS: self.ratings, NEIGHBOURS: self.neighbours, OWNERS: self.owners}
+        contents[SUMMARY] = literal_table(store.spark, figures, SUMMARY.schema)
         with store.commit():
-            store.write_all(dict(zip((RATINGS, NEIGHBOURS, MEANS, SUMMARY), contents)))
+            store.write_all(contents)
 
     @classmethod
     def load(cls, store: Store) -> "ItemModel":
@@ -53,28 +54,38 @@ class ItemModel:
         summary = store.read(SUMMARY).first()
         if summary is None:
             raise FileNotFoundError("the store holds no item-based model")
-        return cls(store.read(RATINGS), store.read(NEIGHBOURS), store.read(MEANS), *summary)
+        return cls(store.read(RATINGS), store.read(NEIGHBOURS), store.read(OWNERS), *summary)
 
 
-def item_cf_fit(train: DataFrame) -> ItemModel:
-    """Clean the training rows and find every business's neighbours."""
-    ratings = materialize(clean_ratings(train))
-    heavy = heavy_users(ratings)
-    neighbours = materialize(positive_neighbours(ratings, heavy))
-    return ItemModel(ratings, neighbours, rating_means(ratings), overall_mean(ratings), heavy)
+def item_cf_fit(matrix: RatingMatrix) -> ItemModel:
+    """Find every business's neighbours."""
+    heavy = heavy_users(matrix)
+    neighbours = materialize(positive_neighbours(matrix.cells, heavy))
+    return ItemModel(matrix.cells, neighbours, matrix.owners, matrix.overall_mean, heavy)
 
 
-def expand_history(model: ItemModel, pairs: DataFrame) -> DataFrame:
-    """For each pair, the neighbours that its user rated, with ``stars`` and ``similarity``.
+def top_neighbours(model: ItemModel, count: int = 10) -> DataFrame:
+    """Each business's most similar other businesses; more common raters break ties."""
+    order = [F.round("similarity", 9).desc(), F.desc("co_raters"), "neighbour_id"]
+    others = model.neighbours.where("business_id != neighbour_id")
+    ranked = top_k(others, order, count, ["business_id"])
+    ranked = ranked.select("business_id", "pos", "neighbour_id", "co_raters", "similarity")
+    return with_original_ids(ranked, model.owners, business_id="business", neighbour_id="business")
+
+
+def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
+    """For each warm pair, by index, the neighbours that its user rated, with stars and similarity.
 
     An ordinary user's history is tried against the business's neighbours. For a heavy user it is
     the other way about, since walking a huge history once per request would take quadratic time.
     """
+    warm = classified.where(F.col("pair_kind") == WARM)
+    pairs = warm.selectExpr("user.idx AS user_id", "business.idx AS business_id")
     history = model.ratings.withColumnRenamed("business_id", "neighbour_id")
     neighbours = model.neighbours.drop("co_raters")
     is_heavy = F.col("user_id").isin(model.heavy_users)
 
-    rated = lookup_join(pairs.where(~is_heavy), history, ["user_id"], fans_out=True)
+    rated = lookup_join(pairs.where(~is_heavy), history.where(~is_heavy), ["user_id"], fans_out=True)
     rows = rated.join(neighbours, ["business_id", "neighbour_id"])
     if model.heavy_users:
         near = lookup_join(neighbours, pairs.where(is_heavy), ["business_id"])
@@ -84,11 +95,13 @@ def expand_history(model: ItemModel, pairs: DataFrame) -> DataFrame:
 
 def evidence(model: ItemModel, pairs: DataFrame) -> DataFrame:
     """The earlier ratings behind each pair's prediction, with weights that sum to one."""
-    rows = materialize(expand_history(model, pairs))
+    rows = materialize(expand_history(model, classify_cold_start(pairs, model.owners)))
     totals = rows.groupBy(*PAIR).agg(F.sum("similarity").alias("total"))
-    return lookup_join(rows, totals, PAIR).selectExpr(
+    weighted = lookup_join(rows, totals, PAIR).selectExpr(
         *PAIR, "neighbour_id", "stars", "similarity", "similarity / total AS weight"
     )
+    kinds = {"user_id": "user", "business_id": "business", "neighbour_id": "business"}
+    return with_original_ids(weighted, model.owners, **kinds)
 
 
 def _evidence_sums() -> list[Column]:
@@ -104,9 +117,11 @@ def neighbourhoods(model: ItemModel, pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has one row per user and business, and its other columns are kept.
     """
-    sums = expand_history(model, pairs).groupBy(*PAIR).agg(*_evidence_sums())
-    classified = classify_cold_start(pairs, model.means)
-    return classified.join(sums, PAIR, "left").select(
+    classified = checkpoint(classify_cold_start(pairs, model.owners))
+    sums = expand_history(model, classified).groupBy(*PAIR).agg(*_evidence_sums())
+    sums = sums.withColumnsRenamed({"user_id": "user_idx", "business_id": "business_idx"})
+    same_pair = F.expr("user.idx = user_idx AND business.idx = business_idx")
+    return classified.join(sums, same_pair, "left").select(
         *pairs.columns,
         "pair_kind",
         F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
@@ -205,4 +220,5 @@ def item_cf_recommend(
     )
     order = [F.round("prediction", 9).desc(), F.desc("neighbours"), "business_id"]
     best = top_k(completed, order, count, ["user_id"])
-    return best.select("user_id", "pos", "business_id", "prediction", "neighbours")
+    best = materialize(best.select("user_id", "pos", "business_id", "prediction", "neighbours"))
+    return with_original_ids(best, model.owners, user_id="user", business_id="business")

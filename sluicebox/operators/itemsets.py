@@ -7,7 +7,7 @@ that to propose few enough sets, mining goes level by level instead, entirely in
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, islice
 
 import numpy as np
@@ -20,6 +20,7 @@ from sluicebox.functions.arrays import itemset_union
 from sluicebox.functions.hashing import seeded_hash
 from sluicebox.functions.numbers import lookup
 from sluicebox.operators import support as counting
+from sluicebox.operators.baskets import basket_pairs
 from sluicebox.operators.skew import lookup_join, tiled_pairs
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.scratch import materialize
@@ -68,55 +69,61 @@ def _chunk_count(words: int, support: int, cores: int) -> int:
 
 def _proposals(
     baskets: DataFrame, part: Column, thresholds: Mapping[int, int], max_size: int | None
-) -> pa.ListArray | None:
-    """The sets that are frequent in some chunk, or None if they are too many to broadcast."""
+) -> DataFrame:
+    """The ``words`` of the sets that are frequent in some chunk; null where they are too many."""
     cores = baskets.sparkSession.sparkContext.defaultParallelism
     words = dict(baskets.groupBy(part.alias("part")).agg(F.sum(F.size("words"))).collect())
     chunks = {p: _chunk_count(words.get(p, 0), s, cores) for p, s in thresholds.items()}
     firsts = dict(zip(chunks, accumulate(chunks.values(), initial=0)))
     local_supports = {p: math.ceil(support / chunks[p]) for p, support in thresholds.items()}
     budget = counting.MAX_BROADCAST_SETS
-    # The subsets of one set of this size are already more than the budget.
-    too_long = budget.bit_length() + 1
+    # The search need not go deeper: the subsets of one set of this size exceed the budget.
+    deepest = min(max_size or math.inf, budget.bit_length() + 1)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             chunk = pa.concat_arrays([batch["words"] for batch in batches])
-            longest = min(max_size or too_long, too_long)
-            found = mine_chunk(chunk, batches[0]["support"][0].as_py(), longest)
+            found = mine_chunk(chunk, batches[0]["support"][0].as_py(), deepest)
             sets = list(islice(found, budget + 1))
-            given_up = len(sets) > budget
-            column = pa.array([None] if given_up else sets, pa.list_(pa.string()))
+            column = pa.array(sets if len(sets) <= budget else [None], pa.list_(pa.string()))
             yield pa.record_batch([column], ["words"])
 
     chunk_id = lookup(firsts, part) + F.pmod(F.xxhash64("review"), lookup(chunks, part))
-    proposed = counting.collect_if_few(
-        baskets.select(chunk_id.cast("int").alias("chunk"), lookup(local_supports, part), "words")
+    return (
+        baskets.where(part.isin(list(thresholds)))
+        .select(chunk_id.cast("int"), lookup(local_supports, part).cast("long"), "words")
         .toDF("chunk", "support", "words")
         .repartitionById(max(sum(chunks.values()), 1), "chunk")
         .mapInArrow(mine, "words array<string>")
-        .distinct()
     )
-    return None if proposed is None or proposed.null_count else proposed
 
 
 def itemsets_by_part(
-    baskets: DataFrame, part: Column, thresholds: Mapping[int, int], max_size: int | None = None
+    baskets: DataFrame,
+    part: Column,
+    thresholds: Mapping[int, int],
+    max_size: int | None = None,
+    also: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Mine several parts of the baskets at once, each with its own threshold.
 
-    Returns ``(words, part, support, is_frequent)``. It covers every set that is frequent in some
-    part, and possibly a few others, with its exact support in each part where it occurs.
+    Returns ``(words, part, support, is_frequent)`` with exact supports in each part where a set
+    occurs. It covers every set that is frequent in some part, those in the tables ``also``, and
+    possibly a few others. A part without a threshold is counted but not mined.
     """
     if min(thresholds.values(), default=1) < 1:
         raise ValueError("support must be at least 1")
-    proposed = _proposals(baskets, part, thresholds, max_size)
-    if proposed is None:
+
+    def candidates(*found: DataFrame) -> DataFrame:
+        return union_all(*found, *also).select("words").distinct()
+
+    proposed = counting.collect_if_few(candidates(_proposals(baskets, part, thresholds, max_size)))
+    if proposed is None or proposed.null_count:
         found = [
-            levelwise_itemsets(baskets.where(part == value), support, max_size).select("words")
+            levelwise_itemsets(baskets.where(part == value), support, max_size)
             for value, support in thresholds.items()
         ]
-        counted = counting.count_support(baskets, materialize(union_all(*found).distinct()), part)
+        counted = counting.count_support(baskets, materialize(candidates(*found)), part)
     else:
         counted = counting.count_by_bitmaps(baskets, proposed, part)
     return counted.withColumn("is_frequent", F.col("support") >= lookup(thresholds, F.col("part")))
@@ -182,7 +189,7 @@ def levelwise_itemsets(baskets: DataFrame, support: int, max_size: int | None =
     def frequent(counts: DataFrame) -> DataFrame:
         return materialize(counts.toDF("words", "support").where(F.col("support") >= support))
 
-    entries = baskets.select("review", F.explode("words").alias("word"))
+    entries = basket_pairs(baskets.select("review", "words"))
     levels = [frequent(entries.groupBy(F.array("word")).count())]
     while len(levels) != max_size and levels[-1].count() > len(levels):
         if len(levels) == 1:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import long_array
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import checkpoint, materialize
+from sluicebox.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -18,6 +18,8 @@ ROW_BITS = 33
 
 def _earlier_ranges(ranged: DataFrame, values: Sequence[Column]) -> list[Column]:
     """For each value, its sum over all ranges before the row's own. Collects one row per range."""
+    if len(ranged.inputFiles()) <= 1:
+        return [F.lit(0)] * len(values)
     sums = ranged.groupBy("_range").agg(*[F.sum(value) for value in values]).collect()
     offsets = []
     for column in range(1, len(values) + 1):
@@ -34,7 +36,7 @@ def with_position(df: DataFrame, order: Order, name: str = "pos", start: int = 1
     """
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
     row = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
-    ranged = checkpoint(in_order.withColumns({"_range": F.spark_partition_id(), "_row": row}))
+    ranged = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_row": row}))
     (offset,) = _earlier_ranges(ranged, [F.lit(1)])
     return ranged.withColumn(name, offset + F.col("_row") + start).drop("_range", "_row")
 
@@ -56,7 +58,7 @@ def with_group_position(
 
 def with_running_totals(df: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
     """Add cumulative sums of integer columns, up to and including each row, in a total ``order``."""
-    ranged = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     offsets = _earlier_ranges(ranged, list(totals.values()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {

@@ -57,11 +57,13 @@ def overall_mean(ratings: DataFrame) -> float | None:
 
 def rating_means(ratings: DataFrame) -> DataFrame:
     """Owner table with the count (``ratings``) and ``mean_stars`` of every user and business."""
-    return (
-        by_owner(ratings)
-        .groupBy(*OWNER)
-        .agg(F.count("*").alias("ratings"), F.avg("stars").alias("mean_stars"))
-    )
+    figures = [F.count("*").alias("ratings"), F.avg("stars").alias("mean_stars")]
+
+    def means(kind: str) -> DataFrame:
+        grouped = ratings.groupBy(F.col(f"{kind}_id").alias("owner_id")).agg(*figures)
+        return grouped.select(F.lit(kind).alias("kind"), "*")
+
+    return union_all(*map(means, KINDS))
 
 
 def shrunk_mean(count: Column, mean: Column, overall: Column) -> Column:

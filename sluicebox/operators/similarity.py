@@ -7,7 +7,8 @@ shuffled, can be gathered from several sources, and can be adjusted when ratings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.ordering import top_k
+from sluicebox.operators.matrix import RatingMatrix
+from sluicebox.operators.ratings import of_kind
 from sluicebox.operators.skew import lookup_join, tiled_pairs
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.scratch import materialize
@@ -92,13 +93,13 @@ def item_similarity(ratings: DataFrame, pairs: DataFrame | None = None) -> DataF
     return _with_similarity(_added_up(_contributions(co_ratings(ratings, pairs))))
 
 
-def heavy_users(ratings: DataFrame) -> list[str]:
-    """The few users with the longest histories, such as shared accounts."""
-    sizes = ratings.groupBy("user_id").count().where(F.col("count") > LONG_HISTORY)
-    return [row.user_id for row in sizes.orderBy(F.desc("count"), "user_id").take(MAX_HEAVY_USERS)]
+def heavy_users(matrix: RatingMatrix) -> list[int]:
+    """The indices of the few users with the longest histories, such as shared accounts."""
+    long = of_kind(matrix.owners, "user").where(F.col("ratings") > LONG_HISTORY)
+    return [row.idx for row in long.orderBy(F.desc("ratings"), "idx").take(MAX_HEAVY_USERS)]
 
 
-def _similarity_sparing(ratings: DataFrame, heavy: list[str]) -> DataFrame:
+def _similarity_sparing(ratings: DataFrame, heavy: list[int]) -> DataFrame:
     """Like ``item_similarity``, but without the pairs whose only common rater is a heavy user.
 
     Those pairs number the square of that user's history, and their similarity is zero. Any other
@@ -128,7 +129,7 @@ def _similarity_sparing(ratings: DataFrame, heavy: list[str]) -> DataFrame:
     return _with_similarity(materialize(several.selectExpr(*BUSINESSES, *completed)))
 
 
-def positive_neighbours(ratings: DataFrame, heavy: list[str]) -> DataFrame:
+def positive_neighbours(ratings: DataFrame, heavy: list[int]) -> DataFrame:
     """``(business_id, neighbour_id, co_raters, similarity)`` wherever similarity is positive.
 
     Both directions are listed, and a business whose ratings vary is its own neighbour. ``heavy``
@@ -145,14 +146,6 @@ def positive_neighbours(ratings: DataFrame, heavy: list[str]) -> DataFrame:
     return neighbours.toDF("business_id", "neighbour_id", "co_raters", "similarity")
 
 
-def top_neighbours(neighbours: DataFrame, count: int = 10) -> DataFrame:
-    """Each business's most similar other businesses; more common raters break ties."""
-    order = [F.round("similarity", 9).desc(), F.desc("co_raters"), "neighbour_id"]
-    others = neighbours.where("business_id != neighbour_id")
-    ranked = top_k(others, order, count, ["business_id"])
-    return ranked.select("business_id", "pos", "neighbour_id", "co_raters", "similarity")
-
-
 def _sum_changes(merged: DataFrame) -> DataFrame:
     """How a merge of ratings changes the sums of each pair that it touches."""
     rated = merged.selectExpr(

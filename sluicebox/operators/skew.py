@@ -15,12 +15,29 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 200_000
 # Members on each side of one tile of a group's pairs.
 TILE_SIDE = 500
+# The usual size of an input split, and the least input that is worth a task of its own.
+SPLIT_BYTES = 128 << 20
+MIN_TASK_BYTES = 64 << 10
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size of ``df`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+    """Prepare for costly per-row work: spread a table whose scan would leave cores idle.
+
+    A large table already has enough splits and is not shuffled.
+    """
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(df)
+    if size > cores * SPLIT_BYTES or size < 2 * MIN_TASK_BYTES:
+        return df
+    return df.repartition(min(cores, size // MIN_TASK_BYTES), key)
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int) -> dict[int, int]:

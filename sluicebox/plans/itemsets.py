@@ -47,7 +47,8 @@ def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent single words and the share of the baskets that hold each."""
     pairs = _pairs(spark, data_dir)
     total = count_baskets(pairs)
-    words = baskets.frequent_items(pairs, SUPPORT.of(total))
+    support = SUPPORT.of(total)
+    words = baskets.frequent_items(baskets.baskets_for_mining(pairs, support), support)
     return words.withColumn("share", F.col("support") / total)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.operators.item_cf import item_cf_fit
+from sluicebox.operators.matrix import rating_matrix
 from sluicebox.sources.scratch import scratch_path
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import read_table, table_path
@@ -84,7 +85,8 @@ def stream_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_item_cf_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that a stored item-based model gave to a stream of requests."""
     path = scratch_path(spark, "item-model")
-    item_cf_fit(read_table(spark, data_dir, "train_ratings")).save(Store(spark, path))
+    matrix = rating_matrix(read_table(spark, data_dir, "train_ratings"))
+    item_cf_fit(matrix).save(Store(spark, path))
     store = _replay(spark, data_dir, "test_ratings", ratings.start_item_scoring, model_path=path)
     return store.read(ratings.PREDICTIONS)
 

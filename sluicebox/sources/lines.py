@@ -1,21 +1,14 @@
-"""Parsers for raw text lines.
+"""The formats of delivered text lines. They apply to any table with a ``line`` column."""
 
-Each takes a table with a ``line`` column, batch or streaming, and adds ``status`` (``ok``,
-``header`` or ``bad``) and the typed fields, which are null unless the line is ok.
-"""
-
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import parse_decimal
-from sluicebox.functions.text import is_filled
 from sluicebox.sources import tables
 
-OK, HEADER, BAD = "ok", "header", "bad"
-
 # Column titles in survey files and the names they get in tables.
 SURVEY_TITLES = {
     "Respondent": "respondent",
@@ -30,73 +23,88 @@ RATING_HEADER = "user_id,business_id,stars"
 
 # Spark's CSV parser repairs broken quoting, so well-formedness is checked with a pattern.
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-SURVEY_RECORD = rf'\A(?:[0-9]{{1,18}}|"[0-9]{{1,18}}")(?:,{CSV_FIELD}){{5}}\z'
 
 
-def _classified(
-    lines: DataFrame, header: str | None, valid: Column, fields: Mapping[str, Column]
-) -> DataFrame:
-    status = F.when(F.col("line") == F.lit(header), HEADER).when(valid, OK).otherwise(BAD)
-    ok = F.col("status") == OK
-    typed = {name: F.when(ok, field) for name, field in fields.items()}
-    return lines.withColumn("status", status).withColumns(typed).drop("_fields")
+@dataclass(frozen=True)
+class LineFormat:
+    """A line is ok if it matches ``pattern`` and its ``required`` field, if any, can be read.
 
+    ``split`` cuts a line into an array of texts, and ``convert`` makes typed fields of them.
+    """
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    schema: str
+    pattern: str
+    convert: Callable[[Column], dict[str, Column]]
+    split: Callable[[Column], Column] = lambda line: F.split(line, ",")
+    header: str | None = None
+    required: str | None = None
 
+    def _is_header(self) -> Column:
+        return F.col("line") == self.header if self.header else F.lit(False)
 
-def parse_survey_lines(lines: DataFrame) -> DataFrame:
-    """Six-field CSV records that start with a numeric respondent. Empty fields become null."""
-    terminated = F.concat("line", F.lit(","))
-    split = lines.withColumn("_fields", F.regexp_extract_all(terminated, F.lit(f"({CSV_FIELD}),")))
-    fields = {name: _unquoted(F.get("_fields", i)) for i, name in enumerate(SURVEY_TITLES.values())}
-    fields["respondent"] = fields["respondent"].try_cast("long")
-    return _classified(split, SURVEY_HEADER, F.col("line").rlike(SURVEY_RECORD), fields)
+    def _is_ok(self) -> Column:
+        matches = F.col("line").rlike(rf"\A{self.pattern}\z") & ~self._is_header()
+        if self.required:
+            return matches & self.convert(self.split(F.col("line")))[self.required].isNotNull()
+        return matches
 
+    def _with_fields(self, lines: DataFrame, texts: Column) -> DataFrame:
+        return lines.withColumn("_texts", texts).withColumns(self.convert(F.col("_texts")))
 
-def parse_rating_lines(lines: DataFrame, need_stars: bool = True) -> DataFrame:
-    """Unquoted ``user,business,stars`` with both ids filled and, if needed, finite stars."""
-    split = lines.withColumn("_fields", F.split("line", ","))
-    user, business = F.get("_fields", 0), F.get("_fields", 1)
-    stars = parse_decimal(F.get("_fields", 2))
-    valid = (F.size("_fields") == 3) & is_filled(user) & is_filled(business)
-    if need_stars:
-        valid &= stars.isNotNull()
-    fields = {"user_id": user, "business_id": business, "stars": stars}
-    return _classified(split, RATING_HEADER, valid, fields)
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Add ``status`` (``ok``, ``header`` or ``bad``) and the fields, null unless it is ok."""
+        status = F.when(self._is_ok(), "ok").when(self._is_header(), "header").otherwise("bad")
+        texts = F.when(F.col("status") == "ok", self.split(F.col("line")))
+        return self._with_fields(lines.withColumn("status", status), texts).drop("_texts")
 
+    def valid_rows(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+        """The ok lines, with their fields in place of ``line``. If ``strict``, a bad one fails."""
+        keep = self._is_ok()
+        if strict:
+            complaint = F.raise_error(F.concat(F.lit("malformed line: "), "line"))
+            keep = F.when(keep, True).when(self._is_header(), False).otherwise(complaint)
+        return self._with_fields(lines.where(keep), self.split(F.col("line"))).drop("_texts", "line")
 
-def parse_basket_lines(lines: DataFrame) -> DataFrame:
-    """Unquoted ``review,word`` with both fields filled. These files have no header."""
-    split = lines.withColumn("_fields", F.split("line", ","))
-    review, word = F.get("_fields", 0), F.get("_fields", 1)
-    valid = (F.size("_fields") == 2) & is_filled(review) & is_filled(word)
-    return _classified(split, None, valid, {"review": review, "word": word})
+    def bad_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines that are neither ok nor a header, unchanged."""
+        return lines.where(~(self._is_ok() | self._is_header()))
 
 
-def valid_rows(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    """Keep the ok lines of a parser's result. With ``strict``, a bad line fails the job."""
-    keep = F.col("status") == OK
-    if strict:
-        complaint = F.raise_error(F.concat(F.lit("malformed line: "), "line"))
-        keep = F.when(F.col("status") == BAD, complaint).otherwise(keep)
-    # A plain filter would be pushed below the parser and make it run twice for every line.
-    once = F.explode(F.when(keep, F.array(F.lit(True))))
-    return parsed.withColumn("_kept", once).drop("_kept", "status", "line")
+def _csv_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
 
 
-@dataclass(frozen=True)
-class LineFormat:
-    """A parser together with the schema of the fields it adds."""
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
-    parse: Callable[[DataFrame], DataFrame]
-    schema: str
 
+def _response(texts: Column) -> dict[str, Column]:
+    fields = {name: _unquoted(F.get(texts, i)) for i, name in enumerate(SURVEY_TITLES.values())}
+    return {**fields, "respondent": fields["respondent"].try_cast("long")}
 
-LINE_FORMATS = {
-    "survey": LineFormat(parse_survey_lines, tables.SURVEY),
-    "ratings": LineFormat(parse_rating_lines, tables.RATINGS),
-    "baskets": LineFormat(parse_basket_lines, tables.BASKET_PAIRS),
-}
+
+def _rating(texts: Column) -> dict[str, Column]:
+    user, business, stars = (F.get(texts, i) for i in range(3))
+    return {"user_id": user, "business_id": business, "stars": parse_decimal(stars)}
+
+
+def _basket_pair(texts: Column) -> dict[str, Column]:
+    return {"review": F.get(texts, 0), "word": F.get(texts, 1)}
+
+
+# Six CSV fields that start with a numeric respondent. Empty fields become null.
+SURVEY_LINES = LineFormat(
+    tables.SURVEY,
+    rf'(?:[0-9]{{1,18}}|"[0-9]{{1,18}}")(?:,{CSV_FIELD}){{5}}',
+    _response,
+    _csv_fields,
+    SURVEY_HEADER,
+)
+# Unquoted user, business and stars. A request to predict a pair needs no usable stars.
+REQUEST_LINES = LineFormat(tables.RATINGS, "[^,]++,[^,]++,[^,]*+", _rating, header=RATING_HEADER)
+RATING_LINES = replace(REQUEST_LINES, required="stars")
+# Unquoted review and word, without a header.
+BASKET_LINES = LineFormat(tables.BASKET_PAIRS, "[^,]++,[^,]++", _basket_pair)
+
+LINE_FORMATS = {"survey": SURVEY_LINES, "ratings": RATING_LINES, "baskets": BASKET_LINES}

@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.ordering import with_running_totals
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.lines import (
-    SURVEY_TITLES,
-    parse_basket_lines,
-    parse_rating_lines,
-    valid_rows,
-)
+from sluicebox.sources.lines import BASKET_LINES, RATING_LINES, REQUEST_LINES, SURVEY_TITLES
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import CORPUS
 
@@ -42,17 +37,17 @@ def read_ratings(spark: SparkSession, path: str, strict: bool = False) -> DataFr
 
     Malformed lines are skipped, or fail the job if ``strict``.
     """
-    return valid_rows(parse_rating_lines(_text_lines(spark, path)), strict)
+    return RATING_LINES.valid_rows(_text_lines(spark, path), strict)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Rating files as pairs to predict: a line without usable stars is kept, with null stars."""
-    return valid_rows(parse_rating_lines(_text_lines(spark, path), need_stars=False))
+    return REQUEST_LINES.valid_rows(_text_lines(spark, path))
 
 
 def read_basket_pairs(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Headerless ``review,word`` lines. Malformed lines are skipped, or fail if ``strict``."""
-    return valid_rows(parse_basket_lines(_text_lines(spark, path)), strict)
+    return BASKET_LINES.valid_rows(_text_lines(spark, path), strict)
 
 
 def read_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None) -> DataFrame:

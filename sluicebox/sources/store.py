@@ -145,9 +145,10 @@ class Store:
             self._written.setdefault(table, set()).add(number)
         return self.spark.read.schema(columns).parquet(path)
 
-    def write_all(self, changes: Mapping[Table, DataFrame]) -> None:
+    def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Make several independent writes side by side."""
-        run_concurrently(self.spark, lambda change: self.write(*change), changes.items())
+        written = run_concurrently(self.spark, lambda change: self.write(*change), changes.items())
+        return dict(zip(changes, written))
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit a change to a single table and return its new contents."""

@@ -9,7 +9,7 @@ from sluicebox.operators.baskets import baskets_for_counting
 from sluicebox.operators.support import count_support
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources import tables
-from sluicebox.sources.lines import parse_basket_lines, valid_rows
+from sluicebox.sources.lines import BASKET_LINES
 from sluicebox.sources.scratch import literal_table, materialize
 from sluicebox.sources.store import MergeTable, Store, Table
 from sluicebox.streaming.runner import StreamSpec, run_micro_batches
@@ -50,7 +50,7 @@ def start_watched_support(spark: SparkSession, spec: StreamSpec, watch_path: str
         supports = union_all(store.read(SUPPORTS), changes).groupBy("words")
         store.write_all({BASKETS: added, SUPPORTS: supports.agg(F.sum("support").alias("support"))})
 
-    pairs = valid_rows(parse_basket_lines(spec.read(spark, tables.LINES))).select("review", "word")
+    pairs = BASKET_LINES.valid_rows(spec.read(spark, tables.LINES)).select("review", "word")
     return run_micro_batches(pairs, spec, step)
 
 

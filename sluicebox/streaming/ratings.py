@@ -14,7 +14,7 @@ from sluicebox.operators.ratings import (
 )
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources import tables
-from sluicebox.sources.lines import parse_rating_lines, valid_rows
+from sluicebox.sources.lines import RATING_LINES
 from sluicebox.sources.store import MergeTable, Store, newest
 from sluicebox.streaming.runner import StreamSpec, run_micro_batches
 
@@ -67,7 +67,7 @@ def start_rating_means(spark: SparkSession, spec: StreamSpec) -> StreamingQuery:
         finally:
             differences.unpersist()
 
-    ratings = valid_rows(parse_rating_lines(spec.read(spark, tables.LINES))).drop("file_name")
+    ratings = RATING_LINES.valid_rows(spec.read(spark, tables.LINES)).drop("file_name")
     return run_micro_batches(ratings, spec, step)
 
 

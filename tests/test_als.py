@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.errors import rmse
 from sluicebox.operators import als
+from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import clean_ratings, complete_rows
 from sluicebox.operators.shortlists import shortlisted_pairs
 from sluicebox.plans import recommenders
@@ -48,8 +49,8 @@ def test_a_hot_id_is_fitted_by_joins_and_a_saved_model_predicts_alike(
     spark, small_dir, train, monkeypatch, tmp_path
 ):
     monkeypatch.setattr(als, "MAX_RATINGS_PER_TASK", 50)
-    matrix = als.rating_matrix(train)
-    assert not matrix.suits_mllib
+    matrix = rating_matrix(train)
+    assert matrix.longest_history > als.MAX_RATINGS_PER_TASK
     model = als.als_fit(matrix, als.AlsSettings(rank=3, max_iter=3))
     vectors = {(row.kind, row.owner_id): np.array(row.factors) for row in model.owners.collect()}
     assert_users_are_optimal(vectors, rows(clean_ratings(train)), 0.25)
@@ -66,16 +67,17 @@ def test_a_hot_id_is_fitted_by_joins_and_a_saved_model_predicts_alike(
 
 
 def test_recommendations_equal_a_search_of_all_businesses(spark, medium_dir):
-    matrix = als.rating_matrix(read_table(spark, medium_dir, "train_ratings"))
+    given = read_table(spark, medium_dir, "train_ratings")
+    matrix = rating_matrix(given)
     model = als.als_fit(matrix)
     owners = model.owners.collect()
-    rated = set(rows(matrix.ratings.select("user_id", "business_id")))
+    rated = set(rows(clean_ratings(given).drop("stars")))
     businesses = [(row.owner_id, *row.factors) for row in owners if row.kind == "business"]
     expected = []
     for user, (x, y) in ((row.owner_id, row.factors) for row in owners if row.kind == "user"):
         scores = sorted((-(x * p + y * q), b) for b, p, q in businesses if (user, b) not in rated)
         expected += [(user, pos, b, -score) for pos, (score, b) in enumerate(scores[:10], start=1)]
-    found = als.als_recommend(model, matrix.ratings).select("user_id", "pos", "business_id", "score")
+    found = als.als_recommend(model, matrix).select("user_id", "pos", "business_id", "score")
     assert rows(found) == sorted(expected)
 
 

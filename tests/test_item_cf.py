@@ -7,6 +7,7 @@ from sluicebox import cli
 from sluicebox.jobs import rating_updates
 from sluicebox.jobs.ingest import QUARANTINE
 from sluicebox.operators import item_cf, ratings, similarity
+from sluicebox.operators.matrix import rating_matrix
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import LINES, RATINGS, read_table
@@ -76,11 +77,12 @@ def test_a_user_with_most_of_the_ratings_is_not_paired_out(spark, table):
     # Pairing this history would give five billion rows.
     shared = spark.range(100_000).selectExpr("'shared'", "string(id)", "double(id % 5 + 1)")
     extra = [("shared", "A", 1.0), ("shared", "B", 1.0)]
-    model = item_cf.item_cf_fit(table(TRAIN + extra, RATINGS).union(shared))
-    assert model.heavy_users == ["shared"]
-    assert_same_rows(model.neighbours, item_cf.item_cf_fit(table(TRAIN + extra, RATINGS)).neighbours)
+    small = table(TRAIN + extra, RATINGS)
+    model, plain = (item_cf.item_cf_fit(rating_matrix(r)) for r in (small.union(shared), small))
+    assert (len(model.heavy_users), len(plain.heavy_users)) == (1, 0)
+    assert_same_rows(item_cf.top_neighbours(model), item_cf.top_neighbours(plain))
 
-    requests = model.ratings.where("user_id = 'shared'").select(*ratings.PAIR)
+    requests = small.union(shared).where("user_id = 'shared'").select(*ratings.PAIR)
     methods = item_cf.item_cf_predict(model, requests).groupBy("method").count()
     assert rows(methods) == [("no_neighbours", 100_000), ("shrunk", 2)]
 

@@ -51,6 +51,7 @@ def test_verdicts_equal_testing_and_inserting_one_by_one(table):
 
     found = rows(bloom.bloom_seen_before(occurrences, layouts))
     assert [row[3] for row in found] == [tag in tags[:i] for i, tag in enumerate(tags)]
+    assert [row[:4] for row in found] == rows(bloom.exact_seen_before(occurrences))
     assert [row[4:] for row in found] == expected
 
     filled = bloom.bloom_build(occurrences.where("arrival_id < 50"), list(layouts.values()))
