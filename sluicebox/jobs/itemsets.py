@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.arrays import as_itemset
 from sluicebox.operators.baskets import (
     RelativeSupport,
     basket_pairs,
+    baskets_for_counting,
     baskets_for_mining,
+    sample_baskets,
     valid_pairs,
 )
 from sluicebox.operators.itemsets import frequent_itemsets, itemsets_by_part
 from sluicebox.operators.patterns import itemset_lines
+from sluicebox.operators.support import count_support
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.lines import BASKET_LINES
 from sluicebox.sources.readers import read_basket_pairs
@@ -24,6 +28,8 @@ BASKETS = AppendTable("baskets", "review string, words array<string>")
 FREQUENT_SETS = Table("frequent_sets", "words array<string>, support bigint")
 
 OLD, NEW = 0, 1
+# A set at the threshold is expected this often in a sample, so a 25% error is six deviations away.
+SAMPLED_SUPPORT = 800
 
 
 def mine(pairs: DataFrame, support: int) -> DataFrame:
@@ -31,6 +37,22 @@ def mine(pairs: DataFrame, support: int) -> DataFrame:
     return frequent_itemsets(baskets_for_mining(pairs, support), support)
 
 
+def estimate(pairs: DataFrame, support: int) -> DataFrame:
+    """``(words, estimated_support)`` from a sample of baskets that is just large enough."""
+    sampled_support = min(support, SAMPLED_SUPPORT)
+    found = mine(sample_baskets(pairs, sampled_support / support), sampled_support)
+    scaled = F.col("support").cast("double") * support / sampled_support
+    return found.select("words", scaled.alias("estimated_support"))
+
+
+def count_watched(pairs: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Put the ``words`` of each watched set into canonical form and add its exact ``support``."""
+    watched = watch_list.withColumn("words", as_itemset(F.col("words")))
+    wanted = watched.select("words").distinct()
+    counted = count_support(baskets_for_counting(pairs, wanted), wanted).drop("part")
+    return watched.join(counted, "words", "left").fillna(0, "support")
+
+
 def report_itemsets(
     spark: SparkSession, input_path: str, support: int, output_path: str
 ) -> DataFrame:

@@ -50,11 +50,6 @@ class BloomLayout:
         """The shard that holds all the bits of ``key``."""
         return (seeded_hash(SHARD_SEED, key) % self.shards).cast("int")
 
-    def describe(self, words: DataFrame) -> DataFrame:
-        """Add the size, seeds and shards, without which stored words cannot be probed."""
-        facts = {"filter_bits": self.bits, "seeds": list(self.seeds), "shards": self.shards}
-        return words.withColumns({name: F.lit(value) for name, value in facts.items()})
-
 
 def bloom_positions(tags: DataFrame, layouts: Sequence[BloomLayout]) -> DataFrame:
     """One row per ``tag`` and hash: ``filter`` (an index into ``layouts``), ``word_index``, ``mask``.

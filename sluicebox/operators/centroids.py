@@ -8,14 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import collect_in_order
+from sluicebox.functions.numbers import lookup
 from sluicebox.operators.ordering import top_k
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import materialize
+from sluicebox.session import fits_broadcast
+from sluicebox.sources.scratch import checkpoint
 
 # Distances within this share of the least one are tied, and the lowest cluster id wins.
 TIE_TOLERANCE = 1e-9
 # |x|^2 - 2 x.c + |c|^2 cannot tell distances under this share of |x|^2 from zero.
 NOISE_LEVEL = 1e-13
+# Of centroids that are too large to broadcast whole, this many terms still are.
+HEAD_TERMS = 200_000
+
+
+def _with_centres(weights: DataFrame, by_term: DataFrame) -> DataFrame:
+    """Add ``centre``, the weights that the centroids give to each term.
+
+    The terms that weigh most in the centroids make up nearly all of the documents' entries. Once
+    they have been matched in place, only the entries of rare terms are left to shuffle.
+    """
+    if fits_broadcast(by_term):
+        return weights.join(F.broadcast(by_term), "term", "left")
+    mass = F.expr("aggregate(centre, 0D, (sum, weight) -> sum + abs(weight))")
+    head = F.broadcast(checkpoint(by_term.orderBy(mass.desc()).limit(HEAD_TERMS)))
+    rare = lookup_join(weights.join(head, "term", "left_anti"), by_term, ["term"], "left")
+    return weights.join(head, "term").unionByName(rare)
 
 
 def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -28,7 +46,7 @@ def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
     by_term = centroids.groupBy("term").agg(F.expr(f"array({', '.join(columns)}) AS centre"))
     dots = [F.expr(f"nvl(sum(weight * centre[{i}]), 0D) AS dot{i}") for i in range(len(norms))]
     sums = (
-        lookup_join(weights, by_term, ["term"], "left")
+        _with_centres(weights, by_term)
         .groupBy("doc_id")
         .agg(F.expr("sum(weight * weight) AS norm"), *dots)
     )
@@ -58,17 +76,21 @@ def cluster_errors(assignment: DataFrame) -> DataFrame:
     return assignment.groupBy("cluster_id").agg(*totals)
 
 
-def term_totals(weights: DataFrame, assignment: DataFrame) -> DataFrame:
-    """``(cluster_id, term, total)``: the sum of the vectors in each cluster."""
-    labelled = weights.join(assignment.select("doc_id", "cluster_id"), "doc_id")
+def with_clusters(documents: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Add ``cluster_id`` to documents. Do so before they are split into a row per term."""
+    return documents.join(assignment.select("doc_id", "cluster_id"), "doc_id")
+
+
+def term_totals(labelled: DataFrame) -> DataFrame:
+    """``(cluster_id, term, total)``: the sum of the labelled weights in each cluster."""
     return labelled.groupBy("cluster_id", "term").agg(F.sum("weight").alias("total"))
 
 
-def compute_centroids(weights: DataFrame, assignment: DataFrame) -> DataFrame:
+def compute_centroids(labelled: DataFrame, assignment: DataFrame) -> DataFrame:
     """``(cluster_id, term, size, weight)``: the mean vector of each cluster that has documents."""
-    sizes = cluster_errors(assignment).drop("error")
-    totals = lookup_join(term_totals(weights, assignment), materialize(sizes), ["cluster_id"])
-    return totals.selectExpr("cluster_id", "term", "size", "total / size AS weight")
+    sizes = dict(assignment.groupBy("cluster_id").count().collect())
+    sized = term_totals(labelled).withColumn("size", lookup(sizes, F.col("cluster_id")).cast("long"))
+    return sized.selectExpr("cluster_id", "term", "size", "total / size AS weight")
 
 
 def top_terms(centroids: DataFrame, count: int = 10) -> DataFrame:
@@ -83,32 +105,3 @@ def storable_centroids(centroids: DataFrame) -> DataFrame:
     """Centroids without null terms: the empty term with weight 0 keeps a zero vector present."""
     named = centroids.fillna({"term": ""})
     return named.groupBy("cluster_id", "term").agg(F.sum("weight").alias("weight"))
-
-
-def representatives(assignment: DataFrame, count: int = 5) -> DataFrame:
-    """The documents ``nearest`` to and ``farthest`` from each centroid, as told by ``side``."""
-    sides = "stack(2, 'nearest', round(dist2, 6), 'farthest', -round(dist2, 6)) AS (side, rank_by)"
-    ranked = top_k(assignment.selectExpr("*", sides), ["rank_by", "doc_id"], count, ["cluster_id", "side"])
-    return ranked.select("cluster_id", "side", "pos", "doc_id", "dist2")
-
-
-def silhouettes(weights: DataFrame, assignment: DataFrame) -> DataFrame:
-    """``(doc_id, cluster_id, score)``: each document's exact silhouette by squared distance.
-
-    The mean squared distance to a cluster's members is the squared distance to their mean plus
-    their variance, so no two documents are ever compared.
-    """
-    means = materialize(compute_centroids(weights, assignment))
-    own = assignment.selectExpr("doc_id", "cluster_id AS own")
-    distances = materialize(centroid_distances(weights, means).join(own, "doc_id"))
-    rows = distances.selectExpr("doc_id", "own", "inline(distances)")
-    clusters = materialize(cluster_errors(rows.where("cluster_id = own")))
-    return (
-        lookup_join(rows, clusters, ["cluster_id"])
-        .groupBy("doc_id", "own")
-        .agg(
-            F.expr("min(IF(cluster_id = own, try_divide(size * dist2 + error, size - 1), NULL)) a"),
-            F.expr("min(IF(cluster_id = own, NULL, dist2 + error / size)) b"),
-        )
-        .selectExpr("doc_id", "own AS cluster_id", "nvl(try_divide(b - a, greatest(a, b)), 0D) score")
-    )

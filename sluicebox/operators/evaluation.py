@@ -1,13 +1,17 @@
 """Scoring of predictions against held-out ratings."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.errors import ERROR_BUCKETS, error_bucket, rmse
-from sluicebox.operators.ratings import PAIR, complete_rows
+from sluicebox.operators import als, item_cf
+from sluicebox.operators.matrix import RatingMatrix
+from sluicebox.operators.ratings import PAIR, complete_rows, distinct_pairs
 from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.tabular import union_all
+from sluicebox.session import run_concurrently
 
 
 def join_truth(test: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -35,3 +39,49 @@ def error_histogram(scored: DataFrame, subsets: Mapping[str, Column] | None = No
         rmse(stars, prediction).alias("rmse"),
     )
     return summary.selectExpr("inline(buckets)", "scored", "rmse")
+
+
+def _with_blank_row(scored: DataFrame) -> DataFrame:
+    """Add a row of nulls, which counts nowhere but yields a result when nothing can be scored."""
+    return union_all(scored, scored.sparkSession.range(0, 1, 1, 1).select())
+
+
+def item_cf_errors(
+    model: item_cf.ItemModel, test: DataFrame, minimums: Sequence[int], percents: Sequence[int]
+) -> DataFrame:
+    """Held-out error for each neighbour minimum and shrinkage; neighbours are found only once."""
+    minimum, percent = F.col("min_neighbours"), F.col("beta_percent")
+    prediction = item_cf.predict_from_neighbours(model.overall_mean, minimum, percent / 100)
+    scored = join_truth(test, item_cf.neighbourhoods(model, distinct_pairs(test)))
+    return (
+        _with_blank_row(scored)
+        .withColumn("min_neighbours", F.explode(F.lit(list(minimums))))
+        .withColumn("beta_percent", F.explode(F.lit(list(percents))))
+        .groupBy(minimum, percent)
+        .agg(
+            F.count("stars").alias("scored"),
+            F.count_if(F.col("neighbours").between(1, minimum - 1)).alias("shrunk"),
+            rmse(F.col("stars"), prediction).alias("rmse"),
+        )
+    )
+
+
+def compare_recommenders(matrix: RatingMatrix, test: DataFrame) -> DataFrame:
+    """Held-out error of the overall mean and both recommenders, per ``pair_kind`` and in all."""
+    fits = [item_cf.item_cf_fit, als.als_fit]
+    item_model, factor_model = run_concurrently(test.sparkSession, lambda fit: fit(matrix), fits)
+    by_als = als.als_predict(factor_model, distinct_pairs(test))
+    by_als = by_als.withColumnsRenamed({"prediction": "by_als", "method": "kind"})
+    by_both = item_cf.item_cf_predict(item_model, by_als)
+    stars = F.col("stars")
+    return (
+        _with_blank_row(join_truth(test, by_both))
+        .withColumn("pair_kind", F.explode(F.array_compact(F.array("kind", F.lit("all")))))
+        .groupBy("pair_kind")
+        .agg(
+            F.count(stars).alias("scored"),
+            rmse(stars, F.lit(matrix.overall_mean)).alias("mean_rmse"),
+            rmse(stars, F.col("prediction")).alias("item_cf_rmse"),
+            rmse(stars, F.col("by_als")).alias("als_rmse"),
+        )
+    )

@@ -32,26 +32,26 @@ def documents(corpus: DataFrame) -> DataFrame:
 
 
 def term_frequency(corpus: DataFrame) -> DataFrame:
-    """``(doc_id, term, tf)``. A document without terms keeps one row, with a null term and tf 0.
+    """Replace each ``text`` with one row per ``term`` and its count ``tf``.
 
-    The counts are the lengths of the runs in each document's sorted terms, so nothing is grouped.
+    A document without terms keeps one row, with a null term and tf 0. The counts are the lengths
+    of the runs in each document's sorted terms, so nothing is grouped.
     """
-    in_order = F.sort_array(tokenize(F.col("text"))).alias("terms")
     run_ends = "array_compact(transform(terms, (term, i) -> IF(term = get(terms, i + 1), NULL, i)))"
-    runs = "transform(ends, (last, i) -> struct(terms[last] term, last - nvl(get(ends, i - 1), -1L) tf))"
+    run = "struct(terms[last] AS term, last - nvl(get(ends, i - 1), -1L) AS tf)"
     return (
         spread_if_small(documents(corpus), "doc_id")
-        .select("doc_id", in_order)
+        .withColumn("terms", F.sort_array(tokenize(F.col("text"))))
         .withColumn("ends", F.expr(run_ends))
-        .select("doc_id", F.expr(runs).alias("runs"))
-        .select("doc_id", F.inline_outer("runs"))
+        .withColumn("runs", F.expr(f"transform(ends, (last, i) -> {run})"))
+        .select(*corpus.drop("text").columns, F.inline_outer("runs"))
         .fillna(0, "tf")
     )
 
 
 def word_counts(corpus: DataFrame) -> DataFrame:
-    """Raw counts as ``(doc_id, term, weight)``, which needs no vocabulary."""
-    return term_frequency(corpus).selectExpr("doc_id", "term", "CAST(tf AS double) AS weight")
+    """``term_frequency`` with the raw counts as ``weight``, which needs no vocabulary."""
+    return term_frequency(corpus).withColumn("weight", F.col("tf").cast("double")).drop("tf")
 
 
 def document_frequency(corpus: DataFrame) -> DataFrame:
@@ -116,14 +116,19 @@ def text_features(corpus: DataFrame, kind: str) -> Features:
     return Features(vectors, vocabulary.select("term", "term_index"), dimension)
 
 
+def complete_vectors(rows: DataFrame, vector: str, dimension: int) -> DataFrame:
+    """The rows whose ``vector`` has exactly ``dimension`` finite entries, taken as doubles."""
+    doubles = rows.withColumn(vector, F.col(vector).cast("array<double>"))
+    return doubles.where((F.array_size(vector) == dimension) & F.forall(vector, is_finite))
+
+
 def dense_features(rows: DataFrame, key: str, vector: str, dimension: int) -> Features:
     """Numeric arrays as features, leaving out those that are incomplete or not finite."""
-    values = F.col(vector).cast("array<double>")
-    usable = (F.array_size(values) == dimension) & F.forall(values, is_finite)
-    vectors = spread_if_small(rows, key).where(usable).select(
+    usable = spread_if_small(complete_vectors(rows, vector, dimension), key)
+    vectors = usable.select(
         F.col(key).alias("doc_id"),
         F.expr(f"sequence(0L, {dimension - 1}L)").alias("indices"),
-        values.alias("weights"),
+        F.col(vector).alias("weights"),
     )
     axes = rows.sparkSession.range(dimension).selectExpr("string(id) AS term", "id AS term_index")
     return Features(materialize(vectors), axes, dimension)

@@ -23,6 +23,7 @@ from sluicebox.operators import support as counting
 from sluicebox.operators.baskets import basket_pairs
 from sluicebox.operators.skew import lookup_join, tiled_pairs
 from sluicebox.operators.tabular import union_all
+from sluicebox.session import shuffle_partitions
 from sluicebox.sources.scratch import materialize
 
 # Words in the baskets of one chunk, which one task holds in memory.
@@ -80,21 +81,21 @@ def _proposals(
     # The search need not go deeper: the subsets of one set of this size exceed the budget.
     deepest = min(max_size or math.inf, budget.bit_length() + 1)
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            chunk = pa.concat_arrays([batch["words"] for batch in batches])
-            found = mine_chunk(chunk, batches[0]["support"][0].as_py(), deepest)
-            sets = list(islice(found, budget + 1))
-            column = pa.array(sets if len(sets) <= budget else [None], pa.list_(pa.string()))
-            yield pa.record_batch([column], ["words"])
+    def mine(chunk: pa.Table) -> pa.Table:
+        found = mine_chunk(chunk["words"].combine_chunks(), chunk["support"][0].as_py(), deepest)
+        sets = list(islice(found, budget + 1))
+        proposed = sets if len(sets) <= budget else [None]
+        return pa.table({"words": pa.array(proposed, pa.list_(pa.string()))})
 
     chunk_id = lookup(firsts, part) + F.pmod(F.xxhash64("review"), lookup(chunks, part))
+    tasks = min(max(sum(chunks.values()), 1), shuffle_partitions(baskets.sparkSession))
     return (
         baskets.where(part.isin(list(thresholds)))
         .select(chunk_id.cast("int"), lookup(local_supports, part).cast("long"), "words")
         .toDF("chunk", "support", "words")
-        .repartitionById(max(sum(chunks.values()), 1), "chunk")
-        .mapInArrow(mine, "words array<string>")
+        .repartitionById(tasks, "chunk")
+        .groupBy("chunk")
+        .applyInArrow(mine, "words array<string>")
     )
 
 

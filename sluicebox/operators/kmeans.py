@@ -19,6 +19,7 @@ from sluicebox.operators.vector_spaces import (
     DenseCentroids,
     Iteration,
     JoinSpace,
+    Space,
     model_fits,
     unpivot,
     vector_space,
@@ -86,7 +87,7 @@ def _check_limits(k: int, max_iter: int) -> None:
 
 def _iterate(
     features: Features,
-    space: BroadcastSpace | JoinSpace,
+    space: Space,
     start: DataFrame,
     updates: int,
     after_update: Callable[[int, Callable[[], DataFrame]], None] | None = None,

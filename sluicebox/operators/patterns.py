@@ -1,9 +1,12 @@
 """Orderings, reports, rules and condensed forms of a complete table of frequent sets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import itemset_text
+from sluicebox.functions.numbers import lookup
 from sluicebox.operators.itemsets import with_subsets
 from sluicebox.operators.ordering import with_position
 from sluicebox.operators.skew import lookup_join
@@ -27,6 +30,17 @@ def itemset_lines(itemsets: DataFrame) -> DataFrame:
     )
 
 
+def count_by_threshold(itemsets: DataFrame, thresholds: Mapping[int, int], name: str) -> DataFrame:
+    """How many sets of each size reach each threshold, whose key is given in column ``name``."""
+    return (
+        itemsets.withColumn(name, F.explode(F.lit(list(thresholds))))
+        .withColumn("threshold", lookup(thresholds, F.col(name)).cast("long"))
+        .where("support >= threshold")
+        .groupBy(name, F.size("words").alias("set_size"), "threshold")
+        .agg(F.count("*").alias("itemsets"))
+    )
+
+
 def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float = 0.5) -> DataFrame:
     """Rules of the form "baskets with the antecedent also hold the consequent"."""
     rules = with_subsets(itemsets.where("size(words) > 1")).selectExpr(

@@ -11,7 +11,7 @@ from sluicebox.operators.ordering import cumulative_merge, top_k, with_running_t
 from sluicebox.operators.sampling import sample_exact
 from sluicebox.operators.skew import lookup_join
 from sluicebox.operators.tabular import union_all, with_overall
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import literal_table, materialize
 
 # The topics that are tracked, and the narrower set from which the reservoir samples.
 TRACKED_TOPICS = ("anime", "manga", "cartoons", "tv", "books")
@@ -153,6 +153,30 @@ def reservoir_history(
     return reports.join(seen, "hour").select(start, "seen", "entered", "top_tags", "avg_length")
 
 
+def audit_sample_sizes(
+    posts: DataFrame, sizes: Sequence[int], seed: int = RESERVOIR_SEED
+) -> DataFrame:
+    """Each size's report beside the truth: ``hits`` among the hot tags, and the real mean length."""
+    feed = with_length(posts.select("arrival_id", "hashtags", "text"))
+    largest = sample_exact(feed, "arrival_id", max(sizes), seed)
+    # The blank row at position 0 gives every size its report when the feed is empty.
+    samples = (
+        union_all(largest, literal_table(posts.sparkSession, [(0,)], "pos int"))
+        .withColumn("sample_size", F.explode(F.lit(list(sizes))))
+        .where("pos <= sample_size")
+    )
+    sampled = F.count("arrival_id").alias("sampled")
+    truly_hot = top_hashtags(feed).agg(F.collect_list("tag")).scalar()
+    return reservoir_report(samples, ["sample_size"], sampled).select(
+        "sample_size",
+        "sampled",
+        "top_tags",
+        F.size(F.array_intersect("hot_tags", truly_hot)).alias("hits"),
+        "avg_length",
+        feed.agg(F.avg("length")).scalar().alias("true_avg_length"),
+    )
+
+
 def merge_heavy_hitters(summary: DataFrame, counts: DataFrame, counters: int) -> DataFrame:
     """Add exact ``(tag, occurrences)`` counts to a summary of at most ``counters`` tags.
 

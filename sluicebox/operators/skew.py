@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.session import shuffle_partitions
+from sluicebox.session import estimated_bytes, fits_broadcast, shuffle_partitions
 from sluicebox.sources.scratch import literal_table
 
 # Only this many keys are split. Any further key holds under 1/10,000 of the rows.
@@ -20,21 +20,12 @@ SPLIT_BYTES = 128 << 20
 MIN_TASK_BYTES = 64 << 10
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size of ``df`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:
     """Prepare for costly per-row work: spread a table whose scan would leave cores idle.
 
     A large table already has enough splits and is not shuffled.
     """
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(df)
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
     if size > cores * SPLIT_BYTES or size < 2 * MIN_TASK_BYTES:
         return df
     return df.repartition(min(cores, size // MIN_TASK_BYTES), key)

@@ -4,8 +4,9 @@ Both take and give centroids as ``(cluster_id, term, weight)`` tables in which `
 vocabulary index. A negative index stands for a term that no document has.
 """
 
+import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from sluicebox.operators.centroids import (
     TIE_TOLERANCE,
     assign_clusters,
     compute_centroids,
+    with_clusters,
 )
 from sluicebox.operators.features import Features
 from sluicebox.sources.scratch import materialize
@@ -114,10 +116,19 @@ class BroadcastSpace:
         self._features = features
         self._spark = features.vectors.sparkSession
         # Packed blocks reach Python by a plain copy, where array columns are converted each time.
-        self.blocks = features.vectors.select("indices", "weights").mapInArrow(
+        self._blocks = features.vectors.select("indices", "weights").mapInArrow(
             lambda batches: (_Block.of(batch).packed() for batch in batches), _Block.PACKED
         )
-        self._tasks = features.vectors.rdd.getNumPartitions()
+        self._block_count = math.inf
+
+    @contextmanager
+    def cached(self) -> Iterator["BroadcastSpace"]:
+        """Keep the packed documents in the executors' storage while iterations run."""
+        self._block_count = self._blocks.persist().count()
+        try:
+            yield self
+        finally:
+            self._blocks.unpersist()
 
     def load(self, table: DataFrame) -> DenseCentroids:
         """Collect a centroid table; its terms outside the vocabulary are folded into one."""
@@ -172,8 +183,9 @@ class BroadcastSpace:
             filled = np.flatnonzero(totals)
             yield pa.record_batch([filled, totals[filled]], ["cell", "total"])
 
-        partial = self.blocks.mapInArrow(partial_sums, "cell bigint, total double")
-        if self._tasks * cells > MAX_MODEL_CELLS:
+        partial = self._blocks.mapInArrow(partial_sums, "cell bigint, total double")
+        # What is collected never exceeds one model: many partial sums are added up first.
+        if self._block_count * cells > MAX_MODEL_CELLS:
             partial = partial.groupBy("cell").agg(F.sum("total").alias("total"))
         filled, values = (column.to_numpy() for column in partial.toArrow().columns)
         shared.destroy()
@@ -216,7 +228,7 @@ class JoinSpace:
     """Centroids stay in tables and meet the documents in a join; any model size works."""
 
     def __init__(self, features: Features):
-        self._weights = unpivot(features.vectors, "doc_id")
+        self._vectors = features.vectors
 
     def load(self, table: DataFrame) -> StoredCentroids:
         """Write the centroids to the shared folder, which also cuts their lineage."""
@@ -235,26 +247,24 @@ class JoinSpace:
         assignment, moved = self.assign(centroids), None
         if previous:
             moved = assignment.join(self.assign(previous), ["doc_id", "cluster_id"], "anti").count()
-        updated = self.load(compute_centroids(self._weights, assignment))
+        labelled = unpivot(with_clusters(self._vectors, assignment), "cluster_id")
+        updated = self.load(compute_centroids(labelled, assignment))
         wsse = assignment.agg(F.sum("dist2")).first()[0] or 0.0
         return updated, Iteration(len(updated.ids), moved, wsse)
 
     def assign(self, centroids: StoredCentroids) -> DataFrame:
         """Each document's cluster and squared distance."""
         if centroids.assignment is None:
-            centroids.assignment = materialize(assign_clusters(self._weights, centroids.table))
+            weights = unpivot(self._vectors, "doc_id")
+            centroids.assignment = materialize(assign_clusters(weights, centroids.table))
         return centroids.assignment
 
 
-@contextmanager
-def vector_space(features: Features, clusters: int) -> Iterator[BroadcastSpace | JoinSpace]:
-    """The space that suits this many clusters, with its data cached while the block runs."""
-    if not model_fits(clusters, features.dimension):
-        yield JoinSpace(features)
-        return
-    space = BroadcastSpace(features)
-    space.blocks.persist()
-    try:
-        yield space
-    finally:
-        space.blocks.unpersist()
+Space = BroadcastSpace | JoinSpace
+
+
+def vector_space(features: Features, clusters: int) -> AbstractContextManager[Space]:
+    """The space that suits this many clusters, to be used in a ``with`` block."""
+    if model_fits(clusters, features.dimension):
+        return BroadcastSpace(features).cached()
+    return nullcontext(JoinSpace(features))

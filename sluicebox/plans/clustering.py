@@ -1,14 +1,12 @@
 """Queries that turn review texts into vectors and cluster them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import zero_below
-from sluicebox.functions.text import tokenize
 from sluicebox.jobs import clustering as jobs
-from sluicebox.operators import centroids, features, kmeans
+from sluicebox.operators import centroids, cluster_profiles, features, kmeans
 from sluicebox.operators.baskets import RelativeSupport
-from sluicebox.operators.itemsets import itemsets_by_part
 from sluicebox.operators.ordering import with_group_position
 from sluicebox.operators.sampling import sample_exact
 from sluicebox.operators.tabular import union_all, with_overall
@@ -37,6 +35,13 @@ def _report_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "review_texts"), scratch_path(spark, "clusters")
 
 
+def _assigned_once(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The assignment of the reviews to the given centroids, and the means that result."""
+    assignment = materialize(nearest_centroid(spark, data_dir))
+    labelled = features.word_counts(centroids.with_clusters(_corpus(spark, data_dir), assignment))
+    return assignment, materialize(centroids.compute_centroids(labelled, assignment))
+
+
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vocabulary: every term with a dense index and its frequencies."""
     vocabulary = features.build_vocabulary(_corpus(spark, data_dir))
@@ -92,9 +97,7 @@ def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The given centroids moved to the means of their reviews and stored, with terms ranked."""
-    counts = features.word_counts(_corpus(spark, data_dir))
-    assignment = materialize(nearest_centroid(spark, data_dir))
-    means = materialize(centroids.compute_centroids(counts, assignment))
+    _, means = _assigned_once(spark, data_dir)
     scratch_store(spark, "centroids").save(jobs.CENTROIDS, centroids.storable_centroids(means))
     terms = means.where("term IS NOT NULL")
     return with_group_position(terms, ["cluster_id"], [F.desc("weight"), "term"])
@@ -130,30 +133,34 @@ def dense_vector_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_label_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and error of the embeddings' own label groups, as a yardstick for their clustering."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    usable = features.complete_vectors(embeddings, "embedding", EMBEDDING_SIZE)
+    return cluster_profiles.dense_group_errors(usable, "label", "embedding", EMBEDDING_SIZE)
+
+
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and balance of TF-IDF clusterings for several cluster counts, to choose one."""
     vectors = features.text_features(_corpus(spark, data_dir), "tfidf")
+    fits = kmeans.lloyd_sweep(vectors, SWEPT_CLUSTER_COUNTS)
+    figures = ["int(count(*)) AS clusters", "nvl(max(size), 0) AS largest", "nvl(sum(error), 0) wsse"]
     summaries = [
-        centroids.cluster_errors(fitted.assignment).selectExpr(
-            f"{k} AS k",
-            "int(count(*)) AS clusters",
-            "nvl(max(size), 0) AS largest",
-            "nvl(sum(error), 0D) AS wsse",
-        )
-        for k, fitted in zip(SWEPT_CLUSTER_COUNTS, kmeans.lloyd_sweep(vectors, SWEPT_CLUSTER_COUNTS))
+        centroids.cluster_errors(fitted.assignment).selectExpr(f"{k} AS k", *figures)
+        for k, fitted in zip(SWEPT_CLUSTER_COUNTS, fits)
     ]
     return union_all(*summaries)
 
 
 def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most typical and five most outlying reviews of each given centroid."""
-    return centroids.representatives(nearest_centroid(spark, data_dir))
+    return cluster_profiles.representatives(nearest_centroid(spark, data_dir))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each given centroid's reviews are separated from the others, over all reviews."""
     counts = features.word_counts(_corpus(spark, data_dir))
-    scores = centroids.silhouettes(counts, materialize(nearest_centroid(spark, data_dir)))
+    scores = cluster_profiles.silhouettes(counts, *_assigned_once(spark, data_dir))
     clusters = scores.groupBy("cluster_id").agg(
         F.count("*").alias("size"), F.avg("score").alias("silhouette")
     )
@@ -162,18 +169,5 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term pairs that a fifth of a cluster's reviews share, with their support overall."""
-    corpus = features.documents(_corpus(spark, data_dir))
-    terms = corpus.select("doc_id", F.array_distinct(tokenize(F.col("text"))).alias("words"))
-    labelled = terms.join(nearest_centroid(spark, data_dir), "doc_id")
-    baskets = materialize(labelled.selectExpr("doc_id AS review", "cluster_id", "words"))
-    sizes = baskets.groupBy("cluster_id").count().collect()
-    thresholds = {cluster: CLUSTER_SUPPORT.of(size) for cluster, size in sizes}
-    pairs = itemsets_by_part(baskets, F.col("cluster_id"), thresholds, max_size=2)
-    return (
-        pairs.where("size(words) = 2")
-        .withColumn("corpus_support", F.sum("support").over(Window.partitionBy("words")))
-        .where("is_frequent")
-        .selectExpr(
-            "part AS cluster_id", "words[0] AS term_a", "words[1] AS term_b", "support", "corpus_support"
-        )
-    )
+    corpus, assignment = _corpus(spark, data_dir), nearest_centroid(spark, data_dir)
+    return cluster_profiles.frequent_term_pairs(corpus, assignment, CLUSTER_SUPPORT)

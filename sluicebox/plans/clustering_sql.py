@@ -127,17 +127,25 @@ moves AS (
     SELECT *, cluster_id <> lag(cluster_id) OVER (PARTITION BY doc_id ORDER BY iteration) AS has_moved
     FROM ({ALL_ASSIGNMENTS})
 )
-SELECT iteration, count(DISTINCT cluster_id)::INT AS clusters,
-       sum(has_moved::INT)::BIGINT AS moved, sum(dist2) AS wsse
-FROM moves GROUP BY 1"""
+SELECT iteration::INT AS iteration, count(DISTINCT cluster_id)::INT AS clusters,
+       if(iteration > 1, count(*) FILTER (has_moved), NULL) AS moved, coalesce(sum(dist2), 0) wsse
+FROM range(1, 21) numbers(iteration) LEFT JOIN moves USING (iteration) GROUP BY numbers.iteration"""
 
-DENSE_VECTOR_KMEANS = f"""
-WITH docs AS (
-    SELECT vec_id AS doc_id, embedding FROM embeddings
+EMBEDDINGS = """
+docs AS (
+    SELECT vec_id AS doc_id, label, embedding FROM embeddings
     WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
 ),
-axes AS (SELECT doc_id, unnest(range(64)) AS term, unnest(embedding) AS weight FROM docs),
-{_vectors("axes")}, {_lloyd(_sampled_start(5), 20)}
+axes AS (SELECT doc_id, label, unnest(range(64)) AS term, unnest(embedding) AS weight FROM docs)"""
+
+EMBEDDING_LABEL_ERRORS = f"""
+WITH {EMBEDDINGS}
+SELECT label, size, size * sum(variance) AS error
+FROM (SELECT label, term, count(*) AS size, var_pop(weight) AS variance FROM axes GROUP BY ALL)
+GROUP BY label, size"""
+
+DENSE_VECTOR_KMEANS = f"""
+WITH {EMBEDDINGS}, {_vectors("axes")}, {_lloyd(_sampled_start(5), 20)}
 SELECT doc_id AS vec_id,
        list_position((SELECT list_sort(list(DISTINCT cluster_id)) FROM centroids_20), cluster_id)
            AS cluster_id,

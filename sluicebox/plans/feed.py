@@ -5,14 +5,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.periods import utc_day
 from sluicebox.functions.text import matched_keywords, text_length
+from sluicebox.jobs import tag_filters
 from sluicebox.operators import bloom, posts
 from sluicebox.operators.bloom import BloomLayout
-from sluicebox.operators.sampling import sample_exact
-from sluicebox.operators.tabular import union_all
-from sluicebox.sources.scratch import literal_table, materialize
-from sluicebox.sources.store import Table, scratch_store
+from sluicebox.sources.store import scratch_store
 from sluicebox.sources.tables import read_table
 
 AUDITED_SAMPLE_SIZES = (100, 1_000, 10_000)
@@ -22,12 +19,6 @@ SWEPT_FILTERS = [
     BloomLayout(bits, bloom.SEEDS[:hashes], shards)
     for bits, hashes, shards in product((4_096, 65_536, 1_000_000, 16_000_000), (1, 2, 3), (1, 16))
 ]
-DAILY_FALSE_POSITIVE_RATE = 0.01
-
-FILTER = Table(
-    "filter", "word_index bigint, bits bigint, filter_bits bigint, seeds array<int>, shards int"
-)
-DAILY_FILTERS = Table("daily_filters", f"day date, {FILTER.schema}")
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,30 +69,12 @@ def reservoir_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservoir_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well samples of several sizes find the feed's hot tags and mean length."""
-    feed = posts.with_length(_posts(spark, data_dir).select("arrival_id", "hashtags", "text"))
-    largest = sample_exact(feed, "arrival_id", max(AUDITED_SAMPLE_SIZES), posts.RESERVOIR_SEED)
-    # The blank row at position 0 gives every size its report when the feed is empty.
-    samples = (
-        union_all(largest, literal_table(spark, [(0,)], "pos int"))
-        .withColumn("sample_size", F.explode(F.lit(list(AUDITED_SAMPLE_SIZES))))
-        .where("pos <= sample_size")
-    )
-    reports = posts.reservoir_report(samples, ["sample_size"], F.count("arrival_id").alias("sampled"))
-    truly_hot = posts.top_hashtags(feed).agg(F.collect_list("tag")).scalar()
-    return reports.select(
-        "sample_size",
-        "sampled",
-        "top_tags",
-        F.size(F.array_intersect("hot_tags", truly_hot)).alias("hits"),
-        "avg_length",
-        feed.agg(F.avg("length")).scalar().alias("true_avg_length"),
-    )
+    return posts.audit_sample_sizes(_posts(spark, data_dir), AUDITED_SAMPLE_SIZES)
 
 
 def bloom_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of a stored, portable Bloom filter of every hashtag in the feed."""
-    words = bloom.bloom_build(_occurrences(spark, data_dir), [STANDARD_FILTER])
-    stored = scratch_store(spark, "filter").save(FILTER, STANDARD_FILTER.describe(words))
+    stored = tag_filters.store_filter(_posts(spark, data_dir), scratch_store(spark, "filter"))
     return stored.selectExpr("int(word_index) AS word_index", "bits", "bit_count(bits) AS set_bits")
 
 
@@ -124,9 +97,4 @@ def bloom_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bloom_daily_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each day's tags are certainly new, going by the stored filters of earlier days."""
-    dated = _posts(spark, data_dir).withColumn("day", utc_day(F.col("received_at")))
-    daily = materialize(posts.hashtag_counts(dated, ["day"]))
-    layout = BloomLayout.sized_for(daily.select("tag").distinct().count(), DAILY_FALSE_POSITIVE_RATE)
-    words = layout.describe(bloom.bloom_build(daily, [layout], ["day"]))
-    stored = scratch_store(spark, "filters").save(DAILY_FILTERS, words)
-    return bloom.probe_earlier(daily, stored, layout, "day")
+    return tag_filters.probe_days(_posts(spark, data_dir), scratch_store(spark, "filters"))

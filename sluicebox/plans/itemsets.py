@@ -8,12 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.arrays import as_itemset, itemset_text
-from sluicebox.functions.numbers import lookup
-from sluicebox.jobs.itemsets import mine, refresh_itemsets, store_itemsets
+from sluicebox.functions.arrays import itemset_text
+from sluicebox.jobs.itemsets import count_watched, estimate, mine, refresh_itemsets, store_itemsets
 from sluicebox.operators import baskets, itemsets, patterns
 from sluicebox.operators.baskets import RelativeSupport, count_baskets
-from sluicebox.operators.support import count_support
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.store import scratch_store
 from sluicebox.sources.tables import read_table
@@ -23,8 +21,6 @@ PAIR_SUPPORT = RelativeSupport(Fraction(1, 10))
 CHUNKS = 4
 CHUNKED_SUPPORT = RelativeSupport(minimum=40)
 SWEPT_PERCENTS = (1, 2, 5, 10)
-# A set at the threshold is expected this often in a sample, so a 25% error is six deviations away.
-SAMPLED_SUPPORT = 800
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +61,13 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.order_itemsets(frequent).select("pos", "words", "set_size", "support")
 
 
+def levelwise_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent sets found one size at a time, the way for thresholds that give very many."""
+    pairs = _pairs(spark, data_dir)
+    support = SUPPORT.of(count_baskets(pairs))
+    return itemsets.levelwise_itemsets(baskets.baskets_for_mining(pairs, support), support)
+
+
 def chunked_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets that are frequent within one of four chunks, and which of them hold up overall."""
     pairs = _pairs(spark, data_dir)
@@ -76,26 +79,20 @@ def chunked_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemset_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unions of frequent sets that a level-by-level search would consider, and their fate."""
     frequent = materialize(_frequent_sets(spark, data_dir)[0])
-    return (
-        itemsets.generate_candidates(frequent)
-        .join(frequent, "words", "left")
-        .selectExpr(
-            "words", "size(words) AS set_size", "frequent_subsets", "isnotnull(support) AS is_frequent"
-        )
+    candidates = itemsets.generate_candidates(frequent).join(frequent, "words", "left")
+    return candidates.selectExpr(
+        "words", "size(words) AS set_size", "frequent_subsets", "isnotnull(support) AS is_frequent"
     )
 
 
 def watched_itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews hold each set on the watch list, frequent or not."""
     watched = read_table(spark, data_dir, "watched_itemsets")
-    watched = watched.withColumn("words", as_itemset(F.col("words")))
-    wanted = watched.select("words").distinct()
-    counted = count_support(baskets.baskets_for_counting(_pairs(spark, data_dir), wanted), wanted)
-    return watched.join(counted, "words", "left").select(
+    return count_watched(_pairs(spark, data_dir), watched).select(
         "set_id",
         itemset_text(F.col("words")).alias("itemset"),
         F.size("words").alias("set_size"),
-        F.coalesce("support", F.lit(0)).alias("support"),
+        "support",
     )
 
 
@@ -116,27 +113,15 @@ def itemset_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _pairs(spark, data_dir)
     total = count_baskets(pairs)
     thresholds = {percent: RelativeSupport(percent).of(total) for percent in SWEPT_PERCENTS}
-    return (
-        mine(pairs, min(thresholds.values()))
-        .withColumn("support_percent", F.explode(F.lit(list(thresholds))))
-        .withColumn("threshold", lookup(thresholds, F.col("support_percent")).cast("long"))
-        .where("support >= threshold")
-        .groupBy("support_percent", F.size("words").alias("set_size"), "threshold")
-        .agg(F.count("*").alias("itemsets"))
-    )
+    frequent = mine(pairs, min(thresholds.values()))
+    return patterns.count_by_threshold(frequent, thresholds, "support_percent")
 
 
 def frequent_itemsets_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets estimated from a sample of whole baskets whose size does not grow."""
     pairs = _pairs(spark, data_dir)
     threshold = SUPPORT.of(count_baskets(pairs))
-    sampled_threshold = min(threshold, SAMPLED_SUPPORT)
-    sample = baskets.sample_baskets(pairs, sampled_threshold / threshold)
-    return mine(sample, sampled_threshold).select(
-        "words",
-        (F.col("support") / sampled_threshold * threshold).alias("estimated_support"),
-        F.lit(threshold).cast("long").alias("threshold"),
-    )
+    return estimate(pairs, threshold).withColumn("threshold", F.lit(threshold).cast("long"))
 
 
 def frequent_itemsets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

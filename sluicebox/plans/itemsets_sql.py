@@ -68,6 +68,8 @@ SELECT row_number() OVER (ORDER BY len(words), words) AS pos, words, len(words):
        support
 FROM frequent"""
 
+LEVELWISE_FREQUENT_ITEMSETS = f"WITH {FREQUENT} SELECT words, support FROM frequent"
+
 CHUNKED_ENTRIES = """
 SELECT ('0x' || md5('0:' || review)[:15])::BIGINT % 4 AS part,
        greatest(40, totals.threshold) // 4 AS threshold, review, word

@@ -60,6 +60,12 @@ WITH {ITEM_MODEL}
 SELECT *, similarity / sum(similarity) OVER (PARTITION BY user_id, business_id) AS weight
 FROM evidence"""
 
+ITEM_CF_SCORED_RATINGS = f"""
+WITH {ITEM_MODEL}
+SELECT user_id, business_id, stars, prediction, neighbours,
+       if(low = 4, '>=4', '>=' || low || ' and <' || (low + 1)) AS bucket
+FROM (SELECT *, least(floor(round(abs(stars - prediction), 9)), 4)::INT AS low FROM scored)"""
+
 ITEM_CF_TOP_RECOMMENDATIONS = f"""
 WITH {ITEM_MODEL},
 candidates AS (

@@ -1,15 +1,20 @@
-"""Session settings that suit the library, for callers that do not bring their own session."""
+"""Opening a session, and what the library asks of one: widths, sizes and concurrent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_WIDTH_LOCK = Lock()
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,7 +42,29 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set the session's shuffle width while a stream starts, which is when the stream copies it."""
+    with _WIDTH_LOCK:
+        before = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``df``; for stored tables, that of their files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the size of ``df`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def run_concurrently(

@@ -11,7 +11,7 @@ BASKET_PAIRS = "review string, word string"
 WATCH_LIST = "set_id bigint, words array<string>"
 CORPUS = "doc_id bigint, text string"
 CENTROIDS = "cluster_id bigint, term string, weight double"
-EMBEDDINGS = "vec_id bigint, embedding array<float>"
+EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 POSTS = (
     "arrival_id bigint, post_id bigint, ts timestamp, received_at timestamp, lang string, "
     "text string, hashtags array<string>"

@@ -10,6 +10,7 @@ from sluicebox.operators.centroids import (
     storable_centroids,
     term_totals,
     top_terms,
+    with_clusters,
 )
 from sluicebox.operators.features import documents, word_counts
 from sluicebox.operators.skew import lookup_join
@@ -80,8 +81,7 @@ def start_online_kmeans(
 
     def step(batch: DataFrame, store: Store) -> None:
         centroids, totals = _moving_model(store, start)
-        counts = word_counts(batch)
-        labelled = store.write(ASSIGNMENTS, assign_clusters(counts, centroids))
+        labelled = store.write(ASSIGNMENTS, assign_clusters(word_counts(batch), centroids))
         # The floor keeps a cluster that wins nothing for long from fading to a division by zero.
         past = totals.withColumn("mass", F.greatest(F.col("mass") * decay, F.lit(1e-9)))
         won = cluster_errors(labelled).withColumn("mass", F.col("size"))
@@ -90,7 +90,7 @@ def start_online_kmeans(
         remembered = lookup_join(centroids, past, ["cluster_id"])
         sums = union_all(
             remembered.selectExpr("cluster_id", "term", "weight * mass AS total"),
-            term_totals(counts, labelled),
+            term_totals(word_counts(with_clusters(batch, labelled))),
         )
         shares = lookup_join(sums, present, ["cluster_id"]).withColumn("weight", F.expr("total / mass"))
         store.write(MOVING_CENTROIDS, storable_centroids(shares))

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicebox.session import estimated_bytes, shuffle_partitions, shuffle_width
 from sluicebox.sources.filesystem import Folder
 from sluicebox.sources.scratch import scratch_path
 from sluicebox.sources.store import Store
 
 BATCH_INTERVAL = "10 seconds"
+# Every partition of state writes files in every batch, so a small archive is replayed with few.
+MIN_PARTITION_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,8 @@ class StreamSpec:
     """Where a stream reads, writes and keeps its progress.
 
     ``interval`` is the time between batches; with None, the stream stops once it has caught up.
-    ``options`` go to the file source, for example ``maxFilesPerTrigger``.
+    ``options`` go to the file source, for example ``maxFilesPerTrigger``. ``partitions`` is the
+    width of the stream's shuffles and state, fixed at its first start; by default the session's.
     """
 
     source: str
@@ -28,6 +32,7 @@ class StreamSpec:
     interval: str | None = BATCH_INTERVAL
     source_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The files that arrive at ``source``, as a stream with a declared schema."""
@@ -58,13 +63,9 @@ def run_micro_batches(
             batch.unpersist()
 
     trigger = {"processingTime": spec.interval} if spec.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", spec.checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(commit_batch)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(commit_batch)
+    with shuffle_width(stream.sparkSession, spec.partitions):
+        return writer.start(checkpointLocation=spec.checkpoint)
 
 
 def replay(
@@ -87,7 +88,8 @@ def replay(
     numbered = archive.withColumn("instalment", sum(passed, F.lit(0)))
     numbered.write.partitionBy("instalment").mode("append").parquet(root.make("waiting"))
     locations = (root.make("inbox"), f"{root.path}/output", f"{root.path}/checkpoint")
-    spec = StreamSpec(*locations, interval=None, options={"recursiveFileLookup": "true"})
+    width = min(shuffle_partitions(spark), 2 + estimated_bytes(archive) // MIN_PARTITION_BYTES)
+    spec = StreamSpec(*locations, None, options={"recursiveFileLookup": "true"}, partitions=width)
     for name in (f"instalment={number}" for number in range(instalments)):
         if root.glob(f"waiting/{name}"):
             root.move("waiting", name, "inbox")

@@ -15,6 +15,7 @@ NAN, INF = float("nan"), float("inf")
 ODD_NAMES = ["", " a", "A", "a,b", 'q"q', "é", "é", "NA", "x\ny", "+", "～", "\U0001f600"]
 
 ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -79,7 +80,8 @@ def _centroids() -> list[tuple]:
 def _embeddings(rng: random.Random) -> list[tuple]:
     vectors = [[rng.gauss(i % 3, 1) for _ in range(64)] for i in range(40)]
     broken = [None, [], [1.0] * 63, [1.0] * 65, *([odd] + [1.0] * 63 for odd in (None, NAN, INF))]
-    return list(enumerate([*vectors, *[vectors[0]] * 25, *broken]))
+    every = [*vectors, *[vectors[0]] * 25, *broken]
+    return [(i, vector, i % 3 or None) for i, vector in enumerate(every)]
 
 
 def _posts(rng: random.Random) -> list[tuple]:

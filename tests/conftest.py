@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.operators import itemsets, similarity, skew
+from sluicebox.operators import centroids, itemsets, similarity, skew
 from sluicebox.session import build_session
 from sluicebox.sources.scratch import literal_table
 from tests.awkward import write_awkward_tables
 from tests.support import settings
 
+# On tables this small, optimising generated code costs more than running it.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -23,8 +26,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # On tables this small, compiling code costs more than running it.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "5000",
             # Hours and days are defined in UTC, whatever zone the session is in.
             "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -62,6 +64,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(similarity, "LONG_HISTORY", 12)
     monkeypatch.setattr(similarity, "MAX_HEAVY_USERS", 4)
     monkeypatch.setattr(itemsets, "MIN_CHUNK_WORDS", 10)
+    monkeypatch.setattr(centroids, "HEAD_TERMS", 3)
     changes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,7 +8,7 @@ import pytest
 
 from sluicebox import cli
 from sluicebox.jobs import clustering as jobs
-from sluicebox.operators import centroids, features, kmeans, vector_spaces
+from sluicebox.operators import centroids, cluster_profiles, features, kmeans, vector_spaces
 from sluicebox.plans import clustering as queries
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import CENTROIDS, CORPUS, read_table
@@ -126,7 +126,9 @@ def test_learned_clusters_explain_the_vectors(spark, medium_dir, query):
 
 def test_silhouettes_equal_the_comparison_of_all_documents(spark, awkward_dir, counts, start):
     weights = features.word_counts(read_table(spark, awkward_dir, "review_texts"))
-    found = rows(centroids.silhouettes(weights, centroids.assign_clusters(weights, start)))
+    assignment = centroids.assign_clusters(weights, start)
+    means = centroids.compute_centroids(centroids.with_clusters(weights, assignment), assignment)
+    found = rows(cluster_profiles.silhouettes(weights, assignment, means))
     matrix, labels = as_matrix(counts), np.array([row[1] for row in found])
     for vector, (_, own, score) in zip(matrix, found, strict=True):
         distances = ((matrix - vector) ** 2).sum(axis=1)
