@@ -1,4 +1,4 @@
-"""Seeded hashes built on MD5, so that samples and filters can be reproduced outside Spark."""
+"""Seeded hashes. Samples and filters use MD5, so that they can be reproduced outside Spark."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def seeded_digest(seed: int, key: Column) -> Column:
 def seeded_hash(seed: int, key: Column) -> Column:
     """The first 60 bits of the seeded digest, as a non-negative BIGINT."""
     return F.conv(F.substring(seeded_digest(seed, key), 1, 15), 16, 10).cast("long")
+
+
+def uniform_draw(seed: int, key: Column) -> Column:
+    """A repeatable number above 0 and up to 1 for each key. Faster than MD5, but Spark's own."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + 1) / float(2**53)

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sign, digits with an optional fraction, and exponent. A bare cast would also accept "1f" or "0x1p3".
-DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Sign, digits, fraction and exponent. A bare cast would also accept "1f" or "0x1p3".
+DECIMAL_PATTERN = r" *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 # Pay periods in a year; any other period counts as yearly.
 PERIODS_PER_YEAR = {"weekly": 52, "monthly": 12}
@@ -21,10 +21,15 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def finite_double(text: Column) -> Column:
+    """``text`` cast to a double, or null if that fails or overflows."""
+    number = text.try_cast("double")
+    return F.when(is_finite(number), number)
+
+
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number in ``text``, outer spaces allowed, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(number), number)
+    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), finite_double(text))
 
 
 def has_amount(text: Column) -> Column:
@@ -66,7 +71,8 @@ def zero_below(number: Column, floor: float) -> Column:
 
 def long_array(values: Iterable[int]) -> Column:
     """A literal ``array<bigint>``, built in one call to the JVM however long it is."""
-    return F.expr(f"CAST(array({', '.join(f'{int(value)}L' for value in values)}) AS array<bigint>)")
+    listed = ", ".join(f"{int(value)}L" for value in values)
+    return F.expr(f"array({listed})").cast("array<bigint>")
 
 
 def lookup(table: Mapping, key: Column) -> Column:

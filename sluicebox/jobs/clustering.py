@@ -1,6 +1,7 @@
 """Clustering of documents, given as text files with one per line or as a table with ids."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,7 @@ def report_lloyd_clusters(
         raise ValueError(f"unknown feature kind {feature_kind!r}; choose from {FEATURE_KINDS}")
     features = text_features(read_corpus(spark, input_path, file_format), feature_kind)
     fitted = kmeans.lloyd_kmeans(features, k, max_iter)
-    report = kmeans.cluster_report(fitted.assignment, fitted.centroids, k, "K-Means")
-    write_cluster_report(report, output_path)
+    write_cluster_report(kmeans.cluster_report(fitted, k, "K-Means"), output_path)
     clusters = read_cluster_report(spark, output_path).selectExpr("inline(clusters)", "WSSE")
     return clusters.selectExpr("id AS cluster_id", "size", "error", "WSSE AS wsse", "terms")
 
@@ -62,7 +62,8 @@ def report_learned_clusters(
     fit, title = ALGORITHMS[algorithm]
     fitted = fit(text_features(read_corpus(spark, input_path, file_format), "tfidf"), k, max_iter)
     assignment = materialize(fitted.assignment)
-    write_cluster_report(kmeans.cluster_report(assignment, fitted.centroids, k, title), output_path)
+    report = kmeans.cluster_report(replace(fitted, assignment=assignment), k, title)
+    write_cluster_report(report, output_path)
     wsse = read_cluster_report(spark, output_path).select("WSSE").scalar()
     return assignment.withColumns({"cluster_id": F.col("cluster_id").cast("int"), "wsse": wsse})
 

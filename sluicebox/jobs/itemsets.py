@@ -96,7 +96,7 @@ def _supports_in_both_states(
 def refresh_itemsets(
     lines: DataFrame, store: Store, support: RelativeSupport = RelativeSupport()
 ) -> DataFrame:
-    """Merge new ``review,word`` lines into the baskets and replace the frequent sets, in one commit.
+    """Merge ``review,word`` lines into the baskets and replace the frequent sets, in one commit.
 
     Words that a basket already has are skipped, so the same lines can be applied again. Returns
     each set that was kept, gained or lost, with its exact support before and after.
@@ -118,6 +118,6 @@ def refresh_itemsets(
         store.write(FREQUENT_SETS, frequent)
 
     was_frequent = F.col("support").isNotNull()
-    status = F.when(was_frequent & is_frequent, "kept").when(is_frequent, "gained").otherwise("lost")
+    status = F.when(~is_frequent, "lost").when(was_frequent, "kept").otherwise("gained")
     either = supports.join(old_sets, "words", "left").where(was_frequent | is_frequent)
     return either.select(*supports.columns, status.alias("status"))

@@ -50,14 +50,14 @@ def report_partitions(
     by_country = tabular.partitioned_count(as_read, "country", partitions)
 
     def layout(name: str, counts: DataFrame, width: int) -> DataFrame:
-        return tabular.partition_profile(counts, "country", width).select(
-            F.lit(name).alias("layout"), "partition_id", "row_count", F.col("keys").alias("countries")
-        )
+        profile = tabular.partition_profile(counts, "country", width)
+        return profile.select(F.lit(name).alias("layout"), "*")
 
     standard = layout("standard", as_read, max(countries.rdd.getNumPartitions(), 1))
     both = standard.union(layout("partition", by_country, partitions))
     total = F.sum("row_count").over(Window.partitionBy("layout"))
-    report = checkpoint(both.withColumn("layout_total", total))
+    named = both.withColumnRenamed("keys", "countries")
+    report = checkpoint(named.withColumn("layout_total", total))
 
     sizes = collect_in_order(F.col("partition_id"), F.col("row_count").cast("string"))
     lines = report.groupBy("layout").agg(F.concat_ws(",", "layout", sizes).alias("line"))

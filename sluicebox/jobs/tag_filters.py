@@ -39,7 +39,8 @@ def probe_days(posts: DataFrame, store: Store, false_positive_rate: float = 0.01
 
     All days share one layout, sized for the tags of all of them, so that any can be merged.
     """
-    daily = materialize(hashtag_counts(posts.withColumn("day", utc_day(F.col("received_at"))), ["day"]))
+    dated = posts.withColumn("day", utc_day(F.col("received_at")))
+    daily = materialize(hashtag_counts(dated, ["day"]))
     layout = BloomLayout.sized_for(daily.select("tag").distinct().count(), false_positive_rate)
     words = _save(store, layout, DAILY_WORDS, bloom_build(daily, [layout], ["day"]))
     return probe_earlier(daily, words, stored_layout(store), "day")

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.text import is_filled
 from sluicebox.operators.skew import lookup_join
 from sluicebox.operators.tabular import count_by
@@ -74,5 +75,4 @@ def frequent_items(baskets: DataFrame, support: int) -> DataFrame:
 
 def sample_baskets(pairs: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     """The pairs of a uniform, repeatable sample of whole baskets."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "review"), 11) / float(2**53)
-    return pairs.where(draw < fraction)
+    return pairs.where(uniform_draw(seed, F.col("review")) <= fraction)

@@ -41,7 +41,7 @@ class BloomLayout:
 
     @classmethod
     def sized_for(cls, keys: int, false_positive_rate: float) -> "BloomLayout":
-        """The smallest filter of whole words that errs at most this often when it holds ``keys``."""
+        """The smallest filter of whole words that errs at most this often with ``keys`` in it."""
         hashes = math.ceil(-math.log2(false_positive_rate))
         bits = -hashes * max(keys, 1) / math.log(1 - false_positive_rate ** (1 / hashes))
         return cls(64 * math.ceil(bits / 64), tuple(range(1, hashes + 1)))
@@ -52,7 +52,7 @@ class BloomLayout:
 
 
 def bloom_positions(tags: DataFrame, layouts: Sequence[BloomLayout]) -> DataFrame:
-    """One row per ``tag`` and hash: ``filter`` (an index into ``layouts``), ``word_index``, ``mask``.
+    """Each bit of each ``tag``: the ``filter`` by its place in ``layouts``, a word and a ``mask``.
 
     Each seed is hashed once, however many layouts use it.
     """
@@ -92,7 +92,8 @@ def _claims(
     firsts: DataFrame, layouts: Sequence[BloomLayout], filled: DataFrame | None = None
 ) -> DataFrame:
     """For each bit that is not ``filled`` already, the occurrence that is ``first`` to set it."""
-    claims = bloom_positions(firsts, layouts).groupBy(*WORD, "mask").agg(F.min("first").alias("first"))
+    positions = bloom_positions(firsts, layouts)
+    claims = positions.groupBy(*WORD, "mask").agg(F.min("first").alias("first"))
     if filled is None:
         return claims
     return lookup_join(claims, filled, WORD, "left").where("nvl(bits, 0) & mask = 0")
@@ -159,13 +160,11 @@ def bloom_accuracy(occurrences: DataFrame, layouts: Sequence[BloomLayout]) -> Da
     described = literal_table(
         occurrences.sparkSession, rows, "filter int, filter_bits bigint, hashes int, shards int"
     )
-    ratios = {"error_ratio": total or 0, "fp_rate": tags}
-    return (
-        described.join(outcomes, "filter", "left")
-        .drop("filter")
-        .fillna(0)
-        .withColumns({name: F.try_divide("false_positives", F.lit(n)) for name, n in ratios.items()})
-    )
+    ratios = {
+        "error_ratio": F.try_divide("false_positives", F.lit(total or 0)),
+        "fp_rate": F.try_divide("false_positives", F.lit(tags)),
+    }
+    return described.join(outcomes, "filter", "left").drop("filter").fillna(0).withColumns(ratios)
 
 
 def probe_earlier(tags: DataFrame, words: DataFrame, layout: BloomLayout, period: str) -> DataFrame:

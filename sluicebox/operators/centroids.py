@@ -20,6 +20,8 @@ TIE_TOLERANCE = 1e-9
 NOISE_LEVEL = 1e-13
 # Of centroids that are too large to broadcast whole, this many terms still are.
 HEAD_TERMS = 200_000
+# The terms that describe a cluster in reports.
+TOP_TERMS = 10
 
 
 def _with_centres(weights: DataFrame, by_term: DataFrame) -> DataFrame:
@@ -89,16 +91,21 @@ def term_totals(labelled: DataFrame) -> DataFrame:
 def compute_centroids(labelled: DataFrame, assignment: DataFrame) -> DataFrame:
     """``(cluster_id, term, size, weight)``: the mean vector of each cluster that has documents."""
     sizes = dict(assignment.groupBy("cluster_id").count().collect())
-    sized = term_totals(labelled).withColumn("size", lookup(sizes, F.col("cluster_id")).cast("long"))
-    return sized.selectExpr("cluster_id", "term", "size", "total / size AS weight")
+    size = lookup(sizes, F.col("cluster_id")).cast("long")
+    mean = (F.col("total") / size).alias("weight")
+    return term_totals(labelled).select("cluster_id", "term", size.alias("size"), mean)
 
 
-def top_terms(centroids: DataFrame, count: int = 10) -> DataFrame:
-    """``(cluster_id, terms)``: each centroid's heaviest terms among those with non-zero weight."""
+def heaviest_weights(centroids: DataFrame, count: int = TOP_TERMS) -> DataFrame:
+    """Each centroid's highest non-zero weights, numbered by ``pos``; ties go by term."""
     order = [F.round("weight", 9).desc(), "term"]
-    heaviest = top_k(centroids.where("weight != 0"), order, count, ["cluster_id"])
+    return top_k(centroids.where("weight != 0"), order, count, ["cluster_id"])
+
+
+def top_terms(centroids: DataFrame, count: int = TOP_TERMS) -> DataFrame:
+    """``(cluster_id, terms)``: the terms of each centroid's heaviest weights, in order."""
     terms = collect_in_order(F.col("pos"), F.col("term")).alias("terms")
-    return heaviest.groupBy("cluster_id").agg(terms)
+    return heaviest_weights(centroids, count).groupBy("cluster_id").agg(terms)
 
 
 def storable_centroids(centroids: DataFrame) -> DataFrame:

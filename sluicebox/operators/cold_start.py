@@ -36,7 +36,7 @@ def fallback(overall: float | None, shrink: bool = False) -> Column:
 
 
 def cold_start_predict(pairs: DataFrame, means: DataFrame, overall: float | None) -> DataFrame:
-    """Classify each pair and give the plain and shrunk fallbacks, which are null when it is warm."""
+    """Classify each pair and give the plain and shrunk fallbacks, which are null if it is warm."""
     cold = F.col("pair_kind") != WARM
     return classify_cold_start(pairs, means).select(
         *pairs.columns,

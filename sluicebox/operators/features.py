@@ -99,7 +99,7 @@ def sparse_vectors(corpus: DataFrame, vocabulary: DataFrame, weight: Column) ->
 
 def count_vectors(corpus: DataFrame) -> DataFrame:
     """``(doc_id, dimension, indices, counts)``: term counts over the sorted vocabulary."""
-    vocabulary = materialize(build_vocabulary(corpus))
+    vocabulary = build_vocabulary(corpus)
     dimension = F.lit(vocabulary.count()).cast("long").alias("dimension")
     vectors = sparse_vectors(corpus, vocabulary, F.col("tf"))
     return vectors.select("doc_id", dimension, "indices", F.col("weights").alias("counts"))
@@ -109,7 +109,7 @@ def text_features(corpus: DataFrame, kind: str) -> Features:
     """Stored vectors of raw ``counts`` or of ``tfidf`` weights, ready for clustering."""
     if kind not in FEATURE_KINDS:
         raise ValueError(f"unknown feature kind {kind!r}; choose from {FEATURE_KINDS}")
-    vocabulary = materialize(build_vocabulary(corpus))
+    vocabulary = build_vocabulary(corpus)
     dimension = vocabulary.count()
     weight = tfidf_weight(dimension) if kind == "tfidf" else F.col("tf").cast("double")
     vectors = materialize(sparse_vectors(corpus, vocabulary, weight))

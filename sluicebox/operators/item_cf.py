@@ -85,7 +85,8 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
     neighbours = model.neighbours.drop("co_raters")
     is_heavy = F.col("user_id").isin(model.heavy_users)
 
-    rated = lookup_join(pairs.where(~is_heavy), history.where(~is_heavy), ["user_id"], fans_out=True)
+    ordinary = history.where(~is_heavy)
+    rated = lookup_join(pairs.where(~is_heavy), ordinary, ["user_id"], fans_out=True)
     rows = rated.join(neighbours, ["business_id", "neighbour_id"])
     if model.heavy_users:
         near = lookup_join(neighbours, pairs.where(is_heavy), ["business_id"])
@@ -162,7 +163,7 @@ def item_cf_predict(
 
 
 def _held_back(ratings: DataFrame, neighbours: DataFrame, most: int) -> DataFrame:
-    """Per user, up to ``most`` rated businesses that each have more neighbours than all the rest."""
+    """Per user, up to ``most`` rated businesses that each have more neighbours than the rest."""
     reach = neighbours.groupBy("business_id").agg(F.count("*").alias("reach"))
     history = lookup_join(ratings, reach, ["business_id"])
     widest = (

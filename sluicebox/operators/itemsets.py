@@ -155,7 +155,7 @@ def son_itemsets(
     return (
         itemsets_by_part(baskets, chunk, thresholds, max_size)
         .groupBy("words")
-        .agg(F.count_if("is_frequent").cast("int").alias("chunks"), F.sum("support").alias("support"))
+        .agg(F.expr("int(count_if(is_frequent)) AS chunks"), F.sum("support").alias("support"))
         .where("chunks > 0")
         .withColumn("is_frequent", F.col("support") >= support)
     )

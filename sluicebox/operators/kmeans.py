@@ -9,8 +9,14 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.numbers import long_array, zero_below
-from sluicebox.operators.centroids import cluster_errors, storable_centroids, top_terms
+from sluicebox.operators.centroids import (
+    cluster_errors,
+    heaviest_weights,
+    storable_centroids,
+    top_terms,
+)
 from sluicebox.operators.features import Features
 from sluicebox.operators.sampling import sample_exact
 from sluicebox.operators.tabular import union_all
@@ -62,10 +68,14 @@ class Clustering:
         )
 
 
+def _named(cells: DataFrame, features: Features) -> DataFrame:
+    indexed = cells.withColumnRenamed("term", "term_index")
+    return indexed.join(features.vocabulary, "term_index", "left")
+
+
 def by_term(cells: DataFrame, features: Features) -> DataFrame:
     """Centroids with terms in place of vocabulary indices."""
-    indexed = cells.withColumnRenamed("term", "term_index")
-    return storable_centroids(indexed.join(features.vocabulary, "term_index", "left"))
+    return storable_centroids(_named(cells, features))
 
 
 def by_index(centroids: DataFrame, features: Features) -> DataFrame:
@@ -150,8 +160,8 @@ def _spread_start(features: Features, space: JoinSpace, k: int, seed: int) -> Da
     start = sampled_start(features, 1, seed)
     for cluster in range(2, k + 1):
         centroids = space.load(start)
-        uniform = F.expr(f"(shiftrightunsigned(xxhash64({seed}, {cluster}, doc_id), 11) + 1) / 9.1e15")
-        waiting_time = -F.log(uniform) / F.col("dist2")
+        # Of exponential waiting times, each is the shortest in proportion to its rate.
+        waiting_time = -F.log(uniform_draw(seed + cluster, F.col("doc_id"))) / F.col("dist2")
         winner = space.assign(centroids).where("dist2 > 0").orderBy(waiting_time).limit(1)
         chosen = features.vectors.join(winner, "doc_id", "left_semi")
         added = unpivot(chosen.withColumn("cluster_id", F.lit(cluster)), "cluster_id")
@@ -174,8 +184,8 @@ def _bisecting_by_joins(features: Features, k: int, max_iter: int, seed: int) ->
             break
         inside = F.col("cluster_id") == worst.cluster_id
         members = features.vectors.join(whole.assignment.where(inside), "doc_id", "left_semi")
-        halves = _kmeans_by_joins(replace(features, vectors=materialize(members)), 2, max_iter, seed)
-        halves = halves.renumbered(max(whole.ids) + 1)
+        part = replace(features, vectors=materialize(members))
+        halves = _kmeans_by_joins(part, 2, max_iter, seed).renumbered(max(whole.ids) + 1)
         whole = Clustering(
             features,
             materialize(whole.assignment.where(~inside).union(halves.assignment)),
@@ -227,20 +237,24 @@ def bisecting_kmeans(
     return _bisecting_by_joins(features, k, max_iter, seed)
 
 
-def cluster_report(assignment: DataFrame, centroids: DataFrame, k: int, algorithm: str) -> DataFrame:
-    """One row: ``algorithm``, ``WSSE``, and the id, size, error and top terms of clusters 1 to k."""
-    every_id = assignment.sparkSession.range(1, k + 1, 1, 1).toDF("cluster_id")
-    clusters = (
-        union_all(every_id, cluster_errors(assignment), top_terms(centroids))
+def cluster_report(fitted: Clustering, k: int, algorithm: str) -> DataFrame:
+    """One row: ``algorithm``, ``WSSE``, and id, size, error and top terms of clusters 1 to k."""
+    every_id = fitted.cells.sparkSession.range(1, k + 1, 1, 1).toDF("cluster_id")
+    # Indices sort as their terms do, so only the heaviest cells need their terms looked up.
+    terms = top_terms(_named(heaviest_weights(fitted.cells), fitted.features))
+    cluster = F.struct(
+        F.col("cluster_id").cast("int").alias("id"),
+        F.expr("nvl(sum(size), 0)").alias("size"),
+        zero_below(F.expr("nvl(sum(error), 0D)"), NEGLIGIBLE_ERROR).alias("error"),
+        F.flatten(F.collect_list("terms")).alias("terms"),
+    )
+    return (
+        union_all(every_id, cluster_errors(fitted.assignment), terms)
         .groupBy("cluster_id")
+        .agg(cluster.alias("cluster"))
         .agg(
-            F.expr("nvl(sum(size), 0) AS size"),
-            zero_below(F.expr("nvl(sum(error), 0D)"), NEGLIGIBLE_ERROR).alias("error"),
-            F.expr("flatten(collect_list(terms)) AS terms"),
+            F.lit(algorithm).alias("algorithm"),
+            F.sum("cluster.error").alias("WSSE"),
+            F.sort_array(F.collect_list("cluster")).alias("clusters"),
         )
     )
-    return clusters.agg(
-        F.lit(algorithm).alias("algorithm"),
-        F.sum("error").alias("WSSE"),
-        F.expr("sort_array(collect_list(struct(int(cluster_id) AS id, size, error, terms))) clusters"),
-    )

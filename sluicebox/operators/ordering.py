@@ -57,7 +57,7 @@ def with_group_position(
 
 
 def with_running_totals(df: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
-    """Add cumulative sums of integer columns, up to and including each row, in a total ``order``."""
+    """Add sums of integer columns over all rows up to and including each, in a total ``order``."""
     ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     offsets = _earlier_ranges(ranged, list(totals.values()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

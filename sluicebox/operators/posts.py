@@ -131,7 +131,8 @@ def reservoir_report(sample: DataFrame, group: Sequence[str], *aggregates: Colum
     return (
         counts.groupBy(*kept)
         .agg(F.slice(F.expr(ranked), 1, HOT_TAGS).alias("hot"))
-        .selectExpr(*kept, "transform(hot, t -> t.tag || ':' || t.count) top_tags", "hot.tag hot_tags")
+        .withColumn("top_tags", F.expr("transform(hot, t -> t.tag || ':' || t.count)"))
+        .select(*kept, "top_tags", F.col("hot.tag").alias("hot_tags"))
     )
 
 
@@ -148,7 +149,8 @@ def reservoir_history(
     hourly = materialize(sample(deliveries, ["hour"]).withColumn("received_in", F.col("hour")))
     entered = F.count_if(F.col("received_in") == F.col("hour")).cast("int").alias("entered")
     reports = reservoir_report(cumulative_merge(hourly, "hour", sample), ["hour"], entered)
-    seen = with_running_totals(deliveries.groupBy("hour").count(), ["hour"], {"seen": F.col("count")})
+    per_hour = deliveries.groupBy("hour").count()
+    seen = with_running_totals(per_hour, ["hour"], {"seen": F.col("count")})
     start = period_start(F.col("hour"), HOUR).alias("hour_start")
     return reports.join(seen, "hour").select(start, "seen", "entered", "top_tags", "avg_length")
 
@@ -156,7 +158,7 @@ def reservoir_history(
 def audit_sample_sizes(
     posts: DataFrame, sizes: Sequence[int], seed: int = RESERVOIR_SEED
 ) -> DataFrame:
-    """Each size's report beside the truth: ``hits`` among the hot tags, and the real mean length."""
+    """Each size's report beside the truth: ``hits`` among the hot tags, and the mean length."""
     feed = with_length(posts.select("arrival_id", "hashtags", "text"))
     largest = sample_exact(feed, "arrival_id", max(sizes), seed)
     # The blank row at position 0 gives every size its report when the feed is empty.

@@ -43,7 +43,8 @@ def _survivors(listed: DataFrame, cells: DataFrame, centre: list[float], step: f
     def bound(pick: str) -> str:
         # Moving all businesses by the same vector changes no ranking but tightens the bounds.
         offsets = [f"(business_factors[{i}] - ({mean}D))" for i, mean in enumerate(centre)]
-        terms = [f"{pick}(min_corner[{i}] * {x}, max_corner[{i}] * {x})" for i, x in enumerate(offsets)]
+        ends = [f"min_corner[{i}] * {x}, max_corner[{i}] * {x}" for i, x in enumerate(offsets)]
+        terms = [f"{pick}({both})" for both in ends]
         return f"({' + '.join(terms)}) / {step}D"
 
     parents = listed.selectExpr("cell AS parent", "business_id", "business_factors")

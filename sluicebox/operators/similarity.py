@@ -108,10 +108,11 @@ def _similarity_sparing(ratings: DataFrame, heavy: list[int]) -> DataFrame:
     """
     is_heavy = F.col("user_id").isin(heavy)
     stars_by_user = F.map_from_entries(F.collect_list(F.struct("user_id", "stars")))
-    marks = materialize(ratings.where(is_heavy).groupBy("business_id").agg(stars_by_user.alias("m")))
+    by_business = ratings.where(is_heavy).groupBy("business_id")
+    marks = materialize(by_business.agg(stars_by_user.alias("by_user")))
     overlaps = (
-        marks.selectExpr("business_id AS business", "m", "explode(map_keys(m)) AS one")
-        .selectExpr("business", "one", "explode(map_keys(m)) AS another")
+        marks.selectExpr("business_id AS business", "by_user", "explode(map_keys(by_user)) AS one")
+        .selectExpr("business", "one", "explode(map_keys(by_user)) AS another")
         .where("one < another")
     )
     only_listed = tiled_pairs(overlaps, ["one", "another"], "business").select(*BUSINESSES)

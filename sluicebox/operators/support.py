@@ -43,11 +43,13 @@ class _BitmapCounter:
         present = np.bincount(codes, minlength=len(self.vocabulary)) > 0
         slots = np.cumsum(present) * present
         bitmaps = np.zeros((present.sum() + 1, len(baskets) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bitmaps, (slots[codes], holders >> 6), 1 << (holders & 63).astype(np.uint64))
+        masks = 1 << (holders % 64).astype(np.uint64)
+        np.bitwise_or.at(bitmaps, (slots[codes], holders // 64), masks)
         supports = np.full(len(self.itemsets), len(baskets))
         for rows, words in self.steps:
             if len(words):
-                supports[rows] = np.bitwise_count(np.bitwise_and.reduce(bitmaps[slots[words]])).sum(1)
+                holding_all = np.bitwise_and.reduce(bitmaps[slots[words]])
+                supports[rows] = np.bitwise_count(holding_all).sum(axis=1)
         return supports
 
 
@@ -90,7 +92,8 @@ def _count_by_join(baskets: DataFrame, itemsets: DataFrame, part: Column) -> Dat
     rarity = materialize(entries.groupBy("anchor").count())
     members = itemsets.select("words", F.explode_outer("words").alias("word"))
     anchored = lookup_join(members.withColumn("anchor", F.array("word")), rarity, ["anchor"])
-    anchors = materialize(anchored.groupBy("words").agg(F.min_by("anchor", "count").alias("anchor")))
+    rarest = F.min_by("anchor", "count").alias("anchor")
+    anchors = materialize(anchored.groupBy("words").agg(rarest))
     return (
         lookup_join(entries, anchors, ["anchor"], fans_out=True)
         .where(is_subset(F.col("words"), F.col("basket")))

@@ -40,7 +40,9 @@ def salaried_by_country(responses: DataFrame) -> DataFrame:
     return filter_valid_amount(responses).withColumn("country", F.nullif("country", F.lit("")))
 
 
-def with_annual_pay(df: DataFrame, amount: str = "salary", period: str = "salary_type") -> DataFrame:
+def with_annual_pay(
+    df: DataFrame, amount: str = "salary", period: str = "salary_type"
+) -> DataFrame:
     """Add ``amount``, ``factor`` and ``annual_pay``; text that is no number gives null amounts."""
     return df.withColumn("amount", parse_amount(F.col(amount))).withColumns(
         {
@@ -106,7 +108,7 @@ def count_by_partition(df: DataFrame, key: str) -> DataFrame:
 def partitioned_count(counts: DataFrame, key: str, partitions: int = 2) -> DataFrame:
     """The result of ``count_by_partition`` as it is after hash-partitioning the rows by ``key``.
 
-    The partial counts move instead of the rows, so a dominant key costs one row per input partition.
+    The partial counts move instead of the rows, so a dominant key costs one row per partition.
     """
     totals = counts.repartition(partitions, key).groupBy(key).agg(F.sum("row_count").alias("rows"))
     return totals.selectExpr("spark_partition_id() AS partition_id", key, "rows AS row_count")

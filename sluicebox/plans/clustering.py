@@ -144,7 +144,11 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and balance of TF-IDF clusterings for several cluster counts, to choose one."""
     vectors = features.text_features(_corpus(spark, data_dir), "tfidf")
     fits = kmeans.lloyd_sweep(vectors, SWEPT_CLUSTER_COUNTS)
-    figures = ["int(count(*)) AS clusters", "nvl(max(size), 0) AS largest", "nvl(sum(error), 0) wsse"]
+    figures = [
+        "int(count(*)) AS clusters",
+        "nvl(max(size), 0) AS largest",
+        "nvl(sum(error), 0D) AS wsse",
+    ]
     summaries = [
         centroids.cluster_errors(fitted.assignment).selectExpr(f"{k} AS k", *figures)
         for k, fitted in zip(SWEPT_CLUSTER_COUNTS, fits)

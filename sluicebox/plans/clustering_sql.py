@@ -124,7 +124,8 @@ ALL_ASSIGNMENTS = " UNION ALL ".join(
 KMEANS_CONVERGENCE_TRACE = f"""
 WITH {ITERATED},
 moves AS (
-    SELECT *, cluster_id <> lag(cluster_id) OVER (PARTITION BY doc_id ORDER BY iteration) AS has_moved
+    SELECT *,
+           cluster_id <> lag(cluster_id) OVER (PARTITION BY doc_id ORDER BY iteration) AS has_moved
     FROM ({ALL_ASSIGNMENTS})
 )
 SELECT iteration::INT AS iteration, count(DISTINCT cluster_id)::INT AS clusters,

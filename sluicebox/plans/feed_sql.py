@@ -53,7 +53,8 @@ tags AS (
 TWO_FILTERS = fill_times("VALUES (1000000, 3, 1), (4096, 3, 1)")
 
 TRACKED_POSTS = f"""
-SELECT arrival_id, post_id, {topics_in("['anime', 'manga', 'cartoons', 'tv', 'books']")} AS keywords,
+SELECT arrival_id, post_id,
+       {topics_in("['anime', 'manga', 'cartoons', 'tv', 'books']")} AS keywords,
        {TEXT_LENGTH} AS text_length
 FROM posts WHERE len(keywords) > 0"""
 
@@ -106,7 +107,8 @@ samples AS (
     FROM unnest([100, 1000, 10000]) sizes(sample_size) LEFT JOIN deliveries ON pos <= sample_size
 ),
 summaries AS (
-    SELECT sample_size, count(pos) AS sampled, avg(text_length) AS avg_length FROM samples GROUP BY 1
+    SELECT sample_size, count(pos) AS sampled, avg(text_length) AS avg_length
+    FROM samples GROUP BY 1
 )
 SELECT sample_size, sampled, coalesce(top_tags, []) AS top_tags,
        coalesce(len(list_intersect(

@@ -44,7 +44,8 @@ totals AS (
 FREQUENT = f"""
 RECURSIVE {ENTRIES}, {_mined("frequent", "SELECT 0 AS part, * FROM entries, totals")}"""
 
-WATCHED = "watched AS (SELECT set_id, list_sort(list_distinct(words)) AS words FROM watched_itemsets)"
+WATCHED = """
+watched AS (SELECT set_id, list_sort(list_distinct(words)) AS words FROM watched_itemsets)"""
 
 REVIEW_BASKETS = f"""
 WITH {ENTRIES}
@@ -77,7 +78,8 @@ FROM entries, totals"""
 
 CHUNKED_FREQUENT_ITEMSETS = f"""
 WITH RECURSIVE {ENTRIES}, {_mined("found", CHUNKED_ENTRIES)}
-SELECT words, count(*)::INT AS chunks, s.support, s.support >= greatest(40, threshold) AS is_frequent
+SELECT words, count(*)::INT AS chunks, s.support,
+       s.support >= greatest(40, threshold) AS is_frequent
 FROM found JOIN {supports_of("found", "entries")} s USING (words), totals GROUP BY ALL"""
 
 ITEMSET_CANDIDATES = f"""

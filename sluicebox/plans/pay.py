@@ -23,7 +23,7 @@ def annual_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_stats_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unrounded pay statistics per country and pay period, with the answers that failed to parse."""
+    """Unrounded pay statistics per country and pay period, with a count of unreadable answers."""
     paid = tabular.with_annual_pay(_salaried(spark, data_dir))
     return tabular.amount_stats(paid, ["country", "factor"])
 

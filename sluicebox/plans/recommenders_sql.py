@@ -50,8 +50,9 @@ FROM rebuilt LEFT JOIN similarities s ON business_id = business_a AND neighbour_
 ITEM_TOP_NEIGHBOURS = f"""
 WITH {ITEM_MODEL}
 SELECT business_id,
-       row_number() OVER (PARTITION BY business_id
-                          ORDER BY round(similarity, 9) DESC, co_raters DESC, neighbour_id)::INT pos,
+       row_number() OVER (
+           PARTITION BY business_id ORDER BY round(similarity, 9) DESC, co_raters DESC, neighbour_id
+       )::INT AS pos,
        neighbour_id, co_raters, similarity
 FROM neighbours WHERE business_id <> neighbour_id QUALIFY pos <= 10"""
 
@@ -75,14 +76,17 @@ candidates AS (
     GROUP BY 1, 2 HAVING count(*) >= 5
 )
 SELECT user_id,
-       row_number() OVER (PARTITION BY user_id
-                          ORDER BY round(prediction, 9) DESC, neighbours DESC, business_id)::INT pos,
+       row_number() OVER (
+           PARTITION BY user_id ORDER BY round(prediction, 9) DESC, neighbours DESC, business_id
+       )::INT AS pos,
        business_id, prediction, neighbours
 FROM candidates ANTI JOIN ratings USING (user_id, business_id) QUALIFY pos <= 10"""
 
 ITEM_CF_PARAMETER_SWEEP = f"""
 WITH {ITEM_MODEL},
-grid AS (FROM unnest([3, 5, 10]) a(min_neighbours), unnest([0, 50, 60, 80]) b(beta_percent), overall)
+grid AS (
+    FROM unnest([3, 5, 10]) a(min_neighbours), unnest([0, 50, 60, 80]) b(beta_percent), overall
+)
 SELECT min_neighbours, beta_percent, count(stars) AS scored,
        count(*) FILTER (neighbours > 0 AND neighbours < min_neighbours) AS shrunk,
        sqrt(avg(pow(stars - CASE WHEN neighbours >= min_neighbours THEN w

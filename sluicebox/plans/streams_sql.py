@@ -48,9 +48,10 @@ SELECT post_id, arrival_id, ts, text, hashtags, count(*) OVER (PARTITION BY post
 FROM posts QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY post_id)"""
 
 STREAM_INTERVAL_COUNTS = """
-SELECT interval_start, count(*) AS deliveries, coalesce(sum(list_count(hashtags)), 0)::BIGINT AS tags,
+SELECT interval_start, count(*) AS deliveries,
+       coalesce(sum(list_count(hashtags)), 0)::BIGINT AS tags,
        (sum(count(*)) OVER (ORDER BY interval_start))::BIGINT AS seen
-FROM (SELECT to_timestamp(floor(epoch(received_at) / 10) * 10) AS interval_start, hashtags FROM posts)
+FROM (SELECT *, to_timestamp(floor(epoch(received_at) / 10) * 10) AS interval_start FROM posts)
 GROUP BY 1"""
 
 STREAM_FIRST_SEEN_HASHTAGS = f"""

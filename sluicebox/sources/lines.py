@@ -1,12 +1,13 @@
 """The formats of delivered text lines. They apply to any table with a ``line`` column."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.numbers import parse_decimal
+from sluicebox.functions.numbers import DECIMAL_PATTERN, finite_double, parse_decimal
 from sluicebox.sources import tables
 
 # Column titles in survey files and the names they get in tables.
@@ -24,18 +25,19 @@ RATING_HEADER = "user_id,business_id,stars"
 # Spark's CSV parser repairs broken quoting, so well-formedness is checked with a pattern.
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
+Fields = dict[str, Column]
+
 
 @dataclass(frozen=True)
 class LineFormat:
-    """A line is ok if it matches ``pattern`` and its ``required`` field, if any, can be read.
+    """A line is ok if it matches ``pattern`` and its ``required`` field, if any, is not null.
 
-    ``split`` cuts a line into an array of texts, and ``convert`` makes typed fields of them.
+    ``fields`` gives the typed fields of a line that matches.
     """
 
     schema: str
     pattern: str
-    convert: Callable[[Column], dict[str, Column]]
-    split: Callable[[Column], Column] = lambda line: F.split(line, ",")
+    fields: Callable[[Column], Fields]
     header: str | None = None
     required: str | None = None
 
@@ -43,19 +45,14 @@ class LineFormat:
         return F.col("line") == self.header if self.header else F.lit(False)
 
     def _is_ok(self) -> Column:
-        matches = F.col("line").rlike(rf"\A{self.pattern}\z") & ~self._is_header()
-        if self.required:
-            return matches & self.convert(self.split(F.col("line")))[self.required].isNotNull()
-        return matches
-
-    def _with_fields(self, lines: DataFrame, texts: Column) -> DataFrame:
-        return lines.withColumn("_texts", texts).withColumns(self.convert(F.col("_texts")))
+        ok = F.col("line").rlike(rf"\A{self.pattern}\z") & ~self._is_header()
+        return ok & self.fields(F.col("line"))[self.required].isNotNull() if self.required else ok
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add ``status`` (``ok``, ``header`` or ``bad``) and the fields, null unless it is ok."""
         status = F.when(self._is_ok(), "ok").when(self._is_header(), "header").otherwise("bad")
-        texts = F.when(F.col("status") == "ok", self.split(F.col("line")))
-        return self._with_fields(lines.withColumn("status", status), texts).drop("_texts")
+        fields = self.fields(F.when(F.col("status") == "ok", F.col("line")))
+        return lines.withColumn("status", status).withColumns(fields)
 
     def valid_rows(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """The ok lines, with their fields in place of ``line``. If ``strict``, a bad one fails."""
@@ -63,34 +60,34 @@ class LineFormat:
         if strict:
             complaint = F.raise_error(F.concat(F.lit("malformed line: "), "line"))
             keep = F.when(keep, True).when(self._is_header(), False).otherwise(complaint)
-        return self._with_fields(lines.where(keep), self.split(F.col("line"))).drop("_texts", "line")
+        return lines.where(keep).withColumns(self.fields(F.col("line"))).drop("line")
 
     def bad_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that are neither ok nor a header, unchanged."""
         return lines.where(~(self._is_ok() | self._is_header()))
 
 
-def _csv_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
-def _response(texts: Column) -> dict[str, Column]:
+def _response(line: Column) -> Fields:
+    texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
     fields = {name: _unquoted(F.get(texts, i)) for i, name in enumerate(SURVEY_TITLES.values())}
     return {**fields, "respondent": fields["respondent"].try_cast("long")}
 
 
-def _rating(texts: Column) -> dict[str, Column]:
-    user, business, stars = (F.get(texts, i) for i in range(3))
-    return {"user_id": user, "business_id": business, "stars": parse_decimal(stars)}
+def _rating(line: Column, to_stars: Callable[[Column], Column]) -> Fields:
+    return {
+        "user_id": F.substring_index(line, ",", 1),
+        "business_id": F.substring_index(F.substring_index(line, ",", 2), ",", -1),
+        "stars": to_stars(F.substring_index(line, ",", -1)),
+    }
 
 
-def _basket_pair(texts: Column) -> dict[str, Column]:
-    return {"review": F.get(texts, 0), "word": F.get(texts, 1)}
+def _basket_pair(line: Column) -> Fields:
+    return {"review": F.substring_index(line, ",", 1), "word": F.substring_index(line, ",", -1)}
 
 
 # Six CSV fields that start with a numeric respondent. Empty fields become null.
@@ -98,12 +95,23 @@ SURVEY_LINES = LineFormat(
     tables.SURVEY,
     rf'(?:[0-9]{{1,18}}|"[0-9]{{1,18}}")(?:,{CSV_FIELD}){{5}}',
     _response,
-    _csv_fields,
-    SURVEY_HEADER,
+    header=SURVEY_HEADER,
+)
+# Unquoted user, business and stars.
+RATING_LINES = LineFormat(
+    tables.RATINGS,
+    f"[^,]++,[^,]++,{DECIMAL_PATTERN}",
+    partial(_rating, to_stars=finite_double),
+    header=RATING_HEADER,
+    required="stars",
+)
+# The same lines read as requests for a prediction, which need no usable stars.
+REQUEST_LINES = LineFormat(
+    tables.RATINGS,
+    "[^,]++,[^,]++,[^,]*+",
+    partial(_rating, to_stars=parse_decimal),
+    header=RATING_HEADER,
 )
-# Unquoted user, business and stars. A request to predict a pair needs no usable stars.
-REQUEST_LINES = LineFormat(tables.RATINGS, "[^,]++,[^,]++,[^,]*+", _rating, header=RATING_HEADER)
-RATING_LINES = replace(REQUEST_LINES, required="stars")
 # Unquoted review and word, without a header.
 BASKET_LINES = LineFormat(tables.BASKET_PAIRS, "[^,]++,[^,]++", _basket_pair)
 

@@ -44,7 +44,9 @@ def _added_up(totals: DataFrame, more: DataFrame) -> DataFrame:
     return union_all(totals, more).groupBy("cluster_id").agg(*sums)
 
 
-def start_cluster_errors(spark: SparkSession, spec: StreamSpec, centroids_path: str) -> StreamingQuery:
+def start_cluster_errors(
+    spark: SparkSession, spec: StreamSpec, centroids_path: str
+) -> StreamingQuery:
     """Label arriving reviews with fixed centroids and keep each cluster's size and error."""
     centroids = _read_centroids(spark, centroids_path)
 
@@ -92,7 +94,8 @@ def start_online_kmeans(
             remembered.selectExpr("cluster_id", "term", "weight * mass AS total"),
             term_totals(word_counts(with_clusters(batch, labelled))),
         )
-        shares = lookup_join(sums, present, ["cluster_id"]).withColumn("weight", F.expr("total / mass"))
+        weighed = lookup_join(sums, present, ["cluster_id"])
+        shares = weighed.withColumn("weight", F.col("total") / F.col("mass"))
         store.write(MOVING_CENTROIDS, storable_centroids(shares))
 
     return run_micro_batches(documents(spec.read(spark, tables.CORPUS)), spec, step)

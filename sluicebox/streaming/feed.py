@@ -10,7 +10,7 @@ from sluicebox.operators.ordering import with_running_totals
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.store import MergeTable, Store, Table, newest
 from sluicebox.sources.tables import POSTS
-from sluicebox.streaming.runner import StreamSpec, run_micro_batches
+from sluicebox.streaming.runner import StreamSpec, run_micro_batches, write_to
 
 # A delivery that arrives more than this many seconds after it was written no longer trends.
 MAX_LATENESS = HOUR
@@ -63,7 +63,7 @@ def start_post_landing(spark: SparkSession, spec: StreamSpec) -> StreamingQuery:
     Redeliveries are merged in the table rather than in stream state, so none is ever too late.
     """
     deliveries = spec.read(spark, POSTS).withColumn("deliveries", F.lit(1))
-    return run_micro_batches(deliveries, spec, lambda batch, store: store.write(LANDED_POSTS, batch))
+    return run_micro_batches(deliveries, spec, write_to(LANDED_POSTS))
 
 
 def start_interval_counts(
@@ -78,9 +78,10 @@ def start_interval_counts(
     if disorder:
         feed = feed.withWatermark("received_at", disorder)
     tags = F.expr("sum(nvl(array_size(array_compact(hashtags)), 0)) AS tags")
-    counts = feed.groupBy(F.window("received_at", width)).agg(F.count("*").alias("deliveries"), tags)
+    intervals = feed.groupBy(F.window("received_at", width))
+    counts = intervals.agg(F.count("*").alias("deliveries"), tags)
     counts = counts.selectExpr("window.start AS interval_start", "deliveries", "tags")
-    return run_micro_batches(counts, spec, lambda batch, store: store.write(INTERVALS, batch))
+    return run_micro_batches(counts, spec, write_to(INTERVALS))
 
 
 def interval_counts(store: Store) -> DataFrame:
@@ -95,7 +96,7 @@ def start_tag_registry(spark: SparkSession, spec: StreamSpec) -> StreamingQuery:
     tags = posts.hashtag_occurrences(spec.read(spark, POSTS), *origin)
     firsts = [F.min_by(name, "arrival_id").alias(f"first_{name}") for name in origin]
     registry = tags.groupBy("tag").agg(*firsts, F.count("*").alias("occurrences"))
-    return run_micro_batches(registry, spec, lambda batch, store: store.write(TAG_REGISTRY, batch))
+    return run_micro_batches(registry, spec, write_to(TAG_REGISTRY))
 
 
 def start_trending_hashtags(
@@ -138,7 +139,8 @@ def start_heavy_hashtags(
         counts = posts.hashtag_counts(batch)
         summary = posts.merge_heavy_hitters(store.read(HEAVY_TAGS), counts, counters)
         sizes = batch.selectExpr("array_size(array_compact(hashtags)) AS occurrences")
-        total = union_all(store.read(TAG_TOTAL), sizes).selectExpr("sum(occurrences) AS occurrences")
+        added = F.sum("occurrences").alias("occurrences")
+        total = union_all(store.read(TAG_TOTAL), sizes).agg(added)
         store.write_all({HEAVY_TAGS: summary, TAG_TOTAL: total})
 
     return run_micro_batches(spec.read(spark, POSTS).select("hashtags"), spec, step)
@@ -147,6 +149,7 @@ def start_heavy_hashtags(
 def heavy_hashtags(store: Store, share: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Every tag with at least ``share`` of all occurrences, and none that is clearly below it."""
     total = store.read(TAG_TOTAL).agg(F.sum("occurrences")).scalar()
-    estimates = store.read(HEAVY_TAGS).toDF("tag", "estimated_occurrences").withColumn("total", total)
+    counted = store.read(HEAVY_TAGS).toDF("tag", "estimated_occurrences")
+    estimates = counted.withColumn("total", total)
     surely_reached = share - 1 / (counters + 1)
     return estimates.where(F.col("estimated_occurrences") >= surely_reached * F.col("total"))

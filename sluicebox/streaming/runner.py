@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from sluicebox.session import estimated_bytes, shuffle_partitions, shuffle_width
 from sluicebox.sources.filesystem import Folder
 from sluicebox.sources.scratch import scratch_path
-from sluicebox.sources.store import Store
+from sluicebox.sources.store import Store, Table
 
 BATCH_INTERVAL = "10 seconds"
 # Every partition of state writes files in every batch, so a small archive is replayed with few.
 MIN_PARTITION_BYTES = 1 << 20
 
+Step = Callable[[DataFrame, Store], object]
+
 
 @dataclass(frozen=True)
 class StreamSpec:
@@ -39,9 +41,12 @@ class StreamSpec:
         return spark.readStream.load(self.source, self.source_format, schema, **self.options)
 
 
-def run_micro_batches(
-    stream: DataFrame, spec: StreamSpec, step: Callable[[DataFrame, Store], None]
-) -> StreamingQuery:
+def write_to(table: Table) -> Step:
+    """The step that writes each batch to ``table`` as it is."""
+    return lambda batch, store: store.write(table, batch)
+
+
+def run_micro_batches(stream: DataFrame, spec: StreamSpec, step: Step) -> StreamingQuery:
     """Call ``step(batch, store)`` for each non-empty batch, inside one commit to ``spec.output``.
 
     If Spark repeats a batch after a failure, it was either committed and is now skipped, or left

@@ -12,7 +12,7 @@ from sluicebox.sources.tables import SCHEMAS, table_path
 
 NAN, INF = float("nan"), float("inf")
 # The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_NAMES = ["", " a", "A", "a,b", 'q"q', "é", "é", "NA", "x\ny", "+", "～", "\U0001f600"]
+ODD_NAMES = ["", " a", "A", "a,b", 'q"q', "é", "e\u0301", "NA", "x\ny", "+", "\uff5e", "\U0001f600"]
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -35,8 +35,8 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
 
 def _responses(rng: random.Random) -> list[tuple]:
     salaries = ["1,20,000", " 55 ", "6.5e+04", "-5", "0.5", ".25", "7.", "+8", "3000000000"]
-    salaries += ["45k", "72 000", "1.2.3", "1f", "0x1p3", "1e999", "5\n", "\t5", "١٢1", "9" * 90]
-    salaries += [None, "", "NA", "0.00", "NaN"]
+    salaries += ["45k", "72 000", "1.2.3", "1f", "0x1p3", "1e999", "5\n", "\t5"]
+    salaries += ["\u0661\u06621", "9" * 90, None, "", "NA", "0.00", "NaN"]
     periods = ["Weekly", "MONTHLY", "Yearly", "weekly ", "Hourly", "NA", "", None]
     countries = [*ODD_NAMES, None, "Total", "#1", "back\\slash", "b ", *["Hot"] * 8]
     return [
@@ -58,6 +58,10 @@ def _training(rng: random.Random) -> list[tuple]:
     return [*_ratings(rng, 1100, []), *flat, ("lone", "lonely", 2.0), ("u1", "huge", 1e5)]
 
 
+def _held_out(rng: random.Random) -> list[tuple]:
+    return [*_ratings(rng, 400, ["new"] * 9), ("lone", "b1", 3.0), ("new", "lonely", 1.0)]
+
+
 def _review_words(rng: random.Random) -> list[tuple]:
     words = [*ODD_NAMES, None, "10", "2", "null", *(f"w{i}" for i in range(25)), *["the"] * 20]
     reviews = [*(f"r{i}" for i in range(150)), "", None, "r,1", *["hot"] * 70]
@@ -66,15 +70,16 @@ def _review_words(rng: random.Random) -> list[tuple]:
 
 
 def _texts(rng: random.Random) -> list[tuple]:
-    topics = [["a", "b", "c", "the", "the"], ["x", "y", "the", "", "A"], ["\U0001f600", "～", "a"]]
+    topics = [["a", "b", "c", "the", "the"], ["x", "y", "the", "", "A"]]
+    topics += [["\U0001f600", "\uff5e", "a"]]
     texts = [" ".join(rng.choices(rng.choice(topics), k=rng.randint(1, 25))) for _ in range(70)]
-    texts += [None, "", "   ", " a", "a  b ", "a\tb c", "a\r\nb", "﻿a", *["x y the"] * 30]
+    texts += [None, "", "   ", " a", "a  b ", "a\tb\u00a0c", "a\r\nb", "\ufeffa", *["x y the"] * 30]
     return [(7 * i - 50, text) for i, text in enumerate(texts)]
 
 
 def _centroids() -> list[tuple]:
     twins = [(cluster, term, 2.0) for cluster in (9, 4) for term in ("a", "b", "unused")]
-    return [*twins, (-1, "x", 1.5), (-1, "", 1.0), (2**40, "～", 3.0), (5, "far", 99.0)]
+    return [*twins, (-1, "x", 1.5), (-1, "", 1.0), (2**40, "\uff5e", 3.0), (5, "far", 99.0)]
 
 
 def _embeddings(rng: random.Random) -> list[tuple]:
@@ -85,8 +90,9 @@ def _embeddings(rng: random.Random) -> list[tuple]:
 
 
 def _posts(rng: random.Random) -> list[tuple]:
-    phrases = ["Anime", "#MANGA", "tv-books", "tv2", "e_books", "cartoons\n", "booKs", "ſtv"]
-    phrases += ["\U0001d49canime", "tv\U0001d49c", "\U0001f600tv", "#a#b", "##c", "&#x", "#1", "#1_é"]
+    phrases = ["Anime", "#MANGA", "tv-books", "tv2", "e_books", "cartoons\n"]
+    phrases += ["boo\u212as", "\u017ftv", "\U0001d49canime", "tv\U0001d49c", "\U0001f600tv"]
+    phrases += ["#a#b", "##c", "&#x", "#1", "#1_é"]
     tags = [*ODD_NAMES, None, *(f"t{i}" for i in range(900)), *["hot"] * 450]
     start, rows = datetime(2024, 3, 4, 22, tzinfo=UTC), []
     for i in range(500):
@@ -110,7 +116,8 @@ def _survey_lines() -> list[tuple]:
     good = ["1,A,b,5,Weekly,NA", '"2","a,b","","""",c\\, x ', "3,,,,,", f"{'9' * 18},a,b,c,d,e"]
     good += ['4,a,b,c,d,"' + '""x' * 9000 + '"', "5,a,b,c,d,e\n", good[0]]
     bad = ["", "1,a", "1,a,b,c,d,e,f", '1,a,b,c,d,"e', '1,a"b,c,d,e,f', '1,"a"b,c,d,e,f']
-    bad += ["x,a,b,c,d,e", ",a,b,c,d,e", " 1,a,b,c,d,e", f"{'9' * 19},a,b,c,d,e", "١,a,b,c,d,e"]
+    bad += ["x,a,b,c,d,e", ",a,b,c,d,e", " 1,a,b,c,d,e"]
+    bad += [f"{'9' * 19},a,b,c,d,e", "\u0661,a,b,c,d,e"]
     return _numbered([SURVEY_HEADER, *good, SURVEY_HEADER, *bad, SURVEY_HEADER.lower()])
 
 
@@ -134,11 +141,11 @@ def write_awkward_tables(folder: Path) -> str:
     """Write every input table to ``folder`` and return its path."""
     rng = random.Random(7)
     watched = [[], [None], ["the"], ["w1", "the", "w1", None], ["the", "w1"], [""], ["absent", "p"]]
-    watched += [["s", "r", "q", "p"], ["\U0001f600", "～"], [f"w{i}" for i in range(25)]]
+    watched += [["s", "r", "q", "p"], ["\U0001f600", "\uff5e"], [f"w{i}" for i in range(25)]]
     contents = {
         "survey_responses": _responses(rng),
         "train_ratings": _training(rng),
-        "test_ratings": [*_ratings(rng, 400, ["new"] * 9), ("lone", "b1", 3.0), ("new", "lonely", 1.0)],
+        "test_ratings": _held_out(rng),
         "review_words": _review_words(rng),
         "watched_itemsets": list(enumerate(watched)),
         "review_texts": _texts(rng),

@@ -51,7 +51,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
 
     def in_order(table: pa.Table) -> list[tuple]:
-        return sorted(zip(*(table[field.name].to_pylist() for field in doubles_last)), key=_sort_key)
+        columns = (table[field.name].to_pylist() for field in doubles_last)
+        return sorted(zip(*columns), key=_sort_key)
 
     for left, right in zip(in_order(actual), in_order(expected)):
         assert _same(left, right), f"{left} is not {right}"

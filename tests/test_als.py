@@ -98,12 +98,11 @@ def test_shortlists_hold_the_best_in_every_direction(table, rank):
     users = np.vstack([rng.normal(size=(60, rank)), np.zeros((1, rank))])
     businesses = np.repeat(rng.normal(size=(400, rank)), 2, axis=0)
     depths = [900, 200, *[5] * 59]
+    user_rows = list(zip(range(len(users)), users.tolist(), depths))
+    business_rows = list(enumerate(businesses.tolist()))
     pairs = shortlisted_pairs(
-        table(
-            list(zip(range(61), users.tolist(), depths)),
-            "user_id int, user_factors array<double>, depth bigint",
-        ),
-        table(list(enumerate(businesses.tolist())), "business_id int, business_factors array<double>"),
+        table(user_rows, "user_id int, user_factors array<double>, depth bigint"),
+        table(business_rows, "business_id int, business_factors array<double>"),
         rank,
     )
     listed = rows(pairs.select("user_id", "business_id"))

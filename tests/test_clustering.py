@@ -57,8 +57,9 @@ def test_both_tfidf_weights(table):
 def test_ties_go_to_the_first_cluster_and_the_report_is_padded(table, second_term, wsse, clusters):
     corpus = table(list(enumerate(["a", "a a a", "b", "b b b"])), CORPUS)
     given = table([(3, "a", 1.0), (8, second_term, 1.0)], CENTROIDS)
-    fitted = kmeans.refine_centroids(features.text_features(corpus, "counts"), given, 1).renumbered()
-    report = kmeans.cluster_report(fitted.assignment, fitted.centroids, 2, "K-Means").first()
+    vectors = features.text_features(corpus, "counts")
+    fitted = kmeans.refine_centroids(vectors, given, 1).renumbered()
+    report = kmeans.cluster_report(fitted, 2, "K-Means").first()
     assert (report.WSSE, [tuple(cluster) for cluster in report.clusters]) == (wsse, clusters)
 
 
@@ -110,7 +111,8 @@ def test_planted_topics_are_recovered(three_topics, monkeypatch, fit, limit):
 
 @pytest.mark.parametrize("query", [queries.kmeans_learned_report, queries.bisecting_kmeans_report])
 def test_learned_clusters_explain_the_vectors(spark, medium_dir, query):
-    matrix = as_matrix(features.text_features(read_table(spark, medium_dir, "review_texts"), "tfidf"))
+    corpus = read_table(spark, medium_dir, "review_texts")
+    matrix = as_matrix(features.text_features(corpus, "tfidf"))
     _, labels, distances, totals = map(np.array, zip(*rows(query(spark, medium_dir))))
     assert set(labels) == set(range(1, 9))
     means = np.array([matrix[labels == cluster].mean(axis=0) for cluster in range(1, 9)])

@@ -22,12 +22,13 @@ def apply(table):
 def test_amounts_are_plain_finite_decimals(apply):
     readable = {"1,20,000": 120000, " 6.5e+04 ": 65000, "-.5": -0.5, "+7.": 7}
     assert apply(numbers.parse_amount, "string", readable) == list(readable.values())
-    unreadable = ["45k", "72 000", "1.250.000", "1f", "0x1p3", "1e999", "NaN", "5\n", "\t5", "", None]
+    unreadable = ["45k", "72 000", "1.250.000", "1f", "0x1p3", "1e999", "NaN"]
+    unreadable += ["5\n", "\t5", "", None]
     assert apply(numbers.parse_amount, "string", unreadable) == [None] * len(unreadable)
 
 
 def test_an_amount_is_stated_by_any_digit_but_zero(apply):
-    stated = apply(numbers.has_amount, "string", ["0.5", "-5", "45k", "0.00", "NA", "٥"])
+    stated = apply(numbers.has_amount, "string", ["0.5", "-5", "45k", "0.00", "NA", "\u0665"])
     assert stated == [True, True, True, False, False, False]
 
 
@@ -52,7 +53,8 @@ def test_terms_keep_leading_and_inner_empties(apply):
 
 
 def test_keywords_are_whole_words_in_ascii_case(apply):
-    posts = ["#TV tv-Books", "tv2 e_books", "booKs", "\U0001d49ctv tv\U0001d49c", "\U0001f600tv"]
+    posts = ["#TV tv-Books", "tv2 e_books", "boo\u212as"]
+    posts += ["\U0001d49ctv tv\U0001d49c", "\U0001f600tv"]
     matches = apply(lambda post: text.matched_keywords(post, ["tv", "books"]), "string", posts)
     assert matches == [["books", "tv"], [], [], [], ["tv"]]
 
@@ -80,7 +82,9 @@ def test_set_and_vector_functions(apply):
     pair = F.lit(["10", "2"])
     sets = [["2"], ["a", "2"], []]
     assert apply(lambda s: arrays.is_subset(s, pair), "array<string>", sets) == [True, False, True]
-    united = apply(lambda s: arrays.itemset_text(arrays.itemset_union(s, pair)), "array<string>", sets)
-    assert united == ["(10, 2)", "(10, 2, a)", "(10, 2)"]
+    united = apply(lambda s: arrays.itemset_union(s, pair), "array<string>", sets)
+    written = apply(arrays.itemset_text, "array<string>", united)
+    assert written == ["(10, 2)", "(10, 2, a)", "(10, 2)"]
     corner = F.lit([1.0, 1.0])
-    assert apply(lambda v: arrays.squared_distance(v, corner), "array<double>", [[4.0, 5.0]]) == [25]
+    distances = apply(lambda v: arrays.squared_distance(v, corner), "array<double>", [[4.0, 5.0]])
+    assert distances == [25]

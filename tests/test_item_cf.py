@@ -13,9 +13,20 @@ from sluicebox.sources.store import Store
 from sluicebox.sources.tables import LINES, RATINGS, read_table
 from tests.support import assert_same_rows, rows, written_text
 
-HISTORIES = {"u1": "A5 B4 C1", "u2": "A3 B2 C4", "u3": "A4 B5 C2", "u4": "B3 C5", "u5": "C3", "u6": "D2"}
-TRAIN = [(u, entry[0], float(entry[1])) for u, text in HISTORIES.items() for entry in text.split()]
-TEST = [("u9", "Z", 1), ("u4", "A", 4), ("u5", "A", 2), ("u9", "A", 5), ("u9", "D", 5), ("u5", "Z", 3)]
+HISTORIES = ["A5 B4 C1", "A3 B2 C4", "A4 B5 C2", "B3 C5", "C3", "D2"]
+TRAIN = [
+    (f"u{number}", business, float(stars))
+    for number, history in enumerate(HISTORIES, start=1)
+    for business, stars in history.split()
+]
+TEST = [
+    ("u9", "Z", 1),
+    ("u4", "A", 4),
+    ("u5", "A", 2),
+    ("u9", "A", 5),
+    ("u9", "D", 5),
+    ("u5", "Z", 3),
+]
 
 
 @pytest.fixture
@@ -111,8 +122,9 @@ def test_refreshed_similarities_equal_a_rebuild(spark, table, awkward_dir, tmp_p
     outlier = table([("u2", "b2", 1e12)], RATINGS)
     train = read_table(spark, awkward_dir, "train_ratings").union(outlier)
     rating_updates.store_ratings(train, store, similarities=True)
+    lines = read_table(spark, awkward_dir, "rating_lines")
     for _ in range(2):
-        affected = rating_updates.refresh_similarities(read_table(spark, awkward_dir, "rating_lines"), store)
+        affected = rating_updates.refresh_similarities(lines, store)
         stored = store.read(rating_updates.SIMILARITIES)
         rebuilt = similarity.item_similarity(store.read(rating_updates.RATINGS))
         assert_same_rows(stored, rebuilt.select(*stored.columns))

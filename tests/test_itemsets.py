@@ -36,7 +36,7 @@ def brute_force(baskets: list, threshold: int, max_size: int = 99) -> list[tuple
 @pytest.fixture(scope="module")
 def baskets() -> list[list[str]]:
     rng = random.Random(3)
-    words = ["10", "2", "Z", "a", "", "～", "\U0001f600", "b", "c"]
+    words = ["10", "2", "Z", "a", "", "\uff5e", "\U0001f600", "b", "c"]
     return [rng.sample(words, rng.randint(0, 7)) for _ in range(150)]
 
 
@@ -60,7 +60,8 @@ def test_too_many_sets_to_broadcast_are_mined_in_tables(table, baskets, monkeypa
     monkeypatch.setattr(support, "MAX_BROADCAST_SETS", 10)
     expected = brute_force(baskets, 14)
     assert max(len(words) for words, _ in expected) == 4
-    assert rows(itemsets.frequent_itemsets(table(list(enumerate(baskets)), BASKETS), 14)) == expected
+    found = itemsets.frequent_itemsets(table(list(enumerate(baskets)), BASKETS), 14)
+    assert rows(found) == expected
 
 
 def test_copies_of_a_long_basket_do_not_swamp_a_chunk(table, monkeypatch):
@@ -101,7 +102,8 @@ def test_report_has_one_line_per_size(spark, tmp_path):
     reviews = enumerate(["abc", "cbaa", "ab", "ad", "c"])
     (tmp_path / "in.txt").write_text("".join(f"{i},{w}\n" for i, words in reviews for w in words))
     cli.main(["itemsets", str(tmp_path / "in.txt"), "2", str(tmp_path / "out")], spark)
-    assert written_text(tmp_path / "out") == "(a), (b), (c)\n\n(a, b), (a, c), (b, c)\n\n(a, b, c)\n\n"
+    expected = "(a), (b), (c)\n\n(a, b), (a, c), (b, c)\n\n(a, b, c)\n\n"
+    assert written_text(tmp_path / "out") == expected
 
 
 def test_a_refresh_can_be_repeated(spark, table, tmp_path):

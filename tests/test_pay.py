@@ -54,7 +54,8 @@ def test_an_existing_report_is_not_replaced(spark, responses):
 
 def test_quoted_line_breaks_can_be_allowed(spark, tmp_path):
     (tmp_path / "in.csv").write_text(f'{HEADER}"two\nlines",Yearly,A,5\n')
-    cli.main(["country-counts", str(tmp_path / "in.csv"), str(tmp_path / "out"), "--multiline"], spark)
+    paths = [str(tmp_path / "in.csv"), str(tmp_path / "out")]
+    cli.main(["country-counts", *paths, "--multiline"], spark)
     assert written_text(tmp_path / "out") == "Total,1\nA,1\n"
 
 
@@ -78,7 +79,8 @@ def test_both_layouts_account_for_every_response(spark, responses, tmp_path):
 
 
 def test_quartiles_are_within_a_percent_of_their_rank(spark, medium_dir):
-    sql = f"WITH {PAID} SELECT country, list(annual_pay) AS pay FROM paid WHERE amount NOTNULL GROUP BY 1"
+    sql = f"""
+    WITH {PAID} SELECT country, list(annual_pay) AS pay FROM paid WHERE amount NOTNULL GROUP BY 1"""
     exact = {row["country"]: sorted(row["pay"]) for row in run_sql(sql, medium_dir).to_pylist()}
     estimates = pay.salary_quartiles_approx(spark, medium_dir).collect()
     assert {row.country: row.amounts for row in estimates} == {c: len(v) for c, v in exact.items()}

@@ -22,7 +22,8 @@ def facts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, facts, how):
     lookup = spark.range(1500).selectExpr("id % 1000 AS key", "id AS value")
-    assert rows(skew.lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
+    salted = skew.lookup_join(facts, lookup, ["key"], how)
+    assert rows(salted) == rows(facts.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -55,7 +56,8 @@ def test_positions_and_totals_run_across_ranges(table):
     values = random.Random(1).sample(range(1000), 200)
     df = table([(value, value % 7 == 0) for value in values], "value int, rare boolean")
     ordered = sorted(values)
-    assert rows(ordering.dense_index(df, "value").select("idx", "value")) == list(enumerate(ordered))
+    indexed = ordering.dense_index(df, "value")
+    assert rows(indexed.select("idx", "value")) == list(enumerate(ordered))
     totals = ordering.with_running_totals(df, ["value"], {"total": F.col("value")})
     assert rows(totals.select("value", "total")) == list(zip(ordered, accumulate(ordered)))
     grouped = ordering.with_group_position(df, ["rare"], [F.desc("value")]).where("NOT rare")

@@ -61,7 +61,8 @@ def test_verdicts_equal_testing_and_inserting_one_by_one(table):
 
 def test_a_filter_of_one_bit_is_wrong_about_every_later_newcomer(table):
     occurrences = table([(i, 1, tag) for i, tag in enumerate("xyxz")], OCCURRENCES)
-    assert rows(bloom.bloom_accuracy(occurrences, [BloomLayout(1)])) == [(1, 3, 1, 2, 1, 1 / 2, 2 / 3)]
+    accuracy = bloom.bloom_accuracy(occurrences, [BloomLayout(1)])
+    assert rows(accuracy) == [(1, 3, 1, 2, 1, 1 / 2, 2 / 3)]
 
 
 def test_daily_filters_never_miss_and_rarely_err(spark, medium_dir, tags_by_day):

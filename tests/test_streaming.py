@@ -43,7 +43,9 @@ def deliver(folder, name: str, *posts: dict) -> None:
     ],
     ids=["bloom_audit", "reservoir", "landing"],
 )
-def test_a_batch_that_fails_counts_once(spark, awkward_dir, monkeypatch, start, result, sql, published):
+def test_a_batch_that_fails_counts_once(
+    spark, awkward_dir, monkeypatch, start, result, sql, published
+):
     real_commit, failures = Store.commit, []
 
     def fail_once(batch_id: int) -> None:
