@@ -54,10 +54,13 @@ def count_watched(pairs: DataFrame, watch_list: DataFrame) -> DataFrame:
 
 
 def report_itemsets(
-    spark: SparkSession, input_path: str, support: int, output_path: str
+    spark: SparkSession, input_path: str, support: int, output_path: str, strict: bool = False
 ) -> DataFrame:
-    """Mine headerless ``review,word`` files and write one line of frequent sets per size."""
-    pairs = materialize(read_basket_pairs(spark, input_path))
+    """Mine headerless ``review,word`` files and write one line of frequent sets per size.
+
+    Malformed lines are skipped, or fail the job if ``strict``.
+    """
+    pairs = materialize(read_basket_pairs(spark, input_path, strict))
     lines = materialize(itemset_lines(mine(pairs, support)))
     write_itemsets(lines, output_path)
     return lines

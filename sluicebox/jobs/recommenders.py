@@ -1,4 +1,7 @@
-"""Prediction and evaluation of ratings, from unquoted ``user_id,business_id,stars`` files."""
+"""Prediction and evaluation of ratings, from unquoted ``user_id,business_id,stars`` files.
+
+Malformed lines are skipped, or fail the job if it is run with ``strict``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,20 +30,31 @@ def predict(recommender: str, train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def predict_ratings(
-    spark: SparkSession, recommender: str, train_path: str, test_path: str, output_path: str
+    spark: SparkSession,
+    recommender: str,
+    train_path: str,
+    test_path: str,
+    output_path: str,
+    strict: bool = False,
 ) -> DataFrame:
     """Write a prediction by ``item_cf`` or ``als`` for every test pair, sorted by its ids."""
-    train, test = read_ratings(spark, train_path), read_requests(spark, test_path)
+    train, test = read_ratings(spark, train_path, strict), read_requests(spark, test_path, strict)
     predictions = materialize(predict(recommender, train, test))
     write_predictions(predictions, output_path)
     return predictions
 
 
 def evaluate_ratings(
-    spark: SparkSession, recommender: str, train_path: str, test_path: str, output_path: str
+    spark: SparkSession,
+    recommender: str,
+    train_path: str,
+    test_path: str,
+    output_path: str,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the error histogram and RMSE of ``item_cf`` or ``als`` on the held-out ratings."""
-    train, test = read_ratings(spark, train_path), materialize(read_ratings(spark, test_path))
+    train = read_ratings(spark, train_path, strict)
+    test = materialize(read_ratings(spark, test_path, strict))
     scored = join_truth(test, predict(recommender, train, test))
     cold = F.col("method").isin(*COLD_KINDS)
     histogram = materialize(error_histogram(scored, {"cold_ratings": cold}))

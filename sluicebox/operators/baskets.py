@@ -43,11 +43,15 @@ def build_baskets(pairs: DataFrame) -> DataFrame:
     return valid_pairs(pairs).groupBy("review").agg(words)
 
 
+def words_of(itemsets: DataFrame) -> DataFrame:
+    """Each ``word`` of the sets, and again as ``wanted``, which is null after a failed match."""
+    words = itemsets.select(F.explode("words").alias("word")).distinct()
+    return words.withColumn("wanted", F.col("word"))
+
+
 def baskets_for_counting(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Every basket, cut down to the words of ``itemsets``, which bounds its length."""
-    wanted = itemsets.select(F.explode("words").alias("word")).distinct()
-    wanted = wanted.withColumn("wanted", F.col("word"))
-    marked = lookup_join(valid_pairs(pairs), wanted, ["word"], "left")
+    marked = lookup_join(valid_pairs(pairs), words_of(itemsets), ["word"], "left")
     return marked.groupBy("review").agg(F.collect_set("wanted").alias("words"))
 
 

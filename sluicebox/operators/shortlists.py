@@ -52,15 +52,15 @@ def _survivors(listed: DataFrame, cells: DataFrame, centre: list[float], step: f
     # A histogram of the certain scores is added up before the shuffle, where a sort could not be.
     histogram = entrants.groupBy("cell", "depth", F.expr(f"floor({bound('least')}) AS bar")).count()
     reached = F.sum("count").over(Window.partitionBy("cell").orderBy(F.desc("bar")))
-    bars = materialize(
+    bars = (
         histogram.withColumn("reached", reached)
         .where("reached >= depth")
         .groupBy("cell")
         .agg(F.max("bar").alias("bar"))
     )
-    limits = cells.join(bars, "cell", "left")
+    limits = materialize(cells.join(bars, "cell", "left"))
     return materialize(
-        lookup_join(parents, materialize(limits), ["parent"], fans_out=True)
+        lookup_join(parents, limits, ["parent"], fans_out=True)
         .where(f"bar IS NULL OR {bound('greatest')} >= bar - 1e-3")
         .select("cell", "users", "business_id", "business_factors")
     )

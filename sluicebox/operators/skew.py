@@ -66,6 +66,8 @@ def lookup_join(
     hot = _hot_keys(facts, keys, rows_per_salt)
     if not hot:
         return facts.join(lookup, list(keys), how)
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"keys {keys} must have the same types on both sides to hash alike")
     most = 4 * shuffle_partitions(facts.sparkSession)
     hot = {key: min(splits, most) for key, splits in hot.items()}
     # The partition id spreads exact copies of a row, and is the same when a task is run again.

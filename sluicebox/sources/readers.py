@@ -40,9 +40,9 @@ def read_ratings(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     return RATING_LINES.valid_rows(_text_lines(spark, path), strict)
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
+def read_requests(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Rating files as pairs to predict: a line without usable stars is kept, with null stars."""
-    return REQUEST_LINES.valid_rows(_text_lines(spark, path))
+    return REQUEST_LINES.valid_rows(_text_lines(spark, path), strict)
 
 
 def read_basket_pairs(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:

@@ -1,8 +1,9 @@
 """Parquet outputs that change atomically, so that jobs can be stopped, retried and rerun.
 
-Every change writes a new numbered folder and then an empty marker file. Readers ignore folders
-without the marker, so they see the old tables or the new ones, never a mixture. Nothing is renamed
-or overwritten, which makes this safe on object stores. A store has one writer at a time.
+Every change writes its tables to a new folder, ``<commit number>/batch-<id>-<attempt>``, and then
+adds an empty marker file. Readers ignore folders without the marker, so they see the old tables or
+the new ones, never a mixture. Publishing renames and overwrites nothing, which makes it safe on
+object stores. A store has one writer at a time.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -55,10 +56,12 @@ class MergeTable(Table):
 
     Rewriting the whole table for every batch would cost quadratic time. Instead every second commit
     absorbs the one before it, every fourth the three before it, and so on. After n commits a row
-    has been rewritten at most log n times and a reader merges at most log n parts.
+    has been rewritten at most log n times and a reader merges at most log n parts. Files are
+    sorted by the column ``sorted_by``, if given, so that a filter on it skips most of each.
     """
 
     merge: Transform
+    sorted_by: str | None = None
 
     def parts(self, commit: int) -> list[int]:
         return [*self.parts(commit & (commit - 1)), commit] if commit else []
@@ -83,8 +86,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
-        self._folders = sorted(marker.split("/")[-2] for marker in self._root.glob(f"*/{MARKER}"))
-        numbers = [int(folder.split("-")[0]) for folder in self._folders]
+        markers = self._root.glob(f"*/*/{MARKER}")
+        self._folders = sorted("/".join(marker.split("/")[-3:-1]) for marker in markers)
+        numbers = [int(folder.split("/")[0]) for folder in self._folders]
         if numbers != list(range(1, len(numbers) + 1)):
             raise RuntimeError(f"{path} has missing commits or was written by two jobs at once")
         self._draft: str | None = None
@@ -118,13 +122,14 @@ class Store:
     @contextmanager
     def commit(self, batch_id: int = 0) -> Iterator[None]:
         """Publish the writes made inside the block together, or none of them if it fails."""
-        self._draft = draft = f"{self.version + 1:010d}-{batch_id}-{uuid4().hex}"
+        number = f"{self.version + 1:010d}"
+        self._draft = draft = f"{number}/batch-{batch_id}-{uuid4().hex}"
         self._root.make(draft)
         try:
             yield
         finally:
             self._draft = None
-        if self._root.glob(f"{self.version + 1:010d}-*/{MARKER}"):
+        if self._root.glob(f"{number}/*/{MARKER}"):
             raise RuntimeError(f"another job has written to {self._root.path} in the meantime")
         self._root.touch(f"{draft}/{MARKER}")
         self._folders.append(draft)
@@ -139,6 +144,7 @@ class Store:
         if isinstance(table, MergeTable):
             absorbed = sorted(set(table.parts(self.version)) - set(table.parts(number)))
             rows = table.combine(self._scan(table, absorbed).unionByName(rows.to(columns)))
+            rows = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
         path = f"{self._root.path}/{self._draft}/{table.name}"
         rows.to(columns).write.parquet(path)
         if not isinstance(table, AppendTable):

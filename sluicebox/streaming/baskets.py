@@ -5,23 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.functions.arrays import as_itemset
-from sluicebox.operators.baskets import baskets_for_counting
+from sluicebox.operators.baskets import words_of
 from sluicebox.operators.support import count_support
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources import tables
 from sluicebox.sources.lines import BASKET_LINES
 from sluicebox.sources.scratch import literal_table, materialize
-from sluicebox.sources.store import MergeTable, Store, Table
+from sluicebox.sources.store import Store, Table
 from sluicebox.streaming.runner import StreamSpec, run_micro_batches
 
-
-def _united(rows: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.flatten(F.collect_list("words")))
-    return rows.groupBy("review").agg(words.alias("words"))
-
-
-# Only watched words are kept, so the watch list bounds the length of a stored basket.
-BASKETS = MergeTable("baskets", "review string, words array<string>", _united)
 # The empty set is always counted; its support is the number of baskets.
 SUPPORTS = Table("supports", "words array<string>, support bigint")
 
@@ -31,27 +23,53 @@ def _watch_list(spark: SparkSession, path: str) -> DataFrame:
     return watched.withColumn("words", as_itemset(F.col("words")))
 
 
+def _running_baskets(pairs: DataFrame) -> DataFrame:
+    """A stream of each touched basket and of line counts, in total and negated for this batch.
+
+    Added up, the counts give the lines of earlier batches, and so tell which words are new.
+    """
+    baskets = pairs.groupBy("review").agg(
+        F.collect_set("word").alias("words"), F.count("*").alias("review_lines")
+    )
+    words = pairs.groupBy("review", "word").agg(F.count("*").alias("word_lines"))
+    arrivals = pairs.selectExpr("*", "-1L AS review_lines", "-1L AS word_lines")
+    return union_all(baskets, words, arrivals)
+
+
+def _after_and_before(batch: DataFrame) -> DataFrame:
+    """The touched baskets as they are now, with ``sign`` 1, and as they were, with ``sign`` -1."""
+    sums = [F.sum(name).alias(name) for name in ("word_lines", "review_lines")]
+    added = F.collect_list(F.when(F.col("word_lines") == 0, F.col("word")))
+    before = F.when(F.sum("review_lines") > 0, F.array_except(F.max("words"), added))
+    return (
+        batch.groupBy("review", "word")
+        .agg(*sums, F.max("words").alias("words"))
+        .groupBy("review")
+        .agg(F.max("words").alias("after"), before.alias("before"))
+        .selectExpr("stack(2, 1, after, -1, before) AS (sign, words)")
+        .where("words IS NOT NULL")
+    )
+
+
 def start_watched_support(spark: SparkSession, spec: StreamSpec, watch_path: str) -> StreamingQuery:
     """Count the baskets that hold each set of the fixed watch list at ``watch_path``.
 
-    A batch counts only the baskets that it touches, as they are now and as they were, and adds the
-    difference to the stored supports.
+    Spark's state store keeps each review's watched words. A batch counts only the baskets that it
+    touches, as they are now and as they were, and adds the difference to the stored supports.
     """
     empty_set = literal_table(spark, [([],)], "words array<string>")
     wanted = materialize(_watch_list(spark, watch_path).select("words").union(empty_set).distinct())
 
     def step(batch: DataFrame, store: Store) -> None:
-        added = baskets_for_counting(batch, wanted)
-        before = store.read(BASKETS, batch.select("review"))
-        after = _united(union_all(before, added))
-        signed = union_all(after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1)))
-        counted = count_support(signed, wanted, F.col("sign"))
+        counted = count_support(_after_and_before(batch), wanted, F.col("sign"))
         changes = counted.selectExpr("words", "part * support AS support")
         supports = union_all(store.read(SUPPORTS), changes).groupBy("words")
-        store.write_all({BASKETS: added, SUPPORTS: supports.agg(F.sum("support").alias("support"))})
+        store.write(SUPPORTS, supports.agg(F.sum("support").alias("support")))
 
-    pairs = BASKET_LINES.valid_rows(spec.read(spark, tables.LINES)).select("review", "word")
-    return run_micro_batches(pairs, spec, step)
+    pairs = BASKET_LINES.valid_rows(spec.read(spark, tables.LINES))
+    marked = pairs.join(materialize(words_of(wanted)), "word", "left")
+    watched_pairs = marked.selectExpr("review", "wanted AS word")
+    return run_micro_batches(_running_baskets(watched_pairs), spec, step)
 
 
 def watched_supports(store: Store, watch_path: str) -> DataFrame:

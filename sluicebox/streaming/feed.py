@@ -47,7 +47,9 @@ TAG_REGISTRY = MergeTable(
     "occurrences bigint",
     newest(["tag"], "occurrences"),
 )
-HOURLY_COUNTS = MergeTable("counts", "hour bigint, tag string, occurrences bigint", _hourly_sums)
+HOURLY_COUNTS = MergeTable(
+    "counts", "hour bigint, tag string, occurrences bigint", _hourly_sums, sorted_by="hour"
+)
 RANKINGS = MergeTable(
     "rankings",
     "hour bigint, version int, tags array<struct<pos: int, tag: string, occurrences: bigint>>",

@@ -31,7 +31,7 @@ def test_tables_are_replaced_extended_or_merged(spark, table, tmp_path, monkeypa
     assert rows(reopened.read(LATEST)) == rows(reopened.last_part(LOG)) == [("a", 7)]
     assert rows(reopened.read(LOG)) == [("a", n) for n in range(1, 8)]
     assert rows(reopened.read(SUMS, table([("b",)], "key string"))) == []
-    assert [len(list(tmp_path.glob(f"*/{name}"))) for name in ("latest", "sums")] == [2, 3]
+    assert [len(list(tmp_path.glob(f"*/*/{name}"))) for name in ("latest", "sums")] == [2, 3]
 
 
 def test_a_failed_commit_is_invisible_and_can_be_retried(spark, table, tmp_path):
@@ -49,10 +49,10 @@ def test_files_of_earlier_runs_are_never_removed(spark, table, tmp_path, monkeyp
     monkeypatch.setattr(stores, "KEPT_COMMITS", 0)
     for n in range(3):
         Store(spark, str(tmp_path)).save(LATEST, table([("a", n)], SCHEMA))
-    parts = list(tmp_path.glob("*/latest"))
+    parts = list(tmp_path.glob("*/*/latest"))
     assert len(parts) == 3
     with pytest.raises(PermissionError):
-        Folder(spark, str(tmp_path)).discard(parts[0].parent.name, "latest")
+        Folder(spark, str(tmp_path)).discard(str(parts[0].parent.relative_to(tmp_path)), "latest")
 
 
 def test_a_second_writer_is_refused(spark, table, tmp_path):
