@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.operators import centroids, itemsets, similarity, skew
 from sluicebox.session import build_session
 from sluicebox.sources.scratch import literal_table
 from tests.awkward import write_awkward_tables
-from tests.support import settings
+from tests.support import lowered_limits
 
 # On tables this small, optimising generated code costs more than running it.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
@@ -28,6 +27,8 @@ def spark() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # No plan may fall back on a product of two tables.
+            "spark.sql.crossJoin.enabled": "false",
             # Hours and days are defined in UTC, whatever zone the session is in.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },
@@ -57,18 +58,6 @@ def table(spark: SparkSession) -> Callable[[list, str], DataFrame]:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Lower the size limits, so that small tables are salted, tiled, chunked and not broadcast."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(skew, "TILE_SIDE", 7)
-    monkeypatch.setattr(similarity, "LONG_HISTORY", 12)
-    monkeypatch.setattr(similarity, "MAX_HEAVY_USERS", 4)
-    monkeypatch.setattr(itemsets, "MIN_CHUNK_WORDS", 10)
-    monkeypatch.setattr(centroids, "HEAD_TERMS", 3)
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, changes):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with lowered_limits(spark):
         yield

@@ -8,8 +8,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicebox.operators import centroids, itemsets, similarity, skew
 from sluicebox.sources.tables import SCHEMAS, table_path
 
 
@@ -85,3 +87,21 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def lowered_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower the size limits, so that small tables are salted, tiled, chunked and not broadcast."""
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, changes):
+        patch.setattr(skew, "ROWS_PER_SALT", 20)
+        patch.setattr(skew, "TILE_SIDE", 7)
+        patch.setattr(similarity, "LONG_HISTORY", 12)
+        patch.setattr(similarity, "MAX_HEAVY_USERS", 4)
+        patch.setattr(itemsets, "MIN_CHUNK_WORDS", 10)
+        patch.setattr(centroids, "HEAD_TERMS", 3)
+        yield
