@@ -4,9 +4,12 @@ The correlation follows from six sums per pair of businesses. Sums are added up
 shuffled, can be gathered from several sources, and can be adjusted when ratings change.
 """
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.numbers import is_finite, long_array, lookup
 from sluicebox.operators.matrix import RatingMatrix
 from sluicebox.operators.ratings import of_kind
 from sluicebox.operators.skew import lookup_join, tiled_pairs
@@ -14,15 +17,7 @@ from sluicebox.operators.tabular import union_all
 from sluicebox.sources.scratch import materialize
 
 BUSINESSES = ["business_a", "business_b"]
-# What one common rater, who gave the stars a and b, adds to each sum.
-SUMS = {
-    "co_raters": "IF(isnull({a} + {b}), 0L, 1L)",
-    "sum_a": "{a}",
-    "sum_b": "{b}",
-    "sum_aa": "{a} * {a}",
-    "sum_bb": "{b} * {b}",
-    "sum_ab": "{a} * {b}",
-}
+SUMS = ["co_raters", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
 
 # Similarities this close to zero are floating-point noise.
 ZERO_TOLERANCE = 1e-9
@@ -36,61 +31,63 @@ MAX_HEAVY_USERS = 32
 LONG_HISTORY = 1000
 
 
-def _terms(a: str, b: str) -> dict[str, str]:
-    return {name: term.format(a=a, b=b) for name, term in SUMS.items()}
+def _terms(a: Column, b: Column) -> dict[str, Column]:
+    """What a user who gave the stars ``a`` and ``b`` adds to each sum; zero if one is missing."""
+    rated_both = a.isNotNull() & b.isNotNull()
+    terms = [F.lit(1), a, b, a * a, b * b, a * b]
+    return {name: F.when(rated_both, term).otherwise(0) for name, term in zip(SUMS, terms)}
 
 
-def _contributions(rows: DataFrame) -> DataFrame:
-    terms = _terms("stars_a", "stars_b")
-    return rows.selectExpr(*BUSINESSES, *[f"{term} AS {name}" for name, term in terms.items()])
+def _with_terms(co_rated: DataFrame) -> DataFrame:
+    return co_rated.withColumns(_terms(F.col("stars_a"), F.col("stars_b")))
 
 
-def _added_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*BUSINESSES).agg(*[F.expr(f"sum({s}) AS {s}") for s in SUMS])
+def _added_up(terms: DataFrame, *carried: Column) -> DataFrame:
+    return terms.groupBy(*BUSINESSES, *carried).agg(*[F.sum(name).alias(name) for name in SUMS])
 
 
 def _with_similarity(sums: DataFrame) -> DataFrame:
-    spread_a, spread_b = (f"(co_raters * sum_{s}{s} - sum_{s} * sum_{s})" for s in "ab")
-    defined = (
-        f"co_raters > 1 AND {spread_a} > {CONSTANT_TOLERANCE} * co_raters * sum_aa "
-        f"AND {spread_b} > {CONSTANT_TOLERANCE} * co_raters * sum_bb"
-    )
-    ratio = f"(co_raters * sum_ab - sum_a * sum_b) / nullif(sqrt({spread_a} * {spread_b}), 0)"
-    clamped = f"greatest(-1D, least(1D, {ratio}))"
-    return sums.withColumn(
-        "similarity", F.expr(f"IF({defined} AND abs({ratio}) > {ZERO_TOLERANCE}, {clamped}, 0D)")
-    )
+    n, a, b, aa, bb, ab = map(F.col, SUMS)
+    spread_a, spread_b = n * aa - a * a, n * bb - b * b
+    both_vary = (spread_a > CONSTANT_TOLERANCE * n * aa) & (spread_b > CONSTANT_TOLERANCE * n * bb)
+    pearson = F.try_divide(n * ab - a * b, F.sqrt(spread_a * spread_b))
+    defined = (n > 1) & both_vary & (F.abs(pearson) > ZERO_TOLERANCE)
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return sums.withColumn("similarity", F.when(defined, clamped).otherwise(0.0))
 
 
-def co_ratings(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """``(business_a, business_b, user_id, stars_a, stars_b)`` for users who rated both.
+def _rated(ratings: DataFrame) -> DataFrame:
+    return ratings.selectExpr("user_id", "business_id AS business", "stars")
 
-    Without ``pairs`` this covers every pair of businesses that has a common rater. For given
-    ``pairs``, only the raters of the less rated business are tried against the other.
-    """
-    rated = ratings.selectExpr("user_id", "business_id AS business", "stars")
-    columns = [*BUSINESSES, "user_id"]
-    if pairs is None:
-        return tiled_pairs(rated, ["user_id"], "business").select(*columns, "stars_a", "stars_b")
 
+def _probed_co_ratings(rated: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Try only the raters of each pair's less rated business against the other."""
     sizes = rated.groupBy("business").count()
-    for side in "ab":
-        pairs = lookup_join(pairs, sizes.toDF(f"business_{side}", side), [f"business_{side}"])
-    probes = pairs.selectExpr(*BUSINESSES, "IF(a <= b, business_a, business_b) AS business")
-    raters = lookup_join(rated, probes, ["business"], fans_out=True).selectExpr(
-        *columns,
-        "IF(business = business_a, business_b, business_a) AS business",
-        "stars AS probe_stars",
-    )
-    return raters.join(rated, ["user_id", "business"]).selectExpr(
-        *columns,
-        *[f"IF(business = business_{s}, stars, probe_stars) AS stars_{s}" for s in "ab"],
+    for business in BUSINESSES:
+        pairs = lookup_join(pairs, sizes.toDF(business, f"{business}_size"), [business])
+    rarer = "IF(business_a_size <= business_b_size, business_a, business_b) AS business"
+    other = "IF(business = business_a, business_b, business_a) AS business"
+    raters = lookup_join(rated, pairs.selectExpr(*BUSINESSES, rarer), ["business"], fans_out=True)
+    probes = raters.selectExpr(*BUSINESSES, "user_id", other, "stars AS rarer_stars")
+    return probes.join(rated, ["user_id", "business"]).selectExpr(
+        "*",
+        "IF(business = business_a, stars, rarer_stars) AS stars_a",
+        "IF(business = business_b, stars, rarer_stars) AS stars_b",
     )
 
 
+def co_ratings(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The users who rated both businesses of a pair, and their stars; for all or given pairs."""
+    if pairs is None:
+        co_rated = tiled_pairs(_rated(ratings), ["user_id"], "business")
+    else:
+        co_rated = _probed_co_ratings(_rated(ratings), pairs)
+    return co_rated.select(*BUSINESSES, "user_id", "stars_a", "stars_b")
+
+
 def item_similarity(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The six sums and the ``similarity`` of all or of the given pairs that have common raters."""
-    return _with_similarity(_added_up(_contributions(co_ratings(ratings, pairs))))
+    return _with_similarity(_added_up(_with_terms(co_ratings(ratings, pairs))))
 
 
 def heavy_users(matrix: RatingMatrix) -> list[int]:
@@ -99,35 +96,41 @@ def heavy_users(matrix: RatingMatrix) -> list[int]:
     return [row.idx for row in long.orderBy(F.desc("ratings"), "idx").take(MAX_HEAVY_USERS)]
 
 
+def _each_within(rows: DataFrame, mask: str, parts: list[int], name: str) -> DataFrame:
+    """One row, with the part in column ``name``, for each of ``parts`` that ``mask`` covers."""
+    tried = rows.withColumn(name, F.explode(long_array(parts)))
+    return tried.where(f"{mask} & {name} = {name}")
+
+
 def _similarity_sparing(ratings: DataFrame, heavy: list[int]) -> DataFrame:
-    """Like ``item_similarity``, but without the pairs whose only common rater is a heavy user.
+    """Like ``item_similarity``, but only for the pairs that have several common raters.
 
-    Those pairs number the square of that user's history, and their similarity is zero. Any other
-    pair is rated by an ordinary user or by two heavy ones. These are listed first, and the heavy
-    users' stars are then looked up for them.
+    The pairs that a heavy user alone has rated number the square of that history, and their
+    similarity is zero. Any other pair is rated by an ordinary user or by two heavy ones. These are
+    listed first, and the heavy users' stars are then looked up for them. Each heavy user is one
+    bit, so that a business carries its heavy raters along as a single number.
     """
-    is_heavy = F.col("user_id").isin(heavy)
-    stars_by_user = F.map_from_entries(F.collect_list(F.struct("user_id", "stars")))
-    by_business = ratings.where(is_heavy).groupBy("business_id")
-    marks = materialize(by_business.agg(stars_by_user.alias("by_user")))
-    overlaps = (
-        marks.selectExpr("business_id AS business", "by_user", "explode(map_keys(by_user)) AS one")
-        .selectExpr("business", "one", "explode(map_keys(by_user)) AS another")
-        .where("one < another")
+    bits = [1 << place for place in range(len(heavy))]
+    rated, is_heavy = _rated(ratings), F.col("user_id").isin(heavy)
+    bit = lookup(dict(zip(heavy, bits)), F.col("user_id")).cast("long").alias("bit")
+    heavy_stars = materialize(rated.where(is_heavy).select(bit, "business", "stars"))
+    masks = heavy_stars.groupBy("business").agg(F.bit_or("bit").alias("mask"))
+
+    ordinary = materialize(lookup_join(rated.where(~is_heavy), masks, ["business"], "left"))
+    duos = [one | another for one, another in combinations(bits, 2)]
+    overlaps = _each_within(masks.where(F.bit_count("mask") > 1), "mask", duos, "duo")
+    listed = union_all(
+        tiled_pairs(ordinary, ["user_id"], "business"), tiled_pairs(overlaps, ["duo"], "business")
     )
-    only_listed = tiled_pairs(overlaps, ["one", "another"], "business").select(*BUSINESSES)
-    rows = co_ratings(ratings.where(~is_heavy)).unionByName(only_listed, allowMissingColumns=True)
-    sums = materialize(_added_up(_contributions(rows)))
+    sums = _added_up(_with_terms(listed), F.expr("nvl(mask_a & mask_b, 0)").alias("shared"))
+    sums = materialize(sums.where("co_raters + bit_count(shared) > 1"))
 
-    for side in "ab":
-        sums = lookup_join(sums, marks.toDF(f"business_{side}", side), [f"business_{side}"], "left")
-    sums = sums.withColumn("shared", F.expr("array_intersect(map_keys(a), map_keys(b))"))
-    completed = [
-        f"coalesce(aggregate(shared, coalesce({name}, 0), (sum, u) -> sum + {term}), {name}) {name}"
-        for name, term in _terms("a[u]", "b[u]").items()
-    ]
-    several = sums.where("co_raters + coalesce(array_size(shared), 0) > 1")
-    return _with_similarity(materialize(several.selectExpr(*BUSINESSES, *completed)))
+    complete, partial = sums.where("shared = 0").drop("shared"), sums.where("shared != 0")
+    missing = _each_within(partial, "shared", bits, "bit").select(*BUSINESSES, "bit")
+    for business, stars in zip(BUSINESSES, ("stars_a", "stars_b")):
+        missing = lookup_join(missing, heavy_stars.toDF("bit", business, stars), ["bit", business])
+    completed = _added_up(union_all(partial, _with_terms(missing)))
+    return _with_similarity(union_all(complete, completed))
 
 
 def positive_neighbours(ratings: DataFrame, heavy: list[int]) -> DataFrame:
@@ -139,30 +142,31 @@ def positive_neighbours(ratings: DataFrame, heavy: list[int]) -> DataFrame:
     similar = _similarity_sparing(ratings, heavy) if heavy else item_similarity(ratings)
     both_ways = "stack(2, business_a, business_b, business_b, business_a)"
     others = similar.where("similarity > 0").selectExpr(both_ways, "co_raters", "similarity")
-    with_itself = ratings.selectExpr(
-        *[f"business_id AS business_{s}" for s in "ab"], *[f"stars AS stars_{s}" for s in "ab"]
+    itself = (
+        ratings.groupBy("business_id")
+        .agg(F.count("*").alias("raters"), (F.min("stars") < F.max("stars")).alias("varies"))
+        .where("varies")
+        .select("business_id", "business_id", "raters", F.lit(1.0))
     )
-    own = _with_similarity(_added_up(_contributions(with_itself))).where("similarity > 0")
-    neighbours = others.union(own.select(*BUSINESSES, "co_raters", "similarity"))
-    return neighbours.toDF("business_id", "neighbour_id", "co_raters", "similarity")
+    return others.union(itself).toDF("business_id", "neighbour_id", "co_raters", "similarity")
 
 
 def _sum_changes(merged: DataFrame) -> DataFrame:
     """How a merge of ratings changes the sums of each pair that it touches."""
-    rated = merged.selectExpr(
+    history = merged.selectExpr(
         "user_id", "outcome != 'kept' AS touched", "struct(business_id, stars, old_stars) AS other"
     )
-    delivered = rated.where("touched").selectExpr("user_id", "other AS own")
-    in_order = "own.business_id < other.business_id"
+    delivered = history.where("touched").selectExpr("user_id", "other AS own")
+    # Structs compare by their first field. A pair of two touched ratings comes up twice.
     rows = (
-        lookup_join(rated, delivered, ["user_id"], fans_out=True)
-        .where(f"NOT touched OR {in_order}")
-        .selectExpr(f"IF({in_order}, own, other) AS a", f"IF({in_order}, other, own) AS b")
+        lookup_join(history, delivered, ["user_id"], fans_out=True)
+        .where("NOT touched OR own < other")
+        .selectExpr("least(own, other) AS a", "greatest(own, other) AS b")
+        .withColumns({"business_a": F.col("a.business_id"), "business_b": F.col("b.business_id")})
     )
-    new, old = _terms("a.stars", "b.stars"), _terms("a.old_stars", "b.old_stars")
-    changes = [f"{new[s]} - IF({old['co_raters']} = 1, {old[s]}, 0) AS {s}" for s in SUMS]
-    keys = [f"{side}.business_id AS business_{side}" for side in "ab"]
-    return _added_up(rows.selectExpr(*keys, *changes))
+    new = _terms(F.col("a.stars"), F.col("b.stars"))
+    old = _terms(F.col("a.old_stars"), F.col("b.old_stars"))
+    return _added_up(rows.withColumns({name: new[name] - old[name] for name in SUMS}))
 
 
 def refreshed_similarities(stored: DataFrame, merged: DataFrame) -> DataFrame:
@@ -173,19 +177,19 @@ def refreshed_similarities(stored: DataFrame, merged: DataFrame) -> DataFrame:
     precision when an old rating is taken out are counted again from the ratings.
     """
     old = stored.select(*BUSINESSES, F.struct(*SUMS, "similarity").alias("old"))
-    precise = [f"old.{s} <= {MAX_CANCELLATION} * (old.{s} + {s})" for s in ("sum_aa", "sum_bb")]
+    shrunk_a, shrunk_b = (
+        F.col(f"old.{name}") > MAX_CANCELLATION * F.col(name) for name in ("sum_aa", "sum_bb")
+    )
+    overflowed = ~is_finite(F.col("old.sum_aa") + F.col("old.sum_bb"))
     adjusted = materialize(
         _sum_changes(merged)
         .join(old, BUSINESSES, "left")
-        .selectExpr(
-            *BUSINESSES,
-            *[f"{name} + coalesce(old.{name}, 0) AS {name}" for name in SUMS],
-            "old.similarity AS old_similarity",
-            f"coalesce({' AND '.join(precise)}, true) AS precise",
-        )
+        .withColumns({name: F.expr(f"{name} + nvl(old.{name}, 0)") for name in SUMS})
+        .withColumn("doubtful", F.coalesce(shrunk_a | shrunk_b | overflowed, F.lit(False)))
+        .selectExpr(*BUSINESSES, *SUMS, "old.similarity AS old_similarity", "doubtful")
     )
-    refreshed = _with_similarity(adjusted.where("precise").drop("precise"))
-    doubtful = adjusted.where("NOT precise").select(*BUSINESSES, "old_similarity")
+    refreshed = _with_similarity(adjusted.where("NOT doubtful").drop("doubtful"))
+    doubtful = adjusted.where("doubtful").select(*BUSINESSES, "old_similarity")
     if doubtful.isEmpty():
         return refreshed
     recounted = item_similarity(merged, doubtful.select(*BUSINESSES)).join(doubtful, BUSINESSES)
