@@ -22,6 +22,8 @@ from sluicebox.sources.store import Store, Table
 MIN_NEIGHBOURS = 5
 SHRINKAGE = 0.6
 
+CANDIDATE = ["user_id", "neighbour_id"]
+
 RATINGS = Table("ratings", "user_id bigint, business_id bigint, stars double")
 NEIGHBOURS = Table(
     "neighbours", "business_id bigint, neighbour_id bigint, co_raters bigint, similarity double"
@@ -87,6 +89,7 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
 
     ordinary = history.where(~is_heavy)
     rated = lookup_join(pairs.where(~is_heavy), ordinary, ["user_id"], fans_out=True)
+    # Both sides are plain shuffles, so adaptive execution splits a hot pair of businesses.
     rows = rated.join(neighbours, ["business_id", "neighbour_id"])
     if model.heavy_users:
         near = lookup_join(neighbours, pairs.where(is_heavy), ["business_id"])
@@ -179,37 +182,32 @@ def _held_back(ratings: DataFrame, neighbours: DataFrame, most: int) -> DataFram
     return materialize(totals.join(widest, "user_id", "left").selectExpr("user_id", held))
 
 
-def item_cf_recommend(
-    model: ItemModel, count: int = 10, min_neighbours: int = MIN_NEIGHBOURS
+def _proposals(
+    ratings: DataFrame, neighbours: DataFrame, held: DataFrame, needed: int
 ) -> DataFrame:
-    """Each user's best predictions among unrated businesses that have ``min_neighbours``.
-
-    Offering every neighbour of a popular business to each of its raters would take quadratic time.
-    But a candidate with n neighbours is still reached if any n - 1 of the user's businesses are
-    held back. So the widest ones propose nothing and are only looked up for the others' proposals.
-    """
-    neighbours = model.neighbours.where("business_id != neighbour_id").drop("co_raters")
-    held = _held_back(model.ratings, neighbours, min_neighbours - 1)
-    candidate = ["user_id", "neighbour_id"]
-
+    """The unrated businesses that may reach ``needed`` neighbours, with the sums found so far."""
     proposers = (
-        lookup_join(model.ratings, held, ["user_id"])
+        lookup_join(ratings, held, ["user_id"])
         .where("NOT array_contains(held.business_id, business_id)")
         .selectExpr(*PAIR, "stars", "size(held) AS held_back")
     )
-    proposals = materialize(
+    return materialize(
         lookup_join(proposers, neighbours, ["business_id"], fans_out=True)
-        .groupBy(*candidate, "held_back")
+        .groupBy(*CANDIDATE, "held_back")
         .agg(*_evidence_sums())
-        .where(F.col("neighbours") + F.col("held_back") >= min_neighbours)
-        .join(model.ratings.select(*PAIR).toDF(*candidate), candidate, "left_anti")
-        .selectExpr(*candidate, "struct(neighbours, weighted_stars, weights) AS found")
+        .where(F.col("neighbours") + F.col("held_back") >= needed)
+        .join(ratings.select(*PAIR).toDF(*CANDIDATE), CANDIDATE, "left_anti")
+        .selectExpr(*CANDIDATE, "struct(neighbours, weighted_stars, weights) AS found")
     )
-    completed = (
+
+
+def _confirmed(proposals: DataFrame, neighbours: DataFrame, held: DataFrame) -> DataFrame:
+    """Add what the businesses held back contribute to each proposal, and predict it."""
+    return (
         lookup_join(proposals, held, ["user_id"])
-        .selectExpr(*candidate, "found", "inline_outer(held)")
+        .selectExpr(*CANDIDATE, "found", "inline_outer(held)")
         .join(neighbours, ["business_id", "neighbour_id"], "left")
-        .groupBy(*candidate, "found")
+        .groupBy(*CANDIDATE, "found")
         .agg(*_evidence_sums())
         .selectExpr(
             "user_id",
@@ -217,9 +215,23 @@ def item_cf_recommend(
             "(found.weighted_stars + weighted_stars) / (found.weights + weights) AS prediction",
             "found.neighbours + neighbours AS neighbours",
         )
-        .where(F.col("neighbours") >= min_neighbours)
     )
+
+
+def item_cf_recommend(
+    model: ItemModel, count: int = 10, min_neighbours: int = MIN_NEIGHBOURS
+) -> DataFrame:
+    """Each user's best predictions among unrated businesses that have ``min_neighbours``.
+
+    Offering every neighbour of a popular business to each of its raters would take quadratic time.
+    But a candidate with n neighbours is still reached if any n - 1 of the user's businesses are
+    held back. So the widest ones propose nothing and are only looked up for the others' proposals.
+    """
+    neighbours = model.neighbours.where("business_id != neighbour_id").drop("co_raters")
+    held = _held_back(model.ratings, neighbours, min_neighbours - 1)
+    proposals = _proposals(model.ratings, neighbours, held, min_neighbours)
+    candidates = _confirmed(proposals, neighbours, held).where(f"neighbours >= {min_neighbours}")
     order = [F.round("prediction", 9).desc(), F.desc("neighbours"), "business_id"]
-    best = top_k(completed, order, count, ["user_id"])
+    best = top_k(candidates, order, count, ["user_id"])
     best = materialize(best.select("user_id", "pos", "business_id", "prediction", "neighbours"))
     return with_original_ids(best, model.owners, user_id="user", business_id="business")

@@ -1,6 +1,5 @@
 """Joins and pairings that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,8 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 200_000
 # Members on each side of one tile of a group's pairs.
 TILE_SIDE = 500
+# A sample with this many rows per split gives the size of a hot key to within about a tenth.
+SAMPLED_ROWS_PER_SPLIT = 100
 # The usual size of an input split, and the least input that is worth a task of its own.
 SPLIT_BYTES = 128 << 20
 MIN_TASK_BYTES = 64 << 10
@@ -32,10 +33,14 @@ def spread_if_small(df: DataFrame, key: str) -> DataFrame:
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int) -> dict[int, int]:
-    """Into how many splits each of the largest keys must be cut, by the hash of the key."""
-    sizes = df.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > rows_per_split)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {key: math.ceil(rows / rows_per_split) for key, rows in largest}
+    """Into how many splits each of the largest keys should be cut, by the hash of the key.
+
+    The sizes only steer how the work is divided, so they are estimated from a sample.
+    """
+    share = min(1.0, SAMPLED_ROWS_PER_SPLIT / rows_per_split)
+    splits = F.ceil(F.count("*") / (share * rows_per_split)).alias("splits")
+    sizes = df.select(F.xxhash64(*keys).alias("key")).sample(share, 0).groupBy("key").agg(splits)
+    return dict(sizes.where("splits > 1").orderBy(F.desc("splits")).take(MAX_HOT_KEYS))
 
 
 def _with_splits(df: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
@@ -56,7 +61,7 @@ def lookup_join(
     """Equi-join ``facts``, in which one key may dominate, to a ``lookup`` table.
 
     A lookup that is known to be small is broadcast. Otherwise the hot keys of ``facts`` are found
-    in one pre-aggregated pass and salted, and only their lookup rows are replicated. ``how`` is
+    in an extra scan and salted, and only their lookup rows are replicated. ``how`` is
     ``inner`` or one of the left joins, and the keys have the same types on both sides. With
     ``fans_out``, a fact matches many lookup rows, so keys are cut into much smaller pieces.
     """

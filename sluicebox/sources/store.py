@@ -131,6 +131,8 @@ class Store:
             self._draft = None
         if self._root.glob(f"{number}/*/{MARKER}"):
             raise RuntimeError(f"another job has written to {self._root.path} in the meantime")
+        if self._folders and (missing := self._tables(self._folders[-1]) - self._tables(draft)):
+            raise RuntimeError(f"a commit to {self._root.path} must also write {sorted(missing)}")
         self._root.touch(f"{draft}/{MARKER}")
         self._folders.append(draft)
         self._discard_superseded()
@@ -162,6 +164,9 @@ class Store:
             self.write(table, rows)
         return self.read(table)
 
+    def _tables(self, folder: str) -> set[str]:
+        return {path.rpartition("/")[2] for path in self._root.glob(f"{folder}/*")} - {MARKER}
+
     def _scan(self, table: Table, commits: list[int]) -> DataFrame:
         paths = [f"{self._root.path}/{self._folders[n - 1]}/{table.name}" for n in commits]
         if not paths:

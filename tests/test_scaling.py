@@ -6,7 +6,8 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators import ordering, skew
+from sluicebox.operators import item_cf, ordering, skew
+from sluicebox.plans import feed, pay
 from sluicebox.sources.scratch import materialize
 from tests.support import final_plan, rows, settings
 
@@ -83,3 +84,41 @@ def test_cumulative_merge_covers_each_earlier_period_once(table, periods):
     summaries = table(list(zip(periods, flags)), "period bigint, flag bigint")
     merged = ordering.cumulative_merge(summaries, "period", add)
     assert rows(merged) == list(zip(periods, accumulate(flags)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_of_different_types_are_refused_rather_than_lost(spark, facts):
+    with pytest.raises(TypeError, match="same types"):
+        skew.lookup_join(facts, spark.range(5).selectExpr("int(id) AS key"), ["key"])
+
+
+def test_a_hot_pair_of_businesses_is_split_between_tasks(spark, table):
+    users = spark.range(0, 20_000, 1, 8)
+    ratings = materialize(users.selectExpr("id AS user_id", "-1L AS business_id", "4D AS stars"))
+    neighbours = materialize(table([(-2, -1, 9, 0.5)], item_cf.NEIGHBOURS.schema))
+    model = item_cf.ItemModel(ratings, neighbours, table([], item_cf.OWNERS.schema), 4.0, [])
+    requests = users.selectExpr(
+        "'warm' AS pair_kind", "struct(id AS idx) AS user", "struct(id % 1 - 2 AS idx) AS business"
+    )
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, changes):
+        assert "skew=true" in final_plan(item_cf.expand_history(model, requests))
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (pay.respondents_by_country, "struct<country:string,salary:string>"),
+        (feed.top_hashtags, "struct<hashtags:array<string>>"),
+    ],
+)
+def test_scans_are_pruned_and_counts_precede_the_shuffle(spark, small_dir, query, columns):
+    plan = final_plan(query(spark, small_dir))
+    assert f"ReadSchema: {columns}" in plan and "PushedFilters: [IsNotNull" in plan
+    assert "partial_count" in plan and plan.count("Exchange") == 1

@@ -63,6 +63,14 @@ def test_a_second_writer_is_refused(spark, table, tmp_path):
     assert rows(Store(spark, str(tmp_path)).read(LATEST)) == [("first", 1)]
 
 
+def test_a_commit_cannot_leave_a_table_behind(spark, table, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.save(LATEST, table([("a", 1)], SCHEMA))
+    with pytest.raises(RuntimeError, match="must also write"):
+        store.save(LOG, table([("b", 2)], SCHEMA))
+    assert rows(store.read(LATEST)) == [("a", 1)]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
