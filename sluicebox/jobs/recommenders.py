@@ -29,18 +29,31 @@ def predict(recommender: str, train: DataFrame, test: DataFrame) -> DataFrame:
     return item_cf_predict(item_cf_fit(matrix), pairs).drop("neighbours")
 
 
+def _report_errors(test: DataFrame, predictions: DataFrame, path: str) -> DataFrame:
+    cold = F.col("method").isin(*COLD_KINDS)
+    histogram = materialize(error_histogram(join_truth(test, predictions), {"cold_ratings": cold}))
+    write_evaluation(histogram, path)
+    return histogram
+
+
 def predict_ratings(
     spark: SparkSession,
     recommender: str,
     train_path: str,
     test_path: str,
     output_path: str,
+    errors_path: str = "",
     strict: bool = False,
 ) -> DataFrame:
-    """Write a prediction by ``item_cf`` or ``als`` for every test pair, sorted by its ids."""
+    """Write a prediction by ``item_cf`` or ``als`` for every test pair, sorted by its ids.
+
+    With ``errors_path``, the same predictions are also evaluated and the errors written there.
+    """
     train, test = read_ratings(spark, train_path, strict), read_requests(spark, test_path, strict)
     predictions = materialize(predict(recommender, train, test))
     write_predictions(predictions, output_path)
+    if errors_path:
+        _report_errors(test, predictions, errors_path)
     return predictions
 
 
@@ -55,8 +68,4 @@ def evaluate_ratings(
     """Write the error histogram and RMSE of ``item_cf`` or ``als`` on the held-out ratings."""
     train = read_ratings(spark, train_path, strict)
     test = materialize(read_ratings(spark, test_path, strict))
-    scored = join_truth(test, predict(recommender, train, test))
-    cold = F.col("method").isin(*COLD_KINDS)
-    histogram = materialize(error_histogram(scored, {"cold_ratings": cold}))
-    write_evaluation(histogram, output_path)
-    return histogram
+    return _report_errors(test, predict(recommender, train, test), output_path)

@@ -99,7 +99,7 @@ def _claims(
     return lookup_join(claims, filled, WORD, "left").where("nvl(bits, 0) & mask = 0")
 
 
-def judge_firsts(
+def first_verdicts(
     firsts: DataFrame, layouts: Mapping[str, BloomLayout], filled: DataFrame | None = None
 ) -> DataFrame:
     """For the place of each tag's first occurrence, whether each named filter says "seen".
@@ -116,7 +116,7 @@ def bloom_seen_before(
     occurrences: DataFrame, layouts: Mapping[str, BloomLayout], filled: DataFrame | None = None
 ) -> DataFrame:
     """Add each named filter's verdict, and the exact ``seen_before`` among these occurrences."""
-    firsts = judge_firsts(first_occurrences(occurrences), layouts, filled)
+    firsts = first_verdicts(first_occurrences(occurrences), layouts, filled)
     firsts = firsts.select("first.*", *layouts, F.lit(False).alias("seen_before"))
     marked = occurrences.join(firsts, SEQUENCE, "left")
     verdicts = ["seen_before", *layouts]
@@ -152,8 +152,8 @@ def bloom_accuracy(occurrences: DataFrame, layouts: Sequence[BloomLayout]) -> Da
     tags, total = firsts.agg(F.count("*"), F.sum("occurrences")).first()
     # Every tag yields many claims, and the minimum of a number is found without sorting them.
     numbered = spread_if_small(firsts, "tag").selectExpr("tag", "pos AS first")
-    judged_new = _claims(numbered, layouts).groupBy("filter", "first").count()
-    outcomes = judged_new.groupBy("filter").agg(
+    called_new = _claims(numbered, layouts).groupBy("filter", "first").count()
+    outcomes = called_new.groupBy("filter").agg(
         (tags - F.count("*")).alias("false_positives"), F.sum("count").alias("set_bits")
     )
     rows = [(i, layout.bits, len(layout.seeds), layout.shards) for i, layout in enumerate(layouts)]

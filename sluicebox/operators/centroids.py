@@ -10,34 +10,16 @@ from pyspark.sql import functions as F
 from sluicebox.functions.arrays import collect_in_order
 from sluicebox.functions.numbers import lookup
 from sluicebox.operators.ordering import top_k
-from sluicebox.operators.skew import lookup_join
-from sluicebox.session import fits_broadcast
-from sluicebox.sources.scratch import checkpoint
+from sluicebox.operators.skew import spread_if_small, term_join
 
 # Distances within this share of the least one are tied, and the lowest cluster id wins.
 TIE_TOLERANCE = 1e-9
 # |x|^2 - 2 x.c + |c|^2 cannot tell distances under this share of |x|^2 from zero.
 NOISE_LEVEL = 1e-13
-# Of centroids that are too large to broadcast whole, this many terms still are.
-HEAD_TERMS = 200_000
 # The terms that describe a cluster in reports.
 TOP_TERMS = 10
 
 
-def _with_centres(weights: DataFrame, by_term: DataFrame) -> DataFrame:
-    """Add ``centre``, the weights that the centroids give to each term.
-
-    The terms that weigh most in the centroids make up nearly all of the documents' entries. Once
-    they have been matched in place, only the entries of rare terms are left to shuffle.
-    """
-    if fits_broadcast(by_term):
-        return weights.join(F.broadcast(by_term), "term", "left")
-    mass = F.expr("aggregate(centre, 0D, (sum, weight) -> sum + abs(weight))")
-    head = F.broadcast(checkpoint(by_term.orderBy(mass.desc()).limit(HEAD_TERMS)))
-    rare = lookup_join(weights.join(head, "term", "left_anti"), by_term, ["term"], "left")
-    return weights.join(head, "term").unionByName(rare)
-
-
 def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
     """``(doc_id, distances)``: a ``(dist2, cluster_id)`` entry for every centroid, by id.
 
@@ -47,8 +29,9 @@ def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
     columns = [f"sum(IF(cluster_id = {cluster}L, weight, 0D))" for cluster, _ in norms]
     by_term = centroids.groupBy("term").agg(F.expr(f"array({', '.join(columns)}) AS centre"))
     dots = [F.expr(f"nvl(sum(weight * centre[{i}]), 0D) AS dot{i}") for i in range(len(norms))]
+    mass = F.expr("aggregate(centre, 0D, (sum, weight) -> sum + abs(weight))")
     sums = (
-        _with_centres(weights, by_term)
+        term_join(weights, by_term, mass)
         .groupBy("doc_id")
         .agg(F.expr("sum(weight * weight) AS norm"), *dots)
     )
@@ -80,7 +63,8 @@ def cluster_errors(assignment: DataFrame) -> DataFrame:
 
 def with_clusters(documents: DataFrame, assignment: DataFrame) -> DataFrame:
     """Add ``cluster_id`` to documents. Do so before they are split into a row per term."""
-    return documents.join(assignment.select("doc_id", "cluster_id"), "doc_id")
+    clusters = assignment.select("doc_id", "cluster_id")
+    return spread_if_small(documents, "doc_id").join(clusters, "doc_id")
 
 
 def term_totals(labelled: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.numbers import is_finite
 from sluicebox.functions.text import tokenize
 from sluicebox.operators.ordering import dense_index
-from sluicebox.operators.skew import lookup_join, spread_if_small
+from sluicebox.operators.skew import spread_if_small, term_join
 from sluicebox.sources.scratch import materialize
 
 FEATURE_KINDS = ("counts", "tfidf")
@@ -76,7 +76,7 @@ def tfidf_weight(total: int) -> Column:
 def tfidf(corpus: DataFrame) -> DataFrame:
     """Each document's terms with ``weight`` by vocabulary size and ``weight_by_docs``."""
     frequencies = materialize(document_frequency(corpus).select("term", "df"))
-    return lookup_join(term_frequency(corpus), frequencies, ["term"]).select(
+    return term_join(term_frequency(corpus).where("tf > 0"), frequencies, F.col("df")).select(
         "doc_id",
         "term",
         "tf",
@@ -90,7 +90,7 @@ def sparse_vectors(corpus: DataFrame, vocabulary: DataFrame, weight: Column) ->
     """``(doc_id, indices, weights)`` by ascending index; ``weight`` may use ``tf`` and ``df``."""
     entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", weight.alias("weight")))
     return (
-        lookup_join(term_frequency(corpus), vocabulary, ["term"], "left")
+        term_join(term_frequency(corpus), vocabulary, F.col("df"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .selectExpr("doc_id", "entries.term_index AS indices", "entries.weight AS weights")

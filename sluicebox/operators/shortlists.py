@@ -10,8 +10,7 @@ short. The bounds are tight for low ranks; for high ranks they prune less and st
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.operators.skew import lookup_join
-from sluicebox.session import shuffle_partitions
+from sluicebox.operators.skew import fan_out_width, lookup_join
 from sluicebox.sources.scratch import materialize
 
 # Each level cuts the cells this many times finer on every axis.
@@ -72,7 +71,6 @@ def shortlisted_pairs(users: DataFrame, businesses: DataFrame, rank: int) -> Dat
     ``users`` has ``user_id``, ``user_factors`` and ``depth``; ``businesses`` has ``business_id``
     and ``business_factors``. Businesses that tie with the last of the best are listed too.
     """
-    width = shuffle_partitions(users.sparkSession)
     length = F.expr("sqrt(aggregate(user_factors, 0D, (sum, x) -> sum + x * x))")
     # Users who need long lists get cells of their own, so that they do not lengthen the others'.
     users = users.withColumn("length", length).selectExpr(
@@ -89,10 +87,10 @@ def shortlisted_pairs(users: DataFrame, businesses: DataFrame, rank: int) -> Dat
     listed = businesses.withColumn("cell", roots)
     for level in range(1, MAX_LEVELS + 1):
         step = (scale or 1.0) / REFINEMENT ** (level + 1)
-        spread_out = listed.repartition(width, "business_id")
+        spread_out = listed.repartition(fan_out_width(listed), "business_id")
         listed = _survivors(spread_out, _cells(users, level, rank), centre, step)
         if (listed.agg(F.sum("users")).first()[0] or 0) <= ACCEPTED_SLACK * (needed or 0):
             break
     placed = users.select("user_id", "user_factors", _cell(level, rank).alias("cell"))
-    placed = placed.repartition(width, "user_id")
+    placed = placed.repartition(fan_out_width(placed), "user_id")
     return lookup_join(placed, listed.drop("users"), ["cell"], fans_out=True).drop("cell")

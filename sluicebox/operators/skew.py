@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.session import estimated_bytes, fits_broadcast, shuffle_partitions
-from sluicebox.sources.scratch import literal_table
+from sluicebox.sources.scratch import checkpoint, literal_table
 
 # Only this many keys are split. Any further key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -19,6 +19,10 @@ SAMPLED_ROWS_PER_SPLIT = 100
 # The usual size of an input split, and the least input that is worth a task of its own.
 SPLIT_BYTES = 128 << 20
 MIN_TASK_BYTES = 64 << 10
+# The same for input whose rows are about to be multiplied.
+MIN_FAN_OUT_BYTES = 2 << 10
+# Of a table of terms that is too large to broadcast whole, this many rows still are.
+HEAD_TERMS = 200_000
 
 
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:
@@ -32,6 +36,14 @@ def spread_if_small(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(min(cores, size // MIN_TASK_BYTES), key)
 
 
+def fan_out_width(df: DataFrame) -> int:
+    """How many tasks should share rows that are about to be multiplied.
+
+    Adaptive execution would go by the input alone and merge partitions that have much to do.
+    """
+    return min(shuffle_partitions(df.sparkSession), estimated_bytes(df) // MIN_FAN_OUT_BYTES + 1)
+
+
 def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int) -> dict[int, int]:
     """Into how many splits each of the largest keys should be cut, by the hash of the key.
 
@@ -84,6 +96,19 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def term_join(entries: DataFrame, terms: DataFrame, commonness: Column) -> DataFrame:
+    """Left-join documents' ``entries`` to a table with one row per ``term``.
+
+    A few common terms make up nearly all of any text. So if the table is too large to broadcast,
+    its most common terms are still matched in place, and only the other entries are shuffled.
+    """
+    if fits_broadcast(terms):
+        return entries.join(F.broadcast(terms), "term", "left")
+    head = F.broadcast(checkpoint(terms.orderBy(commonness.desc()).limit(HEAD_TERMS)))
+    rare = lookup_join(entries.join(head, "term", "left_anti"), terms, ["term"], "left")
+    return entries.join(head, "term").unionByName(rare)
+
+
 def tiled_pairs(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Pair the distinct members of each group, for results that are defined by those pairs.
 
@@ -94,8 +119,7 @@ def tiled_pairs(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     carried = [name for name in df.columns if name not in group]
     blocks = _with_splits(df, group, _hot_keys(df, group, TILE_SIDE))
     tile = [*group, "_block_a", "_block_b"]
-    # A fixed width keeps adaptive execution from merging partitions that are small only as input.
-    width = shuffle_partitions(df.sparkSession)
+    width = fan_out_width(df)
 
     def side(own: str, other: str) -> DataFrame:
         return blocks.selectExpr(

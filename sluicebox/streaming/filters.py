@@ -87,7 +87,7 @@ def start_bloom_audit(
         firsts = bloom.first_occurrences(batch.where("total IS NULL"))
         outcomes = (
             firsts.join(totals, "tag")
-            .join(bloom.judge_firsts(firsts, layouts, filled), "first")
+            .join(bloom.first_verdicts(firsts, layouts, filled), "first")
             .withColumn("seen_before", F.col("total") > F.col("occurrences"))
             .selectExpr(
                 "occurrences",

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.operators import centroids, itemsets, similarity, skew
+from sluicebox.operators import itemsets, similarity, skew
 from sluicebox.sources.tables import SCHEMAS, table_path
 
 
@@ -100,8 +100,9 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, settings(spark, changes):
         patch.setattr(skew, "ROWS_PER_SALT", 20)
         patch.setattr(skew, "TILE_SIDE", 7)
+        patch.setattr(skew, "MIN_FAN_OUT_BYTES", 1)
+        patch.setattr(skew, "HEAD_TERMS", 3)
         patch.setattr(similarity, "LONG_HISTORY", 12)
         patch.setattr(similarity, "MAX_HEAVY_USERS", 4)
         patch.setattr(itemsets, "MIN_CHUNK_WORDS", 10)
-        patch.setattr(centroids, "HEAD_TERMS", 3)
         yield

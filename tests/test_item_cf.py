@@ -48,7 +48,9 @@ def written_predictions(folder) -> dict[str, float]:
 
 
 def test_predictions_are_written_in_order(spark, rating_files, tmp_path):
-    cli.main(["predict", "item_cf", *rating_files], spark)
+    errors = tmp_path / "errors"
+    cli.main(["predict", "item_cf", *rating_files, "--errors-path", str(errors)], spark)
+    assert "RMSE: 1.74357" in written_text(errors)
     assert list(written_predictions(tmp_path / "out").items()) == [
         ("u4,A", 3.184615),
         ("u5,A", 3.5),
