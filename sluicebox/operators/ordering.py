@@ -49,7 +49,7 @@ def dense_index(keys: DataFrame, key: str, name: str = "idx") -> DataFrame:
 def with_group_position(
     df: DataFrame, group: Sequence[str], order: Order, name: str = "pos", start: int = 1
 ) -> DataFrame:
-    """Number the rows of each group. Unlike a window, a large group is spread over many tasks."""
+    """Number the rows of each non-null group, spreading a large one over many tasks."""
     numbered = with_position(df, [*group, *order], name)
     firsts = materialize(numbered.groupBy(*group).agg(F.min(name).alias("_first")))
     position = F.col(name) - F.col("_first") + start

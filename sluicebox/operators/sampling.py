@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.hashing import seeded_digest
 from sluicebox.operators.ordering import top_k
+from sluicebox.operators.skew import SPLIT_BYTES
+from sluicebox.session import estimated_bytes
+from sluicebox.sources.scratch import checkpoint
+
+# Each task sends its own sample to the one that merges them, which takes at most this many rows.
+MAX_MERGED_ROWS = 1_000_000
+
+
+def _likely_winners(drawn: DataFrame, size: int) -> DataFrame:
+    """The lowest draws, about twice as many as needed; or all rows, should they be too few."""
+    share = (2 * size + 50) / max(drawn.count(), 1)
+    if share >= 1:
+        return drawn
+    lowest = checkpoint(drawn.where(F.col("_draw") < f"{int(share * 16**16):016x}"))
+    return lowest if lowest.count() >= size else drawn
 
 
 def sample_exact(
@@ -19,4 +34,6 @@ def sample_exact(
 ) -> DataFrame:
     """``size`` rows without replacement, overall or per group, numbered by ``pos``."""
     drawn = df.withColumn("_draw", seeded_digest(seed, F.col(key)))
+    if not group and size * estimated_bytes(df) > MAX_MERGED_ROWS * SPLIT_BYTES:
+        drawn = _likely_winners(drawn, size)
     return top_k(drawn, ["_draw", key], size, group).drop("_draw")

@@ -90,9 +90,10 @@ def replay(
     passed = [(order > bound).cast("int") for bound in (bounds or [])[:-1]]
 
     root = Folder(spark, scratch_path(spark, "replay"))
+    waiting, inbox = (root.make(name, temporary=True) for name in ("waiting", "inbox"))
     numbered = archive.withColumn("instalment", sum(passed, F.lit(0)))
-    numbered.write.partitionBy("instalment").mode("append").parquet(root.make("waiting"))
-    locations = (root.make("inbox"), f"{root.path}/output", f"{root.path}/checkpoint")
+    numbered.write.partitionBy("instalment").mode("append").parquet(waiting)
+    locations = (inbox, f"{root.path}/output", f"{root.path}/checkpoint")
     width = min(shuffle_partitions(spark), 2 + estimated_bytes(archive) // MIN_PARTITION_BYTES)
     spec = StreamSpec(*locations, None, options={"recursiveFileLookup": "true"}, partitions=width)
     for name in (f"instalment={number}" for number in range(instalments)):

@@ -39,6 +39,7 @@ def _responses(rng: random.Random) -> list[tuple]:
     salaries += ["\u0661\u06621", "9" * 90, None, "", "NA", "0.00", "NaN"]
     periods = ["Weekly", "MONTHLY", "Yearly", "weekly ", "Hourly", "NA", "", None]
     countries = [*ODD_NAMES, None, "Total", "#1", "back\\slash", "b ", *["Hot"] * 8]
+    countries += ["\0x"]
     return [
         (i, rng.choice(countries), None, rng.choice(salaries), rng.choice(periods), 'a,"b"\r\n\\')
         for i in range(300)

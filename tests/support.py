@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.operators import itemsets, similarity, skew
+from sluicebox.operators import itemsets, sampling, similarity, skew
 from sluicebox.sources.tables import SCHEMAS, table_path
 
 
@@ -105,4 +105,5 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(similarity, "LONG_HISTORY", 12)
         patch.setattr(similarity, "MAX_HEAVY_USERS", 4)
         patch.setattr(itemsets, "MIN_CHUNK_WORDS", 10)
+        patch.setattr(sampling, "MAX_MERGED_ROWS", 0)
         yield
