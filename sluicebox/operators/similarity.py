@@ -14,6 +14,7 @@ from sluicebox.operators.matrix import RatingMatrix
 from sluicebox.operators.ratings import of_kind
 from sluicebox.operators.skew import lookup_join, tiled_pairs
 from sluicebox.operators.tabular import union_all
+from sluicebox.session import fits_broadcast
 from sluicebox.sources.scratch import materialize
 
 BUSINESSES = ["business_a", "business_b"]
@@ -176,14 +177,16 @@ def refreshed_similarities(stored: DataFrame, merged: DataFrame) -> DataFrame:
     Only the histories of users with new lines are paired. The rare pairs whose sums lose their
     precision when an old rating is taken out are counted again from the ratings.
     """
+    changes = materialize(_sum_changes(merged))
+    if fits_broadcast(changes.select(*BUSINESSES)):
+        stored = lookup_join(stored, changes.select(*BUSINESSES), BUSINESSES, "left_semi")
     old = stored.select(*BUSINESSES, F.struct(*SUMS, "similarity").alias("old"))
     shrunk_a, shrunk_b = (
         F.col(f"old.{name}") > MAX_CANCELLATION * F.col(name) for name in ("sum_aa", "sum_bb")
     )
     overflowed = ~is_finite(F.col("old.sum_aa") + F.col("old.sum_bb"))
     adjusted = materialize(
-        _sum_changes(merged)
-        .join(old, BUSINESSES, "left")
+        changes.join(old, BUSINESSES, "left")
         .withColumns({name: F.expr(f"{name} + nvl(old.{name}, 0)") for name in SUMS})
         .withColumn("doubtful", F.coalesce(shrunk_a | shrunk_b | overflowed, F.lit(False)))
         .selectExpr(*BUSINESSES, *SUMS, "old.similarity AS old_similarity", "doubtful")

@@ -96,7 +96,8 @@ class _Block:
 
     def distances(self, matrix: np.ndarray, norms: np.ndarray) -> np.ndarray:
         """Squared distances, with one row per centroid and one column per vector."""
-        if len(self.weights) == len(self.lengths) * matrix.shape[1]:
+        is_dense = len(self.weights) == len(self.lengths) * matrix.shape[1]
+        if is_dense:
             dots = matrix @ self.weights.reshape(len(self.lengths), matrix.shape[1]).T
         else:
             dots = np.array([self._row_sums(row[self.indices] * self.weights) for row in matrix])
@@ -159,6 +160,7 @@ class BroadcastSpace:
     ) -> tuple[DenseCentroids, Iteration]:
         """Assign every document and return the means of the clusters that got any."""
         count, dimension = centroids.matrix.shape
+        # One flat vector holds all that is summed: weights, cluster sizes, moves and the error.
         cells = count * dimension + count + 2
         models = [model for model in (centroids, previous) if model]
         shared = self._spark.sparkContext.broadcast([(m.matrix, m.norms) for m in models])
