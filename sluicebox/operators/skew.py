@@ -30,8 +30,9 @@ def spread_if_small(df: DataFrame, key: str) -> DataFrame:
 
     A large table already has enough splits and is not shuffled.
     """
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
-    if size > cores * SPLIT_BYTES or size < 2 * MIN_TASK_BYTES:
+    spark = df.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(df)
+    if size > cores * spark._jconf.filesMaxPartitionBytes() or size < 2 * MIN_TASK_BYTES:
         return df
     return df.repartition(min(cores, size // MIN_TASK_BYTES), key)
 

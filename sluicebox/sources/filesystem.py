@@ -18,6 +18,11 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which names its file system."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """Full paths of the entries that match ``pattern``."""
         matches = self._fs.globStatus(self._child(pattern)) or []
@@ -46,6 +51,11 @@ class Folder:
         """Remove entry ``name`` from a subfolder that this object created."""
         self._fs.delete(self._own(made, name), True)
 
+    def remove(self, made: str) -> None:
+        """Remove a subfolder that this object created."""
+        self._fs.cancelDeleteOnExit(self._own(made, ""))
+        self.discard(made, "")
+
     def _own(self, made: str, name: str):
         if made not in self._made:
             raise PermissionError(f"{self.path}/{made} was not created by this run")

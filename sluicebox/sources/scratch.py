@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Sequence
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from sluicebox.sources.filesystem import Folder
 
+# Where each table that ``materialize`` returned was written.
+_STEPS: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -41,15 +45,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Compute ``df`` once into a Parquet table that lasts as long as the application.
+    """Compute ``df`` once into a Parquet table that lasts until it is released or Spark exits.
 
     Unlike a checkpoint, the table has a known size, which decides whether it may be broadcast,
     and later steps read only the columns they need.
     """
     spark = df.sparkSession
-    folder = Folder(spark, shared_folder(spark)).make(f"step-{uuid4().hex}", temporary=True)
+    shared, name = Folder(spark, shared_folder(spark)), f"step-{uuid4().hex}"
+    folder = shared.make(name, temporary=True)
     df.write.mode("append").parquet(folder)
-    return spark.read.schema(schema or df.schema).parquet(folder)
+    step = spark.read.schema(schema or df.schema).parquet(folder)
+    _STEPS[step] = shared, name
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Free tables from ``materialize`` that nothing will read again. Others are left alone."""
+    for step in steps:
+        if step in _STEPS:
+            shared, name = _STEPS.pop(step)
+            shared.remove(name)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
