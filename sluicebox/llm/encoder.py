@@ -69,6 +69,7 @@ class Encoder:
             here, following = kinds[:-1], kinds[1:]
             starts[:-2] = (here == BLANK) & (following != BLANK) & (following != UNSURE)
             starts[1:-1] |= (here == LETTER) & (following == PUNCTUATION)
+            starts[bounds - 1] = False
             for token in self.special:
                 for row in np.flatnonzero(pc.match_substring(texts, token)):
                     starts[bounds[row] : bounds[row + 1]] = False

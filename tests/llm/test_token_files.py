@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -47,7 +47,8 @@ def encoder(tokenizer) -> Encoder:
     return Encoder(tokenizer.to_str())
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
+@example(texts=["ends in blanks\n\n", "next", "\n"])
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_cutting_texts_does_not_change_their_ids(tokenizer, encoder, texts):
     texts = [*texts, f"{texts[0]}<|endoftext|>{texts[-1]}"]
