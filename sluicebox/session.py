@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 from typing import TypeVar
 
@@ -62,9 +63,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size of ``df`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the size of ``df`` is known to be within the session's limit for broadcasts."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def run_concurrently(
@@ -72,5 +78,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that they fill each other's idle cores."""
     with ThreadPoolExecutor(threads) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in pending]

@@ -1,11 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +17,20 @@ from sluicebox.sources.filesystem import Folder
 
 # Where each table that ``materialize`` returned was written.
 _STEPS: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables and broadcasts that this module makes inside the block, when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def _at_end_of_scope(action: Callable[[], None]) -> None:
+    if scope := _SCOPE.get():
+        scope.callback(action)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,9 +73,22 @@ def materialize(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     df.write.mode("append").parquet(folder)
     step = spark.read.schema(schema or df.schema).parquet(folder)
     _STEPS[step] = shared, name
+    _at_end_of_scope(lambda: release(step))
     return step
 
 
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``compute`` returns, and free whatever it stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` itself if it came from ``materialize``, or else a materialised copy."""
+    return df if df in _STEPS else materialize(df)
+
+
 def release(*steps: DataFrame) -> None:
     """Free tables from ``materialize`` that nothing will read again. Others are left alone."""
     for step in steps:
@@ -67,6 +97,13 @@ def release(*steps: DataFrame) -> None:
             shared.remove(name)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value for a lazy result; inside a ``scratch_scope``, only until that ends."""
+    shared = spark.sparkContext.broadcast(value)
+    _at_end_of_scope(shared.destroy)
+    return shared
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows as a table that is part of the query plan."""
     fields = StructType.fromDDL(schema)
