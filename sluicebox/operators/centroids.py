@@ -4,6 +4,8 @@ Documents are ``(doc_id, term, weight)`` and centroids are ``(cluster_id, term,
 terms weigh zero, and a vector without terms is kept present by one row with a null term.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ TOP_TERMS = 10
 def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
     """``(doc_id, distances)``: a ``(dist2, cluster_id)`` entry for every centroid, by id.
 
-    Only shared terms add to a dot product, so one join on the term serves all centroids.
+    Only shared terms add to a dot product, so one join on the term serves all centroids. A
+    document with a ``parent`` p gets only the entries of the clusters 2p and 2p + 1.
     """
+    document = weights.drop("term", "weight").columns
     norms = sorted(centroids.groupBy("cluster_id").agg(F.expr("sum(weight * weight)")).collect())
     columns = [f"sum(IF(cluster_id = {cluster}L, weight, 0D))" for cluster, _ in norms]
     by_term = centroids.groupBy("term").agg(F.expr(f"array({', '.join(columns)}) AS centre"))
@@ -32,7 +36,7 @@ def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
     mass = F.expr("aggregate(centre, 0D, (sum, weight) -> sum + abs(weight))")
     sums = (
         term_join(weights, by_term, mass)
-        .groupBy("doc_id")
+        .groupBy(*document)
         .agg(F.expr("sum(weight * weight) AS norm"), *dots)
     )
 
@@ -42,6 +46,8 @@ def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
 
     entries = ", ".join(entry(i, *row) for i, row in enumerate(norms))
     distances = F.expr(f"array({entries})").cast("array<struct<dist2: double, cluster_id: bigint>>")
+    if "parent" in document:
+        distances = F.filter(distances, lambda d: F.shiftright(d.cluster_id, 1) == F.col("parent"))
     return sums.select("doc_id", distances.alias("distances"))
 
 
@@ -72,9 +78,13 @@ def term_totals(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("cluster_id", "term").agg(F.sum("weight").alias("total"))
 
 
-def compute_centroids(labelled: DataFrame, assignment: DataFrame) -> DataFrame:
+def cluster_sizes(assignment: DataFrame) -> dict[int, int]:
+    """The number of documents in each cluster that has any."""
+    return dict(assignment.groupBy("cluster_id").count().collect())
+
+
+def compute_centroids(labelled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """``(cluster_id, term, size, weight)``: the mean vector of each cluster that has documents."""
-    sizes = dict(assignment.groupBy("cluster_id").count().collect())
     size = lookup(sizes, F.col("cluster_id")).cast("long")
     mean = (F.col("total") / size).alias("weight")
     return term_totals(labelled).select("cluster_id", "term", size.alias("size"), mean)

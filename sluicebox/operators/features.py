@@ -9,7 +9,7 @@ from sluicebox.functions.numbers import is_finite
 from sluicebox.functions.text import tokenize
 from sluicebox.operators.ordering import dense_index
 from sluicebox.operators.skew import spread_if_small, term_join
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, release
 
 FEATURE_KINDS = ("counts", "tfidf")
 
@@ -19,6 +19,7 @@ class Features:
     """Sparse ``vectors`` ``(doc_id, indices, weights)`` over a ``vocabulary`` of terms.
 
     The vocabulary has ``term`` and ``term_index``, which runs from 0 to below ``dimension``.
+    A vector that also has a ``parent`` p may only join the clusters 2p and 2p + 1.
     """
 
     vectors: DataFrame
@@ -54,15 +55,15 @@ def word_counts(corpus: DataFrame) -> DataFrame:
     return term_frequency(corpus).withColumn("weight", F.col("tf").cast("double")).drop("tf")
 
 
-def document_frequency(corpus: DataFrame) -> DataFrame:
-    """``(term, df, occurrences)``: the documents that hold each term, and its total count."""
-    counts = term_frequency(corpus).where("tf > 0")
-    return counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
+def document_frequency(counts: DataFrame) -> DataFrame:
+    """``(term, df, occurrences)`` from ``term_frequency``: a term's documents and total count."""
+    totals = [F.count("*").alias("df"), F.sum("tf").alias("occurrences")]
+    return counts.where("tf > 0").groupBy("term").agg(*totals)
 
 
-def build_vocabulary(corpus: DataFrame) -> DataFrame:
+def build_vocabulary(counts: DataFrame) -> DataFrame:
     """``document_frequency`` with a ``term_index`` from 0 in code-point order."""
-    return dense_index(document_frequency(corpus), "term", "term_index")
+    return dense_index(document_frequency(counts), "term", "term_index")
 
 
 def tfidf_weight(total: int) -> Column:
@@ -75,8 +76,9 @@ def tfidf_weight(total: int) -> Column:
 
 def tfidf(corpus: DataFrame) -> DataFrame:
     """Each document's terms with ``weight`` by vocabulary size and ``weight_by_docs``."""
-    frequencies = materialize(document_frequency(corpus).select("term", "df"))
-    return term_join(term_frequency(corpus).where("tf > 0"), frequencies, F.col("df")).select(
+    counts = materialize(term_frequency(corpus).where("tf > 0"))
+    frequencies = materialize(document_frequency(counts).select("term", "df"))
+    return term_join(counts, frequencies, F.col("df")).select(
         "doc_id",
         "term",
         "tf",
@@ -86,11 +88,11 @@ def tfidf(corpus: DataFrame) -> DataFrame:
     )
 
 
-def sparse_vectors(corpus: DataFrame, vocabulary: DataFrame, weight: Column) -> DataFrame:
+def sparse_vectors(counts: DataFrame, vocabulary: DataFrame, weight: Column) -> DataFrame:
     """``(doc_id, indices, weights)`` by ascending index; ``weight`` may use ``tf`` and ``df``."""
     entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", weight.alias("weight")))
     return (
-        term_join(term_frequency(corpus), vocabulary, F.col("df"))
+        term_join(counts, vocabulary, F.col("df"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .selectExpr("doc_id", "entries.term_index AS indices", "entries.weight AS weights")
@@ -99,9 +101,10 @@ def sparse_vectors(corpus: DataFrame, vocabulary: DataFrame, weight: Column) ->
 
 def count_vectors(corpus: DataFrame) -> DataFrame:
     """``(doc_id, dimension, indices, counts)``: term counts over the sorted vocabulary."""
-    vocabulary = build_vocabulary(corpus)
+    counts = materialize(term_frequency(corpus))
+    vocabulary = build_vocabulary(counts)
     dimension = F.lit(vocabulary.count()).cast("long").alias("dimension")
-    vectors = sparse_vectors(corpus, vocabulary, F.col("tf"))
+    vectors = sparse_vectors(counts, vocabulary, F.col("tf"))
     return vectors.select("doc_id", dimension, "indices", F.col("weights").alias("counts"))
 
 
@@ -109,10 +112,12 @@ def text_features(corpus: DataFrame, kind: str) -> Features:
     """Stored vectors of raw ``counts`` or of ``tfidf`` weights, ready for clustering."""
     if kind not in FEATURE_KINDS:
         raise ValueError(f"unknown feature kind {kind!r}; choose from {FEATURE_KINDS}")
-    vocabulary = build_vocabulary(corpus)
+    counts = materialize(term_frequency(corpus))
+    vocabulary = build_vocabulary(counts)
     dimension = vocabulary.count()
     weight = tfidf_weight(dimension) if kind == "tfidf" else F.col("tf").cast("double")
-    vectors = materialize(sparse_vectors(corpus, vocabulary, weight))
+    vectors = materialize(sparse_vectors(counts, vocabulary, weight))
+    release(counts)
     return Features(vectors, vocabulary.select("term", "term_index"), dimension)
 
 

@@ -1,15 +1,11 @@
-"""K-means clustering: Lloyd's iterations from chosen starts, and the variants that MLlib offers."""
+"""K-means clustering: Lloyd's iterations from sampled, given or learned starts, and bisecting."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-import numpy as np
-from pyspark.ml.clustering import BisectingKMeans, KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.hashing import uniform_draw
 from sluicebox.functions.numbers import long_array, zero_below
 from sluicebox.operators.centroids import (
     cluster_errors,
@@ -19,23 +15,17 @@ from sluicebox.operators.centroids import (
 )
 from sluicebox.operators.features import Features
 from sluicebox.operators.sampling import sample_exact
+from sluicebox.operators.starts import grouped_start
 from sluicebox.operators.tabular import union_all
-from sluicebox.operators.vector_spaces import (
-    BroadcastSpace,
-    DenseCentroids,
-    Iteration,
-    JoinSpace,
-    Space,
-    model_fits,
-    unpivot,
-    vector_space,
-)
+from sluicebox.operators.vector_spaces import Iteration, Space, unpivot, vector_space
 from sluicebox.session import run_concurrently
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, release, stored
 
 SAMPLE_SEED = 20181031
 # Errors under this are reported as zero.
 NEGLIGIBLE_ERROR = 1e-6
+# From a learned start, iterations stop once one removes less than this share of the error.
+MIN_PROGRESS = 1e-4
 
 
 @dataclass(frozen=True)
@@ -95,16 +85,25 @@ def _check_limits(k: int, max_iter: int) -> None:
         raise ValueError("k and max_iter must be at least 1")
 
 
+def _nothing_moved(before: Iteration, last: Iteration) -> bool:
+    return last.moved == 0
+
+
+def _levelled_off(before: Iteration, last: Iteration) -> bool:
+    return last.moved == 0 or before.wsse - last.wsse < MIN_PROGRESS * before.wsse
+
+
 def _iterate(
     features: Features,
     space: Space,
     start: DataFrame,
     updates: int,
     after_update: Callable[[int, Callable[[], DataFrame]], None] | None = None,
+    is_done: Callable[[Iteration, Iteration], bool] = _nothing_moved,
 ) -> Clustering:
-    """Assign and update ``updates`` times, or until no document moves, which changes nothing."""
+    """Assign and update ``updates`` times, or until the last two iterations are ``is_done``."""
     current, previous, trace = space.load(start), None, []
-    while current.ids and len(trace) < updates and not (trace and trace[-1].moved == 0):
+    while current.ids and len(trace) < updates and not (trace[1:] and is_done(*trace[-2:])):
         updated, iteration = space.step(current, previous)
         current, previous = updated, current
         trace.append(iteration)
@@ -152,89 +151,51 @@ def refine_centroids(
         return _iterate(features, space, by_index(start, features), updates, after_update)
 
 
-def _spread_start(features: Features, space: JoinSpace, k: int, seed: int) -> DataFrame:
-    """Starts drawn one by one, each in proportion to its squared distance from the earlier ones.
-
-    This is k-means++ (Arthur and Vassilvitskii, 2007).
-    """
-    start = sampled_start(features, 1, seed)
-    for cluster in range(2, k + 1):
-        centroids = space.load(start)
-        # Of exponential waiting times, each is the shortest in proportion to its rate.
-        waiting_time = -F.log(uniform_draw(seed + cluster, F.col("doc_id"))) / F.col("dist2")
-        winner = space.assign(centroids).where("dist2 > 0").orderBy(waiting_time).limit(1)
-        chosen = features.vectors.join(winner, "doc_id", "left_semi")
-        added = unpivot(chosen.withColumn("cluster_id", F.lit(cluster)), "cluster_id")
-        start = space.table(centroids).union(added)
-    return start
-
-
-def _kmeans_by_joins(features: Features, k: int, max_iter: int, seed: int) -> Clustering:
-    space = JoinSpace(features)
-    return _iterate(features, space, _spread_start(features, space, k, seed), max_iter).renumbered()
-
-
-def _bisecting_by_joins(features: Features, k: int, max_iter: int, seed: int) -> Clustering:
-    """Split the cluster with the largest error until there are ``k`` or none has an error."""
-    whole = _kmeans_by_joins(features, 1, 1, seed)
-    for _ in range(k - 1):
-        errors = cluster_errors(whole.assignment).where("error > 0")
-        worst = errors.orderBy(F.desc("error"), "cluster_id").first()
-        if worst is None:
-            break
-        inside = F.col("cluster_id") == worst.cluster_id
-        members = features.vectors.join(whole.assignment.where(inside), "doc_id", "left_semi")
-        part = replace(features, vectors=materialize(members))
-        halves = _kmeans_by_joins(part, 2, max_iter, seed).renumbered(max(whole.ids) + 1)
-        whole = Clustering(
-            features,
-            materialize(whole.assignment.where(~inside).union(halves.assignment)),
-            materialize(whole.cells.where(~inside).union(halves.cells)),
-            [cluster for cluster in whole.ids if cluster != worst.cluster_id] + halves.ids,
-        )
-    return whole.renumbered()
-
-
-def _fit_by_mllib(features: Features, estimator: KMeans | BisectingKMeans) -> Clustering:
-    # Parquet stores MLlib vectors as this struct, so they are built without a Python function.
-    vector = (
-        f"named_struct('type', 0Y, 'size', {features.dimension}, "
-        "'indices', CAST(indices AS array<int>), 'values', weights) AS features"
-    )
-    schema = features.vectors.select("*").schema.add("features", VectorUDT())
-    vectors = materialize(features.vectors.selectExpr("*", vector), schema)
-    model = estimator.setPredictionCol("label").fit(vectors)
-    centres = np.array(model.clusterCenters())
-    centroids = DenseCentroids.of(list(range(1, len(centres) + 1)), centres)
-    space = BroadcastSpace(features)
-    assignment = space.assign(centroids, model.transform(vectors).drop("features"))
-    return Clustering(features, assignment, space.table(centroids), centroids.ids)
-
-
-def _suits_mllib(features: Features, k: int) -> bool:
-    """MLlib broadcasts dense centres, and needs two clusters and at least one term."""
-    return k > 1 and features.dimension > 0 and model_fits(k, features.dimension)
+def _learn(features: Features, k: int, parents: int, max_iter: int, seed: int) -> Clustering:
+    """Up to ``k`` clusters for each of so many ``parents``, all in the same iterations."""
+    start = grouped_start(features.vectors, k, seed)
+    with vector_space(features, k * parents) as space:
+        return _iterate(features, space, start, max_iter, is_done=_levelled_off)
 
 
 def kmeans(features: Features, k: int = 8, max_iter: int = 20, seed: int = 42) -> Clustering:
-    """K-means that picks well-spread starting points of its own."""
+    """K-means from starting points of its own, which depend only on the vectors and the seed."""
     _check_limits(k, max_iter)
-    # MLlib fails when it is asked for more clusters than there are different vectors.
-    entries = F.expr("filter(arrays_zip(indices, weights), entry -> entry.weights != 0)")
-    k = max(features.vectors.select(F.xxhash64(entries)).distinct().limit(k).count(), 1)
-    if _suits_mllib(features, k):
-        return _fit_by_mllib(features, KMeans(k=k, maxIter=max_iter, seed=seed))
-    return _kmeans_by_joins(features, k, max_iter, seed)
+    return _learn(features, k, 1, max_iter, seed).renumbered()
 
 
 def bisecting_kmeans(
     features: Features, k: int = 8, max_iter: int = 20, seed: int = 42
 ) -> Clustering:
-    """Clusters made by repeated two-way splits (Steinbach, Karypis and Kumar, 2000)."""
+    """Clusters made by repeated two-way splits (Steinbach, Karypis and Kumar, 2000).
+
+    Each round splits the clusters with the largest errors, as many as ``k`` allows, in the same
+    passes over the data. Only their documents are written again.
+    """
     _check_limits(k, max_iter)
-    if _suits_mllib(features, k):
-        return _fit_by_mllib(features, BisectingKMeans(k=k, maxIter=max_iter, seed=seed))
-    return _bisecting_by_joins(features, k, max_iter, seed)
+    whole = _learn(features, min(k, 2), 1, max_iter, seed).renumbered(2)
+    whole, tried = replace(whole, assignment=materialize(whole.assignment)), set()
+    while len(whole.ids) < k:
+        # A cluster that came out of its split without a sibling does not divide.
+        divisible = [own for own in whole.ids if own ^ 1 in tried.union(whole.ids)]
+        errors = cluster_errors(whole.assignment.where(F.col("cluster_id").isin(divisible)))
+        ranked = sorted((-row.error, row.cluster_id) for row in errors.collect())
+        chosen = [own for error, own in ranked if -error > NEGLIGIBLE_ERROR][: k - len(whole.ids)]
+        if not chosen:
+            break
+        inside = F.col("cluster_id").isin(chosen)
+        parents = whole.assignment.where(inside).selectExpr("doc_id", "cluster_id AS parent")
+        members = materialize(features.vectors.join(parents, "doc_id"))
+        halves = _learn(replace(features, vectors=members), 2, len(chosen), max_iter, seed)
+        whole = Clustering(
+            features,
+            whole.assignment.where(~inside).union(stored(halves.assignment)),
+            whole.cells.where(~inside).union(halves.cells),
+            [own for own in whole.ids if own not in chosen] + halves.ids,
+        )
+        tried.update(chosen)
+        release(members)
+    return whole.renumbered()
 
 
 def cluster_report(fitted: Clustering, k: int, algorithm: str) -> DataFrame:

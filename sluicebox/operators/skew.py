@@ -1,15 +1,16 @@
 """Joins and pairings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.session import estimated_bytes, fits_broadcast, shuffle_partitions
-from sluicebox.sources.scratch import checkpoint, literal_table
+from sluicebox.session import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_partitions
+from sluicebox.sources.scratch import literal_table, materialize, release, stored
 
-# Only this many keys are split. Any further key holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# The splits of this many keys are broadcast. Any further key holds under 1/10,000 of the rows.
+MAX_LISTED_KEYS = 10_000
 # Rows of one key that a join leaves to one task.
 ROWS_PER_SALT = 200_000
 # Members on each side of one tile of a group's pairs.
@@ -21,8 +22,6 @@ SPLIT_BYTES = 128 << 20
 MIN_TASK_BYTES = 64 << 10
 # The same for input whose rows are about to be multiplied.
 MIN_FAN_OUT_BYTES = 2 << 10
-# Of a table of terms that is too large to broadcast whole, this many rows still are.
-HEAD_TERMS = 200_000
 
 
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:
@@ -45,23 +44,62 @@ def fan_out_width(df: DataFrame) -> int:
     return min(shuffle_partitions(df.sparkSession), estimated_bytes(df) // MIN_FAN_OUT_BYTES + 1)
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int) -> dict[int, int]:
-    """Into how many splits each of the largest keys should be cut, by the hash of the key.
+def sampled_sizes(df: DataFrame, keys: Sequence[str], resolution: int | None = None) -> DataFrame:
+    """The ``rows`` of each key, estimated well for keys of ``resolution`` rows or more."""
+    share = min(1.0, SAMPLED_ROWS_PER_SPLIT / (resolution or ROWS_PER_SALT))
+    sample = df.select(*keys).sample(share, 0)
+    return sample.groupBy(*keys).agg((F.count("*") / share).alias("rows"))
 
-    The sizes only steer how the work is divided, so they are estimated from a sample.
-    """
-    share = min(1.0, SAMPLED_ROWS_PER_SPLIT / rows_per_split)
-    splits = F.ceil(F.count("*") / (share * rows_per_split)).alias("splits")
-    sizes = df.select(F.xxhash64(*keys).alias("key")).sample(share, 0).groupBy("key").agg(splits)
-    return dict(sizes.where("splits > 1").orderBy(F.desc("splits")).take(MAX_HOT_KEYS))
 
+class HotKeys:
+    """Into how many pieces each large key is cut, given the ``sizes`` of the keys in ``rows``.
 
-def _with_splits(df: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
-    if not hot:
-        return df.withColumn("_splits", F.lit(1))
-    splits = literal_table(df.sparkSession, list(hot.items()), "_key bigint, _splits int")
-    marked = df.join(F.broadcast(splits), F.xxhash64(*keys) == F.col("_key"), "left")
-    return marked.withColumn("_splits", F.coalesce("_splits", F.lit(1))).drop("_key")
+    Sizes only steer how work is divided, so estimates will do. Where the work is linear in a key's
+    rows, only the largest keys matter. With ``fans_out`` it is not, and every key that exceeds a
+    tile is cut, however many there are.
+    """
+
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], fans_out: bool = False):
+        self.keys, self._spark = list(keys), sizes.sparkSession
+        splits = F.ceil(F.col("rows") / (TILE_SIDE if fans_out else ROWS_PER_SALT)).cast("int")
+        hot = sizes.select(F.xxhash64(*keys).alias("_key"), splits.alias("_splits"))
+        hot = hot.where("_splits > 1")
+        self._listed = dict(hot.orderBy(F.desc("_splits")).take(MAX_LISTED_KEYS))
+        self._table = None
+        if fans_out and len(self._listed) == MAX_LISTED_KEYS:
+            self._table = materialize(hot.groupBy("_key").max("_splits").toDF("_group", "_splits"))
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def with_splits(self, df: DataFrame) -> DataFrame:
+        """Add the number of ``_splits`` of each row's key."""
+        if not self:
+            return df.withColumn("_splits", F.lit(1))
+        key = F.xxhash64(*self.keys)
+        if self._table is None:
+            listed = literal_table(self._spark, [*self._listed.items()], "_key bigint, _splits int")
+            marked = df.join(F.broadcast(listed), key == F.col("_key"), "left").drop("_key")
+        else:
+            sizes = self._table.selectExpr("_group", f"_splits * {TILE_SIDE}L AS rows")
+            keyed = df.withColumn("_group", key)
+            marked = lookup_join(keyed, self._table, ["_group"], "left", sizes=sizes).drop("_group")
+        return marked.withColumn("_splits", F.coalesce("_splits", F.lit(1)))
+
+    def _salts(self) -> Column:
+        return F.least("_splits", F.lit(4 * shuffle_partitions(self._spark)))
+
+    def salted(self, facts: DataFrame) -> DataFrame:
+        """Add a ``_salt`` that deals the rows of a hot key to its pieces."""
+        # The partition id spreads exact copies of a row, and is the same when a task is run again.
+        hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+        salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), self._salts()).cast("int")
+        return self.with_splits(facts).withColumn("_salt", salt).drop("_splits")
+
+    def replicated(self, lookup: DataFrame) -> DataFrame:
+        """Repeat the rows of a hot key for each ``_salt``."""
+        every_salt = F.explode(F.sequence(F.lit(0), self._salts() - 1))
+        return self.with_splits(lookup).withColumn("_salt", every_salt).drop("_splits")
 
 
 def lookup_join(
@@ -70,31 +108,42 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     fans_out: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``facts``, in which one key may dominate, to a ``lookup`` table.
 
-    A lookup that is known to be small is broadcast. Otherwise the hot keys of ``facts`` are found
-    in an extra scan and salted, and only their lookup rows are replicated. ``how`` is
-    ``inner`` or one of the left joins, and the keys have the same types on both sides. With
-    ``fans_out``, a fact matches many lookup rows, so keys are cut into much smaller pieces.
+    A lookup that is known to be small is broadcast. Otherwise the hot keys of ``facts`` are salted,
+    and only their lookup rows are replicated. They are found in an extra scan, unless ``sizes``
+    gives the ``rows`` per key. ``how`` is ``inner`` or one of the left joins, and the keys have the
+    same types on both sides. With ``fans_out``, a fact matches many lookup rows, so keys are cut
+    into much smaller pieces.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    rows_per_salt = TILE_SIDE if fans_out else ROWS_PER_SALT
-    hot = _hot_keys(facts, keys, rows_per_salt)
+    if sizes is None:
+        sizes = sampled_sizes(facts, keys, TILE_SIDE if fans_out else None)
+    hot = HotKeys(sizes, keys, fans_out)
     if not hot:
         return facts.join(lookup, list(keys), how)
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"keys {keys} must have the same types on both sides to hash alike")
-    most = 4 * shuffle_partitions(facts.sparkSession)
-    hot = {key: min(splits, most) for key, splits in hot.items()}
-    # The partition id spreads exact copies of a row, and is the same when a task is run again.
-    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
-    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), "_splits").cast("int")
-    salted = _with_splits(facts, keys, hot).withColumn("_salt", salt).drop("_splits")
-    every_salt = F.expr("explode(sequence(0, _splits - 1))")
-    copies = _with_splits(lookup, keys, hot).withColumn("_salt", every_salt).drop("_splits")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return hot.salted(facts).join(hot.replicated(lookup), [*keys, "_salt"], how).drop("_salt")
+
+
+def common_terms(terms: DataFrame, commonness: Column) -> DataFrame | None:
+    """The stored rows above a threshold of ``commonness`` at which their bytes fit a broadcast."""
+    level = F.floor(4 * F.log2(commonness))
+    histogram = terms.groupBy(level.alias("level")).count().collect()
+    levels = sorted((tuple(row) for row in histogram if row.level is not None), reverse=True)
+    room = sum(rows for _, rows in histogram) * broadcast_limit(terms.sparkSession)
+    room /= max(estimated_bytes(terms), 1)
+    while reached := [rows for rows in accumulate(rows for _, rows in levels) if rows <= room]:
+        head = materialize(terms.where(level >= levels[len(reached) - 1][0]).hint("rebalance"))
+        if fits_broadcast(head):
+            return head
+        release(head)
+        room = reached[-1] / 2
+    return None
 
 
 def term_join(entries: DataFrame, terms: DataFrame, commonness: Column) -> DataFrame:
@@ -102,33 +151,49 @@ def term_join(entries: DataFrame, terms: DataFrame, commonness: Column) -> DataF
 
     A few common terms make up nearly all of any text. So if the table is too large to broadcast,
     its most common terms are still matched in place, and only the other entries are shuffled.
+    Neither input is computed more than once.
     """
-    if fits_broadcast(terms):
+    if fits_broadcast(terms) or fits_broadcast(terms := stored(terms)):
         return entries.join(F.broadcast(terms), "term", "left")
-    head = F.broadcast(checkpoint(terms.orderBy(commonness.desc()).limit(HEAD_TERMS)))
-    rare = lookup_join(entries.join(head, "term", "left_anti"), terms, ["term"], "left")
-    return entries.join(head, "term").unionByName(rare)
-
-
-def tiled_pairs(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    entries, head = stored(entries), common_terms(terms, commonness)
+    if head is None:
+        return lookup_join(entries, terms, ["term"], "left")
+    rare = entries.join(F.broadcast(head), "term", "left_anti")
+    matched = entries.join(F.broadcast(head), "term")
+    return matched.unionByName(lookup_join(rare, terms, ["term"], "left"))
+
+
+def tiled_pairs(
+    df: DataFrame,
+    group: Sequence[str],
+    member: str,
+    sizes: DataFrame | None = None,
+    wanted: str | None = None,
+) -> DataFrame:
     """Pair the distinct members of each group, for results that are defined by those pairs.
 
     Every column outside ``group`` appears twice, with suffixes ``_a`` and ``_b``, and member a
     sorts before member b. A large group is hashed into blocks and each pair of blocks becomes its
     own join key, so its pairs are produced by many tasks and none of them holds the whole group.
+    ``sizes`` is as for ``lookup_join``. If the column ``wanted`` marks some members, only pairs
+    with one of them are made, and an unmarked member is always b.
     """
     carried = [name for name in df.columns if name not in group]
-    blocks = _with_splits(df, group, _hot_keys(df, group, TILE_SIDE))
+    sizes = sampled_sizes(df, group, TILE_SIDE) if sizes is None else sizes
+    blocks = HotKeys(sizes, group, fans_out=True).with_splits(df)
     tile = [*group, "_block_a", "_block_b"]
     width = fan_out_width(df)
 
-    def side(own: str, other: str) -> DataFrame:
-        return blocks.selectExpr(
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
             *group,
             f"pmod(hash({member}), _splits) AS _block_{own}",
             f"explode(sequence(0, _splits - 1)) AS _block_{other}",
             *[f"{name} AS {name}_{own}" for name in carried],
         ).repartition(width, *tile)
 
-    pairs = side("a", "b").join(side("b", "a").hint("merge"), tile)
-    return pairs.where(f"{member}_a < {member}_b").drop("_block_a", "_block_b")
+    firsts, once = blocks, f"{member}_a < {member}_b"
+    if wanted:
+        firsts, once = blocks.where(wanted), f"{once} OR NOT {wanted}_b"
+    pairs = side(firsts, "a", "b").join(side(blocks, "b", "a").hint("merge"), tile)
+    return pairs.where(once).drop("_block_a", "_block_b")

@@ -1,13 +1,15 @@
 """Two ways to run k-means iterations over sparse vectors; the size of the model picks one.
 
-Both take and give centroids as ``(cluster_id, term, weight)`` tables in which ``term`` is a
-vocabulary index. A negative index stands for a term that no document has.
+The choice changes how centroids meet documents, never the result. Both take and give centroids as
+``(cluster_id, term, weight)`` tables in which ``term`` is a vocabulary index. A negative index stands
+for a term that no document has.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +22,10 @@ from sluicebox.operators.centroids import (
     TIE_TOLERANCE,
     assign_clusters,
     compute_centroids,
-    with_clusters,
 )
 from sluicebox.operators.features import Features
-from sluicebox.sources.scratch import materialize
+from sluicebox.operators.skew import fan_out_width
+from sluicebox.sources.scratch import broadcast, materialize, materialize_alone, release
 
 # Centroids are broadcast while clusters times dimension is within this many doubles (128 MiB).
 MAX_MODEL_CELLS = 1 << 24
@@ -39,15 +41,10 @@ class Iteration(NamedTuple):
     wsse: float
 
 
-def model_fits(clusters: int, dimension: int) -> bool:
-    """Whether dense centroids are small enough to be held by every task."""
-    return clusters * dimension <= MAX_MODEL_CELLS
-
-
-def unpivot(vectors: DataFrame, key: str) -> DataFrame:
-    """Sparse vectors as ``(key, term, weight)`` rows."""
-    entries = vectors.selectExpr(key, "inline_outer(arrays_zip(indices, weights))")
-    return entries.toDF(key, "term", "weight").fillna({"weight": 0.0})
+def unpivot(vectors: DataFrame, *keys: str) -> DataFrame:
+    """Sparse vectors as ``(*keys, term, weight)`` rows."""
+    entries = vectors.selectExpr(*keys, "inline_outer(arrays_zip(indices, weights))")
+    return entries.toDF(*keys, "term", "weight").fillna({"weight": 0.0})
 
 
 @dataclass(frozen=True)
@@ -63,38 +60,47 @@ class DenseCentroids:
         """Centroids that lie within the vocabulary."""
         return cls(ids, matrix, np.einsum("ij,ij->i", matrix, matrix))
 
+    @property
+    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What tasks need to measure distances."""
+        return np.array(self.ids, np.int64), self.matrix, self.norms
+
 
 class _Block:
     """A batch of sparse vectors as flat arrays, and its packed form of one short row."""
 
-    PACKED = "lengths binary, indices binary, weights binary"
+    PACKED = "lengths binary, indices binary, weights binary, parents binary"
+    TYPES = {"lengths": np.int32, "indices": np.int32, "weights": np.float64, "parents": np.int64}
 
-    def __init__(self, lengths: np.ndarray, indices: np.ndarray, weights: np.ndarray):
+    def __init__(
+        self, lengths: np.ndarray, indices: np.ndarray, weights: np.ndarray, parents: np.ndarray
+    ):
         self.lengths, self.indices, self.weights = lengths, indices.astype(np.intp), weights
+        self.parents = parents
         self._filled = lengths > 0
         self._starts = (np.cumsum(lengths) - lengths)[self._filled]
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "_Block":
         indices, weights = (batch[name].flatten().to_numpy() for name in ("indices", "weights"))
-        return cls(batch["indices"].value_lengths().to_numpy(), indices, weights)
+        parents = batch["parent"].to_numpy() if "parent" in batch.column_names else np.empty(0)
+        return cls(batch["indices"].value_lengths().to_numpy(), indices, weights, parents)
 
     def packed(self) -> pa.RecordBatch:
-        arrays = (self.lengths.astype(np.int32), self.indices.astype(np.int32), self.weights)
-        return pa.record_batch([[a.tobytes()] for a in arrays], ["lengths", "indices", "weights"])
+        arrays = [getattr(self, name).astype(kind) for name, kind in self.TYPES.items()]
+        return pa.record_batch([[array.tobytes()] for array in arrays], list(self.TYPES))
 
     @classmethod
     def unpack(cls, batch: pa.RecordBatch) -> Iterator["_Block"]:
         for row in zip(*batch.columns):
-            types = (np.int32, np.int32, np.float64)
-            yield cls(*(np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(row, types)))
+            yield cls(*map(np.frombuffer, (cell.as_buffer() for cell in row), cls.TYPES.values()))
 
     def _row_sums(self, entries: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self.lengths))
         sums[self._filled] = np.add.reduceat(entries, self._starts)
         return sums
 
-    def distances(self, matrix: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    def distances(self, ids: np.ndarray, matrix: np.ndarray, norms: np.ndarray) -> np.ndarray:
         """Squared distances, with one row per centroid and one column per vector."""
         is_dense = len(self.weights) == len(self.lengths) * matrix.shape[1]
         if is_dense:
@@ -103,6 +109,8 @@ class _Block:
             dots = np.array([self._row_sums(row[self.indices] * self.weights) for row in matrix])
         own = self._row_sums(self.weights**2)
         distances = own - 2 * dots + norms[:, None]
+        if len(self.parents):
+            distances[ids[:, None] >> 1 != self.parents] = np.inf
         return np.where(distances < NOISE_LEVEL * own, 0.0, distances)
 
 
@@ -117,7 +125,7 @@ class BroadcastSpace:
         self._features = features
         self._spark = features.vectors.sparkSession
         # Packed blocks reach Python by a plain copy, where array columns are converted each time.
-        self._blocks = features.vectors.select("indices", "weights").mapInArrow(
+        self._blocks = features.vectors.drop("doc_id").mapInArrow(
             lambda batches: (_Block.of(batch).packed() for batch in batches), _Block.PACKED
         )
         self._block_count = math.inf
@@ -163,8 +171,7 @@ class BroadcastSpace:
         # One flat vector holds all that is summed: weights, cluster sizes, moves and the error.
         cells = count * dimension + count + 2
         models = [model for model in (centroids, previous) if model]
-        shared = self._spark.sparkContext.broadcast([(m.matrix, m.norms) for m in models])
-        ids, *earlier_ids = (np.array(model.ids) for model in models)
+        shared = self._spark.sparkContext.broadcast([model.arrays for model in models])
 
         def sections(totals: np.ndarray) -> list[np.ndarray]:
             return np.split(totals, np.cumsum([count * dimension, count, 1]))
@@ -180,16 +187,16 @@ class BroadcastSpace:
                 np.add.at(sums, rows + block.indices, block.weights)
                 sizes += np.bincount(labels, minlength=count)
                 wsse += distances[labels, np.arange(len(labels))].sum()
-                for model, old_ids in zip(earlier, earlier_ids):
-                    moved += np.sum(ids[labels] != old_ids[_nearest(block.distances(*model))])
+                for old in earlier:
+                    moved += np.sum(current[0][labels] != old[0][_nearest(block.distances(*old))])
             filled = np.flatnonzero(totals)
             yield pa.record_batch([filled, totals[filled]], ["cell", "total"])
 
-        partial = self._blocks.mapInArrow(partial_sums, "cell bigint, total double")
+        totals = self._blocks.mapInArrow(partial_sums, "cell bigint, total double")
         # What is collected never exceeds one model: many partial sums are added up first.
         if self._block_count * cells > MAX_MODEL_CELLS:
-            partial = partial.groupBy("cell").agg(F.sum("total").alias("total"))
-        filled, values = (column.to_numpy() for column in partial.toArrow().columns)
+            totals = totals.groupBy("cell").agg(F.sum("total").alias("total"))
+        filled, values = (column.to_numpy() for column in totals.toArrow().columns)
         shared.destroy()
         sums, sizes, moved, wsse = sections(np.bincount(filled, values, cells).astype(float))
         alive = np.flatnonzero(sizes)
@@ -197,20 +204,15 @@ class BroadcastSpace:
         updated = DenseCentroids.of([centroids.ids[row] for row in alive], means)
         return updated, Iteration(len(alive), int(moved[0]) if previous else None, float(wsse[0]))
 
-    def assign(self, centroids: DenseCentroids, labelled: DataFrame | None = None) -> DataFrame:
-        """Each document's cluster and squared distance.
-
-        ``labelled`` are vectors whose ``label`` names the row of their centroid in advance.
-        """
-        vectors = self._features.vectors if labelled is None else labelled
-        ids = np.array(centroids.ids, np.int64)
-        shared = self._spark.sparkContext.broadcast((centroids.matrix, centroids.norms))
+    def assign(self, centroids: DenseCentroids) -> DataFrame:
+        """Each document's cluster and squared distance."""
+        vectors, ids = self._features.vectors, np.array(centroids.ids, np.int64)
+        shared = broadcast(self._spark, centroids.arrays)
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 distances = _Block.of(batch).distances(*shared.value)
-                given = "label" in batch.column_names
-                rows = batch["label"].to_numpy() if given else _nearest(distances)
+                rows = _nearest(distances)
                 columns = [batch["doc_id"], ids[rows], distances[rows, np.arange(len(rows))]]
                 yield pa.record_batch(columns, ["doc_id", "cluster_id", "dist2"])
 
@@ -230,7 +232,19 @@ class JoinSpace:
     """Centroids stay in tables and meet the documents in a join; any model size works."""
 
     def __init__(self, features: Features):
-        self._vectors = features.vectors
+        vectors = features.vectors
+        self._weights = materialize(unpivot(vectors, *vectors.drop("indices", "weights").columns))
+        self._vectors = vectors.repartition(fan_out_width(vectors), "doc_id")
+
+    @contextmanager
+    def cached(self) -> Iterator["JoinSpace"]:
+        """Keep the vectors partitioned by document, so that only assignments move to them."""
+        self._vectors.persist()
+        try:
+            yield self
+        finally:
+            self._vectors.unpersist()
+            release(self._weights)
 
     def load(self, table: DataFrame) -> StoredCentroids:
         """Write the centroids to the shared folder, which also cuts their lineage."""
@@ -246,19 +260,25 @@ class JoinSpace:
         self, centroids: StoredCentroids, previous: StoredCentroids | None
     ) -> tuple[StoredCentroids, Iteration]:
         """Assign every document and return the means of the clusters that got any."""
-        assignment, moved = self.assign(centroids), None
+        assignment = compared = self.assign(centroids)
+        figures = ["count(*) AS size", "sum(dist2) AS error"]
+        if previous:
+            before = self.assign(previous).selectExpr("doc_id", "cluster_id AS before")
+            compared = assignment.join(before, "doc_id")
+            figures.append("count_if(cluster_id != before) AS moved")
+        clusters = compared.groupBy("cluster_id").agg(*map(F.expr, figures)).collect()
+        labelled = unpivot(self._vectors.join(assignment, "doc_id"), "cluster_id")
+        updated = self.load(compute_centroids(labelled, {c.cluster_id: c.size for c in clusters}))
         if previous:
-            moved = assignment.join(self.assign(previous), ["doc_id", "cluster_id"], "anti").count()
-        labelled = unpivot(with_clusters(self._vectors, assignment), "cluster_id")
-        updated = self.load(compute_centroids(labelled, assignment))
-        wsse = assignment.agg(F.sum("dist2")).first()[0] or 0.0
-        return updated, Iteration(len(updated.ids), moved, wsse)
+            release(previous.table, previous.assignment)
+        moved = sum(cluster.moved for cluster in clusters) if previous else None
+        return updated, Iteration(len(clusters), moved, math.fsum(c.error for c in clusters))
 
     def assign(self, centroids: StoredCentroids) -> DataFrame:
         """Each document's cluster and squared distance."""
         if centroids.assignment is None:
-            weights = unpivot(self._vectors, "doc_id")
-            centroids.assignment = materialize(assign_clusters(weights, centroids.table))
+            nearest = partial(assign_clusters, self._weights, centroids.table)
+            centroids.assignment = materialize_alone(nearest)
         return centroids.assignment
 
 
@@ -267,6 +287,5 @@ Space = BroadcastSpace | JoinSpace
 
 def vector_space(features: Features, clusters: int) -> AbstractContextManager[Space]:
     """The space that suits this many clusters, to be used in a ``with`` block."""
-    if model_fits(clusters, features.dimension):
-        return BroadcastSpace(features).cached()
-    return nullcontext(JoinSpace(features))
+    fits = clusters * features.dimension <= MAX_MODEL_CELLS
+    return (BroadcastSpace if fits else JoinSpace)(features).cached()

@@ -39,12 +39,13 @@ def _assigned_once(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     """The assignment of the reviews to the given centroids, and the means that result."""
     assignment = materialize(nearest_centroid(spark, data_dir))
     labelled = features.word_counts(centroids.with_clusters(_corpus(spark, data_dir), assignment))
-    return assignment, materialize(centroids.compute_centroids(labelled, assignment))
+    means = centroids.compute_centroids(labelled, centroids.cluster_sizes(assignment))
+    return assignment, materialize(means)
 
 
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vocabulary: every term with a dense index and its frequencies."""
-    vocabulary = features.build_vocabulary(_corpus(spark, data_dir))
+    vocabulary = features.build_vocabulary(features.term_frequency(_corpus(spark, data_dir)))
     return scratch_store(spark, "vocabulary").save(VOCABULARY, vocabulary)
 
 

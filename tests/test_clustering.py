@@ -8,11 +8,12 @@ import pytest
 
 from sluicebox import cli
 from sluicebox.jobs import clustering as jobs
-from sluicebox.operators import centroids, cluster_profiles, features, kmeans, vector_spaces
+from sluicebox.operators import centroids, cluster_profiles, features, kmeans, skew, vector_spaces
 from sluicebox.plans import clustering as queries
+from sluicebox.session import estimated_bytes
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import CENTROIDS, CORPUS, read_table
-from tests.support import assert_same_rows, rows, written_text
+from tests.support import assert_same_rows, final_plan, rows, settings, written_text
 
 
 def as_matrix(vectors: features.Features) -> np.ndarray:
@@ -110,10 +111,19 @@ def test_planted_topics_are_recovered(three_topics, monkeypatch, fit, limit):
 
 
 @pytest.mark.parametrize("query", [queries.kmeans_learned_report, queries.bisecting_kmeans_report])
-def test_learned_clusters_explain_the_vectors(spark, medium_dir, query):
+def test_learned_clusters_explain_the_vectors_at_any_model_size(
+    spark, medium_dir, monkeypatch, query
+):
+    broadcast = query(spark, medium_dir)
+    monkeypatch.setattr(vector_spaces, "MAX_MODEL_CELLS", 1)
+    joined = query(spark, medium_dir)
+    assert_same_rows(joined, broadcast)
+
     corpus = read_table(spark, medium_dir, "review_texts")
     matrix = as_matrix(features.text_features(corpus, "tfidf"))
-    _, labels, distances, totals = map(np.array, zip(*rows(query(spark, medium_dir))))
+    _, labels, distances, totals = map(np.array, zip(*rows(joined)))
+    assert np.bincount(labels)[1:].min() >= 10
+    assert len(set(zip(map(bytes, matrix), labels))) == len(set(map(bytes, matrix))) < len(matrix)
     assert set(labels) == set(range(1, 9))
     means = np.array([matrix[labels == cluster].mean(axis=0) for cluster in range(1, 9)])
     to_means = (matrix**2).sum(1)[:, None] - 2 * matrix @ means.T + (means**2).sum(1)
@@ -126,10 +136,35 @@ def test_learned_clusters_explain_the_vectors(spark, medium_dir, query):
         assert np.mean(to_means.argmin(axis=1) + 1 == labels) >= 0.9
 
 
+@pytest.mark.parametrize("fit", [kmeans.kmeans, kmeans.bisecting_kmeans])
+@pytest.mark.parametrize(
+    ("texts", "clusters"), [([], 0), (["", " "], 1), (["a", "a", "a a", "a a a", ""], 4)]
+)
+def test_few_different_vectors_each_get_a_cluster(table, fit, texts, clusters):
+    fitted = fit(features.text_features(table(list(enumerate(texts)), CORPUS), "counts"), k=6)
+    assert fitted.ids == list(range(1, clusters + 1))
+    assert [row[2] for row in rows(fitted.assignment)] == [0] * len(texts)
+
+
+def test_a_large_vocabulary_is_joined_without_a_bottleneck(spark, medium_dir, monkeypatch):
+    corpus, heads, real = read_table(spark, medium_dir, "review_texts"), [], skew.common_terms
+    expected = features.count_vectors(corpus).toArrow()
+    monkeypatch.setattr(skew, "common_terms", lambda *given: heads.append(real(*given)) or heads[0])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        vectors = features.count_vectors(corpus)
+        plan = final_plan(vectors)
+        assert_same_rows(vectors, expected)
+    assert 0 < estimated_bytes(heads[0]) <= 20 << 10 and "BroadcastHashJoin" in plan
+    assert "SinglePartition" not in plan and "TakeOrdered" not in plan
+    # The texts were tokenised once, for the vocabulary and the vectors alike.
+    assert "review_texts" not in plan and "split(" not in plan
+
+
 def test_silhouettes_equal_the_comparison_of_all_documents(spark, awkward_dir, counts, start):
     weights = features.word_counts(read_table(spark, awkward_dir, "review_texts"))
     assignment = centroids.assign_clusters(weights, start)
-    means = centroids.compute_centroids(centroids.with_clusters(weights, assignment), assignment)
+    labelled = centroids.with_clusters(weights, assignment)
+    means = centroids.compute_centroids(labelled, centroids.cluster_sizes(assignment))
     found = rows(cluster_profiles.silhouettes(weights, assignment, means))
     matrix, labels = as_matrix(counts), np.array([row[1] for row in found])
     for vector, (_, own, score) in zip(matrix, found, strict=True):
