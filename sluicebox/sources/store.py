@@ -3,15 +3,17 @@
 Every change writes its tables to a new folder, ``<commit number>/batch-<id>-<attempt>``, and then
 adds an empty marker file. Readers ignore folders without the marker, so they see the old tables or
 the new ones, never a mixture. Publishing renames and overwrites nothing, which makes it safe on
-object stores. A store has one writer at a time.
+object stores. A store has one writer at a time. Opening it and reading a table take a number of
+listings that grows only with the logarithm of its commits.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +22,14 @@ from sluicebox.sources.filesystem import Folder
 from sluicebox.sources.scratch import scratch_path
 
 MARKER = "_COMMITTED"
+EARLIER = ".earlier"
 # A long-running writer removes its own superseded files once they are this many commits old.
 KEPT_COMMITS = 32
+BUCKETS = 1024
 
 Transform = Callable[[DataFrame], DataFrame]
+# The number of a commit and the name of a folder in it.
+Part = tuple[int, str]
 
 
 @dataclass(frozen=True)
@@ -33,42 +39,71 @@ class Table:
     name: str
     schema: str
 
-    def parts(self, commit: int) -> list[int]:
-        """The commits whose files make up the table as of ``commit``."""
-        return [commit] if commit else []
+    def parts(self, commit: int) -> list[Part]:
+        """The folders that make up the table as of ``commit``."""
+        return [(commit, self.name)] if commit else []
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Turn the rows of several parts into the table's contents."""
         return rows
 
 
+def _surviving(commit: int, fan_in: int) -> list[int]:
+    """The commits that no later one has absorbed.
+
+    Every ``fan_in``-th commit absorbs those since the last such, every ``fan_in``-th of these all
+    since the last of those, and so on. So a row is rewritten, and a reader opens parts, only
+    logarithmically often.
+    """
+    survivors, span = [], 1
+    while commit:
+        while commit % (span * fan_in) == 0:
+            span *= fan_in
+        survivors.append(commit)
+        commit -= span
+    return survivors[::-1]
+
+
 @dataclass(frozen=True)
 class AppendTable(Table):
-    """A table to which each commit adds rows."""
+    """A table to which each commit adds rows. Those that a commit absorbs lie beside its own."""
+
+    fan_in: int = 32
 
-    def parts(self, commit: int) -> list[int]:
-        return list(range(1, commit + 1))
+    def parts(self, commit: int) -> list[Part]:
+        own = [(number, self.name) for number in _surviving(commit, self.fan_in)]
+        return [(n, f"{name}{EARLIER}") for n, name in own if n % self.fan_in == 0] + own
 
 
 @dataclass(frozen=True)
 class MergeTable(Table):
     """A table into which each commit merges rows by key, using the aggregation ``merge``.
 
-    Rewriting the whole table for every batch would cost quadratic time. Instead every second commit
-    absorbs the one before it, every fourth the three before it, and so on. After n commits a row
-    has been rewritten at most log n times and a reader merges at most log n parts. Files are
-    sorted by the column ``sorted_by``, if given, so that a filter on it skips most of each.
+    Files are sorted by the column ``sorted_by``, so that a filter on it skips most of each, or by a
+    hash of the column ``bucketed_by``, so that reading a few of its keys does.
     """
 
     merge: Transform
     sorted_by: str | None = None
+    bucketed_by: str | None = None
+    fan_in: int = 2
 
-    def parts(self, commit: int) -> list[int]:
-        return [*self.parts(commit & (commit - 1)), commit] if commit else []
+    def parts(self, commit: int) -> list[Part]:
+        return [(number, self.name) for number in _surviving(commit, self.fan_in)]
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows)
 
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
+        return F.pmod(F.xxhash64(self.bucketed_by), F.lit(BUCKETS))
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written."""
+        if self.bucketed_by:
+            return rows.withColumn("_bucket", self.bucket()).sortWithinPartitions("_bucket")
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+
 
 def newest(keys: Sequence[str], rising: str) -> Transform:
     """A merge that keeps, for each key, the row with the highest value in the column ``rising``."""
@@ -86,23 +121,25 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
-        markers = self._root.glob(f"*/*/{MARKER}")
-        self._folders = sorted("/".join(marker.split("/")[-3:-1]) for marker in markers)
-        numbers = [int(folder.split("/")[0]) for folder in self._folders]
-        if numbers != list(range(1, len(numbers) + 1)):
-            raise RuntimeError(f"{path} has missing commits or was written by two jobs at once")
+        self._folders: dict[int, str] = {}
         self._draft: str | None = None
-        self._written: dict[Table, set[int]] = {}
+        self._written: dict[Table, set[Part]] = {}
+        # Commits are numbered without gaps, so the last is found by doubling and halving.
+        beyond = 1
+        while self._folder(beyond):
+            beyond *= 2
+        unused = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._folder(n))
+        self._version = unused - 1
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._folders)
+        return self._version
 
     @property
     def last_batch(self) -> int | None:
         """The batch id given to the latest commit, if there is one."""
-        return int(self._folders[-1].split("-")[1]) if self._folders else None
+        return int(self._folder(self.version).split("-")[1]) if self.version else None
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The committed contents of ``table``; empty before the first commit.
@@ -110,47 +147,53 @@ class Store:
         Given ``keys``, only the rows that match one of them are picked, before parts are merged.
         """
         parts = table.parts(self.version)
-        rows = self._scan(table, parts)
+        if keys is not None and parts and getattr(table, "bucketed_by", None) in keys.columns:
+            (touched,) = keys.agg(F.collect_set(table.bucket())).first()
+            rows = self._scan(f"{table.schema}, _bucket bigint", parts)
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, [-1, *touched]))})").drop("_bucket")
+        else:
+            rows = self._scan(table.schema, parts)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         return table.combine(rows) if len(parts) > 1 else rows
 
     def last_part(self, table: Table) -> DataFrame:
         """The rows that the latest commit wrote to ``table``."""
-        return self._scan(table, table.parts(self.version)[-1:])
+        return self._scan(table.schema, table.parts(self.version)[-1:])
 
     @contextmanager
     def commit(self, batch_id: int = 0) -> Iterator[None]:
         """Publish the writes made inside the block together, or none of them if it fails."""
-        number = f"{self.version + 1:010d}"
-        self._draft = draft = f"{number}/batch-{batch_id}-{uuid4().hex}"
+        number = self.version + 1
+        self._draft = draft = f"{number:010d}/batch-{batch_id}-{uuid4().hex}"
         self._root.make(draft)
         try:
             yield
         finally:
             self._draft = None
-        if self._root.glob(f"{number}/*/{MARKER}"):
+        if self._folder(number):
             raise RuntimeError(f"another job has written to {self._root.path} in the meantime")
-        if self._folders and (missing := self._tables(self._folders[-1]) - self._tables(draft)):
+        before = self._tables(self._folder(self.version)) if self.version else set()
+        if missing := before - self._tables(draft):
             raise RuntimeError(f"a commit to {self._root.path} must also write {sorted(missing)}")
         self._root.touch(f"{draft}/{MARKER}")
-        self._folders.append(draft)
+        self._folders[number], self._version = draft, number
         self._discard_superseded()
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace, extend or merge into ``table`` in the open commit; return the part written."""
         if self._draft is None:
             raise RuntimeError("write() needs an open commit()")
-        number = self.version + 1
-        columns = StructType.fromDDL(table.schema)
+        before, after = set(table.parts(self.version)), set(table.parts(self.version + 1))
+        columns, absorbed = StructType.fromDDL(table.schema), sorted(before - after)
+        rows, path = rows.to(columns), f"{self._root.path}/{self._draft}/{table.name}"
         if isinstance(table, MergeTable):
-            absorbed = sorted(set(table.parts(self.version)) - set(table.parts(number)))
-            rows = table.combine(self._scan(table, absorbed).unionByName(rows.to(columns)))
-            rows = rows.sortWithinPartitions(table.sorted_by) if table.sorted_by else rows
-        path = f"{self._root.path}/{self._draft}/{table.name}"
-        rows.to(columns).write.parquet(path)
-        if not isinstance(table, AppendTable):
-            self._written.setdefault(table, set()).add(number)
+            merged = table.combine(self._scan(table.schema, absorbed).union(rows))
+            rows = table.arranged(merged.to(columns))
+        elif isinstance(table, AppendTable) and absorbed:
+            self._scan(table.schema, absorbed).hint("rebalance").write.parquet(path + EARLIER)
+        rows.write.parquet(path)
+        self._written.setdefault(table, set()).update(after - before)
         return self.spark.read.schema(columns).parquet(path)
 
     def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -164,22 +207,34 @@ class Store:
             self.write(table, rows)
         return self.read(table)
 
+    def _folder(self, commit: int) -> str | None:
+        """The folder of a commit, if it has been published."""
+        if commit not in self._folders:
+            markers = self._root.glob(f"{commit:010d}/*/{MARKER}")
+            if len(markers) > 1:
+                raise RuntimeError(f"{self._root.path} was written by two jobs at once")
+            self._folders.update((commit, "/".join(own.split("/")[-3:-1])) for own in markers)
+        return self._folders.get(commit)
+
     def _tables(self, folder: str) -> set[str]:
-        return {path.rpartition("/")[2] for path in self._root.glob(f"{folder}/*")} - {MARKER}
+        names = (path.rpartition("/")[2] for path in self._root.glob(f"{folder}/*"))
+        return {name.removesuffix(EARLIER) for name in names} - {MARKER}
 
-    def _scan(self, table: Table, commits: list[int]) -> DataFrame:
-        paths = [f"{self._root.path}/{self._folders[n - 1]}/{table.name}" for n in commits]
-        if not paths:
-            return self.spark.range(0).select().to(StructType.fromDDL(table.schema)).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def _scan(self, schema: str, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return self.spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
+        if not all(self._folder(commit) for commit, _ in parts):
+            raise RuntimeError(f"{self._root.path} has missing commits")
+        paths = [f"{self._root.path}/{self._folder(commit)}/{name}" for commit, name in parts]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _discard_superseded(self) -> None:
         oldest = max(self.version - KEPT_COMMITS, 0)
-        for table, commits in self._written.items():
-            superseded = {n for n in commits if n < oldest} - set(table.parts(oldest))
-            for number in superseded:
-                self._root.discard(self._folders[number - 1], table.name)
-            commits -= superseded
+        for table, parts in self._written.items():
+            superseded = {part for part in parts if part[0] < oldest} - set(table.parts(oldest))
+            for commit, name in superseded:
+                self._root.discard(self._folder(commit), name)
+            parts -= superseded
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:

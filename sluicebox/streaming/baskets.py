@@ -8,6 +8,7 @@ from sluicebox.functions.arrays import as_itemset
 from sluicebox.operators.baskets import words_of
 from sluicebox.operators.support import count_support
 from sluicebox.operators.tabular import union_all
+from sluicebox.session import fits_broadcast
 from sluicebox.sources import tables
 from sluicebox.sources.lines import BASKET_LINES
 from sluicebox.sources.scratch import literal_table, materialize
@@ -16,6 +17,7 @@ from sluicebox.streaming.runner import StreamSpec, run_micro_batches
 
 # The empty set is always counted; its support is the number of baskets.
 SUPPORTS = Table("supports", "words array<string>, support bigint")
+WORD_SALTS = 16
 
 
 def _watch_list(spark: SparkSession, path: str) -> DataFrame:
@@ -23,6 +25,15 @@ def _watch_list(spark: SparkSession, path: str) -> DataFrame:
     return watched.withColumn("words", as_itemset(F.col("words")))
 
 
+def _with_watched_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """A stream cannot be sampled for its hot words, so a long watch list is salted throughout."""
+    if fits_broadcast(words):
+        return pairs.join(F.broadcast(words), "word", "left")
+    copies = words.withColumn("salt", F.expr(f"explode(sequence(0L, {WORD_SALTS - 1}L))"))
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("line_id"), F.lit(WORD_SALTS)))
+    return salted.join(copies, ["word", "salt"], "left")
+
+
 def _running_baskets(pairs: DataFrame) -> DataFrame:
     """A stream of each touched basket and of line counts, in total and negated for this batch.
 
@@ -67,7 +78,7 @@ def start_watched_support(spark: SparkSession, spec: StreamSpec, watch_path: str
         store.write(SUPPORTS, supports.agg(F.sum("support").alias("support")))
 
     pairs = BASKET_LINES.valid_rows(spec.read(spark, tables.LINES))
-    marked = pairs.join(materialize(words_of(wanted)), "word", "left")
+    marked = _with_watched_words(pairs, materialize(words_of(wanted)))
     watched_pairs = marked.selectExpr("review", "wanted AS word")
     return run_micro_batches(_running_baskets(watched_pairs), spec, step)
 

@@ -113,8 +113,9 @@ def start_trending_hashtags(
 
     def step(batch: DataFrame, store: Store) -> None:
         counts = posts.hashtag_counts(batch, ["hour"])
-        touched = F.col("hour").isin(batch.agg(F.collect_set("hour")).first()[0])
-        totals = _hourly_sums(union_all(store.read(HOURLY_COUNTS).where(touched), counts))
+        span = F.col("hour").between(*batch.agg(F.min("hour"), F.max("hour")).first())
+        earlier = store.read(HOURLY_COUNTS, batch.select("hour")).where(span)
+        totals = _hourly_sums(union_all(earlier, counts))
         rankings = posts.hottest(totals, k, ["hour"]).groupBy("hour")
         tags = F.collect_list(F.struct("pos", "tag", "occurrences")).alias("tags")
         version = F.lit(store.version).alias("version")

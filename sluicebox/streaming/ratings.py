@@ -29,9 +29,16 @@ def _requests_added(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR).agg(*alike, F.sum("requests").alias("requests"))
 
 
-CURRENT_RATINGS = MergeTable("ratings", f"{tables.RATINGS}, line_id bigint", latest_ratings)
+CURRENT_RATINGS = MergeTable(
+    "ratings", f"{tables.RATINGS}, line_id bigint", latest_ratings, bucketed_by="user_id"
+)
 # Counting each value of stars lets a rating be taken back exactly, as a float total would not.
-TALLIES = MergeTable("tallies", "business_id string, stars double, ratings bigint", _tallied)
+TALLIES = MergeTable(
+    "tallies",
+    "business_id string, stars double, ratings bigint",
+    _tallied,
+    bucketed_by="business_id",
+)
 MEANS = MergeTable(
     "means",
     "business_id string, ratings bigint, mean_stars double, version int",

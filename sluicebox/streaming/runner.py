@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.session import estimated_bytes, shuffle_partitions, shuffle_width
 from sluicebox.sources.filesystem import Folder
-from sluicebox.sources.scratch import scratch_path
+from sluicebox.sources.scratch import scratch_path, scratch_scope
 from sluicebox.sources.store import Store, Table
 
 BATCH_INTERVAL = "10 seconds"
@@ -50,7 +50,8 @@ def run_micro_batches(stream: DataFrame, spec: StreamSpec, step: Step) -> Stream
     """Call ``step(batch, store)`` for each non-empty batch, inside one commit to ``spec.output``.
 
     If Spark repeats a batch after a failure, it was either committed and is now skipped, or left
-    nothing that readers see. An aggregated stream hands ``step`` the groups that changed.
+    nothing that readers see. An aggregated stream hands ``step`` the groups that changed. The
+    intermediate tables and broadcasts of a batch are freed when it ends.
     """
     store = Store(stream.sparkSession, spec.output)
     orphaned = store.version and not Folder(stream.sparkSession, spec.checkpoint).glob("offsets/*")
@@ -62,7 +63,7 @@ def run_micro_batches(stream: DataFrame, spec: StreamSpec, step: Step) -> Stream
         try:
             # Counting also makes stateful operators save their state when the batch is skipped.
             if batch.count() and batch_id != store.last_batch:
-                with store.commit(batch_id):
+                with scratch_scope(), store.commit(batch_id):
                     step(batch, store)
         finally:
             batch.unpersist()

@@ -1,15 +1,23 @@
 """Atomic commits, merging by key, and the shared folder."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from sluicebox.session import run_concurrently
 from sluicebox.sources import store as stores
 from sluicebox.sources.filesystem import Folder
-from sluicebox.sources.scratch import materialize, shared_folder
+from sluicebox.sources.scratch import (
+    broadcast,
+    materialize,
+    materialize_alone,
+    scratch_scope,
+    shared_folder,
+)
 from sluicebox.sources.store import AppendTable, MergeTable, Store, Table
-from tests.support import rows
+from tests.support import final_plan, rows
 
 SCHEMA = "key string, n bigint"
 LATEST = Table("latest", SCHEMA)
@@ -34,6 +42,41 @@ def test_tables_are_replaced_extended_or_merged(spark, table, tmp_path, monkeypa
     assert [len(list(tmp_path.glob(f"*/*/{name}"))) for name in ("latest", "sums")] == [2, 3]
 
 
+def test_a_long_history_is_opened_and_read_through_few_paths(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "KEPT_COMMITS", 1)
+    log, store = AppendTable("log", SCHEMA, fan_in=3), Store(spark, str(tmp_path))
+    for n in range(30):
+        with store.commit(n):
+            store.write(log, table([("a", n)], SCHEMA))
+
+    listings, real_glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *given: listings.append(given) or real_glob(*given))
+    reopened = Store(spark, str(tmp_path))
+    assert rows(reopened.read(log)) == [("a", n) for n in range(30)]
+    assert rows(reopened.last_part(log)) == [("a", 29)] and reopened.last_batch == 29
+    assert len(listings) <= 12 and not any(pattern.startswith("*") for _, pattern in listings)
+    assert len(reopened.read(log).inputFiles()) == 4
+    assert len(list(tmp_path.glob("*/*/log*"))) == 6
+
+
+def test_a_few_keys_are_read_from_their_buckets_only(spark, table, tmp_path):
+    bucketed, store = replace(SUMS, bucketed_by="key"), Store(spark, str(tmp_path))
+    for _ in range(3):
+        store.save(bucketed, spark.range(5000).selectExpr("string(id) AS key", "id AS n"))
+    picked = store.read(bucketed, table([("7",), ("4000",), ("absent",)], "key string"))
+    assert rows(picked) == [("4000", 12_000), ("7", 21)]
+    assert "PushedFilters: [In(_bucket" in final_plan(picked)
+
+
+def test_a_scope_frees_what_was_made_inside_it(spark):
+    with scratch_scope():
+        (inner,) = run_concurrently(spark, materialize, [spark.range(3)])
+        shared, folder = broadcast(spark, [1]), Folder(spark, inner.inputFiles()[0].rpartition("/")[0])
+        assert folder.glob("*") and shared._jbroadcast.isValid()
+    assert not folder.glob("*") and not shared._jbroadcast.isValid()
+    assert materialize_alone(lambda: materialize(spark.range(3))).count() == 3
+
+
 def test_a_failed_commit_is_invisible_and_can_be_retried(spark, table, tmp_path):
     store = Store(spark, str(tmp_path))
     store.save(LATEST, table([("old", 1)], SCHEMA))
