@@ -8,9 +8,9 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(left: str, right: str, size: int) -> Column:
+def dot(left: str, right: str, end: int, start: int = 0) -> Column:
     """Dot product of two short vector columns, unrolled so that it stays in generated code."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(size)))
+    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(start, end)))
 
 
 def squared_distance(left: Column, right: Column) -> Column:

@@ -23,10 +23,10 @@ def predict(recommender: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Train ``item_cf`` or ``als`` and give ``prediction`` and ``method`` for each test pair."""
     if recommender not in RECOMMENDERS:
         raise ValueError(f"unknown recommender {recommender!r}; choose from {RECOMMENDERS}")
-    matrix, pairs = rating_matrix(train), distinct_pairs(test)
+    matrix, pairs = rating_matrix(train), materialize(distinct_pairs(test))
     if recommender == "als":
         return als_predict(als_fit(matrix), pairs)
-    return item_cf_predict(item_cf_fit(matrix), pairs).drop("neighbours")
+    return item_cf_predict(item_cf_fit(matrix, pairs), pairs).drop("neighbours")
 
 
 def _report_errors(test: DataFrame, predictions: DataFrame, path: str) -> DataFrame:

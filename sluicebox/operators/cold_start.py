@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.ratings import KINDS, OWNER, of_kind, shrunk_mean
-from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.skew import lookup_join, sampled_sizes
+from sluicebox.session import fits_broadcast
+from sluicebox.sources.scratch import stored
 
 WARM = "warm"
 COLD_KINDS = NEW_USER, NEW_BUSINESS, BOTH_NEW = "new_user", "new_business", "both_new"
@@ -16,9 +18,11 @@ def classify_cold_start(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     The structs hold whatever the owner table ``owners`` knows about the two.
     """
     facts = F.struct(*owners.drop(*OWNER).columns)
+    asked = pairs = pairs if fits_broadcast(owners) else stored(pairs)
     for kind in KINDS:
-        known = of_kind(owners, kind).select(f"{kind}_id", facts.alias(kind))
-        pairs = lookup_join(pairs, known, [f"{kind}_id"], "left")
+        key = [f"{kind}_id"]
+        known = of_kind(owners, kind).select(*key, facts.alias(kind))
+        pairs = lookup_join(pairs, known, key, "left", sizes=sampled_sizes(asked, key))
     user, business = F.col("user").isNotNull(), F.col("business").isNotNull()
     kind = F.when(user & business, WARM).when(business, NEW_USER).when(user, NEW_BUSINESS)
     return pairs.withColumn("pair_kind", kind.otherwise(BOTH_NEW))

@@ -1,6 +1,7 @@
 """Scoring of predictions against held-out ratings."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def item_cf_errors(
 
 def compare_recommenders(matrix: RatingMatrix, test: DataFrame) -> DataFrame:
     """Held-out error of the overall mean and both recommenders, per ``pair_kind`` and in all."""
-    fits = [item_cf.item_cf_fit, als.als_fit]
+    fits = [partial(item_cf.item_cf_fit, requests=test), als.als_fit]
     item_model, factor_model = run_concurrently(test.sparkSession, lambda fit: fit(matrix), fits)
     by_als = als.als_predict(factor_model, distinct_pairs(test))
     by_als = by_als.withColumnsRenamed({"prediction": "by_als", "method": "kind"})

@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.operators import similarity
 from sluicebox.operators.cold_start import WARM, classify_cold_start, fallback
 from sluicebox.operators.matrix import OWNERS_SCHEMA, RatingMatrix, with_original_ids
 from sluicebox.operators.ordering import top_k
-from sluicebox.operators.ratings import PAIR
-from sluicebox.operators.similarity import heavy_users, positive_neighbours
+from sluicebox.operators.ratings import PAIR, of_kind
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import checkpoint, literal_table, materialize
+from sluicebox.sources.scratch import literal_table, materialize, materialize_alone
 from sluicebox.sources.store import Store, Table
 
 # With fewer neighbours than this, SHRINKAGE of the prediction comes from the overall mean.
@@ -29,7 +29,7 @@ NEIGHBOURS = Table(
     "neighbours", "business_id bigint, neighbour_id bigint, co_raters bigint, similarity double"
 )
 OWNERS = Table("owners", OWNERS_SCHEMA)
-SUMMARY = Table("summary", "overall_mean double, heavy_users array<bigint>")
+SUMMARY = Table("summary", "overall_mean double, longest_history bigint")
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,11 @@ class ItemModel:
     neighbours: DataFrame
     owners: DataFrame
     overall_mean: float | None
-    heavy_users: list[int]
+    longest_history: int
 
     def save(self, store: Store) -> None:
         """Write the model to ``store`` in one commit."""
-        figures = [(self.overall_mean, self.heavy_users)]
+        figures = [(self.overall_mean, self.longest_history)]
         contents = {RATINGS: self.ratings, NEIGHBOURS: self.neighbours, OWNERS: self.owners}
         contents[SUMMARY] = literal_table(store.spark, figures, SUMMARY.schema)
         with store.commit():
@@ -59,11 +59,16 @@ class ItemModel:
         return cls(store.read(RATINGS), store.read(NEIGHBOURS), store.read(OWNERS), *summary)
 
 
-def item_cf_fit(matrix: RatingMatrix) -> ItemModel:
-    """Find every business's neighbours."""
-    heavy = heavy_users(matrix)
-    neighbours = materialize(positive_neighbours(matrix.cells, heavy))
-    return ItemModel(matrix.cells, neighbours, matrix.owners, matrix.overall_mean, heavy)
+def item_cf_fit(matrix: RatingMatrix, requests: DataFrame | None = None) -> ItemModel:
+    """Find every business's neighbours, or only what predicting the given ``requests`` needs."""
+    wanted = None
+    if requests is not None:
+        named = requests.select("business_id").distinct()
+        asked = of_kind(matrix.owners, "business").join(named, "business_id", "left_semi")
+        wanted = asked.selectExpr("idx AS business_id")
+    neighbours = materialize_alone(lambda: similarity.positive_neighbours(matrix, wanted))
+    figures = matrix.overall_mean, matrix.longest_history
+    return ItemModel(matrix.cells, neighbours, matrix.owners, *figures)
 
 
 def top_neighbours(model: ItemModel, count: int = 10) -> DataFrame:
@@ -71,7 +76,7 @@ def top_neighbours(model: ItemModel, count: int = 10) -> DataFrame:
     order = [F.round("similarity", 9).desc(), F.desc("co_raters"), "neighbour_id"]
     others = model.neighbours.where("business_id != neighbour_id")
     ranked = top_k(others, order, count, ["business_id"])
-    ranked = ranked.select("business_id", "pos", "neighbour_id", "co_raters", "similarity")
+    ranked = materialize(ranked.select("business_id", "pos", *others.columns[1:]))
     return with_original_ids(ranked, model.owners, business_id="business", neighbour_id="business")
 
 
@@ -82,18 +87,20 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
     the other way about, since walking a huge history once per request would take quadratic time.
     """
     warm = classified.where(F.col("pair_kind") == WARM)
-    pairs = warm.selectExpr("user.idx AS user_id", "business.idx AS business_id")
+    is_heavy = F.col("user.ratings") > similarity.LONG_HISTORY
+    ordinary, heavy = (
+        warm.where(chosen).selectExpr("user.idx AS user_id", "business.idx AS business_id")
+        for chosen in (~is_heavy, is_heavy)
+    )
     history = model.ratings.withColumnRenamed("business_id", "neighbour_id")
     neighbours = model.neighbours.drop("co_raters")
-    is_heavy = F.col("user_id").isin(model.heavy_users)
 
-    ordinary = history.where(~is_heavy)
-    rated = lookup_join(pairs.where(~is_heavy), ordinary, ["user_id"], fans_out=True)
+    rated = lookup_join(ordinary, history, ["user_id"], fans_out=True)
     # Both sides are plain shuffles, so adaptive execution splits a hot pair of businesses.
     rows = rated.join(neighbours, ["business_id", "neighbour_id"])
-    if model.heavy_users:
-        near = lookup_join(neighbours, pairs.where(is_heavy), ["business_id"])
-        rows = rows.unionByName(near.join(history.where(is_heavy), ["user_id", "neighbour_id"]))
+    if model.longest_history > similarity.LONG_HISTORY:
+        near = lookup_join(neighbours, heavy, ["business_id"], fans_out=True)
+        rows = rows.unionByName(near.join(history, ["user_id", "neighbour_id"]))
     return rows
 
 
@@ -121,7 +128,7 @@ def neighbourhoods(model: ItemModel, pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has one row per user and business, and its other columns are kept.
     """
-    classified = checkpoint(classify_cold_start(pairs, model.owners))
+    classified = materialize(classify_cold_start(pairs, model.owners))
     sums = expand_history(model, classified).groupBy(*PAIR).agg(*_evidence_sums())
     sums = sums.withColumnsRenamed({"user_id": "user_idx", "business_id": "business_idx"})
     same_pair = F.expr("user.idx = user_idx AND business.idx = business_idx")

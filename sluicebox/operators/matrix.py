@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from sluicebox.operators.ordering import with_position
 from sluicebox.operators.ratings import OWNER, clean_ratings, encode_ids, of_kind, rating_means
-from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.skew import lookup_join, sampled_sizes
 from sluicebox.sources.scratch import materialize
 
 OWNERS_SCHEMA = "kind string, owner_id string, idx bigint, ratings bigint, mean_stars double"
@@ -20,7 +20,8 @@ class RatingMatrix:
     """``cells`` are ``(user_id, business_id, stars)`` with each id replaced by its ``idx``.
 
     ``owners`` has the count, mean and ``idx`` of every user and business. The two kinds share one
-    range of indices, and within a kind the indices sort as the ids do.
+    range of indices, and within a kind the indices sort as the ids do. ``longest_history`` is the
+    most ratings that one user has.
     """
 
     cells: DataFrame
@@ -38,7 +39,7 @@ def rating_matrix(train: DataFrame) -> RatingMatrix:
     summary = owners.selectExpr(
         "count(*)",
         "nvl(sum(ratings), 0) DIV 2",
-        "nvl(max(ratings), 0)",
+        "nvl(max(IF(kind = 'user', ratings, 0)), 0)",
         "sum(ratings * mean_stars) / sum(ratings)",
     ).first()
     cells = encode_ids(ratings, owners).select("user_idx", "business_idx", "stars")
@@ -50,5 +51,6 @@ def with_original_ids(rows: DataFrame, owners: DataFrame, **kinds: str) -> DataF
     decoded = rows
     for column, kind in kinds.items():
         ids = of_kind(owners, kind).selectExpr(f"idx AS {column}", f"{kind}_id AS _id")
-        decoded = lookup_join(decoded, ids, [column]).drop(column).withColumnRenamed("_id", column)
+        decoded = lookup_join(decoded, ids, [column], sizes=sampled_sizes(rows, [column]))
+        decoded = decoded.drop(column).withColumnRenamed("_id", column)
     return decoded.select(*rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.numbers import is_finite
 from sluicebox.functions.text import is_filled
 from sluicebox.operators.ordering import with_group_position
-from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.skew import lookup_join, sampled_sizes
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.scratch import materialize
 
@@ -50,6 +50,11 @@ def of_kind(owners: DataFrame, kind: str) -> DataFrame:
     return rows.withColumnRenamed("owner_id", f"{kind}_id")
 
 
+def rating_counts(owners: DataFrame, kind: str) -> DataFrame:
+    """The ``rows`` that each index of one kind has among indexed ratings, for finding hot keys."""
+    return of_kind(owners, kind).selectExpr(f"idx AS {kind}_id", "ratings AS rows")
+
+
 def overall_mean(ratings: DataFrame) -> float | None:
     """The mean of all ratings, or None without any."""
     return ratings.agg(F.avg("stars")).first()[0]
@@ -119,10 +124,12 @@ def encode_ids(rows: DataFrame, dictionary: DataFrame, inverse: bool = False) ->
 
     Rows with a key that the dictionary lacks are dropped.
     """
+    encoded = rows
     for kind in KINDS:
         entries = of_kind(dictionary, kind).selectExpr(f"{kind}_id", f"idx AS {kind}_idx")
-        rows = lookup_join(rows, entries, [f"{kind}_idx" if inverse else f"{kind}_id"])
-    return rows
+        key = [f"{kind}_idx" if inverse else f"{kind}_id"]
+        encoded = lookup_join(encoded, entries, key, sizes=sampled_sizes(rows, key))
+    return encoded
 
 
 def most_rated(ratings: DataFrame, count: int) -> list[str]:

@@ -1,41 +1,43 @@
 """Pearson similarity of businesses over their common raters.
 
-The correlation follows from six sums per pair of businesses. Sums are added up before they are
-shuffled, can be gathered from several sources, and can be adjusted when ratings change.
+The correlation follows from a few sums per pair of businesses. Sums are added up before they are
+shuffled, can be gathered from several sources, and can be adjusted when ratings change. The rare
+pairs whose sums cannot be trusted, because their stars are very close, huge or tiny, are counted
+again from centred and scaled values.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.numbers import is_finite, long_array, lookup
+from sluicebox.functions.numbers import is_finite
 from sluicebox.operators.matrix import RatingMatrix
-from sluicebox.operators.ratings import of_kind
+from sluicebox.operators.ratings import rating_counts
 from sluicebox.operators.skew import lookup_join, tiled_pairs
 from sluicebox.operators.tabular import union_all
-from sluicebox.session import fits_broadcast
 from sluicebox.sources.scratch import materialize
 
 BUSINESSES = ["business_a", "business_b"]
-SUMS = ["co_raters", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
+# The last two count the stars that are not small multiples of a quarter, and so may get rounded.
+SUMS = ["co_raters", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab", "inexact_a", "inexact_b"]
+# Sums of so many stars up to 16 in quarter steps, and their products, fit a double exactly.
+MAX_EXACT_RATERS = 1 << 20
 
 # Similarities this close to zero are floating-point noise.
 ZERO_TOLERANCE = 1e-9
-# Ratings count as constant if their variance is under this share of their mean square.
-CONSTANT_TOLERANCE = 1e-12
+# Rounded sums are trusted while the variance is over this share of the mean square.
+MIN_RELATIVE_SPREAD = 1e-4
 # A sum of squares that shrinks by more than this factor has lost too many digits to be kept.
 MAX_CANCELLATION = 100
 
-# Up to this many users with more ratings than LONG_HISTORY are handled without pairing.
-MAX_HEAVY_USERS = 32
+# A user with more ratings than this is heavy: the history is not paired out if that can be avoided.
 LONG_HISTORY = 1000
 
 
 def _terms(a: Column, b: Column) -> dict[str, Column]:
     """What a user who gave the stars ``a`` and ``b`` adds to each sum; zero if one is missing."""
     rated_both = a.isNotNull() & b.isNotNull()
-    terms = [F.lit(1), a, b, a * a, b * b, a * b]
+    inexact = [((F.rint(4 * stars) != 4 * stars) | (F.abs(stars) > 16)).cast("int") for stars in (a, b)]
+    terms = [F.lit(1), a, b, a * a, b * b, a * b, *inexact]
     return {name: F.when(rated_both, term).otherwise(0) for name, term in zip(SUMS, terms)}
 
 
@@ -47,14 +49,26 @@ def _added_up(terms: DataFrame, *carried: Column) -> DataFrame:
     return terms.groupBy(*BUSINESSES, *carried).agg(*[F.sum(name).alias(name) for name in SUMS])
 
 
-def _with_similarity(sums: DataFrame) -> DataFrame:
-    n, a, b, aa, bb, ab = map(F.col, SUMS)
-    spread_a, spread_b = n * aa - a * a, n * bb - b * b
-    both_vary = (spread_a > CONSTANT_TOLERANCE * n * aa) & (spread_b > CONSTANT_TOLERANCE * n * bb)
-    pearson = F.try_divide(n * ab - a * b, F.sqrt(spread_a * spread_b))
-    defined = (n > 1) & both_vary & (F.abs(pearson) > ZERO_TOLERANCE)
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return sums.withColumn("similarity", F.when(defined, clamped).otherwise(0.0))
+def _similarity() -> Column:
+    """The correlation from the sums, or null if they cannot be trusted to give it."""
+    n = F.col("co_raters")
+
+    def side(name: str) -> tuple[Column, Column, Column]:
+        total, squares = F.col(f"sum_{name}"), F.col(f"sum_{name}{name}")
+        spread = n * squares - total * total
+        exact = (F.col(f"inexact_{name}") == 0) & (n <= MAX_EXACT_RATERS)
+        ample = squares.between(1e-100, 1e100) & (spread > MIN_RELATIVE_SPREAD * n * squares)
+        return spread, exact & (spread == 0), exact | ample
+
+    (spread_a, constant_a, trusted_a), (spread_b, constant_b, trusted_b) = side("a"), side("b")
+    pearson = F.try_divide(F.expr("co_raters * sum_ab - sum_a * sum_b"), F.sqrt(spread_a * spread_b))
+    undefined = F.when((n == 1) | constant_a | constant_b, 0.0)
+    return undefined.when(trusted_a & trusted_b, _tidied(pearson))
+
+
+def _tidied(pearson: Column) -> Column:
+    within_bounds = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return F.when(is_finite(pearson) & (F.abs(pearson) > ZERO_TOLERANCE), within_bounds).otherwise(0.0)
 
 
 def _rated(ratings: DataFrame) -> DataFrame:
@@ -63,15 +77,17 @@ def _rated(ratings: DataFrame) -> DataFrame:
 
 def _probed_co_ratings(rated: DataFrame, pairs: DataFrame) -> DataFrame:
     """Try only the raters of each pair's less rated business against the other."""
-    sizes = rated.groupBy("business").count()
+    sizes = materialize(rated.groupBy("business").count())
     for business in BUSINESSES:
         pairs = lookup_join(pairs, sizes.toDF(business, f"{business}_size"), [business])
     rarer = "IF(business_a_size <= business_b_size, business_a, business_b) AS business"
     other = "IF(business = business_a, business_b, business_a) AS business"
-    raters = lookup_join(rated, pairs.selectExpr(*BUSINESSES, rarer), ["business"], fans_out=True)
+    by_rarer, sizes = pairs.selectExpr(*BUSINESSES, rarer), sizes.toDF("business", "rows")
+    raters = lookup_join(rated, by_rarer, ["business"], fans_out=True, sizes=sizes)
     probes = raters.selectExpr(*BUSINESSES, "user_id", other, "stars AS rarer_stars")
     return probes.join(rated, ["user_id", "business"]).selectExpr(
-        "*",
+        *BUSINESSES,
+        "user_id",
         "IF(business = business_a, stars, rarer_stars) AS stars_a",
         "IF(business = business_b, stars, rarer_stars) AS stars_b",
     )
@@ -79,81 +95,135 @@ def _probed_co_ratings(rated: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def co_ratings(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The users who rated both businesses of a pair, and their stars; for all or given pairs."""
-    if pairs is None:
-        co_rated = tiled_pairs(_rated(ratings), ["user_id"], "business")
-    else:
-        co_rated = _probed_co_ratings(_rated(ratings), pairs)
+    if pairs is not None:
+        return _probed_co_ratings(_rated(ratings), pairs)
+    co_rated = tiled_pairs(_rated(ratings), ["user_id"], "business")
     return co_rated.select(*BUSINESSES, "user_id", "stars_a", "stars_b")
 
 
+def _recounted(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Fresh sums of ``pairs``, and their similarity from stars rescaled to run from 0 to 1."""
+    co_rated = materialize(co_ratings(ratings, pairs))
+    extremes = [F.expr(f"{end}(stars_{s}) AS {end}_{s}") for s in "ab" for end in ("min", "max")]
+    ranges = materialize(co_rated.groupBy(*BUSINESSES).agg(*extremes))
+
+    def rescaled(side: str) -> Column:
+        """Null if the stars are constant. Halving keeps the widest range from overflowing."""
+        stars, low, high = (F.col(f"{name}_{side}") for name in ("stars", "min", "max"))
+        unit = F.when(is_finite(high - low), 1.0).otherwise(0.5)
+        return F.try_divide(stars * unit - low * unit, high * unit - low * unit)
+
+    a, b = rescaled("a"), rescaled("b")
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    grouped = _with_terms(lookup_join(co_rated, ranges, BUSINESSES)).groupBy(*BUSINESSES)
+    return grouped.agg(*[F.sum(n).alias(n) for n in SUMS], _tidied(pearson).alias("similarity"))
+
+
+def _settled(estimates: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``estimates``, with the pairs whose ``similarity`` is null counted again from ``ratings``."""
+    estimates = materialize(estimates)
+    doubtful = estimates.where("similarity IS NULL").drop(*SUMS, "similarity")
+    if doubtful.isEmpty():
+        return estimates
+    recounted = _recounted(ratings, doubtful.select(*BUSINESSES)).join(doubtful, BUSINESSES)
+    trusted = estimates.where("similarity IS NOT NULL")
+    return trusted.union(materialize(recounted.select(*estimates.columns)))
+
+
 def item_similarity(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """The six sums and the ``similarity`` of all or of the given pairs that have common raters."""
-    return _with_similarity(_added_up(_with_terms(co_ratings(ratings, pairs))))
+    """The sums and the ``similarity`` of all or of the given pairs that have common raters."""
+    sums = _added_up(_with_terms(co_ratings(ratings, pairs)))
+    return _settled(sums.withColumn("similarity", _similarity()), ratings)
 
 
-def heavy_users(matrix: RatingMatrix) -> list[int]:
-    """The indices of the few users with the longest histories, such as shared accounts."""
-    long = of_kind(matrix.owners, "user").where(F.col("ratings") > LONG_HISTORY)
-    return [row.idx for row in long.orderBy(F.desc("ratings"), "idx").take(MAX_HEAVY_USERS)]
+def _cheaper_spared(heavy: DataFrame, costs: DataFrame) -> DataFrame:
+    """The ratings of those users whose summed ``cost`` is less than that of pairing them out."""
+    rows = union_all(heavy.selectExpr("user_id", "1D AS rating"), costs)
+    totals = rows.groupBy("user_id").agg(F.expr("nvl(sum(cost), 0) < pow(sum(rating), 2) AS pays"))
+    return materialize(lookup_join(heavy, materialize(totals.where("pays")), ["user_id"], "semi"))
 
 
-def _each_within(rows: DataFrame, mask: str, parts: list[int], name: str) -> DataFrame:
-    """One row, with the part in column ``name``, for each of ``parts`` that ``mask`` covers."""
-    tried = rows.withColumn(name, F.explode(long_array(parts)))
-    return tried.where(f"{mask} & {name} = {name}")
+def _spared_ratings(heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ratings of the heavy users worth sparing, and what each two of them have both rated.
 
+    Sparing costs a user the overlaps with other heavy users, so it is no gain to those who share
+    most of their businesses with many others. The choice affects the cost, never the result.
+    """
+    duo = ["user_id_a", "user_id_b"]
+
+    def overlaps(rated: DataFrame) -> DataFrame:
+        return tiled_pairs(rated.select("user_id", "business"), ["business"], "user_id")
+
+    crowds = materialize(heavy.groupBy("business").agg(F.expr("count(*) - 1D AS cost")))
+    heavy = _cheaper_spared(heavy, lookup_join(heavy, crowds, ["business"]))
+    shared = overlaps(heavy).groupBy(*duo).agg(F.expr("pow(count(*), 2) AS cost"))
+    heavy = _cheaper_spared(heavy, shared.select(F.explode(F.array(*duo)).alias("user_id"), "cost"))
+    return heavy, overlaps(heavy).select(F.struct(*duo).alias("duo"), "business")
 
-def _similarity_sparing(ratings: DataFrame, heavy: list[int]) -> DataFrame:
-    """Like ``item_similarity``, but only for the pairs that have several common raters.
+
+def _sums_sparing(rated: DataFrame, histories: DataFrame, wanted: str | None) -> DataFrame:
+    """The sums of at least those pairs that have several common raters.
 
     The pairs that a heavy user alone has rated number the square of that history, and their
     similarity is zero. Any other pair is rated by an ordinary user or by two heavy ones. These are
-    listed first, and the heavy users' stars are then looked up for them. Each heavy user is one
-    bit, so that a business carries its heavy raters along as a single number.
+    listed first, and the heavy users' stars are then looked up for them. A business carries a
+    64-bit digest of its heavy raters, which tells most pairs that there is nothing to look up.
     """
-    bits = [1 << place for place in range(len(heavy))]
-    rated, is_heavy = _rated(ratings), F.col("user_id").isin(heavy)
-    bit = lookup(dict(zip(heavy, bits)), F.col("user_id")).cast("long").alias("bit")
-    heavy_stars = materialize(rated.where(is_heavy).select(bit, "business", "stars"))
-    masks = heavy_stars.groupBy("business").agg(F.bit_or("bit").alias("mask"))
-
-    ordinary = materialize(lookup_join(rated.where(~is_heavy), masks, ["business"], "left"))
-    duos = [one | another for one, another in combinations(bits, 2)]
-    overlaps = _each_within(masks.where(F.bit_count("mask") > 1), "mask", duos, "duo")
+    long = histories.where(F.col("rows") > LONG_HISTORY)
+    heavy = lookup_join(rated, long, ["user_id"], "semi", sizes=histories)
+    spared, overlaps = _spared_ratings(materialize(heavy.select("user_id", "business", "stars")))
+    mask = F.expr("bit_or(shiftleft(1L, pmod(hash(user_id), 64))) AS mask")
+    masks = materialize(spared.groupBy("business").agg(mask))
+    marked = lookup_join(rated, masks, ["business"], "left")
+    users = materialize(spared.select("user_id").distinct())
+    ordinary = materialize(lookup_join(marked, users, ["user_id"], "anti", sizes=histories))
+    facts = materialize(marked.where("mask IS NOT NULL").drop("user_id", "stars").distinct())
+    overlaps = materialize(lookup_join(overlaps, facts, ["business"]))
     listed = union_all(
-        tiled_pairs(ordinary, ["user_id"], "business"), tiled_pairs(overlaps, ["duo"], "business")
+        tiled_pairs(ordinary, ["user_id"], "business", histories, wanted),
+        tiled_pairs(overlaps, ["duo"], "business", wanted=wanted),
     )
-    sums = _added_up(_with_terms(listed), F.expr("nvl(mask_a & mask_b, 0)").alias("shared"))
-    sums = materialize(sums.where("co_raters + bit_count(shared) > 1"))
-
+    sums = materialize(_added_up(_with_terms(listed), F.expr("nvl(mask_a & mask_b, 0) AS shared")))
     complete, partial = sums.where("shared = 0").drop("shared"), sums.where("shared != 0")
-    missing = _each_within(partial, "shared", bits, "bit").select(*BUSINESSES, "bit")
-    for business, stars in zip(BUSINESSES, ("stars_a", "stars_b")):
-        missing = lookup_join(missing, heavy_stars.toDF("bit", business, stars), ["bit", business])
-    completed = _added_up(union_all(partial, _with_terms(missing)))
-    return _with_similarity(union_all(complete, completed))
+    missing = _probed_co_ratings(spared, partial.select(*BUSINESSES))
+    return union_all(complete, _added_up(union_all(partial, _with_terms(missing))))
 
 
-def positive_neighbours(ratings: DataFrame, heavy: list[int]) -> DataFrame:
+def positive_neighbours(matrix: RatingMatrix, businesses: DataFrame | None = None) -> DataFrame:
     """``(business_id, neighbour_id, co_raters, similarity)`` wherever similarity is positive.
 
-    Both directions are listed, and a business whose ratings vary is its own neighbour. ``heavy``
-    comes from ``heavy_users``; it affects the cost, never the result.
+    Both directions are listed, and a business whose ratings vary is its own neighbour. Given a
+    table of distinct ``business_id`` indices, only the pairs that include one of them are formed.
     """
-    similar = _similarity_sparing(ratings, heavy) if heavy else item_similarity(ratings)
+    figures = [F.count("*").alias("raters"), (F.min("stars") < F.max("stars")).alias("varies")]
+    rated = _rated(matrix.cells)
+    varying = rated.groupBy("business").agg(*figures).where("varies").drop("varies")
+    wanted = None if businesses is None else "wanted"
+    if wanted:
+        marks = businesses.selectExpr("business_id AS business", "true AS wanted")
+        varying = varying.join(marks, "business", "left").fillna(False, wanted)
+    varying = materialize(varying)
+    sizes = varying.selectExpr("business", "raters AS rows")
+    rated = lookup_join(rated, varying.drop("raters"), ["business"], sizes=sizes)
+
+    histories = rating_counts(matrix.owners, "user")
+    if matrix.longest_history > LONG_HISTORY:
+        sums = _sums_sparing(materialize(rated), histories, wanted)
+    else:
+        sums = _added_up(_with_terms(tiled_pairs(rated, ["user_id"], "business", histories, wanted)))
+    estimates = sums.select(*BUSINESSES, "co_raters", _similarity().alias("similarity"))
+    similar = _settled(estimates.where("co_raters > 1 AND nvl(similarity, 1) > 0"), matrix.cells)
     both_ways = "stack(2, business_a, business_b, business_b, business_a)"
     others = similar.where("similarity > 0").selectExpr(both_ways, "co_raters", "similarity")
-    itself = (
-        ratings.groupBy("business_id")
-        .agg(F.count("*").alias("raters"), (F.min("stars") < F.max("stars")).alias("varies"))
-        .where("varies")
-        .select("business_id", "business_id", "raters", F.lit(1.0))
-    )
+    itself = varying.select("business", "business", "raters", F.lit(1.0))
     return others.union(itself).toDF("business_id", "neighbour_id", "co_raters", "similarity")
 
 
-def _sum_changes(merged: DataFrame) -> DataFrame:
-    """How a merge of ratings changes the sums of each pair that it touches."""
+def sum_changes(merged: DataFrame) -> DataFrame:
+    """How a merge of ratings changes the sums of each pair it touches, if ``revised`` at all.
+
+    ``merged`` has the whole histories of the users with new lines, as ``merge_ratings`` gives them.
+    """
     history = merged.selectExpr(
         "user_id", "outcome != 'kept' AS touched", "struct(business_id, stars, old_stars) AS other"
     )
@@ -167,33 +237,27 @@ def _sum_changes(merged: DataFrame) -> DataFrame:
     )
     new = _terms(F.col("a.stars"), F.col("b.stars"))
     old = _terms(F.col("a.old_stars"), F.col("b.old_stars"))
-    return _added_up(rows.withColumns({name: new[name] - old[name] for name in SUMS}))
+    revised = F.expr("any(NOT (a.stars <=> a.old_stars AND b.stars <=> b.old_stars)) AS revised")
+    differences = [F.sum(new[name] - old[name]).alias(name) for name in SUMS]
+    return rows.groupBy(*BUSINESSES).agg(*differences, revised)
 
 
-def refreshed_similarities(stored: DataFrame, merged: DataFrame) -> DataFrame:
-    """New sums, ``similarity`` and ``old_similarity`` of the pairs that a merge of ratings touches.
+def refreshed_similarities(stored: DataFrame, changes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """New sums, ``similarity`` and ``old_similarity`` of the pairs in ``sum_changes``.
 
-    ``stored`` is ``item_similarity`` before the merge and ``merged`` comes from ``merge_ratings``.
-    Only the histories of users with new lines are paired. The rare pairs whose sums lose their
-    precision when an old rating is taken out are counted again from the ratings.
+    ``stored`` has their rows of ``item_similarity`` before the merge. The rare pairs whose sums
+    lose their precision when an old rating is taken out are counted again from the new ``ratings``.
     """
-    changes = materialize(_sum_changes(merged))
-    if fits_broadcast(changes.select(*BUSINESSES)):
-        stored = lookup_join(stored, changes.select(*BUSINESSES), BUSINESSES, "left_semi")
     old = stored.select(*BUSINESSES, F.struct(*SUMS, "similarity").alias("old"))
-    shrunk_a, shrunk_b = (
-        F.col(f"old.{name}") > MAX_CANCELLATION * F.col(name) for name in ("sum_aa", "sum_bb")
-    )
-    overflowed = ~is_finite(F.col("old.sum_aa") + F.col("old.sum_bb"))
-    adjusted = materialize(
-        changes.join(old, BUSINESSES, "left")
-        .withColumns({name: F.expr(f"{name} + nvl(old.{name}, 0)") for name in SUMS})
-        .withColumn("doubtful", F.coalesce(shrunk_a | shrunk_b | overflowed, F.lit(False)))
-        .selectExpr(*BUSINESSES, *SUMS, "old.similarity AS old_similarity", "doubtful")
-    )
-    refreshed = _with_similarity(adjusted.where("NOT doubtful").drop("doubtful"))
-    doubtful = adjusted.where("doubtful").select(*BUSINESSES, "old_similarity")
-    if doubtful.isEmpty():
-        return refreshed
-    recounted = item_similarity(merged, doubtful.select(*BUSINESSES)).join(doubtful, BUSINESSES)
-    return union_all(refreshed, materialize(recounted))
+    sums = {name: F.expr(f"{name} + nvl(old.{name}, 0)") for name in SUMS}
+
+    def intact(side: str) -> Column:
+        squares = f"sum_{side}{side}"
+        kept_digits = f"old.{squares} <= least({MAX_CANCELLATION} * {squares}, 1e100)"
+        return F.expr(f"old IS NULL OR IF(inexact_{side} = 0, old.inexact_{side} = 0, {kept_digits})")
+
+    before = F.col("old.similarity")
+    similarity = F.when(~F.col("revised"), before).when(intact("a") & intact("b"), _similarity())
+    results = [similarity.alias("similarity"), before.alias("old_similarity")]
+    adjusted = changes.join(old, BUSINESSES, "left").withColumns(sums)
+    return _settled(adjusted.select(*BUSINESSES, *SUMS, *results), ratings)

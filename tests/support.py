@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.operators import itemsets, sampling, similarity, skew
+from sluicebox.operators import itemsets, sampling, similarity, skew, support, vector_spaces
 from sluicebox.sources.tables import SCHEMAS, table_path
 
 
@@ -101,9 +101,17 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "ROWS_PER_SALT", 20)
         patch.setattr(skew, "TILE_SIDE", 7)
         patch.setattr(skew, "MIN_FAN_OUT_BYTES", 1)
-        patch.setattr(skew, "HEAD_TERMS", 3)
+        patch.setattr(skew, "MAX_LISTED_KEYS", 10)
         patch.setattr(similarity, "LONG_HISTORY", 12)
-        patch.setattr(similarity, "MAX_HEAVY_USERS", 4)
         patch.setattr(itemsets, "MIN_CHUNK_WORDS", 10)
         patch.setattr(sampling, "MAX_MERGED_ROWS", 0)
         yield
+
+
+@contextmanager
+def models_in_tables(spark: SparkSession) -> Iterator[None]:
+    """Lower the limits so far that neither centroids nor word sets are broadcast either."""
+    with pytest.MonkeyPatch.context() as patch, lowered_limits(spark):
+        patch.setattr(vector_spaces, "MAX_MODEL_CELLS", 1)
+        patch.setattr(support, "MAX_BROADCAST_SETS", 3)
+        yield

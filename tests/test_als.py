@@ -1,21 +1,23 @@
 """The factor model: optimality, held-out accuracy and exact recommendations."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.functions.errors import rmse
-from sluicebox.operators import als
+from sluicebox.operators import als, least_squares, skew
 from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import clean_ratings, complete_rows
 from sluicebox.operators.shortlists import shortlisted_pairs
 from sluicebox.plans import recommenders
 from sluicebox.plans.recommenders_sql import ITEM_MODEL
+from sluicebox.sources.scratch import shared_folder
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import read_table
-from tests.support import rows, run_sql
+from tests.support import assert_same_rows, lowered_limits, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +36,25 @@ def assert_users_are_optimal(vectors: dict, ratings: list[tuple], reg: float) ->
         assert vectors["user", user] == pytest.approx(best, abs=1e-4)
 
 
-def test_factors_solve_the_penalised_least_squares(spark, small_dir, train):
-    published = recommenders.als_factors(spark, small_dir).collect()
+def test_factors_solve_the_penalised_least_squares_with_or_without_broadcasts(
+    spark, small_dir, train, monkeypatch
+):
+    broadcast, searches = recommenders.als_factors(spark, small_dir), []
+
+    def hot_keys(*arguments) -> skew.HotKeys:
+        searches.append(skew.HotKeys(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(least_squares, "HotKeys", hot_keys)
+    steps = set(Path(shared_folder(spark)).glob("step-*"))
+    with lowered_limits(spark):
+        joined = recommenders.als_factors(spark, small_dir)
+    assert_same_rows(joined, broadcast)
+    # In 34 half-rounds, hot ids were looked for once per side and no factor table was left behind.
+    assert len(searches) == 2 and all(searches)
+    assert len(set(Path(shared_folder(spark)).glob("step-*")) - steps) <= 4
+
+    published = joined.collect()
     vectors = {(row.kind, row.owner_id): np.array(row[3:]) for row in published}
     ratings = rows(clean_ratings(train))
     assert sum(row.ratings for row in published) == 2 * len(ratings)
@@ -45,12 +64,15 @@ def test_factors_solve_the_penalised_least_squares(spark, small_dir, train):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_hot_id_is_fitted_by_joins_and_a_saved_model_predicts_alike(
-    spark, small_dir, train, monkeypatch, tmp_path
-):
-    monkeypatch.setattr(als, "MAX_RATINGS_PER_TASK", 50)
+def test_models_fitted_together_equal_those_fitted_alone(train):
+    matrix, grid = rating_matrix(train), [als.AlsSettings(1, 2, 0.1), als.AlsSettings(3, 2, 0.5, 7)]
+    alone = [rows(least_squares.fit_factors(matrix, [model])) for model in grid]
+    for (_, both), (_, first), (_, second) in zip(rows(least_squares.fit_factors(matrix, grid)), *alone):
+        assert both == pytest.approx(first + second)
+
+
+def test_a_saved_model_predicts_alike(spark, small_dir, train, tmp_path):
     matrix = rating_matrix(train)
-    assert matrix.longest_history > als.MAX_RATINGS_PER_TASK
     model = als.als_fit(matrix, als.AlsSettings(rank=3, max_iter=3))
     vectors = {(row.kind, row.owner_id): np.array(row.factors) for row in model.owners.collect()}
     assert_users_are_optimal(vectors, rows(clean_ratings(train)), 0.25)

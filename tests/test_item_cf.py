@@ -1,5 +1,7 @@
 """The item-based recommender on a worked example, and the upkeep of its stored tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from sluicebox.operators.matrix import rating_matrix
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import LINES, RATINGS, read_table
+from tests import plain
 from tests.support import assert_same_rows, rows, written_text
 
 HISTORIES = ["A5 B4 C1", "A3 B2 C4", "A4 B5 C2", "B3 C5", "C3", "D2"]
@@ -91,15 +94,90 @@ def test_a_user_with_most_of_the_ratings_is_not_paired_out(spark, table):
     shared = spark.range(100_000).selectExpr("'shared'", "string(id)", "double(id % 5 + 1)")
     extra = [("shared", "A", 1.0), ("shared", "B", 1.0)]
     small = table(TRAIN + extra, RATINGS)
-    model, plain = (item_cf.item_cf_fit(rating_matrix(r)) for r in (small.union(shared), small))
-    assert (len(model.heavy_users), len(plain.heavy_users)) == (1, 0)
-    assert_same_rows(item_cf.top_neighbours(model), item_cf.top_neighbours(plain))
+    model, alone = (item_cf.item_cf_fit(rating_matrix(r)) for r in (small.union(shared), small))
+    assert alone.longest_history < similarity.LONG_HISTORY < model.longest_history
+    assert_same_rows(item_cf.top_neighbours(model), item_cf.top_neighbours(alone))
 
     requests = small.union(shared).where("user_id = 'shared'").select(*ratings.PAIR)
     methods = item_cf.item_cf_predict(model, requests).groupBy("method").count()
     assert rows(methods) == [("no_neighbours", 100_000), ("shrunk", 2)]
 
 
+def test_forty_long_histories_are_not_paired_out(table, monkeypatch):
+    draws, paired, real = random.Random(4), [], similarity.tiled_pairs
+    # Each business has one heavy rater, and two ordinary ones who also rated the next three.
+    train = [
+        (user, f"b{number}", float(draws.randint(1, 5)))
+        for number in range(40 * 1100)
+        for user in (f"heavy{number // 1100}", f"x{number // 4}", f"y{(number + 1) // 4}")
+    ]
+    asked = {(f"{kind}{n // size}", f"b{n + 1}") for n in range(3, 44_000, 36) for kind, size in
+             (("x", 4), ("heavy", 1100))}
+
+    def counted_pairs(*arguments, **options):
+        paired.append(real(*arguments, **options).count())
+        return real(*arguments, **options)
+
+    monkeypatch.setattr(similarity, "tiled_pairs", counted_pairs)
+    requests = table(sorted(asked), "user_id string, business_id string")
+    model = item_cf.item_cf_fit(rating_matrix(table(train, RATINGS)), requests)
+    found = {row[:2]: row.prediction for row in item_cf.item_cf_predict(model, requests).collect()}
+    assert found == pytest.approx(plain.ItemModel(train).predictions(asked))
+    assert 0 < sum(paired) < len(train)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_heavy_users_count_whether_they_overlap_little_or_much(table):
+    draws = random.Random(6)
+    train = [(f"apart{u}", f"b{30 * u + n}") for u in range(5) for n in range(33)]
+    train += [(f"alike{u}", f"b{n}") for u in range(4) for n in range(200, 215)]
+    train += [(f"u{u}", f"b{n}") for u in range(0, 220, 7) for n in range(u, u + 5)]
+    train = [(*pair, float(draws.randint(1, 5))) for pair in train]
+    model = item_cf.item_cf_fit(rating_matrix(table(train, RATINGS)))
+    found = item_cf.top_neighbours(model, count=99).collect()
+    expected = {pair: r for pair, r in plain.ItemModel(train).neighbours().items() if len(set(pair)) > 1}
+    assert {(r.business_id, r.neighbour_id): r.similarity for r in found} == pytest.approx(expected)
+
+
+# Stars of two businesses whose sums of squares are useless, and their correlation worked by hand.
+EXTREME_PAIRS = {
+    "close": ([4, 4.000001, 4.000002], [1, 2, 3], 1.0),
+    "offset": ([1e7 + 1, 1e7 + 2, 1e7 + 3], [1, 2, 3], 1.0),
+    "huge": ([1e200, 2, 1], [1, 4, 5], -7 / 52**0.5),
+    "mirrored": ([1e200, 2, 1], [5, 2, 1], 7 / 52**0.5),
+    "widest": ([-1e308, 0, 1e308], [1, 3, 2], 0.5),
+    "tiny": ([1e-200, 2e-200, 3e-200], [1, 3, 2], 0.5),
+    "constant": ([0.1, 0.1, 0.1], [1, 2, 3], 0.0),
+}
+
+
+@pytest.mark.parametrize("route", ["full", "heavy", "refresh"])
+def test_close_huge_and_tiny_stars_get_their_true_correlation(
+    spark, table, tmp_path, monkeypatch, route
+):
+    train = [
+        (f"{name}{user}", f"{name} {side}", float(stars))
+        for name, (*sides, _) in EXTREME_PAIRS.items()
+        for side, given in zip("ab", sides)
+        for user, stars in enumerate(given)
+    ]
+    expected = {f"{name} a": pair[2] for name, pair in EXTREME_PAIRS.items()}
+    if route == "full":
+        found = similarity.item_similarity(table(train, RATINGS))
+    elif route == "heavy":
+        monkeypatch.setattr(similarity, "LONG_HISTORY", 2)
+        longer = [(f"{name}0", f"other {name}", 1.0) for name in EXTREME_PAIRS]
+        model = item_cf.item_cf_fit(rating_matrix(table(train + longer, RATINGS)))
+        found = item_cf.top_neighbours(model).where("business_id < neighbour_id")
+        expected = {business: r for business, r in expected.items() if r > 0}
+    else:
+        store = Store(spark, str(tmp_path))
+        rating_updates.store_ratings(table([(*row[:2], 5.0) for row in train], RATINGS), store, True)
+        lines = [(n, "f", ",".join(map(str, row))) for n, row in enumerate(train)]
+        found = rating_updates.refresh_similarities(table(lines, LINES), store)
+    assert {row[0]: row.similarity for row in found.collect()} == pytest.approx(expected, abs=1e-9)
+
+
 def test_encoded_ids_decode_to_the_originals(awkward_ratings):
     dictionary = ratings.id_dictionary(ratings.rating_means(awkward_ratings))
     encoded = ratings.encode_ids(awkward_ratings, dictionary).drop(*ratings.PAIR)
@@ -116,6 +194,8 @@ def test_upserts_can_be_repeated_and_reordered(spark, table, tmp_path):
         merged = rating_updates.upsert_ratings(lines, store)
     assert rows(merged.select("business_id", "stars")) == [("a", 5), ("b", 2), ("c", 3)]
     assert rows(store.read(QUARANTINE)) == [(3, "f", "u,a")]
+    written = store.last_part(rating_updates.RATINGS).select("business_id")
+    assert rows(written) == [("a",), ("c",)]
 
 
 def test_refreshed_similarities_equal_a_rebuild(spark, table, awkward_dir, tmp_path):
@@ -127,7 +207,7 @@ def test_refreshed_similarities_equal_a_rebuild(spark, table, awkward_dir, tmp_p
     lines = read_table(spark, awkward_dir, "rating_lines")
     for _ in range(2):
         affected = rating_updates.refresh_similarities(lines, store)
-        stored = store.read(rating_updates.SIMILARITIES)
+        stored = store.read(rating_updates.SIMILARITIES).drop("version")
         rebuilt = similarity.item_similarity(store.read(rating_updates.RATINGS))
         assert_same_rows(stored, rebuilt.select(*stored.columns))
     assert affected.where(F.col("similarity") != F.col("old_similarity")).isEmpty()

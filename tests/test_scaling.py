@@ -52,6 +52,16 @@ def test_tiles_give_each_pair_once_from_several_tasks(table):
     assert len({row[3] for row in found if row[0] == "large"}) == 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_every_long_group_is_tiled_however_many_there_are(spark):
+    teams = 3 * skew.MAX_LISTED_KEYS
+    members = spark.range(teams * 20).selectExpr(f"id % {teams} AS team", "id AS member")
+    hot = skew.HotKeys(skew.sampled_sizes(members, ["team"], 1), ["team"], fans_out=True)
+    assert rows(hot.with_splits(members).select("_splits").distinct()) == [(3,)]
+    pairs = rows(skew.tiled_pairs(members, ["team"], "member"))
+    assert len(pairs) == len(set(pairs)) == teams * 190
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_positions_and_totals_run_across_ranges(table):
     values = random.Random(1).sample(range(1000), 200)
@@ -96,9 +106,11 @@ def test_a_hot_pair_of_businesses_is_split_between_tasks(spark, table):
     users = spark.range(0, 20_000, 1, 8)
     ratings = materialize(users.selectExpr("id AS user_id", "-1L AS business_id", "4D AS stars"))
     neighbours = materialize(table([(-2, -1, 9, 0.5)], item_cf.NEIGHBOURS.schema))
-    model = item_cf.ItemModel(ratings, neighbours, table([], item_cf.OWNERS.schema), 4.0, [])
+    model = item_cf.ItemModel(ratings, neighbours, table([], item_cf.OWNERS.schema), 4.0, 1)
     requests = users.selectExpr(
-        "'warm' AS pair_kind", "struct(id AS idx) AS user", "struct(id % 1 - 2 AS idx) AS business"
+        "'warm' AS pair_kind",
+        "struct(id AS idx, 1 AS ratings) AS user",
+        "struct(id % 1 - 2 AS idx) AS business",
     )
     changes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
