@@ -24,7 +24,7 @@ from sluicebox.operators.baskets import basket_pairs
 from sluicebox.operators.skew import lookup_join, tiled_pairs
 from sluicebox.operators.tabular import union_all
 from sluicebox.session import shuffle_partitions
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import literal_table, materialize, materialize_alone
 
 # Words in the baskets of one chunk, which one task holds in memory.
 MAX_CHUNK_WORDS = 2_000_000
@@ -78,6 +78,9 @@ def _proposals(
     firsts = dict(zip(chunks, accumulate(chunks.values(), initial=0)))
     local_supports = {p: math.ceil(support / chunks[p]) for p, support in thresholds.items()}
     budget = counting.MAX_BROADCAST_SETS
+    # At a local support of one, every subset of every basket would be proposed.
+    if any(local_supports[p] == 1 < chunks[p] for p in thresholds):
+        return literal_table(baskets.sparkSession, [(None,)], "words array<string>")
     # The search need not go deeper: the subsets of one set of this size exceed the budget.
     deepest = min(max_size or math.inf, budget.bit_length() + 1)
 
@@ -186,14 +189,12 @@ def levelwise_itemsets(baskets: DataFrame, support: int, max_size: int | None =
 
     It takes a pass per size, but no number of sets is too large for it.
     """
+    entries, levels = basket_pairs(baskets.select("review", "words")), []
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return materialize(counts.toDF("words", "support").where(F.col("support") >= support))
-
-    entries = basket_pairs(baskets.select("review", "words"))
-    levels = [frequent(entries.groupBy(F.array("word")).count())]
-    while len(levels) != max_size and levels[-1].count() > len(levels):
-        if len(levels) == 1:
+    def next_level() -> DataFrame:
+        if not levels:
+            counts = entries.groupBy(F.array("word")).count()
+        elif len(levels) == 1:
             singles = levels[0].selectExpr("words[0] AS word")
             common = materialize(lookup_join(entries, singles, ["word"], "left_semi"))
             pairs = tiled_pairs(common, ["review"], "word")
@@ -201,5 +202,8 @@ def levelwise_itemsets(baskets: DataFrame, support: int, max_size: int | None =
         else:
             candidates = generate_candidates(levels[-1]).where("frequent_subsets = size(words)")
             counts = counting.count_support(baskets, materialize(candidates)).drop("part")
-        levels.append(frequent(counts))
+        return counts.toDF("words", "support").where(F.col("support") >= support)
+
+    while len(levels) != max_size and (not levels or levels[-1].count() > len(levels)):
+        levels.append(materialize_alone(next_level))
     return union_all(*levels)

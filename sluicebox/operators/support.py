@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import is_subset
-from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import materialize
+from sluicebox.operators.baskets import basket_pairs
+from sluicebox.operators.skew import TILE_SIDE, lookup_join, sampled_sizes
+from sluicebox.sources.scratch import broadcast, materialize
 
 # Up to this many sets are broadcast and counted with bitmaps; more are joined to the baskets.
 MAX_BROADCAST_SETS = 500_000
@@ -61,7 +62,7 @@ def collect_if_few(itemsets: DataFrame) -> pa.ListArray | None:
 
 def count_by_bitmaps(baskets: DataFrame, itemsets: pa.ListArray, part: Column) -> DataFrame:
     """``count_support`` for collected sets. Baskets stay where they are; only counts move."""
-    shared = baskets.sparkSession.sparkContext.broadcast(itemsets)
+    shared = broadcast(baskets.sparkSession, itemsets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, supports = _BitmapCounter(shared.value), defaultdict(int)
@@ -81,25 +82,44 @@ def count_by_bitmaps(baskets: DataFrame, itemsets: pa.ListArray, part: Column) -
     return partial.groupBy("words", "part").agg(F.sum("support").alias("support"))
 
 
+def anchored_baskets(entries: DataFrame, itemsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each non-empty set under its rarest word, its ``anchor``, and the baskets cut to match.
+
+    ``entries`` has a basket's key columns and one ``word``, without repeats. A basket is listed
+    only under the anchors that it holds, each time with the ``rest`` that such a set can use: the
+    words that occur in some set and are at least as common as the anchor.
+    """
+    members, basket = itemsets.withColumn("word", F.explode("words")), entries.drop("word").columns
+    counts = entries.groupBy("word").agg(F.count("*").alias("rows"))
+    sizes = materialize(counts.join(members.select("word").distinct(), "word", "left_semi"))
+    rarest = F.min(F.struct(F.coalesce("rows", F.lit(0)), "word"))["word"].alias("anchor")
+    rated = lookup_join(members, sizes, ["word"], "left")
+    anchored = materialize(rated.groupBy(*itemsets.columns).agg(rarest))
+    anchors = anchored.selectExpr("anchor AS word", "true AS is_anchor").distinct()
+    roles = materialize(sizes.join(anchors, "word", "left"))
+
+    rare_first = F.expr("sort_array(collect_list((rows, word, is_anchor))) AS held")
+    cut = lookup_join(entries, roles, ["word"], sizes=sizes).groupBy(*basket).agg(rare_first)
+    places = cut.selectExpr(*basket, "held.word AS held", "posexplode(held.is_anchor)").where("col")
+    rests = ["held[pos] AS anchor", "slice(held, pos + 1, size(held)) AS rest"]
+    return anchored, places.selectExpr(*basket, *rests)
+
+
+def containing_baskets(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Each of the distinct, non-empty ``itemsets`` with the key of every basket that holds it."""
+    anchored, rests = anchored_baskets(entries, itemsets)
+    sizes = sampled_sizes(entries.selectExpr("word AS anchor"), ["anchor"], TILE_SIDE)
+    tried = lookup_join(rests, anchored, ["anchor"], fans_out=True, sizes=sizes)
+    return tried.where(is_subset(F.col("words"), F.col("rest"))).drop("anchor", "rest")
+
+
 def _count_by_join(baskets: DataFrame, itemsets: DataFrame, part: Column) -> DataFrame:
-    """Test each set only against the baskets that hold its rarest word."""
-    # The null word stands in every basket, and is the anchor of the empty set.
-    entries = baskets.select(
-        part.cast("long").alias("part"),
-        F.col("words").alias("basket"),
-        F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word"),
-    ).withColumn("anchor", F.array("word"))
-    rarity = materialize(entries.groupBy("anchor").count())
-    members = itemsets.select("words", F.explode_outer("words").alias("word"))
-    anchored = lookup_join(members.withColumn("anchor", F.array("word")), rarity, ["anchor"])
-    rarest = F.min_by("anchor", "count").alias("anchor")
-    anchors = materialize(anchored.groupBy("words").agg(rarest))
-    return (
-        lookup_join(entries, anchors, ["anchor"], fans_out=True)
-        .where(is_subset(F.col("words"), F.col("basket")))
-        .groupBy("words", "part")
-        .agg(F.count("*").alias("support"))
-    )
+    number = F.monotonically_increasing_id().alias("basket")
+    numbered = materialize(baskets.select(number, part.cast("long").alias("part"), "words"))
+    held = containing_baskets(basket_pairs(numbered), itemsets.select("words"))
+    counted = held.groupBy("words", "part").agg(F.count("*").alias("support"))
+    everywhere = numbered.groupBy(F.slice("words", 1, 0).alias("words"), "part").count()
+    return counted.union(everywhere.join(itemsets.where("size(words) = 0"), "words", "left_semi"))
 
 
 def count_support(baskets: DataFrame, itemsets: DataFrame, part: Column | None = None) -> DataFrame:

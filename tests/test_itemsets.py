@@ -89,6 +89,22 @@ def test_bitmaps_and_joins_count_alike(table, baskets, monkeypatch, limit):
     assert rows(support.count_support(given_baskets, sets, F.col("review") % 2)) == sorted(expected)
 
 
+def test_baskets_are_cut_before_they_meet_the_sets(table):
+    held = {1: ["rare", "often", *(f"idle{i}" for i in range(50))], 2: ["often"], 3: ["often", "x"]}
+    entries = table([(n, word) for n in held for word in held[n]], "basket int, word string")
+    sets = table([(["often", "rare"],), (["absent", "x"],)], "words array<string>")
+    anchored, rests = support.anchored_baskets(entries, sets)
+    assert rows(anchored) == [(["absent", "x"], "absent"), (["often", "rare"], "rare")]
+    assert rows(rests) == [(1, "rare", ["rare", "often"])]
+
+
+def test_chunks_are_not_mined_when_everything_is_frequent_in_them(table, baskets, monkeypatch):
+    monkeypatch.setattr(itemsets, "MAX_CHUNK_WORDS", 10)
+    monkeypatch.setattr(itemsets, "mine_chunk", None)
+    found = itemsets.frequent_itemsets(table(list(enumerate(baskets)), BASKETS), 30)
+    assert rows(found) == brute_force(baskets, 30)
+
+
 def test_thresholds_are_exact_and_inclusive(table):
     assert [RelativeSupport(7, 1).of(n) for n in (0, 100, 101)] == [1, 7, 8]
     pairs = table([(str(i), "x" if i < 7 else str(i)) for i in range(100)] * 2, BASKET_PAIRS)
