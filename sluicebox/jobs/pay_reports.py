@@ -1,6 +1,6 @@
 """Reports on a pay survey delivered as CSV files with a header line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import collect_in_order
@@ -55,7 +55,7 @@ def report_partitions(
 
     standard = layout("standard", as_read, max(countries.rdd.getNumPartitions(), 1))
     both = standard.union(layout("partition", by_country, partitions))
-    total = F.sum("row_count").over(Window.partitionBy("layout"))
+    total = as_read.selectExpr("nvl(sum(row_count), 0)").scalar()
     named = both.withColumnRenamed("keys", "countries")
     report = checkpoint(named.withColumn("layout_total", total))
 

@@ -62,6 +62,10 @@ class LineFormat:
             keep = F.when(keep, True).when(self._is_header(), False).otherwise(complaint)
         return lines.where(keep).withColumns(self.fields(F.col("line"))).drop("line")
 
+    def without_headers(self, lines: DataFrame) -> DataFrame:
+        """The lines that are not a header, unchanged."""
+        return lines.where(~self._is_header())
+
     def bad_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that are neither ok nor a header, unchanged."""
         return lines.where(~(self._is_ok() | self._is_header()))

@@ -69,3 +69,14 @@ def test_known_lines_are_skipped_and_strict_mode_changes_nothing(spark, table, t
         ingest.load_lines(lines("r,a", "r,a", "r,b", "r,b,c"), "baskets", store, strict=True)
     stored = Store(spark, str(tmp_path)).read(ingest.loaded_rows("baskets"))
     assert rows(stored) == [(0, "r", "a"), (1, "r", "a")]
+
+
+def test_a_rerun_changes_none_of_the_three_tables(spark, table, tmp_path):
+    numbered = [(number, "f", line) for number, line in enumerate(RATING_LINES.splitlines())]
+    lines = table(numbered, "line_id bigint, file_name string, line string")
+    store, contents = Store(spark, str(tmp_path)), []
+    for _ in range(2):
+        ingest.load_lines(lines, "ratings", store)
+        tables = ingest.loaded_rows("ratings"), ingest.QUARANTINE, ingest.LOADED_FILES
+        contents.append([rows(store.read(own)) for own in tables])
+    assert contents[0] == contents[1] and list(map(len, contents[0])) == [2, 2, 1]
