@@ -2,7 +2,8 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager, suppress
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -19,57 +20,60 @@ from sluicebox.streaming.runner import StreamSpec, replay
 from tests.awkward import write_table
 from tests.support import assert_same_rows, rows, run_sql
 
+STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
+
 
 def deliver(folder, name: str, *posts: dict) -> None:
     folder.mkdir(exist_ok=True)
     (folder / name).write_text("\n".join(map(json.dumps, posts)))
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before_commit", "after_commit"])
-@pytest.mark.parametrize(
-    ("start", "result", "sql"),
-    [
-        (filters.start_bloom_audit, filters.latest_audit, streams_sql.STREAM_BLOOM_AUDIT),
-        (
-            reservoirs.start_reservoir_report,
-            reservoirs.latest_report,
-            streams_sql.STREAM_RESERVOIR_REPORT,
-        ),
-        (
-            feed.start_post_landing,
-            lambda store: store.read(feed.LANDED_POSTS),
-            streams_sql.STREAM_POST_LANDING,
-        ),
-    ],
-    ids=["bloom_audit", "reservoir", "landing"],
-)
-def test_a_batch_that_fails_counts_once(
-    spark, awkward_dir, monkeypatch, start, result, sql, published
-):
-    real_commit, failures = Store.commit, []
-
-    def fail_once(batch_id: int) -> None:
-        if batch_id == 1 and not failures:
-            failures.append(batch_id)
-            raise InterruptedError
+@pytest.fixture(scope="module")
+def interrupted_results(spark, awkward_dir) -> dict[str, Future]:
+    """Every stream, with its second batch failing once before its commit and once after it."""
+    real_commit, attempts = Store.commit, Counter()
 
     @contextmanager
-    def failing_commit(store: Store, batch_id: int):
+    def failing_commit(store: Store, batch_id: int = 0):
+        attempts[store._root.path] += batch_id == 1
+        attempt = attempts[store._root.path] if batch_id == 1 else 0
         with real_commit(store, batch_id):
             yield
-            if not published:
-                fail_once(batch_id)
-        fail_once(batch_id)
-
-    def start_twice(session, spec):
-        with suppress(StreamingQueryException):
-            start(session, spec).awaitTermination()
-        return start(session, spec)
-
-    monkeypatch.setattr(Store, "commit", failing_commit)
-    store = replay(read_table(spark, awkward_dir, "posts"), F.col("arrival_id"), start_twice, 3)
-    assert failures == [1] and store.version == 3
-    assert_same_rows(result(store), run_sql(sql, awkward_dir))
+            if attempt == 1:
+                raise InterruptedError
+        if attempt == 2:
+            raise InterruptedError
+
+    def stubborn_replay(archive, order, start) -> Store:
+        failures = []
+
+        def restarted(session, spec):
+            while len(failures) < 3:
+                try:
+                    (query := start(session, spec)).awaitTermination()
+                    return query
+                except StreamingQueryException as failure:
+                    failures.append(failure)
+            raise failures[-1]
+
+        store = replay(archive, order, restarted, instalments=3)
+        assert (len(failures), store.version) == (2, 3)
+        return store
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(Store, "commit", failing_commit)
+        patch.setattr(streams, "replay", stubborn_replay)
+        return {name: pool.submit(vars(streams)[name], spark, awkward_dir) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_that_fails_counts_once(spark, awkward_dir, interrupted_results, monkeypatch, name):
+    if sql := getattr(streams_sql, name.upper(), None):
+        expected = run_sql(sql, awkward_dir)
+    else:
+        monkeypatch.setattr(streams, "replay", partial(replay, instalments=3))
+        expected = vars(streams)[name](spark, awkward_dir)
+    assert_same_rows(interrupted_results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
