@@ -67,7 +67,7 @@ class HotKeys:
         self._listed = dict(hot.orderBy(F.desc("_splits")).take(MAX_LISTED_KEYS))
         self._table = None
         if fans_out and len(self._listed) == MAX_LISTED_KEYS:
-            self._table = materialize(hot.groupBy("_key").max("_splits").toDF("_group", "_splits"))
+            self._table = materialize(hot.groupBy("_key").max("_splits").toDF("_group", "_tiles"))
 
     def __bool__(self) -> bool:
         return bool(self._listed)
@@ -81,9 +81,10 @@ class HotKeys:
             listed = literal_table(self._spark, [*self._listed.items()], "_key bigint, _splits int")
             marked = df.join(F.broadcast(listed), key == F.col("_key"), "left").drop("_key")
         else:
-            sizes = self._table.selectExpr("_group", f"_splits * {TILE_SIDE}L AS rows")
+            sizes = self._table.selectExpr("_group", f"_tiles * {TILE_SIDE}L AS rows")
             keyed = df.withColumn("_group", key)
-            marked = lookup_join(keyed, self._table, ["_group"], "left", sizes=sizes).drop("_group")
+            marked = lookup_join(keyed, self._table, ["_group"], "left", sizes=sizes)
+            marked = marked.withColumnRenamed("_tiles", "_splits").drop("_group")
         return marked.withColumn("_splits", F.coalesce("_splits", F.lit(1)))
 
     def _salts(self) -> Column:
