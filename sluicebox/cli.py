@@ -15,6 +15,7 @@ COMMANDS: dict[str, Callable] = {
     "salaries": pay_reports.report_salaries,
     "predict": recommenders.predict_ratings,
     "evaluate": recommenders.evaluate_ratings,
+    "list-quality": recommenders.report_list_quality,
     "itemsets": itemsets.report_itemsets,
     "lloyd": clustering.report_lloyd_clusters,
     "cluster": clustering.report_learned_clusters,

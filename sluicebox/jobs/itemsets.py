@@ -9,11 +9,13 @@ from sluicebox.operators.baskets import (
     basket_pairs,
     baskets_for_counting,
     baskets_for_mining,
+    count_baskets,
     sample_baskets,
     valid_pairs,
 )
 from sluicebox.operators.itemsets import frequent_itemsets, itemsets_by_part
-from sluicebox.operators.patterns import itemset_lines
+from sluicebox.operators.patterns import association_rules, itemset_lines, suggested_words
+from sluicebox.operators.skew import lookup_join
 from sluicebox.operators.support import count_support
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.lines import BASKET_LINES
@@ -26,6 +28,10 @@ from sluicebox.sources.writers import write_itemsets
 # than what one task read, however many words the review has.
 BASKETS = AppendTable("baskets", "review string, words array<string>")
 FREQUENT_SETS = Table("frequent_sets", "words array<string>, support bigint")
+RULES = Table(
+    "rules",
+    "antecedent array<string>, consequent string, support bigint, confidence double, lift double",
+)
 
 OLD, NEW = 0, 1
 # A set at the threshold is expected this often in a sample, so a 25% error is six deviations away.
@@ -124,3 +130,31 @@ def refresh_itemsets(
     status = F.when(~is_frequent, "lost").when(was_frequent, "kept").otherwise("gained")
     either = supports.join(old_sets, "words", "left").where(was_frequent | is_frequent)
     return either.select(*supports.columns, status.alias("status"))
+
+
+def store_rules(
+    pairs: DataFrame,
+    store: Store,
+    support: RelativeSupport = RelativeSupport(),
+    min_confidence: float = 0.5,
+) -> DataFrame:
+    """Mine the association rules of ``(review, word)`` pairs and store them for later use."""
+    total = count_baskets(pairs)
+    frequent = materialize(mine(pairs, support.of(total)))
+    return store.save(RULES, association_rules(frequent, total, min_confidence))
+
+
+def complete_baskets(
+    lines: DataFrame, known: DataFrame, store: Store, output_path: str
+) -> DataFrame:
+    """Write, as Parquet, the words that the stored rules suggest for each delivered review.
+
+    A review holds the words of its ``review,word`` lines and those that it has in ``known``.
+    """
+    delivered = materialize(BASKET_LINES.valid_rows(lines).select("review", "word").distinct())
+    reviews = materialize(delivered.select("review").distinct())
+    earlier = lookup_join(valid_pairs(known), reviews, ["review"], "left_semi")
+    entries = materialize(delivered.union(earlier.select("review", "word")).distinct())
+    suggestions = suggested_words(entries, store.read(RULES))
+    suggestions.write.parquet(output_path)
+    return store.spark.read.schema(suggestions.schema).parquet(output_path)

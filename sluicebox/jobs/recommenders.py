@@ -6,10 +6,11 @@ Malformed lines are skipped, or fail the job if it is run with ``strict``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.operators.als import als_fit, als_predict
+from sluicebox.operators.als import als_fit, als_predict, als_recommend
 from sluicebox.operators.cold_start import COLD_KINDS
 from sluicebox.operators.evaluation import error_histogram, join_truth
-from sluicebox.operators.item_cf import item_cf_fit, item_cf_predict
+from sluicebox.operators.item_cf import item_cf_fit, item_cf_predict, item_cf_recommend
+from sluicebox.operators.list_quality import liked_pairs, list_quality, mean_quality
 from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import distinct_pairs
 from sluicebox.sources.readers import read_ratings, read_requests
@@ -69,3 +70,23 @@ def evaluate_ratings(
     train = read_ratings(spark, train_path, strict)
     test = materialize(read_ratings(spark, test_path, strict))
     return _report_errors(test, predict(recommender, train, test), output_path)
+
+
+def judge_lists(train: DataFrame, test: DataFrame, output_path: str, length: int = 10) -> DataFrame:
+    """Return ``list_quality`` of both recommenders, and write their means as CSV with a header."""
+    matrix = rating_matrix(train)
+    lists = {
+        "item_cf": item_cf_recommend(item_cf_fit(matrix), length),
+        "als": als_recommend(als_fit(matrix), matrix, length),
+    }
+    quality = materialize(list_quality(materialize(liked_pairs(train, test)), lists, length))
+    mean_quality(quality, list(lists), length).write.csv(output_path, header=True)
+    return quality
+
+
+def report_list_quality(
+    spark: SparkSession, train_path: str, test_path: str, output_path: str, length: int = 10
+) -> DataFrame:
+    """Write the mean precision, recall and NDCG of both recommenders' lists on held-out ratings."""
+    train, test = (materialize(read_ratings(spark, path)) for path in (train_path, test_path))
+    return judge_lists(train, test, output_path, length)

@@ -10,6 +10,8 @@ from sluicebox.functions.numbers import lookup
 from sluicebox.operators.itemsets import with_subsets
 from sluicebox.operators.ordering import with_position
 from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.support import containing_baskets
+from sluicebox.sources.scratch import materialize
 
 
 def order_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -60,6 +62,22 @@ def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float =
     )
 
 
+def suggested_words(entries: DataFrame, rules: DataFrame) -> DataFrame:
+    """For baskets given as distinct ``(review, word)`` rows, the words that ``rules`` would add.
+
+    Each comes with the number of ``rules`` that lead to it and their highest ``confidence``.
+    """
+    outcomes = F.collect_list(F.struct(F.col("consequent").alias("word"), "confidence"))
+    premises = rules.groupBy(F.col("antecedent").alias("words")).agg(outcomes.alias("outcomes"))
+    return (
+        containing_baskets(entries, materialize(premises))
+        .select("review", F.inline("outcomes"))
+        .groupBy("review", "word")
+        .agg(F.count("*").alias("rules"), F.max("confidence").alias("confidence"))
+        .join(entries, ["review", "word"], "left_anti")
+    )
+
+
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     """The sets with no superset of equal support; ``is_maximal`` if they have no frequent one.
 

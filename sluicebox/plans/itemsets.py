@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import itemset_text
-from sluicebox.jobs.itemsets import count_watched, estimate, mine, refresh_itemsets, store_itemsets
+from sluicebox.jobs.itemsets import (
+    complete_baskets,
+    count_watched,
+    estimate,
+    mine,
+    refresh_itemsets,
+    store_itemsets,
+    store_rules,
+)
 from sluicebox.operators import baskets, itemsets, patterns
 from sluicebox.operators.baskets import RelativeSupport, count_baskets
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, scratch_path
 from sluicebox.sources.store import scratch_store
 from sluicebox.sources.tables import read_table
 
@@ -129,3 +137,11 @@ def frequent_itemsets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, "itemsets")
     store_itemsets(_pairs(spark, data_dir), store, SUPPORT)
     return refresh_itemsets(read_table(spark, data_dir, "basket_lines"), store, SUPPORT)
+
+
+def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The further words that stored association rules suggest for each newly delivered review."""
+    pairs, store = _pairs(spark, data_dir), scratch_store(spark, "rules")
+    store_rules(pairs, store, SUPPORT)
+    lines = read_table(spark, data_dir, "basket_lines")
+    return complete_baskets(lines, pairs, store, scratch_path(spark, "suggestions"))

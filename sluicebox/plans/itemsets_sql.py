@@ -139,3 +139,13 @@ FROM found
 JOIN {supports_of("found", "entries")} o USING (words)
 JOIN {supports_of("found", "new_entries")} n USING (words)
 GROUP BY 1, 2, 3"""
+
+BASKET_COMPLETION = f"""
+WITH {ENTRIES}, {BASKET_LINES},
+held AS (
+    SELECT review, list(word) AS words FROM (FROM entries UNION FROM delivered_pairs)
+    WHERE review IN (SELECT review FROM delivered_pairs) GROUP BY review
+)
+SELECT review, consequent AS word, count(*) AS rules, max(confidence) AS confidence
+FROM held JOIN ({ASSOCIATION_RULES})
+ON list_has_all(words, antecedent) AND NOT list_contains(words, consequent) GROUP BY ALL"""

@@ -141,6 +141,10 @@ class Store:
         """The batch id given to the latest commit, if there is one."""
         return int(self._folder(self.version).split("-")[1]) if self.version else None
 
+    def annex(self, name: str) -> "Store":
+        """A store of additions to the present commit, which the next commit leaves behind."""
+        return Store(self.spark, f"{self._root.path}/{name}-{self.version}")
+
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The committed contents of ``table``; empty before the first commit.
 

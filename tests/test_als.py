@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.functions.errors import rmse
+from sluicebox.jobs.rating_updates import add_newcomers
 from sluicebox.operators import als, least_squares, skew
 from sluicebox.operators.matrix import rating_matrix
-from sluicebox.operators.ratings import clean_ratings, complete_rows
+from sluicebox.operators.ratings import KINDS, clean_ratings, complete_rows
 from sluicebox.operators.shortlists import shortlisted_pairs
-from sluicebox.plans import recommenders
+from sluicebox.plans import ratings_sql, recommenders
 from sluicebox.plans.recommenders_sql import ITEM_MODEL
 from sluicebox.sources.scratch import shared_folder
 from sluicebox.sources.store import Store
-from sluicebox.sources.tables import read_table
+from sluicebox.sources.tables import LINES, RATINGS, read_table
 from tests.support import assert_same_rows, lowered_limits, rows, run_sql
 
 
@@ -88,6 +89,38 @@ def test_a_saved_model_predicts_alike(spark, small_dir, train, tmp_path):
     assert rows(als.als_predict(reloaded, test)) == rows(predicted)
 
 
+def test_newcomers_get_optimal_vectors_and_nothing_else_changes(spark, table, tmp_path):
+    train = [(f"u{u}", f"b{b}", float(1 + u * b % 5)) for u in range(4) for b in range(4)]
+    store = Store(spark, str(tmp_path))
+    als.als_fit(rating_matrix(table(train, RATINGS)), als.AlsSettings(max_iter=3)).save(store)
+    asked = table([("u1", "b2", 0.0), ("new", "b3", 0.0), ("lost", "b3", 0.0)], RATINGS)
+    before = rows(als.als_predict(als.FactorModel.load(store), asked))
+
+    texts = ["new,b0,1", "new,b1,4", "u1,b2,1", "u2,fresh,3", "new,fresh,2", "lost,far,5", "new,b0,5"]
+    lines = table([(number, "f", text) for number, text in enumerate(texts)], LINES)
+    for delivery in (lines.where("line_id > 0"), lines.where("line_id < 2")):
+        owners = {row.owner_id: row for row in add_newcomers(delivery, store).collect()}
+        found = {own: (row.origin, row.ratings) for own, row in owners.items() if row.idx is None}
+        assert found == dict(new=("added", 2), fresh=("added", 1), lost=("cold", 0), far=("cold", 0))
+        assert (owners["u1"].origin, owners["u1"].ratings, owners["far"].factors) == ("trained", 4, None)
+        vectors = {(kind, own): np.array(owners[own].factors) for own in owners for kind in KINDS}
+        optimal_for = [("new", "b0", 5), ("new", "b1", 4), ("fresh", "u2", 3)]
+        assert_users_are_optimal(vectors, optimal_for, 0.25)
+
+    after = rows(als.als_predict(als.FactorModel.load(Store(spark, str(tmp_path))), asked))
+    assert (after[0], after[2], before[1][-1]) == (before[0], before[2], "new_user")
+    assert after[1][3:] == (pytest.approx(vectors["user", "new"] @ vectors["business", "b3"]), "warm")
+
+
+def test_the_newcomer_query_lists_every_id_once(spark, awkward_dir):
+    sql = f"""
+    WITH {ratings_sql.RATINGS}, {ratings_sql.MERGED}
+    SELECT 'user', user_id FROM merged UNION SELECT 'business', business_id FROM merged"""
+    found = rows(recommenders.als_newcomer_factors(spark, awkward_dir))
+    assert [row[:2] for row in found] == sorted(zip(*run_sql(sql, awkward_dir).to_pydict().values()))
+    assert all((row[2] == "cold") == (row[3] == 0) == (row[4] is None) for row in found)
+
+
 def test_recommendations_equal_a_search_of_all_businesses(spark, medium_dir):
     given = read_table(spark, medium_dir, "train_ratings")
     matrix = rating_matrix(given)
