@@ -47,9 +47,6 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
     words, lines = split_words(texts), split_words(texts, b"\n\r")
     n_words, n_lines = np.diff(words.offsets), np.diff(lines.offsets)
-    echoes = np.zeros(len(words.hashes) + 1, bool)
-    echoes[1:-1] = words.hashes[1:] == words.hashes[:-1]
-    echoes[words.offsets] = False
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return _ratio(ragged.sums(values, words.offsets), n_words)
@@ -64,7 +61,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "short_words": per_word((words.lengths == 2) | (words.lengths == 3)),
         "long_words": per_word(words.lengths > 20),
         "alphanumeric_runs": _ratio(count_words(texts, NOT_ALPHANUMERIC), n_words),
-        "echoed_words": per_word(echoes[:-1]),
+        "echoed_words": per_word(words.echoes()),
         "repeated_words": _repeated_share(words.hashes, words.offsets),
         "repeated_pairs": _repeated_share(*shingles(words, 2)),
         "repeated_phrases": _repeated_share(*shingles(words, 5)),
@@ -77,8 +74,7 @@ def _feature_rows(texts: pa.Array) -> np.ndarray:
 
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
-    rows = _feature_rows(texts)
-    return [ragged.to_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])]
+    return [ragged.matrix_rows(_feature_rows(texts))]
 
 
 def fit_quality(

@@ -47,6 +47,11 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column."""
+    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def from_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow column of lists of numbers, without nulls."""
     return column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy())

@@ -27,11 +27,11 @@ from sluicebox.sources.scratch import materialize, release
 
 FOLDS = 4
 # The prior's mass per word, in documents, shared by the two classes in proportion to their sizes.
-PRIOR_MASS = 10.0
+PRIOR_MASS = 4.0
 # Log-odds are moved this many standard errors towards zero.
-CAUTION = 2.0
-# What every word costs a segment, so that harmless text ends it.
-WORD_COST = 0.1
+CAUTION = 1.5
+# What every word costs a segment, so that harmless text ends it and weak words start none.
+WORD_COST = 0.75
 SIGNIFICANCE = 0.05
 
 PASSAGES = "passages array<struct<start bigint, end bigint, score double, p_value double>>"
@@ -69,6 +69,8 @@ class ToxicityModel:
         counts = np.diff(words.offsets)
         column = np.repeat(_kinship(words) % FOLDS, counts) if own_fold_out else FOLDS
         scores = self.scores[self.words.get_indexer(words.hashes.view(np.int64)), column]
+        # Saying a word twice in a row is no further evidence.
+        scores[words.echoes()] = 0
         found: list[list] = [[] for _ in counts]
         for text in np.flatnonzero(ragged.sums(scores > 0, words.offsets)):
             own = scores[words.offsets[text] : words.offsets[text + 1]]

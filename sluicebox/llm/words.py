@@ -21,6 +21,13 @@ class Words(NamedTuple):
     lengths: np.ndarray
     offsets: np.ndarray
 
+    def echoes(self) -> np.ndarray:
+        """Which words repeat the one just before them in their text."""
+        repeats = np.zeros(len(self.hashes) + 1, bool)
+        repeats[1:-1] = self.hashes[1:] == self.hashes[:-1]
+        repeats[self.offsets] = False
+        return repeats[:-1]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
