@@ -4,6 +4,7 @@ In each epoch, every shard of the examples is learned from in its own task, and
 shards make are averaged (McDonald, Hall and Mann, 2010).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm import ragged
+from sluicebox.llm.kernels import text_slices
+
+# Turns texts into sparse rows of unit length: their features, values and offsets.
+Featuriser = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -37,47 +41,45 @@ class Ftrl:
         beyond = pull - np.clip(pull, -self.l1, self.l1)
         return -beyond / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
 
-    def _learn_shard(self, start: np.ndarray, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("turn")
-        features, offsets = ragged.from_lists(shard["features"].combine_chunks())
-        values, _ = ragged.from_lists(shard["values"].combine_chunks())
-        pull, squares = state = start.copy()
-        for (first, end), label in zip(pairwise(offsets), shard["label"].to_pylist()):
-            seen, row = features[first:end], values[first:end]
-            before = squares[seen]
-            weights = self.weights(pull[seen], before)
-            error = softmax(row @ weights)
-            error[label] -= 1
-            gradient = np.outer(row, error)
-            squares[seen] = after = before + gradient**2
-            pull[seen] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights
-        change = (state - start).reshape(2, -1)
-        cells = np.flatnonzero(change.any(axis=0))
-        return pa.table({"cell": cells, "pull": change[0, cells], "squares": change[1, cells]})
-
-    def _epoch(self, examples: DataFrame, state: np.ndarray, epoch: int) -> None:
+    def _learn(self, state: np.ndarray, seen: np.ndarray, row: np.ndarray, label: int) -> None:
+        pull, before = state.take(seen, axis=1)
+        weights = self.weights(pull, before)
+        error = softmax(row @ weights)
+        error[label] -= 1
+        gradient = np.outer(row, error)
+        after = before + gradient**2
+        state[0, seen] = pull + gradient - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights
+        state[1, seen] = after
+
+    def _epoch(self, examples: DataFrame, featurise: Featuriser, state: np.ndarray) -> None:
         start = examples.sparkSession.sparkContext.broadcast(state)
 
-        def learn(shard: pa.Table) -> pa.Table:
-            return self._learn_shard(start.value, shard)
-
-        turn = F.xxhash64("draw", F.lit(epoch))
-        shard = F.pmod(turn, F.lit(self.shards)).cast("int")
-        dealt = examples.withColumns({"turn": turn, "shard": shard})
+        def learn_shard(shard: pa.Table) -> pa.Table:
+            own, shard = start.value.copy(), shard.sort_by("turn")
+            for part in (shard[rows] for rows in text_slices(shard["text"])):
+                features, values, offsets = featurise(part["text"].combine_chunks())
+                for (first, end), label in zip(pairwise(offsets), part["label"].to_pylist()):
+                    self._learn(own, features[first:end], values[first:end], label)
+            change = (own - start.value).reshape(2, -1)
+            cells = np.flatnonzero(change.any(axis=0))
+            return pa.table({"cell": cells, "pull": change[0, cells], "squares": change[1, cells]})
+
+        dealt = examples.withColumn("shard", F.pmod("turn", F.lit(self.shards)).cast("int"))
         shards = dealt.repartitionById(self.shards, "shard").groupBy("shard")
-        changes = shards.applyInArrow(learn, "cell bigint, pull float, squares float")
+        changes = shards.applyInArrow(learn_shard, "cell bigint, pull float, squares float")
         cells, *sums = changes.groupBy("cell").sum("pull", "squares").toArrow().columns
         start.destroy()
         state.reshape(2, -1)[:, cells.to_numpy()] += np.stack(sums) / self.shards
 
-    def fit(self, examples: DataFrame, features: int, classes: int) -> np.ndarray:
-        """Weights per feature and class, from sparse ``features``, ``values`` and a ``label``.
+    def fit(self, examples: DataFrame, featurise: Featuriser, shape: tuple[int, int]) -> np.ndarray:
+        """Weights per feature and class, in that ``shape``, from each ``text`` and its ``label``.
 
         Each example's ``draw`` fixes its shard and its turn, so partitioning does not matter.
         """
-        state = np.zeros((2, features, classes), np.float32)
+        state = np.zeros((2, *shape), np.float32)
         for epoch in range(self.epochs):
-            self._epoch(examples, state, epoch)
+            turn = F.xxhash64("draw", "label", F.lit(epoch))
+            self._epoch(examples.withColumn("turn", turn), featurise, state)
         return self.weights(*state)
 
 

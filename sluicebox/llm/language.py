@@ -9,7 +9,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +81,9 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def logits(self, features: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        """A row per text and a column per language, before calibration."""
+        features, values, offsets = tfidf_rows(texts, self.idf)
         rows = (slice(*span) for span in pairwise(offsets.tolist()))
         return np.array([values[row] @ self.weights.take(features[row], 0) for row in rows], float)
 
@@ -90,7 +91,7 @@ class LanguageModel:
         """The likeliest language, the first in order on a tie, and its probability."""
         if not self.languages:
             return [np.full(len(texts), UNDETERMINED), np.zeros(len(texts))]
-        chances = softmax(self.logits(*tfidf_rows(texts, self.idf)) / self.temperature)
+        chances = softmax(self.logits(texts) / self.temperature)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         best = np.array(self.languages)[chances.argmax(axis=1)]
         return [np.where(has_letter, best, UNDETERMINED), chances.max(axis=1) * has_letter]
@@ -116,19 +117,13 @@ def _inverse_frequencies(docs: DataFrame, bits: int) -> np.ndarray:
     return (1 + np.log((1 + documents.max()) / (1 + documents))).astype(np.float32)
 
 
-def _sparse_rows(idf: Broadcast, texts: pa.Array) -> list[pa.Array]:
-    features, values, offsets = tfidf_rows(texts, idf.value)
-    return [ragged.to_lists(features, offsets), ragged.to_lists(values, offsets)]
-
-
 def _temperature(model: LanguageModel, examples: DataFrame) -> float:
     shared = broadcast_model(examples.sparkSession, model)
 
-    def logits(features: pa.Array, values: pa.Array) -> pa.Array:
-        rows = shared.value.logits(features.flatten().to_numpy(), *ragged.from_lists(values))
-        return ragged.to_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+    def logits(texts: pa.Array) -> list[pa.Array]:
+        return [ragged.matrix_rows(shared.value.logits(texts))]
 
-    scored = examples.select("label", F.arrow_udf(logits, "array<double>")("features", "values"))
+    scored = examples.select("label", over_texts(logits, "logits array<double>")["logits"])
     labels, rows = scored.toArrow().columns
     shared.destroy()
     matrix = pc.list_flatten(rows).to_numpy().reshape(-1, len(model.languages))
@@ -161,17 +156,15 @@ def fit_languages(
     shares = [(lang, label, examples_per_language / n) for label, (lang, n) in enumerate(sizes)]
     shares = F.broadcast(literal_table(spark, shares, "lang string, label int, share double"))
     drawn = labelled.join(shares, "lang").where(uniform_draw(seed, F.col("draw")) <= F.col("share"))
-    kernel = partial(_sparse_rows, spark.sparkContext.broadcast(idf))
-    row = over_texts(kernel, "features array<int>, values array<float>")
+    examples = materialize(drawn.dropDuplicates(["label", "draw"]).withColumn("text", clean_text()))
     # A language with only a few texts gives all of them to the weights.
     spare = F.col("share") < examples_per_language / CALIBRATION_SHARE
     held_back = spare & (F.col("draw") % CALIBRATION_SHARE == 0)
-    rows = drawn.dropDuplicates(["label", "draw"]).withColumns({"row": row, "held_back": held_back})
-    examples = materialize(rows.selectExpr("label", "draw ^ label AS draw", "held_back", "row.*"))
 
-    weights = learner.fit(examples.where("NOT held_back"), len(idf), len(sizes))
+    featurise = partial(tfidf_rows, idf=idf)
+    weights = learner.fit(examples.where(~held_back), featurise, (len(idf), len(sizes)))
     model = LanguageModel([lang for lang, _ in sizes], idf, weights)
-    model = replace(model, temperature=_temperature(model, examples.where("held_back")))
+    model = replace(model, temperature=_temperature(model, examples.where(held_back)))
     release(examples)
     return model
 
@@ -187,7 +180,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without a letter, is ``und`` with score 0. Rows with a null or repeated id
     are answered like any other.
     """
-    return docs.select("doc_id", _prediction(docs, model).alias("found")).select("doc_id", "found.*")
+    found = _prediction(docs, model).alias("found")
+    return docs.select("doc_id", found).select("doc_id", "found.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
