@@ -2,18 +2,22 @@
 
 import json
 import string
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sluicebox.llm import ragged
 from sluicebox.llm.kernels import text_slices
 
 # Once the remembered pieces take more memory than this, the later half of them is forgotten.
 MEMORY_BYTES = 48 << 20
+# The library is fastest on short texts of about this many words.
+PIECES_PER_REQUEST = 50
 # The first bytes of the characters beyond ASCII that can be white space.
 WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
 
@@ -34,17 +38,31 @@ BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, whose tokens never cross certain places."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a tokenizer is plain byte-level BPE, whose tokens spell out the text word by word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+        and not any(
+            token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"])
+            for token in definition["added_tokens"]
+        )
     )
 
 
+def _token_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of blanks before a visible character of the text, and of punctuation after a letter."""
+    kinds = np.pad(np.frombuffer(data.tobytes().translate(BYTE_KINDS), np.uint8), (1, 2))
+    before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    words = (here == BLANK) & (after != BLANK) & (after != UNSURE)
+    words[bounds - 1] = False
+    return words, (before == LETTER) & (here == PUNCTUATION)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated.
 
@@ -57,41 +75,59 @@ class Encoder:
         self.definition = definition
         parsed = json.loads(definition)
         self.cuts = _splits_at_words(parsed)
-        self.special = [token["content"] for token in parsed.get("added_tokens", [])]
-        self._tokenizer: Tokenizer | None = None
+        self.special = [token["content"] for token in parsed["added_tokens"]]
         self._known = pa.array([], pa.large_binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            lengths[number] = len(token.encode() if token in self.special else token)
+        return lengths
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, np.uint32)], []
+        for rows in text_slices(texts):
+            batch = texts[rows].cast(pa.large_string()).to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(own.ids for own in encoded), np.uint32))
+            lengths += map(len, encoded)
+        return np.concatenate(ids), ragged.offsets_of(lengths)
+
+    def _with_special(self, texts: pa.Array) -> list[int]:
+        masks = (pc.match_substring(texts, token) for token in self.special)
+        return [row for mask in masks for row in np.flatnonzero(mask)]
+
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, bounds = ragged.to_bytes(texts)
-        starts = np.zeros(len(data) + 1, bool)
-        if self.cuts:
-            kinds = np.frombuffer(data.tobytes().translate(BYTE_KINDS), np.uint8)
-            here, following = kinds[:-1], kinds[1:]
-            starts[:-2] = (here == BLANK) & (following != BLANK) & (following != UNSURE)
-            starts[1:-1] |= (here == LETTER) & (following == PUNCTUATION)
-            starts[bounds - 1] = False
-            for token in self.special:
-                for row in np.flatnonzero(pc.match_substring(texts, token)):
-                    starts[bounds[row] : bounds[row + 1]] = False
+        starts = np.logical_or(*_token_starts(data, bounds))
+        for row in self._with_special(texts):
+            starts[bounds[row] : bounds[row + 1]] = False
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         return ragged.to_binaries(data, cuts), np.searchsorted(cuts, bounds)
 
     def _learn(self, pieces: pa.Array) -> None:
-        """Extend what is known to ``pieces``, which start with the known ones."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+        """Extend what is known to ``pieces``, which start with the known ones.
+
+        New words are strung together for the library, and their ids told apart by token lengths.
+        """
         known, ids, offsets = self._known
-        new, all_ids, lengths = pieces[len(known) :], [ids], [np.diff(offsets)]
-        for rows in text_slices(new):
-            texts = new[rows].cast(pa.large_string()).to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            all_ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths.append(np.fromiter(map(len, lists), np.int64))
-        self._known = pieces, np.concatenate(all_ids), ragged.offsets_of(np.concatenate(lengths))
+        new = pieces[len(known) :]
+        data, bounds = ragged.to_bytes(new)
+        attached = _token_starts(data, bounds)[0][bounds]
+        attached[::PIECES_PER_REQUEST] = attached[self._with_special(new)] = False
+        new_ids, _ = self._ask(ragged.to_binaries(data, bounds[~attached]))
+        ends = np.searchsorted(ragged.offsets_of(self._token_bytes[new_ids]), bounds[1:])
+        self._known = pieces, np.append(ids, new_ids), np.append(offsets, offsets[-1] + ends)
 
     def _forget_rare(self) -> None:
         pieces, ids, offsets = self._known
@@ -102,6 +138,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and where those of each start and end."""
+        if not self.cuts:
+            return self._ask(texts)
         self._forget_rare()
         pieces, bounds = self._pieces(texts)
         known = self._known[0]
