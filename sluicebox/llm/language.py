@@ -57,7 +57,11 @@ def gram_counts(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.
 
     def counted(start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         own = [grams[start : max(end - extra, 0)] for extra, grams in enumerate(by_length)]
-        return np.unique(np.concatenate(own), return_counts=True)
+        if end - start < 1 << bits:
+            return np.unique(np.concatenate(own), return_counts=True)
+        # For a very long text, a tally takes less time and memory than a sort.
+        tally = sum(np.bincount(grams, minlength=1 << bits) for grams in own)
+        return np.flatnonzero(tally).astype(np.uint32), tally[tally > 0]
 
     features, counts = zip(*(counted(*span) for span in pairwise(bounds.tolist())))
     offsets = ragged.offsets_of([len(own) for own in features])

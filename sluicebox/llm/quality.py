@@ -1,6 +1,7 @@
 """Scoring the quality of documents with boosted trees over statistics of their texts."""
 
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     data, bounds = ragged.to_bytes(texts)
     names = [*BYTE_KINDS, "symbols"]
     kinds = np.frombuffer(data.tobytes().translate(KIND_OF_BYTE), np.uint8)
-    cells = np.repeat(np.arange(len(texts)) * len(names), np.diff(bounds)) + kinds
-    counts = np.bincount(cells, minlength=len(texts) * len(names)).reshape(len(texts), -1)
+    counts = np.array([np.bincount(kinds[a:b], minlength=len(names)) for a, b in pairwise(bounds)])
 
     words, lines = split_words(texts), split_words(texts, b"\n\r")
     n_words, n_lines = np.diff(words.offsets), np.diff(lines.offsets)
@@ -88,7 +88,7 @@ def fit_quality(
 ) -> Forest:
     """Learn the 0/1 ``label`` of each ``doc_id`` from the statistics of its ``text``.
 
-    At most ``max_examples`` labels are drawn, and only their statistics reach the driver. Of rows
+    At most ``max_examples`` labels are drawn, and only their statistics are collected. Of rows
     that share an id, the one with the lowest statistics is used. Null labels and ids are ignored;
     without any labelled text, the model scores everything one half.
     """

@@ -38,6 +38,11 @@ def test_grams_are_those_of_the_padded_lower_case_words():
         assert sorted(counts[offsets[row] : offsets[row + 1]]) == sorted(grams.values())
 
 
+def test_a_long_text_is_counted_like_a_short_one():
+    (fine, counts, _), coarse = (gram_counts(pa.array([prose(200, 1)]), bits) for bits in (30, 8))
+    assert np.bincount(fine >> 22, counts).tolist() == np.bincount(*coarse[:2]).tolist()
+
+
 def test_unseen_texts_get_their_language(spark, model):
     unseen = examples(10, first_seed=100)
     found = rows(identify_languages(corpus(spark, unseen, DOCS), model))
