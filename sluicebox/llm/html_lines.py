@@ -35,6 +35,8 @@ FURNITURE_WORDS = set(
     search share sidebar social sponsor sponsored subscribe widget""".split()
 )
 NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
+QUALIFIERS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +72,7 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     element.is_furniture = tag in FURNITURE
     element.unseen = parent.unseen or tag in UNSEEN
     if attributes and tag not in ("html", "body", "main"):
-        words = map(str.lower, NAME_PARTS.findall(f"{classes} {name} {role}"))
+        words = map(str.lower, NAME_PARTS.findall(QUALIFIERS.sub("", f"{classes} {name} {role}")))
         element.is_furniture |= tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
         styled_away = INVISIBLE_STYLE.search(attributes.get("style") or "")
         element.unseen |= "hidden" in attributes or bool(styled_away)

@@ -7,6 +7,7 @@ whatever the page itself marks as a menu, advert, comment or the like.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -52,13 +53,28 @@ def _around(elements: list[Element], chosen: set[Element]) -> set[Element]:
     return found
 
 
-def _furniture(elements: list[Element], headed: set[Element]) -> set[Element]:
-    """What the page marks as not its article, by name or by having a headed article elsewhere."""
-    articles = {element for element in headed if element.is_article and not element.is_furniture}
+def _text_lengths(elements: list[Element], own: Iterable[tuple[Element, int]]) -> Counter:
+    """The given lengths, added up over each element's descendants."""
+    lengths = Counter()
+    for element, length in own:
+        lengths[element] += length
+    for element in reversed(elements[1:]):
+        lengths[element.parent] += lengths[element]
+    return lengths
+
+
+def _furniture(elements: list[Element], lines: list[Line], headed: set[Element]) -> set[Element]:
+    """What the page marks as not its article, by name or by having a headed article elsewhere.
+
+    Neither a wrapper of the article nor the holder of its headline is what its name suggests.
+    """
+    articles = {element for element in headed if element.is_article}
     marked = {element for element in elements if element.is_furniture}
     if not articles:
-        return _inside(elements, marked)
-    # Neither a wrapper of the article nor the holder of its headline is what its name suggests.
+        paragraphs = ((line.block, len(line.text)) for line in lines if line.block.tag == "p")
+        prose = _text_lengths(elements, paragraphs)
+        wrappers = {own for own in headed if 2 * prose[own] > prose[elements[0]]}
+        return _inside(elements, {own for own in marked if own.tag == "header"} | marked - wrappers)
     within = _inside(elements, articles)
     marked -= _around(elements, articles) | (headed & within)
     return _inside(elements, marked) | (set(elements) - within)
@@ -67,12 +83,13 @@ def _furniture(elements: list[Element], headed: set[Element]) -> set[Element]:
 def _container(elements: list[Element], dense: list[Line], headed: set[Element]) -> Element:
     """The smallest element that has most of the dense text and is more than a part of a text."""
     articles = _inside(elements, {element for element in elements if element.is_article})
-    amount, children = Counter(), defaultdict(list)
-    for line in dense:
-        amount[line.block] += len(line.text) * (ARTICLE_WEIGHT if line.block in articles else 1)
-    for element in reversed(elements[1:]):
+    weighed = (
+        (line.block, len(line.text) * (ARTICLE_WEIGHT if line.block in articles else 1))
+        for line in dense
+    )
+    amount, children = _text_lengths(elements, weighed), defaultdict(list)
+    for element in elements:
         if amount[element] or element in headed:
-            amount[element.parent] += amount[element]
             children[element.parent].append(element)
     kinds = Counter((element.parent, element.tag, element.classes) for element in elements)
 
@@ -90,7 +107,7 @@ def _container(elements: list[Element], dense: list[Line], headed: set[Element])
 
     holder = elements[0]
     while holder.tag != "article" and children[holder]:
-        best = max(reversed(children[holder]), key=weight)
+        best = max(children[holder], key=weight)
         if weight(best) <= amount[holder] - amount[best] or not is_whole(best):
             break
         holder = best
@@ -108,7 +125,7 @@ def main_text(html: str) -> str:
     reader.close()
     elements, lines = reader.elements, reader.lines
     headed = _around(elements, {line.block for line in lines if line.block.tag == "h1"})
-    furniture = _furniture(elements, headed)
+    furniture = _furniture(elements, lines, headed)
     usable = np.array([line.block not in furniture and not _is_link_list(line) for line in lines])
     if not usable.any():
         return ""

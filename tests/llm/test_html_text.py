@@ -19,12 +19,16 @@ TITLE = "<h1>A title</h1>"
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS)
 LINKS = "<ul>" + "<li><a href='/'>Some page</a></li>" * 8 + "</ul>"
 OTHER = prose(400, seed=4)
+COMMENT = f"<div><a href='/u'>Someone</a><p>{prose(70, seed=5)}</p></div>"
+SOUP = "<p> </p> <div> </div> <article> </article> <h1> <nav> <li> <td> <svg/> <script>".split()
+SOUP += ["<![", "<!--", "&#", "<a href=x>", "word", " ", "<", ">"]
 
 LAYOUTS = {
     "semantic": f"""<header>Site</header><nav>{LINKS}</nav><article>{TITLE}{PARAGRAPHS}</article>
         <aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>""",
     "no hints": f"""<div>{LINKS}</div><div><span>We use cookies.</span> <b>OK</b></div>
-        <div><div>{TITLE}{PARAGRAPHS}</div><div><h3>More</h3>{LINKS}</div></div><div>(c) us</div>""",
+        <div><div>{TITLE}{PARAGRAPHS}</div><div><h3>More</h3>{LINKS}</div></div>
+        <div>(c) us</div>""",
     "table": f"""<table><tr><td>{LINKS}<td>{TITLE}{"<br><br>".join(BLOCKS)}
         <tr><td>Made in a hurry</table>""",
     "flat": f"<body><div>Home</div>{LINKS}{TITLE}{PARAGRAPHS}{LINKS}<div>Imprint</div></body>",
@@ -33,7 +37,8 @@ LAYOUTS = {
     "named comments": f"""<div id=post>{TITLE}<div class=text>{PARAGRAPHS}</div></div>
         <div id=readerComments><div><p>{OTHER}</p></div></div>""",
     "unnamed comments": f"""<div class=a>{TITLE}{PARAGRAPHS}</div>
-        <div class=b>{f"<div><a href='/u'>Someone</a><p>{prose(70, seed=5)}</p></div>" * 9}</div>""",
+        <div class=b>{COMMENT * 9}</div>""",
+    "all in a form": f"<form>{LINKS}<div class='post tag-ads'>{TITLE}{PARAGRAPHS}</div></form>",
     "wrapped": f"""<form class=has-sidebar><article><header>{TITLE}</header>
         <div class=ad-slot>Buy</div>{PARAGRAPHS}{LINKS}<p hidden>Secret</p><form>Write us</form>
         <section class=comments><article>{OTHER}</article></section></article><p>{OTHER}</form>""",
@@ -57,10 +62,7 @@ def test_smoothing_and_the_threshold():
     assert cluster_threshold(np.array([1, 9, 2, 0, 8, 3, 12.0])) == 8
 
 
-MARKUP = "<p> </p> <div> </div> <article> </article> <h1> <nav> <li> <td> <svg/> <script> <![ <!-- &#"
-
-
-@given(st.lists(st.sampled_from([*MARKUP.split(), "<a href=x>", "word", " ", "<", ">"])).map("".join))
+@given(st.lists(st.sampled_from(SOUP)).map("".join))
 def test_any_tag_soup_gives_tidy_text(page):
     text = main_text(page)
     assert text == " ".join(text.split())
@@ -69,7 +71,7 @@ def test_any_tag_soup_gives_tidy_text(page):
 def test_odd_pages(spark):
     long = "<div>" * 5000 + "<p>a line</p>" * 20_000
     odd = [(None, None), (1, ""), (2, "bare text"), (2, "bare text"), (3, LINKS), (4, long)]
-    pages = corpus(spark, [(*row, "old") for row in odd], "page_id bigint, html string, text string")
+    pages = corpus(spark, [(*row, "old") for row in odd], "page_id int, html string, text string")
     extracted = extract_main_text(pages)
     assert extracted.columns == [name for name in pages.columns if name != "html"]
     texts = ["", "", "bare text", "bare text", "", " ".join(["a line"] * 20_000)]
