@@ -1,10 +1,16 @@
 """From raw documents to a mixed and sharded training corpus.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result
-is written as Parquet to the shared folder, so a lost executor never costs more than one stage.
-Further columns pass through every stage, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
+result is written as Parquet to the shared folder, so a lost executor never costs a finished stage.
+Texts are used whole, further columns pass through, and an empty table stays empty.
+
+As a program, it writes one Parquet file per shard: ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +20,10 @@ from sluicebox.llm.minhash import MinHash
 from sluicebox.llm.mixing import Mix, cycled_weights
 from sluicebox.llm.near_duplicates import drop_near_duplicates
 from sluicebox.llm.queries import SOURCE_WEIGHTS
-from sluicebox.llm.sharding import assign_shards
+from sluicebox.llm.sharding import assign_shards, write_shards
 from sluicebox.llm.tables import read_documents, read_table
-from sluicebox.sources.scratch import materialize, release
+from sluicebox.session import build_session
+from sluicebox.sources.scratch import materialize_alone, release
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +76,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; ``write_shards`` stores the result."""
+    """Apply all stages to the documents in ``sf_dir``, keeping only the latest result on disk."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize_alone(partial(stage, spark, docs, sf_dir))
         release(before)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline on the folders that ``argv`` names, in a new session unless one is given."""
+    parser = argparse.ArgumentParser(description="Prepare a sharded training corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    folders = parser.parse_args(argv)
+    write_shards(run(spark or build_session("corpus pipeline"), folders.tables), folders.output)
+
+
+if __name__ == "__main__":
+    main()
