@@ -45,7 +45,7 @@ def winnow(words: Words, texts: np.ndarray, window: int, gram: int) -> tuple[np.
 
 def _with_context(words: Words, found: dict[int, tuple], gram: int) -> list:
     """The columns of ``FINGERPRINTS``, from the positions and hashes found per window length."""
-    columns = [(at, hashes.view(np.int64), np.full_like(at, n)) for n, (at, hashes) in found.items()]
+    columns = [(at, own.view(np.int64), np.full_like(at, n)) for n, (at, own) in found.items()]
     marks = np.hstack([np.empty((3, 0), np.int64), *columns])
     at, hashes, windows = marks[:, np.argsort(marks[0])]
     offsets = np.searchsorted(at, words.offsets)
@@ -54,11 +54,12 @@ def _with_context(words: Words, found: dict[int, tuple], gram: int) -> list:
     behind = np.minimum(position, np.maximum(windows - gram, 0))
     ahead = np.minimum(words.offsets[text + 1] - at, windows)
     signed = words.hashes.view(np.int64)
+    backwards = -ragged.ranges(1 - at, behind)
     fields = {
         "fingerprint": hashes,
         "window": windows.astype(np.int32),
         "position": position.astype(np.int32),
-        "behind": ragged.to_lists(signed[-ragged.ranges(1 - at, behind)], ragged.offsets_of(behind)),
+        "behind": ragged.to_lists(signed[backwards], ragged.offsets_of(behind)),
         "ahead": ragged.to_lists(signed[ragged.ranges(at, ahead)], ragged.offsets_of(ahead)),
     }
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -157,8 +158,8 @@ def benchmark_overlap(
 
     spans, items = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "items"))
     n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
-    answered = rows.join(merged, "row", "left")
-    return answered.select("doc_id", "text_hash", "n_words", spans, items).withColumn("n_hit", n_hit)
+    columns = ["doc_id", "text_hash", "n_words", spans, items]
+    return rows.join(merged, "row", "left").select(*columns).withColumn("n_hit", n_hit)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -28,7 +28,7 @@ class _WithItsCode:
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast an object together with its class, so that executors need no copy of the package."""
+    """Broadcast an object with its class, so that executors need no copy of the package."""
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 

@@ -55,7 +55,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 
 def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source, the draw at which its last epoch ends and the words taken from that document."""
-    draws = sizes.groupBy("key", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("ties"))
+    totals = [F.sum("size").alias("size"), F.count("*").alias("ties")]
+    draws = sizes.groupBy("key", "draw").agg(*totals)
     through = with_running_totals(draws, ["key", "draw"], {"through": F.col("size")})
     ends = with_running_totals(budgets, ["key"], {"end": F.col("source_size")})
     cuts = ends.where("rest > 0").selectExpr("key", "end - source_size + rest AS cut")
@@ -108,7 +109,7 @@ class Mix:
         )
 
     def allotments(self) -> DataFrame:
-        """Per row: ``size``, its ``source_size`` and ``target``, and the words ``taken`` from it."""
+        """Per row: ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
         taken = "whole * size + least(part, size) AS taken"
         columns = ["doc_id", "size", "source_size", "target", taken, "source"]
         return self._planned(self.sizes).selectExpr(*columns)

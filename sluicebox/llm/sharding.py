@@ -32,7 +32,7 @@ def _text_bytes() -> Column:
 
 
 def _split(rows: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
-    """The buckets of depths ``first`` to ``last`` whose parent had to split, and which are final."""
+    """The buckets of depths ``first`` to ``last`` whose parent split, and which are final."""
 
     def totals(over=lambda total: total) -> list[Column]:
         return [over(F.sum("bytes")), over(F.min("lowest")), over(F.max("highest"))]

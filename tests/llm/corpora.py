@@ -19,15 +19,15 @@ ODD_TEXTS = [
     "x",
     "12 345",
     "\0 nul \0\0 bytes",
-    "no break em　wide \u0085 next",
+    "no\u00a0break\u2003em\u3000wide \u0085 next",
     "ÉCOLE École école 東京 😀 İstanbul",
     "y" * 70_000,
     "again " * 30_000,
 ]
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = """row key size score label draw node root found rest slot address entry part whole weight
-    component_id kept n_shingles text_hash items fold _salt _splits a.b""".split()
+CLASHING = """row key size score label draw node root found rest slot address entry part whole
+    weight component_id kept n_shingles text_hash items fold _salt _splits a.b""".split()
 
 
 def made_up_words(count: int, seed: int, syllables: str = "ba de ki lo mu na pe ri so tu") -> list:

@@ -26,13 +26,14 @@ def word_count(records: list[tuple]) -> int:
     return sum(len(brute_force.words_of(record[1])) for record in records)
 
 
-def test_every_decision_takes_effect(spark, small_dir):
+def test_every_decision_takes_effect(spark, small_dir, tmp_path):
     given = stored_rows(small_dir, "documents", *COLUMNS)
     identified, unique, clean, mixed, sharded = stage_results(spark, given, small_dir)
     assert set(identified) <= set(given) and len(identified) >= 0.97 * len(given)
 
     groups = brute_force.near_duplicates([record[:2] for record in identified], 5)
-    assert unique == [record for record, group in zip(identified, groups) if group[-1]] != identified
+    assert unique == [record for record, group in zip(identified, groups) if group[-1]]
+    assert unique != identified
 
     items = stored_rows(small_dir, "benchmark", "item_id", "text")
     overlaps = brute_force.benchmark_overlap([record[:2] for record in unique], items)
@@ -41,7 +42,8 @@ def test_every_decision_takes_effect(spark, small_dir):
     assert abs(word_count(mixed) - word_count(clean)) <= len({record[3] for record in clean}) / 2
     assert 1 < max(Counter(record[0] for record in mixed).values()) <= 3
     assert all(record[4] == len(record[1]) for record in mixed)
-    assert sharded == mixed == rows(corpus_pipeline.run(spark, small_dir).select(*COLUMNS))
+    corpus_pipeline.main([small_dir, str(tmp_path / "shards")], spark)
+    assert sharded == mixed == rows(spark.read.parquet(str(tmp_path / "shards")).select(*COLUMNS))
 
 
 def test_odd_rows(spark, small_dir):

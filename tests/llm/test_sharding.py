@@ -1,5 +1,7 @@
 """Extendible hashing, against splitting buckets one at a time."""
 
+from collections import Counter
+
 import pytest
 
 from sluicebox.llm import sharding
@@ -34,7 +36,7 @@ def test_only_oversized_buckets_split(spark, as_if_large, monkeypatch, round_bit
     assigned = assign_shards(docs, LIMIT)
     added = ["n_bytes", "shard", "depth", "shard_bytes"]
     assert assigned.columns == [*docs.columns, *added]
-    assert sorted(rows(assigned.select("doc_id", *added)), key=str) == sorted(split(members), key=str)
+    assert Counter(rows(assigned.select("doc_id", *added))) == Counter(split(members))
 
 
 def test_a_grown_corpus_only_refines_its_shards(spark):

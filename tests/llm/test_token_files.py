@@ -21,7 +21,7 @@ from sluicebox.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored_rows
 from tests.support import rows
 
-FRAGMENTS = [*"  \n\t\r\x1c\x7f.,'!1aZé東😀 \u0085  —　", "'ll", "'s", "the"]
+FRAGMENTS = [*"  \n\t\r\x1c\x7f.,'!1aZé東😀\u00a0\u0085\u1680\u2003—\u3000", "'ll", "'s", "the"]
 
 
 def tokenizer_file(name: str = TOKENIZER) -> str:

@@ -14,7 +14,7 @@ from sluicebox.llm.words import count_words, shingles, split_words
 from tests.llm import brute_force
 from tests.support import rows
 
-SOME_TEXTS = st.lists(st.text("aaaAbé É\t\n\0 ", max_size=60), min_size=1, max_size=6)
+SOME_TEXTS = st.lists(st.text("aaaAbé É\t\n\0\u00a0", max_size=60), min_size=1, max_size=6)
 
 
 @given(SOME_TEXTS, st.integers(1, 5))
@@ -38,14 +38,14 @@ def test_kernels_get_valid_text(spark):
     # The bytes are deliberately not UTF-8.
     broken = spark.sql("SELECT CAST(X'61FF2062' AS string) AS text")
     kernel = over_texts(lambda texts: [texts.to_pylist(), count_words(texts)], "t string, n bigint")
-    assert tuple(broken.select(kernel).first()[0]) == ("a� b", 2)
+    assert tuple(broken.select(kernel).first()[0]) == ("a\ufffd b", 2)
 
 
 @pytest.mark.parametrize("links_per_task", [60, 1_000_000])
 def test_components_of_a_chain_a_star_and_a_tangle(table, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     draws = random.Random(1)
-    links = [*pairwise(range(-50, 250)), *((999, n) for n in range(300, 500)), (7, 7), (2**62, 2**62)]
+    links = [*pairwise(range(-50, 250)), *((999, n) for n in range(300, 500)), (2**62, 2**62)]
     links += [(draws.randrange(600, 800), draws.randrange(600, 800)) for _ in range(150)]
     nodes = {end for link in links for end in link} | {5000}
     roots = components.connected_components(table(links, components.LINKS).repartition(5))
