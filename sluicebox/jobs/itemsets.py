@@ -73,7 +73,7 @@ def report_itemsets(
 
 
 def _append_new_words(pairs: DataFrame, store: Store) -> DataFrame:
-    pairs = valid_pairs(pairs).select("review", "word")
+    pairs = valid_pairs(pairs).select("review", "word").distinct()
     known = basket_pairs(store.read(BASKETS, pairs.select("review")))
     unknown = pairs.join(known, pairs.columns, "left_anti")
     pieces = unknown.groupBy("review", F.spark_partition_id())

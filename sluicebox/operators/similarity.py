@@ -36,7 +36,7 @@ LONG_HISTORY = 1000
 def _terms(a: Column, b: Column) -> dict[str, Column]:
     """What a user who gave the stars ``a`` and ``b`` adds to each sum; zero if one is missing."""
     rated_both = a.isNotNull() & b.isNotNull()
-    inexact = [((F.rint(4 * stars) != 4 * stars) | (F.abs(stars) > 16)).cast("int") for stars in (a, b)]
+    inexact = [((F.rint(4 * own) != 4 * own) | (F.abs(own) > 16)).cast("int") for own in (a, b)]
     terms = [F.lit(1), a, b, a * a, b * b, a * b, *inexact]
     return {name: F.when(rated_both, term).otherwise(0) for name, term in zip(SUMS, terms)}
 
@@ -61,14 +61,15 @@ def _similarity() -> Column:
         return spread, exact & (spread == 0), exact | ample
 
     (spread_a, constant_a, trusted_a), (spread_b, constant_b, trusted_b) = side("a"), side("b")
-    pearson = F.try_divide(F.expr("co_raters * sum_ab - sum_a * sum_b"), F.sqrt(spread_a * spread_b))
+    covariance = F.expr("co_raters * sum_ab - sum_a * sum_b")
+    pearson = F.try_divide(covariance, F.sqrt(spread_a * spread_b))
     undefined = F.when((n == 1) | constant_a | constant_b, 0.0)
     return undefined.when(trusted_a & trusted_b, _tidied(pearson))
 
 
 def _tidied(pearson: Column) -> Column:
-    within_bounds = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return F.when(is_finite(pearson) & (F.abs(pearson) > ZERO_TOLERANCE), within_bounds).otherwise(0.0)
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return F.when(is_finite(pearson) & (F.abs(pearson) > ZERO_TOLERANCE), bounded).otherwise(0.0)
 
 
 def _rated(ratings: DataFrame) -> DataFrame:
@@ -210,7 +211,8 @@ def positive_neighbours(matrix: RatingMatrix, businesses: DataFrame | None = Non
     if matrix.longest_history > LONG_HISTORY:
         sums = _sums_sparing(materialize(rated), histories, wanted)
     else:
-        sums = _added_up(_with_terms(tiled_pairs(rated, ["user_id"], "business", histories, wanted)))
+        co_rated = tiled_pairs(rated, ["user_id"], "business", histories, wanted)
+        sums = _added_up(_with_terms(co_rated))
     estimates = sums.select(*BUSINESSES, "co_raters", _similarity().alias("similarity"))
     similar = _settled(estimates.where("co_raters > 1 AND nvl(similarity, 1) > 0"), matrix.cells)
     both_ways = "stack(2, business_a, business_b, business_b, business_a)"
@@ -253,8 +255,8 @@ def refreshed_similarities(stored: DataFrame, changes: DataFrame, ratings: DataF
 
     def intact(side: str) -> Column:
         squares = f"sum_{side}{side}"
-        kept_digits = f"old.{squares} <= least({MAX_CANCELLATION} * {squares}, 1e100)"
-        return F.expr(f"old IS NULL OR IF(inexact_{side} = 0, old.inexact_{side} = 0, {kept_digits})")
+        precise = f"old.{squares} <= least({MAX_CANCELLATION} * {squares}, 1e100)"
+        return F.expr(f"old IS NULL OR IF(inexact_{side} = 0, old.inexact_{side} = 0, {precise})")
 
     before = F.col("old.similarity")
     similarity = F.when(~F.col("revised"), before).when(intact("a") & intact("b"), _similarity())

@@ -1,9 +1,9 @@
 """Starting centroids for k-means that no single odd document can capture.
 
 A long document is far from everything, so a start that favours distant documents ends up with
-clusters of one. Here a seeded sample of fixed size is grouped by direction instead, and the means of
-the groups are the start (Cutting et al., 1992; Bradley and Fayyad, 1998). The sample reaches the
-driver as hashed sketches, so neither the corpus nor the vocabulary affects the cost or the method.
+clusters of one. Here a seeded sample of fixed size is grouped by direction instead, and the means
+of the groups are the start (Cutting et al., 1992; Bradley and Fayyad, 1998). The sample is
+collected as hashed sketches, so neither the corpus nor the vocabulary affects its size.
 """
 
 from collections import Counter

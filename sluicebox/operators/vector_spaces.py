@@ -1,8 +1,8 @@
 """Two ways to run k-means iterations over sparse vectors; the size of the model picks one.
 
 The choice changes how centroids meet documents, never the result. Both take and give centroids as
-``(cluster_id, term, weight)`` tables in which ``term`` is a vocabulary index. A negative index stands
-for a term that no document has.
+``(cluster_id, term, weight)`` tables in which ``term`` is a vocabulary index. A negative index
+stands for a term that no document has.
 """
 
 import math

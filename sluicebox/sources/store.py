@@ -128,8 +128,8 @@ class Store:
         beyond = 1
         while self._folder(beyond):
             beyond *= 2
-        unused = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._folder(n))
-        self._version = unused - 1
+        numbers = range(1, beyond)
+        self._version = bisect_left(numbers, True, beyond // 2, key=lambda n: not self._folder(n))
 
     @property
     def version(self) -> int:

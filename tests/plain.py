@@ -58,7 +58,8 @@ class ItemModel:
         return len(near), fmean(*zip(*near)) if near else math.nan
 
     def top_ten(self, user: str) -> list[tuple[str, float, int]]:
-        unrated = {own: self.evidence(user, own) for own in self.businesses.keys() - self.users[user]}
+        others = self.businesses.keys() - self.users[user]
+        unrated = {own: self.evidence(user, own) for own in others}
         ranked = sorted((-round(p, 9), -n, own, p) for own, (n, p) in unrated.items() if n >= 5)
         return [(own, prediction, -negated) for _, negated, own, prediction in ranked[:10]]
 

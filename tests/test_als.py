@@ -68,7 +68,8 @@ def test_factors_solve_the_penalised_least_squares_with_or_without_broadcasts(
 def test_models_fitted_together_equal_those_fitted_alone(train):
     matrix, grid = rating_matrix(train), [als.AlsSettings(1, 2, 0.1), als.AlsSettings(3, 2, 0.5, 7)]
     alone = [rows(least_squares.fit_factors(matrix, [model])) for model in grid]
-    for (_, both), (_, first), (_, second) in zip(rows(least_squares.fit_factors(matrix, grid)), *alone):
+    together = rows(least_squares.fit_factors(matrix, grid))
+    for (_, both), (_, first), (_, second) in zip(together, *alone, strict=True):
         assert both == pytest.approx(first + second)
 
 
@@ -96,20 +97,22 @@ def test_newcomers_get_optimal_vectors_and_nothing_else_changes(spark, table, tm
     asked = table([("u1", "b2", 0.0), ("new", "b3", 0.0), ("lost", "b3", 0.0)], RATINGS)
     before = rows(als.als_predict(als.FactorModel.load(store), asked))
 
-    texts = ["new,b0,1", "new,b1,4", "u1,b2,1", "u2,fresh,3", "new,fresh,2", "lost,far,5", "new,b0,5"]
+    texts = "new,b0,1 new,b1,4 u1,b2,1 u2,fresh,3 new,fresh,2 lost,far,5 new,b0,5".split()
+    expected = dict(new=("added", 2), fresh=("added", 1), lost=("cold", 0), far=("cold", 0))
     lines = table([(number, "f", text) for number, text in enumerate(texts)], LINES)
     for delivery in (lines.where("line_id > 0"), lines.where("line_id < 2")):
         owners = {row.owner_id: row for row in add_newcomers(delivery, store).collect()}
         found = {own: (row.origin, row.ratings) for own, row in owners.items() if row.idx is None}
-        assert found == dict(new=("added", 2), fresh=("added", 1), lost=("cold", 0), far=("cold", 0))
-        assert (owners["u1"].origin, owners["u1"].ratings, owners["far"].factors) == ("trained", 4, None)
+        assert found == expected and owners["far"].factors is None
+        assert (owners["u1"].origin, owners["u1"].ratings) == ("trained", 4)
         vectors = {(kind, own): np.array(owners[own].factors) for own in owners for kind in KINDS}
         optimal_for = [("new", "b0", 5), ("new", "b1", 4), ("fresh", "u2", 3)]
         assert_users_are_optimal(vectors, optimal_for, 0.25)
 
     after = rows(als.als_predict(als.FactorModel.load(Store(spark, str(tmp_path))), asked))
     assert (after[0], after[2], before[1][-1]) == (before[0], before[2], "new_user")
-    assert after[1][3:] == (pytest.approx(vectors["user", "new"] @ vectors["business", "b3"]), "warm")
+    product = vectors["user", "new"] @ vectors["business", "b3"]
+    assert after[1][3:] == (pytest.approx(product), "warm")
 
 
 def test_the_newcomer_query_lists_every_id_once(spark, awkward_dir):
@@ -117,7 +120,8 @@ def test_the_newcomer_query_lists_every_id_once(spark, awkward_dir):
     WITH {ratings_sql.RATINGS}, {ratings_sql.MERGED}
     SELECT 'user', user_id FROM merged UNION SELECT 'business', business_id FROM merged"""
     found = rows(recommenders.als_newcomer_factors(spark, awkward_dir))
-    assert [row[:2] for row in found] == sorted(zip(*run_sql(sql, awkward_dir).to_pydict().values()))
+    expected = zip(*run_sql(sql, awkward_dir).to_pydict().values())
+    assert [row[:2] for row in found] == sorted(expected)
     assert all((row[2] == "cold") == (row[3] == 0) == (row[4] is None) for row in found)
 
 

@@ -111,8 +111,7 @@ def test_forty_long_histories_are_not_paired_out(table, monkeypatch):
         for number in range(40 * 1100)
         for user in (f"heavy{number // 1100}", f"x{number // 4}", f"y{(number + 1) // 4}")
     ]
-    asked = {(f"{kind}{n // size}", f"b{n + 1}") for n in range(3, 44_000, 36) for kind, size in
-             (("x", 4), ("heavy", 1100))}
+    asked = {(u, f"b{n + 1}") for n in range(3, 44000, 36) for u in (f"x{n // 4}", train[3 * n][0])}
 
     def counted_pairs(*arguments, **options):
         paired.append(real(*arguments, **options).count())
@@ -135,7 +134,7 @@ def test_heavy_users_count_whether_they_overlap_little_or_much(table):
     train = [(*pair, float(draws.randint(1, 5))) for pair in train]
     model = item_cf.item_cf_fit(rating_matrix(table(train, RATINGS)))
     found = item_cf.top_neighbours(model, count=99).collect()
-    expected = {pair: r for pair, r in plain.ItemModel(train).neighbours().items() if len(set(pair)) > 1}
+    expected = {(a, b): r for (a, b), r in plain.ItemModel(train).neighbours().items() if a != b}
     assert {(r.business_id, r.neighbour_id): r.similarity for r in found} == pytest.approx(expected)
 
 
@@ -172,7 +171,8 @@ def test_close_huge_and_tiny_stars_get_their_true_correlation(
         expected = {business: r for business, r in expected.items() if r > 0}
     else:
         store = Store(spark, str(tmp_path))
-        rating_updates.store_ratings(table([(*row[:2], 5.0) for row in train], RATINGS), store, True)
+        ordinary = table([(*row[:2], 5.0) for row in train], RATINGS)
+        rating_updates.store_ratings(ordinary, store, similarities=True)
         lines = [(n, "f", ",".join(map(str, row))) for n, row in enumerate(train)]
         found = rating_updates.refresh_similarities(table(lines, LINES), store)
     assert {row[0]: row.similarity for row in found.collect()} == pytest.approx(expected, abs=1e-9)

@@ -71,7 +71,8 @@ def test_a_few_keys_are_read_from_their_buckets_only(spark, table, tmp_path):
 def test_a_scope_frees_what_was_made_inside_it(spark):
     with scratch_scope():
         (inner,) = run_concurrently(spark, materialize, [spark.range(3)])
-        shared, folder = broadcast(spark, [1]), Folder(spark, inner.inputFiles()[0].rpartition("/")[0])
+        folder = Folder(spark, inner.inputFiles()[0].rpartition("/")[0])
+        shared = broadcast(spark, [1])
         assert folder.glob("*") and shared._jbroadcast.isValid()
     assert not folder.glob("*") and not shared._jbroadcast.isValid()
     assert materialize_alone(lambda: materialize(spark.range(3))).count() == 3
