@@ -10,15 +10,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import materialize, release
+from sluicebox.sources.scratch import materialize, materialize_alone
 
 LINKS = "a bigint, b bigint"
-# Links that one task merges at a time.
-LINKS_PER_TASK = 1_000_000
+ROOTS = "node bigint, root bigint"
+# Links that are dealt to one task. It never holds more than ten times as many at once.
+LINKS_PER_TASK = 100_000
 
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,7 +44,7 @@ def _bounded_tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in _bounded_tables(batches, LINKS_PER_TASK):
+    for links in _bounded_tables(batches, 10 * LINKS_PER_TASK):
         ends = np.concatenate([links["a"], links["b"]])
         draws = np.concatenate([links["draw_a"], links["draw_b"]])
         nodes, first, place = np.unique(ends, return_index=True, return_inverse=True)
@@ -52,29 +53,26 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([nodes[by_draw], nodes[by_draw][labels]], ["node", "root"])
 
 
-def _draw(end: str, depth: int) -> Column:
-    return F.xxhash64(end, F.lit(depth)).alias(f"draw_{end}")
-
-
-def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """For each ``node`` of the links ``a``-``b``, a ``root``: some node of its component."""
-    drawn = links.select("a", "b", _draw("a", depth), _draw("b", depth))
-    pieces = drawn.mapInArrow(_pieces, "node bigint, root bigint")
+def _contracted(links: DataFrame, depth: int) -> DataFrame:
+    links = materialize(links.select("a", "b"))
+    tasks = links.count() // LINKS_PER_TASK + 1
+    drawn = links.withColumns({f"draw_{end}": F.xxhash64(end, F.lit(depth)) for end in "ab"})
+    if tasks == 1:
+        return drawn.coalesce(1).mapInArrow(_pieces, ROOTS)
+    # After the first round, a node meets all its neighbours of lower hash, which ensures progress.
+    dealt = drawn.repartition(tasks, F.greatest("draw_a", "draw_b")) if depth else drawn
+    pieces = dealt.mapInArrow(_pieces, ROOTS)
     found = materialize(pieces.groupBy("node").agg(F.collect_set("root").alias("roots")))
     roots = found.select("node", F.array_min("roots").alias("root"))
     bridges = found.selectExpr("explode(roots) AS a", "array_min(roots) AS b").where("a != b")
-    if bridges.isEmpty():
-        return roots
-    bridges = materialize(bridges.distinct())
-    tasks = -(-bridges.count() // LINKS_PER_TASK)
-    # A node meets all its neighbours of lower hash in one task, which guarantees progress.
-    higher = F.greatest(_draw("a", depth + 1), _draw("b", depth + 1))
-    dealt = bridges.repartition(tasks, higher) if tasks > 1 else bridges.coalesce(1)
-    upper = connected_components(dealt, depth + 1).toDF("root", "top")
-    lifted = lookup_join(roots, upper, ["root"], "left")
-    merged = materialize(lifted.select("node", F.coalesce("top", "root").alias("root")))
-    release(found, bridges)
-    return merged
+    upper = materialize_alone(lambda: _contracted(bridges.distinct(), depth + 1))
+    lifted = lookup_join(roots, upper.toDF("root", "top"), ["root"], "left")
+    return lifted.select("node", F.coalesce("top", "root").alias("root"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``node`` of the links ``a``-``b``, a ``root``: some node of its component."""
+    return materialize_alone(lambda: _contracted(links, 0))
 
 
 def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from sluicebox.llm import ragged
 from sluicebox.llm.words import mix, shingles, split_words
@@ -19,6 +20,8 @@ FIELD_ENDS = np.uint64(sum(1 << bit for bit in range(0, 64, KEPT_BITS)))
 
 SKETCH = "n_shingles bigint, digest binary, signature array<bigint>, bands array<bigint>"
 
+Numbers = np.ndarray | Column
+
 
 def estimate_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Jaccard similarity from packed signatures, corrected for fields that agree by chance."""
@@ -34,11 +37,6 @@ def signature_matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().view(np.uint64).reshape(-1, PERMUTATIONS * KEPT_BITS // 64)
 
 
-def _row_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
-    return ragged.to_lists(matrix.ravel().view(np.int64), offsets)
-
-
 class MinHash:
     """Sketches for finding the pairs of texts whose Jaccard similarity reaches ``threshold``.
 
@@ -101,14 +99,14 @@ class MinHash:
         return [
             np.diff(offsets),
             ragged.to_binaries(digests.ravel(), 2 * np.arange(len(texts) + 1)),
-            _row_lists(signatures),
-            _row_lists(bands),
+            ragged.matrix_rows(signatures.view(np.int64)),
+            ragged.matrix_rows(bands.view(np.int64)),
         ]
 
     def may_link(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs of signatures are worth confirming."""
         return estimate_similarity(left, right) >= self.cutoff
 
-    def links(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def links(self, shared: Numbers, union: Numbers) -> Numbers:
         """Which pairs of sets reach the threshold, in integer arithmetic."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator

@@ -4,9 +4,11 @@
 2. Nodes that share a band are compared by their 64-byte signatures. The pairs that may be
    duplicates connect the nodes into *families*; most nodes are in none.
 3. Only the members of families get their full sets, once, however many bands they share.
-4. A family that fits a task is settled there. A larger one is cut into blocks that share a few
-   anchors, which joins the bulk of a group of copies in linear time. Whatever is left outside that
-   bulk is then compared, tile by tile, with the whole family, so no link is given up.
+4. A family that fits a task is settled there. A larger one first falls apart along its members'
+   rarest shingles, which frees the documents that share only boilerplate. What stays large is cut
+   into blocks with a few anchors in common, which joins the bulk of a group of copies in linear
+   time. The members left outside that bulk are compared, tile by tile, with the whole family, so no
+   link is given up.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.llm import ragged
@@ -29,13 +31,15 @@ from sluicebox.llm.kernels import keyed_rows, over_texts
 from sluicebox.llm.minhash import SKETCH, MinHash, signature_matrix
 from sluicebox.llm.tiles import in_tiles, map_tiles
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import materialize, release
+from sluicebox.sources.scratch import materialize, materialize_alone
 
 # The nodes of a larger bucket join one family without being compared first.
 CROWDED_BUCKET = 256
 # Shingles in one block of a family, and the least that a member counts for.
 BLOCK_SHINGLES = 1 << 19
 MIN_MEMBER_SHINGLES = 512
+# One member in so many of a block is an anchor.
+ANCHOR_SHARE = 32
 
 
 def _likely_links(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,17 +62,16 @@ def _likely_links(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _families(nodes: DataFrame, scheme: MinHash) -> DataFrame:
     """The ``family`` of each ``node`` that may have a duplicate."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    buckets = materialize(sizes.where("size > 1"))
-    shared = materialize(lookup_join(entries, buckets, ["bucket"]))
-    crowded = F.col("size") > CROWDED_BUCKET
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("node").alias("first"))
+    buckets = materialize(sizes.where("rows > 1"))
+    shared = materialize(lookup_join(entries, buckets, ["bucket"], sizes=buckets))
+    crowded = F.col("rows") > CROWDED_BUCKET
     signed = shared.where(~crowded).join(nodes.select("node", "signature"), "node")
     lists = signed.groupBy("bucket").agg(F.expr("collect_list((node, signature)) AS members"))
     lists = lists.selectExpr("members.node AS nodes", "members.signature AS signatures")
     likely = lists.mapInArrow(partial(_likely_links, scheme), LINKS)
-    families = connected_components(likely.union(shared.where(crowded).select("node", "first")))
-    release(buckets, shared)
-    return families.withColumnRenamed("root", "family")
+    links = likely.union(shared.where(crowded).select("node", "first")).distinct()
+    return connected_components(links).withColumnRenamed("root", "family")
 
 
 def _with_full_sets(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
@@ -111,17 +114,38 @@ def _load() -> Column:
     return F.sum(F.greatest("n_shingles", F.lit(MIN_MEMBER_SHINGLES))) / BLOCK_SHINGLES
 
 
+def _with_blocks(members: DataFrame) -> tuple[DataFrame, bool]:
+    """Add the ``blocks`` of each member's family, and tell whether any family needs several."""
+    sizes = [F.ceil(_load()).alias("blocks"), F.count("*").alias("rows")]
+    large = materialize(members.groupBy("family").agg(*sizes).where("blocks > 1"))
+    sized = lookup_join(members, large.drop("rows"), ["family"], "left", sizes=large)
+    return sized.fillna(1, "blocks"), not large.isEmpty()
+
+
+def _split_by_rare_shingles(members: DataFrame, scheme: MinHash) -> DataFrame:
+    """Smaller families that no link crosses, without the members that can have no link.
+
+    Order all shingles by their number of holders. Two sets that reach the threshold t then share
+    one that lies within the rarest 1 - t of both (Chaudhuri, Ganti and Kaushik, 2006).
+    """
+    each = "explode(transform(sequence(1, length(shingles), 8), at -> substr(shingles, at, 8)))"
+    entries = members.selectExpr("node", "n_shingles", f"{each} AS shingle")
+    holders = entries.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("node").alias("b"))
+    shared = materialize(holders.where("rows > 1"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("rows"), "shingle"))
+    ranked = lookup_join(entries, shared, ["shingle"], sizes=shared).withColumn("rank", rank)
+    rarest = ranked.where(scheme.links(F.col("rank").cast("bigint"), F.col("n_shingles")))
+    families = connected_components(rarest.selectExpr("node AS a", "b").distinct())
+    return members.drop("family").join(families.toDF("node", "family"), "node")
+
+
 def _links_within_blocks(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Confirm links inside each of a family's ``blocks``, all of which get the same anchors."""
     draw, blocks = F.xxhash64("node"), F.col("blocks")
-    is_anchor = F.pmod(draw, 32 * blocks) == 0
-    own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(draw, blocks))
-    )
-    placed = members.withColumn("block", F.explode(own))
-    return _confirmed_links(
-        placed.selectExpr("*", "block AS low", "block AS high", "node AS root"), scheme
-    )
+    everywhere = F.when(F.pmod(draw, ANCHOR_SHARE * blocks) == 0, F.sequence(F.lit(0), blocks - 1))
+    block = F.explode(everywhere.otherwise(F.array(F.pmod(draw, blocks))))
+    tiles = members.withColumn("block", block).selectExpr("*", "block AS low", "block AS high")
+    return _confirmed_links(tiles.withColumn("root", F.col("node")), scheme)
 
 
 def _links_of_strays(members: DataFrame, scheme: MinHash) -> DataFrame:
@@ -142,39 +166,40 @@ def _links_of_strays(members: DataFrame, scheme: MinHash) -> DataFrame:
 
 def _confirmed_roots(members: DataFrame, scheme: MinHash) -> DataFrame:
     """The ``root`` of each ``node`` that has a confirmed link."""
-    sizes = members.groupBy("family").agg(F.ceil(_load()).alias("blocks"))
-    large = materialize(sizes.where("blocks > 1"))
-    sized = lookup_join(members, large, ["family"], "left").fillna(1, "blocks")
-    roots = _links_within_blocks(sized.where("blocks = 1"), scheme).toDF("node", "root")
-    if large.isEmpty():
-        return roots
-    crowd = sized.where("blocks > 1")
-    links = _links_within_blocks(crowd, scheme)
-    further = _links_of_strays(with_roots(crowd, connected_components(links)), scheme)
-    return roots.union(connected_components(links.union(further)))
-
-
-def _components(docs: DataFrame, scheme: MinHash) -> DataFrame:
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    sketched = texts.withColumn("sketch", over_texts(scheme.sketch, SKETCH))
-    sketches = materialize(sketched.select("doc_id", "text_hash", "sketch.*"))
+    sized, any_large = _with_blocks(members)
+    if not any_large:
+        return _links_within_blocks(sized, scheme).toDF("node", "root")
+    parts = _split_by_rare_shingles(sized.where("blocks > 1").drop("blocks"), scheme)
+    parts, _ = _with_blocks(materialize(parts))
+    links = _links_within_blocks(sized.where("blocks = 1").unionByName(parts), scheme)
+    crowd = with_roots(parts.where("blocks > 1"), connected_components(links))
+    return connected_components(links.union(_links_of_strays(crowd, scheme)))
+
+
+def _component_names(sketches: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """The ``component_id`` and ``rows`` of each ``digest`` that has a row to be dropped."""
     first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature", "bands"))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = linkable.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
+    sets = linkable.groupBy("digest").agg(first.alias("first"), F.count("*").alias("rows"))
     number = F.monotonically_increasing_id().alias("node")
-    nodes = materialize(sets.select(number, "digest", "copies", "first.*"))
+    nodes = materialize(sets.select(number, "digest", "rows", "first.*"))
 
-    candidates = nodes.join(_families(nodes, scheme), "node")
-    members = materialize(_with_full_sets(candidates, texts, scheme))
+    related = materialize_alone(lambda: nodes.drop("bands").join(_families(nodes, scheme), "node"))
+    members = materialize(_with_full_sets(related, texts, scheme))
     named = with_component_ids(nodes, _confirmed_roots(members, scheme), "doc_id")
-    repeated = named.where("copies > 1 OR component_id != doc_id")
-    names = materialize(repeated.select("digest", "component_id"))
-    release(nodes, members)
+    repeated = named.where("rows > 1 OR component_id != doc_id")
+    return repeated.select("digest", "component_id", "rows")
+
 
-    rows = lookup_join(sketches.drop("signature", "bands"), names, ["digest"], "left")
+def _components(docs: DataFrame, scheme: MinHash) -> DataFrame:
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    sketched = texts.withColumn("sketch", over_texts(scheme.sketch, SKETCH))
+    sketches = materialize(sketched.select("doc_id", "text_hash", "sketch.*"))
+    names = materialize_alone(partial(_component_names, sketches, texts, scheme))
+    rows = lookup_join(sketches.drop("signature", "bands"), names, ["digest"], "left", sizes=names)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     answers = {"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
-    return rows.withColumns(answers).drop("digest")
+    return rows.withColumns(answers).drop("digest", "rows")
 
 
 def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:

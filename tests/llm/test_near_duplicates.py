@@ -1,6 +1,5 @@
 """Near duplicates of texts, against all pairs of full shingle sets."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -47,8 +46,20 @@ def test_splitting_buckets_and_families_loses_no_link(spark, as_if_large, monkey
     assert rows(near_duplicates(corpus(spark, docs))) == brute_force.near_duplicates(docs, 5)
 
 
+def test_shared_boilerplate_does_not_make_the_work_quadratic(spark, monkeypatch):
+    monkeypatch.setattr(module, "CROWDED_BUCKET", 8)
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 20 * module.MIN_MEMBER_SHINGLES)
+    tiled, real = [], module.map_tiles
+    monkeypatch.setattr(module, "map_tiles", lambda *a: tiled.append(a[0].count()) or real(*a))
+    texts = [f"{numbered(0, 70)} {numbered(100 * n, 100 * n + 30)}" for n in range(1, 400)]
+    docs = list(enumerate([*texts, *(f"{text} more" for text in texts[:50])]))
+    assert rows(near_duplicates(corpus(spark, docs))) == brute_force.near_duplicates(docs, 5)
+    assert sum(tiled) == 100
+
+
 def test_the_query_agrees_with_all_pairs(spark, medium_dir):
-    expected = brute_force.near_duplicates(stored_rows(medium_dir, "documents", "doc_id", "text"), 4)
+    docs = stored_rows(medium_dir, "documents", "doc_id", "text")
+    expected = brute_force.near_duplicates(docs, 4)
     assert rows(duplicate_documents(spark, medium_dir)) == expected
     assert not all(kept for *_, kept in expected)
 
@@ -74,7 +85,8 @@ def test_null_ids_and_repeated_rows(spark):
     ]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept.select("doc_id", "text")) == [(None, None), (None, text), (1, text), (2, other)]
+    expected = [(None, None), (None, text), (1, text), (2, other)]
+    assert rows(kept.select("doc_id", "text")) == expected
 
 
 def test_an_empty_table_and_bad_parameters(spark):
