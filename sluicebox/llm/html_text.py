@@ -70,13 +70,14 @@ def _furniture(elements: list[Element], lines: list[Line], headed: set[Element])
     """
     articles = {element for element in headed if element.is_article}
     marked = {element for element in elements if element.is_furniture}
+    headers = {own for own in headed if "header" in f"{own.tag} {own.classes}"}
     if not articles:
         paragraphs = ((line.block, len(line.text)) for line in lines if line.block.tag == "p")
         prose = _text_lengths(elements, paragraphs)
         wrappers = {own for own in headed if 2 * prose[own] > prose[elements[0]]}
-        return _inside(elements, {own for own in marked if own.tag == "header"} | marked - wrappers)
+        return _inside(elements, marked - (wrappers - headers))
     within = _inside(elements, articles)
-    marked -= _around(elements, articles) | (headed & within)
+    marked -= _around(elements, articles) | (headers & within)
     return _inside(elements, marked) | (set(elements) - within)
 
 
