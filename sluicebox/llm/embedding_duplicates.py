@@ -7,6 +7,9 @@ confidence bound of the threshold are recomputed. Tiles return counts and a fore
 Tiling a whole label would take quadratic time. So vectors meet only in cells, cut by random planes:
 a larger label gets more planes, and as many independent tables of cells as keep the chance of
 missing a link under the same bound at every size.
+
+No plane parts a tight group of near copies. But vectors within half the linking angle of one pivot
+all link with each other, so such a *core* is counted by arithmetic and meets only other vectors.
 """
 
 import math
@@ -15,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import long_array
@@ -24,11 +27,15 @@ from sluicebox.llm.components import connected_components, merge_labels, with_co
 from sluicebox.llm.rotation_codes import RotationCoder, unit_rows
 from sluicebox.llm.tiles import in_tiles, map_tiles
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import materialize, release
+from sluicebox.sources.scratch import materialize, materialize_alone
 
+# A node, another of its component, and the rows that the node was found to link with.
+TILE_RESULT = "a bigint, b bigint, links bigint"
 BLOCK_VECTORS = 2048
 # Components of the vectors that are gathered for one round of exact cosines.
 EXACT_CELLS = 1 << 18
+# A label gets a core if so many of its codes start with the same few bytes.
+CROWD, CROWD_BYTES = 256, 3
 
 
 class Search:
@@ -57,8 +64,8 @@ class Search:
         return min(range(31), key=copies)
 
 
-def _units(batch: pa.RecordBatch) -> np.ndarray:
-    return unit_rows(batch["embedding"].flatten().to_numpy().reshape(len(batch), -1))
+def _matrix(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
 def _encode(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,14 +73,11 @@ def _encode(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         shapes = np.column_stack([batch["embedding"].value_lengths(), batch["bits"]])
         for dimensions, bits in np.unique(shapes, axis=0).tolist():
             alike = batch.filter(pa.array((shapes == (dimensions, bits)).all(axis=1)))
-            coder, units, rows = search.coder(dimensions), _units(alike), np.arange(len(alike) + 1)
+            coder, units = search.coder(dimensions), unit_rows(_matrix(alike["embedding"]))
             codes, factors = coder.encode(units)
+            packed = ragged.to_binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
             cells = coder.cells(units, bits, search.tables(bits)).astype(np.int32)
-            added = [
-                ragged.to_binaries(codes.ravel(), rows * codes.shape[1]).cast(pa.binary()),
-                factors,
-                ragged.to_lists(cells.ravel(), rows * cells.shape[1]),
-            ]
+            added = [packed.cast(pa.binary()), factors, ragged.matrix_rows(cells)]
             names = [*alike.column_names, "code", "factor", "cells"]
             yield pa.record_batch([*alike.columns, *added], names)
 
@@ -92,9 +96,38 @@ def _coded_nodes(linkable: DataFrame, search: Search) -> DataFrame:
     return materialize(coded.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _with_cores(nodes: DataFrame, search: Search) -> DataFrame:
+    """Add ``in_core``: whether a node is close to a pivot from its space's most crowded code."""
+    by_code = nodes.groupBy("space", F.substring("code", 1, CROWD_BYTES))
+    crowds = by_code.agg(F.count("*").alias("rows"), F.min("node").alias("node"))
+    pivots = crowds.where(F.col("rows") >= CROWD).groupBy("space").agg(F.max_by("node", "rows"))
+    pivots = materialize(pivots.toDF("space", "node"))
+    if pivots.isEmpty():
+        return nodes.withColumn("in_core", F.lit(False))
+    vectors = nodes.join(pivots, pivots.columns).selectExpr("space", "embedding AS pivot")
+    squares = [_dot(name, name) for name in ("embedding", "pivot")]
+    lengths = [F.when(square.between(1e-200, 1e200), F.sqrt(square)) for square in squares]
+    cosine = _dot("embedding", "pivot") / (lengths[0] * lengths[1])
+    close = cosine >= math.cos(math.acos(search.threshold) / 2) + 1e-9
+    marked = lookup_join(nodes, materialize(vectors), ["space"], "left")
+    return materialize(marked.withColumn("in_core", close.eqNullSafe(True)).drop("pivot"))
+
+
+def _links_within_cores(nodes: DataFrame) -> DataFrame:
+    core = nodes.where("in_core").select("space", "node", "copies")
+    totals = core.groupBy("space").agg(F.min("node").alias("b"), F.sum("copies").alias("rows"))
+    counted = lookup_join(core, totals, ["space"], sizes=totals)
+    return counted.selectExpr("node AS a", "b", "rows - copies AS links")
+
+
 def _link_tile(search: Search, tile: pa.RecordBatch, split: int) -> list[np.ndarray]:
     """For each node with links in this tile, its root there and how many rows it links with."""
-    units, copies = _units(tile), tile["copies"].to_numpy()
+    units, copies = unit_rows(_matrix(tile["embedding"])), tile["copies"].to_numpy()
     coder, first = search.coder(units.shape[1]), split % len(tile)
     codes = ragged.to_bytes(tile["code"][:split])[0].reshape(split, -1)
     factors = tile["factor"].to_numpy()[:split]
@@ -102,7 +135,7 @@ def _link_tile(search: Search, tile: pa.RecordBatch, split: int) -> list[np.ndar
     possible = coder.estimate(codes, factors, units[first:]) >= lowest[:, None]
     pairs = np.flatnonzero(possible if first else np.triu(possible, 1))
 
-    earlier = tile["earlier"].flatten().to_numpy().reshape(len(tile), -1)
+    earlier = _matrix(tile["earlier"])
     labels, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for chunk in np.array_split(pairs, len(pairs) * units.shape[1] // EXACT_CELLS + 1):
         a, b = np.divmod(chunk, possible.shape[1])
@@ -120,14 +153,30 @@ def _link_tile(search: Search, tile: pa.RecordBatch, split: int) -> list[np.ndar
 
 def _links(nodes: DataFrame, search: Search) -> DataFrame:
     cell = ["space", "layer", "cell"]
-    carried = ["node", "copies", "embedding", "code", "factor"]
+    carried = ["node", "copies", "embedding", "code", "factor", "in_core"]
     entries = nodes.selectExpr("*", "posexplode(cells) AS (layer, cell)")
     entries = entries.selectExpr(*cell, *carried, "slice(cells, 1, layer) AS earlier")
-    sizes = entries.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-    sized = lookup_join(entries, materialize(sizes.where("blocks > 1")), cell, "left")
-    placed = sized.fillna(1, "blocks").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    tiles, fields = in_tiles(placed, F.col("blocks")), "a bigint, b bigint, links bigint"
-    return materialize(map_tiles(tiles, cell, partial(_link_tile, search), fields))
+    core = F.col("in_core")
+    blocks = entries.groupBy(*cell).agg(
+        F.ceil(F.count_if(~core) / BLOCK_VECTORS).alias("stray_blocks"),
+        F.ceil(F.count_if(core) / BLOCK_VECTORS).alias("bulk_blocks"),
+    )
+    unusual = materialize(blocks.where("stray_blocks > 1 OR bulk_blocks > 0"))
+    sized = lookup_join(entries, unusual, cell, "left")
+    sized = sized.fillna({"stray_blocks": 1, "bulk_blocks": 0})
+    found = map_tiles(in_tiles(sized, core), cell, partial(_link_tile, search), TILE_RESULT)
+    return materialize(found.union(_links_within_cores(nodes)))
+
+
+def _answers(linkable: DataFrame, search: Search) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each ``digest`` that has a link."""
+    nodes = _with_cores(_coded_nodes(linkable, search), search)
+    links = _links(nodes, search)
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    named = with_component_ids(nodes, connected_components(links), "vec_id")
+    n_links = F.expr("coalesce(links, 0) + copies - 1 AS n_links")
+    counted = named.join(counts, "node", "left").select("digest", "component_id", n_links)
+    return counted.where("n_links > 0")
 
 
 def embedding_duplicates(
@@ -153,17 +202,7 @@ def embedding_duplicates(
     halves = [F.hex(F.xxhash64(F.lit(half), kind, "embedding")) for half in (0, 1)]
     digest = F.when(linkable, F.concat_ws(":", *halves))
     rows = vectors.select("vec_id", "embedding", kind.alias("kind"), digest.alias("digest"))
-
-    nodes = _coded_nodes(rows.where("digest IS NOT NULL"), search)
-    links = _links(nodes, search)
-    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    named = with_component_ids(nodes, connected_components(links), "vec_id")
-    counted = named.join(counts, "node", "left").selectExpr(
-        "digest", "component_id", "coalesce(links, 0) + copies - 1 AS n_links"
-    )
-    answers = materialize(counted.where("n_links > 0"))
-    release(nodes, links)
-
+    answers = materialize_alone(partial(_answers, rows.where("digest IS NOT NULL"), search))
     component = F.coalesce("component_id", "vec_id")
     return lookup_join(rows.select("vec_id", "digest"), answers, ["digest"], "left").select(
         "vec_id",

@@ -38,7 +38,7 @@ CROWDED_BUCKET = 256
 # Shingles in one block of a family, and the least that a member counts for.
 BLOCK_SHINGLES = 1 << 19
 MIN_MEMBER_SHINGLES = 512
-# One member in so many of a block is an anchor.
+# Besides the family's hub, one member in so many of a block is an anchor.
 ANCHOR_SHARE = 32
 
 
@@ -60,7 +60,7 @@ def _likely_links(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _families(nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """The ``family`` of each ``node`` that may have a duplicate."""
+    """The ``family`` of each ``node`` that may have a duplicate, and its buckets' ``company``."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("node").alias("first"))
     buckets = materialize(sizes.where("rows > 1"))
@@ -71,13 +71,14 @@ def _families(nodes: DataFrame, scheme: MinHash) -> DataFrame:
     lists = lists.selectExpr("members.node AS nodes", "members.signature AS signatures")
     likely = lists.mapInArrow(partial(_likely_links, scheme), LINKS)
     links = likely.union(shared.where(crowded).select("node", "first")).distinct()
-    return connected_components(links).withColumnRenamed("root", "family")
+    company = shared.groupBy("node").agg(F.sum("rows").alias("company"))
+    return connected_components(links).toDF("node", "family").join(company, "node")
 
 
 def _with_full_sets(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     found = texts.join(members, ["doc_id", "text_hash"]).dropDuplicates(["node"])
     full_set = over_texts(scheme.full_sets, "shingles binary")["shingles"].alias("shingles")
-    return found.select("family", "node", "n_shingles", "signature", full_set)
+    return found.select("family", "node", "company", "n_shingles", "signature", full_set)
 
 
 def _confirm(scheme: MinHash, tile: pa.RecordBatch, split: int) -> list[np.ndarray]:
@@ -115,8 +116,12 @@ def _load() -> Column:
 
 
 def _with_blocks(members: DataFrame) -> tuple[DataFrame, bool]:
-    """Add the ``blocks`` of each member's family, and tell whether any family needs several."""
-    sizes = [F.ceil(_load()).alias("blocks"), F.count("*").alias("rows")]
+    """Add the ``blocks`` and the ``hub`` of each member's family, and tell if any has several.
+
+    The hub is the member in the largest buckets: in a group of edited copies, the original.
+    """
+    hub = F.max_by("node", "company").alias("hub")
+    sizes = [F.ceil(_load()).alias("blocks"), F.count("*").alias("rows"), hub]
     large = materialize(members.groupBy("family").agg(*sizes).where("blocks > 1"))
     sized = lookup_join(members, large.drop("rows"), ["family"], "left", sizes=large)
     return sized.fillna(1, "blocks"), not large.isEmpty()
@@ -142,7 +147,8 @@ def _split_by_rare_shingles(members: DataFrame, scheme: MinHash) -> DataFrame:
 def _links_within_blocks(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Confirm links inside each of a family's ``blocks``, all of which get the same anchors."""
     draw, blocks = F.xxhash64("node"), F.col("blocks")
-    everywhere = F.when(F.pmod(draw, ANCHOR_SHARE * blocks) == 0, F.sequence(F.lit(0), blocks - 1))
+    is_anchor = (F.pmod(draw, ANCHOR_SHARE * blocks) == 0) | (F.col("node") == F.col("hub"))
+    everywhere = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1))
     block = F.explode(everywhere.otherwise(F.array(F.pmod(draw, blocks))))
     tiles = members.withColumn("block", block).selectExpr("*", "block AS low", "block AS high")
     return _confirmed_links(tiles.withColumn("root", F.col("node")), scheme)
@@ -157,11 +163,7 @@ def _links_of_strays(members: DataFrame, scheme: MinHash) -> DataFrame:
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
     rows = lookup_join(members, materialize(plans.where("stray_blocks > 0")), ["family"])
-    in_bulk, draw = F.col("root") == F.col("bulk"), F.xxhash64("node")
-    strays, bulk = F.col("stray_blocks"), F.col("bulk_blocks")
-    block = F.when(in_bulk, strays + F.pmod(draw, bulk)).otherwise(F.pmod(draw, strays))
-    partners = F.when(in_bulk, strays).otherwise(strays + bulk)
-    return _confirmed_links(in_tiles(rows.withColumn("block", block), partners), scheme)
+    return _confirmed_links(in_tiles(rows, F.col("root") == F.col("bulk")), scheme)
 
 
 def _confirmed_roots(members: DataFrame, scheme: MinHash) -> DataFrame:
@@ -169,7 +171,7 @@ def _confirmed_roots(members: DataFrame, scheme: MinHash) -> DataFrame:
     sized, any_large = _with_blocks(members)
     if not any_large:
         return _links_within_blocks(sized, scheme).toDF("node", "root")
-    parts = _split_by_rare_shingles(sized.where("blocks > 1").drop("blocks"), scheme)
+    parts = _split_by_rare_shingles(sized.where("blocks > 1").drop("blocks", "hub"), scheme)
     parts, _ = _with_blocks(materialize(parts))
     links = _links_within_blocks(sized.where("blocks = 1").unionByName(parts), scheme)
     crowd = with_roots(parts.where("blocks > 1"), connected_components(links))
@@ -217,5 +219,11 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all columns; equal in id and text, only one."""
-    kept = _components(docs, scheme).where("kept").selectExpr("(doc_id, text_hash) AS key")
-    return keyed_rows(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    verdicts = _components(docs, scheme).groupBy(F.expr("(doc_id, text_hash) AS key"), "kept")
+    surplus = materialize(verdicts.agg(F.count("*").alias("rows")).where("NOT kept OR rows > 1"))
+    rows, repeated = keyed_rows(docs), surplus.where("kept")
+    kept = lookup_join(rows, surplus, ["key"], "left_anti", sizes=surplus)
+    if not repeated.isEmpty():
+        copies = lookup_join(rows, repeated, ["key"], "left_semi", sizes=repeated)
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")

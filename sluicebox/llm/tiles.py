@@ -20,9 +20,16 @@ from sluicebox.session import shuffle_partitions
 RESULT_ROWS = 10_000
 
 
-def in_tiles(members: DataFrame, partners: Column) -> DataFrame:
-    """Copy each row to the tiles that its ``block`` forms with the first ``partners`` blocks."""
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+def in_tiles(members: DataFrame, in_bulk: Column) -> DataFrame:
+    """Copy each ``node`` to its tiles, so that all pairs meet but those within the group's bulk.
+
+    The bulk is hashed into ``bulk_blocks`` blocks and the other members into ``stray_blocks``. So
+    a group that is mostly bulk takes a number of tiles in proportion to its size.
+    """
+    strays, bulk, draw = F.col("stray_blocks"), F.col("bulk_blocks"), F.xxhash64("node")
+    block = F.when(in_bulk, strays + F.pmod(draw, bulk)).otherwise(F.pmod(draw, strays))
+    others = F.sequence(F.lit(0), F.when(in_bulk, strays).otherwise(strays + bulk) - 1)
+    paired = members.where(strays > 0).withColumns({"block": block, "other": F.explode(others)})
     sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return paired.withColumns(sides).drop("other")
 

@@ -19,6 +19,7 @@ def hard_vectors() -> list[tuple]:
     centres = unit_rows(draws.normal(size=(30, 48)))
     # Noise of this size puts many cosines on either side of the threshold.
     near = centres[draws.zipf(1.6, 400) % 30] + draws.normal(size=(400, 48)) * 0.04
+    near[:80] = centres[1] + draws.normal(size=(80, 48)) * np.linspace(0.002, 0.03, 80)[:, None]
     arc = [[np.cos(step * 0.3), np.sin(step * 0.3)] for step in range(12)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [2.0], [-1.0]]
     labelled = [(vector, int(row % 5 == 0)) for row, vector in enumerate(near.tolist())]
@@ -36,12 +37,27 @@ def test_agrees_with_all_pairs(spark):
 @pytest.mark.parametrize("bits", [0, 4])
 def test_cells_and_tiles_count_every_link_once(spark, as_if_large, monkeypatch, bits):
     monkeypatch.setattr(module, "BLOCK_VECTORS", 60)
+    monkeypatch.setattr(module, "CROWD", 1)
     monkeypatch.setattr(Search, "bits", lambda self, vectors: bits)
     vectors = hard_vectors()
     expected = brute_force.embedding_duplicates(vectors)
     assert rows(embedding_duplicates(corpus(spark, vectors, VECTORS))) == expected
 
 
+def test_a_huge_group_of_near_copies_is_not_paired(spark, monkeypatch):
+    tiled, real = [], module.map_tiles
+    monkeypatch.setattr(module, "map_tiles", lambda *a: tiled.append(a[0].count()) or real(*a))
+    near = "transform(sequence(1, 16), i -> i + hash(id, i) / 1e11)"
+    copies = spark.range(60_000).selectExpr("id AS vec_id", f"{near} AS embedding", "0 AS label")
+    edge, far = [*map(float, range(1, 16)), 5.0], [1.0] + [0.0] * 15
+    others = corpus(spark, [(-1, edge, 0), (-2, far, 0)], VECTORS).select(*copies.columns)
+    found = embedding_duplicates(copies.union(others)).groupBy("n_links", "component_id").count()
+    assert rows(found) == [(0, -2, 1), (60_000, -1, 60_001)]
+    # Each vector goes to one tile per table of cells; pairing the group would take thirty.
+    search = Search(0.93, 1e-5, seed=0)
+    assert sum(tiled) < 61_000 * search.tables(search.bits(2**16))
+
+
 def test_the_work_per_vector_grows_far_slower_than_its_label():
     search = Search(0.93, 1e-5, seed=0)
     assert search.bits(1000) == 0

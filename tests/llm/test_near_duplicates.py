@@ -46,11 +46,24 @@ def test_splitting_buckets_and_families_loses_no_link(spark, as_if_large, monkey
     assert rows(near_duplicates(corpus(spark, docs))) == brute_force.near_duplicates(docs, 5)
 
 
-def test_shared_boilerplate_does_not_make_the_work_quadratic(spark, monkeypatch):
+@pytest.fixture
+def tiled(monkeypatch) -> list[int]:
+    """The rows that each pass sends to tiles, when buckets and blocks are small."""
     monkeypatch.setattr(module, "CROWDED_BUCKET", 8)
     monkeypatch.setattr(module, "BLOCK_SHINGLES", 20 * module.MIN_MEMBER_SHINGLES)
     tiled, real = [], module.map_tiles
     monkeypatch.setattr(module, "map_tiles", lambda *a: tiled.append(a[0].count()) or real(*a))
+    return tiled
+
+
+def test_copies_that_link_only_through_their_original_take_linear_work(spark, tiled):
+    original = numbered(0, 130)
+    docs = list(enumerate([*(edited(original, 2, seed) for seed in range(300)), original]))
+    assert rows(near_duplicates(corpus(spark, docs)).select("component_id").distinct()) == [(0,)]
+    assert sum(tiled) < 1.5 * len(docs)
+
+
+def test_shared_boilerplate_does_not_make_the_work_quadratic(spark, tiled):
     texts = [f"{numbered(0, 70)} {numbered(100 * n, 100 * n + 30)}" for n in range(1, 400)]
     docs = list(enumerate([*texts, *(f"{text} more" for text in texts[:50])]))
     assert rows(near_duplicates(corpus(spark, docs))) == brute_force.near_duplicates(docs, 5)
