@@ -6,7 +6,7 @@ around it, so the join of the two sides can extend a hit to the shared span with
 A Bloom filter of bounded size keeps nearly all of the corpus's fingerprints out of that join.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.llm import ragged
-from sluicebox.llm.kernels import keyed_rows, over_texts
+from sluicebox.llm.kernels import over_texts
+from sluicebox.llm.key_filter import KeyFilter, may_hold
+from sluicebox.llm.verdicts import row_key, without_rows
 from sluicebox.llm.words import NOT_ALPHANUMERIC, Words, run_hashes, split_words
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import materialize, release
+from sluicebox.sources.scratch import broadcast, materialize, release
 
 FINGERPRINTS = """n_words bigint, marks array<struct<
     fingerprint bigint, window int, position int, behind array<bigint>, ahead array<bigint>>>"""
-# The filter has a 64-bit word for each fingerprint of the benchmark, within these powers of two.
-MIN_FILTER_BITS, MAX_FILTER_BITS = 16, 23
-# Where a fingerprint holds the numbers of the bits that it sets in its word.
-PROBE_SHIFTS = (32, 38, 44, 50, 56)
 
 
 def winnow(words: Words, texts: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -80,24 +78,11 @@ def _document_marks(bloom: Broadcast, windows: list[int], gram: int, texts: pa.A
     words, found = split_words(texts, NOT_ALPHANUMERIC), {}
     for length in windows:
         at, hashes = winnow(words, np.arange(len(texts)), length, gram)
-        for shift in PROBE_SHIFTS:
-            word = bloom.value[hashes & (len(bloom.value) - 1)]
-            passed = (word >> (hashes >> shift & 63) & 1).astype(bool)
-            at, hashes = at[passed], hashes[passed]
-        found[length] = at, hashes
+        passed = may_hold(bloom.value, hashes)
+        found[length] = at[passed], hashes[passed]
     return _with_context(words, found, gram)
 
 
-def _bloom_filter(marks: DataFrame, count: int) -> np.ndarray:
-    size = 1 << min(max(count.bit_length(), MIN_FILTER_BITS), MAX_FILTER_BITS)
-    probes = [F.expr(f"shiftleft(1L, int(fingerprint >> {shift} & 63))") for shift in PROBE_SHIFTS]
-    by_word = marks.groupBy(F.col("fingerprint").bitwiseAND(size - 1).alias("word"))
-    filled = by_word.agg(F.bit_or(reduce(Column.bitwiseOR, probes)).alias("bits")).toArrow()
-    bloom = np.zeros(size, np.int64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bloom.view(np.uint64)
-
-
 def _agreeing(side: str) -> Column:
     """For how many words on one side of a fingerprint the document and the item agree."""
     same = F.zip_with(side, f"item_{side}", Column.eqNullSafe)
@@ -145,8 +130,8 @@ def benchmark_overlap(
     marked = over_texts(partial(_item_marks, window, gram), FINGERPRINTS)["marks"]
     item_marks = benchmark.select("item_id", F.inline(marked)).drop("position")
     item_marks = materialize(item_marks.distinct())
-    count, windows = item_marks.agg(F.count("*"), F.collect_set("window")).first()
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_marks, count))
+    (windows,) = item_marks.agg(F.collect_set("window")).first()
+    bloom = broadcast(docs.sparkSession, KeyFilter(item_marks, F.col("fingerprint")).to_numpy())
 
     found = over_texts(partial(_document_marks, bloom, windows, gram), FINGERPRINTS)
     scanned = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("found"))
@@ -165,5 +150,4 @@ def benchmark_overlap(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which ``benchmark_overlap`` finds nothing, with all their columns."""
     leaks = benchmark_overlap(docs, benchmark, **options).where("n_hit > 0")
-    leaks = materialize(leaks.selectExpr("(doc_id, text_hash) AS key").distinct())
-    return keyed_rows(docs).join(leaks, "key", "left_anti").select("row.*")
+    return without_rows(docs, leaks.groupBy(row_key()).agg(F.count("*").alias("rows")))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -58,9 +58,3 @@ def over_texts(kernel: Callable[[pa.Array], Sequence], fields: str, name: str =
         return pa.chunked_array(parts, struct).combine_chunks()
 
     return F.arrow_udf(run, schema)(clean_text(name))
-
-
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each whole ``row`` under the ``key``, its id and text hash, by which verdicts find it."""
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))

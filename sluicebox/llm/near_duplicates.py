@@ -27,9 +27,10 @@ from sluicebox.llm.components import (
     with_component_ids,
     with_roots,
 )
-from sluicebox.llm.kernels import keyed_rows, over_texts
+from sluicebox.llm.kernels import over_texts
 from sluicebox.llm.minhash import SKETCH, MinHash, signature_matrix
 from sluicebox.llm.tiles import in_tiles, map_tiles
+from sluicebox.llm.verdicts import one_row_each, row_key, without_rows
 from sluicebox.operators.skew import lookup_join
 from sluicebox.sources.scratch import materialize, materialize_alone
 
@@ -76,7 +77,7 @@ def _families(nodes: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _with_full_sets(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    found = texts.join(members, ["doc_id", "text_hash"]).dropDuplicates(["node"])
+    found = one_row_each(texts, members).withColumn("text", F.col("row.text"))
     full_set = over_texts(scheme.full_sets, "shingles binary")["shingles"].alias("shingles")
     return found.select("family", "node", "company", "n_shingles", "signature", full_set)
 
@@ -186,7 +187,8 @@ def _component_names(sketches: DataFrame, texts: DataFrame, scheme: MinHash) ->
     number = F.monotonically_increasing_id().alias("node")
     nodes = materialize(sets.select(number, "digest", "rows", "first.*"))
 
-    related = materialize_alone(lambda: nodes.drop("bands").join(_families(nodes, scheme), "node"))
+    described = nodes.select("node", row_key(), "rows", "n_shingles", "signature")
+    related = materialize_alone(lambda: described.join(_families(nodes, scheme), "node"))
     members = materialize(_with_full_sets(related, texts, scheme))
     named = with_component_ids(nodes, _confirmed_roots(members, scheme), "doc_id")
     repeated = named.where("rows > 1 OR component_id != doc_id")
@@ -194,8 +196,8 @@ def _component_names(sketches: DataFrame, texts: DataFrame, scheme: MinHash) ->
 
 
 def _components(docs: DataFrame, scheme: MinHash) -> DataFrame:
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    sketched = texts.withColumn("sketch", over_texts(scheme.sketch, SKETCH))
+    texts, sketch = docs.select("doc_id", "text"), over_texts(scheme.sketch, SKETCH)
+    sketched = texts.withColumns({"text_hash": F.xxhash64("text"), "sketch": sketch})
     sketches = materialize(sketched.select("doc_id", "text_hash", "sketch.*"))
     names = materialize_alone(partial(_component_names, sketches, texts, scheme))
     rows = lookup_join(sketches.drop("signature", "bands"), names, ["digest"], "left", sizes=names)
@@ -219,11 +221,7 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all columns; equal in id and text, only one."""
-    verdicts = _components(docs, scheme).groupBy(F.expr("(doc_id, text_hash) AS key"), "kept")
-    surplus = materialize(verdicts.agg(F.count("*").alias("rows")).where("NOT kept OR rows > 1"))
-    rows, repeated = keyed_rows(docs), surplus.where("kept")
-    kept = lookup_join(rows, surplus, ["key"], "left_anti", sizes=surplus)
-    if not repeated.isEmpty():
-        copies = lookup_join(rows, repeated, ["key"], "left_semi", sizes=repeated)
-        kept = kept.union(copies.dropDuplicates(["key"]))
-    return kept.select("row.*")
+    verdicts = _components(docs, scheme).groupBy(row_key(), "kept").agg(F.count("*").alias("rows"))
+    surplus = materialize(verdicts.where("NOT kept OR rows > 1"))
+    kept, repeated = without_rows(docs, surplus), surplus.where("kept")
+    return kept if repeated.isEmpty() else kept.union(one_row_each(docs, repeated).select("row.*"))

@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from sluicebox.llm import decontamination
+from sluicebox.llm import key_filter
 from sluicebox.llm.decontamination import benchmark_overlap, drop_contaminated
 from sluicebox.llm.queries import benchmark_leaks
 from tests.llm import brute_force
@@ -48,7 +48,7 @@ def test_finds_every_shared_window(spark, window, gram):
 
 
 def test_a_full_filter_and_a_salted_join_change_nothing(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 0)
+    monkeypatch.setattr(key_filter, "MAX_WORD_BITS", 0)
     docs, items = hard_cases()
     overlap = benchmark_overlap(corpus(spark, docs), corpus(spark, items, ITEMS))
     assert answers(overlap) == brute_force.benchmark_overlap(docs, items)
@@ -65,9 +65,11 @@ def test_the_query_agrees_with_the_lookup(spark, medium_dir):
     assert any(row[-1] for row in expected)
 
 
-def test_rows_are_dropped_by_their_own_text(spark):
+@pytest.mark.parametrize("word_bits", [0, 22])
+def test_rows_are_dropped_by_their_own_text(spark, as_if_large, monkeypatch, word_bits):
+    monkeypatch.setattr(key_filter, "MAX_WORD_BITS", word_bits)
     clean = [(None, None), (None, "fine"), (1, "fine"), (1, "fine")]
-    docs = corpus(spark, [*clean, (None, "a leak"), (1, "leak"), (2, "leak"), (2, "leak")])
+    docs = corpus(spark, [*clean, (None, "a leak"), *((n // 2, "leak") for n in range(200))])
     kept = drop_contaminated(docs, corpus(spark, [(1, "Leak!")], ITEMS))
     assert kept.columns == docs.columns and rows(kept.select("doc_id", "text")) == clean
 
