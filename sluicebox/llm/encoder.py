@@ -1,6 +1,7 @@
 """Encoding texts with the ``tokenizers`` library, asking it about each distinct word only once."""
 
 import json
+import os
 import string
 from functools import cached_property
 from itertools import chain
@@ -80,6 +81,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -115,20 +118,28 @@ class Encoder:
         cuts = np.flatnonzero(starts)
         return ragged.to_binaries(data, cuts), np.searchsorted(cuts, bounds)
 
-    def _learn(self, pieces: pa.Array) -> None:
-        """Extend what is known to ``pieces``, which start with the known ones.
-
-        New words are strung together for the library, and their ids told apart by token lengths.
-        """
+    def _learn(self, new: pa.Array) -> None:
+        """Words are strung together for the library, and their ids told apart by token lengths."""
         known, ids, offsets = self._known
-        new = pieces[len(known) :]
         data, bounds = ragged.to_bytes(new)
         attached = _token_starts(data, bounds)[0][bounds]
         attached[::PIECES_PER_REQUEST] = attached[self._with_special(new)] = False
         new_ids, _ = self._ask(ragged.to_binaries(data, bounds[~attached]))
         ends = np.searchsorted(ragged.offsets_of(self._token_bytes[new_ids]), bounds[1:])
+        pieces = pa.concat_arrays([known, new])
         self._known = pieces, np.append(ids, new_ids), np.append(offsets, offsets[-1] + ends)
 
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of some distinct pieces is remembered, after the new ones are learned."""
+        known, places = self._known[0], np.full(len(pieces), -1)
+        # Looking up the many known pieces among these few keeps the hash table small.
+        found = pc.index_in(known, pieces)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(known) + np.arange(len(new))
+        self._learn(pieces.take(new))
+        return places
+
     def _forget_rare(self) -> None:
         pieces, ids, offsets = self._known
         while len(pieces) and pieces.nbytes + ids.nbytes + offsets.nbytes > MEMORY_BYTES:
@@ -142,9 +153,8 @@ class Encoder:
             return self._ask(texts)
         self._forget_rare()
         pieces, bounds = self._pieces(texts)
-        known = self._known[0]
-        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
-        self._learn(numbered.dictionary)
+        numbered = pieces.dictionary_encode()
+        places = self._places(numbered.dictionary)
         _, ids, offsets = self._known
-        lists = ragged.to_lists(ids, offsets).take(numbered.indices[len(known) :])
+        lists = ragged.to_lists(ids, offsets).take(places).take(numbered.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64)

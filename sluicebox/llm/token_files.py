@@ -7,8 +7,8 @@ Each part of a corpus holds a range of document ids in three little-endian files
 - ``NAME.docs``: per document its signed 64-bit id, then a byte that is 1 if the id is null.
 
 The Parquet table ``manifest`` lists the parts with their ``base``, the number of ids in all parts
-before. It is written last, and every attempt of a task writes under a name of its own, so files left
-by a lost executor are never read. Tasks reach the folder through PyArrow's file systems.
+before. It is written last, and every attempt of a task writes under a name of its own, so files
+left by a lost executor are never read. Tasks reach the folder through PyArrow's file systems.
 """
 
 from collections.abc import Iterator
@@ -36,7 +36,7 @@ from sluicebox.sources.scratch import materialize
 PARTS = "part bigint, name string, id_bytes bigint, documents bigint, tokens bigint"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
 # Bytes of text that are encoded, and ids that are read, at a time.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 READ_TOKENS = 1 << 20
 
 
@@ -48,7 +48,7 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
 def _write_part(
     uri: str, encoder: Broadcast, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"], ENCODED_BYTES))
+    slices = (docs[rows] for docs in batches for rows in text_slices(docs["text"], ENCODED_BYTES))
     if (first := next(slices, None)) is None:
         return
     system, folder = _file_system(uri)
@@ -114,7 +114,8 @@ def _read_part(uri: str, part: dict) -> Iterator[pa.RecordBatch]:
         offsets = _read_array(offset_file, "<i8", 0, count + 1)
         cuts = np.searchsorted(offsets, np.arange(0, part["tokens"], READ_TOKENS))
         for first, last in pairwise(np.union1d(cuts, [count]).tolist()):
-            keys, bounds = _read_array(document_file, DOCUMENT, first, last), offsets[first : last + 1]
+            keys = _read_array(document_file, DOCUMENT, first, last)
+            bounds = offsets[first : last + 1]
             ids = _read_array(token_file, f"<u{part['id_bytes']}", bounds[0], bounds[-1])
             columns = {
                 "doc_id": pa.array(keys["doc_id"].copy(), mask=keys["is_null"].copy()),
