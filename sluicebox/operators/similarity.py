@@ -33,43 +33,47 @@ MAX_CANCELLATION = 100
 LONG_HISTORY = 1000
 
 
-def _terms(a: Column, b: Column) -> dict[str, Column]:
+def _terms(a: str = "stars_a", b: str = "stars_b") -> dict[str, str]:
     """What a user who gave the stars ``a`` and ``b`` adds to each sum; zero if one is missing."""
-    rated_both = a.isNotNull() & b.isNotNull()
-    inexact = [((F.rint(4 * own) != 4 * own) | (F.abs(own) > 16)).cast("int") for own in (a, b)]
-    terms = [F.lit(1), a, b, a * a, b * b, a * b, *inexact]
-    return {name: F.when(rated_both, term).otherwise(0) for name, term in zip(SUMS, terms)}
+    inexact = [f"int(rint(4 * {own}) != 4 * {own} OR abs({own}) > 16)" for own in (a, b)]
+    terms = ["1", a, b, f"{a} * {a}", f"{b} * {b}", f"{a} * {b}", *inexact]
+    return {name: f"IF({a} IS NULL OR {b} IS NULL, 0, {term})" for name, term in zip(SUMS, terms)}
 
 
 def _with_terms(co_rated: DataFrame) -> DataFrame:
-    return co_rated.withColumns(_terms(F.col("stars_a"), F.col("stars_b")))
+    return co_rated.selectExpr("*", *[f"{term} AS {name}" for name, term in _terms().items()])
 
 
-def _added_up(terms: DataFrame, *carried: Column) -> DataFrame:
-    return terms.groupBy(*BUSINESSES, *carried).agg(*[F.sum(name).alias(name) for name in SUMS])
+def _totals() -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in SUMS]
 
 
-def _similarity() -> Column:
-    """The correlation from the sums, or null if they cannot be trusted to give it."""
-    n = F.col("co_raters")
+def _added_up(terms: DataFrame, *carried: Column) -> DataFrame:
+    return terms.groupBy(*BUSINESSES, *carried).agg(*_totals())
 
-    def side(name: str) -> tuple[Column, Column, Column]:
-        total, squares = F.col(f"sum_{name}"), F.col(f"sum_{name}{name}")
-        spread = n * squares - total * total
-        exact = (F.col(f"inexact_{name}") == 0) & (n <= MAX_EXACT_RATERS)
-        ample = squares.between(1e-100, 1e100) & (spread > MIN_RELATIVE_SPREAD * n * squares)
-        return spread, exact & (spread == 0), exact | ample
 
-    (spread_a, constant_a, trusted_a), (spread_b, constant_b, trusted_b) = side("a"), side("b")
-    covariance = F.expr("co_raters * sum_ab - sum_a * sum_b")
-    pearson = F.try_divide(covariance, F.sqrt(spread_a * spread_b))
-    undefined = F.when((n == 1) | constant_a | constant_b, 0.0)
-    return undefined.when(trusted_a & trusted_b, _tidied(pearson))
+def _tidied(pearson: str) -> str:
+    """Zero if undefined, which includes NaN, or negligible; otherwise within -1 and 1."""
+    defined = f"abs({pearson}) > {ZERO_TOLERANCE} AND abs({pearson}) < 2"
+    return f"IF({defined}, greatest(-1D, least(1D, {pearson})), 0D)"
 
 
-def _tidied(pearson: Column) -> Column:
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return F.when(is_finite(pearson) & (F.abs(pearson) > ZERO_TOLERANCE), bounded).otherwise(0.0)
+def _similarity() -> Column:
+    """The correlation from the sums, or null if they cannot be trusted to give it."""
+
+    def side(name: str) -> tuple[str, str, str]:
+        squares = f"co_raters * sum_{name}{name}"
+        spread = f"({squares} - sum_{name} * sum_{name})"
+        exact = f"inexact_{name} = 0 AND co_raters <= {MAX_EXACT_RATERS}"
+        ample = f"{squares} < 1e100 AND {spread} > {MIN_RELATIVE_SPREAD} * {squares} + 1e-100"
+        return spread, f"({exact} AND {spread} = 0)", f"({exact} OR {ample})"
+
+    spreads, constant, trusted = zip(side("a"), side("b"))
+    pearson = f"try_divide(co_raters * sum_ab - sum_a * sum_b, sqrt({' * '.join(spreads)}))"
+    return F.expr(
+        f"""CASE WHEN co_raters = 1 OR {" OR ".join(constant)} THEN 0D
+                 WHEN {" AND ".join(trusted)} THEN {_tidied(pearson)} END"""
+    )
 
 
 def _rated(ratings: DataFrame) -> DataFrame:
@@ -108,16 +112,15 @@ def _recounted(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     extremes = [F.expr(f"{end}(stars_{s}) AS {end}_{s}") for s in "ab" for end in ("min", "max")]
     ranges = materialize(co_rated.groupBy(*BUSINESSES).agg(*extremes))
 
-    def rescaled(side: str) -> Column:
+    def rescaled(side: str) -> str:
         """Null if the stars are constant. Halving keeps the widest range from overflowing."""
-        stars, low, high = (F.col(f"{name}_{side}") for name in ("stars", "min", "max"))
-        unit = F.when(is_finite(high - low), 1.0).otherwise(0.5)
-        return F.try_divide(stars * unit - low * unit, high * unit - low * unit)
+        unit = f"IF(max_{side} - min_{side} < double('inf'), 1D, 0.5D)"
+        stars, low, high = (f"{name}_{side} * {unit}" for name in ("stars", "min", "max"))
+        return f"try_divide({stars} - {low}, {high} - {low}) AS {side}"
 
-    a, b = rescaled("a"), rescaled("b")
-    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    grouped = _with_terms(lookup_join(co_rated, ranges, BUSINESSES)).groupBy(*BUSINESSES)
-    return grouped.agg(*[F.sum(n).alias(n) for n in SUMS], _tidied(pearson).alias("similarity"))
+    rows = lookup_join(co_rated, ranges, BUSINESSES).selectExpr("*", rescaled("a"), rescaled("b"))
+    pearson = F.expr(_tidied("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"))
+    return _with_terms(rows).groupBy(*BUSINESSES).agg(*_totals(), pearson.alias("similarity"))
 
 
 def _settled(estimates: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -237,10 +240,9 @@ def sum_changes(merged: DataFrame) -> DataFrame:
         .selectExpr("least(own, other) AS a", "greatest(own, other) AS b")
         .withColumns({"business_a": F.col("a.business_id"), "business_b": F.col("b.business_id")})
     )
-    new = _terms(F.col("a.stars"), F.col("b.stars"))
-    old = _terms(F.col("a.old_stars"), F.col("b.old_stars"))
+    new, old = _terms("a.stars", "b.stars"), _terms("a.old_stars", "b.old_stars")
     revised = F.expr("any(NOT (a.stars <=> a.old_stars AND b.stars <=> b.old_stars)) AS revised")
-    differences = [F.sum(new[name] - old[name]).alias(name) for name in SUMS]
+    differences = [F.expr(f"sum({new[name]} - {old[name]}) AS {name}") for name in SUMS]
     return rows.groupBy(*BUSINESSES).agg(*differences, revised)
 
 
