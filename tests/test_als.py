@@ -1,7 +1,6 @@
 """The factor model: optimality, held-out accuracy and exact recommendations."""
 
 from collections import defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,7 +14,7 @@ from sluicebox.operators.ratings import KINDS, clean_ratings, complete_rows
 from sluicebox.operators.shortlists import shortlisted_pairs
 from sluicebox.plans import ratings_sql, recommenders
 from sluicebox.plans.recommenders_sql import ITEM_MODEL
-from sluicebox.sources.scratch import shared_folder
+from sluicebox.sources import scratch
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import LINES, RATINGS, read_table
 from tests.support import assert_same_rows, lowered_limits, rows, run_sql
@@ -38,7 +37,7 @@ def assert_users_are_optimal(vectors: dict, ratings: list[tuple], reg: float) ->
 
 
 def test_factors_solve_the_penalised_least_squares_with_or_without_broadcasts(
-    spark, small_dir, train, monkeypatch
+    spark, small_dir, train, monkeypatch, tmp_path
 ):
     broadcast, searches = recommenders.als_factors(spark, small_dir), []
 
@@ -47,13 +46,13 @@ def test_factors_solve_the_penalised_least_squares_with_or_without_broadcasts(
         return searches[-1]
 
     monkeypatch.setattr(least_squares, "HotKeys", hot_keys)
-    steps = set(Path(shared_folder(spark)).glob("step-*"))
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     with lowered_limits(spark):
         joined = recommenders.als_factors(spark, small_dir)
     assert_same_rows(joined, broadcast)
     # In 34 half-rounds, hot ids were looked for once per side and no factor table was left behind.
     assert len(searches) == 2 and all(searches)
-    assert len(set(Path(shared_folder(spark)).glob("step-*")) - steps) <= 4
+    assert len(list(tmp_path.glob("step-*"))) <= 4
 
     published = joined.collect()
     vectors = {(row.kind, row.owner_id): np.array(row[3:]) for row in published}
