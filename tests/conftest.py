@@ -14,6 +14,14 @@ from tests.support import lowered_limits
 
 # On tables this small, optimising generated code costs more than running it.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
+# So do plan descriptions, checksum files and large buffers. None of these affects a result.
+LOW_OVERHEAD = {
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+}
 
 
 @pytest.fixture(scope="session")
@@ -21,11 +29,12 @@ def spark() -> SparkSession:
     session = build_session(
         "tests",
         {
+            **LOW_OVERHEAD,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -XX:+UseParallelGC -Xms3g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             # No plan may fall back on a product of two tables.
             "spark.sql.crossJoin.enabled": "false",
