@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.hashing import uniform_draw
 from sluicebox.operators.sampling import sample_exact
 
 
@@ -18,7 +19,10 @@ def sample_labels(labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     unique = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return sample_exact(unique, "doc_id", max_examples, seed).drop("pos")
+    # Thinning first keeps the task that picks the exact sample small, however many labels exist.
+    share = (1.2 * max_examples + 100) / max(unique.count(), 1)
+    thinned = unique.where(uniform_draw(seed, F.col("doc_id")) <= share)
+    return sample_exact(thinned, "doc_id", max_examples, seed).drop("pos")
 
 
 def labelled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
