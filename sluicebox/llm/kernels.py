@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+# Spark's own limit for an Arrow batch, 64 MiB, is held several times over outside each task's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # Small enough for a kernel's working arrays to stay near the processor's cache.
 SLICE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
@@ -32,6 +34,12 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size itself."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def clean_text(name: str = "text") -> Column:
     """A text as kernels get it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
@@ -46,6 +54,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def over_texts(kernel: Callable[[pa.Array], Sequence], fields: str, name: str = "text") -> Column:
     """A struct of ``fields`` for each text; ``kernel`` maps texts to one array per field."""
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from sluicebox.llm import components, ragged
+from sluicebox.llm import components, kernels, ragged
 from sluicebox.llm.kernels import over_texts, text_slices
 from sluicebox.llm.words import count_words, shingles, split_words
 from tests.llm import brute_force
@@ -41,6 +42,16 @@ def test_kernels_get_valid_text(spark):
     assert tuple(broken.select(kernel).first()[0]) == ("a\ufffd b", 2)
 
 
+def test_texts_reach_python_in_bounded_batches(spark):
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts))
+
+    kernels.limit_batches(spark)
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    largest = max(rows(texts.select(F.arrow_udf(batch_rows, "bigint")("text"))))[0]
+    assert (largest - 1) * 100_000 <= kernels.BATCH_BYTES
+
+
 @pytest.mark.parametrize("links_per_task", [60, 1_000_000])
 def test_components_of_a_chain_a_star_and_a_tangle(table, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
