@@ -5,6 +5,9 @@ linear scan finds every maximal segment, so that a short insult is not diluted b
 segments that chance does not explain are the passages, and their surprises add up to the evidence
 against a document. The law of chance and the map from evidence to a probability are fitted on texts
 scored by word counts that leave their own fold out.
+
+Each inflected form of an insult is rare. So a word whose own counts tell nothing is scored by its
+stem, its first few letters, which needs no grammar (McNamee, Nicholas and Mayfield, 2009).
 """
 
 from dataclasses import dataclass, replace
@@ -22,10 +25,11 @@ from sluicebox.llm.boosting import sigmoid
 from sluicebox.llm.kernels import broadcast_model, over_texts
 from sluicebox.llm.segments import ChanceSegments, maximal_segments, p_values
 from sluicebox.llm.training import labelled_texts, sample_labels
-from sluicebox.llm.words import NOT_ALPHANUMERIC, Words, mix, shingles, split_words
+from sluicebox.llm.words import NOT_ALPHANUMERIC, Words, mix, shingles, split_stems, split_words
 from sluicebox.sources.scratch import materialize, release
 
 FOLDS = 4
+STEM_LETTERS = 5
 # The prior's mass per word, in documents, shared by the two classes in proportion to their sizes.
 PRIOR_MASS = 4.0
 # Log-odds are moved this many standard errors towards zero.
@@ -37,9 +41,11 @@ SIGNIFICANCE = 0.05
 PASSAGES = "passages array<struct<start bigint, end bigint, score double, p_value double>>"
 
 
-def _words(texts: pa.Array) -> Words:
-    spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
-    return split_words(pc.utf8_lower(spaced), NOT_ALPHANUMERIC)
+def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and hashes of their stems that differ from those of any word."""
+    plain = pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " "))
+    stems = split_stems(plain, STEM_LETTERS, NOT_ALPHANUMERIC)
+    return split_words(plain, NOT_ALPHANUMERIC), mix(stems.hashes)
 
 
 def _kinship(words: Words) -> np.ndarray:
@@ -52,23 +58,27 @@ def _kinship(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word scores, the law of chance segments, and the line from log evidence to log-odds.
+    """Token log-odds, the law of chance segments, and the line from log evidence to log-odds.
 
-    ``scores`` has a row per word and a last one for all other words. It has a column for each fold,
-    learned without that fold, and a last one learned from all.
+    ``odds`` has a row per token, a word or a stem, and a last one of zeros for all others. It has a
+    column for each fold, learned without that fold, and a last one learned from all.
     """
 
-    words: pd.Index
-    scores: np.ndarray
+    tokens: pd.Index
+    odds: np.ndarray
     chance: ChanceSegments = ChanceSegments(1.0, 1.0)
     line: tuple[float, float] = (0.0, 0.0)
 
     def segments(self, texts: pa.Array, own_fold_out: bool) -> tuple[np.ndarray, ...]:
         """Rows of start, end and score; their offsets by text; and the texts' word counts."""
-        words = _words(texts)
+        words, stems = _tokens(texts)
         counts = np.diff(words.offsets)
         column = np.repeat(_kinship(words) % FOLDS, counts) if own_fold_out else FOLDS
-        scores = self.scores[self.words.get_indexer(words.hashes.view(np.int64)), column]
+        of_word, of_stem = (
+            self.odds[self.tokens.get_indexer(hashes.view(np.int64)), column]
+            for hashes in (words.hashes, stems)
+        )
+        scores = np.where(of_word != 0, of_word, of_stem) - WORD_COST
         # Saying a word twice in a row is no further evidence.
         scores[words.echoes()] = 0
         found: list[list] = [[] for _ in counts]
@@ -95,13 +105,14 @@ class ToxicityModel:
 
 
 def _profile(texts: pa.Array) -> list:
-    words = _words(texts)
-    hashes, offsets = ragged.distinct(words.hashes, words.offsets)
+    words, stems = _tokens(texts)
+    both = np.column_stack([words.hashes, stems]).ravel()
+    hashes, offsets = ragged.distinct(both, 2 * words.offsets)
     return [_kinship(words), np.diff(offsets), ragged.to_lists(hashes.view(np.int64), offsets)]
 
 
 def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """The cautious log-odds of a word that so many toxic and clean documents use."""
+    """The cautious log-odds of a token that so many toxic and clean documents use."""
     toxic, clean = toxic + PRIOR_MASS * toxic_share, clean + PRIOR_MASS * (1 - toxic_share)
     odds = F.log(toxic / toxic_share) - F.log(clean / (1 - toxic_share))
     doubt = CAUTION * F.sqrt(1 / toxic + 1 / clean)
@@ -129,8 +140,7 @@ def _fit_words(texts: DataFrame, sample: DataFrame, max_words: int) -> ToxicityM
     telling = uses.groupBy("word").agg(odds).where(strength > 0)
     words, odds = telling.orderBy(strength.desc(), "word").limit(max_words).toArrow().columns
     odds = pc.list_flatten(odds).to_numpy().reshape(-1, FOLDS + 1)
-    scores = np.vstack([odds, np.zeros(FOLDS + 1)]) - WORD_COST
-    return ToxicityModel(pd.Index(words.to_numpy()), scores)
+    return ToxicityModel(pd.Index(words.to_numpy()), np.vstack([odds, np.zeros(FOLDS + 1)]))
 
 
 def _segment_totals(model: ToxicityModel, texts: pa.Array) -> list[np.ndarray]:
@@ -167,8 +177,8 @@ def fit_toxicity(
     """Learn the 0/1 ``label`` of each ``doc_id`` from the words of its ``text``.
 
     At most ``max_examples`` labels are drawn, and copies among them count once, lest the ordinary
-    words of a much-copied text look toxic. The model holds the ``max_words`` most telling words.
-    Null labels and ids are ignored; without toxic examples, no text is judged toxic.
+    words of a much-copied text look toxic. The model holds the ``max_words`` most telling words and
+    stems. Null labels and ids are ignored; without toxic examples, no text is judged toxic.
     """
     drawn = labelled_texts(docs, sample_labels(labels, max_examples, seed))
     profile = over_texts(_profile, "kinship bigint, size bigint").alias("profile")

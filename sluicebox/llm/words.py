@@ -9,6 +9,8 @@ from sluicebox.llm import ragged
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# The length of a UTF-8 sequence, by its first byte.
+UTF8_WIDTHS = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 # The constants of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -75,6 +77,16 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     return Words(_hash_ranges(folded, starts, lengths), lengths, offsets)
 
 
+def split_stems(texts: pa.Array, letters: int, separators: bytes = WHITE_SPACE) -> Words:
+    """The words of ``split_words``, each cut to its first ``letters`` code points."""
+    folded, edges, offsets = _word_edges(texts, separators)
+    data, starts = np.frombuffer(folded, np.uint8), edges[::2]
+    ends = starts
+    for _ in range(letters):
+        ends = np.minimum(ends + UTF8_WIDTHS[data[ends]], edges[1::2])
+    return Words(_hash_ranges(folded, starts, ends - starts), ends - starts, offsets)
+
+
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each position on, as far as the array reaches."""
     runs = hashes.copy()

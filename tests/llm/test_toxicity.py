@@ -64,6 +64,15 @@ def test_odd_rows_and_words_of_a_much_copied_text_are_harmless(spark, model):
     assert all((0.5 < score < 1) == (own is None) == bool(found) for own, score, _, found in scored)
 
 
+def test_an_insult_is_known_in_a_form_that_no_example_has(spark):
+    forms = [f" gräbl{n} snärf{n}" if n % 5 == 0 else "" for n in range(300)]
+    docs = corpus(spark, [(n, prose(60, n) + own) for n, own in enumerate(forms)])
+    labels = corpus(spark, [(n, int(bool(own))) for n, own in enumerate(forms)], LABELS)
+    new = [(0, f"{prose(60, 998)} gräben snärt"), (1, f"{prose(60, 999)} Gräblest snärfing")]
+    scored = score_toxicity(corpus(spark, new), fit_toxicity(docs, labels))
+    assert rows(scored.selectExpr("doc_id", "score > 0.5")) == [(0, False), (1, True)]
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_toxicity(corpus(spark, []), corpus(spark, [], LABELS))
     assert 0 < score_toxicity(corpus(spark, [(1, "grumbo")]), model).first().score < 0.5

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.llm import components, kernels, ragged
 from sluicebox.llm.kernels import over_texts, text_slices
-from sluicebox.llm.words import count_words, shingles, split_words
+from sluicebox.llm.words import count_words, shingles, split_stems, split_words
 from tests.llm import brute_force
 from tests.support import rows
 
@@ -30,6 +30,13 @@ def test_shingle_hashes_are_equal_exactly_where_the_words_are(texts, width):
     assert sizes == [len(set(own)) for own in expected]
 
 
+@given(st.lists(st.text("aAé€𝔞 \n", max_size=30), min_size=1, max_size=4), st.integers(1, 6))
+def test_stems_are_the_first_code_points_of_each_word(texts, letters):
+    cut = [" ".join(word[:letters] for word in text.split()) for text in texts]
+    found, expected = split_stems(pa.array(texts), letters), split_words(pa.array(cut))
+    assert [own.tolist() for own in found] == [own.tolist() for own in expected]
+
+
 @given(SOME_TEXTS, st.integers(1, 500))
 def test_slices_cover_every_text_once(texts, size):
     assert [text for run in text_slices(pa.array(texts), size) for text in texts[run]] == texts
