@@ -14,7 +14,7 @@ from sluicebox.operators.cold_start import WARM, classify_cold_start, fallback
 from sluicebox.operators.matrix import OWNERS_SCHEMA, RatingMatrix, with_original_ids
 from sluicebox.operators.ordering import top_k
 from sluicebox.operators.ratings import PAIR, of_kind
-from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.skew import expanded_join, lookup_join
 from sluicebox.sources.scratch import literal_table, materialize, materialize_alone
 from sluicebox.sources.store import Store, Table
 
@@ -23,6 +23,7 @@ MIN_NEIGHBOURS = 5
 SHRINKAGE = 0.6
 
 CANDIDATE = ["user_id", "neighbour_id"]
+LINK = ["business_id", "neighbour_id"]
 
 RATINGS = Table("ratings", "user_id bigint, business_id bigint, stars double")
 NEIGHBOURS = Table(
@@ -95,12 +96,15 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
     history = model.ratings.withColumnRenamed("business_id", "neighbour_id")
     neighbours = model.neighbours.drop("co_raters")
 
-    rated = lookup_join(ordinary, history, ["user_id"], fans_out=True)
-    # Both sides are plain shuffles, so adaptive execution splits a hot pair of businesses.
-    rows = rated.join(neighbours, ["business_id", "neighbour_id"])
+    def with_history(requests: DataFrame) -> DataFrame:
+        return lookup_join(requests, history, ["user_id"], fans_out=True)
+
+    def with_neighbours(requests: DataFrame) -> DataFrame:
+        return lookup_join(neighbours, requests, ["business_id"], fans_out=True)
+
+    rows = expanded_join(ordinary, with_history, neighbours, LINK)
     if model.longest_history > similarity.LONG_HISTORY:
-        near = lookup_join(neighbours, heavy, ["business_id"], fans_out=True)
-        rows = rows.unionByName(near.join(history, ["user_id", "neighbour_id"]))
+        rows = rows.unionByName(expanded_join(heavy, with_neighbours, history, CANDIDATE))
     return rows
 
 
@@ -210,10 +214,13 @@ def _proposals(
 
 def _confirmed(proposals: DataFrame, neighbours: DataFrame, held: DataFrame) -> DataFrame:
     """Add what the businesses held back contribute to each proposal, and predict it."""
+
+    def with_held(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, held, ["user_id"])
+        return joined.selectExpr(*CANDIDATE, "found", "inline_outer(held)")
+
     return (
-        lookup_join(proposals, held, ["user_id"])
-        .selectExpr(*CANDIDATE, "found", "inline_outer(held)")
-        .join(neighbours, ["business_id", "neighbour_id"], "left")
+        expanded_join(proposals, with_held, neighbours, LINK, "left")
         .groupBy(*CANDIDATE, "found")
         .agg(*_evidence_sums())
         .selectExpr(

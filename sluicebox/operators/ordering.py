@@ -14,6 +14,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() holds the row number in its low bits and the partition above them.
 ROW_BITS = 33
+# Up to this many rows per group, Spark itself cuts ranked groups short before it shuffles them.
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def _earlier_ranges(ranged: DataFrame, values: Sequence[Column]) -> list[Column]:
@@ -73,13 +75,19 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, or of the whole table, numbered from 1.
 
-    Every task keeps only its own first ``k`` per group before the shuffle, so a large group costs
-    no more there than a small one. With groups, Spark does so for ``k`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    Every partition passes on only its own first ``k`` per group, so no task gets a large group
+    whole.
     """
-    candidates = df if group else df.orderBy(*order).limit(k)
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return candidates.withColumn(name, position).where(F.col(name) <= k)
+
+    def firsts(rows: DataFrame, *keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, position).where(F.col(name) <= k)
+
+    if not group:
+        df = df.orderBy(*order).limit(k)
+    elif k > int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        df = firsts(df.withColumn("_part", F.spark_partition_id()), *group, "_part").drop("_part")
+    return firsts(df, *group)
 
 
 def cumulative_merge(

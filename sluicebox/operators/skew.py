@@ -1,6 +1,6 @@
 """Joins and pairings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -44,10 +44,18 @@ def fan_out_width(df: DataFrame) -> int:
     return min(shuffle_partitions(df.sparkSession), estimated_bytes(df) // MIN_FAN_OUT_BYTES + 1)
 
 
-def sampled_sizes(df: DataFrame, keys: Sequence[str], resolution: int | None = None) -> DataFrame:
-    """The ``rows`` of each key, estimated well for keys of ``resolution`` rows or more."""
+def sampled_sizes(
+    df: DataFrame,
+    keys: Sequence[str],
+    resolution: int | None = None,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The ``rows`` of each key, estimated well for keys of ``resolution`` rows or more.
+
+    With ``expand``, they are the keys of what that makes of ``df``, row by row.
+    """
     share = min(1.0, SAMPLED_ROWS_PER_SPLIT / (resolution or ROWS_PER_SALT))
-    sample = df.select(*keys).sample(share, 0)
+    sample = expand(df.sample(share, 0)) if expand else df.select(*keys).sample(share, 0)
     return sample.groupBy(*keys).agg((F.count("*") / share).alias("rows"))
 
 
@@ -131,6 +139,21 @@ def lookup_join(
     return hot.salted(facts).join(hot.replicated(lookup), [*keys, "_salt"], how).drop("_salt")
 
 
+def expanded_join(
+    rows: DataFrame,
+    expand: Callable[[DataFrame], DataFrame],
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """``lookup_join`` for the many facts that ``expand`` makes of each of the ``rows``.
+
+    Hot keys are found by expanding a sample of the rows, so the facts are computed only once.
+    """
+    sizes = None if fits_broadcast(lookup) else sampled_sizes(rows, keys, expand=expand)
+    return lookup_join(expand(rows), lookup, keys, how, sizes=sizes)
+
+
 def common_terms(terms: DataFrame, commonness: Column) -> DataFrame | None:
     """The stored rows above a threshold of ``commonness`` at which their bytes fit a broadcast."""
     level = F.floor(4 * F.log2(commonness))

@@ -1,6 +1,7 @@
 """The building blocks for large and skewed data give the same rows as their naive forms."""
 
 import random
+import re
 from itertools import accumulate, combinations
 
 import pytest
@@ -34,6 +35,20 @@ def test_salting_spreads_even_copies_of_one_row(spark, facts):
     assert len({partition for key, partition in placed if key == 0}) == 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_only_once_expanded_is_salted(spark, how):
+    def expand(ids):
+        return ids.selectExpr("id", "explode(array(0L, id, NULL)) AS key")
+
+    ids = spark.range(1, 600, 1, 6)
+    lookup = spark.range(300).selectExpr("id AS key", "-id AS value")
+    joined = skew.expanded_join(ids, expand, lookup, ["key"], how)
+    assert rows(joined) == rows(expand(ids).join(lookup, "key", how))
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert len({partition for key, partition in placed if key == 0}) == 3
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, facts):
     lookup = materialize(spark.range(5000).toDF("key"))
     assert "BroadcastHashJoin" in final_plan(skew.lookup_join(facts, lookup, ["key"]))
@@ -85,6 +100,15 @@ def test_top_k_is_cut_before_the_shuffle(facts):
     assert "row_number(), 2, Partial" in final_plan(best)
 
 
+def test_a_long_top_list_is_cut_in_each_partition_first(spark):
+    values = spark.range(0, 9000, 1, 3).selectExpr("id", "IF(id % 90 = 0, 'rare', NULL) AS kind")
+    best = ordering.top_k(values, [F.desc("id")], 1500, ["kind"])
+    common = [value for value in reversed(range(9000)) if value % 90][:1500]
+    assert rows(best.where("kind IS NULL").select("pos", "id")) == list(enumerate(common, start=1))
+    assert best.columns == ["id", "kind", "pos"] and best.count() == 1600
+    assert re.search(r"hashpartitioning\(kind#\d+, _part#", final_plan(best))
+
+
 @pytest.mark.parametrize("periods", [[5], [-3, -2, 0, 1, 4, 12, 13, 500], list(range(8)), []])
 def test_cumulative_merge_covers_each_earlier_period_once(table, periods):
     def add(df, keys):
