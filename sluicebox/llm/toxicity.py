@@ -6,8 +6,8 @@ segments that chance does not explain are the passages, and their surprises add
 against a document. The law of chance and the map from evidence to a probability are fitted on texts
 scored by word counts that leave their own fold out.
 
-Each inflected form of an insult is rare. So a word whose own counts tell nothing is scored by its
-stem, its first few letters, which needs no grammar (McNamee, Nicholas and Mayfield, 2009).
+Each inflected form of an insult is rare. So all forms also count towards their stem, the first few
+letters (McNamee, Nicholas and Mayfield, 2009), and a word is scored by its stem if that tells more.
 """
 
 from dataclasses import dataclass, replace
@@ -78,7 +78,7 @@ class ToxicityModel:
             self.odds[self.tokens.get_indexer(hashes.view(np.int64)), column]
             for hashes in (words.hashes, stems)
         )
-        scores = np.where(of_word != 0, of_word, of_stem) - WORD_COST
+        scores = np.where(np.abs(of_stem) > np.abs(of_word), of_stem, of_word) - WORD_COST
         # Saying a word twice in a row is no further evidence.
         scores[words.echoes()] = 0
         found: list[list] = [[] for _ in counts]
@@ -105,14 +105,17 @@ class ToxicityModel:
 
 
 def _profile(texts: pa.Array) -> list:
+    """Each text's kinship, its number of distinct words, and each of those with its stem."""
     words, stems = _tokens(texts)
-    both = np.column_stack([words.hashes, stems]).ravel()
-    hashes, offsets = ragged.distinct(both, 2 * words.offsets)
-    return [_kinship(words), np.diff(offsets), ragged.to_lists(hashes.view(np.int64), offsets)]
+    in_text = words.hashes + ragged.owners(words.offsets).astype(np.uint64)
+    first = ~pd.Index(in_text).duplicated()
+    sizes = ragged.sums(first, words.offsets)
+    tokens = np.column_stack([words.hashes[first], stems[first]]).ravel().view(np.int64)
+    return [_kinship(words), sizes, ragged.to_lists(tokens, ragged.offsets_of(2 * sizes))]
 
 
 def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """The cautious log-odds of a token that so many toxic and clean documents use."""
+    """The cautious log-odds of a token with so many uses in toxic and in clean documents."""
     toxic, clean = toxic + PRIOR_MASS * toxic_share, clean + PRIOR_MASS * (1 - toxic_share)
     odds = F.log(toxic / toxic_share) - F.log(clean / (1 - toxic_share))
     doubt = CAUTION * F.sqrt(1 / toxic + 1 / clean)
