@@ -29,10 +29,11 @@ IMPLIED_ENDS = {
 }
 # Words in a class, id or role by which pages mark what surrounds their article.
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    search share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply search share sidebar social sponsor sponsored subscribe
+    widget""".split()
 )
 NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.

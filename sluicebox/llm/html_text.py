@@ -19,6 +19,8 @@ from sluicebox.llm.kernels import over_texts
 KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 # How much more the dense text counts in an element that calls itself an article or has a headline.
 ARTICLE_WEIGHT = 5
+# A line up to this long, unless it is a paragraph, may be no more than a label.
+LABEL_LENGTH = 80
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
@@ -63,19 +65,50 @@ def _text_lengths(elements: list[Element], own: Iterable[tuple[Element, int]]) -
     return lengths
 
 
+def _is_link_list(line: Line) -> bool:
+    return line.link_length > 0.7 * len(line.text) and line.block.tag not in HEADINGS
+
+
+def _has_prose(lines: list[Line], blocks: set[Element]) -> bool:
+    own = (line for line in lines if line.block in blocks and not _is_link_list(line))
+    return any(line.block.tag == "p" or len(line.text) > LABEL_LENGTH for line in own)
+
+
+def _wrappers(
+    elements: list[Element], lines: list[Line], marked: set[Element], headed: set[Element]
+) -> set[Element]:
+    """The elements that hold the headline and most of the paragraphs.
+
+    If the marks would leave a page no prose at all, an article element or a second-level heading
+    stands in for the headline.
+    """
+    holders = set(headed)
+    if not _has_prose(lines, set(elements) - _inside(elements, marked)):
+        titled = _around(elements, {line.block for line in lines if line.block.tag == "h2"})
+        holders |= {own for own in titled if own.tag in ("div", "form")}
+        holders |= _around(elements, {own for own in elements if own.is_article})
+    paragraphs = ((line.block, len(line.text)) for line in lines if line.block.tag == "p")
+    prose = _text_lengths(elements, paragraphs)
+    return {own for own in holders if 2 * prose[own] > prose[elements[0]]}
+
+
+def _replies(elements: list[Element], lines: list[Line], headed: set[Element]) -> set[Element]:
+    """Articles inside an article with prose of its own, which is how HTML marks up comments."""
+    within = _inside(elements, {own for own in elements if own.tag == "article"})
+    nested = {own for own in within - headed if own.tag == "article" and own.parent in within}
+    return nested if nested and _has_prose(lines, within - _inside(elements, nested)) else set()
+
+
 def _furniture(elements: list[Element], lines: list[Line], headed: set[Element]) -> set[Element]:
     """What the page marks as not its article, by name or by having a headed article elsewhere.
 
     Neither a wrapper of the article nor the holder of its headline is what its name suggests.
     """
     articles = {element for element in headed if element.is_article}
-    marked = {element for element in elements if element.is_furniture}
+    marked = {own for own in elements if own.is_furniture} | _replies(elements, lines, headed)
     headers = {own for own in headed if "header" in f"{own.tag} {own.classes}"}
     if not articles:
-        paragraphs = ((line.block, len(line.text)) for line in lines if line.block.tag == "p")
-        prose = _text_lengths(elements, paragraphs)
-        wrappers = {own for own in headed if 2 * prose[own] > prose[elements[0]]}
-        return _inside(elements, marked - (wrappers - headers))
+        return _inside(elements, marked - (_wrappers(elements, lines, marked, headed) - headers))
     within = _inside(elements, articles)
     marked -= _around(elements, articles) | (headers & within)
     return _inside(elements, marked) | (set(elements) - within)
@@ -115,10 +148,6 @@ def _container(elements: list[Element], dense: list[Line], headed: set[Element])
     return holder
 
 
-def _is_link_list(line: Line) -> bool:
-    return line.link_length > 0.7 * len(line.text) and line.block.tag not in HEADINGS
-
-
 def main_text(html: str) -> str:
     """The article's blocks in page order, with references decoded and white space collapsed."""
     reader = LineReader()

@@ -16,6 +16,7 @@ from tests.support import rows
 BLOCKS = [prose(60, seed=1), "Short.", prose(150, seed=2), prose(40, seed=3), "The end."]
 ARTICLE = " ".join(["A title", *BLOCKS])
 TITLE = "<h1>A title</h1>"
+SUBTITLE = "<h2>A title</h2>"
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS)
 LINKS = "<ul>" + "<li><a href='/'>Some page</a></li>" * 8 + "</ul>"
 OTHER = prose(400, seed=4)
@@ -42,6 +43,17 @@ LAYOUTS = {
     "wrapped": f"""<form class=has-sidebar><article><header>{TITLE}</header>
         <div class=ad-slot>Buy</div>{PARAGRAPHS}{LINKS}<p hidden>Secret</p><form>Write us</form>
         <section class=comments><article>{OTHER}</article></section></article><p>{OTHER}</form>""",
+    "nested replies": f"""<article>{TITLE}{PARAGRAPHS}
+        <article>{COMMENT}</article><article>{COMMENT}</article></article>""",
+    "nested body": f"<article>{TITLE}<article>{PARAGRAPHS}</article></article>",
+    "no h1, in a form": f"<form><div>{LINKS}</div><div>{SUBTITLE}{PARAGRAPHS}</div></form>",
+    "no h1, unclosed": f"<header>Site<nav>{LINKS}<article>{SUBTITLE}{PARAGRAPHS}</article>",
+    "no h1, beside a sidebar": f"""<div class=content-sidebar-wrap>
+        <div class=content>{SUBTITLE}{PARAGRAPHS}</div><div class=sidebar><p>{OTHER}</div></div>""",
+    "no h1, open to comments": f"""<article class='post comments-open'>{SUBTITLE}{PARAGRAPHS}
+        </article><div id=comments>{COMMENT * 2}</div>""",
+    "no h1, long comments": f"""<div>{SUBTITLE}{PARAGRAPHS}</div>
+        <div id=comments><h2>Comments</h2>{COMMENT * 9}</div>""",
 }
 
 
@@ -51,6 +63,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<!-- <p>no -->{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["aside", "footer", "nav"])
+def test_a_page_of_nothing_but_furniture_has_no_text(tag):
+    assert main_text(f"{LINKS}<{tag}>{SUBTITLE}<p>{OTHER}</p></{tag}>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> caf&eacute; &amp;amp;\n\t<b>bo</b>ld&#33;&nbsp; <a href=x>a</a> link<br>1 < 2 </p>"
     assert main_text(page) == "café &amp; bold! a link 1 < 2"
