@@ -24,16 +24,18 @@ MIN_TASK_BYTES = 64 << 10
 MIN_FAN_OUT_BYTES = 2 << 10
 
 
-def spread_if_small(df: DataFrame, key: str) -> DataFrame:
-    """Prepare for costly per-row work: spread a table whose scan would leave cores idle.
+def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
+    """Prepare for one costly pass: spread a table whose splits would leave most cores idle.
 
-    A large table already has enough splits and is not shuffled.
+    Rows are dealt by ``keys``, or evenly if none is given. The shuffle is repeated by every action,
+    so store the result if several passes follow.
     """
     spark = df.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(df)
-    if size > cores * spark._jconf.filesMaxPartitionBytes() or size < 2 * MIN_TASK_BYTES:
-        return df
-    return df.repartition(min(cores, size // MIN_TASK_BYTES), key)
+    size = estimated_bytes(df)
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    # Spark cuts a small file into several splits, but its one row group goes to a single task.
+    splits = max(len(df.inputFiles()), size // spark._jconf.filesMaxPartitionBytes(), 1)
+    return df.repartition(tasks, *keys) if tasks >= 2 * splits else df
 
 
 def fan_out_width(df: DataFrame) -> int:
