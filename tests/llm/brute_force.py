@@ -1,9 +1,11 @@
 """Plain, slow statements of what the operators compute."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
+from operator import mul
 
 import numpy as np
 
@@ -74,3 +76,45 @@ def benchmark_overlap(docs: list[tuple], items: list[tuple], window: int = 10) -
                     found |= ids
         answers.append((doc_id, len(words), sorted(hit), sorted(found - {None})))
     return answers
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for at, letter in enumerate(a, 1):
+        above, row = row, [at]
+        for column, other in enumerate(b, 1):
+            row.append(min(above[column] + 1, row[-1] + 1, above[column - 1] + (letter != other)))
+    return row[-1]
+
+
+def spelling_variants(counts: dict[str, int], dominance: float) -> list[tuple]:
+    near = {word: [] for word in counts}
+    for a, b in combinations(counts, 2):
+        if abs(len(a) - len(b)) <= 1 and edit_distance(a, b) == 1:
+            near[a].append(b)
+            near[b].append(a)
+    best = {word: min(own, key=lambda w: (-counts[w], w)) for word, own in near.items() if own}
+    forms = {word: top for word, top in best.items() if counts[top] >= dominance * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in sorted(counts.items())
+    ]
+
+
+def hard_negatives(rows: list[tuple], anchors: Iterable[int], percent=(50, 95)) -> list[tuple]:
+    vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector, _ in rows}
+    labels, triples = {vec_id: label for vec_id, _, label in rows}, []
+    for anchor in anchors:
+        score = {own: sum(map(mul, vectors[anchor], vector)) for own, vector in vectors.items()}
+        ranked = sorted(score.keys() - {anchor}, key=lambda own: (-score[own], own))
+        others = [own for own in ranked if labels[own] != labels[anchor]]
+        for positive in [own for own in ranked if labels[own] == labels[anchor]][:5]:
+            low, high = (share * score[positive] for share in percent)
+            fitting = [own for own in others if low <= 100 * score[own] <= high]
+            for rank, negative in enumerate(fitting[:3], 1):
+                triples.append((anchor, positive, rank, negative, score[positive], score[negative]))
+    return sorted(triples)
