@@ -1,4 +1,7 @@
-"""Encoding texts with the ``tokenizers`` library, asking it about each distinct word only once."""
+"""Encoding texts with the ``tokenizers`` library, asking it about each distinct word only once.
+
+The library is imported on first use, so that the other operators work without it.
+"""
 
 import json
 import os
@@ -9,8 +12,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from sluicebox.llm import ragged
 from sluicebox.llm.kernels import text_slices
@@ -40,6 +41,8 @@ BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, whose tokens spell out the text word by word."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
@@ -80,7 +83,9 @@ class Encoder:
         self._known = pa.array([], pa.large_binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
@@ -88,6 +93,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def largest_id(self) -> int:
+        """The highest id of the vocabulary."""
+        return max(self._tokenizer.get_vocab().values())
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         vocabulary = self._tokenizer.get_vocab()

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -34,10 +35,28 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python in small batches, unless the session has chosen a size itself."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+def with_small_batches(job: Callable) -> Callable:
+    """Let an entry point ``job(spark, ...)`` lower the session's batch size, if none was chosen."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options):
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return job(spark, *arguments, **options)
+
+    return run
+
+
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of consecutive batches, each ended as soon as it has ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (total := total + batch.nbytes) >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
 
 
 def clean_text(name: str = "text") -> Column:
@@ -52,18 +71,29 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def _as_struct(columns: Sequence, struct: pa.StructType) -> pa.Array:
+    typed = [pa.array(column, field.type) for column, field in zip(columns, struct)]
+    return pa.StructArray.from_arrays(typed, fields=list(struct))
+
+
+def over_columns(kernel: Callable[..., Sequence], fields: str, *columns: Column | str) -> Column:
+    """A struct of ``fields`` for each row; ``kernel`` maps the columns to one array per field."""
+    schema = StructType.fromDDL(fields)
+    struct = to_arrow_type(schema)
+
+    def run(*arrays: pa.Array) -> pa.Array:
+        return _as_struct(kernel(*arrays), struct)
+
+    return F.arrow_udf(run, schema)(*columns)
+
+
 def over_texts(kernel: Callable[[pa.Array], Sequence], fields: str, name: str = "text") -> Column:
     """A struct of ``fields`` for each text; ``kernel`` maps texts to one array per field."""
-    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 
-    def as_struct(columns: Sequence) -> pa.Array:
-        typed = [pa.array(column, field.type) for column, field in zip(columns, struct)]
-        return pa.StructArray.from_arrays(typed, fields=list(struct))
-
     def run(texts: pa.Array) -> pa.Array:
-        parts = [as_struct(kernel(texts[rows])) for rows in text_slices(texts)]
+        parts = [_as_struct(kernel(texts[rows]), struct) for rows in text_slices(texts)]
         return pa.chunked_array(parts, struct).combine_chunks()
 
     return F.arrow_udf(run, schema)(clean_text(name))

@@ -18,7 +18,6 @@ from sluicebox.llm.ftrl import Ftrl, fit_temperature, softmax
 from sluicebox.llm.kernels import (
     broadcast_model,
     clean_text,
-    limit_batches,
     over_texts,
     text_slices,
 )
@@ -118,7 +117,6 @@ def _frequencies(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _inverse_frequencies(docs: DataFrame, bits: int) -> np.ndarray:
     """Smoothed inverse document frequencies over all ``docs``, each task sending one tally."""
-    limit_batches(docs.sparkSession)
     tallies = docs.select(clean_text().alias("text")).mapInArrow(
         partial(_frequencies, bits), "feature bigint, documents bigint"
     )

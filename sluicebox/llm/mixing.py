@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.kernels import over_texts
-from sluicebox.llm.words import count_words
 from sluicebox.operators.ordering import with_position, with_running_totals
 from sluicebox.operators.skew import lookup_join
 from sluicebox.sources.scratch import materialize
 
+# The weights that the sources get in turn, where no table of weights is given.
+SOURCE_WEIGHTS = (5, 2, 1)
 WORD_END = r"(?<=\S)(?=\s)"
 
 
@@ -87,7 +87,7 @@ class Mix:
         seed: int = 0,
     ):
         self.docs, self.seed = docs, seed
-        size = over_texts(lambda texts: [count_words(texts)], "size bigint")["size"].alias("size")
+        size = F.zeroifnull(F.regexp_count("text", F.lit(r"\S+"))).cast("bigint").alias("size")
         self.sizes = materialize(docs.select("doc_id", "source", _source_key(), _draw(seed), size))
         totals = self.sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
         given = weights.where("weight > 0 AND weight < double('inf')").groupBy(_source_key())

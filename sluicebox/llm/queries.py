@@ -5,16 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.llm.byte_pairs import decode_ids, encode_texts, packed_ids
 from sluicebox.llm.decontamination import benchmark_overlap
 from sluicebox.llm.embedding_duplicates import embedding_duplicates
 from sluicebox.llm.html_text import extract_main_text
+from sluicebox.llm.kernels import with_small_batches
 from sluicebox.llm.language import fit_languages, identify_languages
+from sluicebox.llm.merge_replay import Ranks
 from sluicebox.llm.minhash import MinHash
-from sluicebox.llm.mixing import Mix, cycled_weights
+from sluicebox.llm.mixing import SOURCE_WEIGHTS, Mix, cycled_weights
 from sluicebox.llm.near_duplicates import near_duplicates
 from sluicebox.llm.quality import fit_quality, score_quality
 from sluicebox.llm.sharding import assign_shards
-from sluicebox.llm.tables import read_documents, read_table
+from sluicebox.llm.tables import for_many_passes, read_table
 from sluicebox.llm.token_files import read_token_files, write_token_files
 from sluicebox.llm.toxicity import fit_toxicity, score_toxicity
 from sluicebox.llm.training import fold_of
@@ -23,14 +26,22 @@ from sluicebox.sources import tables
 from sluicebox.sources.scratch import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
-SOURCE_WEIGHTS = (5, 2, 1)
+RANKS = "byte_bpe_50k.tiktoken"
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents")
+
+
+def _tokenizer_file(folder: str, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+@with_small_batches
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Write the documents as token files, and read back where each lies and its checksum."""
     path = scratch_path(spark, "tokens")
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file)
+    write_token_files(_documents(spark, data_dir), path, _tokenizer_file(tokenizer_dir, TOKENIZER))
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -45,41 +56,49 @@ def _verdicts(scored: DataFrame, cutoff: float) -> DataFrame:
     return scored.select("doc_id", held_out, "score", predicted, *scored.columns[2:])
 
 
+@with_small_batches
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, holding a fifth of the labels out."""
-    docs = read_documents(spark, data_dir)
+    docs = for_many_passes(_documents(spark, data_dir))
     model = fit_quality(docs, _training_labels(spark, data_dir, "quality"))
     return _verdicts(score_quality(docs, model), cutoff=0.3)
 
 
+@with_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = spread_if_small(read_table(spark, data_dir, "pages"), "page_id")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@with_small_batches
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share four fifths of their four-word shingles."""
-    return near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=4, threshold=0.8))
+    docs = for_many_passes(_documents(spark, data_dir))
+    return near_duplicates(docs, MinHash(shingle_words=4, threshold=0.8))
 
 
+@with_small_batches
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language, holding a third of the documents out."""
-    docs, held_out = read_documents(spark, data_dir), fold_of(3) == 1
+    docs, held_out = for_many_passes(_documents(spark, data_dir)), fold_of(3) == 1
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+@with_small_batches
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label whose cosine reaches 0.93."""
     return embedding_duplicates(tables.read_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
+@with_small_batches
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats ten-word windows of the benchmark, and of which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
-    return benchmark_overlap(read_documents(spark, data_dir), benchmark, window=10).select(
+    docs = spread_if_small(_documents(spark, data_dir))
+    return benchmark_overlap(docs, benchmark, window=10).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -91,13 +110,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from every document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     return Mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3).allotments()
 
 
+@with_small_batches
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity and count its toxic passages, holding a fifth out."""
-    docs = read_documents(spark, data_dir)
+    docs = for_many_passes(_documents(spark, data_dir))
     scored = score_toxicity(docs, fit_toxicity(docs, _training_labels(spark, data_dir, "toxic")))
     counted = scored.select("doc_id", "score", F.size("passages").alias("n_passages"))
     return _verdicts(counted, cutoff=0.5)
@@ -105,5 +125,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     return assign_shards(docs).drop("text")
+
+
+@with_small_batches
+def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Encode every document and decode it again, giving checksums of its ids and of its bytes."""
+    ranks = Ranks.read(_tokenizer_file(tokenizer_dir, RANKS))
+    encoded = encode_texts(spread_if_small(_documents(spark, data_dir)), ranks)
+    return decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(packed_ids(), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

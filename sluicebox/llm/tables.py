@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.skew import spread_if_small
+from sluicebox.sources.scratch import materialize
 from sluicebox.sources.tables import table_path
 
 SCHEMAS = {
@@ -18,6 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, spread over all cores if their files are too few to occupy them."""
-    return spread_if_small(read_table(spark, data_dir, "documents"), "doc_id")
+def for_many_passes(table: DataFrame) -> DataFrame:
+    """A stored table as it is or, if its files would leave most cores idle, dealt out once."""
+    spread = spread_if_small(table)
+    return table if spread is table else materialize(spread)

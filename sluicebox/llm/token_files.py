@@ -23,7 +23,6 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sluicebox.llm import ragged
 from sluicebox.llm.encoder import Encoder
@@ -82,7 +81,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     if not 0 <= end_id < 2**32:
         raise ValueError(f"{end_id} is not an unsigned 32-bit id")
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
-    largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    largest = max(end_id, Encoder(definition).largest_id())
     parent, _, name = path.rstrip("/").rpartition("/")
     uri = Folder(spark, Folder(spark, parent or ".").make(name)).uri
     # A Python worker keeps a broadcast value between tasks, and with it the words it has encoded.

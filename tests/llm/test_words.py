@@ -53,7 +53,7 @@ def test_texts_reach_python_in_bounded_batches(spark):
     def batch_rows(texts: pa.Array) -> pa.Array:
         return pa.array([len(texts)] * len(texts))
 
-    kernels.limit_batches(spark)
+    kernels.with_small_batches(lambda session: None)(spark)
     texts = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
     largest = max(rows(texts.select(F.arrow_udf(batch_rows, "bigint")("text"))))[0]
     assert (largest - 1) * 100_000 <= kernels.BATCH_BYTES
