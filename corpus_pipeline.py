@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm.decontamination import drop_contaminated
+from sluicebox.llm.kernels import with_small_batches
 from sluicebox.llm.language import fit_languages, keep_identified
 from sluicebox.llm.minhash import MinHash
-from sluicebox.llm.mixing import Mix, cycled_weights
+from sluicebox.llm.mixing import SOURCE_WEIGHTS, Mix, cycled_weights
 from sluicebox.llm.near_duplicates import drop_near_duplicates
-from sluicebox.llm.queries import SOURCE_WEIGHTS
 from sluicebox.llm.sharding import assign_shards, write_shards
-from sluicebox.llm.tables import read_documents, read_table
+from sluicebox.llm.tables import for_many_passes, read_table
 from sluicebox.session import build_session
 from sluicebox.sources.scratch import materialize_alone, release
+from sluicebox.sources.tables import table_path
 
 
+@with_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, null included, and those in no clear language of the corpus.
 
@@ -35,6 +37,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return keep_identified(docs, fit_languages(docs))
 
 
+@with_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares four fifths of its five-word shingles.
 
@@ -43,6 +46,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
+@with_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that has ten words in a row, or a whole shorter item, of the benchmark.
 
@@ -62,7 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard. Rows with the same id, or with none, share one."""
+    """Give every row its shard. Rows with the same id, or with none, share one.
+
+    Adds ``n_bytes``, ``shard``, ``depth`` and ``shard_bytes``, replacing columns of those names.
+    """
     return assign_shards(docs)
 
 
@@ -77,7 +84,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, keeping only the latest result on disk."""
-    docs = read_documents(spark, sf_dir)
+    docs = for_many_passes(spark.read.parquet(table_path(sf_dir, "documents")))
     for _, stage in STAGES:
         before, docs = docs, materialize_alone(partial(stage, spark, docs, sf_dir))
         release(before)
