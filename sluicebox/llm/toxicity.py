@@ -1,216 +1,197 @@
 """Finding toxic passages as maximal-scoring segments of word log-odds.
 
-Words are scored by their log-odds under a Dirichlet prior (Monroe, Colaresi and Quinn, 2008), and a
-linear scan finds every maximal segment, so that a short insult is not diluted by a long text. The
-segments that chance does not explain are the passages, and their surprises add up to the evidence
-against a document. The law of chance and the map from evidence to a probability are fitted on texts
-scored by word counts that leave their own fold out.
-
-Each inflected form of an insult is rare. So all forms also count towards their stem, the first few
-letters (McNamee, Nicholas and Mayfield, 2009), and a word is scored by its stem if that tells more.
+Words are scored as in ``word_odds``, and a linear scan finds every maximal segment, so that a short
+insult is not diluted by a long text. The segments that chance does not explain are the passages,
+and their surprises add up to the evidence against a document. The law of chance and the map from
+evidence to a probability are fitted on texts scored by word counts that leave their own fold out.
+The labelled texts are read once; all fitting works on their stored tokens.
 """
 
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm import ragged
 from sluicebox.llm.boosting import sigmoid
-from sluicebox.llm.kernels import broadcast_model, over_texts
+from sluicebox.llm.kernels import over_columns, over_texts
+from sluicebox.llm.minhash import MinHash, signature_matrix
 from sluicebox.llm.segments import ChanceSegments, maximal_segments, p_values
 from sluicebox.llm.training import labelled_texts, sample_labels
-from sluicebox.llm.words import NOT_ALPHANUMERIC, Words, mix, shingles, split_stems, split_words
-from sluicebox.sources.scratch import materialize, release
-
-FOLDS = 4
-STEM_LETTERS = 5
-# The prior's mass per word, in documents, shared by the two classes in proportion to their sizes.
-PRIOR_MASS = 4.0
-# Log-odds are moved this many standard errors towards zero.
-CAUTION = 1.5
+from sluicebox.llm.word_odds import FOLDS, WordOdds, token_lists, tokenise
+from sluicebox.llm.words import Words, mix, shingles
+from sluicebox.operators.skew import lookup_join
+from sluicebox.sources.scratch import materialize, materialize_alone, release
+
 # What every word costs a segment, so that harmless text ends it and weak words start none.
 WORD_COST = 0.75
 SIGNIFICANCE = 0.05
+# Weights are multiples of this, so that their sums do not depend on the order of adding.
+WEIGHT_UNIT = 2.0**-24
+NEAR_COPIES = MinHash(shingle_words=5, threshold=0.8)
 
-PASSAGES = "passages array<struct<start bigint, end bigint, score double, p_value double>>"
+PROFILE = "kinship bigint, signature array<bigint>, tokens array<bigint>"
+VERDICT = """score double, evidence double,
+    passages array<struct<start bigint, end bigint, score double, p_value double>>"""
 
 
-def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words, and hashes of their stems that differ from those of any word."""
-    plain = pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " "))
-    stems = split_stems(plain, STEM_LETTERS, NOT_ALPHANUMERIC)
-    return split_words(plain, NOT_ALPHANUMERIC), mix(stems.hashes)
+def _segments(words: Words, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of start, end and score, and their offsets by text."""
+    scores = odds - WORD_COST
+    # Saying a word twice in a row is no further evidence.
+    scores[words.echoes()] = 0
+    found: list[list] = [[] for _ in words.offsets[1:]]
+    for text in np.flatnonzero(ragged.sums(scores > 0, words.offsets)):
+        own = scores[words.offsets[text] : words.offsets[text + 1]]
+        at, totals = np.flatnonzero(own > 0), np.concatenate([[0], np.cumsum(own)])
+        gains = zip(at.tolist(), totals[at].tolist(), totals[at + 1].tolist())
+        found[text] = maximal_segments(gains)
+    rows = np.array([row for own in found for row in own]).reshape(-1, 3)
+    return rows, ragged.offsets_of([len(own) for own in found])
 
 
-def _kinship(words: Words) -> np.ndarray:
-    """A non-negative key that copies of a text, and most near copies, have in common."""
-    hashes, offsets = shingles(words, 5)
-    lowest, filled = np.zeros(len(offsets) - 1, np.uint64), np.diff(offsets) > 0
-    lowest[filled] = np.minimum.reduceat(hashes, offsets[:-1][filled])
-    return (mix(lowest) >> 1).view(np.int64)
+def _segment_scores(words: Words, odds: np.ndarray) -> list:
+    rows, offsets = _segments(words, odds)
+    return [ragged.to_lists(rows[:, 2], offsets), np.diff(words.offsets)]
+
+
+def _surprises(
+    chance: ChanceSegments, scores: np.ndarray, offsets: np.ndarray, words: np.ndarray
+) -> np.ndarray:
+    """The surprise of each segment in texts of so many ``words``; 0 if it is not significant."""
+    surprise = chance.surprise(scores, words[ragged.owners(offsets)])
+    return np.where(p_values(surprise) <= SIGNIFICANCE, surprise, 0)
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Token log-odds, the law of chance segments, and the line from log evidence to log-odds.
+class Calibration:
+    """The law of chance segments, and the line from log evidence to the log-odds of toxicity."""
 
-    ``odds`` has a row per token, a word or a stem, and a last one of zeros for all others. It has a
-    column for each fold, learned without that fold, and a last one learned from all.
-    """
+    chance: ChanceSegments
+    line: tuple[float, float]
 
-    tokens: pd.Index
-    odds: np.ndarray
-    chance: ChanceSegments = ChanceSegments(1.0, 1.0)
-    line: tuple[float, float] = (0.0, 0.0)
-
-    def segments(self, texts: pa.Array, own_fold_out: bool) -> tuple[np.ndarray, ...]:
-        """Rows of start, end and score; their offsets by text; and the texts' word counts."""
-        words, stems = _tokens(texts)
-        counts = np.diff(words.offsets)
-        column = np.repeat(_kinship(words) % FOLDS, counts) if own_fold_out else FOLDS
-        of_word, of_stem = (
-            self.odds[self.tokens.get_indexer(hashes.view(np.int64)), column]
-            for hashes in (words.hashes, stems)
-        )
-        scores = np.where(np.abs(of_stem) > np.abs(of_word), of_stem, of_word) - WORD_COST
-        # Saying a word twice in a row is no further evidence.
-        scores[words.echoes()] = 0
-        found: list[list] = [[] for _ in counts]
-        for text in np.flatnonzero(ragged.sums(scores > 0, words.offsets)):
-            own = scores[words.offsets[text] : words.offsets[text + 1]]
-            at, totals = np.flatnonzero(own > 0), np.concatenate([[0], np.cumsum(own)])
-            gains = zip(at.tolist(), totals[at].tolist(), totals[at + 1].tolist())
-            found[text] = maximal_segments(gains)
-        rows = np.array([row for own in found for row in own]).reshape(-1, 3)
-        return rows, ragged.offsets_of([len(own) for own in found]), counts
-
-    def judge(self, texts: pa.Array, own_fold_out: bool = False) -> list:
+    def judge(self, words: Words, odds: np.ndarray) -> Sequence:
         """Each text's probability of being toxic, its evidence and its significant passages."""
-        rows, offsets, counts = self.segments(texts, own_fold_out)
-        surprise = self.chance.surprise(rows[:, 2], counts[ragged.owners(offsets)])
-        significant = p_values(surprise) <= SIGNIFICANCE
-        offsets = ragged.offsets_of(ragged.sums(significant, offsets))
-        (start, end, score), surprise = rows[significant].T, surprise[significant]
-        columns = [start.astype(np.int64), end.astype(np.int64), score, p_values(surprise)]
+        rows, offsets = _segments(words, odds)
+        surprise = _surprises(self.chance, rows[:, 2], offsets, np.diff(words.offsets))
+        evidence, significant = ragged.sums(surprise, offsets), surprise > 0
+        start, end, score = rows[significant].T
+        columns = [start.astype(int), end.astype(int), score, p_values(surprise[significant])]
         passages = pa.StructArray.from_arrays(columns, ["start", "end", "score", "p_value"])
-        evidence = ragged.sums(surprise, offsets)
-        probability = sigmoid(self.line[0] + self.line[1] * np.log1p(evidence))
-        return [probability, evidence, ragged.to_lists(passages, offsets)]
+        listed = ragged.to_lists(passages, ragged.offsets_of(ragged.sums(significant, offsets)))
+        return [sigmoid(self.line[0] + self.line[1] * np.log1p(evidence)), evidence, listed]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What ``fit_toxicity`` learns."""
+
+    odds: WordOdds
+    calibration: Calibration
 
 
 def _profile(texts: pa.Array) -> list:
-    """Each text's kinship, its number of distinct words, and each of those with its stem."""
-    words, stems = _tokens(texts)
-    in_text = words.hashes + ragged.owners(words.offsets).astype(np.uint64)
-    first = ~pd.Index(in_text).duplicated()
-    sizes = ragged.sums(first, words.offsets)
-    tokens = np.column_stack([words.hashes[first], stems[first]]).ravel().view(np.int64)
-    return [_kinship(words), sizes, ragged.to_lists(tokens, ragged.offsets_of(2 * sizes))]
-
-
-def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """The cautious log-odds of a token with so many uses in toxic and in clean documents."""
-    toxic, clean = toxic + PRIOR_MASS * toxic_share, clean + PRIOR_MASS * (1 - toxic_share)
-    odds = F.log(toxic / toxic_share) - F.log(clean / (1 - toxic_share))
-    doubt = CAUTION * F.sqrt(1 / toxic + 1 / clean)
-    return F.signum(odds) * F.greatest(F.abs(odds) - doubt, F.lit(0.0))
-
-
-def _fit_words(texts: DataFrame, sample: DataFrame, max_words: int) -> ToxicityModel:
-    fold = (F.col("kinship") % FOLDS).alias("fold")
-
-    def outside_each_fold(amount: Column) -> list[Column]:
-        return [
-            F.sum(F.when(F.expr(f"label = {label} AND fold != {out}"), amount).otherwise(0))
-            for out in range(FOLDS + 1)
-            for label in (1, 0)
-        ]
-
-    sizes = sample.select("label", "size", fold).agg(*outside_each_fold(F.col("size"))).first()
-    sizes = 1 + np.array([size or 0 for size in sizes]).reshape(-1, 2)
-    used = over_texts(_profile, "kinship bigint, size bigint, words array<bigint>")["words"]
-    uses = texts.select("label", fold, F.explode(used).alias("word"))
-    counts = outside_each_fold(F.lit(1))
-    shares = (sizes[:, 0] / sizes.sum(axis=1)).tolist()
-    odds = F.array(*map(_log_odds, counts[::2], counts[1::2], shares)).alias("odds")
-    strength = F.greatest(F.array_max("odds"), -F.array_min("odds"))
-    telling = uses.groupBy("word").agg(odds).where(strength > 0)
-    words, odds = telling.orderBy(strength.desc(), "word").limit(max_words).toArrow().columns
-    odds = pc.list_flatten(odds).to_numpy().reshape(-1, FOLDS + 1)
-    return ToxicityModel(pd.Index(words.to_numpy()), np.vstack([odds, np.zeros(FOLDS + 1)]))
-
-
-def _segment_totals(model: ToxicityModel, texts: pa.Array) -> list[np.ndarray]:
-    rows, offsets, counts = model.segments(texts, own_fold_out=True)
-    return [np.diff(offsets), ragged.sums(rows[:, 2], offsets), counts]
-
-
-def _applied(texts: DataFrame, model: ToxicityModel, kernel, fields: str) -> DataFrame:
-    """``texts`` with the ``fields`` that ``kernel(model, texts)`` gives, in place of the text."""
-    shared = broadcast_model(texts.sparkSession, model)
-    found = texts.withColumn("found", over_texts(lambda own: kernel(shared.value, own), fields))
-    return found.select("*", "found.*").drop("text", "found")
-
-
-def _fit_line(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The columns of ``PROFILE``. Most near copies of a text have its non-negative ``kinship``."""
+    words = tokenise(texts)
+    hashes, offsets = shingles(words, 5)
+    lowest, filled = np.zeros(len(texts), np.uint64), np.diff(offsets) > 0
+    lowest[filled] = np.minimum.reduceat(hashes, offsets[:-1][filled])
+    _, _, signatures, _ = NEAR_COPIES.sketch(texts)
+    return [(mix(lowest) >> 1).view(np.int64), signatures, token_lists(words)]
+
+
+def _are_near_copies(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
+    return [NEAR_COPIES.may_link(signature_matrix(left), signature_matrix(right))]
+
+
+def _copies(sample: DataFrame) -> DataFrame:
+    """How many ``rows`` of its label are copies or near copies of each repeated ``text_hash``.
+
+    A shared kinship only suggests a copy. The signatures must agree with it, or a text stands alone.
+    """
+    rows, kinship = F.count("*").alias("rows"), ["label", "kinship"]
+    first = F.min(F.struct("doc_id", "text_hash", "signature")).alias("first")
+    kin = materialize(sample.groupBy(*kinship).agg(first, rows).where("rows > 1"))
+    copied = over_columns(_are_near_copies, "near boolean", "signature", "first.signature")["near"]
+    original = F.when(copied, F.col("first.text_hash")).otherwise(F.col("text_hash"))
+    traced = lookup_join(sample, kin, kinship, sizes=kin).withColumn("original", original)
+    texts = materialize(traced.groupBy("label", "original", "text_hash").agg(rows))
+    sizes = texts.groupBy("label", "original").agg(F.sum("rows").alias("rows"))
+    return lookup_join(texts.drop("rows"), sizes, ["label", "original"], sizes=sizes)
+
+
+def _fit_line(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Logistic regression on log evidence, with one more clean text and a slight ridge."""
-    x, y = np.append(np.log1p(evidence), 0), np.append(labels, 0)
+    x, y, weights = np.append(np.log1p(evidence), 0), np.append(labels, 0), np.append(weights, 1)
     rows, line, ridge = np.column_stack([np.ones_like(x), x]), np.zeros(2), 0.1
     for _ in range(50):
         predicted = sigmoid(rows @ line)
-        curvature = (rows.T * predicted * (1 - predicted)) @ rows + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, rows.T @ (predicted - y) + ridge * line)
+        curvature = (rows.T * weights * predicted * (1 - predicted)) @ rows + ridge * np.eye(2)
+        step = np.linalg.solve(curvature, rows.T @ (weights * (predicted - y)) + ridge * line)
         line -= step / max(1.0, np.abs(step).max() / 2)
     return float(line[0]), float(line[1])
 
 
+def _calibrate(examples: DataFrame, odds: WordOdds) -> Calibration:
+    fields, kept = "scores array<double>, words bigint", ["label", "weight"]
+    scanned = materialize_alone(
+        lambda: odds.scan_tokens(examples, _segment_scores, fields).select(*kept, "found.*")
+    )
+    totals = scanned.where("label = 0").selectExpr(
+        "sum(weight * size(scores))",
+        "sum(weight * aggregate(scores, 0D, (total, score) -> total + score))",
+        "sum(weight * words)",
+    )
+    chance = ChanceSegments.fit(*(total or 0 for total in totals.first()))
+
+    def evidence(scores: pa.Array, words: pa.Array) -> list[np.ndarray]:
+        values, offsets = ragged.from_lists(scores)
+        return [ragged.sums(_surprises(chance, values, offsets, words.to_numpy()), offsets)]
+
+    judged = scanned.withColumn("found", over_columns(evidence, "evidence double", "scores", "words"))
+    cases = judged.groupBy("found.evidence", "label").sum("weight").toArrow()
+    release(scanned)
+    ordered = cases.sort_by([("evidence", "ascending"), ("label", "ascending")])
+    return Calibration(chance, _fit_line(*(column.to_numpy() for column in ordered.columns)))
+
+
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 200_000,
-    max_words: int = 200_000,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, seed: int = 0
 ) -> ToxicityModel:
     """Learn the 0/1 ``label`` of each ``doc_id`` from the words of its ``text``.
 
-    At most ``max_examples`` labels are drawn, and copies among them count once, lest the ordinary
-    words of a much-copied text look toxic. The model holds the ``max_words`` most telling words and
-    stems. Null labels and ids are ignored; without toxic examples, no text is judged toxic.
+    At most ``max_examples`` labels are drawn, and the model keeps every word and stem that tells
+    anything. Copies and near copies share the weight of one text, lest the ordinary words of a
+    much-copied one look toxic. Null labels and ids are ignored, and an id labelled both ways counts
+    as toxic. Without toxic examples, as from empty tables, no text is judged toxic.
     """
     drawn = labelled_texts(docs, sample_labels(labels, max_examples, seed))
-    profile = over_texts(_profile, "kinship bigint, size bigint").alias("profile")
-    profiles = drawn.select("doc_id", "label", profile).select("doc_id", "label", "profile.*")
-    first = profiles.groupBy("label", "kinship").agg(F.min(F.struct("doc_id", "size")).alias("own"))
-    sample = materialize(first.select("label", "kinship", "own.*"))
-    texts = labelled_texts(docs, sample)
-
-    model = _fit_words(texts, sample, max_words)
-    fields = "segments bigint, total double, words bigint"
-    harmless = _applied(texts.where("label = 0"), model, _segment_totals, fields)
-    totals = harmless.groupBy().sum("segments", "total", "words").fillna(0).first()
-    model = replace(model, chance=ChanceSegments.fit(*totals))
-
-    judge = partial(ToxicityModel.judge, own_fold_out=True)
-    judged = _applied(texts, model, judge, "score double, evidence double")
-    cases = judged.groupBy("doc_id", "label").max("evidence").toArrow().sort_by("doc_id")
-    release(sample)
-    line = _fit_line(cases["max(evidence)"].to_numpy(), cases["label"].to_numpy())
-    return replace(model, line=line)
+    found = {"text_hash": F.xxhash64("text"), "found": over_texts(_profile, PROFILE)}
+    sample = materialize(drawn.withColumns(found).select("doc_id", "label", "text_hash", "found.*"))
+    copies = materialize_alone(lambda: _copies(sample.drop("tokens")))
+    examples = lookup_join(sample, copies, ["label", "text_hash"], "left", sizes=copies).select(
+        "label",
+        "tokens",
+        (F.col("kinship") % FOLDS).alias("fold"),
+        (F.round(1 / WEIGHT_UNIT / F.coalesce("rows", F.lit(1))) * WEIGHT_UNIT).alias("weight"),
+    )
+    odds = WordOdds.fit(examples)
+    model = ToxicityModel(odds, _calibrate(examples, odds))
+    release(sample, copies)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the probability ``score``, the ``evidence`` and the ``passages``.
 
-    A passage has its word positions (from 0, end excluded), its summed log-odds and its p-value.
-    Words are runs of letters and digits in lower case, and a ``text`` of any length is scanned
-    whole. A null or empty one has no passages and the score of a text without evidence. Rows with a
-    null or repeated id are scored like any other.
+    A passage has its word positions (from 0, end excluded), its summed log-odds and its p-value; of
+    overlapping stretches that tie, it is the shortest. Words are runs of letters and digits in lower
+    case, and a ``text`` of any length is scanned whole. A null or empty one has no passages and the
+    score of a text without evidence. Rows with a null or repeated id are scored like any other,
+    further columns are not read, and an empty table gives no rows.
     """
-    fields = f"score double, evidence double, {PASSAGES}"
-    return _applied(docs.select("doc_id", "text"), model, ToxicityModel.judge, fields)
+    judged = model.odds.scan_texts(docs.select("doc_id", "text"), model.calibration.judge, VERDICT)
+    return judged.select("doc_id", "found.*")

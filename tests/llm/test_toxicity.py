@@ -1,15 +1,21 @@
 """Maximal segments, their law of chance, and held-out toxicity. The insults are made up."""
 
+import math
+from collections import Counter
+from dataclasses import replace
 from itertools import accumulate, combinations
+from zlib import crc32
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from sluicebox.llm import word_odds
 from sluicebox.llm.queries import toxicity_scores
 from sluicebox.llm.segments import ChanceSegments, maximal_segments, p_values
 from sluicebox.llm.toxicity import fit_toxicity, score_toxicity
+from sluicebox.llm.word_odds import WordOdds
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored_rows
 from tests.support import rows
 
@@ -73,6 +79,57 @@ def test_an_insult_is_known_in_a_form_that_no_example_has(spark):
     assert rows(scored.selectExpr("doc_id", "score > 0.5")) == [(0, False), (1, True)]
 
 
+def plain_odds(examples: list[tuple[str, int]]) -> Counter:
+    """The log-odds of each word, and of each stem as a tuple, from texts that count once each."""
+    uses, sizes, odds = [Counter(), Counter()], [1, 1], Counter()
+    for text, label in examples:
+        words = set(text.split())
+        uses[label].update([*words, *((word[:5],) for word in words)])
+        sizes[label] += len(words)
+    share = sizes[1] / sum(sizes)
+    for token in uses[0] | uses[1]:
+        toxic, clean = uses[1][token] + 4 * share, uses[0][token] + 4 * (1 - share)
+        raw = math.log(toxic / share) - math.log(clean / (1 - share))
+        odds[token] = math.copysign(max(abs(raw) - 1.5 * math.sqrt(1 / toxic + 1 / clean), 0), raw)
+    return odds
+
+
+def plain_verdict(text: str, odds: Counter, calibration) -> list[float]:
+    """The score, the evidence, and the start, end and score of each passage."""
+    words, chance, evidence, passages = text.split(), calibration.chance, 0, []
+    scores = [max(odds[word], odds[word[:5],], key=abs) - 0.75 for word in words]
+    gains = [score * (word != before) for score, word, before in zip(scores, words, ["", *words])]
+    for start, end, score in best_segments([0, *accumulate(gains)], 0, len(words)):
+        by_chance = chance.density * len(words) * math.exp(-chance.decay * score)
+        if 1 - math.exp(-by_chance) <= 0.05:
+            evidence, passages = evidence - math.log(by_chance), [*passages, start, end, score]
+    logit = calibration.line[0] + calibration.line[1] * math.log(1 + evidence)
+    return [1 / (1 + math.exp(-logit)), evidence, *passages]
+
+
+@pytest.mark.parametrize("broadcast_tokens", [0, 500_000])
+def test_texts_with_one_footer_all_count_as_in_a_plain_model(spark, monkeypatch, broadcast_tokens):
+    monkeypatch.setattr(word_odds, "MAX_BROADCAST_TOKENS", broadcast_tokens)
+    insults = [f"grumbo{n % 3} ba x{n % 140}y" if n % 5 == 0 else "" for n in range(1_000)]
+    texts = [f"{prose(20, n)} {own} {prose(20, seed=-5_000)}" for n, own in enumerate(insults)]
+    labels = [int(bool(own)) for own in insults]
+    docs = corpus(spark, list(enumerate(texts)))
+    fitted = fit_toxicity(docs, corpus(spark, list(enumerate(labels)), LABELS))
+    odds = plain_odds(list(zip(texts, labels)))
+    assert fitted.odds.table.where("odds[4] != 0").count() == np.count_nonzero([*odds.values()])
+    for n, score, evidence, passages in rows(score_toxicity(docs, fitted)):
+        found = [score, evidence, *(value for passage in passages for value in passage[:3])]
+        assert found == pytest.approx(plain_verdict(texts[n], odds, fitted.calibration))
+        assert (score >= 0.5) == labels[n]
+
+
+def test_joined_odds_score_odd_rows_as_broadcast_ones(spark, model, as_if_large, monkeypatch):
+    docs = corpus(spark, [*enumerate(ODD_TEXTS), *[(None, "snarf grumbo")] * 30])
+    monkeypatch.setattr(word_odds, "MAX_BROADCAST_TOKENS", 0)
+    joined = replace(model, odds=WordOdds(model.odds.table))
+    assert rows(score_toxicity(docs, joined)) == rows(score_toxicity(docs, model))
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_toxicity(corpus(spark, []), corpus(spark, [], LABELS))
     assert 0 < score_toxicity(corpus(spark, [(1, "grumbo")]), model).first().score < 0.5
@@ -84,5 +141,6 @@ def test_the_query_is_right_on_held_out_labels(spark, medium_dir):
     scored = toxicity_scores(spark, medium_dir).collect()
     assert sorted((row.doc_id,) for row in scored) == stored_rows(medium_dir, "documents", "doc_id")
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
+    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     tested = [row for row in scored if row.held_out and row.doc_id in truth]
     assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) >= 0.97
