@@ -9,7 +9,7 @@ from html.parser import HTMLParser
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("blockquote caption dd dl dt figcaption li ol p pre ul".split())
-SECTIONS = set(
+LAYOUT = set(
     """address article aside body center details dialog div fieldset figure footer form header
     hgroup hr html main menu nav section summary table tbody td tfoot th thead tr""".split()
 )
@@ -17,7 +17,6 @@ UNSEEN = set(
     """audio button canvas datalist iframe noscript object script select style svg template
     textarea title video""".split()
 )
-FURNITURE = set("aside dialog footer form header menu nav".split())
 # Which open elements a start tag closes without an end tag.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -27,119 +26,154 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role by which pages mark what surrounds their article.
-FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply search share sidebar social sponsor sponsored subscribe
-    widget""".split()
-)
-NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-QUALIFIERS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A line up to this long, unless it is a paragraph, may be no more than a label.
+LABEL_LENGTH = 80
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it declares itself to be and what it inherits."""
+    """An element, with the numbers of the lines from its ``first`` to just before its ``end``."""
 
     tag: str
     parent: "Element | None" = None
     block: "Element | None" = None
     classes: str = ""
+    # Its classes, id and role.
+    names: str = ""
     is_article: bool = False
-    is_furniture: bool = False
     unseen: bool = False
     in_link: bool = False
+    first: int = 0
+    end: int = 0
+
+    def encloses(self, line: int) -> bool:
+        return self.first <= line < self.end
 
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block boundaries, and the tags since the line before."""
+    """The text between two block boundaries, and the innermost element that holds all of it."""
 
     text: str
-    block: Element
-    tags: int
+    holder: Element
+    inline_tags: int
     link_length: int
 
+    @property
+    def block(self) -> Element:
+        return self.holder.block
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_length > 0.7 * len(self.text) and self.block.tag not in HEADINGS
+
+    @property
+    def is_paragraph(self) -> bool:
+        return not self.is_link and (self.block.tag == "p" or len(self.text) > LABEL_LENGTH)
+
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    classes, name, role = (attributes.get(key) or "" for key in ("class", "id", "role"))
-    element = Element(tag, parent, parent.block, classes)
+    element = Element(tag, parent, parent.block)
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-    element.is_article = tag in ("article", "main") or role in ("article", "main")
-    element.is_furniture = tag in FURNITURE
+    element.is_article = not {tag, attributes.get("role")}.isdisjoint(("article", "main"))
     element.unseen = parent.unseen or tag in UNSEEN
     if attributes and tag not in ("html", "body", "main"):
-        words = map(str.lower, NAME_PARTS.findall(QUALIFIERS.sub("", f"{classes} {name} {role}")))
-        element.is_furniture |= tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
+        names = [attributes.get(key) or "" for key in ("class", "id", "role")]
+        element.classes, element.names = names[0], " ".join(names).strip()
         styled_away = INVISIBLE_STYLE.search(attributes.get("style") or "")
         element.unseen |= "hidden" in attributes or bool(styled_away)
-    if tag in PROSE or tag in SECTIONS:
+    if tag in PROSE or tag in LAYOUT:
         element.block = element
-    else:
-        element.unseen |= element.is_furniture
     return element
 
 
-class LineReader(HTMLParser):
-    """Turns parser events into ``lines`` and ``elements``, both in page order."""
+class Page(HTMLParser):
+    """The ``lines`` and ``elements`` of a page, both in order, built from the parser's events."""
 
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        page = Element("")
-        page.block = page
-        self.elements, self.lines = [page], []
-        self._current, self._open = page, Counter()
-        self._parts, self._tags, self._link_length = [], 0, 0
+        root = Element("")
+        root.block = root
+        self.elements, self.lines = [root], []
+        self._open, self._open_tags = [root], Counter([""])
+        self._start_line()
+        self.feed(html)
+        self.close()
+        self._close("")
+
+    def _start_line(self) -> None:
+        self._parts, self._inline_tags, self._link_length = [], 0, 0
+        # The line's holder so far, and how many elements have stayed open since its text began.
+        self._holder, self._depth = None, 0
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._current.block, self._tags, self._link_length))
-            self._tags = 0
-        self._parts, self._link_length = [], 0
+        if self._holder:
+            text = " ".join("".join(self._parts).split())
+            self.lines.append(Line(text, self._holder, self._inline_tags, self._link_length))
+        self._start_line()
 
     def _close(self, tag: str) -> None:
         while True:
-            closed = self._current
+            closed = self._open.pop()
             if closed.block is closed:
                 self._end_line()
-            self._current = closed.parent
-            self._open[closed.tag] -= 1
+            closed.end, self._depth = len(self.lines), min(self._depth, len(self._open))
+            self._open_tags[closed.tag] -= 1
             if closed.tag == tag:
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in PROSE or tag in SECTIONS:
+        if tag in PROSE or tag in LAYOUT:
             self._end_line()
-            while (block := self._current.block.tag) == "p" or block in IMPLIED_ENDS.get(tag, ()):
+            while (block := self._open[-1].block.tag) == "p" or block in IMPLIED_ENDS.get(tag, ()):
                 self._close(block)
-        self._tags += 1
+        else:
+            self._inline_tags += 1 if tag in VOID else 2
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID:
-            self._current = _element(tag, dict(attrs), self._current)
-            self.elements.append(self._current)
-            self._open[tag] += 1
+            element = _element(tag, dict(attrs), self._open[-1])
+            element.first = len(self.lines)
+            self.elements.append(element)
+            self._open.append(element)
+            self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if self._open[tag]:
+        if tag and self._open_tags[tag]:
             self._close(tag)
         elif tag in ("p", "br"):
             self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
-        if not self._current.unseen:
+        if not self._open[-1].unseen:
             self._parts.append(data)
-            self._link_length += len(data.strip()) if self._current.in_link else 0
+            if visible := len(data.strip()):
+                self._depth = self._depth if self._holder else len(self._open)
+                self._holder = self._open[self._depth - 1]
+                self._link_length += visible * self._open[-1].in_link
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![`` as browsers do, as a comment; the base class may raise on it."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
+    def inside(self, chosen: set[Element]) -> set[Element]:
+        """The chosen elements and all their descendants."""
+        found = set(chosen)
+        for element in self.elements if found else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
+    def around(self, chosen: set[Element]) -> set[Element]:
+        """The chosen elements and all their ancestors."""
+        found = set()
+        for element in chosen:
+            while element and element not in found:
+                found.add(element)
+                element = element.parent
+        return found
+
+    def is_all_in(self, element: Element) -> bool:
+        """Whether an element has every line of the page."""
+        return element.end - element.first == len(self.lines)

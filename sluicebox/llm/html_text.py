@@ -1,26 +1,38 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Each line's ratio of text to tags is smoothed over its neighbours, and the ratios are split into two
-clusters. The dense lines locate the article, and the region around them grows over the short lines
-of the same container, such as headings. Link text counts as markup rather than text, and so does
-whatever the page itself marks as a menu, advert, comment or the like.
+1. Each line gets its ratio of text to tags. Link text counts as markup, and the page's own marks
+   for menus, adverts and the like lower the ratio (see ``html_marks``).
+2. The ratios are smoothed over neighbouring lines and split by a threshold into two clusters.
+3. The runs of dense lines are the candidates. The element that holds the heaviest grows into a
+   region, by taking in the runs around it that continue its text.
+4. Links and marked parts inside that region stay only if they are dense.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sluicebox.llm.html_lines import HEADINGS, PROSE, Element, Line, LineReader
+from sluicebox.llm.html_lines import HEADINGS, LABEL_LENGTH, PROSE, Element, Line, Page
+from sluicebox.llm.html_marks import discounts
 from sluicebox.llm.kernels import over_texts
 
 # A Gaussian over the three lines on either side, with a deviation of one line.
 KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2)
-# How much more the dense text counts in an element that calls itself an article or has a headline.
+# What the tags that writers use count for, beside the tags that lay out a page.
+PROSE_TAG, INLINE_TAG = 0.1, 0.02
+# How much more a run weighs if it opens with the headline, and again if it lies in an article.
 ARTICLE_WEIGHT = 5
-# A line up to this long, unless it is a paragraph, may be no more than a label.
-LABEL_LENGTH = 80
+# A headline with no more text than this may be only the opening of an article.
+OPENING_LENGTH = 400
+
+
+def tag_ratio(line: Line) -> float:
+    """Characters outside links per tag. A headline, however short, counts as a full line."""
+    tags = 2 * (PROSE_TAG if line.block.tag in PROSE else 1) + INLINE_TAG * line.inline_tags
+    return max(len(line.text) - line.link_length, LABEL_LENGTH * (line.block.tag == "h1")) / tags
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
@@ -30,160 +42,160 @@ def smooth(ratios: np.ndarray) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The least value of the upper of the two clusters with the least squared error."""
-    ordered = np.sort(values)
-    below = np.arange(1, len(ordered))
-    separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * below[::-1])
-    return ordered[separation.argmax() + 1] if len(below) else ordered[0]
-
-
-def _inside(elements: list[Element], chosen: set[Element]) -> set[Element]:
-    """The chosen elements and all their descendants."""
-    found = set(chosen)
-    for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
-
-
-def _around(elements: list[Element], chosen: set[Element]) -> set[Element]:
-    """The chosen elements and all their ancestors."""
-    found = set(chosen)
-    for element in reversed(elements[1:]):
-        if element in found:
-            found.add(element.parent)
-    return found
-
-
-def _text_lengths(elements: list[Element], own: Iterable[tuple[Element, int]]) -> Counter:
-    """The given lengths, added up over each element's descendants."""
-    lengths = Counter()
-    for element, length in own:
-        lengths[element] += length
-    for element in reversed(elements[1:]):
-        lengths[element.parent] += lengths[element]
-    return lengths
-
-
-def _is_link_list(line: Line) -> bool:
-    return line.link_length > 0.7 * len(line.text) and line.block.tag not in HEADINGS
-
-
-def _has_prose(lines: list[Line], blocks: set[Element]) -> bool:
-    own = (line for line in lines if line.block in blocks and not _is_link_list(line))
-    return any(line.block.tag == "p" or len(line.text) > LABEL_LENGTH for line in own)
+    """The least value of the upper of the two clusters with the least squared error.
 
-
-def _wrappers(
-    elements: list[Element], lines: list[Line], marked: set[Element], headed: set[Element]
-) -> set[Element]:
-    """The elements that hold the headline and most of the paragraphs.
-
-    If the marks would leave a page no prose at all, an article element or a second-level heading
-    stands in for the headline.
+    The lower one is centred on 0, so that a page of nothing but prose is not cut in two.
     """
-    holders = set(headed)
-    if not _has_prose(lines, set(elements) - _inside(elements, marked)):
-        titled = _around(elements, {line.block for line in lines if line.block.tag == "h2"})
-        holders |= {own for own in titled if own.tag in ("div", "form")}
-        holders |= _around(elements, {own for own in elements if own.is_article})
-    paragraphs = ((line.block, len(line.text)) for line in lines if line.block.tag == "p")
-    prose = _text_lengths(elements, paragraphs)
-    return {own for own in holders if 2 * prose[own] > prose[elements[0]]}
-
-
-def _replies(elements: list[Element], lines: list[Line], headed: set[Element]) -> set[Element]:
-    """Articles inside an article with prose of its own, which is how HTML marks up comments."""
-    within = _inside(elements, {own for own in elements if own.tag == "article"})
-    nested = {own for own in within - headed if own.tag == "article" and own.parent in within}
-    return nested if nested and _has_prose(lines, within - _inside(elements, nested)) else set()
-
-
-def _furniture(elements: list[Element], lines: list[Line], headed: set[Element]) -> set[Element]:
-    """What the page marks as not its article, by name or by having a headed article elsewhere.
-
-    Neither a wrapper of the article nor the holder of its headline is what its name suggests.
-    """
-    articles = {element for element in headed if element.is_article}
-    marked = {own for own in elements if own.is_furniture} | _replies(elements, lines, headed)
-    headers = {own for own in headed if "header" in f"{own.tag} {own.classes}"}
-    if not articles:
-        return _inside(elements, marked - (_wrappers(elements, lines, marked, headed) - headers))
-    within = _inside(elements, articles)
-    marked -= _around(elements, articles) | (headers & within)
-    return _inside(elements, marked) | (set(elements) - within)
-
-
-def _container(elements: list[Element], dense: list[Line], headed: set[Element]) -> Element:
-    """The smallest element that has most of the dense text and is more than a part of a text."""
-    articles = _inside(elements, {element for element in elements if element.is_article})
-    weighed = (
-        (line.block, len(line.text) * (ARTICLE_WEIGHT if line.block in articles else 1))
-        for line in dense
-    )
-    amount, children = _text_lengths(elements, weighed), defaultdict(list)
-    for element in elements:
-        if amount[element] or element in headed:
-            children[element.parent].append(element)
-    kinds = Counter((element.parent, element.tag, element.classes) for element in elements)
-
-    def weight(element: Element) -> int:
-        return amount[element] * (ARTICLE_WEIGHT if element in headed else 1)
-
-    def is_whole(element: Element) -> bool:
-        """Whether it is neither a paragraph, nor one of a series, nor parted from its headline."""
-        if element.tag in PROSE or element.is_article or element in headed:
-            return element.tag not in PROSE
-        repeated = kinds[element.parent, element.tag, element.classes] > 1
-        distinctive = element.classes or element.tag == "section" or not children[element]
-        beside_headline = any(sibling.tag == "h1" for sibling in children[element.parent])
-        return not (repeated and distinctive or beside_headline)
-
-    holder = elements[0]
-    while holder.tag != "article" and children[holder]:
-        best = max(children[holder], key=weight)
-        if weight(best) <= amount[holder] - amount[best] or not is_whole(best):
-            break
-        holder = best
-    return holder
+    ordered = np.sort(values)[::-1]
+    return ordered[np.argmax(np.cumsum(ordered) ** 2 / np.arange(1, len(ordered) + 1))]
+
+
+def _runs(values: Iterable) -> Iterator[tuple[object, slice]]:
+    """Each run of equal values, with its positions."""
+    end = 0
+    for value, run in groupby(values):
+        start, end = end, end + len(list(run))
+        yield value, slice(start, end)
+
+
+def _home(line: Line) -> Element:
+    """The element in which a line stands beside others."""
+    block = line.block
+    if block.parent and block.end - block.first == 1 and not block.is_article:
+        block = block.parent.block
+    while block.tag in PROSE:
+        block = block.parent.block
+    return block
+
+
+def _kind(element: Element) -> tuple[str, str]:
+    return element.tag, element.classes
+
+
+class _Densities:
+    """The lines of a page with their smoothed ratios, and the article that these point to."""
+
+    def __init__(self, page: Page):
+        self.page, self.lines = page, page.lines
+        marks, self.factors = zip(*discounts(page))
+        ratios = np.array([0 if line.is_link else tag_ratio(line) for line in self.lines])
+        ratios = ratios * self.factors
+        smoothed = smooth(ratios)
+        for marked, run in _runs(marks):
+            # A marked part has to be dense by itself, whatever stands around it.
+            if marked:
+                smoothed[run] = smooth(ratios[run])
+        self.density = np.log1p(smoothed)
+        self.dense = self.density >= cluster_threshold(self.density)
+        self.dense &= ratios.any()
+        # Menus, and marked parts that are not dense.
+        self.gaps, self.menus = np.zeros((2, len(ratios)), bool)
+        for (marked, is_link), run in _runs(zip(marks, (line.is_link for line in self.lines))):
+            if is_link:
+                self.gaps[run] = self.menus[run] = not self.dense[run].all()
+            elif marked:
+                self.gaps[run] = not self.dense[run].any()
+        self.dense &= ~self.gaps
+        self.headlines = [at for at in self._dense_in(0, None) if self.lines[at].block.tag == "h1"]
+
+    def _dense_in(self, first: int, end: int | None) -> list[int]:
+        return (first + np.flatnonzero(self.dense[first:end])).tolist()
+
+    def _openings(self) -> np.ndarray:
+        """Which lines are the first paragraph after a headline, with no menu in between."""
+        opens, awaited = np.zeros(len(self.lines), bool), False
+        for at in np.flatnonzero(self.dense | self.menus).tolist():
+            if self.lines[at].block.tag == "h1":
+                awaited = True
+            elif self.menus[at] or self.lines[at].is_paragraph:
+                opens[at], awaited = awaited, False
+        return opens
+
+    def _seed(self) -> Element:
+        """The home of the heaviest runs of dense lines."""
+        articles = self.page.inside({own for own in self.page.elements if own.is_article})
+        opens, weights = self._openings(), Counter()
+        lengths = LABEL_LENGTH * opens + [len(own.text) - own.link_length for own in self.lines]
+        mass = lengths * self.density * self.factors
+        for home, run in _runs(own and _home(line) for own, line in zip(self.dense, self.lines)):
+            if home:
+                signs = int(opens[run].any()) + (home in articles)
+                weights[home] += mass[run].sum() * ARTICLE_WEIGHT**signs
+        return max(weights, key=weights.get)
+
+    def _continues(self, part: Element, outer: Element, added: list[int]) -> bool:
+        """Whether the dense lines that ``outer`` has besides ``part`` belong to the same text."""
+        lines, is_page = [self.lines[at] for at in added], self.page.is_all_in(outer)
+        paragraphs = [line for line in lines if line.block.tag == "p"]
+        if any(map(part.encloses, self.headlines)):
+            length = sum(len(line.text) for line in self.lines[part.first : part.end])
+            rest = sum(len(line.text) for line in paragraphs)
+            return not is_page and length <= OPENING_LENGTH < rest
+        if titles := [at for at in self.headlines if outer.first <= at < part.first]:
+            if not self.menus[titles[-1] : part.first].any() or not is_page:
+                return True
+        homes = {_home(line) for line in lines}
+        in_series = (part.classes or part.tag == "section") and any(
+            own.parent is part.parent and _kind(own) == _kind(part) for own in self.page.around(homes)
+        )
+        return in_series or (not is_page and outer in map(_home, paragraphs))
+
+    def region(self) -> Element:
+        """The seed, grown outwards for as long as the runs that it meets continue its text."""
+        articles = self.page.inside({own for own in self.page.elements if own.tag == "article"})
+        region = part = self._seed()
+        while part.parent:
+            outer = part.parent.block
+            added = self._dense_in(outer.first, part.first) + self._dense_in(part.end, outer.end)
+            if outer in articles:
+                region = outer
+            elif part in articles or (added and not self._continues(part, outer, added)):
+                break
+            elif added:
+                region = outer
+            part = outer
+        return region
+
+    def article(self) -> list[Line]:
+        """The lines of the region, without its gaps and without what these cut off at its ends."""
+        region = self.region()
+        own = [at for at in range(region.first, region.end) if not self.gaps[at]]
+        longest = max((self.lines[at] for at in own), key=lambda line: len(line.text))
+
+        def is_text(line: Line) -> bool:
+            is_like = line.block.tag in PROSE or _kind(line.block) == _kind(longest.block)
+            return is_like and not line.is_link
+
+        core = [at for at in own if is_text(self.lines[at])] or own
+        first, last = core[0], core[-1]
+        if region.is_article or not self.page.is_all_in(region):
+            dense = self._dense_in(region.first, region.end)
+            first, last = min(first, dense[0]), max(last, dense[-1])
+            while first > region.first and not self.gaps[first - 1]:
+                first -= 1
+            while last + 1 < region.end and not self.gaps[last + 1]:
+                last += 1
+        kept = [at for at in own if first <= at <= last]
+        # A last heading belongs to what was left out below it.
+        while kept[1:] and last + 1 < region.end and self.lines[kept[-1]].block.tag in HEADINGS:
+            kept.pop()
+        return [self.lines[at] for at in kept]
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, with references decoded and white space collapsed."""
-    reader = LineReader()
-    reader.feed(html)
-    reader.close()
-    elements, lines = reader.elements, reader.lines
-    headed = _around(elements, {line.block for line in lines if line.block.tag == "h1"})
-    furniture = _furniture(elements, lines, headed)
-    usable = np.array([line.block not in furniture and not _is_link_list(line) for line in lines])
-    if not usable.any():
+    page = Page(html)
+    if not page.lines or not (densities := _Densities(page)).dense.any():
         return ""
-    ratios = usable * [max(len(own.text) - own.link_length, 1) / max(own.tags, 1) for own in lines]
-    smoothed = np.log1p(smooth(ratios))
-    dense = np.flatnonzero(usable & (smoothed >= cluster_threshold(smoothed[usable]))).tolist()
-
-    holder = _container(elements, [lines[at] for at in dense], headed)
-    within = _inside(elements, {holder}) - furniture
-    core = [at for at in dense if lines[at].block in within]
-    kinds = {(lines[at].block.tag, lines[at].block.classes) for at in core}
-
-    def belongs(at: int, line: Line) -> bool:
-        if not usable[at]:
-            return line.block.tag == "p" and core[0] < at < core[-1]
-        like_the_core = line.block.tag in PROSE or (line.block.tag, line.block.classes) in kinds
-        return core[0] <= at <= core[-1] or like_the_core or holder.is_article
-
-    return " ".join(
-        line.text for at, line in enumerate(lines) if line.block in within and belongs(at, line)
-    )
+    return " ".join(line.text for line in densities.article())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Every row, with the main ``text`` of its whole ``html`` in place of that column.
 
-    The text is empty for a null or empty page, or one without an article. A column already named
-    ``text`` is replaced. All others pass through, nulls and repeated rows included.
+    The text is empty for a null or empty page, or one without an article; of regions that tie, the
+    first is taken. A column already named ``text`` is replaced. All others pass through, nulls and
+    repeated rows included, and an empty table gives no rows.
     """
     kernel = over_texts(lambda own: [list(map(main_text, own.to_pylist()))], "text string", "html")
     return pages.withColumn("text", kernel["text"]).drop("html")

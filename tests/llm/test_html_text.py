@@ -1,6 +1,8 @@
 """Main text of made-up pages in several layouts, and of the sample pages."""
 
 import html
+import math
+import random
 import re
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from sluicebox.llm import html_text
 from sluicebox.llm.html_text import cluster_threshold, extract_main_text, main_text, smooth
 from sluicebox.llm.queries import page_texts
 from tests.llm.corpora import corpus, prose, stored_rows
@@ -56,6 +59,36 @@ LAYOUTS = {
         <div id=comments><h2>Comments</h2>{COMMENT * 9}</div>""",
 }
 
+MORE = prose(40, seed=6)
+# Something inside an article, and what should be left of it.
+PARTS = {
+    "related work": (f"<section id=related-work><p>{MORE}</p></section>", MORE),
+    "binary search": (f"<section id=binary-search><h2>How</h2><p>{MORE}</section>", f"How {MORE}"),
+    "code comment": ("<pre>x=1 <span class=hljs-comment># note</span></pre>", "x=1 # note"),
+    "only a code comment": ("<pre><i class=comment># note</i></pre>", "# note"),
+    "table header": ("<table><tr class=header><th>Name</th></tr></table>", "Name"),
+    "long table": (f"<table>{'<tr><td>1<td>2' * 9}</table>", " ".join("12" * 9)),
+    "linked item": ("<ul><li><a href=/>A source</a></li></ul>", "A source"),
+    "mixed items": ("<ul><li>Plain item<li><a href=/>A source</a></ul>", "Plain item A source"),
+    "section header": ("<section><header><h2>Part</h2></header><p>Two</section>", "Part Two"),
+    "styled word": ("<p>Take <em class=notice>care</em></p>", "Take care"),
+    "menu": (LINKS, ""),
+    "advert": ("<div class=ad-leaderboard>Buy two for the price of one, today only</div>", ""),
+    "inline advert": ("<span class=ad>Buy <b>now</b></span>", ""),
+    "comments": (f"<div class=comments-area>{COMMENT * 3}</div>", ""),
+}
+
+
+def with_part(part: str, ending: str = "") -> tuple[str, str]:
+    markup, left = PARTS[part]
+    page = f"<nav>{LINKS}</nav><article>{TITLE}{PARAGRAPHS}{markup}<p>{ending}</article>"
+    return page, " ".join(filter(None, [ARTICLE, left, ending]))
+
+
+def article_of(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
@@ -63,6 +96,64 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<!-- <p>no -->{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("ending", ["", "Last words."])
+@pytest.mark.parametrize("part", PARTS)
+def test_parts_of_an_article_stay_and_intruders_go(part, ending):
+    page, expected = with_part(part, ending)
+    assert main_text(page) == expected
+
+
+def test_a_heading_goes_with_the_replies_below_it():
+    replies = f"<h2>Comments</h2><article>{COMMENT}</article><article>{COMMENT}</article>"
+    assert main_text(f"<article>{TITLE}{PARAGRAPHS}{replies}</article>") == ARTICLE
+
+
+def test_the_sample_pages_need_no_semantic_tags_or_classes(medium_dir):
+    for (page,) in stored_rows(medium_dir, "pages", "html"):
+        plain = re.sub(r"(</?)(article|aside|footer|header|main|nav|section)\b", r"\1div", page)
+        assert main_text(re.sub(' class="[^"]*"', "", plain)) == article_of(page)
+
+
+def test_the_threshold_drops_intruders_and_smoothing_keeps_links(monkeypatch):
+    def failing() -> set[str]:
+        return {part for part in PARTS if main_text(with_part(part)[0]) != with_part(part)[1]}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(html_text, "cluster_threshold", lambda values: 0)
+        assert failing() == {"menu", "advert", "inline advert", "comments"}
+    monkeypatch.setattr(html_text, "smooth", np.copy)
+    assert failing() == {"linked item", "mixed items"}
+
+
+def plain_selection(lengths: list[int]) -> list[bool]:
+    """Which lines are dense, of paragraphs with these lengths and links, which have none."""
+    values = []
+    for at in range(len(lengths)):
+        near = {n: math.exp(-((n - at) ** 2) / 2) for n in range(len(lengths)) if abs(n - at) <= 3}
+        mean = sum(lengths[n] / 0.2 * weight for n, weight in near.items()) / sum(near.values())
+        values.append(math.log(1 + mean))
+
+    def error(threshold: float) -> float:
+        centre = np.mean([value for value in values if value >= threshold])
+        return sum((value - centre * (value >= threshold)) ** 2 for value in values)
+
+    best = min(values, key=error)
+    return [value >= best for value in values]
+
+
+def test_links_between_paragraphs_are_kept_as_a_plain_computation_says():
+    outcomes = set()
+    for draws in map(random.Random, range(200)):
+        before, after = ([draws.randint(5, 900) for _ in range(draws.randint(1, 4))] for _ in "ba")
+        links = draws.randint(1, 8)
+        stay = all(plain_selection(before + [0] * links + after)[len(before) :][:links])
+        parts = [["x" * n for n in before], ["<a href=/>link</a>"] * links, ["y" * n for n in after]]
+        page = "<article>" + "".join(f"<p>{line}</p>" for part in parts for line in part)
+        assert main_text(page).split() == parts[0] + ["link"] * links * stay + parts[2]
+        outcomes.add((links, stay))
+    assert {(1, True), (4, True), (5, False), (8, False)} <= outcomes
+
+
 @pytest.mark.parametrize("tag", ["aside", "footer", "nav"])
 def test_a_page_of_nothing_but_furniture_has_no_text(tag):
     assert main_text(f"{LINKS}<{tag}>{SUBTITLE}<p>{OTHER}</p></{tag}>") == ""
@@ -99,7 +190,6 @@ def test_odd_pages(spark):
 def test_the_query_gives_the_articles_of_the_sample_pages(spark, medium_dir):
     expected = []
     for page_id, url, page in stored_rows(medium_dir, "pages", "page_id", "url", "html"):
-        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = article_of(page)
         expected.append((page_id, url, text, len(text)))
     assert rows(page_texts(spark, medium_dir)) == sorted(expected)
