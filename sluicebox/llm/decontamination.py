@@ -1,11 +1,17 @@
 """Finding benchmark passages in a corpus by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 In every window of words, documents and benchmark items both keep the k-gram with the lowest hash.
-Texts that share a window therefore share a fingerprint. Each fingerprint carries the few words
-around it, so the join of the two sides can extend a hit to the shared span without the texts.
-A Bloom filter of bounded size keeps nearly all of the corpus's fingerprints out of that join.
+Texts that share a window therefore share a fingerprint. A Bloom filter of bounded size keeps nearly
+all of the corpus's fingerprints out of the join with the benchmark's. Each fingerprint carries its
+*contexts*, the hashes of the few windows that chose it. So a hit is extended to the shared windows,
+and these to whole spans, without the texts.
+
+The items that share a context form a class, and a document meets the class, not its members. Item
+ids are looked up last, once for each distinct combination of classes. A passage that many documents
+share with many items thus costs their sum, not their product.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 import numpy as np
@@ -22,12 +28,18 @@ from sluicebox.llm.words import NOT_ALPHANUMERIC, Words, run_hashes, split_words
 from sluicebox.operators.skew import lookup_join
 from sluicebox.sources.scratch import broadcast, materialize, release
 
-FINGERPRINTS = """n_words bigint, marks array<struct<
-    fingerprint bigint, window int, position int, behind array<bigint>, ahead array<bigint>>>"""
+FINGERPRINTS = """n_words bigint,
+    marks array<struct<fingerprint bigint, window int, start int, contexts array<bigint>>>"""
 
+# Maps a sorted array of item ids to the columns that describe it.
+Describe = Callable[[Column], Mapping[str, Column]]
 
-def winnow(words: Words, texts: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Positions and hashes of the lowest k-gram, the last on a tie, in each window of ``texts``."""
+
+def winnow(words: Words, texts: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """The lowest k-gram, the last on a tie, in each window of ``texts``.
+
+    Each is a column: its hash, the window length, the first window that chose it and their number.
+    """
     gram = min(gram, window)
     hashes = run_hashes(words.hashes, gram)
     lowest, chosen = hashes.copy(), np.zeros(len(hashes), np.int32)
@@ -36,29 +48,26 @@ def winnow(words: Words, texts: np.ndarray, window: int, gram: int) -> tuple[np.
         np.putmask(chosen[:-step], lowest[:-step] == hashes[step:], step)
     windows = np.maximum(np.diff(words.offsets)[texts] - window + 1, 0)
     starts = ragged.ranges(words.offsets[texts], windows)
-    positions = starts + chosen[starts]
-    positions = positions[np.diff(positions, prepend=-1) > 0]
-    return positions, hashes[positions]
-
-
-def _with_context(words: Words, found: dict[int, tuple], gram: int) -> list:
-    """The columns of ``FINGERPRINTS``, from the positions and hashes found per window length."""
-    columns = [(at, own.view(np.int64), np.full_like(at, n)) for n, (at, own) in found.items()]
-    marks = np.hstack([np.empty((3, 0), np.int64), *columns])
-    at, hashes, windows = marks[:, np.argsort(marks[0])]
-    offsets = np.searchsorted(at, words.offsets)
-    text = ragged.owners(offsets)
-    position = at - words.offsets[text]
-    behind = np.minimum(position, np.maximum(windows - gram, 0))
-    ahead = np.minimum(words.offsets[text + 1] - at, windows)
-    signed = words.hashes.view(np.int64)
-    backwards = -ragged.ranges(1 - at, behind)
+    new = np.flatnonzero(np.diff(starts + chosen[starts], prepend=-1))
+    first, count = starts[new], np.diff(new, append=len(starts))
+    return np.stack([lowest[first].view(np.int64), np.full_like(new, window), first, count])
+
+
+def _with_contexts(words: Words, found: list[np.ndarray]) -> list:
+    """The columns of ``FINGERPRINTS``, from the results of ``winnow``."""
+    marks = np.hstack([np.empty((4, 0), np.int64), *found])
+    hashes, windows, first, count = marks[:, np.argsort(marks[2])]
+    starts, lengths = ragged.ranges(first, count), windows.repeat(count)
+    contexts = np.zeros(len(starts), np.uint64)
+    for length in np.unique(windows).tolist():
+        spelled = words.hashes[starts[lengths == length, None] + np.arange(length)]
+        contexts[lengths == length] = run_hashes(spelled.ravel(), length)[::length]
+    offsets = np.searchsorted(first, words.offsets)
     fields = {
         "fingerprint": hashes,
         "window": windows.astype(np.int32),
-        "position": position.astype(np.int32),
-        "behind": ragged.to_lists(signed[backwards], ragged.offsets_of(behind)),
-        "ahead": ragged.to_lists(signed[ragged.ranges(at, ahead)], ragged.offsets_of(ahead)),
+        "start": (first - words.offsets[ragged.owners(offsets)]).astype(np.int32),
+        "contexts": ragged.to_lists(contexts.view(np.int64), ragged.offsets_of(count)),
     }
     structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return [np.diff(words.offsets), ragged.to_lists(structs, offsets)]
@@ -67,87 +76,115 @@ def _with_context(words: Words, found: dict[int, tuple], gram: int) -> list:
 def _item_marks(window: int, gram: int, texts: pa.Array) -> list:
     words = split_words(texts, NOT_ALPHANUMERIC)
     windows = np.minimum(np.diff(words.offsets), window)
-    found = {
-        length: winnow(words, np.flatnonzero(windows == length), length, gram)
-        for length in set(windows.tolist()) - {0}
-    }
-    return _with_context(words, found, gram)
+    lengths = set(windows.tolist()) - {0}
+    found = [winnow(words, np.flatnonzero(windows == own), own, gram) for own in lengths]
+    return _with_contexts(words, found)
 
 
 def _document_marks(bloom: Broadcast, windows: list[int], gram: int, texts: pa.Array) -> list:
-    words, found = split_words(texts, NOT_ALPHANUMERIC), {}
-    for length in windows:
-        at, hashes = winnow(words, np.arange(len(texts)), length, gram)
-        passed = may_hold(bloom.value, hashes)
-        found[length] = at[passed], hashes[passed]
-    return _with_context(words, found, gram)
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    found = (winnow(words, np.arange(len(texts)), length, gram) for length in windows)
+    passed = [marks[:, may_hold(bloom.value, marks[0].view(np.uint64))] for marks in found]
+    return _with_contexts(words, passed)
+
+
+def _item_windows(benchmark: DataFrame, window: int, gram: int, *columns: str) -> DataFrame:
+    """The ``fingerprint``, ``window`` length and ``context`` of every window of every item."""
+    if window < 1 or gram < 1:
+        raise ValueError("window and gram must be positive")
+    marked = over_texts(partial(_item_marks, window, gram), FINGERPRINTS)["marks"]
+    marks = benchmark.select(*columns, F.inline(marked))
+    return marks.select(*columns, "fingerprint", "window", F.explode("contexts").alias("context"))
+
+
+def _scanned(docs: DataFrame, passages: DataFrame, gram: int) -> DataFrame:
+    """Each numbered ``row`` with those of its ``marks`` that the stored ``passages`` may have."""
+    (windows,) = passages.agg(F.collect_set("window")).first()
+    bloom = broadcast(docs.sparkSession, KeyFilter(passages, F.col("fingerprint")).to_numpy())
+    found = over_texts(partial(_document_marks, bloom, windows, gram), FINGERPRINTS)
+    scanned = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("found"))
+    number = F.monotonically_increasing_id().alias("row")
+    return materialize(scanned.select(number, "doc_id", "text_hash", "found.*"))
 
 
-def _agreeing(side: str) -> Column:
-    """For how many words on one side of a fingerprint the document and the item agree."""
-    same = F.zip_with(side, f"item_{side}", Column.eqNullSafe)
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended_hits(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """One row, with ``start`` and ``end``, for each window of a document that the benchmark has."""
+    marks = rows.select(*rows.drop("marks").columns, F.inline("marks"))
+    hits = lookup_join(marks, passages.select("fingerprint"), ["fingerprint"], "left_semi")
+    around = hits.selectExpr("*", "posexplode(contexts) AS (shift, context)").drop("contexts")
+    shared = lookup_join(around, passages, ["fingerprint", "window", "context"])
+    start = F.col("start") + F.col("shift")
+    return shared.withColumns({"start": start, "end": start + F.col("window")})
 
 
-def _extended_hits(marks: DataFrame, item_marks: DataFrame) -> DataFrame:
-    theirs = item_marks.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
-    met = lookup_join(marks, theirs, ["fingerprint", "window"], fans_out=True)
-    start, end = F.col("position") - _agreeing("behind"), F.col("position") + _agreeing("ahead")
-    spans = met.select("row", "item_id", "window", start.alias("start"), end.alias("end"))
-    return spans.where(F.col("end") - F.col("start") >= F.col("window"))
+def _union_of(arrays: str) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(arrays)))).alias(arrays)
 
 
 def _merged_hits(hits: DataFrame) -> DataFrame:
-    """Per ``row``, the union of its hits as disjoint ``spans``, and the ``items`` behind them."""
-    distinct = hits.groupBy("row", "start", "end").agg(F.collect_set("item_id").alias("items"))
+    """Per ``row``, the union of its hits as disjoint ``spans``, and the ``classes`` behind them."""
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = distinct.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
+    opening = hits.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
     numbered = opening.withColumn("span", F.count_if("opens").over(in_order))
-    items = F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
     extent = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("extent")
-    spans = numbered.groupBy("row", "span").agg(extent, items)
-    return spans.groupBy("row").agg(F.array_sort(F.collect_list("extent")).alias("spans"), items)
+    spans = numbered.groupBy("row", "span").agg(extent, F.collect_set("class").alias("classes"))
+    listed = F.array_sort(F.collect_list("extent")).alias("spans")
+    return spans.groupBy("row").agg(listed, _union_of("classes"))
+
+
+def _item_lists(merged: DataFrame, passages: DataFrame) -> DataFrame:
+    """The sorted ``items`` of each distinct ``combination`` of classes."""
+    classes = passages.select("class", "items").dropDuplicates(["class"])
+    combinations = merged.select("combination", F.explode("classes").alias("class")).distinct()
+    met = lookup_join(combinations, classes, ["class"])
+    return met.groupBy("combination").agg(_union_of("items"))
 
 
 def benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    gram: int = 6,
+    describe: Describe = lambda items: {"items": items},
 ) -> DataFrame:
     """Per row of ``doc_id`` and ``text``, what it shares with the ``item_id``, ``text`` benchmark.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased.
     An item's windows are its runs of ``window`` words, or all of it if it is shorter, and every
     occurrence of one is found. ``gram`` changes the cost but not the result. Returns ``doc_id``,
-    ``text_hash``, ``n_words``, the ``spans`` hit (word positions from 0, end excluded), ``n_hit``
-    (the words in them) and the sorted ids of the ``items``.
+    ``n_words``, the ``spans`` hit (word positions from 0, end excluded), ``n_hit`` (the words in
+    them) and the sorted ids of the ``items``. Where those lists are long, let ``describe`` reduce
+    each distinct one to a few columns, which then take the place of ``items``.
 
     Texts of any length are used whole; null and empty ones, on either side, have no words. An item
     without an id hits words but is not listed, and a repeated item is listed once. Every document
-    row is answered for its own text, whether its id is repeated or null.
+    row is answered for its own text, whether its id is repeated or null. Further columns are not
+    read. An empty benchmark hits nothing, and no documents give no rows.
     """
-    if window < 1 or gram < 1:
-        raise ValueError("window and gram must be positive")
-    marked = over_texts(partial(_item_marks, window, gram), FINGERPRINTS)["marks"]
-    item_marks = benchmark.select("item_id", F.inline(marked)).drop("position")
-    item_marks = materialize(item_marks.distinct())
-    (windows,) = item_marks.agg(F.collect_set("window")).first()
-    bloom = broadcast(docs.sparkSession, KeyFilter(item_marks, F.col("fingerprint")).to_numpy())
-
-    found = over_texts(partial(_document_marks, bloom, windows, gram), FINGERPRINTS)
-    scanned = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("found"))
-    number = F.monotonically_increasing_id().alias("row")
-    rows = materialize(scanned.select(number, "doc_id", "text_hash", "found.*"))
-    hits = _extended_hits(rows.select("row", F.inline("marks")), item_marks)
-    merged = materialize(_merged_hits(hits))
-    release(item_marks)
-
-    spans, items = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "items"))
-    n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
-    columns = ["doc_id", "text_hash", "n_words", spans, items]
-    return rows.join(merged, "row", "left").select(*columns).withColumn("n_hit", n_hit)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in which ``benchmark_overlap`` finds nothing, with all their columns."""
-    leaks = benchmark_overlap(docs, benchmark, **options).where("n_hit > 0")
-    return without_rows(docs, leaks.groupBy(row_key()).agg(F.count("*").alias("rows")))
+    windows = _item_windows(benchmark, window, gram, "item_id")
+    items = F.array_sort(F.collect_set("item_id")).alias("items")
+    shared = windows.groupBy("fingerprint", "window", "context").agg(items)
+    passages = materialize(shared.withColumn("class", F.xxhash64("items")))
+    rows = _scanned(docs, passages, gram)
+    hits = _extended_hits(rows.select("row", "marks"), passages.drop("items"))
+    merged = materialize(_merged_hits(hits).withColumn("combination", F.xxhash64("classes")))
+    columns = [column.alias(name) for name, column in describe(F.col("items")).items()]
+    lists = materialize(_item_lists(merged, passages).select("combination", *columns))
+    release(passages)
+
+    no_items = describe(F.array().cast(passages.schema["items"].dataType))
+    clean = {name: F.coalesce(name, own) for name, own in {"spans": F.array(), **no_items}.items()}
+    answered = rows.join(lookup_join(merged, lists, ["combination"]), "row", "left")
+    n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_hit")
+    return answered.withColumns(clean).select("doc_id", "n_words", "spans", n_hit, *no_items)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6
+) -> DataFrame:
+    """The rows in which ``benchmark_overlap`` would find nothing, with all their columns."""
+    passages = materialize(_item_windows(benchmark, window, gram).distinct())
+    rows = _scanned(docs, passages, gram).select("row", row_key(), "marks")
+    leaks = _extended_hits(rows, passages).groupBy("key").agg(F.count_distinct("row").alias("rows"))
+    return without_rows(docs, leaks)

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm.byte_pairs import decode_ids, encode_texts, packed_ids
@@ -92,20 +92,18 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(tables.read_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
+def _item_digest(items: Column) -> dict[str, Column]:
+    listed = F.array_join(F.array_sort(items.cast("array<string>")), ",")
+    return {"n_items": F.size(items).cast("bigint"), "items_sha256": F.sha2(listed, 256)}
+
+
 @with_small_batches
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats ten-word windows of the benchmark, and of which items."""
-    benchmark = read_table(spark, data_dir, "benchmark")
-    listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     docs = spread_if_small(_documents(spark, data_dir))
-    return benchmark_overlap(docs, benchmark, window=10).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("items").cast("bigint").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
-    )
+    benchmark = read_table(spark, data_dir, "benchmark")
+    overlap = benchmark_overlap(docs, benchmark, window=10, describe=_item_digest)
+    return overlap.drop("spans").withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from sluicebox.llm import key_filter
+from sluicebox.llm import decontamination, key_filter
 from sluicebox.llm.decontamination import benchmark_overlap, drop_contaminated
 from sluicebox.llm.queries import benchmark_leaks
 from tests.llm import brute_force
@@ -54,6 +55,26 @@ def test_a_full_filter_and_a_salted_join_change_nothing(spark, as_if_large, monk
     assert answers(overlap) == brute_force.benchmark_overlap(docs, items)
 
 
+def test_hits_do_not_grow_with_the_items_that_share_a_passage(spark, monkeypatch):
+    hits, real = [], decontamination._merged_hits
+
+    def counted(found):
+        hits.append(found.count())
+        return real(found)
+
+    monkeypatch.setattr(decontamination, "_merged_hits", counted)
+    preamble = " ".join(LONG[:12])
+    items = [(n, f"before{n} {preamble} question{n} {prose(8, n)}") for n in range(1_000)]
+    docs = [(n, f"page{n} {preamble} answer{n}") for n in range(2_000)]
+    overlap = benchmark_overlap(
+        corpus(spark, [*docs, (-1, "clean")]),
+        corpus(spark, items, ITEMS),
+        describe=lambda ids: {"n_items": F.size(ids)},
+    )
+    assert rows(overlap.groupBy("n_hit", "n_items").count()) == [(0, 0, 1), (12, 1_000, 2_000)]
+    assert hits == [3 * len(docs)]
+
+
 def test_the_query_agrees_with_the_lookup(spark, medium_dir):
     docs = stored_rows(medium_dir, "documents", "doc_id", "text")
     items = stored_rows(medium_dir, "benchmark", "item_id", "text")
