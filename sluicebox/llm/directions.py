@@ -25,6 +25,15 @@ def nearest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(units[rows] @ centres.T).argmax(axis=1) for rows in steps])
 
 
+def refined_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean direction of its rows a few times; one without rows goes."""
+    for _ in range(LLOYD_STEPS):
+        owner, sums = nearest(units, centres), np.zeros_like(centres)
+        np.add.at(sums, owner, units)
+        centres = directions(sums[np.unique(owner)])
+    return centres
+
+
 def spherical_means(units: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` unit centres. Each start is the row farthest from the earlier ones."""
     starts, closeness = [0], units @ units[0]
@@ -32,9 +41,4 @@ def spherical_means(units: np.ndarray, count: int) -> np.ndarray:
         starts.append(int(closeness.argmin()))
         closeness = np.maximum(closeness, units @ units[starts[-1]])
         closeness[starts[-1]] = 1
-    centres = units[starts]
-    for _ in range(LLOYD_STEPS):
-        owner, sums = nearest(units, centres), np.zeros_like(centres)
-        np.add.at(sums, owner, units)
-        centres = directions(sums[np.unique(owner)])
-    return centres
+    return refined_centres(units, units[starts])

@@ -1,15 +1,13 @@
 """Groups of near-duplicate embeddings, screened by rotation codes and confirmed by exact cosines.
 
-Equal vectors are handled once. Each distinct one is stored with its binary code and correction
-factor, and is compared in tiles of bounded size, where only the pairs whose estimate is within the
-confidence bound of the threshold are recomputed. Tiles return counts and a forest, never pairs.
-
-Tiling a whole label would take quadratic time. So vectors meet only in cells, cut by random planes:
-a larger label gets more planes, and as many independent tables of cells as keep the chance of
-missing a link under the same bound at every size.
-
-No plane parts a tight group of near copies. But vectors within half the linking angle of one pivot
-all link with each other, so such a *core* is counted by arithmetic and meets only other vectors.
+1. A bounded sample of each large label gives it pivots, and every vector gets its binary code and
+   its cell (see ``pivot_cells``) where it is stored. Equal vectors become one *node*.
+2. A cell's nodes are the hosts of tiles of bounded size, which the codes of its visitors stream
+   past. A node survives in a tile if one of its estimates there is within the confidence bound of
+   the threshold.
+3. Only the survivors fetch their vectors and meet again, for exact cosines.
+
+Tiles return counts and a forest, never pairs. The links inside a core are counted by arithmetic.
 """
 
 import math
@@ -18,160 +16,270 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.numbers import long_array
+from sluicebox.functions.hashing import uniform_draw
 from sluicebox.llm import ragged
 from sluicebox.llm.components import connected_components, merge_labels, with_component_ids
+from sluicebox.llm.directions import row_steps
+from sluicebox.llm.kernels import broadcast_model
+from sluicebox.llm.key_filter import KeyFilter
+from sluicebox.llm.pivot_cells import CROWD_SAMPLE, SLACK, Pivots, fit_pivots
 from sluicebox.llm.rotation_codes import RotationCoder, unit_rows
-from sluicebox.llm.tiles import in_tiles, map_tiles
+from sluicebox.llm.tiles import map_visits
 from sluicebox.operators.skew import lookup_join
+from sluicebox.session import fits_broadcast
 from sluicebox.sources.scratch import materialize, materialize_alone
 
-# A node, another of its component, and the rows that the node was found to link with.
-TILE_RESULT = "a bigint, b bigint, links bigint"
-BLOCK_VECTORS = 2048
-# Components of the vectors that are gathered for one round of exact cosines.
-EXACT_CELLS = 1 << 18
-# A label gets a core if so many of its codes start with the same few bytes.
-CROWD, CROWD_BYTES = 256, 3
+# The hosts of one tile. Cells are planned to fill two thirds of that, so that most need only one.
+BLOCK_VECTORS = 8192
+# A label gets up to one pivot for so many rows, which is also the smallest crowd to be noticed.
+CROWD = 512
+# Components in the pivots of one label, which one task fits, and of all, which are broadcast.
+LABEL_PIVOT_CELLS, PIVOT_CELLS = 1 << 19, 1 << 22
+
+TILE = ["space", "cell", "block"]
+CODED = """digest binary, vec_id bigint, space bigint, code binary, factor float, levels binary,
+    step float, cell int, angle double, visits array<int>, visit_angles array<double>"""
 
 
 class Search:
-    """The threshold, and how the allowed chance of a miss is shared by cells and estimates."""
+    """The settings of one search, and its coder for each length of vector."""
 
-    def __init__(self, threshold: float, miss: float, seed: int):
-        if not 0 < threshold < 1 or not 0 < miss < 1:
-            raise ValueError("threshold and miss must lie between 0 and 1")
-        self.threshold, self.miss, self.seed = threshold, miss / 2, seed
+    def __init__(self, threshold: float, miss: float, border: float, seed: int):
+        if not (0 < threshold < 1 and 0 <= miss < 1 and 0 <= border <= 1):
+            raise ValueError("threshold, miss and border must lie between 0 and 1")
+        self.threshold, self.reach = threshold, math.acos(threshold)
+        self.miss, self.border, self.seed = miss, border, seed
         self._coders: dict[int, RotationCoder] = {}
 
     def coder(self, dimensions: int) -> RotationCoder:
         return self._coders.setdefault(dimensions, RotationCoder(dimensions, self.seed))
 
-    def tables(self, bits: int) -> int:
-        """How many tables of cells cut by ``bits`` planes a linked pair needs in order to meet."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.miss) / math.log1p(-together)) if bits else 1
-
-    def bits(self, vectors: int) -> int:
-        """The number of planes at which the fewest copies of a label's vectors go to tiles."""
-
-        def copies(bits: int) -> int:
-            return self.tables(bits) * math.ceil(vectors / 2**bits / BLOCK_VECTORS)
 
-        return min(range(31), key=copies)
-
-
-def _matrix(column: pa.ListArray) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(len(column), -1)
+def _units(rows: pa.RecordBatch) -> np.ndarray:
+    return unit_rows(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
+
+
+def _byte_matrix(column: pa.Array) -> np.ndarray:
+    return ragged.to_bytes(column)[0].reshape(len(column), -1)
+
+
+def _byte_rows(matrix: np.ndarray) -> pa.Array:
+    rows = ragged.to_binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    return rows.cast(pa.binary())
+
+
+def _fit_label(search: Search, sample: pa.Table) -> pa.Table:
+    (rows,) = sample.sort_by("digest").combine_chunks().to_batches()
+    space, most, rate = (rows[name][0].as_py() for name in ("space", "most", "rate"))
+    pivots = fit_pivots(_units(rows), search.reach, most, rate * BLOCK_VECTORS * 2 / 3)
+    listed = [pa.array([own.tolist()], pa.list_(pa.list_(pa.float64()))) for own in pivots]
+    return pa.table([[space], *listed], ["space", *Pivots._fields])
+
+
+def _pivots(rows: DataFrame, search: Search) -> dict[int, list[np.ndarray]]:
+    """The flat components of the ``Pivots`` of each ``space`` that is large enough to need any."""
+    sizes = rows.groupBy("space").agg(F.count("*"), F.max(F.size("embedding")))
+    large = materialize(sizes.toDF("space", "rows", "width").where(F.col("rows") >= 2 * CROWD))
+    (cells,) = large.selectExpr("sum(rows * width)").first()
+    if not cells:
+        return {}
+    share = min(1 / CROWD, PIVOT_CELLS / cells)
+    most = F.floor(F.least(F.col("rows") * share, LABEL_PIVOT_CELLS / F.col("width")))
+    rate = F.least(most * CROWD_SAMPLE / F.col("rows"), F.lit(1.0))
+    quotas = large.select("space", most.alias("most"), rate.alias("rate"))
+    draw = uniform_draw(search.seed, F.col("digest"))
+    drawn = lookup_join(rows.where(draw <= share * CROWD_SAMPLE), quotas, ["space"])
+    sample = drawn.where(draw <= F.col("rate")).dropDuplicates(["digest"])
+    fields = "space bigint, cores array<array<double>>, centres array<array<double>>"
+    fitted = sample.groupBy("space").applyInArrow(lambda own: _fit_label(search, own), fields)
+    return {
+        space.as_py(): [own.values.flatten().to_numpy() for own in pivots]
+        for space, *pivots in zip(*fitted.toArrow().columns)
+    }
+
+
+def _coded(search: Search, pivots: Pivots, rows: pa.RecordBatch) -> pa.RecordBatch:
+    units = _units(rows)
+    coder, place = search.coder(units.shape[1]), pivots.place(units, search.reach, search.border)
+    (codes, factors), (levels, steps) = coder.encode(units), coder.quantise(units)
+    return pa.record_batch(
+        {
+            **{name: rows[name] for name in ("digest", "vec_id", "space")},
+            "code": _byte_rows(codes),
+            "factor": factors.astype(np.float32),
+            "levels": _byte_rows(levels),
+            "step": steps.astype(np.float32),
+            "cell": place.cell.astype(np.int32),
+            "angle": place.angle,
+            "visits": ragged.to_lists(place.visits.astype(np.int32), place.offsets),
+            "visit_angles": ragged.to_lists(place.visit_angles, place.offsets),
+        }
+    )
 
 
-def _encode(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    search: Search, fitted: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shapes = np.column_stack([batch["embedding"].value_lengths(), batch["bits"]])
-        for dimensions, bits in np.unique(shapes, axis=0).tolist():
-            alike = batch.filter(pa.array((shapes == (dimensions, bits)).all(axis=1)))
-            coder, units = search.coder(dimensions), unit_rows(_matrix(alike["embedding"]))
-            codes, factors = coder.encode(units)
-            packed = ragged.to_binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-            cells = coder.cells(units, bits, search.tables(bits)).astype(np.int32)
-            added = [packed.cast(pa.binary()), factors, ragged.matrix_rows(cells)]
-            names = [*alike.column_names, "code", "factor", "cells"]
-            yield pa.record_batch([*alike.columns, *added], names)
-
-
-def _coded_nodes(linkable: DataFrame, search: Search) -> DataFrame:
-    """One numbered ``node`` per distinct vector, with its code and its ``space`` of comparison."""
-    sizes = linkable.groupBy("kind").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("scale"))
-    bits = F.get(long_array(search.bits(2**scale) for scale in range(48)), "scale").alias("bits")
-    spaces = materialize(sizes.select("kind", bits, F.monotonically_increasing_id().alias("space")))
-    distinct = linkable.groupBy("digest", "kind", "embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+        spaces = batch["space"].to_numpy()
+        known = np.isin(spaces, list(fitted.value))
+        kinds = np.column_stack([batch["embedding"].value_lengths(), known, spaces * known])
+        for width, has_pivots, space in np.unique(kinds, axis=0).tolist():
+            alike = batch.filter((kinds == (width, has_pivots, space)).all(axis=1))
+            flat = fitted.value[space] if has_pivots else np.empty((2, 0))
+            pivots = Pivots(*(own.reshape(-1, width) for own in flat))
+            for rows in row_steps(len(alike), width + sum(map(len, pivots))):
+                yield _coded(search, pivots, alike[rows])
+
+
+def _nodes(rows: DataFrame, search: Search) -> DataFrame:
+    """One numbered ``node`` per distinct vector, with its ``copies`` and the columns ``CODED``."""
+    fitted = broadcast_model(rows.sparkSession, _pivots(rows, search))
+    coded = rows.mapInArrow(partial(_encode, search, fitted), CODED)
+    first = F.min(F.struct(*coded.columns[1:])).alias("first")
+    distinct = coded.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    number = F.monotonically_increasing_id().alias("node")
+    nodes = materialize(distinct.select(number, "digest", "copies", "first.*"))
+    fitted.destroy()
+    return nodes
+
+
+class _Screen:
+    """The hosts of a tile as rotated ``queries``, against which codes are estimated."""
+
+    def __init__(self, search: Search, queries: np.ndarray, step: float = 0.0):
+        self.search, self.coder = search, search.coder(queries.shape[1])
+        self.queries, self.step = queries.astype(np.float32), step
+
+    def passes(self, rows: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of ``rows``, each with a mask of the hosts that they may link with.
+
+        The hosts themselves meet only those before them, so that each pair counts once.
+        """
+        codes, factors = _byte_matrix(rows["code"]), rows["factor"].to_numpy().astype(float)
+        threshold, miss = self.search.threshold, self.search.miss
+        lowest = self.coder.lowest_estimate(factors, threshold, miss, self.step).astype(np.float32)
+        are_hosts = not rows["visiting"][0].as_py()
+        for run in row_steps(len(rows), len(self.queries)):
+            queries = self.queries[: run.stop] if are_hosts else self.queries
+            mask = self.coder.estimate(codes[run], factors[run], queries) >= lowest[run, None]
+            if are_hosts:
+                mask[:, run] = np.tril(mask[:, run], -1)
+            yield run, mask
+
+
+def _survivors(search: Search, hosts: pa.RecordBatch, visitors: Iterator) -> Iterator[list]:
+    levels, steps = _byte_matrix(hosts["levels"]).view(np.int8), hosts["step"].to_numpy()
+    screen = _Screen(search, levels * steps[:, None], steps.max())
+    wanted = np.zeros(len(hosts), bool)
+
+    def surviving(rows: pa.RecordBatch) -> np.ndarray:
+        survives = np.zeros(len(rows), bool)
+        for run, mask in screen.passes(rows):
+            survives[run] = mask.any(axis=1)
+            wanted[: mask.shape[1]] |= mask[survives[run]].any(axis=0)
+        return survives
+
+    def listed(rows: pa.RecordBatch, kept: np.ndarray) -> list[np.ndarray]:
+        return [np.asarray(rows[name])[kept] for name in ("node", "cell", "block", "visiting")]
+
+    for rows in visitors:
+        yield listed(rows, surviving(rows))
+    among_themselves = hosts["cell"][0].as_py() >= 0 and surviving(hosts)
+    yield listed(hosts, among_themselves | wanted)
+
+
+def _exact_links(search: Search, hosts: pa.RecordBatch, visitors: Iterator) -> Iterator[list]:
+    """For each node with links in a tile, its root there and how many rows it links with."""
+    cell, host_units = hosts["cell"][0].as_py(), _units(hosts)
+    screen = _Screen(search, host_units @ search.coder(host_units.shape[1]).rotation)
+    roots, links = np.arange(len(hosts)), np.zeros(len(hosts), np.int64)
+    host_nodes, host_copies = hosts["node"].to_numpy(), hosts["copies"].to_numpy()
+    visited, offsets = ragged.from_lists(hosts["visits"])
+    # Where two nodes visit each other's cells, their link counts in the higher cell.
+    deferred = np.zeros((visited.max(initial=0) + 2, len(hosts)), bool)
+    higher = (visited > cell) & (cell >= 0)
+    deferred[visited[higher], ragged.owners(offsets)[higher]] = True
+
+    def meet(rows: pa.RecordBatch, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links of ``rows``, and the merged ``labels``, of which theirs are the last."""
+        units, copies, own = _units(rows), rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        for run, mask in screen.passes(rows):
+            a, b = np.flatnonzero(mask.any(axis=1)), np.flatnonzero(mask.any(axis=0))
+            linked, a = mask[a][:, b], a + run.start
+            linked &= ~deferred.take(rows["home"].to_numpy()[a], axis=0, mode="clip")[:, b]
+            linked &= units[a] @ host_units[b].T >= search.threshold
+            own[a] += linked @ host_copies[b]
+            links[b] += copies[a] @ linked
+            a += len(labels) - len(rows)
+            row, column = np.nonzero(linked & (labels[a, None] != labels[b]))
+            labels = merge_labels(labels, a[row], b[column])
+        return own, labels
+
+    if cell >= 0:
+        own, roots = meet(hosts, roots)
+        links += own
+    for rows in visitors:
+        own, labels = meet(rows, np.append(roots, len(hosts) + np.arange(len(rows))))
+        (roots, theirs), found = np.split(labels, [len(hosts)]), own > 0
+        yield [rows["node"].to_numpy()[found], host_nodes[theirs[found]], own[found]]
+    yield [host_nodes[links > 0], host_nodes[roots][links > 0], links[links > 0]]
+
+
+def _screened(nodes: DataFrame, cells: DataFrame, search: Search) -> DataFrame:
+    """For each ``node`` that survives anywhere, the ``tiles`` in which it does."""
+    stays = "arrays_zip(array_append(visits, cell), array_append(visit_angles, angle))"
+    carried = ["space", "node", "code", "factor", "levels", "step", "cell AS home"]
+    entries = nodes.selectExpr(*carried, f"inline({stays}) AS (cell, gap)")
+    sized = lookup_join(entries, cells, ["space", "cell"], "left", sizes=cells).fillna(1, "blocks")
+    in_reach = (F.col("cell") >= 0) | (F.col("gap") <= F.col("radius") + search.reach + SLACK)
+    # A node is a host in one block of its cell and, outside a core, visits the later ones.
+    own = "pmod(xxhash64(node), blocks)"
+    blocks = f"sequence(IF(cell = home, {own}, 0), IF(cell = home AND cell < 0, {own}, blocks - 1))"
+    placed = sized.where(in_reach).withColumn("block", F.explode(F.expr(blocks)))
+    tiled = placed.withColumn("visiting", F.expr(f"cell != home OR block != {own}")).selectExpr(
+        *TILE,
+        *("visiting", "node", "code", "factor"),
+        *(f"IF(visiting, NULL, {name}) AS {name}" for name in ("levels", "step")),
     )
-    placed = lookup_join(distinct, spaces, ["kind"]).drop("kind")
-    fields = f"{placed.schema.toDDL()}, code binary, factor double, cells array<int>"
-    coded = placed.mapInArrow(partial(_encode, search), fields)
-    return materialize(coded.withColumn("node", F.monotonically_increasing_id()))
-
-
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def _with_cores(nodes: DataFrame, search: Search) -> DataFrame:
-    """Add ``in_core``: whether a node is close to a pivot from its space's most crowded code."""
-    by_code = nodes.groupBy("space", F.substring("code", 1, CROWD_BYTES))
-    crowds = by_code.agg(F.count("*").alias("rows"), F.min("node").alias("node"))
-    pivots = crowds.where(F.col("rows") >= CROWD).groupBy("space").agg(F.max_by("node", "rows"))
-    pivots = materialize(pivots.toDF("space", "node"))
-    if pivots.isEmpty():
-        return nodes.withColumn("in_core", F.lit(False))
-    vectors = nodes.join(pivots, pivots.columns).selectExpr("space", "embedding AS pivot")
-    squares = [_dot(name, name) for name in ("embedding", "pivot")]
-    lengths = [F.when(square.between(1e-200, 1e200), F.sqrt(square)) for square in squares]
-    cosine = _dot("embedding", "pivot") / (lengths[0] * lengths[1])
-    close = cosine >= math.cos(math.acos(search.threshold) / 2) + 1e-9
-    marked = lookup_join(nodes, materialize(vectors), ["space"], "left")
-    return materialize(marked.withColumn("in_core", close.eqNullSafe(True)).drop("pivot"))
-
-
-def _links_within_cores(nodes: DataFrame) -> DataFrame:
-    core = nodes.where("in_core").select("space", "node", "copies")
-    totals = core.groupBy("space").agg(F.min("node").alias("b"), F.sum("copies").alias("rows"))
-    counted = lookup_join(core, totals, ["space"], sizes=totals)
-    return counted.selectExpr("node AS a", "b", "rows - copies AS links")
-
-
-def _link_tile(search: Search, tile: pa.RecordBatch, split: int) -> list[np.ndarray]:
-    """For each node with links in this tile, its root there and how many rows it links with."""
-    units, copies = unit_rows(_matrix(tile["embedding"])), tile["copies"].to_numpy()
-    coder, first = search.coder(units.shape[1]), split % len(tile)
-    codes = ragged.to_bytes(tile["code"][:split])[0].reshape(split, -1)
-    factors = tile["factor"].to_numpy()[:split]
-    lowest = coder.lowest_estimate(factors, search.threshold, search.miss).astype(np.float32)
-    possible = coder.estimate(codes, factors, units[first:]) >= lowest[:, None]
-    pairs = np.flatnonzero(possible if first else np.triu(possible, 1))
-
-    earlier = _matrix(tile["earlier"])
-    labels, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for chunk in np.array_split(pairs, len(pairs) * units.shape[1] // EXACT_CELLS + 1):
-        a, b = np.divmod(chunk, possible.shape[1])
-        b += first
-        # A pair counts only in the first table in which it meets.
-        new = (earlier[a] != earlier[b]).all(axis=1)
-        a, b = a[new], b[new]
-        linked = np.einsum("ij,ij->i", units[a], units[b]) >= search.threshold
-        a, b = a[linked], b[linked]
-        np.add.at(links, np.concatenate([a, b]), copies[np.concatenate([b, a])])
-        labels = merge_labels(labels, a, b)
-    nodes, found = tile["node"].to_numpy(), links > 0
-    return [nodes[found], nodes[labels][found], links[found]]
-
-
-def _links(nodes: DataFrame, search: Search) -> DataFrame:
-    cell = ["space", "layer", "cell"]
-    carried = ["node", "copies", "embedding", "code", "factor", "in_core"]
-    entries = nodes.selectExpr("*", "posexplode(cells) AS (layer, cell)")
-    entries = entries.selectExpr(*cell, *carried, "slice(cells, 1, layer) AS earlier")
-    core = F.col("in_core")
-    blocks = entries.groupBy(*cell).agg(
-        F.ceil(F.count_if(~core) / BLOCK_VECTORS).alias("stray_blocks"),
-        F.ceil(F.count_if(core) / BLOCK_VECTORS).alias("bulk_blocks"),
+    fields = "node bigint, cell int, block bigint, visiting boolean"
+    survivors = map_visits(tiled, TILE, partial(_survivors, search), fields)
+    return survivors.groupBy("node").agg(F.expr("collect_list((cell, block, visiting)) AS tiles"))
+
+
+def _with_vectors(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    key, vectors = ["vec_id", "digest"], rows.drop("space")
+    if not fits_broadcast(wanted):
+        vectors, _ = KeyFilter(wanted, F.xxhash64(*key)).split(vectors)
+    return lookup_join(vectors, wanted, key).dropDuplicates(key)
+
+
+def _links(rows: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
+    """Rows of a node ``a``, a node ``b`` of its component, and some of the ``links`` of ``a``."""
+    cells = nodes.groupBy("space", "cell").agg(
+        F.count("*").alias("rows"),
+        F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"),
+        F.max("angle").alias("radius"),
+        F.min("node").alias("first"),
+        F.sum("copies").alias("members"),
     )
-    unusual = materialize(blocks.where("stray_blocks > 1 OR bulk_blocks > 0"))
-    sized = lookup_join(entries, unusual, cell, "left")
-    sized = sized.fillna({"stray_blocks": 1, "bulk_blocks": 0})
-    found = map_tiles(in_tiles(sized, core), cell, partial(_link_tile, search), TILE_RESULT)
-    return materialize(found.union(_links_within_cores(nodes)))
+    cells = materialize(cells.where("cell < 0 OR blocks > 1"))
+    cores = lookup_join(nodes.where("cell < 0"), cells, ["space", "cell"], sizes=cells)
+    named = nodes.drop("levels", "step", "angle", "visit_angles").withColumnRenamed("cell", "home")
+    wanted = materialize(named.join(materialize(_screened(nodes, cells, search)), "node"))
+    tiled = _with_vectors(wanted, rows).selectExpr("*", "inline(tiles)").drop("tiles", "digest")
+    found = map_visits(tiled, TILE, partial(_exact_links, search), "a bigint, b bigint, links bigint")
+    return materialize(found.union(cores.selectExpr("node", "first", "members - copies")))
 
 
-def _answers(linkable: DataFrame, search: Search) -> DataFrame:
+def _answers(rows: DataFrame, search: Search) -> DataFrame:
     """The ``component_id`` and ``n_links`` of each ``digest`` that has a link."""
-    nodes = _with_cores(_coded_nodes(linkable, search), search)
-    links = _links(nodes, search)
+    nodes = _nodes(rows, search)
+    links = _links(rows, nodes, search)
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     named = with_component_ids(nodes, connected_components(links), "vec_id")
     n_links = F.expr("coalesce(links, 0) + copies - 1 AS n_links")
@@ -180,28 +288,37 @@ def _answers(linkable: DataFrame, search: Search) -> DataFrame:
 
 
 def embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.93, miss: float = 1e-5, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.93,
+    miss: float = 1e-5,
+    border: float = 1.0,
+    seed: int = 0,
 ) -> DataFrame:
     """Per row of ``vec_id``, ``embedding`` and ``label``: its links and its component.
 
     Vectors of equal label and length are linked when their cosine, in double precision, reaches
-    ``threshold``. No link is false, and one exactly at the threshold is overlooked with probability
-    under ``miss``. Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
+    ``threshold``. Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id within reach) and ``kept`` (whether that is the row's own).
 
+    No link is false. One exactly at the threshold is overlooked with probability under ``miss``,
+    and with ``miss=0`` the result is exact. The sample behind the cells affects only the speed.
+    Vectors without any clusters leave angle bounds little to prune; for millions of those in one
+    label, a ``border`` of 0.25 visits far fewer cells and finds about 98% of the weakest links.
+
     A row links with nothing, and is kept, if its id or label is null, or its vector is null, empty,
     zero or has a null or non-finite component. Without an id its component is null too. Repeated
-    rows are copies like any others: they link with each other and get equal answers.
+    rows are copies like any others: they link with each other and get equal answers. Further
+    columns are not read, and an empty table gives no rows.
     """
-    search = Search(threshold, miss, seed)
+    search = Search(threshold, miss, border, seed)
     linkable = F.expr(
         """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))"""
     )
-    kind = F.struct("label", F.size("embedding").alias("dimensions"))
-    halves = [F.hex(F.xxhash64(F.lit(half), kind, "embedding")) for half in (0, 1)]
-    digest = F.when(linkable, F.concat_ws(":", *halves))
-    rows = vectors.select("vec_id", "embedding", kind.alias("kind"), digest.alias("digest"))
+    space = F.xxhash64("label", F.size("embedding"))
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(n), space, "embedding")), 16, "0") for n in (0, 1)]
+    digest = F.when(linkable, F.unhex(F.concat(*halves))).alias("digest")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding", space.alias("space"), digest)
     answers = materialize_alone(partial(_answers, rows.where("digest IS NOT NULL"), search))
     component = F.coalesce("component_id", "vec_id")
     return lookup_join(rows.select("vec_id", "digest"), answers, ["digest"], "left").select(

@@ -30,25 +30,31 @@ class RotationCoder:
         factors = np.abs(rotated).sum(axis=1) / np.sqrt(self.dimensions)
         return np.packbits(rotated > 0, axis=1), factors
 
+    def quantise(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rotated vectors in one byte per component, and the step of each one's levels."""
+        rotated = units @ self.rotation
+        steps = np.abs(rotated).max(axis=1) / np.iinfo(np.int8).max
+        return np.rint(rotated / steps[:, None]).astype(np.int8), steps
+
     def estimate(self, codes: np.ndarray, factors: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the cosine of every coded vector with every unit query."""
+        """Unbiased estimates of the cosine of every coded vector with every rotated unit query."""
         signs = np.unpackbits(codes, axis=1, count=self.dimensions) * 2.0 - 1
         corrected = signs / (factors[:, None] * np.sqrt(self.dimensions))
-        return corrected.astype(np.float32) @ (queries @ self.rotation).astype(np.float32).T
+        return corrected.astype(np.float32) @ queries.T
 
-    def lowest_estimate(self, factors: np.ndarray, cosine: float, miss: float) -> np.ndarray:
+    def lowest_estimate(
+        self, factors: np.ndarray, cosine: float, miss: float, step: float = 0.0
+    ) -> np.ndarray:
         """What the estimate for a pair at or above ``cosine`` exceeds, but with chance ``miss``.
 
         The error is one coordinate of a random direction at right angles to the coded vector,
-        scaled by the parts of the code and of the query that lie in those directions.
+        scaled by the parts of the code and of the query that lie in those directions. A coordinate
+        is at most 1, which gives the bound for no miss at all. Queries that were quantised to
+        ``step`` add their rounding.
         """
-        coordinate = min(1.0, np.sqrt(-2 * np.log(miss) / max(self.dimensions - 1, 1)))
-        scale = np.sqrt(np.maximum(1 / factors**2 - 1, 0) * (1 - cosine**2))
-        rounding = 4 * self.dimensions * np.finfo(np.float32).eps
+        tail = -2 * np.log(miss) if miss else np.inf
+        coordinate = min(1.0, np.sqrt(tail / max(self.dimensions - 1, 1)))
+        single = np.finfo(np.float32).eps
+        scale = np.sqrt(np.maximum(1 / factors**2 - 1 + 2 * single, 0) * (1 - cosine**2))
+        rounding = 4 * self.dimensions * single + step / 2 * np.sqrt(self.dimensions) / factors
         return cosine - coordinate * scale - rounding
-
-    def cells(self, units: np.ndarray, bits: int, tables: int) -> np.ndarray:
-        """In each of ``tables``, on which sides of ``bits`` random planes a vector lies."""
-        draws = np.random.default_rng([self.seed, bits])
-        sides = units @ draws.normal(size=(self.dimensions, tables * bits)) > 0
-        return sides.reshape(len(units), tables, bits) @ (1 << np.arange(bits))

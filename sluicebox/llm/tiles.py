@@ -6,7 +6,6 @@ task that works on a tile; what it returns is about as large as what it read.
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,8 @@ from sluicebox.session import shuffle_partitions
 # Results of small tiles are gathered into batches of about this many rows.
 RESULT_ROWS = 10_000
 
+Columns = Sequence[np.ndarray]
+
 
 def in_tiles(members: DataFrame, in_bulk: Column) -> DataFrame:
     """Copy each ``node`` to its tiles, so that all pairs meet but those within the group's bulk.
@@ -36,37 +37,75 @@ def in_tiles(members: DataFrame, in_bulk: Column) -> DataFrame:
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple]:
     for batch in batches:
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
+        values = np.column_stack([np.asarray(batch[key]) for key in keys])
         changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
         for start, end in pairwise([0, *changes.tolist(), len(values)]):
             yield values[start].tolist(), batch[start:end]
 
 
+def _in_batches(results: Iterator[Columns], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    def joined(held: list[Columns]) -> pa.RecordBatch:
+        return pa.record_batch([np.concatenate(parts) for parts in zip(*held)], fields)
+
+    held, count = [], 0
+    for result in results:
+        held.append(result)
+        if (count := count + 1 + len(result[0])) >= RESULT_ROWS:
+            yield joined(held)
+            held, count = [], 0
+    if held:
+        yield joined(held)
+
+
+def _map_groups(
+    rows: DataFrame, keys: Sequence[str], side: str, kernel: Callable, fields: str
+) -> DataFrame:
+    """Run ``kernel`` on the batches of each group; they come in order of ``side`` and have one."""
+    names = StructType.fromDDL(fields).names
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parts in groupby(_runs(batches, [*keys, side]), lambda run: run[0][:-1]):
+            yield from kernel(part for _, part in parts)
+
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    ordered = dealt.sortWithinPartitions(*keys, side)
+    return ordered.mapInArrow(lambda batches: _in_batches(results(batches), names), fields)
+
+
 def map_tiles(
     rows: DataFrame,
     group: Sequence[str],
-    kernel: Callable[[pa.RecordBatch, int], Sequence[np.ndarray]],
+    kernel: Callable[[pa.RecordBatch, int], Columns],
     fields: str,
 ) -> DataFrame:
     """Run ``kernel(tile, split)`` on each tile ``low``-``high`` of each integer ``group``.
 
     The rows of the lower block come first and end at ``split``; a tile of one block has no others.
     """
-    keys, names = [*group, "low", "high"], StructType.fromDDL(fields).names
-
-    def gathered(results: list) -> pa.RecordBatch:
-        return pa.record_batch([np.concatenate(parts) for parts in zip(*results)], names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, count = [], 0
-        for (*_, low, _), parts in groupby(_runs(batches, keys), itemgetter(0)):
-            tile = pa.concat_batches([part for _, part in parts])
-            results.append(kernel(tile, np.count_nonzero(tile["block"].to_numpy() == low)))
-            if (count := count + 1 + len(results[-1][0])) >= RESULT_ROWS:
-                yield gathered(results)
-                results, count = [], 0
-        if results:
-            yield gathered(results)
 
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return dealt.sortWithinPartitions(*keys, "block").mapInArrow(run, fields)
+    def whole(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        tile = pa.concat_batches(list(parts))
+        yield kernel(tile, np.count_nonzero(tile["block"].to_numpy() == tile["low"].to_numpy()))
+
+    return _map_groups(rows, [*group, "low", "high"], "block", whole, fields)
+
+
+def map_visits(
+    rows: DataFrame,
+    tile: Sequence[str],
+    kernel: Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[Columns]],
+    fields: str,
+) -> DataFrame:
+    """Run ``kernel(hosts, visitors)`` on each ``tile`` that has rows which are not ``visiting``.
+
+    Only the hosts are held in memory, so a tile may have any number of visitors.
+    """
+
+    def streamed(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sides = groupby(parts, lambda part: part["visiting"][0].as_py())
+        visiting, first = next(sides)
+        if not visiting:
+            hosts = pa.concat_batches(list(first))
+            yield from kernel(hosts, (part for _, others in sides for part in others))
+
+    return _map_groups(rows, tile, "visiting", streamed, fields)

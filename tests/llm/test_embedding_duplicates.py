@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 
 from sluicebox.llm import embedding_duplicates as module
-from sluicebox.llm.embedding_duplicates import Search, embedding_duplicates
+from sluicebox.llm import ragged
+from sluicebox.llm.embedding_duplicates import embedding_duplicates
+from sluicebox.llm.pivot_cells import fit_pivots
 from sluicebox.llm.queries import duplicate_embeddings
 from sluicebox.llm.rotation_codes import RotationCoder, unit_rows
+from sluicebox.sources import tables
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, stored_rows
 from tests.support import rows
@@ -34,34 +37,47 @@ def test_agrees_with_all_pairs(spark):
     assert rows(embedding_duplicates(corpus(spark, vectors, VECTORS))) == expected
 
 
-@pytest.mark.parametrize("bits", [0, 4])
-def test_cells_and_tiles_count_every_link_once(spark, as_if_large, monkeypatch, bits):
-    monkeypatch.setattr(module, "BLOCK_VECTORS", 60)
-    monkeypatch.setattr(module, "CROWD", 1)
-    monkeypatch.setattr(Search, "bits", lambda self, vectors: bits)
-    vectors = hard_vectors()
+@pytest.mark.parametrize(("crowd", "miss"), [(1_000, 1e-5), (8, 0)])
+def test_cells_and_tiles_count_every_link_once(spark, as_if_large, monkeypatch, crowd, miss):
+    monkeypatch.setattr(module, "BLOCK_VECTORS", 15)
+    monkeypatch.setattr(module, "CROWD", crowd)
+    # On a circle, every link points straight across the borders of its cells and cores.
+    turns = np.random.default_rng(0).uniform(0, 2.5, 120) ** 2
+    circle = [(1_000 + at, [np.cos(turn), np.sin(turn), 0.0], 7) for at, turn in enumerate(turns)]
+    vectors = hard_vectors() + circle
     expected = brute_force.embedding_duplicates(vectors)
-    assert rows(embedding_duplicates(corpus(spark, vectors, VECTORS))) == expected
+    assert rows(embedding_duplicates(corpus(spark, vectors, VECTORS), miss=miss)) == expected
 
 
-def test_a_huge_group_of_near_copies_is_not_paired(spark, monkeypatch):
-    tiled, real = [], module.map_tiles
-    monkeypatch.setattr(module, "map_tiles", lambda *a: tiled.append(a[0].count()) or real(*a))
-    near = "transform(sequence(1, 16), i -> i + hash(id, i) / 1e11)"
+def test_huge_groups_of_near_copies_are_not_paired(spark, monkeypatch):
+    tiled, real = [], module.map_visits
+    monkeypatch.setattr(module, "map_visits", lambda *a: tiled.append(a[0].count()) or real(*a))
+    monkeypatch.setattr(module, "BLOCK_VECTORS", 1_000)
+    near = "transform(sequence(1, 16), i -> IF(i % 5 < id % 5, -i, i) + hash(id, i) / 1e11)"
     copies = spark.range(60_000).selectExpr("id AS vec_id", f"{near} AS embedding", "0 AS label")
     edge, far = [*map(float, range(1, 16)), 5.0], [1.0] + [0.0] * 15
     others = corpus(spark, [(-1, edge, 0), (-2, far, 0)], VECTORS).select(*copies.columns)
     found = embedding_duplicates(copies.union(others)).groupBy("n_links", "component_id").count()
-    assert rows(found) == [(0, -2, 1), (60_000, -1, 60_001)]
-    # Each vector goes to one tile per table of cells; pairing the group would take thirty.
-    search = Search(0.93, 1e-5, seed=0)
-    assert sum(tiled) < 61_000 * search.tables(search.bits(2**16))
+    groups = [(11_999, first, 12_000) for first in range(1, 5)]
+    assert rows(found) == [(0, -2, 1), *groups, (12_000, -1, 12_001)]
+    # Each code goes to one tile, and only the group beside the stray fetches its vectors.
+    assert tiled[0] < 60_100 and tiled[1] < 12_100
+
+
+@pytest.mark.parametrize(("border", "recall", "visited"), [(1, 1, 0.5), (0.25, 0.97, 0.06)])
+def test_links_at_the_threshold_meet_in_few_cells(border, recall, visited):
+    draws, reach = np.random.default_rng(0), np.arccos(0.93)
+    first, across = (unit_rows(draws.normal(size=(3_000, 64))) for _ in range(2))
+    across = unit_rows(across - first * (first * across).sum(axis=1, keepdims=True))
+    pivots = fit_pivots(unit_rows(draws.normal(size=(3_000, 64))), reach, most=100, per_cell=30)
+    ends = (first, np.cos(reach) * first + np.sin(reach) * across)
+    a, b = (pivots.place(units, reach, border) for units in ends)
 
+    def visits(own, other) -> np.ndarray:
+        return ragged.sums(own.visits == other.cell[ragged.owners(own.offsets)], own.offsets) > 0
 
-def test_the_work_per_vector_grows_far_slower_than_its_label():
-    search = Search(0.93, 1e-5, seed=0)
-    assert search.bits(1000) == 0
-    assert search.tables(search.bits(10**9)) < 5 * search.tables(search.bits(10**6))
+    assert ((a.cell == b.cell) | visits(a, b) | visits(b, a)).mean() >= recall
+    assert len(pivots.centres) == 100 and len(a.visits) < visited * 100 * 3_000
 
 
 def test_estimates_are_unbiased_and_within_their_bound():
@@ -71,7 +87,7 @@ def test_estimates_are_unbiased_and_within_their_bound():
     for seed in range(400):
         coder = RotationCoder(64, seed)
         codes, factors = coder.encode(pair[:1])
-        estimates.append(coder.estimate(codes, factors, pair[1:]).item())
+        estimates.append(coder.estimate(codes, factors, pair[1:] @ coder.rotation).item())
         assert 0.6 < coder.lowest_estimate(factors, 0.93, 1e-5).item() < estimates[-1]
     assert np.mean(estimates) == pytest.approx(0.93, abs=0.006)
 
@@ -83,7 +99,12 @@ def test_extreme_lengths_null_ids_and_repeated_rows(spark):
     assert rows(embedding_duplicates(corpus(spark, [], VECTORS))) == []
 
 
-def test_the_query_agrees_with_all_pairs(spark, medium_dir):
+def test_the_query_agrees_with_all_pairs(spark, table, medium_dir, tmp_path):
     vectors = stored_rows(medium_dir, "embeddings", "vec_id", "embedding", "label")
+    noise = np.random.default_rng(0).normal(0, 0.05, (100, 64))
+    for (vec_id, vector, label), shift in zip(vectors[:100], noise):
+        vectors.append((-1 - vec_id, np.float32(vector + shift).tolist(), label))
+    table(vectors, tables.EMBEDDINGS).write.parquet(tables.table_path(tmp_path, "embeddings"))
     expected = brute_force.embedding_duplicates(vectors)
-    assert rows(duplicate_embeddings(spark, medium_dir)) == expected
+    assert rows(duplicate_embeddings(spark, str(tmp_path))) == expected
+    assert 20 < sum(not kept for *_, kept in expected) < 80
