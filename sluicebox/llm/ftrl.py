@@ -1,11 +1,13 @@
-"""Multinomial logistic regression by follow-the-regularised-leader (McMahan et al., 2013).
+"""Sparse multinomial logistic regression by follow-the-regularised-leader (McMahan et al., 2013).
 
-In each epoch, every shard of the examples is learned from in its own task, and the changes that the
-shards make are averaged (McDonald, Hall and Mann, 2010).
+A class has weights only for the features that its own examples use, so neither the model nor its
+training state grows with features times classes. In each epoch, every shard of the examples streams
+through its own task, and the shards' changes are averaged (McDonald, Hall and Mann, 2010).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -13,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.kernels import text_slices
+from sluicebox.llm import ragged
+from sluicebox.llm.kernels import broadcast_model, text_slices
 
 # Turns texts into sparse rows of unit length: their features, values and offsets.
 Featuriser = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+# The temperatures between which the best one is interpolated.
+TEMPERATURES = np.geomspace(0.05, 20, 48)
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
@@ -25,6 +31,48 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Cells:
+    """The pairs of a feature and a class that have a weight. A feature's lie between two offsets."""
+
+    offsets: np.ndarray
+    classes: np.ndarray
+    n_classes: int
+
+    def of_row(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that a sparse row touches, and the value of each one's feature."""
+        starts = self.offsets.take(features)
+        counts = self.offsets[1:].take(features) - starts
+        return ragged.ranges(starts, counts), values.repeat(counts)
+
+    def by_class(self, cells: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """The sum of the cells' ``terms`` for each class."""
+        return np.bincount(self.classes.take(cells), terms, self.n_classes)
+
+    def only(self, kept: np.ndarray) -> "Cells":
+        """The cells that the mask ``kept`` marks."""
+        return Cells(ragged.offsets_of(kept)[self.offsets], self.classes[kept], self.n_classes)
+
+
+def _featurised(featurise: Featuriser, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            yield *featurise(batch["text"][rows]), batch["label"][rows].to_numpy()
+
+
+def _used_pairs(featurise: Featuriser, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for features, _, offsets, labels in _featurised(featurise, batches):
+        pairs = features.astype(np.int64) << 32 | labels.repeat(np.diff(offsets))
+        yield pa.record_batch([pa.array(pairs).unique()], ["pair"])
+
+
+def used_cells(examples: DataFrame, featurise: Featuriser, shape: tuple[int, int]) -> Cells:
+    """The cells, among ``shape`` features and classes, that some ``text`` and its ``label`` use."""
+    used = examples.mapInArrow(partial(_used_pairs, featurise), "pair bigint")
+    pairs = np.sort(used.distinct().toArrow()["pair"].to_numpy())
+    return Cells(pairs.searchsorted(np.arange(shape[0] + 1) << 32), pairs.astype(np.int32), shape[1])
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Step sizes, elastic-net penalties and division of work, for rows of unit length."""
@@ -41,60 +89,70 @@ class Ftrl:
         beyond = pull - np.clip(pull, -self.l1, self.l1)
         return -beyond / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
 
-    def _learn(self, state: np.ndarray, seen: np.ndarray, row: np.ndarray, label: int) -> None:
-        pull, before = state.take(seen, axis=1)
+    def _learn(self, cells: Cells, state: np.ndarray, row: tuple, label: int) -> None:
+        touched, values = cells.of_row(*row)
+        pull, before = state.take(touched, axis=1)
         weights = self.weights(pull, before)
-        error = softmax(row @ weights)
+        error = softmax(cells.by_class(touched, values * weights)).astype(np.float32)
         error[label] -= 1
-        gradient = np.outer(row, error)
+        gradient = values * error.take(cells.classes.take(touched))
         after = before + gradient**2
-        state[0, seen] = pull + gradient - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights
-        state[1, seen] = after
-
-    def _epoch(self, examples: DataFrame, featurise: Featuriser, state: np.ndarray) -> None:
-        start = examples.sparkSession.sparkContext.broadcast(state)
-
-        def learn_shard(shard: pa.Table) -> pa.Table:
-            own, shard = start.value.copy(), shard.sort_by("turn")
-            for part in (shard[rows] for rows in text_slices(shard["text"])):
-                features, values, offsets = featurise(part["text"].combine_chunks())
-                for (first, end), label in zip(pairwise(offsets), part["label"].to_pylist()):
-                    self._learn(own, features[first:end], values[first:end], label)
-            change = (own - start.value).reshape(2, -1)
-            cells = np.flatnonzero(change.any(axis=0))
-            return pa.table({"cell": cells, "pull": change[0, cells], "squares": change[1, cells]})
-
-        dealt = examples.withColumn("shard", F.pmod("turn", F.lit(self.shards)).cast("int"))
-        shards = dealt.repartitionById(self.shards, "shard").groupBy("shard")
-        changes = shards.applyInArrow(learn_shard, "cell bigint, pull float, squares float")
-        cells, *sums = changes.groupBy("cell").sum("pull", "squares").toArrow().columns
-        start.destroy()
-        state.reshape(2, -1)[:, cells.to_numpy()] += np.stack(sums) / self.shards
-
-    def fit(self, examples: DataFrame, featurise: Featuriser, shape: tuple[int, int]) -> np.ndarray:
-        """Weights per feature and class, in that ``shape``, from each ``text`` and its ``label``.
+        pull += gradient - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights
+        state[0, touched], state[1, touched] = pull, after
+
+    def _epoch(self, turns: DataFrame, featurise: Featuriser, cells: Cells, state: np.ndarray):
+        shared = broadcast_model(turns.sparkSession, (cells, state))
+
+        def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells, start = shared.value
+            own = start.copy()
+            for features, values, offsets, labels in _featurised(featurise, batches):
+                for (first, end), label in zip(pairwise(offsets), labels):
+                    self._learn(cells, own, (features[first:end], values[first:end]), label)
+            own -= start
+            changed = np.flatnonzero(own.any(axis=0))
+            yield pa.record_batch([changed, *own[:, changed]], ["cell", "pull", "squares"])
+
+        shard = F.pmod("turn", F.lit(self.shards)).cast("int")
+        shards = turns.repartitionById(self.shards, shard).sortWithinPartitions("turn")
+        changes = shards.mapInArrow(learn_shard, "cell bigint, pull float, squares float")
+        changed, *sums = changes.groupBy("cell").sum("pull", "squares").toArrow().columns
+        shared.destroy()
+        state[:, changed.to_numpy()] += np.stack(sums) / self.shards
+
+    def fit(
+        self, examples: DataFrame, featurise: Featuriser, shape: tuple[int, int]
+    ) -> tuple[Cells, np.ndarray]:
+        """The cells that keep a weight, and those weights, from each ``text`` and its ``label``.
 
         Each example's ``draw`` fixes its shard and its turn, so partitioning does not matter.
         """
-        state = np.zeros((2, *shape), np.float32)
+        cells = used_cells(examples.select("text", "label"), featurise, shape)
+        state = np.zeros((2, len(cells.classes)), np.float32)
         for epoch in range(self.epochs):
-            turn = F.xxhash64("draw", "label", F.lit(epoch))
-            self._epoch(examples.withColumn("turn", turn), featurise, state)
-        return self.weights(*state)
+            turn = F.xxhash64("draw", "label", F.lit(epoch)).alias("turn")
+            self._epoch(examples.select("text", "label", turn), featurise, cells, state)
+        weights = self.weights(*state)
+        return cells.only(weights != 0), weights[weights != 0]
+
+
+def calibration_sums(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """All that ``fit_temperature`` needs to know about some examples, in a form that adds up.
+
+    That is their number, and the sums of their label's logit, their mean logit, and the logit that
+    they expect at each of ``TEMPERATURES``.
+    """
+    expected = [(softmax(logits / temperature) * logits).sum() for temperature in TEMPERATURES]
+    own = logits[np.arange(len(labels)), labels].sum()
+    return np.array([len(labels), own, logits.mean(axis=1).sum(), *expected])
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of held-back ``logits`` with the least log loss (Guo et al., 2017).
+def fit_temperature(sums: np.ndarray) -> float:
+    """The divisor of held-back logits with the least log loss (Guo et al., 2017).
 
-    The labels are smoothed by one example, so that a flawless sample does not drive it to zero.
+    There the expected logit equals that of the labels. These are smoothed by one example, so that a
+    flawless sample does not drive the temperature to zero.
     """
-    count, classes = logits.shape
-    if not count or classes < 2:
-        return 1.0
-    targets = (np.eye(classes)[labels] * count + 1 / classes) / (count + 1)
-    low, high = 0.05, 20.0
-    for _ in range(30):
-        middle = np.sqrt(low * high)
-        overconfident = ((softmax(logits / middle) - targets) * logits).sum() > 0
-        low, high = (middle, high) if overconfident else (low, middle)
-    return float(middle)
+    count, own, mean, *expected = sums
+    target = (count * own + mean) / (count + 1)
+    return float(np.interp(-target, np.negative(expected), TEMPERATURES))

@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.llm import ragged
-from sluicebox.llm.ftrl import Ftrl, fit_temperature, softmax
-from sluicebox.llm.kernels import (
-    broadcast_model,
-    clean_text,
-    over_texts,
-    text_slices,
-)
+from sluicebox.llm.ftrl import Cells, Ftrl, calibration_sums, fit_temperature, softmax
+from sluicebox.llm.kernels import broadcast_model, clean_text, over_texts, text_slices
+from sluicebox.operators.skew import lookup_join
 from sluicebox.sources.scratch import literal_table, materialize, release
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-# Weights in the largest model; its training state is broadcast.
-MAX_WEIGHTS = 1 << 25
 # One example in so many is held back to fit the temperature.
 CALIBRATION_SHARE = 5
 # The odd number nearest to 2^32 divided by the golden ratio.
@@ -83,18 +77,22 @@ def tfidf_rows(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Weights per n-gram and language. The space, which every row has, serves as the intercept."""
+    """Sparse weights of n-grams and languages. The space, in every row, is the intercept."""
 
     languages: list[str]
     idf: np.ndarray
+    cells: Cells
     weights: np.ndarray
     temperature: float = 1.0
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language, before calibration."""
         features, values, offsets = tfidf_rows(texts, self.idf)
-        rows = (slice(*span) for span in pairwise(offsets.tolist()))
-        return np.array([values[row] @ self.weights.take(features[row], 0) for row in rows], float)
+        logits = np.zeros((len(texts), len(self.languages)))
+        for row, (first, end) in enumerate(pairwise(offsets.tolist())):
+            touched, repeated = self.cells.of_row(features[first:end], values[first:end])
+            logits[row] = self.cells.by_class(touched, repeated * self.weights.take(touched))
+        return logits
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """The likeliest language, the first in order on a tie, and its probability."""
@@ -106,37 +104,43 @@ class LanguageModel:
         return [np.where(has_letter, best, UNDETERMINED), chances.max(axis=1) * has_letter]
 
 
-def _frequencies(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    documents = np.zeros(1 << bits, np.int64)
+def _tallies(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The draw of each text under its language, then each n-gram's documents under none."""
+    documents, names = np.zeros(1 << bits, np.int64), ["lang", "key", "documents"]
     for batch in batches:
         for rows in text_slices(batch["text"]):
             np.add.at(documents, gram_counts(batch["text"][rows], bits)[0], 1)
+        yield pa.record_batch([batch["lang"], batch["draw"], np.ones(len(batch), np.int64)], names)
     seen = np.flatnonzero(documents)
-    yield pa.record_batch([seen, documents[seen]], ["feature", "documents"])
+    yield pa.record_batch([pa.nulls(len(seen), pa.string()), seen, documents[seen]], names)
 
 
-def _inverse_frequencies(docs: DataFrame, bits: int) -> np.ndarray:
-    """Smoothed inverse document frequencies over all ``docs``, each task sending one tally."""
-    tallies = docs.select(clean_text().alias("text")).mapInArrow(
-        partial(_frequencies, bits), "feature bigint, documents bigint"
-    )
-    features, counts = tallies.groupBy("feature").sum("documents").toArrow().columns
+def _corpus_counts(labelled: DataFrame, bits: int) -> tuple[np.ndarray, list[tuple[str, int]]]:
+    """Smoothed inverse document frequencies, and each language's distinct texts, in one pass."""
+    fields = "lang string, key bigint, documents bigint"
+    tallies = labelled.mapInArrow(partial(_tallies, bits), fields)
+    distinct = tallies.groupBy("lang", "key").agg(F.sum("documents").alias("documents"))
+    keyed = distinct.groupBy("lang", F.expr("IF(lang IS NULL, key, 0) AS feature"))
+    totals = keyed.agg(F.expr("sum(IF(lang IS NULL, documents, 1)) AS texts")).toArrow()
+    grams, languages = totals.filter(totals["lang"].is_null()), totals.drop_null().to_pydict()
     documents = np.zeros(1 << bits)
-    documents[features.to_numpy()] = counts.to_numpy()
-    return (1 + np.log((1 + documents.max()) / (1 + documents))).astype(np.float32)
+    documents[grams["feature"].to_numpy()] = grams["texts"].to_numpy()
+    idf = (1 + np.log((1 + documents.max()) / (1 + documents))).astype(np.float32)
+    return idf, sorted(zip(languages["lang"], languages["texts"]))
 
 
 def _temperature(model: LanguageModel, examples: DataFrame) -> float:
     shared = broadcast_model(examples.sparkSession, model)
 
-    def logits(texts: pa.Array) -> list[pa.Array]:
-        return [ragged.matrix_rows(shared.value.logits(texts))]
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            sums = calibration_sums(shared.value.logits(part["text"]), part["label"].to_numpy())
+            yield pa.record_batch([np.arange(len(sums)), sums], ["term", "total"])
 
-    scored = examples.select("label", over_texts(logits, "logits array<double>")["logits"])
-    labels, rows = scored.toArrow().columns
+    parts = examples.select("text", "label").mapInArrow(measure, "term bigint, total double")
+    sums = parts.groupBy("term").sum("total").toArrow().sort_by("term")[1].to_numpy()
     shared.destroy()
-    matrix = pc.list_flatten(rows).to_numpy().reshape(-1, len(model.languages))
-    return fit_temperature(matrix, labels.to_numpy())
+    return fit_temperature(sums) if len(sums) else 1.0
 
 
 def fit_languages(
@@ -150,29 +154,28 @@ def fit_languages(
 
     Document frequencies cover all other rows. The weights and the temperature are fitted on a
     sample of, on average, at most ``examples_per_language`` distinct texts per language, drawn by
-    their hashes. With nothing to learn from, the model calls every text undetermined.
+    their hashes. There may be any number of languages: each adds 8 bytes to the model for every
+    n-gram of its own sample, of which hashing leaves at most 2 to the power of ``bits``. With
+    nothing to learn from, as in an empty table, the model calls every text undetermined.
     """
-    spark, most = docs.sparkSession, MAX_WEIGHTS >> bits
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL")
-    labelled = labelled.where(F.col("text").rlike(r"\pL")).withColumn("draw", F.xxhash64("text"))
-    sizes = sorted(labelled.groupBy("lang").agg(F.count_distinct("draw")).take(most + 1))
-    if len(sizes) > most:
-        raise ValueError(f"over {most} languages need a model with fewer than {bits} bits")
-    idf = _inverse_frequencies(labelled, bits)
+    lettered = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\pL"))
+    labelled = lettered.select("lang", clean_text().alias("text"), F.xxhash64("text").alias("draw"))
+    idf, sizes = _corpus_counts(labelled, bits)
     if not sizes:
-        return LanguageModel([], idf, np.zeros((len(idf), 0), np.float32))
+        return LanguageModel([], idf, Cells(np.zeros(len(idf) + 1, int), np.empty(0), 0), idf[:0])
 
     shares = [(lang, label, examples_per_language / n) for label, (lang, n) in enumerate(sizes)]
-    shares = F.broadcast(literal_table(spark, shares, "lang string, label int, share double"))
-    drawn = labelled.join(shares, "lang").where(uniform_draw(seed, F.col("draw")) <= F.col("share"))
-    examples = materialize(drawn.dropDuplicates(["label", "draw"]).withColumn("text", clean_text()))
+    shares = literal_table(docs.sparkSession, shares, "lang string, label int, share double")
+    is_drawn = uniform_draw(seed, F.col("draw")) <= F.col("share")
+    drawn = lookup_join(labelled, shares, ["lang"]).where(is_drawn)
+    examples = materialize(drawn.dropDuplicates(["label", "draw"]))
     # A language with only a few texts gives all of them to the weights.
     spare = F.col("share") < examples_per_language / CALIBRATION_SHARE
     held_back = spare & (F.col("draw") % CALIBRATION_SHARE == 0)
 
     featurise = partial(tfidf_rows, idf=idf)
-    weights = learner.fit(examples.where(~held_back), featurise, (len(idf), len(sizes)))
-    model = LanguageModel([lang for lang, _ in sizes], idf, weights)
+    learned = learner.fit(examples.where(~held_back), featurise, (len(idf), len(sizes)))
+    model = LanguageModel([lang for lang, _ in sizes], idf, *learned)
     model = replace(model, temperature=_temperature(model, examples.where(held_back)))
     release(examples)
     return model
@@ -186,8 +189,9 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row, ``doc_id``, the ``lang_pred`` of its whole ``text`` and its calibrated ``score``.
 
-    A null text, or one without a letter, is ``und`` with score 0. Rows with a null or repeated id
-    are answered like any other.
+    A null text, or one without a letter, is ``und`` with score 0, and a tie goes to the language
+    that sorts first. Rows with a null or repeated id are answered like any other, further columns
+    are not read, and an empty table gives no rows.
     """
     found = _prediction(docs, model).alias("found")
     return docs.select("doc_id", found).select("doc_id", "found.*")

@@ -1,16 +1,21 @@
 """Character n-grams, the learner, calibration and held-out languages."""
 
-from collections import Counter
+import math
+import random
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from sluicebox.llm import language
-from sluicebox.llm.ftrl import Ftrl, fit_temperature, softmax
+import corpus_pipeline
+from sluicebox.llm import ragged
+from sluicebox.llm.ftrl import Ftrl, calibration_sums, fit_temperature, softmax
 from sluicebox.llm.language import fit_languages, gram_counts, identify_languages, keep_identified
 from sluicebox.llm.queries import document_languages
+from sluicebox.llm.tables import SCHEMAS
+from sluicebox.sources.tables import table_path
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored_rows
 from tests.support import rows
 
@@ -25,6 +30,12 @@ def examples(count: int, first_seed: int = 0) -> list[tuple]:
     return [(n, prose(12, s, syllables=SYLLABLES[lang]), lang) for n, (s, lang) in enumerate(pairs)]
 
 
+def dense(model) -> np.ndarray:
+    weights = np.zeros((len(model.idf), len(model.languages)))
+    weights[ragged.owners(model.cells.offsets), model.cells.classes] = model.weights
+    return weights
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     ignored = [(900, "kati", None), (901, None, "dd"), (902, "123", "dd")]
@@ -64,7 +75,7 @@ def test_odd_rows_and_whole_texts(spark, model):
 
 def test_the_model_ignores_partitioning_and_the_l1_penalty_thins_it(spark, model):
     docs = corpus(spark, [*examples(5), *examples(25)], DOCS).repartition(7)
-    assert fit_languages(docs, bits=14).weights == pytest.approx(model.weights, abs=1e-4)
+    assert np.allclose(dense(fit_languages(docs, bits=14)), dense(model), rtol=0, atol=1e-4)
     sparse = fit_languages(docs, bits=14, learner=Ftrl(l1=0.1))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
 
@@ -73,18 +84,75 @@ def test_the_temperature_undoes_overconfidence():
     draws = np.random.default_rng(0)
     logits = draws.normal(size=(5000, 3)) * 2
     labels = np.array([draws.choice(3, p=chances) for chances in softmax(logits)])
-    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.1)
+    assert fit_temperature(calibration_sums(3 * logits, labels)) == pytest.approx(3, rel=0.1)
 
 
-def test_no_language_one_language_and_too_many(spark, monkeypatch):
+def test_no_language_and_one_language(spark):
     docs, empty = corpus(spark, [(1, "kati", "aa")], DOCS), corpus(spark, [], DOCS)
     assert rows(identify_languages(docs, fit_languages(empty))) == [(1, "und", 0.0)]
     single = fit_languages(docs, bits=10)
     assert rows(identify_languages(docs, single)) == [(1, "aa", 1.0)]
     assert rows(identify_languages(empty, single)) == []
-    monkeypatch.setattr(language, "MAX_WEIGHTS", 2 << 10)
-    with pytest.raises(ValueError):
-        fit_languages(corpus(spark, examples(1), DOCS), bits=10)
+
+
+def plain_rows(texts: list[str]) -> list[dict[str, float]]:
+    padded = [f" {text} " for text in texts]
+    counts = [
+        Counter(own[i : i + n] for n in range(1, 5) for i in range(len(own) - n + 1))
+        for own in padded
+    ]
+    holders = Counter(gram for own in counts for gram in own)
+    idf = {gram: 1 + math.log((1 + len(texts)) / (1 + n)) for gram, n in holders.items()}
+    raw = [{gram: (1 + math.log(n)) * idf[gram] for gram, n in own.items()} for own in counts]
+    return [{gram: x / math.hypot(*own.values()) for gram, x in own.items()} for own in raw]
+
+
+def plain_ftrl(turns: list[tuple[dict, str]], learner: Ftrl):
+    """Learn from one example after another, and return the function that gives probabilities."""
+    cells = {(gram, lang) for row, lang in turns for gram in row}
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(cell: tuple) -> float:
+        shrunk = math.copysign(max(abs(z[cell]) - learner.l1, 0), z[cell])
+        return -shrunk / ((learner.smoothing + math.sqrt(n[cell])) / learner.rate + learner.l2)
+
+    def chances(row: dict) -> dict[str, float]:
+        logits = [sum(x * weight((gram, lang)) for gram, x in row.items()) for lang in SYLLABLES]
+        return dict(zip(SYLLABLES, np.exp(logits) / np.exp(logits).sum()))
+
+    for row, truth in turns:
+        for lang, chance in chances(row).items():
+            for cell in cells.intersection((gram, lang) for gram in row):
+                gradient = row[cell[0]] * (chance - (lang == truth))
+                sigma = (math.sqrt(n[cell] + gradient**2) - math.sqrt(n[cell])) / learner.rate
+                z[cell] += gradient - sigma * weight(cell)
+                n[cell] += gradient**2
+    return chances
+
+
+def test_scores_equal_those_of_plain_tfidf_and_ftrl(spark):
+    given, learner = examples(3), Ftrl(l1=0.02, l2=0.05, epochs=2, shards=1)
+    docs, vectors = corpus(spark, given, DOCS), plain_rows([text for _, text, _ in given])
+    label = "int(array_position(array('aa', 'bb', 'cc'), lang) - 1)"
+    draws = (f"xxhash64(xxhash64(text), {label}, {epoch})" for epoch in range(learner.epochs))
+    order = [n for draw in draws for _, n in rows(docs.selectExpr(draw, "doc_id"))]
+    chances = plain_ftrl([(vectors[n], given[n][2]) for n in order], learner)
+    found = rows(identify_languages(docs, fit_languages(docs, bits=20, learner=learner)))
+    for (_, lang, score), expected in zip(found, map(chances, vectors), strict=True):
+        assert lang == max(expected, key=expected.get)
+        assert score == pytest.approx(expected[lang], abs=1e-5)
+
+
+def test_two_hundred_languages_pass_the_query_and_the_pipeline_stage(spark, table, tmp_path):
+    draws, syllables = random.Random(0), [c + v for c in "bdfgklmnprstvz" for v in "aeiouäöü"]
+    tongues = [" ".join(draws.sample(syllables, 5)) for _ in range(200)]
+    texts = [prose(20, n, syllables=tongues[n % 200]) for n in range(3_000)]
+    records = [(n, text, f"l{n % 200}", None, None) for n, text in enumerate(texts)]
+    docs = table(records, SCHEMAS["documents"])
+    docs.write.parquet(table_path(tmp_path, "documents"))
+    found = document_languages(spark, str(tmp_path)).where("held_out").collect()
+    assert np.mean([row.lang_pred == f"l{row.doc_id % 200}" for row in found]) >= 0.99
+    assert corpus_pipeline.identify_language(spark, docs, "").count() >= 0.99 * len(records)
 
 
 def test_the_query_is_right_on_held_out_documents(spark, medium_dir):
