@@ -28,6 +28,10 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or []
         return [status.getPath().toString() for status in matches]
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry called ``name``."""
+        return self._fs.exists(self._child(name))
+
     def touch(self, name: str) -> None:
         """Create an empty file; it is an error if it exists."""
         self._fs.create(self._child(name), False).close()

@@ -17,15 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluicebox.session import run_concurrently
+from sluicebox.session import estimated_bytes, run_concurrently
 from sluicebox.sources.filesystem import Folder
-from sluicebox.sources.scratch import scratch_path
+from sluicebox.sources.scratch import materialize, scratch_path, scratch_scope
 
 MARKER = "_COMMITTED"
 EARLIER = ".earlier"
 # A long-running writer removes its own superseded files once they are this many commits old.
 KEPT_COMMITS = 32
-BUCKETS = 1024
+# The size of the folders into which a bucketed table is divided, however large it is.
+BUCKET_BYTES = 8 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 # The number of a commit and the name of a folder in it.
@@ -79,13 +80,14 @@ class AppendTable(Table):
 class MergeTable(Table):
     """A table into which each commit merges rows by key, using the aggregation ``merge``.
 
-    Files are sorted by the column ``sorted_by``, so that a filter on it skips most of each, or by a
-    hash of the column ``bucketed_by``, so that reading a few of its keys does.
+    Files are sorted by the column ``sorted_by``, so that a filter on it skips most of each. With
+    ``bucketed_by``, each part is divided into folders of bounded size by a hash of those columns.
+    Reading some keys then opens one folder per key and part, whatever the size of the table.
     """
 
     merge: Transform
     sorted_by: str | None = None
-    bucketed_by: str | None = None
+    bucketed_by: tuple[str, ...] = ()
     fan_in: int = 2
 
     def parts(self, commit: int) -> list[Part]:
@@ -94,15 +96,19 @@ class MergeTable(Table):
     def combine(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows)
 
-    def bucket(self) -> Column:
-        """The bucket of a row's key."""
-        return F.pmod(F.xxhash64(self.bucketed_by), F.lit(BUCKETS))
+    def bucket(self, bits: int) -> Column:
+        """The bucket of a row's key, in a part that is divided by so many ``bits`` of the hash."""
+        return F.shiftrightunsigned(F.xxhash64(*self.bucketed_by), 64 - bits)
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are written."""
-        if self.bucketed_by:
-            return rows.withColumn("_bucket", self.bucket()).sortWithinPartitions("_bucket")
-        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+    def write_part(self, rows: DataFrame, size: int, path: str) -> None:
+        """Write merged ``rows`` that take no more than about ``size`` bytes."""
+        bits = (size // BUCKET_BYTES).bit_length() if self.bucketed_by else 0
+        folders = {"_bits": F.lit(bits), "_bucket": self.bucket(bits)} if bits else {}
+        if folders:
+            rows = rows.withColumns(folders).hint("rebalance", "_bucket")
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*folders, self.sorted_by)
+        rows.write.parquet(path, partitionBy=list(folders) or None)
 
 
 def newest(keys: Sequence[str], rising: str) -> Transform:
@@ -151,10 +157,9 @@ class Store:
         Given ``keys``, only the rows that match one of them are picked, before parts are merged.
         """
         parts = table.parts(self.version)
-        if keys is not None and parts and getattr(table, "bucketed_by", None) in keys.columns:
-            (touched,) = keys.agg(F.collect_set(table.bucket())).first()
-            rows = self._scan(f"{table.schema}, _bucket bigint", parts)
-            rows = rows.where(f"_bucket IN ({', '.join(map(str, [-1, *touched]))})").drop("_bucket")
+        bucketed_by = set(getattr(table, "bucketed_by", ()))
+        if keys is not None and bucketed_by and bucketed_by <= set(keys.columns):
+            rows = self._load(table.schema, self._buckets(table, parts, keys))
         else:
             rows = self._scan(table.schema, parts)
         if keys is not None:
@@ -192,13 +197,13 @@ class Store:
         columns, absorbed = StructType.fromDDL(table.schema), sorted(before - after)
         rows, path = rows.to(columns), f"{self._root.path}/{self._draft}/{table.name}"
         if isinstance(table, MergeTable):
-            merged = table.combine(self._scan(table.schema, absorbed).union(rows))
-            rows = table.arranged(merged.to(columns))
-        elif isinstance(table, AppendTable) and absorbed:
-            self._scan(table.schema, absorbed).hint("rebalance").write.parquet(path + EARLIER)
-        rows.write.parquet(path)
+            self._merge(table, self._scan(table.schema, absorbed), rows, path)
+        else:
+            if isinstance(table, AppendTable) and absorbed:
+                self._scan(table.schema, absorbed).hint("rebalance").write.parquet(path + EARLIER)
+            rows.write.parquet(path)
         self._written.setdefault(table, set()).update(after - before)
-        return self.spark.read.schema(columns).parquet(path)
+        return self._load(table.schema, [path])
 
     def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Make several independent writes side by side."""
@@ -224,13 +229,43 @@ class Store:
         names = (path.rpartition("/")[2] for path in self._root.glob(f"{folder}/*"))
         return {name.removesuffix(EARLIER) for name in names} - {MARKER}
 
-    def _scan(self, schema: str, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return self.spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
-        if not all(self._folder(commit) for commit, _ in parts):
+    def _location(self, part: Part) -> str:
+        commit, name = part
+        if not self._folder(commit):
             raise RuntimeError(f"{self._root.path} has missing commits")
-        paths = [f"{self._root.path}/{self._folder(commit)}/{name}" for commit, name in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return f"{self._folder(commit)}/{name}"
+
+    def _load(self, schema: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).select().to(StructType.fromDDL(schema)).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _scan(self, schema: str, parts: list[Part]) -> DataFrame:
+        return self._load(schema, [f"{self._root.path}/{self._location(part)}" for part in parts])
+
+    def _buckets(self, table: MergeTable, parts: list[Part], keys: DataFrame) -> list[str]:
+        """The folders that can hold any of the ``keys``. A small part is a single folder."""
+        paths, divided = [], {}
+        for location in map(self._location, parts):
+            found = self._root.glob(f"{location}/_bits=*")
+            divided |= {path: int(path.rpartition("=")[2]) for path in found}
+            paths += [] if found else [f"{self._root.path}/{location}"]
+        if divided:
+            finest = max(divided.values())
+            touched = keys.select(table.bucket(finest)).distinct().toArrow()[0].to_pylist()
+            for path, bits in divided.items():
+                folder = Folder(self.spark, path)
+                names = {f"_bucket={bucket >> (finest - bits)}" for bucket in touched}
+                paths += [f"{path}/{name}" for name in sorted(names) if folder.has(name)]
+        return paths
+
+    def _merge(self, table: MergeTable, earlier: DataFrame, rows: DataFrame, path: str) -> None:
+        with scratch_scope():
+            # Only stored rows have a known size, and the size decides the number of buckets.
+            if table.bucketed_by and estimated_bytes(rows) > BUCKET_BYTES:
+                rows = materialize(rows)
+            merged = table.combine(earlier.union(rows)).to(StructType.fromDDL(table.schema))
+            table.write_part(merged, estimated_bytes(earlier) + estimated_bytes(rows), path)
 
     def _discard_superseded(self) -> None:
         oldest = max(self.version - KEPT_COMMITS, 0)

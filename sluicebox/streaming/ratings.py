@@ -30,14 +30,14 @@ def _requests_added(rows: DataFrame) -> DataFrame:
 
 
 CURRENT_RATINGS = MergeTable(
-    "ratings", f"{tables.RATINGS}, line_id bigint", latest_ratings, bucketed_by="user_id"
+    "ratings", f"{tables.RATINGS}, line_id bigint", latest_ratings, bucketed_by=tuple(PAIR)
 )
 # Counting each value of stars lets a rating be taken back exactly, as a float total would not.
 TALLIES = MergeTable(
     "tallies",
     "business_id string, stars double, ratings bigint",
     _tallied,
-    bucketed_by="business_id",
+    bucketed_by=("business_id",),
 )
 MEANS = MergeTable(
     "means",
@@ -55,7 +55,8 @@ def start_rating_means(spark: SparkSession, spec: StreamSpec) -> StreamingQuery:
     """Keep each business's mean current as rating lines arrive, in any order.
 
     A line that supersedes a stored rating adds the new stars and takes back the old ones, so the
-    other ratings of a popular business are never added up again.
+    other ratings of a popular business are never added up again. A batch reads only the buckets of
+    its own pairs and businesses, whose size stays the same as the tables grow.
     """
 
     def step(batch: DataFrame, store: Store) -> None:

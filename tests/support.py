@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators import itemsets, sampling, similarity, skew, support, vector_spaces
+from sluicebox.sources import store
 from sluicebox.sources.tables import SCHEMAS, table_path
 
 
@@ -105,6 +106,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(similarity, "LONG_HISTORY", 12)
         patch.setattr(itemsets, "MIN_CHUNK_WORDS", 10)
         patch.setattr(sampling, "MAX_MERGED_ROWS", 0)
+        patch.setattr(store, "BUCKET_BYTES", 2_000)
         yield
 
 

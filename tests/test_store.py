@@ -1,6 +1,8 @@
 """Atomic commits, merging by key, and the shared folder."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 from types import SimpleNamespace
 
 import pytest
@@ -59,13 +61,21 @@ def test_a_long_history_is_opened_and_read_through_few_paths(spark, table, tmp_p
     assert len(list(tmp_path.glob("*/*/log*"))) == 6
 
 
-def test_a_few_keys_are_read_from_their_buckets_only(spark, table, tmp_path):
-    bucketed, store = replace(SUMS, bucketed_by="key"), Store(spark, str(tmp_path))
-    for _ in range(3):
-        store.save(bucketed, spark.range(5000).selectExpr("string(id) AS key", "id AS n"))
-    picked = store.read(bucketed, table([("7",), ("4000",), ("absent",)], "key string"))
-    assert rows(picked) == [("4000", 12_000), ("7", 21)]
-    assert "PushedFilters: [In(_bucket" in final_plan(picked)
+def test_the_bytes_read_for_a_few_keys_do_not_follow_the_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("sluicebox.sources.store.BUCKET_BYTES", 16_000)
+    bucketed = replace(SUMS, bucketed_by=("key",))
+
+    def file_bytes(df) -> int:
+        return sum(Path(urlparse(name).path).stat().st_size for name in df.inputFiles())
+
+    for size in (5_000, 50_000):
+        store = Store(spark, str(tmp_path / str(size)))
+        for count in (size, size, 10):
+            store.save(bucketed, spark.range(count).selectExpr("string(id) AS key", "id AS n"))
+        picked = store.read(bucketed, table([("7",), ("4000",), ("absent",)], "key string"))
+        assert rows(picked) == [("4000", 8_000), ("7", 21)]
+        assert file_bytes(picked) < 3 * 16_000 and store.read(bucketed).count() == size
+    assert file_bytes(picked) < file_bytes(store.read(bucketed)) / 10
 
 
 def test_a_scope_frees_what_was_made_inside_it(spark):
