@@ -2,20 +2,17 @@
 
 A long document is far from everything, so a start that favours distant documents ends up with
 clusters of one. Here a seeded sample of fixed size is grouped by direction instead, and the means
-of the groups are the start (Cutting et al., 1992; Bradley and Fayyad, 1998). The sample is
-collected as hashed sketches, so neither the corpus nor the vocabulary affects its size.
+of the groups are the start (Cutting et al., 1992; Bradley and Fayyad, 1998). The grouping works on
+hashed sketches, so neither the corpus nor the vocabulary affects its cost. Each cluster that is to
+be split has its own sample and its own task, and no sample reaches the driver.
 """
 
-from collections import Counter
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.centroids import compute_centroids
 from sluicebox.operators.sampling import sample_exact
-from sluicebox.operators.vector_spaces import unpivot
-from sluicebox.sources.scratch import literal_table, materialize
 
 SAMPLED_DOCUMENTS = 1000
 SKETCH_WIDTH = 1024
@@ -49,37 +46,43 @@ def _grouping(points: np.ndarray, k: int, draws: np.random.Generator) -> tuple[f
     return distances.min(axis=0).sum(), labels
 
 
-def _sketches(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The ``(parent, doc_id)`` of the sampled documents, and their points."""
-    entries = unpivot(sample, "parent", "doc_id").selectExpr(
-        "parent",
-        "doc_id",
-        f"pmod(nvl(term, 0), {SKETCH_WIDTH}) AS axis",
-        "IF(xxhash64(term) < 0, -weight, weight) AS weight",
-    )
-    cells = entries.groupBy("parent", "doc_id", "axis").sum("weight").toArrow()
-    parents, ids, axes, weights = (column.to_numpy() for column in cells.columns)
-    _, first, rows = np.unique(ids, return_index=True, return_inverse=True)
-    sketches = np.zeros((len(first), SKETCH_WIDTH))
-    sketches[rows, axes] = weights
+def _points(sample: pa.RecordBatch) -> np.ndarray:
+    """The directions of the documents' sketches, and a last axis for their lengths."""
+    terms, weights = (sample[name].flatten().to_numpy() for name in ("indices", "signed"))
+    sketches = np.zeros((len(sample), SKETCH_WIDTH))
+    np.add.at(sketches, (sample["indices"].value_parent_indices(), terms % SKETCH_WIDTH), weights)
     lengths = np.linalg.norm(sketches, axis=1, keepdims=True)
     directions = sketches / np.where(lengths > 0, lengths, 1)
-    points = np.hstack([directions, LENGTH_WEIGHT * np.log1p(lengths)])
-    return np.column_stack([parents[first], ids[first]]), points
+    return np.hstack([directions, LENGTH_WEIGHT * np.log1p(lengths)])
+
+
+def _means(sample: pa.RecordBatch, labels: np.ndarray, first_id: int) -> pa.Table:
+    """The centroid of each group. A null term keeps one without any terms present."""
+    owner, sizes = labels[sample["indices"].value_parent_indices()], np.bincount(labels)
+    empty = np.setdiff1d(labels, owner)
+    entries = {
+        "cluster_id": first_id + np.append(owner, empty),
+        "term": pa.concat_arrays([sample["indices"].flatten(), pa.nulls(len(empty), pa.int64())]),
+        "weight": np.append(sample["weights"].flatten() / sizes[owner], np.zeros(len(empty))),
+    }
+    by_cell = pa.table(entries).group_by(["cluster_id", "term"], use_threads=False)
+    return by_cell.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "weight"})
 
 
 def grouped_start(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     """Up to ``k`` centroids for the vectors of each ``parent``, with ids from ``parent * k`` on."""
-    size = max(SAMPLED_DOCUMENTS, 8 * k)
-    by_parent = ["parent"] if "parent" in vectors.columns else []
-    sample = materialize(sample_exact(vectors, "doc_id", size, seed, by_parent))
-    keys, points = _sketches(sample if by_parent else sample.withColumn("parent", F.lit(0)))
-    members = []
-    for parent in np.unique(keys[:, 0]).tolist():
-        own, draws = keys[:, 0] == parent, np.random.default_rng([seed % 2**64, parent])
-        attempts = [_grouping(points[own], k, draws) for _ in range(ATTEMPTS)]
+
+    def start_of_parent(rows: pa.Table) -> pa.Table:
+        (sample,) = rows.sort_by("doc_id").combine_chunks().to_batches()
+        parent, points = sample["parent"][0].as_py(), _points(sample)
+        draws = np.random.default_rng([seed % 2**64, parent])
+        attempts = [_grouping(points, k, draws) for _ in range(ATTEMPTS)]
         _, labels = min(attempts, key=lambda attempt: round(attempt[0], 9))
-        members += zip(keys[own, 1].tolist(), (parent * k + labels).tolist())
-    groups = literal_table(vectors.sparkSession, members, "doc_id bigint, cluster_id bigint")
-    labelled = unpivot(sample.join(F.broadcast(groups), "doc_id"), "cluster_id")
-    return compute_centroids(labelled, Counter(cluster for _, cluster in members))
+        return _means(sample, labels, parent * k)
+
+    by_parent = ["parent"] if "parent" in vectors.columns else []
+    sample = sample_exact(vectors, "doc_id", max(SAMPLED_DOCUMENTS, 8 * k), seed, by_parent)
+    signed = "zip_with(indices, weights, (term, x) -> IF(xxhash64(term) < 0, -x, x)) AS signed"
+    parent = "parent" if by_parent else "0L AS parent"
+    groups = sample.selectExpr(parent, "doc_id", "indices", "weights", signed).groupBy("parent")
+    return groups.applyInArrow(start_of_parent, "cluster_id bigint, term bigint, weight double")
