@@ -9,9 +9,14 @@ def seeded_digest(seed: int, key: Column) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
 
 
+def digest_number(digest: Column) -> Column:
+    """The first 60 bits of a hex digest, as a non-negative BIGINT."""
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+
+
 def seeded_hash(seed: int, key: Column) -> Column:
-    """The first 60 bits of the seeded digest, as a non-negative BIGINT."""
-    return F.conv(F.substring(seeded_digest(seed, key), 1, 15), 16, 10).cast("long")
+    """The seeded digest as a number."""
+    return digest_number(seeded_digest(seed, key))
 
 
 def uniform_draw(seed: int, key: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.operators.als import als_fit, als_predict, als_recommend
+from sluicebox.operators.blend import FOLDS, blend_recommenders
 from sluicebox.operators.cold_start import COLD_KINDS
 from sluicebox.operators.evaluation import error_histogram, join_truth
 from sluicebox.operators.item_cf import item_cf_fit, item_cf_predict, item_cf_recommend
@@ -72,6 +73,26 @@ def evaluate_ratings(
     return _report_errors(test, predict(recommender, train, test), output_path)
 
 
+def write_blend(train: DataFrame, test: DataFrame, path: str, folds: int = FOLDS) -> DataFrame:
+    """Return ``blend_recommenders``, and write its predictions of the test pairs."""
+    blended = blend_recommenders(train, test, folds)
+    write_predictions(blended.where("source = 'test'"), path)
+    return blended
+
+
+def blend_ratings(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_path: str,
+    folds: int = FOLDS,
+    strict: bool = False,
+) -> DataFrame:
+    """Write a prediction for every test pair by a cross-validated blend of both recommenders."""
+    train, test = read_ratings(spark, train_path, strict), read_requests(spark, test_path, strict)
+    return write_blend(train, test, output_path, folds)
+
+
 def judge_lists(train: DataFrame, test: DataFrame, output_path: str, length: int = 10) -> DataFrame:
     """Return ``list_quality`` of both recommenders, and write their means as CSV with a header."""
     matrix = rating_matrix(train)
