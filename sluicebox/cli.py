@@ -15,10 +15,13 @@ COMMANDS: dict[str, Callable] = {
     "salaries": pay_reports.report_salaries,
     "predict": recommenders.predict_ratings,
     "evaluate": recommenders.evaluate_ratings,
+    "blend": recommenders.blend_ratings,
     "list-quality": recommenders.report_list_quality,
     "itemsets": itemsets.report_itemsets,
     "lloyd": clustering.report_lloyd_clusters,
     "cluster": clustering.report_learned_clusters,
+    "cluster-model": clustering.store_cluster_model,
+    "label": clustering.label_reviews,
     "reservoir": live_feed.run_reservoir_report,
     "bloom": live_feed.run_bloom_audit,
     "load": ingest.load_files,

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.operators import kmeans
+from sluicebox.operators.cluster_model import CENTROIDS, ClusterModel
 from sluicebox.operators.features import FEATURE_KINDS, Features, text_features
-from sluicebox.sources import tables
-from sluicebox.sources.readers import read_corpus
+from sluicebox.sources.readers import read_basket_pairs, read_corpus
 from sluicebox.sources.scratch import materialize
-from sluicebox.sources.store import Store, Table
+from sluicebox.sources.store import Store
 from sluicebox.sources.writers import read_cluster_report, write_cluster_report
 
 # The algorithms that learn their own starts, and their titles in the report.
@@ -19,7 +19,6 @@ ALGORITHMS = {
     "kmeans": (kmeans.kmeans, "K-Means"),
     "bisecting": (kmeans.bisecting_kmeans, "Bisecting K-Means"),
 }
-CENTROIDS = Table("centroids", tables.CENTROIDS)
 
 
 def report_lloyd_clusters(
@@ -68,6 +67,34 @@ def report_learned_clusters(
     return assignment.withColumns({"cluster_id": F.col("cluster_id").cast("int"), "wsse": wsse})
 
 
+def store_cluster_model(
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    k: int = 5,
+    max_iter: int = 20,
+    file_format: str = "text",
+) -> None:
+    """Learn TF-IDF clusters, and store vocabulary, term weights and centroids as one model."""
+    corpus = read_corpus(spark, input_path, file_format)
+    ClusterModel.fit(corpus, k, max_iter).save(Store(spark, model_path))
+
+
+def write_labels(uses: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Label the reviews of ``(review, word)`` rows from a stored model, and write that table."""
+    spark = uses.sparkSession
+    labels = ClusterModel.load(Store(spark, model_path)).label(uses)
+    labels.write.parquet(output_path)
+    return spark.read.schema(labels.schema).parquet(output_path)
+
+
+def label_reviews(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str, strict: bool = False
+) -> DataFrame:
+    """Write the nearest stored cluster of each review in files of ``review,word`` lines."""
+    return write_labels(read_basket_pairs(spark, input_path, strict), model_path, output_path)
+
+
 def resumable_kmeans(
     features: Features, start: DataFrame, store: Store, updates: int = 19, save_every: int = 5
 ) -> DataFrame:

@@ -66,12 +66,17 @@ def build_vocabulary(counts: DataFrame) -> DataFrame:
     return dense_index(document_frequency(counts), "term", "term_index")
 
 
-def tfidf_weight(total: int) -> Column:
-    """Smoothed, unnormalised TF-IDF from ``tf`` and ``df``: ``tf * ln((total + 1) / (df + 1))``.
+def inverse_frequency(total: int) -> Column:
+    """The smoothed weight of a term with the document frequency ``df``.
 
     The clustering jobs take the vocabulary size as ``total``; textbooks take the document count.
     """
-    return F.col("tf") * F.log((total + 1) / (F.col("df") + 1))
+    return F.log((total + 1) / (F.col("df") + 1))
+
+
+def tfidf_weight(total: int) -> Column:
+    """Unnormalised TF-IDF from ``tf`` and ``df``: ``tf * ln((total + 1) / (df + 1))``."""
+    return F.col("tf") * inverse_frequency(total)
 
 
 def tfidf(corpus: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def text_features(corpus: DataFrame, kind: str) -> Features:
     weight = tfidf_weight(dimension) if kind == "tfidf" else F.col("tf").cast("double")
     vectors = materialize(sparse_vectors(counts, vocabulary, weight))
     release(counts)
-    return Features(vectors, vocabulary.select("term", "term_index"), dimension)
+    return Features(vectors, vocabulary.select("term", "term_index", "df"), dimension)
 
 
 def complete_vectors(rows: DataFrame, vector: str, dimension: int) -> DataFrame:

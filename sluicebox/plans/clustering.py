@@ -11,6 +11,7 @@ from sluicebox.operators.ordering import with_group_position
 from sluicebox.operators.sampling import sample_exact
 from sluicebox.operators.tabular import union_all, with_overall
 from sluicebox.operators.vector_spaces import Iteration
+from sluicebox.sources.lines import BASKET_LINES
 from sluicebox.sources.scratch import literal_table, materialize, scratch_path
 from sluicebox.sources.store import Table, scratch_store
 from sluicebox.sources.tables import read_table, table_path
@@ -176,3 +177,11 @@ def cluster_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term pairs that a fifth of a cluster's reviews share, with their support overall."""
     corpus, assignment = _corpus(spark, data_dir), nearest_centroid(spark, data_dir)
     return cluster_profiles.frequent_term_pairs(corpus, assignment, CLUSTER_SUPPORT)
+
+
+def new_review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written labels of newly delivered reviews, by a model stored from the corpus."""
+    corpus_path, folder = _report_paths(spark, data_dir)
+    jobs.store_cluster_model(spark, corpus_path, f"{folder}/model", file_format="parquet")
+    uses = BASKET_LINES.valid_rows(read_table(spark, data_dir, "basket_lines"))
+    return jobs.write_labels(uses, f"{folder}/model", f"{folder}/labels")

@@ -1,5 +1,7 @@
 """DuckDB statements of the text and clustering queries; k-means is written out step by step."""
 
+from sluicebox.plans.loading_sql import BASKET_LINES
+
 TERMS = """
 docs AS (SELECT doc_id, text FROM review_texts WHERE text IS NOT NULL),
 counts AS (
@@ -206,3 +208,29 @@ supports AS (
 SELECT supports.* FROM supports
 JOIN (SELECT cluster_id, count(*) AS size FROM assigned_1 GROUP BY 1) USING (cluster_id)
 WHERE support >= 10 AND 5 * support >= size"""
+
+NEW_REVIEW_CLUSTERS = f"""
+WITH {TFIDF_VECTORS}, {_lloyd(_sampled_start(5), 19)}, {BASKET_LINES},
+delivered AS (
+    SELECT review, term, tf, tf * ln(((SELECT count(*) FROM vocabulary) + 1) / (df + 1)) AS weight
+    FROM (SELECT f[1] AS review, f[2] AS term, count(*) AS tf
+          FROM basket_fields WHERE ok GROUP BY ALL)
+    LEFT JOIN vocabulary USING (term)
+),
+reviews AS (
+    SELECT review, sum(tf)::BIGINT AS words, sum(if(weight ISNULL, tf, 0))::BIGINT AS unknown_words,
+           coalesce(sum(weight * weight), 0) AS norm
+    FROM delivered GROUP BY 1
+),
+closest AS (
+    SELECT review, cluster_id, greatest(0, r.norm - 2 * coalesce(dot, 0) + c.norm) AS dist2
+    FROM reviews r
+    CROSS JOIN (SELECT cluster_id, sum(weight * weight) AS norm FROM centroids_20 GROUP BY 1) c
+    LEFT JOIN (SELECT review, cluster_id, sum(d.weight * c.weight) AS dot
+               FROM delivered d JOIN centroids_20 c USING (term) GROUP BY 1, 2)
+        USING (review, cluster_id)
+    QUALIFY dist2 <= min(dist2) OVER (PARTITION BY review) * (1 + 1e-9)
+)
+SELECT review, words, unknown_words, min(cluster_id)::INT AS cluster_id,
+       arg_min(if(dist2 < 1e-6, 0, dist2), cluster_id) AS dist2
+FROM reviews LEFT JOIN closest USING (review) GROUP BY ALL"""
