@@ -5,10 +5,11 @@ merely contains such a word, as ``related-work`` does, is a hint, which dense pr
 """
 
 import re
+from collections import defaultdict
 from itertools import accumulate
 from typing import NamedTuple
 
-from sluicebox.llm.html_lines import HEADINGS, Element, Page
+from sluicebox.llm.html_lines import HEADINGS, PROSE, Element, Page
 
 HINT = 0.1
 
@@ -66,6 +67,21 @@ def _replies(page: Page, headed: set[Element]) -> set[Element]:
     return nested if nested and _has_prose(page, within - page.inside(nested)) else set()
 
 
+def _signed_posts(page: Page, headed: set[Element]) -> set[Element]:
+    """Series of like elements that each open with a byline, below the prose of a headed text."""
+    lines, series = page.lines, defaultdict(list)
+    title = next((at for at, line in enumerate(lines) if line.block.tag == "h1"), len(lines))
+    text = next((at for at in range(title, len(lines)) if lines[at].is_paragraph), len(lines))
+    for own in page.elements:
+        if text < own.first < own.end - 1 and own.tag in ("div", "li") and own not in headed:
+            byline, *rest = lines[own.first : min(own.end, own.first + 3)]
+            signed = byline.link_length and not (byline.is_paragraph or byline.block.tag in PROSE)
+            if signed and any(line.block.tag == "p" for line in rest):
+                series[own.parent, own.tag, own.classes].append(own)
+    threads = (posts for posts in series.values() if len(posts) > 1)
+    return {post for posts in threads if posts[0].parent not in headed for post in posts}
+
+
 def _wrappers(page: Page, marked: set[Element], headed: set[Element]) -> set[Element]:
     """The elements around a headed article, or else around the headline and most paragraphs.
 
@@ -98,8 +114,8 @@ def discounts(page: Page) -> list[Discount]:
     code = page.inside({own for own in page.elements if own.tag in CODE_TAGS})
     named = (own for own in page.elements if own.names and own.tag not in STYLED_TAGS)
     factors = {own: _factor_of_names(own.names) for own in named if own not in code}
-    plain = {own for own in page.elements if own.tag in FURNITURE_TAGS} | _replies(page, headed)
-    factors |= dict.fromkeys(plain, 0.0)
+    plain = {own for own in page.elements if own.tag in FURNITURE_TAGS}
+    factors |= dict.fromkeys(plain | _replies(page, headed) | _signed_posts(page, headed), 0.0)
     marked = {own for own, factor in factors.items() if factor < 1}
     marked -= _wrappers(page, marked, headed) | _titles(page, marked)
     found = {None: Discount()}

@@ -23,6 +23,8 @@ from sluicebox.llm.kernels import over_texts
 KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 # What the tags that writers use count for, beside the tags that lay out a page.
 PROSE_TAG, INLINE_TAG = 0.1, 0.02
+# The blocks in which a line that is just a link can be part of a text.
+LINKS_IN_TEXT = PROSE | {"td", "th"}
 # How much more a run weighs if it opens with the headline, and again if it lies in an article.
 ARTICLE_WEIGHT = 5
 # A headline with no more text than this may be only the opening of an article.
@@ -88,11 +90,13 @@ class _Densities:
         self.density = np.log1p(smoothed)
         self.dense = self.density >= cluster_threshold(self.density)
         self.dense &= ratios.any()
-        # Menus, and marked parts that are not dense.
+        # Gaps are menus, links that stand loose in the layout, and marked parts that are not dense.
         self.gaps, self.menus = np.zeros((2, len(ratios)), bool)
         for (marked, is_link), run in _runs(zip(marks, (line.is_link for line in self.lines))):
             if is_link:
-                self.gaps[run] = self.menus[run] = not self.dense[run].all()
+                written = all(line.block.tag in LINKS_IN_TEXT for line in self.lines[run])
+                self.menus[run] = not self.dense[run].all()
+                self.gaps[run] = self.menus[run] | (not written)
             elif marked:
                 self.gaps[run] = not self.dense[run].any()
         self.dense &= ~self.gaps
@@ -134,10 +138,10 @@ class _Densities:
         if titles := [at for at in self.headlines if outer.first <= at < part.first]:
             if not self.menus[titles[-1] : part.first].any() or not is_page:
                 return True
-        homes = {_home(line) for line in lines}
-        in_series = (part.classes or part.tag == "section") and any(
-            own.parent is part.parent and _kind(own) == _kind(part) for own in self.page.around(homes)
-        )
+        holders = self.page.around({_home(line) for line in lines})
+        siblings = {_kind(own) for own in holders if own.parent is part.parent}
+        is_distinct = part.classes or part.tag == "section" or outer.first - 1 in self.headlines
+        in_series = is_distinct and _kind(part) in siblings
         return in_series or (not is_page and outer in map(_home, paragraphs))
 
     def region(self) -> Element:
@@ -157,7 +161,10 @@ class _Densities:
         return region
 
     def article(self) -> list[Line]:
-        """The lines of the region, without its gaps and without what these cut off at its ends."""
+        """The lines of the region, without its gaps and what these cut off at its ends.
+
+        A region that has no headline takes the one directly above it.
+        """
         region = self.region()
         own = [at for at in range(region.first, region.end) if not self.gaps[at]]
         longest = max((self.lines[at] for at in own), key=lambda line: len(line.text))
@@ -179,6 +186,8 @@ class _Densities:
         # A last heading belongs to what was left out below it.
         while kept[1:] and last + 1 < region.end and self.lines[kept[-1]].block.tag in HEADINGS:
             kept.pop()
+        if region.first - 1 in self.headlines and not any(map(region.encloses, self.headlines)):
+            kept.insert(0, region.first - 1)
         return [self.lines[at] for at in kept]
 
 

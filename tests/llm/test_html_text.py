@@ -48,6 +48,7 @@ LAYOUTS = {
         <section class=comments><article>{OTHER}</article></section></article><p>{OTHER}</form>""",
     "nested replies": f"""<article>{TITLE}{PARAGRAPHS}
         <article>{COMMENT}</article><article>{COMMENT}</article></article>""",
+    "headline outside": f"{LINKS}{TITLE}<article>{PARAGRAPHS}</article><div>{OTHER}</div>",
     "nested body": f"<article>{TITLE}<article>{PARAGRAPHS}</article></article>",
     "no h1, in a form": f"<form><div>{LINKS}</div><div>{SUBTITLE}{PARAGRAPHS}</div></form>",
     "no h1, unclosed": f"<header>Site<nav>{LINKS}<article>{SUBTITLE}{PARAGRAPHS}</article>",
@@ -75,6 +76,8 @@ PARTS = {
     "menu": (LINKS, ""),
     "advert": ("<div class=ad-leaderboard>Buy two for the price of one, today only</div>", ""),
     "inline advert": ("<span class=ad>Buy <b>now</b></span>", ""),
+    "loose links": ("<div><a href=/a>Share</a> <a href=/b>Print</a></div>", ""),
+    "signed posts": (f"<div>{COMMENT * 3}</div>", ""),
     "comments": (f"<div class=comments-area>{COMMENT * 3}</div>", ""),
 }
 
@@ -120,7 +123,7 @@ def test_the_threshold_drops_intruders_and_smoothing_keeps_links(monkeypatch):
 
     with monkeypatch.context() as patch:
         patch.setattr(html_text, "cluster_threshold", lambda values: 0)
-        assert failing() == {"menu", "advert", "inline advert", "comments"}
+        assert failing() == {"menu", "advert", "inline advert", "signed posts", "comments"}
     monkeypatch.setattr(html_text, "smooth", np.copy)
     assert failing() == {"linked item", "mixed items"}
 
@@ -147,7 +150,7 @@ def test_links_between_paragraphs_are_kept_as_a_plain_computation_says():
         before, after = ([draws.randint(5, 900) for _ in range(draws.randint(1, 4))] for _ in "ba")
         links = draws.randint(1, 8)
         stay = all(plain_selection(before + [0] * links + after)[len(before) :][:links])
-        parts = [["x" * n for n in before], ["<a href=/>link</a>"] * links, ["y" * n for n in after]]
+        parts = [["x" * n for n in before], ["<a href>link</a>"] * links, ["y" * n for n in after]]
         page = "<article>" + "".join(f"<p>{line}</p>" for part in parts for line in part)
         assert main_text(page).split() == parts[0] + ["link"] * links * stay + parts[2]
         outcomes.add((links, stay))
