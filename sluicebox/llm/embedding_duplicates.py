@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.hashing import uniform_draw
 from sluicebox.llm import ragged
-from sluicebox.llm.components import connected_components, merge_labels, with_component_ids
+from sluicebox.llm.components import LINKS, connected_components, merge_labels, with_component_ids
 from sluicebox.llm.directions import row_steps
 from sluicebox.llm.kernels import broadcast_model
 from sluicebox.llm.key_filter import KeyFilter
@@ -272,7 +272,7 @@ def _links(rows: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
     named = nodes.drop("levels", "step", "angle", "visit_angles").withColumnRenamed("cell", "home")
     wanted = materialize(named.join(materialize(_screened(nodes, cells, search)), "node"))
     tiled = _with_vectors(wanted, rows).selectExpr("*", "inline(tiles)").drop("tiles", "digest")
-    found = map_visits(tiled, TILE, partial(_exact_links, search), "a bigint, b bigint, links bigint")
+    found = map_visits(tiled, TILE, partial(_exact_links, search), f"{LINKS}, links bigint")
     return materialize(found.union(cores.selectExpr("node", "first", "members - copies")))
 
 

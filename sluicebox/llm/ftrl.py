@@ -33,7 +33,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Cells:
-    """The pairs of a feature and a class that have a weight. A feature's lie between two offsets."""
+    """The pairs of feature and class that have a weight. A feature's lie between two offsets."""
 
     offsets: np.ndarray
     classes: np.ndarray
@@ -70,7 +70,8 @@ def used_cells(examples: DataFrame, featurise: Featuriser, shape: tuple[int, int
     """The cells, among ``shape`` features and classes, that some ``text`` and its ``label`` use."""
     used = examples.mapInArrow(partial(_used_pairs, featurise), "pair bigint")
     pairs = np.sort(used.distinct().toArrow()["pair"].to_numpy())
-    return Cells(pairs.searchsorted(np.arange(shape[0] + 1) << 32), pairs.astype(np.int32), shape[1])
+    offsets = pairs.searchsorted(np.arange(shape[0] + 1) << 32)
+    return Cells(offsets, pairs.astype(np.int32), shape[1])
 
 
 @dataclass(frozen=True)

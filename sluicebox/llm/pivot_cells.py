@@ -67,11 +67,12 @@ class Pivots(NamedTuple):
         visit_angles, to_core = np.zeros(len(row)), column < len(self.cores)
         visit_angles[to_core] = angles[row[to_core], column[to_core]]
         offsets = ragged.offsets_of(np.bincount(row, minlength=len(units)))
-        return Placement(cell, np.where(in_core, closest, 0), numbers[column], visit_angles, offsets)
+        angle = np.where(in_core, closest, 0)
+        return Placement(cell, angle, numbers[column], visit_angles, offsets)
 
 
 def fit_pivots(sample: np.ndarray, reach: float, most: int, per_cell: float) -> Pivots:
-    """At ``most`` so many pivots for unit vectors in random order, of which ``per_cell`` fill one."""
+    """At ``most`` so many pivots for shuffled unit vectors, with ``per_cell`` in a cell."""
     threshold, narrow = math.cos(reach), sample.astype(np.float32)
     steps = row_steps(len(sample), len(sample))
     company = np.concatenate([(narrow[rows] @ narrow.T >= threshold).sum(axis=1) for rows in steps])

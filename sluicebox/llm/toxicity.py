@@ -110,7 +110,7 @@ def _are_near_copies(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
 def _copies(sample: DataFrame) -> DataFrame:
     """How many ``rows`` of its label are copies or near copies of each repeated ``text_hash``.
 
-    A shared kinship only suggests a copy. The signatures must agree with it, or a text stands alone.
+    A shared kinship only suggests a copy. Unless the signatures agree too, a text stands alone.
     """
     rows, kinship = F.count("*").alias("rows"), ["label", "kinship"]
     first = F.min(F.struct("doc_id", "text_hash", "signature")).alias("first")
@@ -151,8 +151,9 @@ def _calibrate(examples: DataFrame, odds: WordOdds) -> Calibration:
         values, offsets = ragged.from_lists(scores)
         return [ragged.sums(_surprises(chance, values, offsets, words.to_numpy()), offsets)]
 
-    judged = scanned.withColumn("found", over_columns(evidence, "evidence double", "scores", "words"))
-    cases = judged.groupBy("found.evidence", "label").sum("weight").toArrow()
+    found = over_columns(evidence, "evidence double", "scores", "words")["evidence"]
+    judged = scanned.withColumn("evidence", found)
+    cases = judged.groupBy("evidence", "label").sum("weight").toArrow()
     release(scanned)
     ordered = cases.sort_by([("evidence", "ascending"), ("label", "ascending")])
     return Calibration(chance, _fit_line(*(column.to_numpy() for column in ordered.columns)))
@@ -188,10 +189,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the probability ``score``, the ``evidence`` and the ``passages``.
 
     A passage has its word positions (from 0, end excluded), its summed log-odds and its p-value; of
-    overlapping stretches that tie, it is the shortest. Words are runs of letters and digits in lower
-    case, and a ``text`` of any length is scanned whole. A null or empty one has no passages and the
-    score of a text without evidence. Rows with a null or repeated id are scored like any other,
-    further columns are not read, and an empty table gives no rows.
+    overlapping stretches that tie, it is the shortest. Words are runs of letters and digits in
+    lower case, and a ``text`` of any length is scanned whole. A null or empty one has no passages
+    and the score of a text without evidence. Rows with a null or repeated id are scored like any
+    other, further columns are not read, and an empty table gives no rows.
     """
     judged = model.odds.scan_texts(docs.select("doc_id", "text"), model.calibration.judge, VERDICT)
     return judged.select("doc_id", "found.*")

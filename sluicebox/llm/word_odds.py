@@ -72,7 +72,7 @@ class _Lookup(NamedTuple):
         tokens = words.hashes.view(np.int64)
         column = FOLDS if folds is None else np.repeat(folds, np.diff(words.offsets))
         of_word, of_stem = (
-            self.odds[self.tokens.get_indexer(keys), column] for keys in (tokens, tokens & STEM_MASK)
+            self.odds[self.tokens.get_indexer(own), column] for own in (tokens, tokens & STEM_MASK)
         )
         return kernel(words, np.where(np.abs(of_stem) > np.abs(of_word), of_stem, of_word))
 

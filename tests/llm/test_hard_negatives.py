@@ -75,9 +75,9 @@ def test_waves_and_blocks_change_nothing(spark, vectors, as_if_large, monkeypatc
 
 
 def test_odd_rows(spark):
-    usable = [(0, [1.0, 1.0], 0), (1, [1.0], 0), (2, [0.5, 0.25, 9.0], 1), (3, [], 1), (4, [0.5], 2)]
+    usable = [(0, [1.0, 1.0], 0), (1, [1.0], 0), (2, [0.5, 0.25, 9], 1), (3, [], 1), (4, [0.5], 2)]
     broken = [None, [None, 0.6], [np.nan, 0.6], [np.inf, 0.0], [1e300, 0.0]]
-    odd = [*((5 + at, own, 1) for at, own in enumerate(broken)), (10, [0.7], None), (None, [0.7], 1)]
+    odd = [*((n, own, 1) for n, own in enumerate(broken, 5)), (10, [0.7], None), (None, [0.7], 1)]
     table = corpus(spark, [*usable, *usable, (4, [0.6], 2), *odd], VECTORS)
     mined = rows(mine_hard_negatives(table, F.lit(True)))
     assert mined == brute_force.hard_negatives(usable, range(5))

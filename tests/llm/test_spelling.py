@@ -1,6 +1,7 @@
 """The scan of a sorted list, and spelling groups, against full edit matrices. Words are made up."""
 
 import random
+from collections import Counter
 from itertools import permutations, product
 
 import numpy as np
@@ -91,9 +92,9 @@ def test_thresholds_ties_chains_and_very_long_words(spark):
 
 def test_words_of_odd_texts(spark):
     docs = [*enumerate(ODD_TEXTS), (None, "Twice"), (None, "Twice")]
-    words = [(own, word) for own, text in docs for word in brute_force.words_of(text, "[a-zÀ-ÿ]+")]
-    expected = sorted((use for use in words if len(use[1]) >= 4), key=lambda use: (use[0] or 0, use))
-    assert rows(word_uses(corpus(spark, docs), 4)) == expected
+    runs = [(own, run) for own, text in docs for run in brute_force.words_of(text, "[a-zÀ-ÿ]+")]
+    found = Counter(rows(word_uses(corpus(spark, docs), 4)))
+    assert found == Counter((own, run) for own, run in runs if len(run) >= 4)
 
 
 def test_an_empty_table_has_no_words(spark):
