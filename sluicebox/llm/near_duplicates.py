@@ -5,10 +5,10 @@
    duplicates connect the nodes into *families*; most nodes are in none.
 3. Only the members of families get their full sets, once, however many bands they share.
 4. A family that fits a task is settled there. A larger one first falls apart along its members'
-   rarest shingles, which frees the documents that share only boilerplate. What stays large is cut
-   into blocks with a few anchors in common, which joins the bulk of a group of copies in linear
-   time. The members left outside that bulk are compared, tile by tile, with the whole family, so no
-   link is given up.
+   rarest shingles, which frees the documents that share only boilerplate or are edited too much.
+   What stays large is cut into blocks with a few anchors in common, which joins the bulk of a group
+   of copies in linear time. The members left outside that bulk are compared, tile by tile, with the
+   whole family, so no link is given up.
 """
 
 from collections.abc import Iterator
@@ -131,16 +131,22 @@ def _with_blocks(members: DataFrame) -> tuple[DataFrame, bool]:
 def _split_by_rare_shingles(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Smaller families that no link crosses, without the members that can have no link.
 
-    Order all shingles by their number of holders. Two sets that reach the threshold t then share
-    one that lies within the rarest 1 - t of both (Chaudhuri, Ganti and Kaushik, 2006).
+    Order all shingles by their number of holders, and take the rarest one that two sets share. They
+    can have no more in common than the shingles from there on, so these alone must suffice for a
+    link with the smallest of its holders (Xiao, Wang, Lin and Yu, 2008). A copy that is edited just
+    too much to link fails that test at every shingle, and leaves before any tile is made.
     """
     each = "explode(transform(sequence(1, length(shingles), 8), at -> substr(shingles, at, 8)))"
     entries = members.selectExpr("node", "n_shingles", f"{each} AS shingle")
-    holders = entries.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("node").alias("b"))
+    holders = entries.groupBy("shingle").agg(
+        F.count("*").alias("rows"), F.min("node").alias("b"), F.min("n_shingles").alias("smallest")
+    )
     shared = materialize(holders.where("rows > 1"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("rows"), "shingle"))
     ranked = lookup_join(entries, shared, ["shingle"], sizes=shared).withColumn("rank", rank)
-    rarest = ranked.where(scheme.links(F.col("rank").cast("bigint"), F.col("n_shingles")))
+    overlap = F.col("rank").cast("bigint")
+    union = F.col("n_shingles") + F.greatest("smallest", overlap) - overlap
+    rarest = ranked.where(scheme.links(overlap, union))
     families = connected_components(rarest.selectExpr("node AS a", "b").distinct())
     return members.drop("family").join(families.toDF("node", "family"), "node")
 
@@ -214,7 +220,8 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
 
     Texts of any length are used whole. A null or wordless text links with nothing, and so does a
     row without an id, whose component is null; both are kept. Every row is answered for its own
-    text, so repeated rows get equal answers. An empty table gives no rows.
+    text, so repeated rows get equal answers. Further columns are not read, and an empty table gives
+    no rows.
     """
     return _components(docs, scheme).drop("text_hash")
 

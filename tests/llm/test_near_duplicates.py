@@ -63,6 +63,14 @@ def test_copies_that_link_only_through_their_original_take_linear_work(spark, ti
     assert sum(tiled) < 1.5 * len(docs)
 
 
+def test_copies_edited_just_too_much_meet_in_no_tile(spark, tiled):
+    original = numbered(0, 130)
+    strays = (original.replace("5 ", f"5x{n} ", 4) for n in range(300))
+    docs = list(enumerate([original, *(edited(original, 1, seed) for seed in range(99)), *strays]))
+    assert rows(near_duplicates(corpus(spark, docs))) == brute_force.near_duplicates(docs, 5)
+    assert sum(tiled) < 150
+
+
 def test_shared_boilerplate_does_not_make_the_work_quadratic(spark, tiled):
     texts = [f"{numbered(0, 70)} {numbered(100 * n, 100 * n + 30)}" for n in range(1, 400)]
     docs = list(enumerate([*texts, *(f"{text} more" for text in texts[:50])]))
