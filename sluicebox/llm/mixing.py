@@ -76,6 +76,7 @@ class Mix:
     Null is a source of its own. One without a positive weight gives nothing, and repeated weights
     add up. A null id is an id like any other. Rows equal in id and text are taken alike; should the
     cut fall on them, each gives an equal part, and the source is short by less than one word each.
+    Further columns, whatever their names, pass through ``documents``. An empty table gives no rows.
     """
 
     def __init__(

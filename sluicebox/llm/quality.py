@@ -90,7 +90,8 @@ def fit_quality(
 
     At most ``max_examples`` labels are drawn, and only their statistics are collected. Of rows
     that share an id, the one with the lowest statistics is used. Null labels and ids are ignored;
-    without any labelled text, the model scores everything one half.
+    without any labelled text, as from empty tables, the model scores everything one half. Of splits
+    that save the same loss, a tree takes the first feature in its seeded order, at the lowest bin.
     """
     texts = labelled_texts(docs, sample_labels(labels, max_examples, seed))
     measured = texts.withColumn("row", over_texts(_feature_lists, "row array<double>")["row"])
@@ -104,6 +105,7 @@ def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Per row, ``doc_id`` and the ``score`` of its whole ``text``: the probability of label 1.
 
     A null text scores as an empty one. Rows with a null or repeated id are scored like any other.
+    Further columns are not read, and an empty table gives no rows.
     """
     score = over_texts(lambda texts: [model.predict(_feature_rows(texts))], "score double")
     return docs.select("doc_id", score["score"].alias("score"))

@@ -1,11 +1,13 @@
 """Mixing to weights, against worked targets and counts of the words that come out."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from sluicebox.llm.mixing import Mix, cycled_weights
 from sluicebox.llm.queries import source_mix
+from sluicebox.llm.tables import read_table
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored_rows
 from tests.support import rows
@@ -66,6 +68,22 @@ def test_an_empty_table(spark):
     assert rows(mix.allotments()) == rows(mix.documents()) == []
 
 
+def plain_mix(docs: list[tuple]) -> dict[int, tuple]:
+    """Each document's target and words taken, given its id, source and size in the drawn order."""
+    sizes = totals((source, size) for _, source, size in docs)
+    weights, targets = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while weights:
+        share = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = [source for source in weights if weights[source] * share > 3 * sizes[source]]
+        for source in full or list(weights):
+            targets[source] = min(weights.pop(source) * share, 3 * sizes[source])
+    left, taken = {source: round(target) for source, target in targets.items()}, Counter()
+    for doc_id, source, size in docs * 3:
+        taken[doc_id] += min(size, left[source])
+        left[source] -= min(size, left[source])
+    return {doc_id: (pytest.approx(targets[source]), taken[doc_id]) for doc_id, source, _ in docs}
+
+
 def test_the_query_meets_every_target_however_it_is_partitioned(spark, medium_dir, request):
     allotted = source_mix(spark, medium_dir).collect()
     texts = stored_rows(medium_dir, "documents", "doc_id", "text")
@@ -74,5 +92,9 @@ def test_the_query_meets_every_target_however_it_is_partitioned(spark, medium_di
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in allotted))
     assert totals((row.source, row.taken) for row in allotted) == pytest.approx(targets, abs=0.5)
     assert all(0 <= row.taken <= 3 * row.size for row in allotted)
+    docs = read_table(spark, medium_dir, "documents")
+    drawn = rows(docs.selectExpr("xxhash64(0, doc_id, text)", "doc_id", "source", "text"))
+    expected = plain_mix([(n, source, len(words_of(text))) for _, n, source, text in drawn])
+    assert {row.doc_id: (row.target, row.taken) for row in allotted} == expected
     request.getfixturevalue("as_if_large")
     assert rows(source_mix(spark, medium_dir)) == sorted(map(tuple, allotted))

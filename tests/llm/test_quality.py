@@ -32,6 +32,43 @@ def test_trees_learn_an_interaction_and_flattened_traversal_matches_a_walk():
     assert forest.predict(points[:20]) == pytest.approx(sigmoid(np.array(logits)))
 
 
+def plain_boosting(points: np.ndarray, labels: np.ndarray, trees: int, depth: int) -> np.ndarray:
+    """The probabilities of the training rows, from trees that try every possible split."""
+    logits = np.full(len(labels), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    draws = np.random.default_rng(0)
+
+    def step(members: np.ndarray) -> float:
+        return (labels - chances)[members].sum() / ((chances * (1 - chances))[members].sum() + 1)
+
+    def saving(*parts: np.ndarray) -> float:
+        return sum(step(part) * (labels - chances)[part].sum() for part in parts)
+
+    def grow(members: np.ndarray, levels: int) -> None:
+        cuts = (points[:, feature] <= value for feature in offered for value in points[:, feature])
+        halves = max(([members & cut, members & ~cut] for cut in cuts), key=lambda h: saving(*h))
+        if not levels or saving(*halves) - saving(members) < 1e-3:
+            logits[members] += 0.15 * step(members)
+            return
+        for half in halves:
+            grow(half, levels - 1)
+
+    for _ in range(trees):
+        chances, offered = sigmoid(logits), draws.permutation(len(points.T))[: len(points.T) // 2]
+        grow(np.ones(len(labels), bool), depth)
+    return sigmoid(logits)
+
+
+def test_scores_equal_those_of_trees_that_try_every_split(spark):
+    shouted = (prose(5 + n, n).replace("a ", "A!\n", n % 7) for n in range(60))
+    texts = [text.replace("i", "1", n % 3) for n, text in enumerate(shouted)]
+    labels = [int((n % 7 > 2) != (n % 3 == 0) or n > 50) for n in range(60)]
+    docs = corpus(spark, list(enumerate(texts)))
+    model = fit_quality(docs, corpus(spark, list(enumerate(labels)), LABELS), trees=4, depth=2)
+    points = np.column_stack(list(text_statistics(pa.array(texts)).values()))
+    expected = plain_boosting(points, np.array(labels), trees=4, depth=2)
+    assert [score for _, score in rows(score_quality(docs, model))] == pytest.approx(expected)
+
+
 def test_statistics_of_a_worked_example():
     found = text_statistics(pa.array(["", "Go go 42!\nGo go 42!\n", "42!"]))
     assert all(values[0] == 0 for values in found.values())
