@@ -25,7 +25,7 @@ from sluicebox.llm.kernels import broadcast_model, gathered, over_columns
 from sluicebox.llm.shared_lists import HIGHEST, LOWEST, Request, Vectors, Walk
 from sluicebox.operators.ordering import top_k, with_position
 from sluicebox.operators.sampling import sample_exact
-from sluicebox.sources.scratch import literal_table, materialize, release
+from sluicebox.sources.scratch import literal_table, materialize, materialize_alone, release
 
 # Components and result places of the anchors in one wave, which is broadcast.
 WAVE_CELLS = 1 << 21
@@ -177,6 +177,7 @@ def mine_hard_negatives(
         ordered = _by_cluster(anchors, count, width, size)
         for start in range(0, count, size):
             wave = ordered.where(F.col("pos").between(start, start + size - 1)).toArrow()
-            mined.append(_mine_wave(rows, wave.sort_by("pos"), width, recipe))
+            mine = partial(_mine_wave, rows, wave.sort_by("pos"), width, recipe)
+            mined.append(materialize_alone(mine))
     release(rows)
     return reduce(DataFrame.union, mined)

@@ -8,7 +8,6 @@ down can enter its results.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +55,7 @@ class Walk:
         # An empty place holds the least that a candidate has to beat.
         self.scores = np.broadcast_to(request.low[..., None], shape).copy()
         self.ids, self.empty = np.full(shape, HIGHEST), np.ones(shape, bool)
-        self.pairs_scored = 0
+        self.pairs_scored, self._lengths = 0, np.linalg.norm(request.anchors.components, axis=1)
 
     def _needed(self, members: np.ndarray) -> np.ndarray:
         """The lowest score that could still enter any window of each member."""
@@ -80,32 +79,40 @@ class Walk:
         for table, values in zip(tables, (empty, ids, scores)):
             table[touched] = values[best]
 
+    def _walk(self, members: np.ndarray, block: Vectors, listed: np.ndarray, bounds: np.ndarray):
+        """Take a cluster's ``members`` down the ``listed`` rows, whose ``bounds`` are falling."""
+        anchors, done, stride = self.request.anchors, 0, FIRST_STRIDE
+        while done < len(listed):
+            needed = self._needed(members)
+            goes_on = self._lengths[members] * bounds[done] >= needed
+            if not goes_on.any():
+                return
+            members, rows = members[goes_on], listed[done : done + stride]
+            theirs = block.components[rows]
+            scores = anchors.components[members].astype(theirs.dtype) @ theirs.T
+            fits = np.flatnonzero(scores >= needed[goes_on, None].astype(theirs.dtype))
+            anchor, row = members[fits // len(rows)], rows[fits % len(rows)]
+            wanted = (anchors.labels[anchor] == block.labels[row]) == self.request.same_label
+            wanted &= anchors.ids[anchor] != block.ids[row]
+            found = scores.ravel()[fits[wanted]].astype(np.int64)
+            self._enter(anchor[wanted], block.ids[row[wanted]], found)
+            self.pairs_scored += scores.size
+            done, stride = done + stride, min(2 * stride, LAST_STRIDE)
+
     def visit(self, block: Vectors) -> None:
-        """Let every cluster walk its own list of the candidates in ``block``."""
-        anchors = self.request.anchors
-        reach = np.linalg.norm(anchors.components, axis=1)
+        """Let every cluster sort the candidates in ``block`` into its own list, and walk that."""
+        anchors, block = self.request.anchors, _first_copies(block, self.request.count + 1)
         lengths, units = np.linalg.norm(block.components, axis=1), directions(block.components)
-        exact = np.float64 if reach.max() * lengths.max() < EXACT_DOUBLES else np.int64
-        ours, theirs = anchors.components.astype(exact), block.components.astype(exact)
-        for first, end in pairwise(self.request.clusters.tolist()):
-            bounds = lengths * _best_cosines(directions(ours[first:end]), units)
-            listed = np.argsort(-bounds)
-            members, done, stride = np.arange(first, end), 0, FIRST_STRIDE
-            while done < len(listed):
-                members = members[reach[members] * bounds[listed[done]] >= self._needed(members)]
-                if not len(members):
-                    break
-                rows = listed[done : done + stride]
-                scores = ours[members] @ theirs[rows].T
-                fits = scores >= self._needed(members).astype(exact)[:, None]
-                member, column = np.divmod(np.flatnonzero(fits), len(rows))
-                anchor, row = members[member], rows[column]
-                wanted = (anchors.labels[anchor] == block.labels[row]) == self.request.same_label
-                wanted &= anchors.ids[anchor] != block.ids[row]
-                found = scores[member[wanted], column[wanted]].astype(np.int64)
-                self._enter(anchor[wanted], block.ids[row[wanted]], found)
-                self.pairs_scored += scores.size
-                done, stride = done + stride, min(2 * stride, LAST_STRIDE)
+        if self._lengths.max() * lengths.max() < EXACT_DOUBLES:
+            block = block._replace(components=block.components.astype(float))
+        for members in np.split(np.arange(len(anchors.ids)), self.request.clusters[1:-1]):
+            eligible = slice(None)
+            if self.request.same_label:
+                eligible = np.isin(block.labels, anchors.labels[members])
+            cosines = _best_cosines(directions(anchors.components[members]), units[eligible])
+            bounds = lengths[eligible] * cosines
+            order = np.argsort(-bounds)
+            self._walk(members, block, np.arange(len(lengths))[eligible][order], bounds[order])
 
     def results(self) -> list[np.ndarray]:
         """Of every filled place: the anchor's id, the window, the candidate's id and its score."""
@@ -113,6 +120,16 @@ class Walk:
         return [self.request.anchors.ids[anchor], window, self.ids[filled], self.scores[filled]]
 
 
+def _first_copies(block: Vectors, count: int) -> Vectors:
+    """Of rows equal in label and components, only so many: the rest would lose every tie."""
+    mixers = np.random.default_rng(0).integers(HIGHEST, size=block.components.shape[1])
+    order = np.lexsort((block.ids, block.components @ mixers, block.labels))
+    rows = np.column_stack([block.labels, block.components])[order]
+    number, is_new = np.arange(len(rows)), np.append(True, (rows[1:] != rows[:-1]).any(axis=1))
+    kept = order[number - np.maximum.accumulate(number * is_new) < count]
+    return Vectors(*(column[kept] for column in block))
+
+
 def _best_cosines(members: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """For each unit candidate, a cosine that no member of a cluster can exceed with it."""
     centre = directions(members.sum(axis=0))

@@ -40,6 +40,14 @@ def test_members_of_tight_clusters_stop_early():
     assert walk.pairs_scored < 0.15 * 100 * 20_000
 
 
+def test_spare_copies_and_other_labels_are_never_scored():
+    draws = np.random.default_rng(0)
+    components, labels = draws.integers(-99, 100, (9_000, 8)), np.arange(9_000) // 3
+    components[:3_000], labels[:3_000] = components[0], 0
+    block = Vectors(draws.permutation(9_000), labels, components)
+    assert walked(block, np.arange(0, 9_000, 300), [0, 10, 30]).pairs_scored <= 10 * 10 + 20 * 60
+
+
 @pytest.mark.parametrize("unit", [1, 2**29 - 1])
 @pytest.mark.parametrize("seed", range(10))
 def test_stopping_loses_no_tie_and_no_long_vector(monkeypatch, seed, unit):
