@@ -256,7 +256,9 @@ class Store:
             for path, bits in divided.items():
                 folder = Folder(self.spark, path)
                 names = {f"_bucket={bucket >> (finest - bits)}" for bucket in touched}
-                paths += [f"{path}/{name}" for name in sorted(names) if folder.has(name)]
+                # Where most buckets are touched, one listing is cheaper than asking for each.
+                picked = (f"{path}/{name}" for name in sorted(names) if folder.has(name))
+                paths += [path] if 4 * len(names) > 3 * 2**bits else picked
         return paths
 
     def _merge(self, table: MergeTable, earlier: DataFrame, rows: DataFrame, path: str) -> None:

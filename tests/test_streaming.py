@@ -14,7 +14,7 @@ from sluicebox import cli
 from sluicebox.plans import streams, streams_sql
 from sluicebox.plans.feed_sql import TAGS
 from sluicebox.sources.store import Store
-from sluicebox.sources.tables import CORPUS, read_table, table_path
+from sluicebox.sources.tables import CORPUS, LINES, read_table, table_path
 from sluicebox.streaming import baskets, clusters, feed, filters, ratings, reservoirs
 from sluicebox.streaming.runner import StreamSpec, replay
 from tests.awkward import write_table
@@ -103,6 +103,17 @@ def test_order_and_boundaries_do_not_matter(spark, awkward_dir, name, start, res
     assert_same_rows(result(store), run_sql(getattr(streams_sql, sql), awkward_dir))
 
 
+def test_revisions_find_their_ratings_in_divided_tables(spark, table, monkeypatch):
+    monkeypatch.setattr("sluicebox.sources.store.BUCKET_BYTES", 1_000)
+    first = [(n, "first", f"u{n},b{n % 2},3") for n in range(1_000)]
+    later = [(1_000 + n, "later", f"u{n % 2},b0,5") for n in range(900)]
+    is_later = (F.col("file_name") == "later").cast("int")
+    store = replay(table(first + later, LINES), is_later, ratings.start_rating_means)
+    assert sum("_bucket=" in name for name in store.read(ratings.CURRENT_RATINGS).inputFiles()) > 8
+    means = rows(ratings.business_means(store).drop("shrunk_mean"))
+    assert means == [("b0", 501, pytest.approx((499 * 3 + 2 * 5) / 501)), ("b1", 500, 3.0)]
+
+
 def test_baskets_may_grow_over_many_batches(spark, awkward_dir):
     path = table_path(awkward_dir, "watched_itemsets")
     start = partial(baskets.start_watched_support, watch_path=path)
