@@ -14,8 +14,8 @@ from sluicebox.operators.baskets import basket_pairs
 from sluicebox.operators.skew import TILE_SIDE, lookup_join, sampled_sizes
 from sluicebox.sources.scratch import broadcast, materialize
 
-# Up to this many sets are broadcast and counted with bitmaps; more are joined to the baskets.
-MAX_BROADCAST_SETS = 500_000
+# Sets within both limits are broadcast and counted with bitmaps; more are joined to the baskets.
+MAX_BROADCAST_SETS, MAX_BROADCAST_BYTES = 500_000, 64 << 20
 # Baskets and sets handled in one array operation, which bounds a task's memory.
 BASKETS_PER_BITMAP = 8192
 SETS_PER_STEP = 2048
@@ -57,7 +57,8 @@ class _BitmapCounter:
 def collect_if_few(itemsets: DataFrame) -> pa.ListArray | None:
     """The ``words`` column if it is short enough to broadcast, or else None."""
     words = itemsets.select("words").limit(MAX_BROADCAST_SETS + 1).toArrow()["words"]
-    return words.combine_chunks() if len(words) <= MAX_BROADCAST_SETS else None
+    is_small = len(words) <= MAX_BROADCAST_SETS and words.nbytes <= MAX_BROADCAST_BYTES
+    return words.combine_chunks() if is_small else None
 
 
 def count_by_bitmaps(baskets: DataFrame, itemsets: pa.ListArray, part: Column) -> DataFrame:
