@@ -9,6 +9,7 @@ import pytest
 from sluicebox import cli
 from sluicebox.jobs import clustering as jobs
 from sluicebox.operators import centroids, cluster_profiles, features, kmeans, skew, vector_spaces
+from sluicebox.operators.starts import grouped_start
 from sluicebox.plans import clustering as queries
 from sluicebox.session import estimated_bytes
 from sluicebox.sources.store import Store
@@ -197,3 +198,15 @@ def test_text_files_give_one_valid_padded_report(spark, tmp_path, options, title
 def test_unknown_options_are_rejected_before_any_work(spark, options):
     with pytest.raises(ValueError, match="unknown"):
         cli.main([*options, "other", "missing-input", "missing-output"], spark)
+
+
+def test_many_parents_get_their_starts_without_the_driver(spark):
+    sides = "id AS doc_id", "id DIV 4 AS parent", "array(id % 2) AS indices"
+    vectors = spark.range(4 * 200).selectExpr(*sides, "array(1D + id % 4) AS weights")
+    jobs_so_far = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs_so_far())
+    start = grouped_start(vectors, 2, seed=1)
+    assert set(jobs_so_far()) <= before
+    halves = rows(start.selectExpr("cluster_id DIV 2", "term", "weight"))
+    assert halves == [(parent, term, 2.0 + term) for parent in range(200) for term in (0, 1)]
+    assert start.select("cluster_id").distinct().count() == 400
