@@ -7,6 +7,7 @@ import pytest
 from sluicebox.llm import sharding
 from sluicebox.llm.queries import document_shards
 from sluicebox.llm.sharding import assign_shards, write_shards
+from sluicebox.sources.tables import table_path
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, stored_rows
 from tests.support import final_plan, rows
 
@@ -18,13 +19,13 @@ DOCS = [
 ]
 
 
-def split(members: list[tuple], bucket: int = 1) -> list[tuple]:
+def split(members: list[tuple], limit: int = LIMIT, bucket: int = 1) -> list[tuple]:
     """Members are an id, its 64 hash bits and a size; the result adds shard, depth and bytes."""
     depth, size = bucket.bit_length() - 1, sum(member[2] for member in members)
-    if size <= LIMIT or len({member[1] for member in members}) == 1:
+    if size <= limit or len({member[1] for member in members}) == 1:
         return [(doc_id, own, bucket, depth, size) for doc_id, _, own in members]
     halves = ([member for member in members if member[1][depth] == bit] for bit in "01")
-    return [row for bit, half in enumerate(halves) for row in split(half, 2 * bucket + bit)]
+    return [row for bit, half in enumerate(halves) for row in split(half, limit, 2 * bucket + bit)]
 
 
 @pytest.mark.parametrize("round_bits", [3, 12])
@@ -65,3 +66,12 @@ def test_the_query_covers_all_documents_without_python(spark, medium_dir):
     texts = stored_rows(medium_dir, "documents", "doc_id", "text")
     assert rows(assigned.select("doc_id", "n_bytes")) == [(n, len(t.encode())) for n, t in texts]
     assert not any(word in final_plan(assigned) for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_the_query_splits_a_corpus_that_exceeds_its_limit(spark, tmp_path):
+    docs = spark.range(50).selectExpr("id AS doc_id", "repeat('x', int(id * 40000)) AS text")
+    docs.write.parquet(table_path(tmp_path, "documents"))
+    hashes = docs.selectExpr("doc_id", "xxhash64(doc_id)").collect()
+    expected = split([(n, f"{own % 2**64:064b}", n * 40_000) for n, own in hashes], 16 << 20)
+    assert rows(document_shards(spark, str(tmp_path))) == sorted(expected)
+    assert len({row[2] for row in expected}) > 2
