@@ -37,7 +37,9 @@ class Element:
 
     tag: str
     parent: "Element | None" = None
+    # The nearest block around its text, and the nearest that is not prose; either may be itself.
     block: "Element | None" = None
+    frame: "Element | None" = None
     classes: str = ""
     # Its classes, id and role.
     names: str = ""
@@ -47,9 +49,6 @@ class Element:
     first: int = 0
     end: int = 0
 
-    def encloses(self, line: int) -> bool:
-        return self.first <= line < self.end
-
 
 @dataclass(slots=True)
 class Line:
@@ -74,7 +73,7 @@ class Line:
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    element = Element(tag, parent, parent.block)
+    element = Element(tag, parent, parent.block, parent.frame)
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     element.is_article = not {tag, attributes.get("role")}.isdisjoint(("article", "main"))
     element.unseen = parent.unseen or tag in UNSEEN
@@ -83,8 +82,10 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         element.classes, element.names = names[0], " ".join(names).strip()
         styled_away = INVISIBLE_STYLE.search(attributes.get("style") or "")
         element.unseen |= "hidden" in attributes or bool(styled_away)
-    if tag in PROSE or tag in LAYOUT:
+    if tag in PROSE:
         element.block = element
+    elif tag in LAYOUT:
+        element.block = element.frame = element
     return element
 
 
@@ -94,7 +95,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         root = Element("")
-        root.block = root
+        root.block = root.frame = root
         self.elements, self.lines = [root], []
         self._open, self._open_tags = [root], Counter([""])
         self._start_line()
@@ -165,11 +166,11 @@ class Page(HTMLParser):
                 found.add(element)
         return found
 
-    def around(self, chosen: set[Element]) -> set[Element]:
-        """The chosen elements and all their ancestors."""
+    def around(self, chosen: set[Element], top: Element | None = None) -> set[Element]:
+        """The chosen elements and their ancestors, as far as these lie below ``top``."""
         found = set()
         for element in chosen:
-            while element and element not in found:
+            while element and element is not top and element not in found:
                 found.add(element)
                 element = element.parent
         return found

@@ -8,6 +8,7 @@
 4. Links and marked parts inside that region stay only if they are dense.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -63,11 +64,8 @@ def _runs(values: Iterable) -> Iterator[tuple[object, slice]]:
 def _home(line: Line) -> Element:
     """The element in which a line stands beside others."""
     block = line.block
-    if block.parent and block.end - block.first == 1 and not block.is_article:
-        block = block.parent.block
-    while block.tag in PROSE:
-        block = block.parent.block
-    return block
+    is_alone = block.parent and block.end - block.first == 1 and not block.is_article
+    return block.parent.frame if is_alone else block.frame
 
 
 def _kind(element: Element) -> tuple[str, str]:
@@ -79,6 +77,7 @@ class _Densities:
 
     def __init__(self, page: Page):
         self.page, self.lines = page, page.lines
+        self.lengths = np.array([max(len(own.text) - own.link_length, 0) for own in self.lines])
         marks, self.factors = zip(*discounts(page))
         ratios = np.array([0 if line.is_link else tag_ratio(line) for line in self.lines])
         ratios = ratios * self.factors
@@ -102,6 +101,11 @@ class _Densities:
         self.dense &= ~self.gaps
         self.headlines = [at for at in self._dense_in(0, None) if self.lines[at].block.tag == "h1"]
 
+    def _headline_in(self, first: int, end: int) -> int | None:
+        """The last dense headline among these lines."""
+        before = bisect_left(self.headlines, end)
+        return self.headlines[before - 1] if bisect_left(self.headlines, first) < before else None
+
     def _dense_in(self, first: int, end: int | None) -> list[int]:
         return (first + np.flatnonzero(self.dense[first:end])).tolist()
 
@@ -119,8 +123,7 @@ class _Densities:
         """The home of the heaviest runs of dense lines."""
         articles = self.page.inside({own for own in self.page.elements if own.is_article})
         opens, weights = self._openings(), Counter()
-        lengths = LABEL_LENGTH * opens + [len(own.text) - own.link_length for own in self.lines]
-        mass = lengths * self.density * self.factors
+        mass = (self.lengths + LABEL_LENGTH * opens) * self.density * self.factors
         for home, run in _runs(own and _home(line) for own, line in zip(self.dense, self.lines)):
             if home:
                 signs = int(opens[run].any()) + (home in articles)
@@ -131,16 +134,17 @@ class _Densities:
         """Whether the dense lines that ``outer`` has besides ``part`` belong to the same text."""
         lines, is_page = [self.lines[at] for at in added], self.page.is_all_in(outer)
         paragraphs = [line for line in lines if line.block.tag == "p"]
-        if any(map(part.encloses, self.headlines)):
-            length = sum(len(line.text) for line in self.lines[part.first : part.end])
+        if self._headline_in(part.first, part.end) is not None:
+            length = self.lengths[part.first : part.end].sum()
             rest = sum(len(line.text) for line in paragraphs)
             return not is_page and length <= OPENING_LENGTH < rest
-        if titles := [at for at in self.headlines if outer.first <= at < part.first]:
-            if not self.menus[titles[-1] : part.first].any() or not is_page:
+        title = self._headline_in(outer.first - 1, part.first)
+        if title is not None and title >= outer.first:
+            if not (is_page and self.menus[title : part.first].any()):
                 return True
-        holders = self.page.around({_home(line) for line in lines})
+        holders = self.page.around({_home(line) for line in lines}, outer.frame)
         siblings = {_kind(own) for own in holders if own.parent is part.parent}
-        is_distinct = part.classes or part.tag == "section" or outer.first - 1 in self.headlines
+        is_distinct = part.classes or part.tag == "section" or title == outer.first - 1
         in_series = is_distinct and _kind(part) in siblings
         return in_series or (not is_page and outer in map(_home, paragraphs))
 
@@ -186,7 +190,7 @@ class _Densities:
         # A last heading belongs to what was left out below it.
         while kept[1:] and last + 1 < region.end and self.lines[kept[-1]].block.tag in HEADINGS:
             kept.pop()
-        if region.first - 1 in self.headlines and not any(map(region.encloses, self.headlines)):
+        if self._headline_in(0, region.end) == region.first - 1:
             kept.insert(0, region.first - 1)
         return [self.lines[at] for at in kept]
 

@@ -162,6 +162,12 @@ def test_a_page_of_nothing_but_furniture_has_no_text(tag):
     assert main_text(f"{LINKS}<{tag}>{SUBTITLE}<p>{OTHER}</p></{tag}>") == ""
 
 
+@pytest.mark.parametrize("opening", ["<div><p>", "<blockquote>", "<section class=a><b><p>"])
+def test_a_region_grows_through_thousands_of_unclosed_elements(opening):
+    page = LINKS + f"{opening}{BLOCKS[3]}" * 5_000 + f"{opening}{OTHER}"
+    assert main_text(page) == " ".join([*[BLOCKS[3]] * 5_000, OTHER])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> caf&eacute; &amp;amp;\n\t<b>bo</b>ld&#33;&nbsp; <a href=x>a</a> link<br>1 < 2 </p>"
     assert main_text(page) == "café &amp; bold! a link 1 < 2"
