@@ -1,10 +1,14 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+import shutil
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from sluicebox.llm.tables import SCHEMAS
 from sluicebox.sources.scratch import materialize
+from sluicebox.sources.tables import table_path
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, corpus, stored_rows
 from tests.support import rows
@@ -42,8 +46,17 @@ def test_every_decision_takes_effect(spark, small_dir, tmp_path):
     assert abs(word_count(mixed) - word_count(clean)) <= len({record[3] for record in clean}) / 2
     assert 1 < max(Counter(record[0] for record in mixed).values()) <= 3
     assert all(record[4] == len(record[1]) for record in mixed)
-    corpus_pipeline.main([small_dir, str(tmp_path / "shards")], spark)
-    assert sharded == mixed == rows(spark.read.parquet(str(tmp_path / "shards")).select(*COLUMNS))
+
+    added = ["n_bytes", "shard", "depth", "shard_bytes"]
+    wide = corpus(spark, given, SCHEMAS["documents"]).withColumns(dict.fromkeys(added, F.lit(-1)))
+    wide.write.parquet(table_path(tmp_path, "documents"))
+    shutil.copy(table_path(small_dir, "benchmark"), tmp_path)
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards")], spark)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sharded == mixed == rows(written.select(*COLUMNS))
+    assert sorted(written.columns) == sorted(wide.columns)
+    assert {value for row in rows(written.drop(*COLUMNS, *added)) for value in row} == {"other"}
+    assert min(map(min, rows(written.select(*added)))) >= 0
 
 
 def test_odd_rows(spark, small_dir):
