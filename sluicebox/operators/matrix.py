@@ -20,13 +20,13 @@ class RatingMatrix:
     """``cells`` are ``(user_id, business_id, stars)`` with each id replaced by its ``idx``.
 
     ``owners`` has the count, mean and ``idx`` of every user and business. The two kinds share one
-    range of indices, and within a kind the indices sort as the ids do. ``longest_history`` is the
-    most ratings that one user has.
+    range of indices, the ``businesses`` first, and within a kind the indices sort as the ids do.
+    ``longest_history`` is the most ratings that one user has.
     """
 
     cells: DataFrame
     owners: DataFrame
-    ids: int
+    businesses: int
     ratings: int
     longest_history: int
     overall_mean: float | None
@@ -37,7 +37,7 @@ def rating_matrix(train: DataFrame) -> RatingMatrix:
     ratings = materialize(clean_ratings(train))
     owners = with_position(rating_means(ratings), OWNER, "idx", start=0)
     summary = owners.selectExpr(
-        "count(*)",
+        "count_if(kind = 'business')",
         "nvl(sum(ratings), 0) DIV 2",
         "nvl(max(IF(kind = 'user', ratings, 0)), 0)",
         "sum(ratings * mean_stars) / sum(ratings)",

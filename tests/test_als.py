@@ -72,6 +72,16 @@ def test_models_fitted_together_equal_those_fitted_alone(train):
         assert both == pytest.approx(first + second)
 
 
+@pytest.mark.parametrize("collected_sums", [0, 1 << 24])
+def test_the_sums_of_many_tasks_give_the_same_factors(train, monkeypatch, collected_sums):
+    matrix, grid = rating_matrix(train), [als.AlsSettings(1, 2), als.AlsSettings(3, 2)]
+    in_one_task = least_squares.fit_factors(matrix, grid)
+    monkeypatch.setattr(least_squares, "PRODUCTS_PER_TASK", 100)
+    monkeypatch.setattr(least_squares, "MAX_COLLECTED_SUMS", collected_sums)
+    monkeypatch.setattr(skew, "MIN_FAN_OUT_BYTES", 1)
+    assert_same_rows(least_squares.fit_factors(matrix, grid), in_one_task)
+
+
 def test_a_saved_model_predicts_alike(spark, small_dir, train, tmp_path):
     matrix = rating_matrix(train)
     model = als.als_fit(matrix, als.AlsSettings(rank=3, max_iter=3))
