@@ -56,6 +56,8 @@ class Line:
 
     text: str
     holder: Element
+    # Those that stand between it and the line before.
+    layout_tags: int
     inline_tags: int
     link_length: int
 
@@ -97,7 +99,7 @@ class Page(HTMLParser):
         root = Element("")
         root.block = root.frame = root
         self.elements, self.lines = [root], []
-        self._open, self._open_tags = [root], Counter([""])
+        self._open, self._open_tags, self._layout_tags = [root], Counter([""]), 0
         self._start_line()
         self.feed(html)
         self.close()
@@ -111,7 +113,9 @@ class Page(HTMLParser):
     def _end_line(self) -> None:
         if self._holder:
             text = " ".join("".join(self._parts).split())
-            self.lines.append(Line(text, self._holder, self._inline_tags, self._link_length))
+            counts = self._layout_tags, self._inline_tags, self._link_length
+            self.lines.append(Line(text, self._holder, *counts))
+            self._layout_tags = 0
         self._start_line()
 
     def _close(self, tag: str) -> None:
@@ -121,6 +125,7 @@ class Page(HTMLParser):
                 self._end_line()
             closed.end, self._depth = len(self.lines), min(self._depth, len(self._open))
             self._open_tags[closed.tag] -= 1
+            self._layout_tags += closed.frame is closed
             if closed.tag == tag:
                 return
 
@@ -139,6 +144,7 @@ class Page(HTMLParser):
             self.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
+            self._layout_tags += element.frame is element
 
     def handle_endtag(self, tag: str) -> None:
         if tag and self._open_tags[tag]:

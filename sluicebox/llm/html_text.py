@@ -2,14 +2,15 @@
 
 1. Each line gets its ratio of text to tags. Link text counts as markup, and the page's own marks
    for menus, adverts and the like lower the ratio (see ``html_marks``).
-2. The ratios are smoothed over neighbouring lines and split by a threshold into two clusters.
-3. The runs of dense lines are the candidates. The element that holds the heaviest grows into a
-   region, by taking in the runs around it that continue its text.
+   The tags that lay out the page stand between the lines as lines without text.
+2. This series is smoothed and split by a threshold into two clusters.
+3. Its runs above the threshold are the candidates. The heaviest grows into a region, by taking in
+   the rest of its element and the runs around it that continue its text.
 4. Links and marked parts inside that region stay only if they are dense.
 """
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -24,8 +25,10 @@ from sluicebox.llm.kernels import over_texts
 KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 # What the tags that writers use count for, beside the tags that lay out a page.
 PROSE_TAG, INLINE_TAG = 0.1, 0.02
-# The blocks in which a line that is just a link can be part of a text.
-LINKS_IN_TEXT = PROSE | {"td", "th"}
+# So a layout tag takes the room of as many lines, with two prose tags each.
+LAYOUT_LINES = round(1 / (2 * PROSE_TAG))
+# So many links in a row are a menu, which parts a site's name from the text below it.
+MENU_LINKS = 4
 # How much more a run weighs if it opens with the headline, and again if it lies in an article.
 ARTICLE_WEIGHT = 5
 # A headline with no more text than this may be only the opening of an article.
@@ -34,6 +37,8 @@ OPENING_LENGTH = 400
 
 def tag_ratio(line: Line) -> float:
     """Characters outside links per tag. A headline, however short, counts as a full line."""
+    if line.is_link:
+        return 0.0
     tags = 2 * (PROSE_TAG if line.block.tag in PROSE else 1) + INLINE_TAG * line.inline_tags
     return max(len(line.text) - line.link_length, LABEL_LENGTH * (line.block.tag == "h1")) / tags
 
@@ -68,6 +73,13 @@ def _home(line: Line) -> Element:
     return block.parent.frame if is_alone else block.frame
 
 
+def _are_table_entries(links: list[Line]) -> bool:
+    """Whether some links are cells of a table's row that has other text as well."""
+    cell = links[0].block
+    is_cell = cell.tag in ("td", "th") and cell.end - cell.first == 1
+    return is_cell and len(links) < cell.parent.end - cell.parent.first
+
+
 def _kind(element: Element) -> tuple[str, str]:
     return element.tag, element.classes
 
@@ -79,28 +91,35 @@ class _Densities:
         self.page, self.lines = page, page.lines
         self.lengths = np.array([max(len(own.text) - own.link_length, 0) for own in self.lines])
         marks, self.factors = zip(*discounts(page))
-        ratios = np.array([0 if line.is_link else tag_ratio(line) for line in self.lines])
-        ratios = ratios * self.factors
-        smoothed = smooth(ratios)
+        ratios = np.multiply([tag_ratio(line) for line in self.lines], self.factors)
+        steps = [1 + min(LAYOUT_LINES * line.layout_tags, len(KERNEL)) for line in self.lines]
+        places = np.cumsum(steps) - steps[0]
+        series = smooth(np.bincount(places, ratios))
         for marked, run in _runs(marks):
             # A marked part has to be dense by itself, whatever stands around it.
             if marked:
-                smoothed[run] = smooth(ratios[run])
-        self.density = np.log1p(smoothed)
-        self.dense = self.density >= cluster_threshold(self.density)
-        self.dense &= ratios.any()
-        # Gaps are menus, links that stand loose in the layout, and marked parts that are not dense.
-        self.gaps, self.menus = np.zeros((2, len(ratios)), bool)
-        for (marked, is_link), run in _runs(zip(marks, (line.is_link for line in self.lines))):
-            if is_link:
-                written = all(line.block.tag in LINKS_IN_TEXT for line in self.lines[run])
-                self.menus[run] = not self.dense[run].all()
-                self.gaps[run] = self.menus[run] | (not written)
-            elif marked:
-                self.gaps[run] = not self.dense[run].any()
+                series[places[run]] = smooth(ratios[run])
+        series = np.log1p(series)
+        above = (series >= cluster_threshold(series[places])) & ratios.any()
+        self.density, self.dense = series[places], above[places]
+        self.gaps, self.menus = self._gaps(marks)
         self.dense &= ~self.gaps
+        # The dense lines of one run share a number, and all other lines have 0.
+        self.run_numbers = (1 + np.cumsum(~above)[places]) * self.dense
         self.headlines = [at for at in self._dense_in(0, None) if self.lines[at].block.tag == "h1"]
 
+    def _gaps(self, marks: Iterable[Element | None]) -> np.ndarray:
+        """Masks of the links and marked parts that are not dense, and of the menus among them."""
+        gaps, menus = masks = np.zeros((2, len(self.lines)), bool)
+        for (marked, is_link), run in _runs(zip(marks, (line.is_link for line in self.lines))):
+            if marked:
+                gaps[run] = not self.dense[run].any()
+            elif is_link and not _are_table_entries(self.lines[run]):
+                gaps[run] = not self.dense[run].all()
+            if is_link and sum(line.inline_tags for line in self.lines[run]) >= 2 * MENU_LINKS:
+                menus[run] = gaps[run]
+        return masks
+
     def _headline_in(self, first: int, end: int) -> int | None:
         """The last dense headline among these lines."""
         before = bisect_left(self.headlines, end)
@@ -119,16 +138,19 @@ class _Densities:
                 opens[at], awaited = awaited, False
         return opens
 
-    def _seed(self) -> Element:
-        """The home of the heaviest runs of dense lines."""
+    def _seed(self) -> tuple[Element, slice]:
+        """The element whose runs weigh most, and the heaviest of these."""
         articles = self.page.inside({own for own in self.page.elements if own.is_article})
-        opens, weights = self._openings(), Counter()
+        opens, runs = self._openings(), defaultdict(list)
         mass = (self.lengths + LABEL_LENGTH * opens) * self.density * self.factors
-        for home, run in _runs(own and _home(line) for own, line in zip(self.dense, self.lines)):
-            if home:
-                signs = int(opens[run].any()) + (home in articles)
-                weights[home] += mass[run].sum() * ARTICLE_WEIGHT**signs
-        return max(weights, key=weights.get)
+        for run in (run for number, run in _runs(self.run_numbers.tolist()) if number):
+            home = _home(self.lines[run.start])
+            while home.end < run.stop:
+                home = home.parent.frame
+            signs = int(opens[run].any()) + (home in articles)
+            runs[home].append((mass[run].sum() * ARTICLE_WEIGHT**signs, run))
+        best = max(runs, key=lambda home: sum(weight for weight, _ in runs[home]))
+        return best, max(runs[best])[1]
 
     def _continues(self, part: Element, outer: Element, added: list[int]) -> bool:
         """Whether the dense lines that ``outer`` has besides ``part`` belong to the same text."""
@@ -148,10 +170,10 @@ class _Densities:
         in_series = is_distinct and _kind(part) in siblings
         return in_series or (not is_page and outer in map(_home, paragraphs))
 
-    def region(self) -> Element:
+    def _grown(self, seed: Element) -> Element:
         """The seed, grown outwards for as long as the runs that it meets continue its text."""
         articles = self.page.inside({own for own in self.page.elements if own.tag == "article"})
-        region = part = self._seed()
+        region = part = seed
         while part.parent:
             outer = part.parent.block
             added = self._dense_in(outer.first, part.first) + self._dense_in(part.end, outer.end)
@@ -169,7 +191,8 @@ class _Densities:
 
         A region that has no headline takes the one directly above it.
         """
-        region = self.region()
+        seed, heaviest = self._seed()
+        region = self._grown(seed)
         own = [at for at in range(region.first, region.end) if not self.gaps[at]]
         longest = max((self.lines[at] for at in own), key=lambda line: len(line.text))
 
@@ -177,8 +200,8 @@ class _Densities:
             is_like = line.block.tag in PROSE or _kind(line.block) == _kind(longest.block)
             return is_like and not line.is_link
 
-        core = [at for at in own if is_text(self.lines[at])] or own
-        first, last = core[0], core[-1]
+        core = [heaviest.start, heaviest.stop - 1, *(at for at in own if is_text(self.lines[at]))]
+        first, last = min(core), max(core)
         if region.is_article or not self.page.is_all_in(region):
             dense = self._dense_in(region.first, region.end)
             first, last = min(first, dense[0]), max(last, dense[-1])

@@ -69,6 +69,7 @@ PARTS = {
     "only a code comment": ("<pre><i class=comment># note</i></pre>", "# note"),
     "table header": ("<table><tr class=header><th>Name</th></tr></table>", "Name"),
     "long table": (f"<table>{'<tr><td>1<td>2' * 9}</table>", " ".join("12" * 9)),
+    "linked cells": (f"<table>{'<tr><td><a href>1</a><td>2' * 9}</table>", " ".join("12" * 9)),
     "linked item": ("<ul><li><a href=/>A source</a></li></ul>", "A source"),
     "mixed items": ("<ul><li>Plain item<li><a href=/>A source</a></ul>", "Plain item A source"),
     "section header": ("<section><header><h2>Part</h2></header><p>Two</section>", "Part Two"),
@@ -117,13 +118,15 @@ def test_the_sample_pages_need_no_semantic_tags_or_classes(medium_dir):
         assert main_text(re.sub(' class="[^"]*"', "", plain)) == article_of(page)
 
 
-def test_the_threshold_drops_intruders_and_smoothing_keeps_links(monkeypatch):
+def test_no_page_is_right_without_the_threshold_and_links_need_smoothing(monkeypatch, medium_dir):
     def failing() -> set[str]:
         return {part for part in PARTS if main_text(with_part(part)[0]) != with_part(part)[1]}
 
     with monkeypatch.context() as patch:
         patch.setattr(html_text, "cluster_threshold", lambda values: 0)
-        assert failing() == {"menu", "advert", "inline advert", "signed posts", "comments"}
+        assert failing() == set(PARTS)
+        pages = [page for (page,) in stored_rows(medium_dir, "pages", "html")]
+        assert not any(main_text(page) == article_of(page) for page in pages)
     monkeypatch.setattr(html_text, "smooth", np.copy)
     assert failing() == {"linked item", "mixed items"}
 
