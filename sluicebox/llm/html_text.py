@@ -187,7 +187,7 @@ class _Densities:
         return region
 
     def article(self) -> list[Line]:
-        """The lines of the region, without its gaps and what these cut off at its ends.
+        """The lines of the region, without its gaps and what a menu cuts off at its ends.
 
         A region that has no headline takes the one directly above it.
         """
@@ -205,13 +205,13 @@ class _Densities:
         if region.is_article or not self.page.is_all_in(region):
             dense = self._dense_in(region.first, region.end)
             first, last = min(first, dense[0]), max(last, dense[-1])
-            while first > region.first and not self.gaps[first - 1]:
+            while first > region.first and not self.menus[first - 1]:
                 first -= 1
-            while last + 1 < region.end and not self.gaps[last + 1]:
+            while last + 1 < region.end and not self.menus[last + 1]:
                 last += 1
         kept = [at for at in own if first <= at <= last]
         # A last heading belongs to what was left out below it.
-        while kept[1:] and last + 1 < region.end and self.lines[kept[-1]].block.tag in HEADINGS:
+        while kept[0] < kept[-1] < region.end - 1 and self.lines[kept[-1]].block.tag in HEADINGS:
             kept.pop()
         if self._headline_in(0, region.end) == region.first - 1:
             kept.insert(0, region.first - 1)

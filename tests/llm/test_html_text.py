@@ -69,6 +69,7 @@ PARTS = {
     "only a code comment": ("<pre><i class=comment># note</i></pre>", "# note"),
     "table header": ("<table><tr class=header><th>Name</th></tr></table>", "Name"),
     "long table": (f"<table>{'<tr><td>1<td>2' * 9}</table>", " ".join("12" * 9)),
+    "table after an advert": ("<div class=ad>Buy</div><table><tr><td>1<td>2</table>", "1 2"),
     "linked cells": (f"<table>{'<tr><td><a href>1</a><td>2' * 9}</table>", " ".join("12" * 9)),
     "linked item": ("<ul><li><a href=/>A source</a></li></ul>", "A source"),
     "mixed items": ("<ul><li>Plain item<li><a href=/>A source</a></ul>", "Plain item A source"),
