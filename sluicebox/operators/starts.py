@@ -10,7 +10,6 @@ be split has its own sample and its own task, and no sample reaches the driver.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sluicebox.operators.sampling import sample_exact
 
