@@ -4,15 +4,17 @@ Documents are ``(doc_id, term, weight)`` and centroids are ``(cluster_id, term,
 terms weigh zero, and a vector without terms is kept present by one row with a null term.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import collect_in_order
-from sluicebox.functions.numbers import lookup
+from sluicebox.functions.numbers import long_array, lookup
 from sluicebox.operators.ordering import top_k
-from sluicebox.operators.skew import spread_if_small, term_join
+from sluicebox.operators.skew import lookup_join, spread_if_small, term_join
+from sluicebox.sources.scratch import literal_table
 
 # Distances within this share of the least one are tied, and the lowest cluster id wins.
 TIE_TOLERANCE = 1e-9
@@ -20,35 +22,91 @@ TIE_TOLERANCE = 1e-9
 NOISE_LEVEL = 1e-13
 # The terms that describe a cluster in reports.
 TOP_TERMS = 10
+# The centroids whose dot products with a document are summed side by side, in one row.
+PANEL_WIDTH = 16
+
+CENTRES = "array<struct<cluster_id: bigint, norm: double>>"
+
+
+def _side_by_side(cells: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Per key, the weights of all ``lane``s as the array ``centre``, and their ``mass``."""
+    lanes = ", ".join(f"sum(IF(lane = {lane}, weight, 0D))" for lane in range(width))
+    totals = [f"array({lanes}) AS centre", "sum(abs(weight)) AS mass"]
+    return cells.groupBy(*keys).agg(*map(F.expr, totals))
+
+
+def _summed(matched: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Per key, the ``dots`` of the weights with each lane, and the ``norm`` from their squares."""
+    dots = ", ".join(f"nvl(sum(weight * centre[{lane}]), 0D)" for lane in range(width))
+    return matched.groupBy(*keys).agg(F.expr(f"array({dots}) AS dots"), F.expr("sum(square) norm"))
+
+
+def _dots_with_all(entries: DataFrame, centroids: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """Each document's ``norm``, and its ``dots`` with the centroids in the order of their ``ids``.
+
+    Centroids are taken in panels of fixed width, and a term lists only the panels that use it. So
+    more clusters make more rows but no wider aggregation, and a rare term's row stays short.
+    """
+    width = min(max(len(ids), 1), PANEL_WIDTH)
+    place = F.array_position(long_array(ids), F.col("cluster_id")) - 1
+    cells = centroids.withColumns({"panel": (place / width).cast("int"), "lane": place % width})
+    if len(ids) <= width:
+        by_term = _side_by_side(cells, ["term"], width)
+        return _summed(term_join(entries, by_term, F.col("mass")), ["doc_id"], width)
+    by_term = (
+        _side_by_side(cells, ["term", "panel"], width)
+        .groupBy("term")
+        .agg(F.expr("collect_list((panel, centre)) AS panels"), F.sum("mass").alias("mass"))
+    )
+    matched = (
+        term_join(entries, by_term, F.col("mass"))
+        .selectExpr("doc_id", "weight", "square", "posexplode_outer(panels)")
+        .selectExpr("doc_id", "weight", "IF(pos > 0, 0D, square) AS square", "col.*")
+    )
+    met = "map_from_entries(collect_list((panel, dots)) FILTER (WHERE panel IS NOT NULL)) AS met"
+    panels, zeros = f"sequence(0, {(len(ids) - 1) // width})", f"array_repeat(0D, {width})"
+    return (
+        _summed(matched, ["doc_id", "panel"], width)
+        .groupBy("doc_id")
+        .agg(F.sum("norm").alias("norm"), F.expr(met))
+        .withColumn("dots", F.expr(f"flatten(transform({panels}, p -> coalesce(met[p], {zeros})))"))
+    )
+
+
+def _dots_with_halves(entries: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each document's ``norm``, and its ``dots`` with the two halves of its own ``parent``."""
+    within_parent = F.struct(F.col("parent").cast("bigint").alias("parent"), "term")
+    cells = centroids.selectExpr("*", "shiftright(cluster_id, 1) parent", "cluster_id & 1 AS lane")
+    by_term = _side_by_side(cells.withColumn("term", within_parent), ["term"], 2)
+    matched = term_join(entries.withColumn("term", within_parent), by_term, F.col("mass"))
+    return _summed(matched, ["doc_id", "parent"], 2)
+
+
+def _distance_entry(dot: str) -> str:
+    """The entry for the centroid ``c``, whose product with the document is ``dot``."""
+    dist2 = f"norm - 2 * {dot} + c.norm"
+    return f"struct(IF({dist2} < {NOISE_LEVEL} * norm, 0D, {dist2}) dist2, c.cluster_id cluster_id)"
 
 
 def centroid_distances(weights: DataFrame, centroids: DataFrame) -> DataFrame:
     """``(doc_id, distances)``: a ``(dist2, cluster_id)`` entry for every centroid, by id.
 
     Only shared terms add to a dot product, so one join on the term serves all centroids. A
-    document with a ``parent`` p gets only the entries of the clusters 2p and 2p + 1.
+    document with a ``parent`` p meets only the clusters 2p and 2p + 1, however many there are.
     """
-    document = weights.drop("term", "weight").columns
     norms = sorted(centroids.groupBy("cluster_id").agg(F.expr("sum(weight * weight)")).collect())
-    columns = [f"sum(IF(cluster_id = {cluster}L, weight, 0D))" for cluster, _ in norms]
-    by_term = centroids.groupBy("term").agg(F.expr(f"array({', '.join(columns)}) AS centre"))
-    dots = [F.expr(f"nvl(sum(weight * centre[{i}]), 0D) AS dot{i}") for i in range(len(norms))]
-    mass = F.expr("aggregate(centre, 0D, (sum, weight) -> sum + abs(weight))")
-    sums = (
-        term_join(weights, by_term, mass)
-        .groupBy(*document)
-        .agg(F.expr("sum(weight * weight) AS norm"), *dots)
-    )
-
-    def entry(i: int, cluster: int, norm: float) -> str:
-        dist2 = f"norm - 2 * dot{i} + double('{norm}')"
-        return f"struct(IF({dist2} < {NOISE_LEVEL} * norm, 0D, {dist2}), {cluster}L)"
-
-    entries = ", ".join(entry(i, *row) for i, row in enumerate(norms))
-    distances = F.expr(f"array({entries})").cast("array<struct<dist2: double, cluster_id: bigint>>")
-    if "parent" in document:
-        distances = F.filter(distances, lambda d: F.shiftright(d.cluster_id, 1) == F.col("parent"))
-    return sums.select("doc_id", distances.alias("distances"))
+    entries = weights.withColumn("square", F.expr("weight * weight"))
+    if "parent" in weights.columns:
+        pairs = [(p, list(map(tuple, own))) for p, own in groupby(norms, lambda row: row[0] >> 1)]
+        halves = literal_table(weights.sparkSession, pairs, f"parent bigint, centres {CENTRES}")
+        sums = lookup_join(_dots_with_halves(entries, centroids), halves, ["parent"])
+        distances = f"transform(centres, c -> {_distance_entry('dots[int(c.cluster_id & 1)]')})"
+    else:
+        sums = _dots_with_all(entries, centroids, [cluster for cluster, _ in norms])
+        listed = ", ".join(f"({cluster}L, double('{norm}'))" for cluster, norm in norms)
+        both = f"cast(array({listed}) AS {CENTRES}), slice(dots, 1, {len(norms)})"
+        distances = f"zip_with({both}, (c, dot) -> {_distance_entry('dot')})"
+    return sums.selectExpr("doc_id", f"{distances} AS distances")
 
 
 def assign_clusters(weights: DataFrame, centroids: DataFrame) -> DataFrame:

@@ -100,22 +100,34 @@ class _Block:
         sums[self._filled] = np.add.reduceat(entries, self._starts)
         return sums
 
-    def distances(self, ids: np.ndarray, matrix: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """Squared distances, with one row per centroid and one column per vector."""
-        is_dense = len(self.weights) == len(self.lengths) * matrix.shape[1]
-        if is_dense:
-            dots = matrix @ self.weights.reshape(len(self.lengths), matrix.shape[1]).T
+    def _dots_with_all(self, matrix: np.ndarray) -> np.ndarray:
+        if len(self.weights) == len(self.lengths) * matrix.shape[1]:
+            return matrix @ self.weights.reshape(len(self.lengths), matrix.shape[1]).T
+        return np.array([self._row_sums(row[self.indices] * self.weights) for row in matrix])
+
+    def _dots_with_own(self, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        cells = np.repeat(rows * matrix.shape[1], self.lengths) + self.indices
+        return self._row_sums(matrix.take(cells) * self.weights)
+
+    def nearest(
+        self, ids: np.ndarray, matrix: np.ndarray, norms: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector, the row of its nearest centroid and the squared distance to that.
+
+        A vector with a parent is measured only against that parent's two halves.
+        """
+        if len(self.parents):
+            # Where only one half is left, it is both the first and the last.
+            rows = ids.searchsorted([2 * self.parents, 2 * self.parents + 2]) - [[0], [1]]
+            dots = np.array([self._dots_with_own(matrix, half) for half in rows])
         else:
-            dots = np.array([self._row_sums(row[self.indices] * self.weights) for row in matrix])
+            rows, dots = np.arange(len(ids))[:, None], self._dots_with_all(matrix)
         own = self._row_sums(self.weights**2)
-        distances = own - 2 * dots + norms[:, None]
-        if len(self.parents):
-            distances[ids[:, None] >> 1 != self.parents] = np.inf
-        return np.where(distances < NOISE_LEVEL * own, 0.0, distances)
-
-
-def _nearest(distances: np.ndarray) -> np.ndarray:
-    return np.argmax(distances <= distances.min(axis=0) * (1 + TIE_TOLERANCE), axis=0)
+        distances = own - 2 * dots + norms[rows]
+        distances[distances < NOISE_LEVEL * own] = 0.0
+        tied = distances <= distances.min(axis=0) * (1 + TIE_TOLERANCE)
+        best = tied.argmax(axis=0), np.arange(len(own))
+        return np.broadcast_to(rows, distances.shape)[best], distances[best]
 
 
 class BroadcastSpace:
@@ -181,14 +193,13 @@ class BroadcastSpace:
             totals = np.zeros(cells)
             sums, sizes, moved, wsse = sections(totals)
             for block in (block for batch in batches for block in _Block.unpack(batch)):
-                distances = block.distances(*current)
-                labels = _nearest(distances)
+                labels, distances = block.nearest(*current)
                 rows = np.repeat(labels * dimension, block.lengths)
                 np.add.at(sums, rows + block.indices, block.weights)
                 sizes += np.bincount(labels, minlength=count)
-                wsse += distances[labels, np.arange(len(labels))].sum()
+                wsse += distances.sum()
                 for old in earlier:
-                    moved += np.sum(current[0][labels] != old[0][_nearest(block.distances(*old))])
+                    moved += np.sum(current[0][labels] != old[0][block.nearest(*old)[0]])
             filled = np.flatnonzero(totals)
             yield pa.record_batch([filled, totals[filled]], ["cell", "total"])
 
@@ -211,9 +222,8 @@ class BroadcastSpace:
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                distances = _Block.of(batch).distances(*shared.value)
-                rows = _nearest(distances)
-                columns = [batch["doc_id"], ids[rows], distances[rows, np.arange(len(rows))]]
+                rows, distances = _Block.of(batch).nearest(*shared.value)
+                columns = [batch["doc_id"], ids[rows], distances]
                 yield pa.record_batch(columns, ["doc_id", "cluster_id", "dist2"])
 
         return (vectors if len(ids) else vectors.limit(0)).mapInArrow(label, ASSIGNMENT)
