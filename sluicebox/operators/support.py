@@ -55,10 +55,19 @@ class _BitmapCounter:
 
 
 def collect_if_few(itemsets: DataFrame) -> pa.ListArray | None:
-    """The ``words`` column if it is short enough to broadcast, or else None."""
-    words = itemsets.select("words").limit(MAX_BROADCAST_SETS + 1).toArrow()["words"]
-    is_small = len(words) <= MAX_BROADCAST_SETS and words.nbytes <= MAX_BROADCAST_BYTES
-    return words.combine_chunks() if is_small else None
+    """The ``words`` column if it is small enough to broadcast, or else None.
+
+    A set that takes more than its share of the bytes is fetched only once all are known to fit.
+    """
+    size = F.expr("aggregate(words, 4L, (bytes, word) -> bytes + 4 + nvl(octet_length(word), 0))")
+    if_short = F.when(size <= MAX_BROADCAST_BYTES // (MAX_BROADCAST_SETS + 1), F.col("words"))
+    measured = itemsets.select(if_short.alias("words"), size.alias("bytes"))
+    words, sizes = measured.limit(MAX_BROADCAST_SETS + 1).toArrow().columns
+    if len(words) > MAX_BROADCAST_SETS or pc.sum(sizes, min_count=0).as_py() > MAX_BROADCAST_BYTES:
+        return None
+    if words.null_count > sizes.null_count:
+        words = itemsets.select("words").toArrow()["words"]
+    return words.combine_chunks()
 
 
 def count_by_bitmaps(baskets: DataFrame, itemsets: pa.ListArray, part: Column) -> DataFrame:

@@ -151,3 +151,14 @@ def test_estimates_from_a_sample_stay_within_a_quarter(spark, tmp_path):
     assert all(truth[words] >= 1500 and estimates[words] >= 2000 for words in estimates)
     assert estimates == pytest.approx({words: truth[words] for words in estimates}, rel=0.25)
     assert any(estimates[words] != truth[words] for words in estimates)
+
+
+def test_long_word_sets_are_fetched_only_if_all_fit(table, monkeypatch):
+    sets = [["a", "b"], [], None, ["long" * 1000]]
+    listed = table([(words,) for words in sets], "words array<string>")
+    assert support.collect_if_few(listed).to_pylist() == sets
+    fetched, real = [], type(listed).toArrow
+    monkeypatch.setattr(type(listed), "toArrow", lambda df: fetched.append(real(df)) or fetched[-1])
+    monkeypatch.setattr(support, "MAX_BROADCAST_BYTES", 1000)
+    assert support.collect_if_few(listed) is None
+    assert 0 < sum(part.nbytes for part in fetched) < 1000
