@@ -124,6 +124,24 @@ def test_newcomers_get_optimal_vectors_and_nothing_else_changes(spark, table, tm
     assert after[1][3:] == (pytest.approx(product), "warm")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_delivery_refits_only_the_newcomers_that_it_names(spark, table, tmp_path):
+    train = [(f"u{u}", f"b{b}", float(1 + u * b % 5)) for u in range(4) for b in range(4)]
+    model = als.als_fit(rating_matrix(table(train, RATINGS)), als.AlsSettings(max_iter=2))
+    first = [f"n{n},b{b},{1 + (n + b) % 5}" for n in range(30) for b in range(3)]
+    first += [f"{user},f{n},{1 + n % 5}" for n in range(30) for user in ("u0", "u1", "n0")]
+    texts = [*first, "n0,b3,2", "n0,b0,5", "u2,f1,4"]
+    lines = table([(number, "f", text) for number, text in enumerate(texts)], LINES)
+    at_once, in_parts = stores = [Store(spark, str(tmp_path / name)) for name in "ab"]
+    for store in stores:
+        model.save(store)
+    add_newcomers(lines.where(f"line_id < {len(first)}"), in_parts)
+    found = add_newcomers(lines.where(f"line_id >= {len(first)}"), in_parts)
+    written = in_parts.annex(als.NEWCOMERS).last_part(als.ADDED_FACTORS)
+    assert rows(written.select("owner_id", "ratings")) == [("f1", 3), ("n0", 4)]
+    assert_same_rows(found, add_newcomers(lines, at_once))
+
+
 def test_the_newcomer_query_lists_every_id_once(spark, awkward_dir):
     sql = f"""
     WITH {ratings_sql.RATINGS}, {ratings_sql.MERGED}
