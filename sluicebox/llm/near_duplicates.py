@@ -41,6 +41,8 @@ BLOCK_SHINGLES = 1 << 19
 MIN_MEMBER_SHINGLES = 512
 # Besides the family's hub, one member in so many of a block is an anchor.
 ANCHOR_SHARE = 32
+# The holders of a shingle are summarised in so many classes for each doubling of their size.
+SIZE_CLASSES = 16
 
 
 def _likely_links(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +130,31 @@ def _with_blocks(members: DataFrame) -> tuple[DataFrame, bool]:
     return sized.fillna(1, "blocks"), not large.isEmpty()
 
 
+def _with_possible_partners(prefixes: DataFrame, scheme: MinHash) -> DataFrame:
+    """The ``prefixes`` whose ``shingle`` has a holder with enough ``overlap`` left on both sides.
+
+    A class of holders is represented by its least size and its greatest overlap. So a much shorter
+    copy, which has too little to share, does not lower the bar for the others.
+    """
+    size, overlap = F.col("n_shingles"), F.col("overlap")
+    size_class = F.floor(SIZE_CLASSES * F.log2(size))
+    classes = prefixes.groupBy("shingle", size_class).agg(
+        F.count("*").alias("rows"), F.min(size).alias("least"), F.max(overlap).alias("most")
+    )
+    listed = F.expr("collect_list((least, most)) AS classes")
+    holders = materialize(classes.groupBy("shingle").agg(F.sum("rows").alias("rows"), listed))
+
+    def may_link(other: Column) -> Column:
+        shared = F.least(overlap, other["most"])
+        return scheme.links(shared, size + other["least"] - shared)
+
+    # Most rows would do for a partner of their own size, and pass without being shuffled.
+    suffices = scheme.links(overlap, 2 * size - overlap)
+    doubtful = lookup_join(prefixes.where(~suffices), holders, ["shingle"], sizes=holders)
+    passed = doubtful.where(F.exists("classes", may_link)).select(*prefixes.columns)
+    return prefixes.where(suffices).union(passed)
+
+
 def _split_by_rare_shingles(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Smaller families that no link crosses, without the members that can have no link.
 
@@ -146,7 +173,9 @@ def _split_by_rare_shingles(members: DataFrame, scheme: MinHash) -> DataFrame:
     ranked = lookup_join(entries, shared, ["shingle"], sizes=shared).withColumn("rank", rank)
     overlap = F.col("rank").cast("bigint")
     union = F.col("n_shingles") + F.greatest("smallest", overlap) - overlap
-    rarest = ranked.where(scheme.links(overlap, union))
+    prefixes = ranked.where(scheme.links(overlap, union)).withColumn("overlap", overlap)
+    prefixes = materialize(prefixes.select("node", "b", "shingle", "n_shingles", "overlap"))
+    rarest = _with_possible_partners(prefixes, scheme)
     families = connected_components(rarest.selectExpr("node AS a", "b").distinct())
     return members.drop("family").join(families.toDF("node", "family"), "node")
 
@@ -178,8 +207,8 @@ def _confirmed_roots(members: DataFrame, scheme: MinHash) -> DataFrame:
     sized, any_large = _with_blocks(members)
     if not any_large:
         return _links_within_blocks(sized, scheme).toDF("node", "root")
-    parts = _split_by_rare_shingles(sized.where("blocks > 1").drop("blocks", "hub"), scheme)
-    parts, _ = _with_blocks(materialize(parts))
+    large = sized.where("blocks > 1").drop("blocks", "hub")
+    parts, _ = _with_blocks(materialize_alone(partial(_split_by_rare_shingles, large, scheme)))
     links = _links_within_blocks(sized.where("blocks = 1").unionByName(parts), scheme)
     crowd = with_roots(parts.where("blocks > 1"), connected_components(links))
     return connected_components(links.union(_links_of_strays(crowd, scheme)))

@@ -71,6 +71,17 @@ def test_copies_edited_just_too_much_meet_in_no_tile(spark, tiled):
     assert sum(tiled) < 150
 
 
+def test_much_shorter_copies_bring_no_strays_into_the_tiles(spark, tiled):
+    original = numbered(0, 130)
+    strays = (original.replace("5 ", f"5x{n} ", 4) for n in range(300))
+    cut = [numbered(0, 100), numbered(15, 115), numbered(30, 130)]
+    copies = (edited(original, 1, seed) for seed in range(99))
+    docs = list(enumerate([original, *copies, *strays, *cut]))
+    assert rows(near_duplicates(corpus(spark, docs))) == brute_force.near_duplicates(docs, 5)
+    # The cut copies themselves are compared with the family, in a second pass.
+    assert max(tiled) < 150
+
+
 def test_shared_boilerplate_does_not_make_the_work_quadratic(spark, tiled):
     texts = [f"{numbered(0, 70)} {numbered(100 * n, 100 * n + 30)}" for n in range(1, 400)]
     docs = list(enumerate([*texts, *(f"{text} more" for text in texts[:50])]))
