@@ -1,7 +1,8 @@
 """What a page says about its own parts, as discounts on their text-to-tag ratios.
 
 The text of an element that is plainly a menu, an advert or the like counts as markup. A name that
-merely contains such a word, as ``related-work`` does, is a hint, which dense prose outweighs.
+merely contains such a word, as ``related-work`` does, is a hint, which dense prose outweighs. It is
+no hint at all if it only repeats the heading of a section, so that links can point there.
 """
 
 import re
@@ -43,15 +44,29 @@ class Discount(NamedTuple):
     factor: float = 1.0
 
 
+def _words(text: str) -> set[str]:
+    return {part.lower() for part in NAME_PARTS.findall(text) if len(part) > 1} - NEUTRAL_WORDS
+
+
 def _factor_of_names(names: str) -> float:
     factor = 1.0
     for name in QUALIFIERS.sub("", names).split():
-        words = {part.lower() for part in NAME_PARTS.findall(name) if len(part) > 1} - NEUTRAL_WORDS
+        words = _words(name)
         if words & FURNITURE_WORDS:
             factor = min(factor, HINT if words - FURNITURE_WORDS else 0.0)
     return factor
 
 
+def _is_named_after_its_heading(page: Page, element: Element) -> bool:
+    """Whether an element opens with a paragraph under a heading that has all words of its name."""
+    if element.end - element.first < 2:
+        return False
+    heading, text = page.lines[element.first : element.first + 2]
+    is_section = heading.block.tag in HEADINGS and text.is_paragraph
+    own = _words(element.names) - (_words(element.classes) - FURNITURE_WORDS)
+    return is_section and own <= _words(heading.text)
+
+
 def _has_prose(page: Page, holders: set[Element]) -> bool:
     return any(line.holder in holders and line.is_paragraph for line in page.lines)
 
@@ -117,6 +132,7 @@ def discounts(page: Page) -> list[Discount]:
     plain = {own for own in page.elements if own.tag in FURNITURE_TAGS}
     factors |= dict.fromkeys(plain | _replies(page, headed) | _signed_posts(page, headed), 0.0)
     marked = {own for own, factor in factors.items() if factor < 1}
+    marked -= {own for own in marked if factors[own] and _is_named_after_its_heading(page, own)}
     marked -= _wrappers(page, marked, headed) | _titles(page, marked)
     found = {None: Discount()}
     for own in page.elements:

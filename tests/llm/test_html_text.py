@@ -65,6 +65,12 @@ MORE = prose(40, seed=6)
 PARTS = {
     "related work": (f"<section id=related-work><p>{MORE}</p></section>", MORE),
     "binary search": (f"<section id=binary-search><h2>How</h2><p>{MORE}</section>", f"How {MORE}"),
+    "short section": (
+        "<section id=related-work class=level2><h2>2 Related work</h2><p>None yet.</section>",
+        "2 Related work None yet.",
+    ),
+    "headed offer": ("<div id=newsletter-offer><h2>Our offer</h2><p>Join us.</div>", ""),
+    "headed notice": ("<div id=cookie-notice><h2>Cookie notice</h2><p>We use some.</div>", ""),
     "code comment": ("<pre>x=1 <span class=hljs-comment># note</span></pre>", "x=1 # note"),
     "only a code comment": ("<pre><i class=comment># note</i></pre>", "# note"),
     "table header": ("<table><tr class=header><th>Name</th></tr></table>", "Name"),
