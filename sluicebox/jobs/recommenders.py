@@ -14,8 +14,9 @@ from sluicebox.operators.item_cf import item_cf_fit, item_cf_predict, item_cf_re
 from sluicebox.operators.list_quality import liked_pairs, list_quality, mean_quality
 from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import distinct_pairs
+from sluicebox.session import shuffles_freed
 from sluicebox.sources.readers import read_ratings, read_requests
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, materialize_alone
 from sluicebox.sources.writers import write_evaluation, write_predictions
 
 RECOMMENDERS = ("item_cf", "als")
@@ -95,13 +96,18 @@ def blend_ratings(
 
 def judge_lists(train: DataFrame, test: DataFrame, output_path: str, length: int = 10) -> DataFrame:
     """Return ``list_quality`` of both recommenders, and write their means as CSV with a header."""
-    matrix = rating_matrix(train)
-    lists = {
-        "item_cf": item_cf_recommend(item_cf_fit(matrix), length),
-        "als": als_recommend(als_fit(matrix), matrix, length),
-    }
-    quality = materialize(list_quality(materialize(liked_pairs(train, test)), lists, length))
-    mean_quality(quality, list(lists), length).write.csv(output_path, header=True)
+
+    def judged() -> DataFrame:
+        matrix = rating_matrix(train)
+        lists = {
+            "item_cf": item_cf_recommend(item_cf_fit(matrix), length),
+            "als": als_recommend(als_fit(matrix), matrix, length),
+        }
+        return list_quality(materialize(liked_pairs(train, test)), lists, length)
+
+    with shuffles_freed(train.sparkSession):
+        quality = materialize_alone(judged)
+    mean_quality(quality, RECOMMENDERS, length).write.csv(output_path, header=True)
     return quality
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from sluicebox.operators import similarity
 from sluicebox.operators.cold_start import WARM, classify_cold_start, fallback
 from sluicebox.operators.matrix import OWNERS_SCHEMA, RatingMatrix, with_original_ids
+from sluicebox.operators.neighbour_blocks import best_candidates
 from sluicebox.operators.ordering import top_k
-from sluicebox.operators.ratings import PAIR, of_kind
+from sluicebox.operators.ratings import PAIR, of_kind, rating_counts
 from sluicebox.operators.skew import expanded_join, lookup_join
 from sluicebox.sources.scratch import literal_table, materialize, materialize_alone
 from sluicebox.sources.store import Store, Table
@@ -21,6 +22,10 @@ from sluicebox.sources.store import Store, Table
 # With fewer neighbours than this, SHRINKAGE of the prediction comes from the overall mean.
 MIN_NEIGHBOURS = 5
 SHRINKAGE = 0.6
+# A list of more neighbours than this is not copied whole to the blocks of its raters. So many of
+# the longest lists are looked up there instead.
+LONG_LIST = 2000
+MAX_HELD_LISTS = 16
 
 CANDIDATE = ["user_id", "neighbour_id"]
 LINK = ["business_id", "neighbour_id"]
@@ -176,9 +181,8 @@ def item_cf_predict(
     )
 
 
-def _held_back(ratings: DataFrame, neighbours: DataFrame, most: int) -> DataFrame:
+def _held_back(ratings: DataFrame, reach: DataFrame, most: int) -> DataFrame:
     """Per user, up to ``most`` rated businesses that each have more neighbours than the rest."""
-    reach = neighbours.groupBy("business_id").agg(F.count("*").alias("reach"))
     history = lookup_join(ratings, reach, ["business_id"])
     widest = (
         top_k(history, [F.desc("reach"), "business_id"], most, ["user_id"])
@@ -232,6 +236,45 @@ def _confirmed(proposals: DataFrame, neighbours: DataFrame, held: DataFrame) ->
     )
 
 
+def _candidates(model: ItemModel, count: int, needed: int) -> DataFrame:
+    """At least each user's ``count`` best candidates.
+
+    Users are scored in blocks, except those whose history or lists are too long for one task.
+    """
+    neighbours = model.neighbours.where("business_id != neighbour_id").drop("co_raters")
+    reach = materialize(neighbours.groupBy("business_id").agg(F.count("*").alias("reach")))
+    longest = reach.where(F.col("reach") > LONG_LIST).orderBy(F.desc("reach"), "business_id")
+    held = [row.business_id for row in longest.take(MAX_HELD_LISTS)]
+
+    users, businesses = (rating_counts(model.owners, kind) for kind in ("user", "business"))
+    heavy = materialize(users.where(F.col("rows") > similarity.LONG_HISTORY).select("user_id"))
+    ordinary = lookup_join(model.ratings, heavy, ["user_id"], "anti", sizes=users)
+    own_reach = F.when(~F.col("business_id").isin(held), F.col("reach"))
+    fits = (F.max(own_reach) <= LONG_LIST) & (F.count_if(own_reach.isNull()) < needed)
+    histories = materialize(
+        lookup_join(ordinary, reach, ["business_id"], sizes=businesses)
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(
+            F.collect_list(F.struct("business_id", "stars")).alias("rated"),
+            F.max(F.struct(own_reach, "business_id"))["business_id"].alias("anchor"),
+            F.sum(own_reach).alias("work"),
+            fits.alias("fits"),
+        )
+        .where(F.size("rated") >= needed)
+        .withColumns({"stars": F.col("rated.stars"), "rated": F.col("rated.business_id")})
+    )
+    candidates = best_candidates(histories.where("fits"), neighbours, held, count, needed)
+
+    others = materialize(heavy.union(histories.where("NOT fits").select("user_id")))
+    if others.isEmpty():
+        return candidates
+    ratings = materialize(lookup_join(model.ratings, others, ["user_id"], "semi", sizes=users))
+    widest = _held_back(ratings, reach, needed - 1)
+    joined = _confirmed(_proposals(ratings, neighbours, widest, needed), neighbours, widest)
+    return candidates.unionByName(joined.where(F.col("neighbours") >= needed))
+
+
 def item_cf_recommend(
     model: ItemModel, count: int = 10, min_neighbours: int = MIN_NEIGHBOURS
 ) -> DataFrame:
@@ -241,11 +284,11 @@ def item_cf_recommend(
     But a candidate with n neighbours is still reached if any n - 1 of the user's businesses are
     held back. So the widest ones propose nothing and are only looked up for the others' proposals.
     """
-    neighbours = model.neighbours.where("business_id != neighbour_id").drop("co_raters")
-    held = _held_back(model.ratings, neighbours, min_neighbours - 1)
-    proposals = _proposals(model.ratings, neighbours, held, min_neighbours)
-    candidates = _confirmed(proposals, neighbours, held).where(f"neighbours >= {min_neighbours}")
-    order = [F.round("prediction", 9).desc(), F.desc("neighbours"), "business_id"]
-    best = top_k(candidates, order, count, ["user_id"])
-    best = materialize(best.select("user_id", "pos", "business_id", "prediction", "neighbours"))
-    return with_original_ids(best, model.owners, user_id="user", business_id="business")
+
+    def ranked() -> DataFrame:
+        order = [F.round("prediction", 9).desc(), F.desc("neighbours"), "business_id"]
+        best = top_k(_candidates(model, count, max(min_neighbours, 1)), order, count, ["user_id"])
+        return best.select("user_id", "pos", "business_id", "prediction", "neighbours")
+
+    best = materialize_alone(ranked)
+    return with_original_ids(best, model.owners, business_id="business", user_id="user")

@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WIDTH_LOCK = Lock()
 
 DEFAULT_SETTINGS = {
@@ -58,6 +59,19 @@ def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]
             spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some garbage collection."""
+    already = spark.conf.get(SHUFFLE_CLEANUP).lower() == "true"
+    if not already:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not already:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's estimate of the size of ``df``; for stored tables, that of their files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
