@@ -17,7 +17,7 @@ from sluicebox.operators.item_cf import item_cf_fit, item_cf_predict
 from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import PAIR, clean_ratings, distinct_pairs
 from sluicebox.operators.tabular import union_all
-from sluicebox.session import run_concurrently
+from sluicebox.session import run_concurrently, shuffles_freed
 from sluicebox.sources.scratch import materialize, materialize_alone, release
 
 FOLDS = 3
@@ -90,7 +90,8 @@ def blend_recommenders(train: DataFrame, test: DataFrame, folds: int = FOLDS) ->
         predicted = materialize_alone(lambda: predict_both(ratings.where(~held_out), asked))
         return predicted.withColumn("source", F.lit(source))
 
-    parts = run_concurrently(train.sparkSession, predicted_without, [*range(folds), None])
+    with shuffles_freed(train.sparkSession):
+        parts = run_concurrently(train.sparkSession, predicted_without, [*range(folds), None])
     release(ratings, requests)
     rows = union_all(*parts)
     return Blend.fit(rows).apply(rows.select("source", *PAIR, "fold", "item_cf", "als"))

@@ -3,14 +3,15 @@
 Models pair ratings many times over, and integers take a fraction of the space and time of text.
 """
 
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sluicebox.operators.ordering import with_position
-from sluicebox.operators.ratings import OWNER, clean_ratings, encode_ids, of_kind, rating_means
+from sluicebox.operators.ordering import with_key_index
+from sluicebox.operators.ratings import PAIR, clean_ratings, of_kind, owner_means
 from sluicebox.operators.skew import lookup_join, sampled_sizes
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, scratch_scope
 
 OWNERS_SCHEMA = "kind string, owner_id string, idx bigint, ratings bigint, mean_stars double"
 
@@ -33,17 +34,27 @@ class RatingMatrix:
 
 
 def rating_matrix(train: DataFrame) -> RatingMatrix:
-    """Clean and index the training rows once, for any number of models."""
-    ratings = materialize(clean_ratings(train))
-    owners = with_position(rating_means(ratings), OWNER, "idx", start=0)
+    """Clean and index the training rows once, for any number of models.
+
+    Sorting the ratings by an id numbers it, so the long ids are never joined to a dictionary.
+    """
+    outside = copy_context()
+    with scratch_scope():
+        by_user, _ = with_key_index(clean_ratings(train.repartitionByRange(*PAIR)), "user_id")
+        turned = by_user.selectExpr("business_id", "idx AS user_id", "stars")
+        turned = turned.repartitionByRange("business_id", "user_id")
+        by_business, businesses = with_key_index(turned, "business_id")
+        users = owner_means(by_user.withColumn("idx", by_user.idx + businesses), "user", "idx")
+        indices = [f"user_id + {businesses} AS user_id", "idx AS business_id"]
+        cells = outside.run(materialize, by_business.selectExpr(*indices, "stars"))
+        owners = outside.run(materialize, owner_means(by_business, "business", "idx").union(users))
     summary = owners.selectExpr(
         "count_if(kind = 'business')",
         "nvl(sum(ratings), 0) DIV 2",
         "nvl(max(IF(kind = 'user', ratings, 0)), 0)",
         "sum(ratings * mean_stars) / sum(ratings)",
     ).first()
-    cells = encode_ids(ratings, owners).select("user_idx", "business_idx", "stars")
-    return RatingMatrix(materialize(cells.toDF(*ratings.columns)), owners, *summary)
+    return RatingMatrix(cells, owners, *summary)
 
 
 def with_original_ids(rows: DataFrame, owners: DataFrame, **kinds: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Positions, top-k lists and running results, without sending a table or a group to one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +51,35 @@ def dense_index(keys: DataFrame, key: str, name: str = "idx") -> DataFrame:
     return with_position(keys, [key], name, start=0)
 
 
+def with_key_index(ranged: DataFrame, key: str, name: str = "idx") -> tuple[DataFrame, int]:
+    """Number the distinct non-null values of ``key`` from 0 in every row, and count them.
+
+    ``ranged`` is partitioned by ranges of ``key`` and any further columns, so a frequent value may
+    span several tasks. No row moves, where a table of the numbered values would need a join.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, runs = None, [-1]
+        for batch in batches:
+            keys = batch[key]
+            changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+            runs = runs[-1] + np.append(keys[0].as_py() != last, changes).cumsum()
+            last = keys[-1].as_py()
+            yield batch.set_column(batch.num_columns - 1, "_run", pa.array(runs))
+
+    marks = {"_range": F.spark_partition_id(), "_run": F.lit(None).cast("long")}
+    in_order = ranged.sortWithinPartitions(key).withColumns(marks)
+    numbered = materialize(in_order.mapInArrow(number, in_order.schema))
+    ranges = numbered.groupBy("_range").agg(F.min(key), F.max(key), F.max("_run")).collect()
+    offsets, count, before = {}, 0, None
+    for index, first, last, run in sorted(ranges):
+        offsets[index] = count - (first == before)
+        count, before = offsets[index] + run + 1, last
+    offset = long_array(offsets.get(index, 0) for index in range(max(offsets, default=0) + 1))
+    indexed = numbered.withColumn(name, F.get(offset, "_range") + F.col("_run"))
+    return indexed.drop(*marks), count
+
+
 def with_group_position(
     df: DataFrame, group: Sequence[str], order: Order, name: str = "pos", start: int = 1
 ) -> DataFrame:

@@ -60,15 +60,16 @@ def overall_mean(ratings: DataFrame) -> float | None:
     return ratings.agg(F.avg("stars")).first()[0]
 
 
-def rating_means(ratings: DataFrame) -> DataFrame:
-    """Owner table with the count (``ratings``) and ``mean_stars`` of every user and business."""
+def owner_means(ratings: DataFrame, kind: str, *carried: str) -> DataFrame:
+    """``rating_means`` of one kind, with the ``carried`` columns that depend on its id alone."""
     figures = [F.count("*").alias("ratings"), F.avg("stars").alias("mean_stars")]
+    grouped = ratings.groupBy(F.col(f"{kind}_id").alias("owner_id"), *carried).agg(*figures)
+    return grouped.select(F.lit(kind).alias("kind"), "*")
 
-    def means(kind: str) -> DataFrame:
-        grouped = ratings.groupBy(F.col(f"{kind}_id").alias("owner_id")).agg(*figures)
-        return grouped.select(F.lit(kind).alias("kind"), "*")
 
-    return union_all(*map(means, KINDS))
+def rating_means(ratings: DataFrame) -> DataFrame:
+    """Owner table with the count (``ratings``) and ``mean_stars`` of every user and business."""
+    return union_all(*(owner_means(ratings, kind) for kind in KINDS))
 
 
 def shrunk_mean(count: Column, mean: Column, overall: Column) -> Column:
