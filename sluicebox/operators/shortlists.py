@@ -7,6 +7,10 @@ Cells are then split, each part starting from the survivors of its parent, until
 short. The bounds are tight for low ranks; for high ranks they prune less and stay exact.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +95,25 @@ def shortlisted_pairs(users: DataFrame, businesses: DataFrame, rank: int) -> Dat
         listed = _survivors(spread_out, _cells(users, level, rank), centre, step)
         if (listed.agg(F.sum("users")).first()[0] or 0) <= ACCEPTED_SLACK * (needed or 0):
             break
-    placed = users.select("user_id", "user_factors", _cell(level, rank).alias("cell"))
+    placed = users.select("user_id", "user_factors", "depth", _cell(level, rank).alias("cell"))
     placed = placed.repartition(fan_out_width(placed), "user_id")
     return lookup_join(placed, listed.drop("users"), ["cell"], fans_out=True).drop("cell")
+
+
+def leading_pairs(scored: DataFrame) -> DataFrame:
+    """Drop the ``(user_id, business_id, score)`` rows that ``depth`` nearby rows of the user beat.
+
+    A user's shortlist comes out of its join in one piece, so little more than the ``depth`` best
+    are left, and the rest is neither sorted by Spark nor shuffled. Ties go to the lower id.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            user, business, score, depth = (column.to_numpy() for column in batch.columns)
+            # Spark ranks NaN above every number.
+            order = np.lexsort([business, -score, ~np.isnan(score), user])
+            ahead = np.arange(len(order)) - user[order].searchsorted(user[order])
+            yield batch.drop_columns("depth").take(order[ahead < depth[order]])
+
+    scored = scored.select("user_id", "business_id", "score", "depth")
+    return scored.mapInArrow(cut, scored.drop("depth").schema)

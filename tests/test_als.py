@@ -11,7 +11,7 @@ from sluicebox.jobs.rating_updates import add_newcomers
 from sluicebox.operators import als, least_squares, skew
 from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import KINDS, clean_ratings, complete_rows
-from sluicebox.operators.shortlists import shortlisted_pairs
+from sluicebox.operators.shortlists import leading_pairs, shortlisted_pairs
 from sluicebox.plans import ratings_sql, recommenders
 from sluicebox.plans.recommenders_sql import ITEM_MODEL
 from sluicebox.sources import scratch
@@ -221,3 +221,11 @@ def test_comparison_agrees_with_sql_wherever_nothing_is_learned(spark, small_dir
         fixed = 3 if kind in ("warm", "all") else 4
         assert list(found[kind][1 : 1 + fixed]) == pytest.approx(figures[:fixed])
     assert found["warm"].als_rmse < found["warm"].mean_rmse
+
+
+def test_only_the_best_of_a_shortlist_are_passed_on(spark):
+    scored = spark.range(0, 300, 1, 1).selectExpr(
+        "id DIV 100 AS user_id", "id % 100 AS business_id", "id % 10D AS score", "3L AS depth"
+    )
+    expected = [(user, business, 9.0) for user in range(3) for business in (9, 19, 29)]
+    assert rows(leading_pairs(scored)) == expected
