@@ -1,9 +1,9 @@
 """Pearson similarity of businesses over their common raters.
 
-The correlation follows from a few sums per pair of businesses. Sums are added up before they are
-shuffled, can be gathered from several sources, and can be adjusted when ratings change. The rare
-pairs whose sums cannot be trusted, because their stars are very close, huge or tiny, are counted
-again from centred and scaled values.
+The correlation follows from a few sums per pair of businesses. Sums are added up in the task that
+forms the pairs, can be gathered from several sources, and can be adjusted when ratings change. The
+rare pairs whose sums cannot be trusted, because their stars are very close, huge or tiny, are
+counted again from centred and scaled values.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.numbers import is_finite
 from sluicebox.operators.matrix import RatingMatrix
 from sluicebox.operators.ratings import rating_counts
-from sluicebox.operators.skew import lookup_join, tiled_pairs
+from sluicebox.operators.skew import HotKeys, lookup_join, sampled_sizes, tiled_pairs
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.scratch import materialize
 
@@ -106,6 +106,30 @@ def co_ratings(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     return co_rated.select(*BUSINESSES, "user_id", "stars_a", "stars_b")
 
 
+def _pair_sums(
+    rated: DataFrame,
+    hot: HotKeys,
+    histories: DataFrame | None,
+    wanted: str | None,
+    *carried: Column,
+) -> DataFrame:
+    """The sums of the pairs in each user's history.
+
+    Most pairs occur once, so adding them up before a shuffle saves little. Instead each business
+    gathers its own pairs. Those of a ``hot`` business are too many for one task, and are shuffled.
+    """
+
+    def sums(rows: DataFrame, gathered: bool) -> DataFrame:
+        pairs = tiled_pairs(rows, ["user_id"], "business", histories, wanted, gathered)
+        chosen = pairs.where(F.col("hot_a") != gathered) if hot else pairs
+        return _added_up(_with_terms(chosen), *carried)
+
+    if not hot:
+        return sums(rated, True)
+    marked = hot.with_splits(rated).selectExpr(*rated.columns, "_splits > 1 AS hot")
+    return sums(marked, True).union(sums(marked, False))
+
+
 def _recounted(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Fresh sums of ``pairs``, and their similarity from stars rescaled to run from 0 to 1."""
     co_rated = materialize(co_ratings(ratings, pairs))
@@ -136,7 +160,11 @@ def _settled(estimates: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def item_similarity(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The sums and the ``similarity`` of all or of the given pairs that have common raters."""
-    sums = _added_up(_with_terms(co_ratings(ratings, pairs)))
+    if pairs is None:
+        hot = HotKeys(sampled_sizes(_rated(ratings), ["business"]), ["business"])
+        sums = _pair_sums(_rated(ratings), hot, None, None)
+    else:
+        sums = _added_up(_with_terms(co_ratings(ratings, pairs)))
     return _settled(sums.withColumn("similarity", _similarity()), ratings)
 
 
@@ -165,7 +193,9 @@ def _spared_ratings(heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
     return heavy, overlaps(heavy).select(F.struct(*duo).alias("duo"), "business")
 
 
-def _sums_sparing(rated: DataFrame, histories: DataFrame, wanted: str | None) -> DataFrame:
+def _sums_sparing(
+    rated: DataFrame, hot: HotKeys, histories: DataFrame, wanted: str | None
+) -> DataFrame:
     """The sums of at least those pairs that have several common raters.
 
     The pairs that a heavy user alone has rated number the square of that history, and their
@@ -183,12 +213,13 @@ def _sums_sparing(rated: DataFrame, histories: DataFrame, wanted: str | None) ->
     ordinary = materialize(lookup_join(marked, users, ["user_id"], "anti", sizes=histories))
     facts = materialize(marked.where("mask IS NOT NULL").drop("user_id", "stars").distinct())
     overlaps = materialize(lookup_join(overlaps, facts, ["business"]))
-    listed = union_all(
-        tiled_pairs(ordinary, ["user_id"], "business", histories, wanted),
-        tiled_pairs(overlaps, ["duo"], "business", wanted=wanted),
-    )
-    sums = materialize(_added_up(_with_terms(listed), F.expr("nvl(mask_a & mask_b, 0) AS shared")))
-    complete, partial = sums.where("shared = 0").drop("shared"), sums.where("shared != 0")
+    shared = F.expr("nvl(mask_a & mask_b, 0) AS shared")
+    sums = _pair_sums(ordinary, hot, histories, wanted, shared)
+    sums = materialize(sums.where("co_raters > 1 OR shared != 0"))
+    complete = sums.where("shared = 0").drop("shared")
+    starless = overlaps.withColumn("stars", F.lit(None).cast("double"))
+    of_heavy = _with_terms(tiled_pairs(starless, ["duo"], "business", wanted=wanted))
+    partial = materialize(_added_up(union_all(sums.where("shared != 0"), of_heavy)))
     missing = _probed_co_ratings(spared, partial.select(*BUSINESSES))
     return union_all(complete, _added_up(union_all(partial, _with_terms(missing))))
 
@@ -210,12 +241,11 @@ def positive_neighbours(matrix: RatingMatrix, businesses: DataFrame | None = Non
     sizes = varying.selectExpr("business", "raters AS rows")
     rated = lookup_join(rated, varying.drop("raters"), ["business"], sizes=sizes)
 
-    histories = rating_counts(matrix.owners, "user")
+    hot, histories = HotKeys(sizes, ["business"]), rating_counts(matrix.owners, "user")
     if matrix.longest_history > LONG_HISTORY:
-        sums = _sums_sparing(materialize(rated), histories, wanted)
+        sums = _sums_sparing(materialize(rated), hot, histories, wanted)
     else:
-        co_rated = tiled_pairs(rated, ["user_id"], "business", histories, wanted)
-        sums = _added_up(_with_terms(co_rated))
+        sums = _pair_sums(rated, hot, histories, wanted)
     estimates = sums.select(*BUSINESSES, "co_raters", _similarity().alias("similarity"))
     similar = _settled(estimates.where("co_raters > 1 AND nvl(similarity, 1) > 0"), matrix.cells)
     both_ways = "stack(2, business_a, business_b, business_b, business_a)"

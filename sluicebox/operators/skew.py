@@ -15,6 +15,8 @@ MAX_LISTED_KEYS = 10_000
 ROWS_PER_SALT = 200_000
 # Members on each side of one tile of a group's pairs.
 TILE_SIDE = 500
+# Pairs that one task gathers, few enough to be grouped in memory.
+PAIRS_PER_TASK = 1_000_000
 # A sample with this many rows per split gives the size of a hot key to within about a tenth.
 SAMPLED_ROWS_PER_SPLIT = 100
 # The usual size of an input split, and the least input that is worth a task of its own.
@@ -189,12 +191,47 @@ def term_join(entries: DataFrame, terms: DataFrame, commonness: Column) -> DataF
     return matched.unionByName(lookup_join(rare, terms, ["term"], "left"))
 
 
+def _gathered_pairs(
+    blocks: DataFrame, group: Sequence[str], member: str, wanted: str | None, width: int, tasks: int
+) -> DataFrame:
+    """Shuffle each member with the list of its partners in a tile, and only then form the pairs."""
+    carried = blocks.drop(*group, "_splits").columns
+    placed = blocks.selectExpr(
+        *group,
+        f"struct({', '.join(carried)}, pmod(hash({member}), _splits) AS _block) AS _member",
+        "explode(sequence(0, _splits - 1)) AS _other",
+    ).selectExpr(
+        *group,
+        "least(_member._block, _other) AS _low",
+        "greatest(_member._block, _other) AS _high",
+        "_member",
+    )
+    tile = [*group, "_low", "_high"]
+    tiles = placed.dropna(subset=group).repartition(width, *tile).groupBy(*tile)
+    firsts, once = "_members", f"a.{member} < b.{member}"
+    if wanted:
+        firsts, once = f"filter(_members, a -> a.{wanted})", f"{once} OR NOT b.{wanted}"
+    partners = f"filter(_members, b -> ({once}) AND (_low = _high OR a._block != b._block))"
+    own, rest = [f"{name}_a" for name in carried], [name for name in carried if name != member]
+    return (
+        tiles.agg(F.collect_list("_member").alias("_members"))
+        .selectExpr(*group, f"inline(transform({firsts}, a -> struct(a AS a, {partners} AS b)))")
+        .selectExpr(*group, *[f"{s}.{name} AS {name}_{s}" for s in "ab" for name in carried])
+        .repartition(tasks, f"{member}_a")
+        .selectExpr("*", f"posexplode({member}_b) AS (_at, _partner)")
+        .withColumns({f"{name}_b": F.expr(f"{name}_b[_at]") for name in rest})
+        .withColumn(f"{member}_b", F.col("_partner"))
+        .select(*group, *own, *[f"{name}_b" for name in carried])
+    )
+
+
 def tiled_pairs(
     df: DataFrame,
     group: Sequence[str],
     member: str,
     sizes: DataFrame | None = None,
     wanted: str | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Pair the distinct members of each group, for results that are defined by those pairs.
 
@@ -202,13 +239,19 @@ def tiled_pairs(
     sorts before member b. A large group is hashed into blocks and each pair of blocks becomes its
     own join key, so its pairs are produced by many tasks and none of them holds the whole group.
     ``sizes`` is as for ``lookup_join``. If the column ``wanted`` marks some members, only pairs
-    with one of them are made, and an unmarked member is always b.
+    with one of them are made, and an unmarked member is always b. With ``gathered``, all pairs
+    of a member a end up in one task, so that grouping by the pair shuffles nothing more.
     """
     carried = [name for name in df.columns if name not in group]
     sizes = sampled_sizes(df, group, TILE_SIDE) if sizes is None else sizes
     blocks = HotKeys(sizes, group, fans_out=True).with_splits(df)
     tile = [*group, "_block_a", "_block_b"]
     width = fan_out_width(df)
+    if gathered:
+        (pairs,) = sizes.selectExpr("nvl(sum(pow(rows, 2) / 2), 0)").first()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = max(int(pairs // PAIRS_PER_TASK), min(width, cores))
+        return _gathered_pairs(blocks, group, member, wanted, width, tasks)
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.selectExpr(

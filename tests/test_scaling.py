@@ -158,3 +158,14 @@ def test_scans_are_pruned_and_counts_precede_the_shuffle(spark, small_dir, query
     plan = final_plan(query(spark, small_dir))
     assert f"ReadSchema: {columns}" in plan and "PushedFilters: [IsNotNull" in plan
     assert "partial_count" in plan and plan.count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("wanted", [None, "marked"])
+def test_gathered_pairs_are_the_same_and_are_grouped_without_a_shuffle(spark, wanted):
+    team = "CASE WHEN id < 30 THEN 0 WHEN id < 57 THEN id DIV 4 END AS team"
+    members = spark.range(60).selectExpr(team, "id % 30 AS member", "id % 3 = 0 AS marked")
+    gathered = skew.tiled_pairs(members, ["team"], "member", wanted=wanted, gathered=True)
+    assert rows(gathered) == rows(skew.tiled_pairs(members, ["team"], "member", wanted=wanted))
+    plan = final_plan(gathered.groupBy("member_a", "member_b").count())
+    assert not re.search(r"hashpartitioning\(member_a#\w+, member_b#", plan)
