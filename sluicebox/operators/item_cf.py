@@ -15,7 +15,7 @@ from sluicebox.operators.matrix import OWNERS_SCHEMA, RatingMatrix, with_origina
 from sluicebox.operators.neighbour_blocks import best_candidates
 from sluicebox.operators.ordering import top_k
 from sluicebox.operators.ratings import PAIR, of_kind, rating_counts
-from sluicebox.operators.skew import expanded_join, lookup_join
+from sluicebox.operators.skew import expanded_join, lookup_join, sampled_sizes
 from sluicebox.sources.scratch import literal_table, materialize, materialize_alone
 from sluicebox.sources.store import Store, Table
 
@@ -115,13 +115,15 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
 
 def evidence(model: ItemModel, pairs: DataFrame) -> DataFrame:
     """The earlier ratings behind each pair's prediction, with weights that sum to one."""
-    rows = materialize(expand_history(model, classify_cold_start(pairs, model.owners)))
-    totals = rows.groupBy(*PAIR).agg(F.sum("similarity").alias("total"))
-    weighted = lookup_join(rows, totals, PAIR).selectExpr(
-        *PAIR, "neighbour_id", "stars", "similarity", "similarity / total AS weight"
+    classified = materialize(classify_cold_start(pairs, model.owners))
+    rows = materialize(expand_history(model, classified))
+    ids = classified.select("user.idx", "business.idx", F.struct(*PAIR)).toDF(*PAIR, "ids")
+    # A pair's own ids come along with its total, which saves two joins of all the rows.
+    totals = rows.groupBy(*PAIR).agg(F.sum("similarity").alias("total")).join(ids, PAIR).distinct()
+    named = with_original_ids(rows, model.owners, neighbour_id="business")
+    return lookup_join(named, totals, PAIR, sizes=sampled_sizes(rows, PAIR)).selectExpr(
+        "ids.*", "neighbour_id", "stars", "similarity", "similarity / total AS weight"
     )
-    kinds = {"user_id": "user", "business_id": "business", "neighbour_id": "business"}
-    return with_original_ids(weighted, model.owners, **kinds)
 
 
 def _evidence_sums() -> list[Column]:

@@ -211,3 +211,17 @@ def test_refreshed_similarities_equal_a_rebuild(spark, table, awkward_dir, tmp_p
         rebuilt = similarity.item_similarity(store.read(rating_updates.RATINGS))
         assert_same_rows(stored, rebuilt.select(*stored.columns))
     assert affected.where(F.col("similarity") != F.col("old_similarity")).isEmpty()
+
+
+def test_evidence_looks_up_only_the_neighbours_ids_row_by_row(table, monkeypatch):
+    decoded, real = [], item_cf.with_original_ids
+
+    def with_original_ids(indexed, owners, **kinds):
+        decoded.extend(kinds)
+        return real(indexed, owners, **kinds)
+
+    monkeypatch.setattr(item_cf, "with_original_ids", with_original_ids)
+    model = item_cf.item_cf_fit(rating_matrix(table(TRAIN, RATINGS)))
+    (row,) = rows(item_cf.evidence(model, ratings.distinct_pairs(table(TEST, RATINGS))))
+    assert row == ("u4", "A", "B", 3.0, pytest.approx((3 / 7) ** 0.5), 1.0)
+    assert decoded == ["neighbour_id"]
