@@ -15,7 +15,7 @@ from sluicebox.operators.baskets import (
 )
 from sluicebox.operators.itemsets import frequent_itemsets, itemsets_by_part
 from sluicebox.operators.patterns import association_rules, itemset_lines, suggested_words
-from sluicebox.operators.skew import lookup_join
+from sluicebox.operators.skew import HotKeys, lookup_join, sampled_sizes
 from sluicebox.operators.support import count_support
 from sluicebox.operators.tabular import union_all
 from sluicebox.sources.lines import BASKET_LINES
@@ -24,8 +24,8 @@ from sluicebox.sources.scratch import materialize
 from sluicebox.sources.store import AppendTable, Store, Table
 from sluicebox.sources.writers import write_itemsets
 
-# A review's basket is the union of its rows. So it grows by appending, and no row is ever longer
-# than what one task read, however many words the review has.
+# A review's basket is the union of its rows. So it grows by appending, and a review with too many
+# words for one task is stored in pieces.
 BASKETS = AppendTable("baskets", "review string, words array<string>")
 FREQUENT_SETS = Table("frequent_sets", "words array<string>, support bigint")
 RULES = Table(
@@ -73,10 +73,11 @@ def report_itemsets(
 
 
 def _append_new_words(pairs: DataFrame, store: Store) -> DataFrame:
-    pairs = valid_pairs(pairs).select("review", "word").distinct()
+    pairs = valid_pairs(pairs).select("review", "word")
     known = basket_pairs(store.read(BASKETS, pairs.select("review")))
     unknown = pairs.join(known, pairs.columns, "left_anti")
-    pieces = unknown.groupBy("review", F.spark_partition_id())
+    long = HotKeys(sampled_sizes(pairs, ["review"]), ["review"])
+    pieces = long.with_splits(unknown).groupBy("review", F.pmod(F.hash("word"), "_splits"))
     return store.write(BASKETS, pieces.agg(F.collect_set("word").alias("words")))
 
 
