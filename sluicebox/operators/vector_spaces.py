@@ -60,6 +60,10 @@ class DenseCentroids:
         """Centroids that lie within the vocabulary."""
         return cls(ids, matrix, np.einsum("ij,ij->i", matrix, matrix))
 
+    def resembles(self, other: "DenseCentroids") -> bool:
+        """Whether both have the same clusters, at positions that differ by little but rounding."""
+        return self.ids == other.ids and np.allclose(self.matrix, other.matrix, 1e-9, 1e-12)
+
     @property
     def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What tasks need to measure distances."""
@@ -131,10 +135,14 @@ class _Block:
 
 
 class BroadcastSpace:
-    """Centroids are broadcast and documents stay in place; only partial sums leave a task."""
+    """Centroids are broadcast and documents stay in place; only partial sums leave a task.
 
-    def __init__(self, features: Features):
-        self._features = features
+    Counting the documents that moved means assigning them twice. Without ``counts_moves`` that is
+    done only to confirm that centroids which have stopped changing are final.
+    """
+
+    def __init__(self, features: Features, counts_moves: bool = True):
+        self._features, self._counts_moves = features, counts_moves
         self._spark = features.vectors.sparkSession
         # Packed blocks reach Python by a plain copy, where array columns are converted each time.
         self._blocks = features.vectors.drop("doc_id").mapInArrow(
@@ -179,6 +187,8 @@ class BroadcastSpace:
         self, centroids: DenseCentroids, previous: DenseCentroids | None
     ) -> tuple[DenseCentroids, Iteration]:
         """Assign every document and return the means of the clusters that got any."""
+        if previous and not (self._counts_moves or centroids.resembles(previous)):
+            previous = None
         count, dimension = centroids.matrix.shape
         # One flat vector holds all that is summed: weights, cluster sizes, moves and the error.
         cells = count * dimension + count + 2
@@ -295,7 +305,9 @@ class JoinSpace:
 Space = BroadcastSpace | JoinSpace
 
 
-def vector_space(features: Features, clusters: int) -> AbstractContextManager[Space]:
+def vector_space(
+    features: Features, clusters: int, counts_moves: bool = True
+) -> AbstractContextManager[Space]:
     """The space that suits this many clusters, to be used in a ``with`` block."""
     fits = clusters * features.dimension <= MAX_MODEL_CELLS
-    return (BroadcastSpace if fits else JoinSpace)(features).cached()
+    return (BroadcastSpace(features, counts_moves) if fits else JoinSpace(features)).cached()
