@@ -85,9 +85,10 @@ def start_bloom_audit(
         filled = store.read(FILTERS)
         totals = batch.where("total IS NOT NULL").select("tag", "total")
         firsts = bloom.first_occurrences(batch.where("total IS NULL"))
+        # All three tables have a row per tag, so none is worth broadcasting through the driver.
         outcomes = (
-            firsts.join(totals, "tag")
-            .join(bloom.first_verdicts(firsts, layouts, filled), "first")
+            firsts.join(totals.hint("merge"), "tag")
+            .join(bloom.first_verdicts(firsts, layouts, filled).hint("merge"), "first")
             .withColumn("seen_before", F.col("total") > F.col("occurrences"))
             .selectExpr(
                 "occurrences",

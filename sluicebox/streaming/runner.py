@@ -15,6 +15,9 @@ from sluicebox.sources.store import Store, Table
 BATCH_INTERVAL = "10 seconds"
 # Every partition of state writes files in every batch, so a small archive is replayed with few.
 MIN_PARTITION_BYTES = 1 << 20
+# It also adds tasks to every stage of a batch, each with a report to the driver. So a replay has
+# more partitions than cores only to keep each within this size.
+MAX_PARTITION_BYTES = 64 << 20
 
 Step = Callable[[DataFrame, Store], object]
 
@@ -74,6 +77,12 @@ def run_micro_batches(stream: DataFrame, spec: StreamSpec, step: Step) -> Stream
         return writer.start(checkpointLocation=spec.checkpoint)
 
 
+def _replay_width(archive: DataFrame) -> int:
+    spark, size = archive.sparkSession, estimated_bytes(archive)
+    useful = max(spark.sparkContext.defaultParallelism, 1 + size // MAX_PARTITION_BYTES)
+    return min(shuffle_partitions(spark), 2 + size // MIN_PARTITION_BYTES, useful)
+
+
 def replay(
     archive: DataFrame,
     order: Column,
@@ -95,7 +104,7 @@ def replay(
     numbered = archive.withColumn("instalment", sum(passed, F.lit(0)))
     numbered.write.partitionBy("instalment").mode("append").parquet(waiting)
     locations = (inbox, f"{root.path}/output", f"{root.path}/checkpoint")
-    width = min(shuffle_partitions(spark), 2 + estimated_bytes(archive) // MIN_PARTITION_BYTES)
+    width = _replay_width(archive)
     spec = StreamSpec(*locations, None, options={"recursiveFileLookup": "true"}, partitions=width)
     for name in (f"instalment={number}" for number in range(instalments)):
         if root.glob(f"waiting/{name}"):
