@@ -1,6 +1,9 @@
 """Factorisation in blocks: what travels between them, and what stays on disk."""
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 
 from sluicebox.operators import least_squares, rating_blocks
 from sluicebox.operators.matrix import rating_matrix
@@ -38,3 +41,26 @@ def test_shuffles_are_freed_until_the_outermost_block_ends(spark):
             pass
         assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+@pytest.mark.parametrize(("rank", "expected"), [(2, 3), (16, 24)])
+def test_only_wide_vectors_call_for_more_blocks(spark, table, monkeypatch, rank, expected):
+    def arranged(ratings, hot, hot_others, blocks, *_):
+        raise InterruptedError(blocks)
+
+    matrix = replace(rating_matrix(table([("u", "b", 1.0)], RATINGS)), ratings=72_000_000)
+    monkeypatch.setattr(rating_blocks, "arranged", arranged)
+    with lowered_limits(spark), pytest.raises(InterruptedError) as chosen:
+        least_squares.fit_factors(matrix, [least_squares.AlsSettings(rank)])
+    assert chosen.value.args == (expected,)
+
+
+def test_a_block_from_many_tasks_is_in_order_and_takes_few_bytes_a_rating(spark):
+    ratings = spark.range(60_000).selectExpr(
+        "id % 600 AS own", "600 + id % 1009 AS other", "double(pmod(hash(id), 5)) AS stars"
+    )
+    nobody = np.array([], np.int64)
+    chunks = sorted(rating_blocks.arranged(ratings, nobody, nobody, 2, 7).collect())
+    assert len(chunks) >= 7
+    assert [own for chunk in chunks for own in chunk.ids] == [*range(0, 600, 2), *range(1, 600, 2)]
+    assert sum(len(cell) for chunk in chunks for cell in chunk[4:]) < 3 * 60_000
