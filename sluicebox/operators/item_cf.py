@@ -109,7 +109,11 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
 
     rows = expanded_join(ordinary, with_history, neighbours, LINK)
     if model.longest_history > similarity.LONG_HISTORY:
-        rows = rows.unionByName(expanded_join(heavy, with_neighbours, history, CANDIDATE))
+        # Stored, these tables are known to be small if they are, and the model stays where it is.
+        heavy = materialize(heavy)
+        asking = materialize(heavy.select("user_id").distinct())
+        theirs = materialize(lookup_join(history, asking, ["user_id"], "semi"))
+        rows = rows.unionByName(expanded_join(heavy, with_neighbours, theirs, CANDIDATE))
     return rows
 
 

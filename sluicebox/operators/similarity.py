@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import is_finite
 from sluicebox.operators.matrix import RatingMatrix
+from sluicebox.operators.pair_blocks import block_sums, blocks_for
 from sluicebox.operators.ratings import rating_counts
 from sluicebox.operators.skew import HotKeys, fan_out_width, lookup_join, sampled_sizes, tiled_pairs
 from sluicebox.operators.tabular import union_all
@@ -132,6 +133,17 @@ def _pair_sums(
     return sums(marked, True).union(sums(marked, False))
 
 
+def _sums_in_blocks(
+    rated: DataFrame, hot: HotKeys, histories: DataFrame, wanted: str | None, blocks: int
+) -> DataFrame:
+    """The stored sums of at least the pairs with several raters or ``shared`` bits of ``mask``."""
+    marks = ["nvl(mask, 0L) AS mask", f"{wanted or 'true'} AS wanted", "_splits > 1 AS hot"]
+    marked = hot.with_splits(rated).selectExpr("user_id", "business", "stars", *marks)
+    sums = materialize(block_sums(marked, histories, blocks), compression=PAIR_COMPRESSION)
+    merged = materialize(_added_up(sums.where("partial"), F.col("shared")))
+    return sums.where("NOT partial").drop("partial").unionByName(merged)
+
+
 def _recounted(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Fresh sums of ``pairs``, and their similarity from stars rescaled to run from 0 to 1."""
     co_rated = materialize(co_ratings(ratings, pairs))
@@ -210,7 +222,7 @@ def _sums_sparing(
     listed first, and the heavy users' stars are then looked up for them. A business carries a
     64-bit digest of its heavy raters, which tells most pairs that there is nothing to look up.
     """
-    long = histories.where(F.col("rows") > LONG_HISTORY)
+    long = materialize(histories.where(F.col("rows") > LONG_HISTORY))
     heavy = lookup_join(rated, long, ["user_id"], "semi", sizes=histories)
     spared, overlaps = _spared_ratings(materialize(heavy.select("user_id", "business", "stars")))
     mask = F.expr("bit_or(shiftleft(1L, pmod(hash(user_id), 64))) AS mask")
@@ -220,9 +232,13 @@ def _sums_sparing(
     ordinary = materialize(lookup_join(marked, users, ["user_id"], "anti", sizes=histories))
     facts = materialize(marked.where("mask IS NOT NULL").drop("user_id", "stars").distinct())
     overlaps = materialize(lookup_join(overlaps, facts, ["business"]))
-    shared = F.expr("nvl(mask_a & mask_b, 0) AS shared")
-    sums = _pair_sums(ordinary, hot, histories, wanted, shared)
-    sums = materialize(sums.where("co_raters > 1 OR shared != 0"))
+    paired = histories.join(users, "user_id", "anti")
+    if blocks := blocks_for(paired):
+        sums = _sums_in_blocks(ordinary, hot, paired, wanted, blocks)
+    else:
+        shared = F.expr("nvl(mask_a & mask_b, 0) AS shared")
+        sums = _pair_sums(ordinary, hot, paired, wanted, shared)
+        sums = materialize(sums.where("co_raters > 1 OR shared != 0"))
     complete = sums.where("shared = 0").drop("shared")
     starless = overlaps.withColumn("stars", F.lit(None).cast("double"))
     of_heavy = _with_terms(tiled_pairs(starless, ["duo"], "business", wanted=wanted))
@@ -251,6 +267,8 @@ def positive_neighbours(matrix: RatingMatrix, businesses: DataFrame | None = Non
     hot, histories = HotKeys(sizes, ["business"]), rating_counts(matrix.owners, "user")
     if matrix.longest_history > LONG_HISTORY:
         sums = _sums_sparing(materialize(rated), hot, histories, wanted)
+    elif blocks := blocks_for(histories):
+        sums = _sums_in_blocks(rated.withColumn("mask", F.lit(0)), hot, histories, wanted, blocks)
     else:
         sums = _pair_sums(rated, hot, histories, wanted)
     estimates = sums.select(*BUSINESSES, "co_raters", _similarity().alias("similarity"))

@@ -191,10 +191,12 @@ def term_join(entries: DataFrame, terms: DataFrame, commonness: Column) -> DataF
     return matched.unionByName(lookup_join(rare, terms, ["term"], "left"))
 
 
-def _gathered_pairs(
-    blocks: DataFrame, group: Sequence[str], member: str, wanted: str | None, width: int, tasks: int
-) -> DataFrame:
-    """Shuffle each member with the list of its partners in a tile, and only then form the pairs."""
+def pair_count(sizes: DataFrame) -> int:
+    """About how many pairs there are within groups of so many ``rows``."""
+    return int(sizes.selectExpr("nvl(sum(pow(rows, 2) / 2), 0)").first()[0])
+
+
+def _tiles(blocks: DataFrame, group: Sequence[str], member: str, width: int) -> DataFrame:
     carried = blocks.drop(*group, "_splits").columns
     placed = blocks.selectExpr(
         *group,
@@ -208,13 +210,31 @@ def _gathered_pairs(
     )
     tile = [*group, "_low", "_high"]
     tiles = placed.dropna(subset=group).repartition(width, *tile).groupBy(*tile)
+    return tiles.agg(F.collect_list("_member").alias("_members"))
+
+
+def member_tiles(df: DataFrame, group: Sequence[str], member: str, sizes: DataFrame) -> DataFrame:
+    """Each group's rows as lists of bounded length, in which every two of its members meet.
+
+    A large group is hashed into blocks, and has a list of ``_members`` for each two blocks ``_low``
+    and ``_high``. If these differ, the list is for the pairs whose members differ in ``_block``.
+    """
+    blocks = HotKeys(sizes, group, fans_out=True).with_splits(df)
+    return _tiles(blocks, group, member, fan_out_width(df))
+
+
+def _gathered_pairs(
+    blocks: DataFrame, group: Sequence[str], member: str, wanted: str | None, width: int, tasks: int
+) -> DataFrame:
+    """Shuffle each member with the list of its partners in a tile, and only then form the pairs."""
+    carried = blocks.drop(*group, "_splits").columns
     firsts, once = "_members", f"a.{member} < b.{member}"
     if wanted:
         firsts, once = f"filter(_members, a -> a.{wanted})", f"{once} OR NOT b.{wanted}"
     partners = f"filter(_members, b -> ({once}) AND (_low = _high OR a._block != b._block))"
     own, rest = [f"{name}_a" for name in carried], [name for name in carried if name != member]
     return (
-        tiles.agg(F.collect_list("_member").alias("_members"))
+        _tiles(blocks, group, member, width)
         .selectExpr(*group, f"inline(transform({firsts}, a -> struct(a AS a, {partners} AS b)))")
         .selectExpr(*group, *[f"{s}.{name} AS {name}_{s}" for s in "ab" for name in carried])
         .repartition(tasks, f"{member}_a")
@@ -249,9 +269,8 @@ def tiled_pairs(
     tile = [*group, "_block_a", "_block_b"]
     width = fan_out_width(df)
     if gathered:
-        (pairs,) = sizes.selectExpr("nvl(sum(pow(rows, 2) / 2), 0)").first()
         cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = max(int(pairs // PAIRS_PER_TASK), min(width, cores))
+        tasks = max(pair_count(sizes) // PAIRS_PER_TASK, min(width, cores))
         tasks = 1 << (tasks - 1).bit_length()
         return _gathered_pairs(blocks, group, member, wanted, width, tasks)
 

@@ -7,7 +7,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from sluicebox.operators import item_cf, ordering, skew
+from sluicebox.operators import item_cf, ordering, similarity, skew
 from sluicebox.plans import feed, pay
 from sluicebox.sources.scratch import materialize
 from tests.support import final_plan, rows, settings
@@ -169,3 +169,21 @@ def test_gathered_pairs_are_the_same_and_are_grouped_without_a_shuffle(spark, wa
     assert rows(gathered) == rows(skew.tiled_pairs(members, ["team"], "member", wanted=wanted))
     plan = final_plan(gathered.groupBy("member_a", "member_b").count())
     assert not re.search(r"hashpartitioning\(member_a#\w+, member_b#", plan)
+
+
+def test_a_heavy_user_does_not_make_the_whole_model_move_again(spark, table):
+    ids = spark.range(0, 40_000, 1, 1)
+    ratings = materialize(ids.selectExpr("id AS user_id", "id AS business_id", "4D AS stars"))
+    links = ids.selectExpr("id + 1 business_id", "id neighbour_id", "2 co_raters", "1D similarity")
+    owners, longest = table([], item_cf.OWNERS.schema), similarity.LONG_HISTORY + 1
+    model = item_cf.ItemModel(ratings, materialize(links), owners, 4.0, longest)
+    requests = ids.selectExpr(
+        "'warm' AS pair_kind",
+        f"struct(id AS idx, IF(id = 0, {longest}, 1) AS ratings) AS user",
+        "struct(id + 1 AS idx) AS business",
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        found = item_cf.expand_history(model, materialize(requests))
+        # Only the ordinary users' two joins shuffle their sides.
+        assert final_plan(found).count("Exchange hashpartitioning") == 4
+        assert found.count() == 40_000
