@@ -154,17 +154,19 @@ def refine_centroids(
         return _iterate(features, space, by_index(start, features), updates, after_update)
 
 
-def _learn(features: Features, k: int, parents: int, max_iter: int, seed: int) -> Clustering:
+def _learn(
+    features: Features, k: int, parents: int, max_iter: int, seed: int, counts_moves: bool = False
+) -> Clustering:
     """Up to ``k`` clusters for each of so many ``parents``, all in the same iterations."""
     start = grouped_start(features.vectors, k, seed)
-    with vector_space(features, k * parents) as space:
+    with vector_space(features, k * parents, counts_moves) as space:
         return _iterate(features, space, start, max_iter, is_done=_levelled_off)
 
 
 def kmeans(features: Features, k: int = 8, max_iter: int = 20, seed: int = 42) -> Clustering:
     """K-means from starting points of its own, which depend only on the vectors and the seed."""
     _check_limits(k, max_iter)
-    return _learn(features, k, 1, max_iter, seed).renumbered()
+    return _learn(features, k, 1, max_iter, seed, counts_moves=True).renumbered()
 
 
 def bisecting_kmeans(
@@ -173,7 +175,8 @@ def bisecting_kmeans(
     """Clusters made by repeated two-way splits (Steinbach, Karypis and Kumar, 2000).
 
     Each round splits the clusters with the largest errors, as many as ``k`` allows, in the same
-    passes over the data. Only their documents are written again.
+    passes over the data. Only their documents are written again. Moves are not counted on the way,
+    since that takes a second copy of the centroids in every task.
     """
     _check_limits(k, max_iter)
     whole = _learn(features, min(k, 2), 1, max_iter, seed).renumbered(2)

@@ -25,10 +25,15 @@ from sluicebox.operators.centroids import (
 )
 from sluicebox.operators.features import Features
 from sluicebox.operators.skew import fan_out_width
+from sluicebox.session import tuned
 from sluicebox.sources.scratch import broadcast, materialize, materialize_alone, release
 
 # Centroids are broadcast while clusters times dimension is within this many doubles (128 MiB).
 MAX_MODEL_CELLS = 1 << 24
+# Documents reach a Python worker in batches of this size, and sums leave it in such. A packed row
+# holds thousands of documents, so a limit on rows alone would let a whole partition in at once.
+BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ASSIGNMENT = "doc_id bigint, cluster_id bigint, dist2 double"
 
@@ -148,16 +153,19 @@ class BroadcastSpace:
         self._blocks = features.vectors.drop("doc_id").mapInArrow(
             lambda batches: (_Block.of(batch).packed() for batch in batches), _Block.PACKED
         )
-        self._block_count = math.inf
+        self._tasks = math.inf
 
     @contextmanager
     def cached(self) -> Iterator["BroadcastSpace"]:
         """Keep the packed documents in the executors' storage while iterations run."""
-        self._block_count = self._blocks.persist().count()
-        try:
-            yield self
-        finally:
-            self._blocks.unpersist()
+        batch_bytes = min(BATCH_BYTES, self._spark._jconf.arrowMaxBytesPerBatch())
+        with tuned(self._spark, BATCH_SETTING, batch_bytes):
+            tasks = self._blocks.persist().select(F.spark_partition_id()).distinct()
+            try:
+                self._tasks = len(tasks.collect())
+                yield self
+            finally:
+                self._blocks.unpersist()
 
     def load(self, table: DataFrame) -> DenseCentroids:
         """Collect a centroid table; its terms outside the vocabulary are folded into one."""
@@ -210,12 +218,14 @@ class BroadcastSpace:
                 wsse += distances.sum()
                 for old in earlier:
                     moved += np.sum(current[0][labels] != old[0][block.nearest(*old)[0]])
-            filled = np.flatnonzero(totals)
-            yield pa.record_batch([filled, totals[filled]], ["cell", "total"])
+            # A cell and its total take 16 bytes.
+            for first in range(0, cells, BATCH_BYTES // 16):
+                filled = first + np.flatnonzero(totals[first : first + BATCH_BYTES // 16])
+                yield pa.record_batch([filled, totals[filled]], ["cell", "total"])
 
         totals = self._blocks.mapInArrow(partial_sums, "cell bigint, total double")
         # What is collected never exceeds one model: many partial sums are added up first.
-        if self._block_count * cells > MAX_MODEL_CELLS:
+        if self._tasks * cells > MAX_MODEL_CELLS:
             totals = totals.groupBy("cell").agg(F.sum("total").alias("total"))
         filled, values = (column.to_numpy() for column in totals.toArrow().columns)
         shared.destroy()
