@@ -75,13 +75,15 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def tuned(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
     """Change a setting that affects no result, until the outermost block that asks for it ends."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     if before != str(value):
         spark.conf.set(setting, value)
     try:
         yield
     finally:
-        if before != str(value):
+        if before is None:
+            spark.conf.unset(setting)
+        elif before != str(value):
             spark.conf.set(setting, before)
 
 

@@ -21,11 +21,11 @@ def test_a_partition_reaches_its_worker_in_small_batches(spark, monkeypatch):
         return (batch.from_pydict({"size": [batch.nbytes]}) for batch in batches)
 
     monkeypatch.setattr(vector_spaces, "BATCH_BYTES", 50_000, raising=False)
-    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None)
     with vector_spaces.vector_space(features_of(spark, 5000), 2) as space:
         received = [row.size for row in space._blocks.mapInArrow(sizes, "size bigint").collect()]
     assert sum(received) > 1_200_000 and max(received) < 100_000
-    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) == before
 
 
 def test_splits_send_one_model_at_a_time_and_end_where_they_did(spark, monkeypatch):
