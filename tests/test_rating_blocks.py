@@ -64,3 +64,14 @@ def test_a_block_from_many_tasks_is_in_order_and_takes_few_bytes_a_rating(spark)
     assert len(chunks) >= 7
     assert [own for chunk in chunks for own in chunk.ids] == [*range(0, 600, 2), *range(1, 600, 2)]
     assert sum(len(cell) for chunk in chunks for cell in chunk[4:]) < 3 * 60_000
+
+
+def test_vectors_travel_in_fewer_bytes_and_arrive_unchanged(spark):
+    ratings = spark.range(20_000).selectExpr("id AS own", "20000L AS other", "1D AS stars")
+    nobody = np.array([], np.int64)
+    figures = "transform(ids, idx -> 1 + 1 / sqrt(idx + 2)) AS figures"
+    chunks = rating_blocks.arranged(ratings, nobody, nobody, 1)
+    inbox = rating_blocks.messages(chunks.selectExpr(*rating_blocks.HEAD, figures), 1).toArrow()
+    assert sum(map(len, inbox["figures"].to_pylist())) < 7 * 20_000
+    arrived = rating_blocks._received(inbox, 1, None)
+    assert np.array_equal(arrived[:, 0], 1 + 1 / np.sqrt(np.arange(20_000) + 2))
