@@ -16,7 +16,7 @@ from sluicebox.operators.matrix import rating_matrix
 from sluicebox.operators.ratings import distinct_pairs
 from sluicebox.session import shuffles_freed
 from sluicebox.sources.readers import read_ratings, read_requests
-from sluicebox.sources.scratch import materialize, materialize_alone
+from sluicebox.sources.scratch import materialize, materialize_alone, materialize_ids
 from sluicebox.sources.writers import write_evaluation, write_predictions
 
 RECOMMENDERS = ("item_cf", "als")
@@ -70,7 +70,7 @@ def evaluate_ratings(
 ) -> DataFrame:
     """Write the error histogram and RMSE of ``item_cf`` or ``als`` on the held-out ratings."""
     train = read_ratings(spark, train_path, strict)
-    test = materialize(read_ratings(spark, test_path, strict))
+    test = materialize_ids(read_ratings(spark, test_path, strict))
     return _report_errors(test, predict(recommender, train, test), output_path)
 
 

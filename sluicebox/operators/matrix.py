@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from sluicebox.operators.ordering import with_key_index
 from sluicebox.operators.ratings import PAIR, clean_ratings, of_kind, owner_means
 from sluicebox.operators.skew import lookup_join, sampled_sizes
-from sluicebox.sources.scratch import materialize, scratch_scope
+from sluicebox.sources.scratch import materialize_ids, scratch_scope
 
 OWNERS_SCHEMA = "kind string, owner_id string, idx bigint, ratings bigint, mean_stars double"
 
@@ -46,8 +46,9 @@ def rating_matrix(train: DataFrame) -> RatingMatrix:
         by_business, businesses = with_key_index(turned, "business_id")
         users = owner_means(by_user.withColumn("idx", by_user.idx + businesses), "user", "idx")
         indices = [f"user_id + {businesses} AS user_id", "idx AS business_id"]
-        cells = outside.run(materialize, by_business.selectExpr(*indices, "stars"))
-        owners = outside.run(materialize, owner_means(by_business, "business", "idx").union(users))
+        cells = outside.run(materialize_ids, by_business.selectExpr(*indices, "stars"))
+        both_kinds = owner_means(by_business, "business", "idx").union(users)
+        owners = outside.run(materialize_ids, both_kinds)
     summary = owners.selectExpr(
         "count_if(kind = 'business')",
         "nvl(sum(ratings), 0) DIV 2",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import long_array
 from sluicebox.operators.skew import lookup_join
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, materialize_ids
 
 Order = Sequence[Column | str]
 
@@ -69,7 +69,7 @@ def with_key_index(ranged: DataFrame, key: str, name: str = "idx") -> tuple[Data
 
     marks = {"_range": F.spark_partition_id(), "_run": F.lit(None).cast("long")}
     in_order = ranged.sortWithinPartitions(key).withColumns(marks)
-    numbered = materialize(in_order.mapInArrow(number, in_order.schema))
+    numbered = materialize_ids(in_order.mapInArrow(number, in_order.schema))
     ranges = numbered.groupBy("_range").agg(F.min(key), F.max(key), F.max("_run")).collect()
     offsets, count, before = {}, 0, None
     for index, first, last, run in sorted(ranges):

@@ -79,6 +79,14 @@ def materialize(
     return step
 
 
+def materialize_ids(df: DataFrame) -> DataFrame:
+    """``materialize`` for a table that is mostly ids.
+
+    Once they are too many for Parquet's dictionaries, only an entropy coder still shortens them.
+    """
+    return materialize(df, compression="zstd")
+
+
 def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialise what ``compute`` returns, and free whatever it stored on the way."""
     outside = copy_context()
