@@ -26,7 +26,7 @@ def predict(recommender: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Train ``item_cf`` or ``als`` and give ``prediction`` and ``method`` for each test pair."""
     if recommender not in RECOMMENDERS:
         raise ValueError(f"unknown recommender {recommender!r}; choose from {RECOMMENDERS}")
-    matrix, pairs = rating_matrix(train), materialize(distinct_pairs(test))
+    matrix, pairs = rating_matrix(train), materialize_ids(distinct_pairs(test))
     if recommender == "als":
         return als_predict(als_fit(matrix), pairs)
     return item_cf_predict(item_cf_fit(matrix, pairs), pairs).drop("neighbours")
@@ -53,7 +53,7 @@ def predict_ratings(
     With ``errors_path``, the same predictions are also evaluated and the errors written there.
     """
     train, test = read_ratings(spark, train_path, strict), read_requests(spark, test_path, strict)
-    predictions = materialize(predict(recommender, train, test))
+    predictions = materialize_ids(predict(recommender, train, test))
     write_predictions(predictions, output_path)
     if errors_path:
         _report_errors(test, predictions, errors_path)

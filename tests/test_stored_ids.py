@@ -2,7 +2,9 @@
 
 import pytest
 
+from sluicebox.jobs.recommenders import predict_ratings
 from sluicebox.operators.matrix import rating_matrix
+from sluicebox.session import estimated_bytes
 from sluicebox.sources import scratch
 
 ROWS = 5_000
@@ -29,3 +31,11 @@ def test_indexing_stores_ids_compressed(scattered, stored_copies):
     assert rating_matrix(scattered).ratings == ROWS
     # Five columns of ids are stored.
     assert stored_copies() < 4
+
+
+def test_stored_predictions_take_less_room_than_their_ids(spark, scattered, tmp_path):
+    given = str(tmp_path / "ratings")
+    scattered.write.csv(given)
+    predictions = predict_ratings(spark, "als", given, given, str(tmp_path / "out"))
+    assert predictions.where("method = 'warm'").count() == ROWS
+    assert estimated_bytes(predictions) < 1.5 * ROWS * ID_BYTES
