@@ -15,7 +15,7 @@ from sluicebox.operators.pair_blocks import block_sums, blocks_for
 from sluicebox.operators.ratings import rating_counts
 from sluicebox.operators.skew import HotKeys, fan_out_width, lookup_join, sampled_sizes, tiled_pairs
 from sluicebox.operators.tabular import union_all
-from sluicebox.sources.scratch import materialize
+from sluicebox.sources.scratch import materialize, materialize_ids
 
 BUSINESSES = ["business_a", "business_b"]
 # The last two count the stars that are not small multiples of a quarter, and so may get rounded.
@@ -223,21 +223,21 @@ def _sums_sparing(
     64-bit digest of its heavy raters, which tells most pairs that there is nothing to look up.
     """
     long = materialize(histories.where(F.col("rows") > LONG_HISTORY))
-    heavy = lookup_join(rated, long, ["user_id"], "semi", sizes=histories)
-    spared, overlaps = _spared_ratings(materialize(heavy.select("user_id", "business", "stars")))
+    heavy = materialize(lookup_join(rated, long, ["user_id"], "semi", sizes=histories))
+    spared, overlaps = _spared_ratings(heavy.select("user_id", "business", "stars"))
     mask = F.expr("bit_or(shiftleft(1L, pmod(hash(user_id), 64))) AS mask")
     masks = materialize(spared.groupBy("business").agg(mask))
     marked = lookup_join(rated, masks, ["business"], "left")
     users = materialize(spared.select("user_id").distinct())
-    ordinary = materialize(lookup_join(marked, users, ["user_id"], "anti", sizes=histories))
-    facts = materialize(marked.where("mask IS NOT NULL").drop("user_id", "stars").distinct())
+    ordinary = lookup_join(marked, users, ["user_id"], "anti", sizes=histories)
+    facts = materialize(heavy.drop("user_id", "stars").distinct().join(masks, "business"))
     overlaps = materialize(lookup_join(overlaps, facts, ["business"]))
     paired = histories.join(users, "user_id", "anti")
     if blocks := blocks_for(paired):
         sums = _sums_in_blocks(ordinary, hot, paired, wanted, blocks)
     else:
         shared = F.expr("nvl(mask_a & mask_b, 0) AS shared")
-        sums = _pair_sums(ordinary, hot, paired, wanted, shared)
+        sums = _pair_sums(materialize(ordinary), hot, paired, wanted, shared)
         sums = materialize(sums.where("co_raters > 1 OR shared != 0"))
     complete = sums.where("shared = 0").drop("shared")
     starless = overlaps.withColumn("stars", F.lit(None).cast("double"))
@@ -266,7 +266,7 @@ def positive_neighbours(matrix: RatingMatrix, businesses: DataFrame | None = Non
 
     hot, histories = HotKeys(sizes, ["business"]), rating_counts(matrix.owners, "user")
     if matrix.longest_history > LONG_HISTORY:
-        sums = _sums_sparing(materialize(rated), hot, histories, wanted)
+        sums = _sums_sparing(materialize_ids(rated), hot, histories, wanted)
     elif blocks := blocks_for(histories):
         sums = _sums_in_blocks(rated.withColumn("mask", F.lit(0)), hot, histories, wanted, blocks)
     else:

@@ -2,14 +2,16 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sluicebox import cli
 from sluicebox.jobs import rating_updates
 from sluicebox.jobs.ingest import QUARANTINE
-from sluicebox.operators import item_cf, ratings, similarity
+from sluicebox.operators import item_cf, pair_blocks, ratings, similarity
 from sluicebox.operators.matrix import rating_matrix
+from sluicebox.sources import scratch
 from sluicebox.sources.scratch import materialize
 from sluicebox.sources.store import Store
 from sluicebox.sources.tables import LINES, RATINGS, read_table
@@ -225,3 +227,21 @@ def test_evidence_looks_up_only_the_neighbours_ids_row_by_row(table, monkeypatch
     (row,) = rows(item_cf.evidence(model, ratings.distinct_pairs(table(TEST, RATINGS))))
     assert row == ("u4", "A", "B", 3.0, pytest.approx((3 / 7) ** 0.5), 1.0)
     assert decoded == ["neighbour_id"]
+
+
+def test_sparing_a_heavy_user_stores_the_other_ratings_once(table, monkeypatch, tmp_path):
+    draws = random.Random(8)
+    pairs = [(f"u{user}", f"b{(user + n) % 9}") for user in range(300) for n in range(3)]
+    pairs += [("heavy", f"b{number}") for number in range(20)]
+    train = [(*pair, float(draws.randint(1, 5))) for pair in pairs]
+    matrix = rating_matrix(table(train, RATINGS))
+    monkeypatch.setattr(similarity, "LONG_HISTORY", 12)
+    monkeypatch.setattr(pair_blocks, "MIN_PAIRS", 1)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(scratch, "release", lambda *_: None)
+    model = item_cf.item_cf_fit(matrix)
+    stored_rows = [pq.read_table(step).num_rows for step in tmp_path.glob("step-*")]
+    assert sum(count >= 900 for count in stored_rows) == 1
+    found = item_cf.top_neighbours(model, count=99).collect()
+    expected = {(a, b): r for (a, b), r in plain.ItemModel(train).neighbours().items() if a != b}
+    assert {(r.business_id, r.neighbour_id): r.similarity for r in found} == pytest.approx(expected)
