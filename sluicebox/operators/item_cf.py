@@ -86,18 +86,30 @@ def top_neighbours(model: ItemModel, count: int = 10) -> DataFrame:
     return with_original_ids(ranked, model.owners, business_id="business", neighbour_id="business")
 
 
+def _by_shorter_side(requests: DataFrame, neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests whose user has fewer ``ratings`` than the business neighbours, and the others.
+
+    Those for a business without neighbours are left out.
+    """
+    key, requests = ["business_id"], materialize(requests)
+    asked = lookup_join(neighbours.select(key), requests.select(key), key, "semi")
+    reach = materialize(asked.groupBy(key).agg(F.count("*").alias("reach")))
+    sized = materialize(lookup_join(requests, reach, key))
+    return sized.where("ratings < reach").select(PAIR), sized.where("ratings >= reach").select(PAIR)
+
+
 def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
     """For each warm pair, by index, the neighbours that its user rated, with stars and similarity.
 
-    An ordinary user's history is tried against the business's neighbours. For a heavy user it is
-    the other way about, since walking a huge history once per request would take quadratic time.
+    An ordinary user's history is tried against the business's neighbours. For a heavy user, the
+    shorter of the two is tried against the longer: walking a huge history, or the neighbours of a
+    business that everyone rates, once per request would take quadratic time.
     """
-    warm = classified.where(F.col("pair_kind") == WARM)
-    is_heavy = F.col("user.ratings") > similarity.LONG_HISTORY
-    ordinary, heavy = (
-        warm.where(chosen).selectExpr("user.idx AS user_id", "business.idx AS business_id")
-        for chosen in (~is_heavy, is_heavy)
+    warm = classified.where(F.col("pair_kind") == WARM).selectExpr(
+        "user.idx AS user_id", "business.idx AS business_id", "user.ratings AS ratings"
     )
+    is_heavy = F.col("ratings") > similarity.LONG_HISTORY
+    ordinary = warm.where(~is_heavy).select(PAIR)
     history = model.ratings.withColumnRenamed("business_id", "neighbour_id")
     neighbours = model.neighbours.drop("co_raters")
 
@@ -107,14 +119,14 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
     def with_neighbours(requests: DataFrame) -> DataFrame:
         return lookup_join(neighbours, requests, ["business_id"], fans_out=True)
 
-    rows = expanded_join(ordinary, with_history, neighbours, LINK)
-    if model.longest_history > similarity.LONG_HISTORY:
-        # Stored, these tables are known to be small if they are, and the model stays where it is.
-        heavy = materialize(heavy)
-        asking = materialize(heavy.select("user_id").distinct())
-        theirs = materialize(lookup_join(history, asking, ["user_id"], "semi"))
-        rows = rows.unionByName(expanded_join(heavy, with_neighbours, theirs, CANDIDATE))
-    return rows
+    if model.longest_history <= similarity.LONG_HISTORY:
+        return expanded_join(ordinary, with_history, neighbours, LINK)
+    # Stored, these tables are known to be small if they are, and the model stays where it is.
+    by_history, by_neighbours = _by_shorter_side(warm.where(is_heavy), neighbours)
+    asking = materialize(by_neighbours.select("user_id").distinct())
+    theirs = materialize(lookup_join(history, asking, ["user_id"], "semi"))
+    rows = expanded_join(ordinary.union(by_history), with_history, neighbours, LINK)
+    return rows.unionByName(expanded_join(by_neighbours, with_neighbours, theirs, CANDIDATE))
 
 
 def evidence(model: ItemModel, pairs: DataFrame) -> DataFrame:

@@ -187,3 +187,26 @@ def test_a_heavy_user_does_not_make_the_whole_model_move_again(spark, table):
         # Only the ordinary users' two joins shuffle their sides.
         assert final_plan(found).count("Exchange hashpartitioning") == 4
         assert found.count() == 40_000
+
+
+def test_heavy_users_walk_the_shorter_of_history_and_neighbours(spark, table, monkeypatch):
+    walked, real = [], item_cf.expanded_join
+
+    def counted_join(requests, expand, *rest):
+        walked.append(expand(requests).count())
+        return real(requests, expand, *rest)
+
+    monkeypatch.setattr(item_cf, "expanded_join", counted_join)
+    monkeypatch.setattr(similarity, "LONG_HISTORY", 12)
+    ratings = spark.range(600).selectExpr("id DIV 20 user_id", "id % 20 business_id", "4D stars")
+    reach = {-1: 5000, -2: 20, -3: 3, -4: 0}
+    links = [(business, other, 2, 0.5) for business in reach for other in range(reach[business])]
+    neighbours = materialize(table(links, item_cf.NEIGHBOURS.schema))
+    model = item_cf.ItemModel(ratings, neighbours, table([], item_cf.OWNERS.schema), 4.0, 20)
+    asked = [(user, business) for user in range(30) for business in reach]
+    requests = table(asked, "u bigint, b bigint").selectExpr(
+        "'warm' AS pair_kind", "struct(u AS idx, 20 AS ratings) user", "struct(b AS idx) business"
+    )
+    found = item_cf.expand_history(model, requests).select("user_id", *item_cf.LINK)
+    assert rows(found) == sorted((u, b, n) for u, b in asked for n in range(min(reach[b], 20)))
+    assert sum(walked) == 30 * (20 + 20 + 3)
