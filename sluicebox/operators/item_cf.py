@@ -16,7 +16,7 @@ from sluicebox.operators.neighbour_blocks import best_candidates
 from sluicebox.operators.ordering import top_k
 from sluicebox.operators.ratings import PAIR, of_kind, rating_counts
 from sluicebox.operators.skew import expanded_join, lookup_join, sampled_sizes
-from sluicebox.sources.scratch import literal_table, materialize, materialize_alone
+from sluicebox.sources.scratch import literal_table, materialize, materialize_alone, materialize_ids
 from sluicebox.sources.store import Store, Table
 
 # With fewer neighbours than this, SHRINKAGE of the prediction comes from the overall mean.
@@ -155,7 +155,13 @@ def neighbourhoods(model: ItemModel, pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has one row per user and business, and its other columns are kept.
     """
-    classified = materialize(classify_cold_start(pairs, model.owners))
+    # Of all that is known about the two ids, only this much is stored and moved with each pair.
+    needed = {
+        "fallback": fallback(model.overall_mean),
+        "user": F.struct("user.idx", "user.ratings"),
+        "business": F.struct("business.idx"),
+    }
+    classified = materialize_ids(classify_cold_start(pairs, model.owners).withColumns(needed))
     sums = expand_history(model, classified).groupBy(*PAIR).agg(*_evidence_sums())
     sums = sums.withColumnsRenamed({"user_id": "user_idx", "business_id": "business_idx"})
     same_pair = F.expr("user.idx = user_idx AND business.idx = business_idx")
@@ -164,7 +170,7 @@ def neighbourhoods(model: ItemModel, pairs: DataFrame) -> DataFrame:
         "pair_kind",
         F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
         (F.col("weighted_stars") / F.col("weights")).alias("weighted"),
-        fallback(model.overall_mean).alias("fallback"),
+        "fallback",
     )
 
 

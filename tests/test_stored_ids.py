@@ -3,6 +3,7 @@
 import pytest
 
 from sluicebox.jobs.recommenders import predict_ratings
+from sluicebox.operators import item_cf
 from sluicebox.operators.matrix import rating_matrix
 from sluicebox.session import estimated_bytes
 from sluicebox.sources import scratch
@@ -39,3 +40,11 @@ def test_stored_predictions_take_less_room_than_their_ids(spark, scattered, tmp_
     predictions = predict_ratings(spark, "als", given, given, str(tmp_path / "out"))
     assert predictions.where("method = 'warm'").count() == ROWS
     assert estimated_bytes(predictions) < 1.5 * ROWS * ID_BYTES
+
+
+def test_requests_are_stored_in_less_room_than_their_ids(scattered, stored_copies):
+    model = item_cf.item_cf_fit(rating_matrix(scattered))
+    before = stored_copies()
+    predictions = item_cf.item_cf_predict(model, scattered)
+    assert predictions.where("method = 'no_neighbours' AND prediction = stars").count() == ROWS
+    assert stored_copies() - before < 1.5
