@@ -5,8 +5,10 @@ import pytest
 from sluicebox.jobs.recommenders import predict_ratings
 from sluicebox.operators import item_cf
 from sluicebox.operators.matrix import rating_matrix
+from sluicebox.plans import recommenders
 from sluicebox.session import estimated_bytes
 from sluicebox.sources import scratch
+from sluicebox.sources.tables import table_path
 
 ROWS = 5_000
 ID_BYTES = 32
@@ -19,6 +21,13 @@ def scattered(spark):
     return spark.range(0, ROWS, 1, 1).selectExpr(*ids, "double(id % 5 + 1) AS stars")
 
 
+@pytest.fixture
+def scattered_dir(scattered, tmp_path):
+    for name in ("train_ratings", "test_ratings"):
+        scattered.write.parquet(table_path(str(tmp_path), name))
+    return str(tmp_path)
+
+
 @pytest.fixture
 def stored_copies(monkeypatch, tmp_path):
     """All that has been stored so far, freed or not, in plain copies of a column of ids."""
@@ -48,3 +57,10 @@ def test_requests_are_stored_in_less_room_than_their_ids(scattered, stored_copie
     predictions = item_cf.item_cf_predict(model, scattered)
     assert predictions.where("method = 'no_neighbours' AND prediction = stars").count() == ROWS
     assert stored_copies() - before < 1.5
+
+
+def test_scoring_held_out_ratings_stores_ids_compressed(spark, scattered_dir, stored_copies):
+    scored = recommenders.item_cf_scored_ratings(spark, scattered_dir)
+    assert scored.where("prediction = stars").count() == ROWS
+    # Seven columns of ids are stored.
+    assert stored_copies() < 5.5
