@@ -64,3 +64,9 @@ def test_scoring_held_out_ratings_stores_ids_compressed(spark, scattered_dir, st
     assert scored.where("prediction = stars").count() == ROWS
     # Seven columns of ids are stored.
     assert stored_copies() < 5.5
+
+
+def test_a_sweep_stores_no_more_than_one_scoring(spark, scattered_dir, stored_copies):
+    errors = recommenders.item_cf_parameter_sweep(spark, scattered_dir).collect()
+    assert [(row.scored, row.rmse) for row in errors] == [(ROWS, 0.0)] * 12
+    assert stored_copies() < 5.5
