@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators import similarity
+from sluicebox.operators import request_blocks, similarity
 from sluicebox.operators.cold_start import WARM, classify_cold_start, fallback
 from sluicebox.operators.matrix import OWNERS_SCHEMA, RatingMatrix, with_original_ids
 from sluicebox.operators.neighbour_blocks import best_candidates
@@ -95,7 +95,8 @@ def _by_shorter_side(requests: DataFrame, neighbours: DataFrame) -> tuple[DataFr
     asked = lookup_join(neighbours.select(key), requests.select(key), key, "semi")
     reach = materialize(asked.groupBy(key).agg(F.count("*").alias("reach")))
     sized = materialize(lookup_join(requests, reach, key))
-    return sized.where("ratings < reach").select(PAIR), sized.where("ratings >= reach").select(PAIR)
+    shorter = F.col("ratings") < F.col("reach")
+    return sized.where(shorter).select(requests.columns), sized.where(~shorter).select(PAIR)
 
 
 def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
@@ -103,15 +104,17 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
 
     An ordinary user's history is tried against the business's neighbours. For a heavy user, the
     shorter of the two is tried against the longer: walking a huge history, or the neighbours of a
-    business that everyone rates, once per request would take quadratic time.
+    business that everyone rates, once per request would take quadratic time. With a large model,
+    histories and neighbours meet in ``request_blocks``.
     """
     warm = classified.where(F.col("pair_kind") == WARM).selectExpr(
         "user.idx AS user_id", "business.idx AS business_id", "user.ratings AS ratings"
     )
     is_heavy = F.col("ratings") > similarity.LONG_HISTORY
-    ordinary = warm.where(~is_heavy).select(PAIR)
+    ordinary = warm.where(~is_heavy)
     history = model.ratings.withColumnRenamed("business_id", "neighbour_id")
     neighbours = model.neighbours.drop("co_raters")
+    blocks = request_blocks.blocks_for(ordinary, history, neighbours)
 
     def with_history(requests: DataFrame) -> DataFrame:
         return lookup_join(requests, history, ["user_id"], fans_out=True)
@@ -120,12 +123,25 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
         return lookup_join(neighbours, requests, ["business_id"], fans_out=True)
 
     if model.longest_history <= similarity.LONG_HISTORY:
-        return expanded_join(ordinary, with_history, neighbours, LINK)
+        if not blocks:
+            return expanded_join(ordinary.select(PAIR), with_history, neighbours, LINK)
+        tried = request_blocks.with_histories(ordinary.select(PAIR), history, blocks)
+        return request_blocks.with_similarities(tried, neighbours, ordinary, blocks)
     # Stored, these tables are known to be small if they are, and the model stays where it is.
     by_history, by_neighbours = _by_shorter_side(warm.where(is_heavy), neighbours)
-    asking = materialize(by_neighbours.select("user_id").distinct())
+    asking = materialize(warm.where(is_heavy).select("user_id").distinct())
     theirs = materialize(lookup_join(history, asking, ["user_id"], "semi"))
-    rows = expanded_join(ordinary.union(by_history), with_history, neighbours, LINK)
+    walking = ordinary.union(by_history)
+    if blocks:
+        users = rating_counts(model.owners, "user")
+        heavy = materialize(users.where(F.col("rows") > similarity.LONG_HISTORY))
+        short = lookup_join(history, heavy, ["user_id"], "anti", sizes=heavy)
+        tried = request_blocks.with_histories(ordinary.select(PAIR), short, blocks)
+        long = lookup_join(by_history.select(PAIR), theirs, ["user_id"], fans_out=True)
+        tried = tried.unionByName(long)
+        rows = request_blocks.with_similarities(tried, neighbours, walking, blocks)
+    else:
+        rows = expanded_join(walking.select(PAIR), with_history, neighbours, LINK)
     return rows.unionByName(expanded_join(by_neighbours, with_neighbours, theirs, CANDIDATE))
 
 

@@ -18,11 +18,39 @@ def packed(values: np.ndarray) -> bytes:
     return len(values).to_bytes(HEADER_BYTES) + pa.compress(planes.tobytes(), CODEC, asbytes=True)
 
 
-def unpacked(cell: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
-    """The array that ``cell`` was packed from, which had values of this ``kind``."""
-    buffer = cell.as_buffer()
+def _values(buffer: pa.Buffer, kind: type) -> np.ndarray:
     values = np.empty(int.from_bytes(buffer[:HEADER_BYTES].to_pybytes()), kind)
     planes = np.frombuffer(pa.decompress(buffer[HEADER_BYTES:], values.nbytes, CODEC), np.uint8)
     for byte, plane in enumerate(planes.reshape(values.itemsize, len(values))):
         values.view(np.uint8)[byte :: values.itemsize] = plane
     return values
+
+
+def unpacked(cell: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    """The array that ``cell`` was packed from, which had values of this ``kind``."""
+    return _values(cell.as_buffer(), kind)
+
+
+def coded(values: np.ndarray) -> bytes:
+    """A cell for 8-byte values that repeat: each distinct bit pattern once, then their codes."""
+    encoded = pa.array(values.view(np.int64)).dictionary_encode()
+    distinct = packed(encoded.dictionary.to_numpy())
+    return len(distinct).to_bytes(HEADER_BYTES) + distinct + packed(encoded.indices.to_numpy())
+
+
+def decoded(cell: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    """The array that ``cell`` was coded from, which had values of this ``kind``."""
+    buffer = cell.as_buffer()
+    end = HEADER_BYTES + int.from_bytes(buffer[:HEADER_BYTES].to_pybytes())
+    return _values(buffer[HEADER_BYTES:end], kind)[_values(buffer[end:], np.int32)]
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions within the given spans, one span after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of equal, non-negative ``keys``."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return starts, np.diff(starts, append=len(keys))

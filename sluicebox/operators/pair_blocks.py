@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sluicebox.operators.packing import packed, unpacked
+from sluicebox.operators.packing import packed, runs, spans, unpacked
 from sluicebox.operators.skew import member_tiles, pair_count
 
 # Fewer pairs than this are formed sooner without Python workers.
@@ -46,32 +46,21 @@ def blocks_for(histories: DataFrame) -> int:
     return 0 if pairs < MIN_PAIRS else -(-pairs // PAIRS_PER_BLOCK)
 
 
-def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions within the given spans, one span after another."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs of equal, non-negative ``keys``."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return starts, np.diff(starts, append=len(keys))
-
-
 def _tails(tiles: pa.RecordBatch, blocks: int) -> Iterator[pa.RecordBatch]:
     """A message to each block that forms pairs of these ``tiles``."""
     tile = tiles["business"].value_parent_indices().to_numpy().astype(np.int64)
     business, _, _, flags = ratings = [tiles[name].flatten().to_numpy() for name in _RATING]
     turn = np.where(flags & _WANTED, np.where(flags & _HOT, blocks, business % blocks), blocks + 1)
     order = np.lexsort([business, turn, tile])
-    starts, own = _runs(tile * (blocks + 2) + turn[order])
+    starts, own = runs(tile * (blocks + 2) + turn[order])
     tile, turn = tile[starts], turn[order[starts]]
     lengths = np.cumsum(tiles["business"].value_lengths().to_numpy(), dtype=np.int64)[tile] - starts
     receivers = np.where(turn == blocks, tiles["home"].to_numpy()[tile], turn)
     sent = np.flatnonzero((lengths > 1) & (receivers < blocks))
     sent = sent[np.argsort(receivers[sent], kind="stable")]
-    for first, count in zip(*_runs(receivers[sent])):
+    for first, count in zip(*runs(receivers[sent])):
         tails = sent[first : first + count]
-        places = order[_spans(starts[tails], lengths[tails])]
+        places = order[spans(starts[tails], lengths[tails])]
         cells = [lengths[tails], own[tails], *(column[places] for column in ratings)]
         head = [receivers[tails[:1]].astype(np.int32), [len(places)]]
         body = [[packed(cell)] for cell in cells]
@@ -103,11 +92,11 @@ def _added(
     business, stars, mask, flags = ratings
     keys = business[a] * (business[b].max() + 1) + business[b]
     order = np.argsort(keys)
-    starts, counts = _runs(keys[order])
+    starts, counts = runs(keys[order])
     first_a, first_b = a[order[starts]], b[order[starts]]
     shared, partial = mask[first_a] & mask[first_b], (flags[first_a] & _HOT > 0) | (not whole)
     kept = (counts > 1) | (shared != 0) | partial
-    order, counts = order[_spans(starts[kept], counts[kept])], counts[kept]
+    order, counts = order[spans(starts[kept], counts[kept])], counts[kept]
     a, b, starts = a[order], b[order], np.cumsum(counts) - counts
     a, b = np.where((flags[b] & _WANTED > 0) & (business[b] < business[a]), [b, a], [a, b])
     x, y = stars[a], stars[b]
@@ -126,13 +115,13 @@ def _paired(held: Sequence[Sequence[pa.BinaryScalar]], whole: bool) -> Iterator[
         for cells, kind in zip(zip(*held), _CELLS.values())
     )
     (business, _, _, flags), ends = ratings, np.cumsum(lengths)
-    firsts = _spans(ends - lengths, own)
+    firsts = spans(ends - lengths, own)
     order = np.argsort(business[firsts])
     firsts, partners = firsts[order], (ends.repeat(own) - firsts - 1)[order]
-    starts, _ = _runs(business[firsts])
-    cuts, _ = _runs((np.cumsum(partners) - partners)[starts] // SLICE_PAIRS)
+    starts, _ = runs(business[firsts])
+    cuts, _ = runs((np.cumsum(partners) - partners)[starts] // SLICE_PAIRS)
     for part in (slice(*span) for span in pairwise([*starts[cuts], len(firsts)])):
-        a, b = firsts[part].repeat(partners[part]), _spans(firsts[part] + 1, partners[part])
+        a, b = firsts[part].repeat(partners[part]), spans(firsts[part] + 1, partners[part])
         meet = (flags[a] | flags[b]) & (_LOW | _HIGH) == _LOW | _HIGH
         if meet.any() and len(sums := _added(ratings, a[meet], b[meet], whole)):
             yield sums

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sluicebox.operators.packing import packed, unpacked
+from sluicebox.operators.packing import coded, decoded, packed, unpacked
 
 
 @pytest.mark.parametrize(
@@ -18,3 +18,16 @@ from sluicebox.operators.packing import packed, unpacked
 )
 def test_an_array_survives_packing(values):
     assert unpacked(pa.scalar(packed(values)), values.dtype).tobytes() == values.tobytes()
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        np.array([], np.int64),
+        np.array([-(2**63), -1, 0, 2**63 - 1] * 3),
+        np.array([0.0, -0.0, 1 / 3, 5e-324, 1e308, np.inf, np.nan] * 3),
+        np.arange(200_000.0)[::3],
+    ],
+)
+def test_an_array_survives_coding(values):
+    assert decoded(pa.scalar(coded(values)), values.dtype).tobytes() == values.tobytes()
