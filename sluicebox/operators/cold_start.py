@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.ratings import KINDS, OWNER, of_kind, shrunk_mean
 from sluicebox.operators.skew import lookup_join, sampled_sizes
 from sluicebox.session import fits_broadcast
-from sluicebox.sources.scratch import stored
+from sluicebox.sources.scratch import materialize_ids, stored
 
 WARM = "warm"
 COLD_KINDS = NEW_USER, NEW_BUSINESS, BOTH_NEW = "new_user", "new_business", "both_new"
@@ -18,7 +18,7 @@ def classify_cold_start(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     The structs hold whatever the owner table ``owners`` knows about the two.
     """
     facts = F.struct(*owners.drop(*OWNER).columns)
-    asked = pairs = pairs if fits_broadcast(owners) else stored(pairs)
+    asked = pairs = pairs if fits_broadcast(owners) else stored(pairs, materialize_ids)
     for kind in KINDS:
         key = [f"{kind}_id"]
         known = of_kind(owners, kind).select(*key, facts.alias(kind))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sluicebox.operators.packing import packed, runs, spans, unpacked
+from sluicebox.operators.packing import coded, decoded, packed, runs, spans, unpacked
 from sluicebox.operators.skew import member_tiles, pair_count
 
 # Fewer pairs than this are formed sooner without Python workers.
@@ -28,9 +28,9 @@ SLICE_PAIRS = 1 << 18
 
 # The flags of a rating. Two ratings of a tile are a pair if between them they have both sides.
 _WANTED, _HOT, _LOW, _HIGH = 1, 2, 4, 8
-_RATING = {"business": np.int64, "stars": np.float64, "mask": np.int64, "flags": np.int8}
+_RATING = ["business", "stars", "mask", "flags"]
 # Each tail has its length, and the number of its first businesses that are the block's own.
-_CELLS = {"lengths": np.int64, "own": np.int64, **_RATING}
+_CELLS = ["lengths", "own", "ranks", "steps", "stars", "mask", "flags"]
 _MESSAGES = "block int, ratings bigint, " + ", ".join(f"{name} binary" for name in _CELLS)
 _SUMS = {
     "partial": "boolean",
@@ -46,6 +46,26 @@ def blocks_for(histories: DataFrame) -> int:
     return 0 if pairs < MIN_PAIRS else -(-pairs // PAIRS_PER_BLOCK)
 
 
+def _as_cells(columns: Sequence[np.ndarray], blocks: int) -> list[bytes]:
+    """The ``_CELLS`` of some tails. A rating is copied to many blocks, so it is kept short.
+
+    A business is given by its rank within its block and the small step from the block before.
+    Of a mask, only the bits that one of the tail's own businesses has can be shared.
+    """
+    lengths, own, business, stars, mask, flags = columns
+    own_masks = mask[spans(np.cumsum(lengths) - lengths, own)]
+    mask = mask & np.bitwise_or.reduceat(own_masks, np.cumsum(own) - own).repeat(lengths)
+    numbers = [lengths, own, business // blocks, np.diff(business, prepend=0) % blocks]
+    return [*map(packed, numbers), coded(stars), coded(mask), packed(flags)]
+
+
+def _as_columns(cells: Sequence[pa.BinaryScalar], blocks: int) -> list[np.ndarray]:
+    """The columns that ``_as_cells`` was given, less the bits that it cleared."""
+    (lengths, own, ranks, steps), (stars, mask, flags) = map(unpacked, cells[:4]), cells[4:]
+    values = [decoded(stars, np.float64), decoded(mask), unpacked(flags, np.int8)]
+    return [lengths, own, ranks * blocks + np.cumsum(steps) % blocks, *values]
+
+
 def _tails(tiles: pa.RecordBatch, blocks: int) -> Iterator[pa.RecordBatch]:
     """A message to each block that forms pairs of these ``tiles``."""
     tile = tiles["business"].value_parent_indices().to_numpy().astype(np.int64)
@@ -61,9 +81,9 @@ def _tails(tiles: pa.RecordBatch, blocks: int) -> Iterator[pa.RecordBatch]:
     for first, count in zip(*runs(receivers[sent])):
         tails = sent[first : first + count]
         places = order[spans(starts[tails], lengths[tails])]
-        cells = [lengths[tails], own[tails], *(column[places] for column in ratings)]
+        columns = [lengths[tails], own[tails], *(column[places] for column in ratings)]
         head = [receivers[tails[:1]].astype(np.int32), [len(places)]]
-        body = [[packed(cell)] for cell in cells]
+        body = [[cell] for cell in _as_cells(columns, blocks)]
         yield pa.record_batch([*head, *body], ["block", "ratings", *_CELLS])
 
 
@@ -108,12 +128,12 @@ def _added(
     return pa.record_batch([partial[kept], *pair, shared[kept], counts, *sums], list(_SUMS))
 
 
-def _paired(held: Sequence[Sequence[pa.BinaryScalar]], whole: bool) -> Iterator[pa.RecordBatch]:
+def _paired(
+    held: Sequence[Sequence[pa.BinaryScalar]], blocks: int, whole: bool
+) -> Iterator[pa.RecordBatch]:
     """The sums from the cells of some messages, which may be the ``whole`` of a block's."""
-    lengths, own, *ratings = (
-        np.concatenate([unpacked(cell, kind) for cell in cells])
-        for cells, kind in zip(zip(*held), _CELLS.values())
-    )
+    columns = (_as_columns(cells, blocks) for cells in held)
+    lengths, own, *ratings = map(np.concatenate, zip(*columns))
     (business, _, _, flags), ends = ratings, np.cumsum(lengths)
     firsts = spans(ends - lengths, own)
     order = np.argsort(business[firsts])
@@ -140,12 +160,12 @@ def block_sums(rated: DataFrame, histories: DataFrame, blocks: int) -> DataFrame
         held, size, whole = [], 0, True
         for _, ratings, *cells in (row for batch in batches for row in zip(*batch.columns)):
             if held and size + ratings.as_py() > limit:
-                yield from _paired(held, False)
+                yield from _paired(held, blocks, False)
                 held, size, whole = [], 0, False
             held.append(cells)
             size += ratings.as_py()
         if held:
-            yield from _paired(held, whole)
+            yield from _paired(held, blocks, whole)
 
     limit, schema = MAX_HELD_RATINGS, ", ".join(map(" ".join, _SUMS.items()))
     return messages(rated, histories, blocks).mapInArrow(add_up, schema)

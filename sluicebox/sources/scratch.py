@@ -94,9 +94,9 @@ def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, compute())
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` itself if it came from ``materialize``, or else a materialised copy."""
-    return df if df in _STEPS else materialize(df)
+def stored(df: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``df`` itself if it came from ``materialize``, or else a copy made by that or ``store``."""
+    return df if df in _STEPS else (store or materialize)(df)
 
 
 def release(*steps: DataFrame) -> None:

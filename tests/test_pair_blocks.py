@@ -63,3 +63,18 @@ def test_sums_that_overflow_or_cancel_in_a_block_are_counted_again(table):
     found = rows(similarity.positive_neighbours(rating_matrix(table(train, RATINGS))))
     expected = {(0, 1): 0.5, (0, 2): 1.0, (1, 2): 0.5}
     assert {(a, b): r for a, b, _, r in found if a < b} == pytest.approx(expected)
+
+
+def test_a_copy_of_a_rating_stays_short_when_there_are_many_blocks(spark):
+    business = "pmod(xxhash64(id), 1000000)"
+    rated = spark.range(30_000).selectExpr(
+        "id DIV 100 AS user_id",
+        f"{business} AS business",
+        "pmod(hash(id), 5) / 3D AS stars",
+        f"IF({business} % 3 = 0, shiftleft(1L, pmod(hash({business}), 64)), 0L) AS mask",
+        *["true AS wanted", "false AS hot"],
+    )
+    sent = pair_blocks.messages(rated, spark.range(300).selectExpr("id user_id", "100 rows"), 64)
+    size = sum(F.length(name) for name, kind in sent.dtypes if kind == "binary")
+    copies, total = sent.agg(F.sum("ratings"), F.sum(size)).first()
+    assert copies > 20 * 30_000 and total < 3 * copies

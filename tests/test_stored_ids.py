@@ -4,11 +4,13 @@ import pytest
 
 from sluicebox.jobs.recommenders import predict_ratings
 from sluicebox.operators import item_cf
+from sluicebox.operators.cold_start import classify_cold_start
 from sluicebox.operators.matrix import rating_matrix
 from sluicebox.plans import recommenders
 from sluicebox.session import estimated_bytes
 from sluicebox.sources import scratch
 from sluicebox.sources.tables import table_path
+from tests.support import settings
 
 ROWS = 5_000
 ID_BYTES = 32
@@ -70,3 +72,12 @@ def test_a_sweep_stores_no_more_than_one_scoring(spark, scattered_dir, stored_co
     errors = recommenders.item_cf_parameter_sweep(spark, scattered_dir).collect()
     assert [(row.scored, row.rmse) for row in errors] == [(ROWS, 0.0)] * 12
     assert stored_copies() < 5.5
+
+
+def test_pairs_that_wait_for_large_owner_tables_are_stored_compressed(
+    spark, table, scattered, stored_copies
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        classified = classify_cold_start(scattered, table([], item_cf.OWNERS.schema))
+        assert classified.where("pair_kind = 'both_new'").count() == ROWS
+    assert 0 < stored_copies() < 1.5
