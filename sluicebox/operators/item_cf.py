@@ -16,6 +16,7 @@ from sluicebox.operators.neighbour_blocks import best_candidates
 from sluicebox.operators.ordering import top_k
 from sluicebox.operators.ratings import PAIR, of_kind, rating_counts
 from sluicebox.operators.skew import expanded_join, lookup_join, sampled_sizes
+from sluicebox.session import fits_broadcast
 from sluicebox.sources.scratch import literal_table, materialize, materialize_alone, materialize_ids
 from sluicebox.sources.store import Store, Table
 
@@ -38,15 +39,39 @@ OWNERS = Table("owners", OWNERS_SCHEMA)
 SUMMARY = Table("summary", "overall_mean double, longest_history bigint")
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The number of a model's ``links``, and the ``rows`` of each of its ``long_lists``."""
+
+    links: int
+    long_lists: DataFrame
+
+    @classmethod
+    def of(cls, neighbours: DataFrame) -> "Reach":
+        """Count both in one pass. A list is long if a heavy user's history can be shorter."""
+        lists = neighbours.groupBy("business_id").agg(F.count("*").alias("rows"))
+        # The short lists are added up in one row without an id.
+        if_long = F.when(F.col("rows") > similarity.LONG_HISTORY, F.col("business_id"))
+        sizes = lists.groupBy(if_long.alias("business_id")).agg(F.sum("rows").alias("rows"))
+        sizes = materialize(sizes)
+        return cls(sizes.agg(F.sum("rows")).first()[0] or 0, sizes.dropna())
+
+
 @dataclass(frozen=True)
 class ItemModel:
-    """Everything that item-based predictions need. Ids are the indices that ``owners`` gives."""
+    """Everything that item-based predictions need. Ids are the indices that ``owners`` gives.
+
+    The optional fields follow from the others. Each one that is given saves a pass over a table.
+    """
 
     ratings: DataFrame
     neighbours: DataFrame
     owners: DataFrame
     overall_mean: float | None
     longest_history: int
+    rating_count: int | None = None
+    heavy: similarity.HeavyUsers | None = None
+    reach: Reach | None = None
 
     def save(self, store: Store) -> None:
         """Write the model to ``store`` in one commit."""
@@ -72,9 +97,10 @@ def item_cf_fit(matrix: RatingMatrix, requests: DataFrame | None = None) -> Item
         named = requests.select("business_id").distinct()
         asked = of_kind(matrix.owners, "business").join(named, "business_id", "left_semi")
         wanted = asked.selectExpr("idx AS business_id")
-    neighbours = materialize_alone(lambda: similarity.positive_neighbours(matrix, wanted))
-    figures = matrix.overall_mean, matrix.longest_history
-    return ItemModel(matrix.cells, neighbours, matrix.owners, *figures)
+    heavy = similarity.heavy_users(matrix)
+    neighbours = materialize_alone(lambda: similarity.positive_neighbours(matrix, wanted, heavy))
+    figures = matrix.overall_mean, matrix.longest_history, matrix.ratings
+    return ItemModel(matrix.cells, neighbours, matrix.owners, *figures, heavy)
 
 
 def top_neighbours(model: ItemModel, count: int = 10) -> DataFrame:
@@ -86,16 +112,10 @@ def top_neighbours(model: ItemModel, count: int = 10) -> DataFrame:
     return with_original_ids(ranked, model.owners, business_id="business", neighbour_id="business")
 
 
-def _by_shorter_side(requests: DataFrame, neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests whose user has fewer ``ratings`` than the business neighbours, and the others.
-
-    Those for a business without neighbours are left out.
-    """
-    key, requests = ["business_id"], materialize(requests)
-    asked = lookup_join(neighbours.select(key), requests.select(key), key, "semi")
-    reach = materialize(asked.groupBy(key).agg(F.count("*").alias("reach")))
-    sized = materialize(lookup_join(requests, reach, key))
-    shorter = F.col("ratings") < F.col("reach")
+def _by_shorter_side(requests: DataFrame, long_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Heavy users' requests with fewer ``ratings`` than the business neighbours, and the others."""
+    sized = materialize(lookup_join(requests, long_lists, ["business_id"], "left"))
+    shorter = F.expr("ratings < nvl(rows, 0)")
     return sized.where(shorter).select(requests.columns), sized.where(~shorter).select(PAIR)
 
 
@@ -110,36 +130,40 @@ def expand_history(model: ItemModel, classified: DataFrame) -> DataFrame:
     warm = classified.where(F.col("pair_kind") == WARM).selectExpr(
         "user.idx AS user_id", "business.idx AS business_id", "user.ratings AS ratings"
     )
-    is_heavy = F.col("ratings") > similarity.LONG_HISTORY
+    limit = model.heavy.limit if model.heavy else similarity.LONG_HISTORY
+    is_heavy = F.col("ratings") > limit
     ordinary = warm.where(~is_heavy)
     history = model.ratings.withColumnRenamed("business_id", "neighbour_id")
     neighbours = model.neighbours.drop("co_raters")
-    blocks = request_blocks.blocks_for(ordinary, history, neighbours)
+    reach = model.reach or Reach.of(neighbours)
+    lists = reach.long_lists
+    blocks = request_blocks.blocks_for(ordinary, model.rating_count or history.count(), reach.links)
 
     def with_history(requests: DataFrame) -> DataFrame:
         return lookup_join(requests, history, ["user_id"], fans_out=True)
 
     def with_neighbours(requests: DataFrame) -> DataFrame:
-        return lookup_join(neighbours, requests, ["business_id"], fans_out=True)
+        return lookup_join(neighbours, requests, ["business_id"], fans_out=True, sizes=lists)
 
-    if model.longest_history <= similarity.LONG_HISTORY:
+    if model.longest_history <= limit:
         if not blocks:
             return expanded_join(ordinary.select(PAIR), with_history, neighbours, LINK)
         tried = request_blocks.with_histories(ordinary.select(PAIR), history, blocks)
-        return request_blocks.with_similarities(tried, neighbours, ordinary, blocks)
+        return request_blocks.with_similarities(tried, neighbours, ordinary, blocks, lists)
+    heavy = model.heavy or similarity.HeavyUsers.among(model.ratings, model.owners)
     # Stored, these tables are known to be small if they are, and the model stays where it is.
-    by_history, by_neighbours = _by_shorter_side(warm.where(is_heavy), neighbours)
-    asking = materialize(warm.where(is_heavy).select("user_id").distinct())
-    theirs = materialize(lookup_join(history, asking, ["user_id"], "semi"))
+    by_history, by_neighbours = _by_shorter_side(warm.where(is_heavy), lists)
+    theirs = heavy.ratings.withColumnRenamed("business_id", "neighbour_id")
+    if not fits_broadcast(theirs):
+        asking = materialize(warm.where(is_heavy).select("user_id").distinct())
+        theirs = materialize(lookup_join(theirs, asking, ["user_id"], "semi"))
     walking = ordinary.union(by_history)
     if blocks:
-        users = rating_counts(model.owners, "user")
-        heavy = materialize(users.where(F.col("rows") > similarity.LONG_HISTORY))
-        short = lookup_join(history, heavy, ["user_id"], "anti", sizes=heavy)
+        short = lookup_join(history, heavy.users, ["user_id"], "anti", sizes=heavy.users)
         tried = request_blocks.with_histories(ordinary.select(PAIR), short, blocks)
         long = lookup_join(by_history.select(PAIR), theirs, ["user_id"], fans_out=True)
         tried = tried.unionByName(long)
-        rows = request_blocks.with_similarities(tried, neighbours, walking, blocks)
+        rows = request_blocks.with_similarities(tried, neighbours, walking, blocks, lists)
     else:
         rows = expanded_join(walking.select(PAIR), with_history, neighbours, LINK)
     return rows.unionByName(expanded_join(by_neighbours, with_neighbours, theirs, CANDIDATE))

@@ -59,18 +59,24 @@ def with_key_index(ranged: DataFrame, key: str, name: str = "idx") -> tuple[Data
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, runs = None, [-1]
+        last, runs, ends = None, [-1], []
         for batch in batches:
             keys = batch[key]
             changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
             runs = runs[-1] + np.append(keys[0].as_py() != last, changes).cumsum()
             last = keys[-1].as_py()
-            yield batch.set_column(batch.num_columns - 1, "_run", pa.array(runs))
-
-    marks = {"_range": F.spark_partition_id(), "_run": F.lit(None).cast("long")}
+            rows = batch.set_column(batch.num_columns - 1, "_run", pa.array(runs))
+            ends = [ends[0] if ends else rows.take([0]), rows[-1:]]
+            yield rows
+        # Copies of a range's first and last row close its file, so one page gives its bounds.
+        for row in ends:
+            yield row.set_column(row.num_columns - 2, row.field("_end"), pa.array([True]))
+
+    marks = {"_range": F.spark_partition_id(), "_end": F.lit(False), "_run": F.lit(0).cast("long")}
     in_order = ranged.sortWithinPartitions(key).withColumns(marks)
-    numbered = materialize_ids(in_order.mapInArrow(number, in_order.schema))
-    ranges = numbered.groupBy("_range").agg(F.min(key), F.max(key), F.max("_run")).collect()
+    written = materialize_ids(in_order.mapInArrow(number, in_order.schema))
+    numbered, ends = written.where("NOT _end"), written.where("_end")
+    ranges = ends.groupBy("_range").agg(F.min(key), F.max(key), F.max("_run")).collect()
     offsets, count, before = {}, 0, None
     for index, first, last, run in sorted(ranges):
         offsets[index] = count - (first == before)

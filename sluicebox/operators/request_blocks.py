@@ -30,12 +30,11 @@ _VALUES = ("stars", "similarity")
 _MESSAGES = "block int, held boolean, cells array<binary>"
 
 
-def blocks_for(requests: DataFrame, ratings: DataFrame, neighbours: DataFrame) -> int:
+def blocks_for(requests: DataFrame, rating_count: int, links: int) -> int:
     """The number of blocks for requests with so many ``ratings`` each; 0 if the model is small."""
-    links = neighbours.count()
     if links < MIN_LINKS:
         return 0
-    held, tried = max(links, ratings.count()), requests.agg(F.sum("ratings")).first()[0] or 0
+    held, tried = max(links, rating_count), requests.agg(F.sum("ratings")).first()[0] or 0
     cores = requests.sparkSession.sparkContext.defaultParallelism
     return max(-(-held // HELD_PER_BLOCK), -(-tried // TRIED_PER_BLOCK), cores)
 
@@ -132,19 +131,25 @@ def with_histories(requests: DataFrame, history: DataFrame, blocks: int) -> Data
 
 
 def with_similarities(
-    tried: DataFrame, neighbours: DataFrame, requests: DataFrame, blocks: int
+    tried: DataFrame,
+    neighbours: DataFrame,
+    requests: DataFrame,
+    blocks: int,
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """The ``tried`` ratings whose business is a neighbour, with its ``similarity``.
 
     The rows of a request end up in one task, unless its business has very many ``neighbours``, or
-    ``requests`` with very many ``ratings`` in all. Such a business is split by neighbour.
+    ``requests`` with very many ``ratings`` in all. Such a business is split by neighbour. Long
+    lists of neighbours are found in an extra scan, unless ``lists`` gives their ``rows``.
     """
 
     def per_rating(rows: DataFrame) -> DataFrame:
         return rows.select(*key, F.explode(F.sequence(F.lit(1), "ratings")))
 
     key = ["business_id"]
-    sizes = sampled_sizes(neighbours, key).union(sampled_sizes(requests, key, expand=per_rating))
+    lists = sampled_sizes(neighbours, key) if lists is None else lists
+    sizes = lists.union(sampled_sizes(requests, key, expand=per_rating))
     hot = HotKeys(sizes.groupBy(key).agg(F.sum("rows").alias("rows")), key)
     sides, piece = map(hot.with_splits, (tried, neighbours)), "pmod(hash(neighbour_id), _splits)"
     return _matched(*sides, [*key, "neighbour_id"], blocks, piece)

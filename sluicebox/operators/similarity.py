@@ -6,6 +6,8 @@ rare pairs whose sums cannot be trusted, because their stars are very close, hug
 counted again from centred and scaled values.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,30 @@ LONG_HISTORY = 1000
 PAIR_COMPRESSION = "zstd"
 
 
+@dataclass(frozen=True)
+class HeavyUsers:
+    """The ``users`` with more than ``limit`` ``rows``, and ``ratings`` that include all theirs."""
+
+    limit: int
+    users: DataFrame
+    ratings: DataFrame
+
+    @classmethod
+    def among(cls, ratings: DataFrame, owners: DataFrame) -> "HeavyUsers":
+        """The heavy users that ``owners`` lists, without a pass over the indexed ``ratings``."""
+        users = rating_counts(owners, "user").where(F.col("rows") > LONG_HISTORY)
+        return cls(LONG_HISTORY, materialize(users), ratings)
+
+
+def heavy_users(matrix: RatingMatrix) -> HeavyUsers | None:
+    """The heavy users with a stored copy of only their ratings, or None if there are none."""
+    if matrix.longest_history <= LONG_HISTORY:
+        return None
+    users = HeavyUsers.among(matrix.cells, matrix.owners).users
+    theirs = lookup_join(matrix.cells, users, ["user_id"], "semi", sizes=users)
+    return HeavyUsers(LONG_HISTORY, users, materialize(theirs))
+
+
 def _terms(a: str = "stars_a", b: str = "stars_b") -> dict[str, str]:
     """What a user who gave the stars ``a`` and ``b`` adds to each sum; zero if one is missing."""
     inexact = [f"int(rint(4 * {own}) != 4 * {own} OR abs({own}) > 16)" for own in (a, b)]
@@ -79,6 +105,11 @@ def _similarity() -> Column:
     )
 
 
+def _may_be_positive() -> Column:
+    """Whether a pair's complete sums give a positive similarity, or cannot be trusted."""
+    return (F.col("co_raters") > 1) & (F.nvl(_similarity(), F.lit(1)) > 0)
+
+
 def _rated(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("user_id", "business_id AS business", "stars")
 
@@ -136,10 +167,12 @@ def _pair_sums(
 def _sums_in_blocks(
     rated: DataFrame, hot: HotKeys, histories: DataFrame, wanted: str | None, blocks: int
 ) -> DataFrame:
-    """The stored sums of at least the pairs with several raters or ``shared`` bits of ``mask``."""
+    """The stored sums of at least the pairs that may be similar or have ``shared`` mask bits."""
     marks = ["nvl(mask, 0L) AS mask", f"{wanted or 'true'} AS wanted", "_splits > 1 AS hot"]
     marked = hot.with_splits(rated).selectExpr("user_id", "business", "stars", *marks)
-    sums = materialize(block_sums(marked, histories, blocks), compression=PAIR_COMPRESSION)
+    needed = F.expr("partial OR shared != 0") | _may_be_positive()
+    sums = block_sums(marked, histories, blocks).where(needed)
+    sums = materialize(sums, compression=PAIR_COMPRESSION)
     merged = materialize(_added_up(sums.where("partial"), F.col("shared")))
     return sums.where("NOT partial").drop("partial").unionByName(merged)
 
@@ -187,58 +220,58 @@ def item_similarity(ratings: DataFrame, pairs: DataFrame | None = None) -> DataF
     return _settled(estimates.sortWithinPartitions("business_a"), ratings)
 
 
-def _cheaper_spared(heavy: DataFrame, costs: DataFrame) -> DataFrame:
-    """The ratings of those users whose summed ``cost`` is less than that of pairing them out."""
+def _cheaper_spared(heavy: DataFrame, costs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users whose summed ``cost`` is less than that of pairing them out, and their ratings."""
     rows = union_all(heavy.selectExpr("user_id", "1D AS rating"), costs)
     totals = rows.groupBy("user_id").agg(F.expr("nvl(sum(cost), 0) < pow(sum(rating), 2) AS pays"))
-    return materialize(lookup_join(heavy, materialize(totals.where("pays")), ["user_id"], "semi"))
+    users = materialize(totals.where("pays").select("user_id"))
+    return users, materialize(lookup_join(heavy, users, ["user_id"], "semi"))
 
 
-def _spared_ratings(heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ratings of the heavy users worth sparing, and what each two of them have both rated.
+def _spared_ratings(heavy: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The heavy users worth sparing, their ratings, and what each two of them have both rated.
 
     Sparing costs a user the overlaps with other heavy users, so it is no gain to those who share
     most of their businesses with many others. The choice affects the cost, never the result.
     """
-    duo = ["user_id_a", "user_id_b"]
+    duo, business = ["user_id_a", "user_id_b"], heavy.drop("user_id", "stars").columns
+    crowds = materialize(heavy.groupBy(business).agg(F.count("*").alias("rows")))
 
     def overlaps(rated: DataFrame) -> DataFrame:
-        return tiled_pairs(rated.select("user_id", "business"), ["business"], "user_id")
+        return tiled_pairs(rated.drop("stars"), business, "user_id", crowds)
 
-    crowds = materialize(heavy.groupBy("business").agg(F.expr("count(*) - 1D AS cost")))
-    heavy = _cheaper_spared(heavy, lookup_join(heavy, crowds, ["business"]))
+    others = lookup_join(heavy, crowds, business, sizes=crowds)
+    _, heavy = _cheaper_spared(heavy, others.selectExpr("user_id", "rows - 1D AS cost"))
     shared = overlaps(heavy).groupBy(*duo).agg(F.expr("pow(count(*), 2) AS cost"))
-    heavy = _cheaper_spared(heavy, shared.select(F.explode(F.array(*duo)).alias("user_id"), "cost"))
-    return heavy, overlaps(heavy).select(F.struct(*duo).alias("duo"), "business")
+    costs = shared.select(F.explode(F.array(*duo)).alias("user_id"), "cost")
+    users, heavy = _cheaper_spared(heavy, costs)
+    return users, heavy, materialize(overlaps(heavy).select(F.struct(*duo).alias("duo"), *business))
 
 
 def _sums_sparing(
-    rated: DataFrame, hot: HotKeys, histories: DataFrame, wanted: str | None
+    rated: DataFrame, heavy: DataFrame, hot: HotKeys, histories: DataFrame, wanted: str | None
 ) -> DataFrame:
     """The sums of at least those pairs that have several common raters.
 
+    ``heavy`` has the heavy users' rows of ``rated``.
+
     The pairs that a heavy user alone has rated number the square of that history, and their
     similarity is zero. Any other pair is rated by an ordinary user or by two heavy ones. These are
     listed first, and the heavy users' stars are then looked up for them. A business carries a
     64-bit digest of its heavy raters, which tells most pairs that there is nothing to look up.
     """
-    long = materialize(histories.where(F.col("rows") > LONG_HISTORY))
-    heavy = materialize(lookup_join(rated, long, ["user_id"], "semi", sizes=histories))
-    spared, overlaps = _spared_ratings(heavy.select("user_id", "business", "stars"))
+    users, spared, overlaps = _spared_ratings(heavy)
     mask = F.expr("bit_or(shiftleft(1L, pmod(hash(user_id), 64))) AS mask")
     masks = materialize(spared.groupBy("business").agg(mask))
     marked = lookup_join(rated, masks, ["business"], "left")
-    users = materialize(spared.select("user_id").distinct())
     ordinary = lookup_join(marked, users, ["user_id"], "anti", sizes=histories)
-    facts = materialize(heavy.drop("user_id", "stars").distinct().join(masks, "business"))
-    overlaps = materialize(lookup_join(overlaps, facts, ["business"]))
     paired = histories.join(users, "user_id", "anti")
     if blocks := blocks_for(paired):
         sums = _sums_in_blocks(ordinary, hot, paired, wanted, blocks)
     else:
         shared = F.expr("nvl(mask_a & mask_b, 0) AS shared")
         sums = _pair_sums(materialize(ordinary), hot, paired, wanted, shared)
-        sums = materialize(sums.where("co_raters > 1 OR shared != 0"))
+        sums = materialize(sums.where((F.col("shared") != 0) | _may_be_positive()))
     complete = sums.where("shared = 0").drop("shared")
     starless = overlaps.withColumn("stars", F.lit(None).cast("double"))
     of_heavy = _with_terms(tiled_pairs(starless, ["duo"], "business", wanted=wanted))
@@ -247,11 +280,14 @@ def _sums_sparing(
     return union_all(complete, _added_up(union_all(partial, _with_terms(missing))))
 
 
-def positive_neighbours(matrix: RatingMatrix, businesses: DataFrame | None = None) -> DataFrame:
+def positive_neighbours(
+    matrix: RatingMatrix, businesses: DataFrame | None = None, heavy: HeavyUsers | None = None
+) -> DataFrame:
     """``(business_id, neighbour_id, co_raters, similarity)`` wherever similarity is positive.
 
     Both directions are listed, and a business whose ratings vary is its own neighbour. Given a
     table of distinct ``business_id`` indices, only the pairs that include one of them are formed.
+    A caller that has the ``heavy_users`` already saves a pass over the ratings by giving them.
     """
     figures = [F.count("*").alias("raters"), (F.min("stars") < F.max("stars")).alias("varies")]
     rated = _rated(matrix.cells)
@@ -265,14 +301,15 @@ def positive_neighbours(matrix: RatingMatrix, businesses: DataFrame | None = Non
     rated = lookup_join(rated, varying.drop("raters"), ["business"], sizes=sizes)
 
     hot, histories = HotKeys(sizes, ["business"]), rating_counts(matrix.owners, "user")
-    if matrix.longest_history > LONG_HISTORY:
-        sums = _sums_sparing(materialize_ids(rated), hot, histories, wanted)
+    if heavy := heavy or heavy_users(matrix):
+        theirs = lookup_join(_rated(heavy.ratings), varying.drop("raters"), ["business"])
+        sums = _sums_sparing(materialize_ids(rated), materialize(theirs), hot, histories, wanted)
     elif blocks := blocks_for(histories):
         sums = _sums_in_blocks(rated.withColumn("mask", F.lit(0)), hot, histories, wanted, blocks)
     else:
         sums = _pair_sums(rated, hot, histories, wanted)
-    estimates = sums.select(*BUSINESSES, "co_raters", _similarity().alias("similarity"))
-    similar = _settled(estimates.where("co_raters > 1 AND nvl(similarity, 1) > 0"), matrix.cells)
+    estimates = sums.where(_may_be_positive()).withColumn("similarity", _similarity())
+    similar = _settled(estimates.select(*BUSINESSES, "co_raters", "similarity"), matrix.cells)
     both_ways = "stack(2, business_a, business_b, business_b, business_a)"
     others = similar.where("similarity > 0").selectExpr(both_ways, "co_raters", "similarity")
     itself = varying.select("business", "business", "raters", F.lit(1.0))
