item_similarity: write pairs straight into the store

Symptom: Every pair of businesses was written to a scratch table, read back and written again into the store, and the ratings were sampled three times to size the work.
Evidence: On 1.2 million ratings the query read 29,374,955 rows, wrote 540 MB and took 103 CPU seconds, with 8 exchanges. Copying the 11,146,310 pairs took 23 of those seconds.
Fix: The tasks that add up the pairs write the store's buckets themselves, and only pairs that need a recount are set aside and added before the commit. One stored sample gives the hot keys and the number of buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 1411 s, shuffle 8.30 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 5.15 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7534 -> 6380 s, shuffle 53.70 -> 53.62 GB, spill 0.00 -> 0.00 GB, read 51.30 -> 31.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 940 -> 436 MB.

@@ -6,18 +6,28 @@ rare pairs whose sums cannot be trusted, because their stars are very close, hug
 counted again from centred and scaled values.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numbers import is_finite
 from sluicebox.operators.matrix import RatingMatrix
 from sluicebox.operators.pair_blocks import block_sums, blocks_for
-from sluicebox.operators.ratings import rating_counts
-from sluicebox.operators.skew import HotKeys, fan_out_width, lookup_join, sampled_sizes, tiled_pairs
+from sluicebox.operators.ratings import KINDS, OWNER, by_owner, of_kind, rating_counts
+from sluicebox.operators.skew import (
+    TILE_SIDE,
+    HotKeys,
+    fan_out_width,
+    lookup_join,
+    sampled_sizes,
+    tiled_pairs,
+)
 from sluicebox.operators.tabular import union_all
+from sluicebox.session import estimated_bytes
 from sluicebox.sources.scratch import materialize, materialize_ids
+from sluicebox.sources.store import Transform
 
 BUSINESSES = ["business_a", "business_b"]
 # The last two count the stars that are not small multiples of a quarter, and so may get rounded.
@@ -37,6 +47,10 @@ LONG_HISTORY = 1000
 # Tables of pairs are mostly ids, which only an entropy coder shortens.
 PAIR_COMPRESSION = "zstd"
 
+# Stores and returns pairs. It is given their bytes, which of them are doubtful and how to settle
+# those, as ``Store.fill`` is.
+PairWriter = Callable[[DataFrame, int, Column, Transform], DataFrame]
+
 
 @dataclass(frozen=True)
 class HeavyUsers:
@@ -206,17 +220,36 @@ def _settled(estimates: DataFrame, ratings: DataFrame) -> DataFrame:
     return trusted.union(materialize(recounted.select(*estimates.columns)))
 
 
-def item_similarity(ratings: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def _owner_sizes(ratings: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Estimates from one pass: the ``rows`` per user and per business, and the bytes of all pairs.
+
+    A pair takes about the room of a stored rating, since both are mostly two ids.
+    """
+    sizes, totals = sampled_sizes(by_owner(ratings), OWNER, TILE_SIDE), Observation()
+    history = F.when(F.col("kind") == "user", F.col("rows"))
+    per_rating = F.nvl(F.sum(history * history / 2) / F.sum(history), F.lit(0))
+    sizes = materialize_ids(sizes.observe(totals, per_rating.alias("pairs_per_rating")))
+    users, businesses = (of_kind(sizes, kind) for kind in KINDS)
+    size = int(totals.get["pairs_per_rating"] * estimated_bytes(ratings))
+    return users, businesses.toDF("business", "rows"), size
+
+
+def item_similarity(
+    ratings: DataFrame, pairs: DataFrame | None = None, write: PairWriter | None = None
+) -> DataFrame:
     """The sums and the ``similarity`` of all or of the given pairs that have common raters.
 
     All pairs are stored as partitioned by ``business_a``, except those of the few hot businesses.
+    They go to a scratch table, unless ``write`` puts them straight where they are to be kept.
     """
     if pairs is None:
-        hot = HotKeys(sampled_sizes(_rated(ratings), ["business"]), ["business"])
-        sums = _pair_sums(_rated(ratings), hot, None, None)
+        histories, raters, size = _owner_sizes(ratings)
+        sums = _pair_sums(_rated(ratings), HotKeys(raters, ["business"]), histories, None)
     else:
-        sums = _added_up(_with_terms(co_ratings(ratings, pairs)))
+        sums, size = _added_up(_with_terms(co_ratings(ratings, pairs))), estimated_bytes(pairs)
     estimates = sums.withColumn("similarity", _similarity())
+    if write:
+        return write(estimates, size, F.isnull("similarity"), lambda rows: _settled(rows, ratings))
     return _settled(estimates.sortWithinPartitions("business_a"), ratings)
 
 

@@ -30,6 +30,8 @@ BUCKET_BYTES = 8 << 20
 # A task with rows for no more buckets than this writes them side by side, without sorting them.
 OPEN_BUCKETS = 64
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Unfinished rows wait in this bucket, which is gone before the commit is published.
+WAITING_BUCKET = -1
 
 Transform = Callable[[DataFrame], DataFrame]
 # The number of a commit and the name of a folder in it.
@@ -120,7 +122,7 @@ class MergeTable(Table):
         options = {"partitionBy": list(folders) or None, "compression": self.compression}
         if placed:
             with tuned(rows.sparkSession, OPEN_FILES_SETTING, OPEN_BUCKETS):
-                rows.withColumns(folders).write.parquet(path, **options)
+                rows.withColumns(folders).write.mode("append").parquet(path, **options)
             return
         if folders:
             rows = rows.withColumns(folders).hint("rebalance", "_bucket")
@@ -232,6 +234,32 @@ class Store:
         self._written.setdefault(table, set()).update(after - before)
         return self._load(table.schema, [path])
 
+    def fill(
+        self, table: MergeTable, rows: DataFrame, size: int, unfinished: Column, finish: Transform
+    ) -> DataFrame:
+        """Write a sorted, aligned ``table`` in the first commit, from the tasks that compute it.
+
+        ``rows`` have no key twice, take no more than about ``size`` bytes and are partitioned by
+        the table's bucket columns. They are computed once, and neither copied nor shuffled. Only
+        the ``unfinished`` ones are read again, and replaced by what ``finish`` makes of them.
+        """
+        if self._draft is None or self.version:
+            raise RuntimeError("fill() needs the first commit() to be open")
+        columns, size = StructType.fromDDL(table.schema), max(size, BUCKET_BYTES)
+        bits, draft = (size // BUCKET_BYTES).bit_length(), f"{self._root.path}/{self._draft}"
+        buckets, path = f"{table.name}/_bits={bits}", f"{draft}/{table.name}"
+        bucket = F.when(unfinished, WAITING_BUCKET).otherwise(table.bucket(bits))
+        in_order = rows.to(columns).sortWithinPartitions(bucket, table.sorted_by)
+        writer = in_order.withColumn("_bucket", bucket).write.partitionBy("_bucket")
+        writer.parquet(f"{draft}/{buckets}", compression=table.compression)
+
+        waiting = f"{buckets}/_bucket={WAITING_BUCKET}"
+        finished = finish(self._load(table.schema, self._root.glob(f"{self._draft}/{waiting}")))
+        table.write_part(finished.to(columns), size, path, placed=True)
+        self._root.discard(self._draft, waiting)
+        self._written[table] = set(table.parts(1))
+        return self._load(table.schema, [path])
+
     def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Make several independent writes side by side."""
         written = run_concurrently(self.spark, lambda change: self.write(*change), changes.items())
