@@ -17,7 +17,13 @@ from sluicebox.operators.ordering import top_k
 from sluicebox.operators.ratings import PAIR, of_kind, rating_counts
 from sluicebox.operators.skew import expanded_join, lookup_join, sampled_sizes
 from sluicebox.session import fits_broadcast
-from sluicebox.sources.scratch import literal_table, materialize, materialize_alone, materialize_ids
+from sluicebox.sources.scratch import (
+    literal_table,
+    materialize,
+    materialize_alone,
+    materialize_ids,
+    scratch_scope,
+)
 from sluicebox.sources.store import Store, Table
 
 # With fewer neighbours than this, SHRINKAGE of the prediction comes from the overall mean.
@@ -36,7 +42,14 @@ NEIGHBOURS = Table(
     "neighbours", "business_id bigint, neighbour_id bigint, co_raters bigint, similarity double"
 )
 OWNERS = Table("owners", OWNERS_SCHEMA)
-SUMMARY = Table("summary", "overall_mean double, longest_history bigint")
+LONG_LISTS = Table("long_lists", "business_id bigint, rows bigint")
+HEAVY_USERS = Table("heavy_users", "user_id bigint, rows bigint")
+HEAVY_RATINGS = Table("heavy_ratings", RATINGS.schema)
+SUMMARY = Table(
+    "summary",
+    "overall_mean double, longest_history bigint, rating_count bigint, links bigint, "
+    "heavy_limit bigint",
+)
 
 
 @dataclass(frozen=True)
@@ -74,20 +87,32 @@ class ItemModel:
     reach: Reach | None = None
 
     def save(self, store: Store) -> None:
-        """Write the model to ``store`` in one commit."""
-        figures = [(self.overall_mean, self.longest_history)]
-        contents = {RATINGS: self.ratings, NEIGHBOURS: self.neighbours, OWNERS: self.owners}
-        contents[SUMMARY] = literal_table(store.spark, figures, SUMMARY.schema)
-        with store.commit():
+        """Write the model to ``store`` in one commit, with all that no request can change."""
+        with scratch_scope(), store.commit():
+            heavy, reach = self.heavy, self.reach or Reach.of(self.neighbours)
+            counts = self.longest_history, self.rating_count, reach.links
+            figures = [(self.overall_mean, *counts, heavy.limit if heavy else None)]
+            contents = {RATINGS: self.ratings, NEIGHBOURS: self.neighbours, OWNERS: self.owners}
+            contents[SUMMARY] = literal_table(store.spark, figures, SUMMARY.schema)
+            contents[LONG_LISTS] = reach.long_lists
+            nobody = literal_table(store.spark, [], HEAVY_USERS.schema)
+            contents[HEAVY_USERS] = heavy.users if heavy else nobody
+            contents[HEAVY_RATINGS] = heavy.ratings if heavy else self.ratings.limit(0)
             store.write_all(contents)
 
     @classmethod
     def load(cls, store: Store) -> "ItemModel":
-        """The model last saved to ``store``."""
+        """The model last saved to ``store``, with those optional fields that were saved too."""
         summary = store.read(SUMMARY).first()
         if summary is None:
             raise FileNotFoundError("the store holds no item-based model")
-        return cls(store.read(RATINGS), store.read(NEIGHBOURS), store.read(OWNERS), *summary)
+        *figures, links, limit = summary
+        heavy = reach = None
+        if limit is not None:
+            heavy = similarity.HeavyUsers(limit, store.read(HEAVY_USERS), store.read(HEAVY_RATINGS))
+        if links is not None:
+            reach = Reach(links, store.read(LONG_LISTS))
+        return cls(*map(store.read, (RATINGS, NEIGHBOURS, OWNERS)), *figures, heavy, reach)
 
 
 def item_cf_fit(matrix: RatingMatrix, requests: DataFrame | None = None) -> ItemModel:

@@ -10,7 +10,10 @@ from sluicebox.operators.ordering import with_key_index
 from sluicebox.operators.ratings import distinct_pairs
 from sluicebox.operators.skew import HotKeys
 from sluicebox.sources.scratch import materialize
+from sluicebox.sources.store import Store, Table
 from sluicebox.sources.tables import RATINGS
+from sluicebox.streaming.ratings import PREDICTIONS, start_item_scoring
+from sluicebox.streaming.runner import StreamSpec
 from tests import plain
 from tests.support import rows, rows_read
 
@@ -53,6 +56,39 @@ def test_predicting_reads_the_ratings_once(spark, table, monkeypatch):
     assert len(found) == len(asked) and UNASKED < read < 2 * UNASKED
 
 
+@pytest.mark.usefixtures("in_blocks")
+def test_a_batch_of_requests_reads_the_stored_ratings_once(spark, table, tmp_path):
+    train, (asked, requests) = odd_ratings(), odd_requests()
+    unasked = spark.range(UNASKED).selectExpr("string(id DIV 10)", "string(id % 10)", "3D")
+    model = item_cf.item_cf_fit(rating_matrix(table(train, RATINGS).union(unasked)))
+    path, *folders = (str(tmp_path / name) for name in ("model", "inbox", "out", "checkpoint"))
+    model.save(Store(spark, path))
+    spec = StreamSpec(*folders, None)
+    table(requests, RATINGS).write.parquet(spec.source)
+    read = rows_read(spark, lambda: start_item_scoring(spark, spec, path).awaitTermination())
+    found = Store(spark, spec.output).read(PREDICTIONS).collect()
+    expected = plain.ItemModel(train + rows(unasked)).predictions(asked)
+    assert {row[:2]: row.prediction for row in found} == pytest.approx(expected)
+    assert {row.requests for row in found} == {2} and UNASKED < read < 2 * UNASKED
+
+
+def test_a_model_stored_without_its_sizes_loads_and_gains_them(spark, table, tmp_path):
+    store, brief = Store(spark, str(tmp_path)), "overall_mean double, longest_history bigint"
+    contents = {
+        item_cf.RATINGS: [(1, 0, 3.0)],
+        item_cf.NEIGHBOURS: [(0, 0, 2, 1.0)],
+        item_cf.OWNERS: [],
+        Table("summary", brief): [(3.0, 1)],
+    }
+    with store.commit():
+        store.write_all({name: table(own, name.schema) for name, own in contents.items()})
+    model = item_cf.ItemModel.load(store)
+    assert model.rating_count is model.heavy is model.reach is None
+    model.save(store)
+    again = item_cf.ItemModel.load(store)
+    assert (again.overall_mean, again.heavy, again.reach.links) == (3.0, None, 1)
+
+
 def test_one_pass_counts_all_links_and_lists_only_the_long_lists(spark):
     links = materialize(spark.range(9_000).selectExpr("IF(id < 2000, 0, id) AS business_id"))
     found = []
